@@ -1,0 +1,25 @@
+"""Upkeep of the lake table that holds trades by day."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.sinks.lake import TARGET_FILE_BYTES, compact_partitions
+from millrace.workspace import materialize
+
+
+def compact_trade_days(spark: SparkSession, name: str, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact a catalog table partitioned by `trade_date`, and report each day's files and control totals."""
+
+    def files(column: str) -> DataFrame:
+        located = spark.table(name).select("trade_date", "_metadata.file_path").distinct()
+        return located.groupBy("trade_date").agg(F.count("*").alias(column))
+
+    files_before = materialize(files("files_before"))
+    compact_partitions(spark, name, path, target_bytes)
+    totals = spark.table(name).groupBy("trade_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("msg_offset").alias("distinct_offsets"),
+        F.sum("quantity").alias("total_quantity"),
+        F.sum("price").alias("total_price"),
+    )
+    return totals.join(files_before, "trade_date").join(files("files_after"), "trade_date")

@@ -1,0 +1,179 @@
+"""Stream jobs that store trades and their windowed totals."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.functions.times import instant, interval, shifted
+from millrace.operators.keyed import sum_by_key
+from millrace.plans.trading import volumes
+from millrace.session import concurrently
+from millrace.sinks.connectors import Connector
+from millrace.sinks.documents import DocumentCollection
+from millrace.sinks.folder_table import FolderTable
+from millrace.sinks.keyed_table import KeyedTable
+from millrace.sinks.lake import LakeTable
+from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream
+from millrace.streaming.watermark import WatermarkJob, latest_of
+
+WINDOW = ["window_start", "window_end"]
+
+
+class TradeLakeJob(MicroBatchJob):
+    """Mirror the raw trade feed into a lake table that analysts query by name."""
+
+    def __init__(self, spark: SparkSession, locations: Locations, table_name: str = "trades") -> None:
+        super().__init__(spark, locations)
+        self.lake = LakeTable(spark, self.path("lake"), table_name)
+
+    def plan(self, open_stream: OpenStream) -> DataFrame:
+        return open_stream("trades")
+
+    def process(self, batch: MicroBatch) -> None:
+        self.lake.append(batch.rows, batch.id)
+
+    def result(self) -> DataFrame:
+        return self.lake.by_name()
+
+
+class TradeVolumeJob(MicroBatchJob):
+    """Store all trades, the clean ones, and a document for each trader's ten-minute volume.
+
+    The documents are the job's state: a late trade is added to the one of its window, however old.
+    """
+
+    def __init__(self, spark: SparkSession, locations: Locations, forward_to: Connector | None = None) -> None:
+        super().__init__(spark, locations)
+        self.trades = FolderTable(spark, self.path("trades"))
+        self.clean_trades = FolderTable(spark, self.path("clean_trades"))
+        self.volumes = DocumentCollection(
+            spark, self.path("volumes"), ["userid", *WINDOW], "window_start", forward_to
+        )
+
+    def plan(self, open_stream: OpenStream) -> DataFrame:
+        return open_stream("trades")
+
+    def process(self, batch: MicroBatch) -> None:
+        concurrently(
+            self.spark,
+            lambda: self.trades.append(batch.rows, batch.id),
+            lambda: self.clean_trades.append(volumes.clean_trades(batch.rows), batch.id),
+            lambda: self.volumes.add(batch.keep(volumes.trader_volumes(batch.rows)), batch.id),
+        )
+
+    def result(self) -> DataFrame:
+        return self.volumes.read().withColumn("document_id", F.col("_id")).drop("_id")
+
+
+class MinuteRevenueJob(MicroBatchJob):
+    """Keep the revenue and the number of orders of every minute.
+
+    The stream's state is 1,440 small rows a day, so by default no order is too late. A
+    `tolerated_disorder` frees the state of older minutes and ignores orders for them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, locations: Locations, tolerated_disorder: timedelta | None = None
+    ) -> None:
+        super().__init__(spark, locations)
+        self.tolerated_disorder = tolerated_disorder
+        self.revenue = KeyedTable(spark, self.path("revenue"), ["window_start"])
+
+    def plan(self, open_stream: OpenStream) -> DataFrame:
+        orders = open_stream("trades")
+        if self.tolerated_disorder is not None:
+            orders = orders.withWatermark("rowtime", interval(self.tolerated_disorder))
+        return volumes.windowed_revenue(orders)
+
+    def process(self, batch: MicroBatch) -> None:
+        changed = batch.keep(batch.rows)
+        self.revenue.replace(changed, changed, batch.id)
+
+    def result(self) -> DataFrame:
+        return self.revenue.read()
+
+
+class SymbolTotalsJob(MicroBatchJob):
+    """Keep each symbol's number of trades, quantity and range of offsets since the job's first start."""
+
+    def __init__(self, spark: SparkSession, locations: Locations) -> None:
+        super().__init__(spark, locations)
+        self.totals = KeyedTable(spark, self.path("totals"), ["symbol"])
+
+    def plan(self, open_stream: OpenStream) -> DataFrame:
+        return open_stream("trades").select(
+            "symbol",
+            F.lit(1).alias("trade_count"),
+            F.col("quantity").alias("total_quantity"),
+            F.col("msg_offset").alias("first_offset"),
+            F.col("msg_offset").alias("last_offset"),
+        )
+
+    def process(self, batch: MicroBatch) -> None:
+        self.totals.merge(batch.keep(self._combined(batch.rows)), self._combined, batch.id)
+
+    def result(self) -> DataFrame:
+        return self.totals.read()
+
+    @staticmethod
+    def _combined(totals: DataFrame) -> DataFrame:
+        merges = {"trade_count": F.sum, "total_quantity": F.sum, "first_offset": F.min, "last_offset": F.max}
+        return totals.groupBy("symbol").agg(*(merge(name).alias(name) for name, merge in merges.items()))
+
+
+class WatermarkedWindowJob(WatermarkJob):
+    """Emit each window's totals once, when the watermark closes it, and set later trades aside.
+
+    The watermark moves with every trade, not with every batch, so batch sizes do not decide what is
+    late. Batches must come in offset order, as they do from a feed that is written in that order.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        locations: Locations,
+        delay: timedelta = timedelta(0),
+        size: timedelta = volumes.VOLUME_WINDOW,
+    ) -> None:
+        super().__init__(spark, locations)
+        self.delay, self.size = delay, size
+        self.open_windows = FolderTable(spark, self.path("open_windows"))
+        self.closed_windows = FolderTable(spark, self.path("closed_windows"))
+        self.late_trades = FolderTable(spark, self.path("late_trades"))
+
+    def plan(self, open_stream: OpenStream) -> DataFrame:
+        return open_stream("trades").select("msg_offset", "quantity", "rowtime")
+
+    def advance(self, batch: MicroBatch, watermark: int | None, is_last: bool) -> int | None:
+        closings = batch.keep(volumes.window_closings(batch.rows, self.size, self.delay))
+        trades = volumes.with_lateness(batch.rows, closings, self.size, watermark)
+        windows = _window_totals(trades.where(~F.col("is_late")), "on_time")
+        if self.open_windows.exists(batch.id):
+            windows = sum_by_key(windows.unionByName(self.open_windows.read(batch.id)), WINDOW)
+        windows = batch.keep(windows)
+
+        if is_last:
+            reached = windows.agg(F.max(F.unix_micros("window_end")))
+        else:
+            reached = batch.rows.agg(F.max(F.unix_micros(shifted("rowtime", -self.delay))))
+        watermark = latest_of(watermark, reached.first()[0])
+        is_closed = F.col("window_end") <= instant(watermark)
+        concurrently(
+            self.spark,
+            lambda: self.late_trades.append(trades.where("is_late").drop("is_late"), batch.id),
+            lambda: self.closed_windows.append(windows.where(is_closed), batch.id),
+            lambda: self.open_windows.replace(windows.where(~is_closed), batch.id),
+        )
+        return watermark
+
+    def result(self) -> DataFrame:
+        """The closed windows, each with the trades that came too late for it."""
+        late = _window_totals(self.late_trades.read(), "late")
+        return self.closed_windows.read().join(late, WINDOW, "full").fillna(0)
+
+
+def _window_totals(trades: DataFrame, prefix: str) -> DataFrame:
+    return trades.groupBy(*WINDOW).agg(
+        F.count("*").alias(f"{prefix}_count"), F.sum("quantity").alias(f"{prefix}_shares")
+    )
