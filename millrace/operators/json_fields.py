@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import from_epoch_days, from_epoch_millis
 
-# The text is parsed as a value followed by this field, which is reached only if nothing trails it.
+# The text is parsed as a list of one value followed by this field, which fails if anything trails the value.
 END_MARK = "end_5f0c1e7ab94d"
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -34,36 +34,39 @@ def with_json_fields(rows: DataFrame, text: Column, fields: Mapping[str, tuple[s
     reparsed = F.from_json(unread, _envelope(f"struct<{END_MARK}: variant>"), STRICT_JSON)
     well_formed = F.when(unread.isNull(), _is_whole(F.col("_parsed"))).otherwise(_is_whole(reparsed))
     columns = [
-        F.when(F.col("well_formed"), _typed(F.col(f"_parsed.document.{path}"), sql_type)).alias(name)
+        F.when(F.col("well_formed"), _typed(F.col(f"_document.{path}"), sql_type)).alias(name)
         for name, (path, sql_type) in fields.items()
     ]
     # One-row generators stop the optimizer from copying the parse into every later filter.
     return (
         rows.select("*", F.explode(F.array(parsed)).alias("_parsed"))
-        .withColumn("well_formed", well_formed)
+        .withColumns({"well_formed": well_formed, "_document": _document(F.col("_parsed"))})
         .select(*rows.columns, "well_formed", F.inline(F.array(F.struct(*columns))))
     )
 
 
 def unquoted(text: Column) -> Column:
     """The content of text that is a JSON string, or null if that is broken. Other text is unchanged."""
-    content = F.transform(
-        F.array(_parse(text, "string")), lambda parsed: F.when(_is_whole(parsed), parsed["document"])
-    )
+    content = F.transform(F.array(_parse(text, "string")), lambda parsed: F.when(_is_whole(parsed), _document(parsed)))
     return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith('"'), content[0]).otherwise(text)
 
 
 def _parse(text: Column, document_type: str) -> Column:
-    enveloped = F.concat(F.lit('{"document":'), text, F.lit(f',"{END_MARK}":true}}'))
+    enveloped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{END_MARK}":true}}'))
     return F.from_json(enveloped, _envelope(document_type), STRICT_JSON)
 
 
 def _envelope(document_type: str) -> str:
-    return f"document {document_type}, {END_MARK} boolean, unread string"
+    return f"values array<{document_type}>, {END_MARK} boolean, unread string"
 
 
 def _is_whole(parsed: Column) -> Column:
-    return parsed["unread"].isNull() & parsed["document"].isNotNull() & parsed[END_MARK].isNotNull()
+    is_single = _document(parsed).isNotNull() & (F.array_size(parsed["values"]) == 1)
+    return parsed["unread"].isNull() & is_single & parsed[END_MARK].isNotNull()
+
+
+def _document(parsed: Column) -> Column:
+    return F.get(parsed["values"], 0)
 
 
 def _shape(paths: Iterable[list[str]]) -> str:

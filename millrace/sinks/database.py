@@ -12,9 +12,10 @@ from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.records import key_digest
 from millrace.workspace import unique_name
 
 # Columns that every table gains: a digest of its key, and a number by which it is read in parallel.
@@ -64,9 +65,9 @@ class DatabaseTable:
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, scope: DataFrame | None = None) -> None:
         """Store one row per key. Keys in `scope` that have no row in `rows` are deleted."""
-        staged = rows.withColumns({IS_DELETION: F.lit(0), ROW_KEY: self._digest()})
+        staged = rows.withColumns({IS_DELETION: F.lit(0), ROW_KEY: key_digest(self.keys)})
         if scope is not None:
-            deletions = scope.select(F.lit(1).alias(IS_DELETION), self._digest().alias(ROW_KEY))
+            deletions = scope.select(F.lit(1).alias(IS_DELETION), key_digest(self.keys).alias(ROW_KEY))
             gone = deletions.distinct().join(staged, ROW_KEY, "anti")
             staged = staged.unionByName(gone, allowMissingColumns=True)
         self._commit(staged, batch_id)
@@ -79,10 +80,6 @@ class DatabaseTable:
             database.url, self.name, **shards, numPartitions=database.connections, properties=properties
         ).drop(ROW_KEY, SHARD)
 
-    def _digest(self) -> Column:
-        options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-        return F.base64(F.unhex(F.sha2(F.to_json(F.struct(*self.keys), options), 224)))
-
     def _commit(self, staged: DataFrame, batch_id: int | None) -> None:
         staged = staged.withColumn(SHARD, F.pmod(F.hash(*staged.columns), SHARDS)).persist()
         try:

@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from millrace.functions.records import key_digest
 from millrace.operators.keyed import sum_by_key
 from millrace.sinks.connectors import Connector
 from millrace.sinks.keyed_table import KeyedTable
-from millrace.sources.framed_json import JSON_OPTIONS
 
 
 class DocumentCollection:
@@ -42,5 +41,4 @@ class DocumentCollection:
         return self._table.read()
 
     def _with_id(self, rows: DataFrame) -> DataFrame:
-        digest = F.sha2(F.to_json(F.struct(*self._table.keys), JSON_OPTIONS), 256)
-        return rows.select(digest.alias("_id"), "*")
+        return rows.select(key_digest(self._table.keys).alias("_id"), "*")

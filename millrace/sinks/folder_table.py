@@ -1,5 +1,6 @@
 """A table that is a plain folder of files, which any engine can read."""
 
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,20 @@ from pyspark.sql import functions as F
 from millrace.storage import Retention, StoragePath
 
 
+class _Version(NamedTuple):
+    number: int
+    batch_id: int
+
+    @property
+    def name(self) -> str:
+        return f"version-{self.number:08d}-{self.batch_id:012d}"
+
+
 class FolderTable:
     """Batches in folders `<path>/version-<n>/batch-<m>`, of which the newest version is the table.
 
     A batch is written out of sight and renamed into place, so readers never see part of one. A
-    version is numbered by the batch that began it and stands for all batches up to that one.
+    version stands for all batches up to the one that began it, and its name says which that was.
     `buckets` is a column and a number of folders over which every batch is distributed by hash.
     """
 
@@ -23,11 +33,14 @@ class FolderTable:
         self._retention = Retention(spark)
 
     def exists(self, before: int | None = None) -> bool:
-        return self._version(before) >= 0
+        return self._version(before) is not None
 
     def location(self, before: int | None = None) -> str:
-        """The folder that holds the table's rows, or will hold those of its first batch."""
-        return str(self._version_folder(max(self._version(before), 0)))
+        """The folder that holds the table's rows."""
+        version = self._version(before)
+        if version is None:
+            raise FileNotFoundError(f"nothing has been committed to {self._root}")
+        return str(self._root / version.name)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or the last version that was begun before a batch."""
@@ -35,7 +48,7 @@ class FolderTable:
 
     def holds(self, batch_id: int) -> bool:
         version = self._version()
-        return batch_id <= version or (self._version_folder(version) / _batch_name(batch_id)).exists()
+        return version is not None and (batch_id <= version.batch_id or self._batch_folder(batch_id).exists())
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         batch_id = self._last_batch() + 1 if batch_id is None else batch_id
@@ -44,20 +57,21 @@ class FolderTable:
         elif not self.holds(batch_id):
             draft = self._root / f"_draft-{uuid4().hex}"
             self._write(rows, draft)
-            draft.publish_as(self._version_folder(self._version()) / _batch_name(batch_id))
+            draft.publish_as(self._batch_folder(batch_id))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make `rows` the whole table. Until they are complete, readers see the old rows."""
         batch_id = self._last_batch() + 1 if batch_id is None else batch_id
-        if batch_id > self._version():
+        if not self.holds(batch_id):
             self._begin_version(rows, batch_id)
 
     def _begin_version(self, rows: DataFrame, batch_id: int) -> None:
-        old, new = self._version_folder(self._version()), self._version_folder(batch_id)
+        old = self._version()
+        new = self._root / _Version(old.number + 1 if old else 0, batch_id).name
         draft = self._root / f"_draft-{uuid4().hex}"
         self._write(rows, draft / _batch_name(batch_id))
         draft.publish_as(new)
-        self._retention.record_commit([str(new)], [str(old)])
+        self._retention.record_commit([str(new)], [str(self._root / old.name)] if old else [])
 
     def _write(self, rows: DataFrame, folder: StoragePath) -> None:
         if self._buckets is None:
@@ -65,15 +79,15 @@ class FolderTable:
         else:
             with_bucket(rows, *self._buckets).write.partitionBy("bucket").parquet(str(folder))
 
-    def _version(self, before: int | None = None) -> int:
-        versions = _numbers(self._root, "version-")
-        return max((number for number in versions if before is None or number < before), default=-1)
+    def _version(self, before: int | None = None) -> _Version | None:
+        versions = (_Version(*numbers) for numbers in _numbered(self._root, "version"))
+        return max((version for version in versions if before is None or version.batch_id < before), default=None)
 
     def _last_batch(self) -> int:
-        return max(_numbers(self._version_folder(self._version()), "batch-"), default=-1)
+        return max(_numbered(StoragePath(self.spark, self.location()), "batch"))[0] if self.exists() else -1
 
-    def _version_folder(self, version: int) -> StoragePath:
-        return self._root / f"version-{version:012d}"
+    def _batch_folder(self, batch_id: int) -> StoragePath:
+        return StoragePath(self.spark, f"{self.location()}/{_batch_name(batch_id)}")
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -92,5 +106,7 @@ def _batch_name(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
-def _numbers(folder: StoragePath, prefix: str) -> list[int]:
-    return [int(name.removeprefix(prefix)) for name in folder.children() if name.startswith(prefix)]
+def _numbered(folder: StoragePath, kind: str) -> list[list[int]]:
+    """The numbers in the names of a folder's entries of one kind."""
+    names = (name.split("-") for name in folder.children())
+    return [list(map(int, numbers)) for first, *numbers in names if first == kind]

@@ -43,7 +43,8 @@ class LakeTable(FolderTable):
         rows = self.by_name()
         files = _fewer_files(rows, target_bytes)
         if files:
-            self.replace(rows.repartition(files), self._last_batch())
+            self._begin_version(rows.repartition(files), self._last_batch())
+            self._update_catalog(rows.schema)
 
     def _check_types(self, schema: StructType) -> None:
         stored = self.by_name().schema if self.exists() else StructType()

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.records import as_json
 from millrace.operators.keyed import latest_by_key
 from millrace.sinks.connectors import Connector
 from millrace.sinks.folder_table import FolderTable
-from millrace.sources.framed_json import JSON_OPTIONS, frame, unframe
+from millrace.sources.framed_json import frame, unframe
 
 STORED_MESSAGES = "key string, value binary, batch_id bigint"
 
@@ -22,11 +23,8 @@ class MessageFormat:
     keys: Sequence[str]
     schema_id: int
 
-    def key(self) -> Column:
-        return F.to_json(F.struct(*self.keys), JSON_OPTIONS).alias("key")
-
     def encode(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.key(), frame(F.struct(*self.fields), self.schema_id).alias("value"))
+        return rows.select(as_json(self.keys).alias("key"), frame(self.fields, self.schema_id).alias("value"))
 
     def decode(self, messages: DataFrame) -> DataFrame:
         """The rows of the messages that have a value."""

@@ -1,17 +1,17 @@
 """Messages in the schema-registry wire format: a marker byte, a four-byte schema id, then the body."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.records import as_json
 from millrace.operators.json_fields import with_json_fields
 from millrace.operators.validation import failed_rules, passes
 
 MARKER = b"\x00"
 HEADER_BYTES = 5
-JSON_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": "false"}
 
 
 def schema_id(payload: Column) -> Column:
@@ -24,10 +24,10 @@ def body(payload: Column) -> Column:
     return F.substr(payload, F.lit(HEADER_BYTES + 1))
 
 
-def frame(record: Column, registered_id: int) -> Column:
-    """A struct as a framed JSON payload."""
+def frame(columns: Iterable[str], registered_id: int) -> Column:
+    """Columns as a framed JSON payload."""
     header = MARKER + registered_id.to_bytes(4, "big", signed=True)
-    return F.concat(F.lit(header), F.to_json(record, JSON_OPTIONS).cast("binary"))
+    return F.concat(F.lit(header), as_json(columns).cast("binary"))
 
 
 def unframe(payload: Column, schema: StructType | str) -> Column:
