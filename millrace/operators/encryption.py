@@ -6,14 +6,14 @@ Secrets reach the tasks as a broadcast table, never as literals, so they stay ou
 and the logs that quote them.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from millrace.operators.validation import Outcome, failed_rules, passes
+from millrace.operators.validation import Outcome, validate
 
 PERSONAL_DATA = "PII"
 AES_KEY_BYTES = (16, 24, 32)
@@ -31,11 +31,14 @@ def encrypt_tagged(
     values are blanked, so neither output holds one in clear.
     """
     paths = tagged_paths(rows.schema, tag)
-    accepted, rejected = _convert(
-        rows, paths, secrets, chosen_by, lambda clear, key: F.base64(F.aes_encrypt(clear, key)), "no key for"
+    keyed, keys = _with_secrets(rows, paths, secrets, chosen_by)
+    ciphers = {path: F.base64(F.aes_encrypt(_field(path), key)) for path, key in keys.items()}
+    accepted, rejected = _split(keyed, keys, "no key for")
+    blanks = dict.fromkeys(paths, F.lit(None).cast("string"))
+    return Outcome(
+        _with_values(accepted, ciphers).select(*rows.columns),
+        _with_values(rejected, blanks).select(*rows.columns, "reason"),
     )
-    blanks = {path: F.lit(None).cast("string") for path in paths}
-    return Outcome(accepted, _with_values(rejected, blanks))
 
 
 def decrypt_tagged(
@@ -46,11 +49,14 @@ def decrypt_tagged(
     A row with a value that does not open, because its secret is missing or wrong or the cipher text
     was altered, is rejected unchanged with a `reason`.
     """
-
-    def decrypt(cipher: Column, key: Column) -> Column:
-        return F.try_aes_decrypt(F.try_to_binary(cipher, F.lit("base64")), key).cast("string")
-
-    return _convert(rows, tagged_paths(rows.schema, tag), secrets, chosen_by, decrypt, "cannot decrypt")
+    paths = tagged_paths(rows.schema, tag)
+    keyed, keys = _with_secrets(rows, paths, secrets, chosen_by)
+    attempts = (F.try_aes_decrypt(F.try_to_binary(_field(path), F.lit("base64")), key) for path, key in keys.items())
+    # The one-row generator keeps the optimizer from decrypting once more for the filter.
+    opened = keyed.withColumn("_clear", F.explode(F.array(F.array(*attempts))))
+    values = {path: F.col("_clear")[number].cast("string") for number, path in enumerate(paths)}
+    accepted, rejected = _split(opened, values, "cannot decrypt")
+    return Outcome(_with_values(accepted, values).select(*rows.columns), rejected.select(*rows.columns, "reason"))
 
 
 def tagged_paths(schema: StructType, tag: str = PERSONAL_DATA) -> list[FieldPath]:
@@ -77,31 +83,28 @@ def _find_tagged(data_type: DataType, tag: str, parent: FieldPath) -> Iterator[F
                 raise ValueError(f"the tagged field {'.'.join(path)} is not text")
 
 
-def _convert(
-    rows: DataFrame,
-    paths: list[FieldPath],
-    secrets: Mapping[str, bytes],
-    chosen_by: str,
-    conversion: Callable[[Column, Column], Column],
-    failure: str,
-) -> Outcome:
-    """Apply a conversion that signals failure by returning null for a value that is not."""
-    columns, key_table = rows.columns, _key_table(rows, secrets)
-    results, rules = {}, {}
+def _field(path: FieldPath) -> Column:
+    return F.col(".".join(path))
+
+
+def _with_secrets(
+    rows: DataFrame, paths: list[FieldPath], secrets: Mapping[str, bytes], chosen_by: str
+) -> tuple[DataFrame, dict[FieldPath, Column]]:
+    """Add a column with the secret of each tagged field, null if there is none."""
+    key_table, keys = F.broadcast(_key_table(rows, secrets)), {}
     for number, path in enumerate(paths):
-        value, owner = F.col(".".join(path)), F.col(".".join((*path[:-1], chosen_by)))
-        results[path] = F.col(f"_converted_{number}")
-        rules[".".join(path)] = value.isNull() | results[path].isNotNull()
-        rows = (
-            rows.join(F.broadcast(key_table), owner == F.col("_owner"), "left")
-            .withColumn(f"_converted_{number}", conversion(value, F.col("_secret")))
-            .drop("_owner", "_secret")
-        )
-    reason = F.concat(F.lit(f"{failure} "), F.array_join(failed_rules(rules), ", "))
-    return Outcome(
-        _with_values(rows.where(passes(rules)), results).select(*columns),
-        rows.where(~passes(rules)).select(*columns, reason.alias("reason")),
-    )
+        owner, secret = f"_owner_{number}", f"_secret_{number}"
+        rows = rows.join(key_table.toDF(owner, secret), _field((*path[:-1], chosen_by)) == F.col(owner), "left")
+        keys[path] = F.col(secret)
+    return rows, keys
+
+
+def _split(rows: DataFrame, needed: Mapping[FieldPath, Column], failure: str) -> Outcome:
+    """Reject the rows in which a tagged value is present but what it needs is null."""
+    rules = {".".join(path): _field(path).isNull() | value.isNotNull() for path, value in needed.items()}
+    accepted, rejected = validate(rows, rules)
+    reason = F.concat(F.lit(f"{failure} "), F.array_join("failed_rules", ", "))
+    return Outcome(accepted, rejected.withColumn("reason", reason))
 
 
 def _key_table(rows: DataFrame, secrets: Mapping[str, bytes]) -> DataFrame:

@@ -32,7 +32,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "lower")
     moved = edges.join(lowest, "lower", "left")
-    return moved.select("node", F.coalesce("lowest", "lower").alias("lower")).distinct()
+    return moved.select("node", F.coalesce("lowest", "lower").alias("lower"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ class Ordering:
         return self._accumulate(rows, measures, "later", backwards=True)
 
     def _accumulate(self, rows: DataFrame, measures: Measures, output: str, backwards: bool) -> DataFrame:
-        """The result keeps the column `_slice`, if any, so that a second pass needs no shuffle."""
+        """The result keeps the slice columns, if any, so that a second pass needs no shuffle."""
         own = F.col("_own")
         if self._cuts is None:
             window = _one_side(self.keys, self.order, backwards)
@@ -111,7 +111,7 @@ class Ordering:
         place, along_key = F.struct(*self.order), _one_side(self.keys, ["_slice"], backwards)
         carried = F.struct(*(m.over(F.col(name), along_key).alias(name) for name, m in measures.items()))
         carries = (
-            sliced.where(F.col("_slice").isNotNull())
+            sliced.where("_is_cut")
             .groupBy(*group)
             .agg(*(m.of_slice(own[name], place, backwards).alias(name) for name, m in measures.items()))
             .select(*group, carried.alias("_carried"))
@@ -126,14 +126,19 @@ class Ordering:
         return joined.withColumn(output, F.struct(*state)).drop("_own", "_carried")
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by a binary search of its key's cuts; null for uncut keys."""
-        rows = join_by_key(rows, F.broadcast(self._cuts), self.keys, "left")
-        rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
+        """Number each row's slice by a binary search of its key's cuts.
+
+        Filter on `_is_cut`, never on `_slice`: pushing that down would triple the filter at every step.
+        """
+        is_cut = F.col("_cuts").isNotNull()
+        rows = join_by_key(rows, F.broadcast(self._cuts), self.keys, "left").withColumns(
+            {"_is_cut": is_cut, "_place": F.when(is_cut, F.struct(*self.order)), "_slice": F.when(is_cut, 0)}
+        )
         for bit in reversed(range(self._most_cuts.bit_length())):
             ahead = F.col("_slice") + 2**bit
-            passed = F.get("_cuts", ahead - 1) <= F.struct(*self.order)
+            passed = F.get("_cuts", ahead - 1) <= F.col("_place")
             rows = rows.withColumn("_slice", F.when(passed, ahead).otherwise(F.col("_slice")))
-        return rows.drop("_cuts")
+        return rows.drop("_cuts", "_place")
 
     def _sample_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
         spark = rows.sparkSession

@@ -5,8 +5,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.affinity import TILE_SIDE, tiled_join
 from millrace.operators.ordering import Ordering, Sum
+from millrace.operators.tiled_join import TILE_SIDE, tiled_join
 from millrace.workspace import materialize
 
 
@@ -44,7 +44,7 @@ def similar_sets(
     others = probes.toDF("target", "via", "other_size", "other_rest")
     at_most = F.least("rest", "other_rest")
     candidates = (
-        tiled_join(probes, others, tile_side)
+        tiled_join(probes, others, "via", tile_side)
         .where((F.col("source") < F.col("target")) & reaches(at_most, size + other_size - at_most))
         .select("source", "target", (size + other_size).alias("sizes"))
         .distinct()

@@ -39,7 +39,9 @@ class LowStockLakeJob(_ProductFeedJob):
 
     def process(self, batch: MicroBatch) -> None:
         alerts = batch.keep(low_stock_alerts(batch.rows, self.below))
-        concurrently(self.spark, lambda: self.alerts.append(alerts, batch.id), lambda: self.lake.append(alerts, batch.id))
+        concurrently(
+            self.spark, lambda: self.alerts.append(alerts, batch.id), lambda: self.lake.append(alerts, batch.id)
+        )
 
     def result(self) -> DataFrame:
         return self.lake.by_name()
@@ -50,7 +52,8 @@ class ProductMirrorJob(_ProductFeedJob):
 
     def __init__(self, spark: SparkSession, locations: Locations) -> None:
         super().__init__(spark, locations)
-        self.products = TableMirror(spark, self.path("products"), PRODUCTS.only("product_name", "quantity", "warehouse"))
+        mirrored = PRODUCTS.only("product_name", "quantity", "warehouse")
+        self.products = TableMirror(spark, self.path("products"), mirrored)
 
     def process(self, batch: MicroBatch) -> None:
         self.products.apply(batch.rows, batch)

@@ -71,6 +71,8 @@ def _old_and_new(log: DataFrame, table: SourceTable, **shown: str) -> DataFrame:
     table = table.only(*shown.values())
     decoded = table.decode(table.decode(table.entries(log), "before_json", "_before"), "after_json", "_after")
     values = (
-        F.col(f"{field}_{side}").alias(f"{name}_{side}") for name, field in shown.items() for side in ("before", "after")
+        F.col(f"{field}_{side}").alias(f"{name}_{side}")
+        for name, field in shown.items()
+        for side in ("before", "after")
     )
     return decoded.select("log_pos", "source_table", "row_key", "op", "rowtime", *values)

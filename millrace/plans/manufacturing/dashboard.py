@@ -1,6 +1,6 @@
 """The figures behind the shop-floor dashboard, over the whole production history."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -54,14 +54,19 @@ class Dashboard:
             self.telemetry_trend,
             self.filter_options,
         )
-        writes = (partial(lambda panel: publish(panel(), f"{output}/{panel.__name__}"), panel) for panel in panels)
-        return dict(zip((panel.__name__ for panel in panels), concurrently(self._events.sparkSession, *writes)))
+
+        def store(panel: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
+            return panel.__name__, publish(panel(), f"{output}/{panel.__name__}")
+
+        return dict(concurrently(self._events.sparkSession, *(partial(store, panel) for panel in panels)))
 
     def headline(self) -> DataFrame:
         """One row of headline figures, or none if no event is shown."""
         temperature = F.col("temperature")
         units = self._shown.groupBy("item_id").agg(
-            F.max(temperature).alias("hottest"), F.sum(temperature).alias("degrees"), F.count(temperature).alias("readings")
+            F.max(temperature).alias("hottest"),
+            F.sum(temperature).alias("degrees"),
+            F.count(temperature).alias("readings"),
         )
         totals = units.agg(
             F.count("item_id").alias("total_items"),
@@ -106,19 +111,23 @@ class Dashboard:
 
     def telemetry_trend(self) -> DataFrame:
         """Every shown temperature and pressure reading."""
-        return self._shown.select("event_id", *FILTER_COLUMNS, F.col("rowtime").alias("event_ts"), "temperature", "pressure")
+        event_time = F.col("rowtime").alias("event_ts")
+        return self._shown.select("event_id", *FILTER_COLUMNS, event_time, "temperature", "pressure")
 
     def filter_options(self) -> DataFrame:
         """The numbered choices of each filter. They come from all events, so choosing one hides no other."""
         values = self._known.unpivot([], list(FILTER_COLUMNS), "filter_name", "option_value")
         options = materialize(values.dropna().distinct())
-        numbered = Ordering(options, ["filter_name"], ["option_value"]).with_earlier(options, {"options": Sum(F.lit(1))})
+        ordering = Ordering(options, ["filter_name"], ["option_value"])
+        numbered = ordering.with_earlier(options, {"options": Sum(F.lit(1))})
         return numbered.select(*options.columns, (F.col("earlier.options") + 1).alias("option_position"))
 
     def _current_rates(self) -> DataFrame:
         """The running rates at the newest shown event. They count all stages of its order and line."""
         newest = self._shown.agg(F.max(F.struct("rowtime", "event_id", *RUN_KEYS))).scalar()
-        leads_up = F.expr("workorder_id = newest.workorder_id AND line_number <=> newest.line_number AND rowtime <= newest.rowtime")
+        leads_up = F.expr(
+            "workorder_id = newest.workorder_id AND line_number <=> newest.line_number AND rowtime <= newest.rowtime"
+        )
         counts = self._events.withColumn("newest", newest).where(leads_up).agg(*verdict_counts())
         total = F.col("total_count")
         rates = F.struct(

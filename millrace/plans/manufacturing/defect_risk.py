@@ -28,7 +28,7 @@ def fit_risk_model(inspected: DataFrame) -> LogisticRegressionModel:
     whole = inspected.withColumns({reading: F.rint(reading) for reading in BENDS_ABOVE})
     cases = whole.groupBy(*INPUTS, F.col("is_defective").cast("double").alias("label")).count()
     # One imagined case of each verdict keeps the fit defined while the data show only one, or none.
-    prior = spark.range(0, 2, numPartitions=1).select(F.col("id").cast("double").alias("label"), F.lit(1).alias("count"))
+    prior = spark.range(2, numPartitions=1).selectExpr("double(id) AS label", "1 AS count")
     regression = LogisticRegression(weightCol="count", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
     with Scratch(spark) as scratch:
         return regression.fit(_with_features(scratch.keep(cases.unionByName(prior, allowMissingColumns=True))))

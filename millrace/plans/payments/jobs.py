@@ -9,7 +9,7 @@ from millrace.plans.payments import fraud
 from millrace.plans.payments.leads import LeadThresholds, upsell_leads
 from millrace.plans.payments.ledger import LEDGER_INPUTS, as_ledger, newest_windows, window_totals
 from millrace.sinks.keyed_table import KeyedTable
-from millrace.sinks.lake import LakeTable
+from millrace.sinks.lake import KeyedLakeView
 from millrace.streaming.history import RunningHistory
 from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream
 
@@ -38,11 +38,11 @@ class PaymentLedgerJob(_LiveLedgerJob):
 
     def __init__(self, spark: SparkSession, locations: Locations, table_name: str = "account_ledger") -> None:
         super().__init__(spark, locations)
-        self.lake = LakeTable(spark, self.path("lake"), table_name)
+        self.lake = KeyedLakeView(spark, self.path("lake"), table_name, self.ledger.keys)
 
     def process(self, batch: MicroBatch) -> None:
-        self.update_ledger(batch)
-        self.lake.replace(as_ledger(self.ledger.read()), batch.id)
+        accounts = self.update_ledger(batch)
+        self.lake.upsert(as_ledger(self.ledger.lookup(accounts)), batch.id)
 
     def result(self) -> DataFrame:
         return self.lake.by_name()

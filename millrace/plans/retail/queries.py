@@ -23,7 +23,7 @@ def purchase_windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases of each registered user who has any event."""
     events = interactions.attributes(_documents(spark, data_dir), "user_id", "action_type")
-    users = catalog.USERS.only("user_id", *interactions.PROFILE_FIELDS).current_rows(_log(spark, data_dir))
+    users = catalog.USER_PROFILES.current_rows(_log(spark, data_dir))
     return interactions.with_user_profiles(interactions.purchases_per_user(events), users)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.plans.retail.catalog import HIGHEST_RATING, LOWEST_RATING
+from millrace.plans.retail.catalog import HIGHEST_RATING, LOWEST_RATING, has_valid_rating
 from millrace.workspace import Scratch, materialize
 
 HOLD_OUT_EVERY = 5
@@ -38,7 +38,10 @@ class RatingModel:
         deviation = F.col("rating_score") - spark.read.parquet(f"{path}/mean").first()["mean"]
 
         def effects(key: str, others: DataFrame | None) -> DataFrame:
-            known = ratings.withColumn("effect", F.lit(0.0)) if others is None else ratings.join(others, others.columns[0])
+            if others is None:
+                known = ratings.withColumn("effect", F.lit(0.0))
+            else:
+                known = ratings.join(others, others.columns[0])
             # Whole billionths add up to the same sum in any order, which keeps the model repeatable.
             residuals = F.sum(F.rint((deviation - F.col("effect")) * 1e9).cast("decimal(20,0)")).cast("double") / 1e9
             return known.groupBy(key).agg((residuals / (F.count("*") + shrinkage)).alias("effect"))
@@ -65,7 +68,7 @@ class RatingModel:
 
 def predict_held_out(reviews: DataFrame, model_path: str) -> DataFrame:
     """Fit a model on four fifths of the valid reviews, and predict the ratings of the other fifth."""
-    valid = reviews.dropna(subset=["user_id", "item_id"]).where(F.col("rating_score").between(LOWEST_RATING, HIGHEST_RATING))
+    valid = reviews.dropna(subset=["user_id", "item_id"]).where(has_valid_rating())
     ratings = materialize(valid.select("review_id", "user_id", "item_id", "rating_score"))
     return RatingModel.fit(ratings.where(~_is_held_out()), model_path).predict(ratings.where(_is_held_out()))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.validation import validate
-from millrace.plans.retail.catalog import HIGHEST_RATING, ITEMS, LOWEST_RATING, REVIEWS, with_fresh_ratings
+from millrace.plans.retail.catalog import ITEMS, REVIEWS, has_valid_rating, with_fresh_ratings
 from millrace.session import concurrently
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.workspace import Scratch
@@ -28,15 +28,16 @@ class ReviewStore:
             "user_id": F.col("user_id").isNotNull(),
             "item_id": F.col("item_id").isNotNull(),
             "review_date": F.col("review_date").isNotNull(),
-            "rating_score": F.col("rating_score").between(LOWEST_RATING, HIGHEST_RATING),
+            "rating_score": has_valid_rating(),
         }
         with Scratch(log.sparkSession) as scratch:
             accepted, rejected = validate(scratch.keep(REVIEWS.decode(entries)), rules)
             submissions = accepted.select(*REVIEWS.fields, "log_pos", F.col("log_pos").alias("first_log_pos"))
+            failures = rejected.select("log_pos", "after_json", "failed_rules")
             concurrently(
                 log.sparkSession,
                 lambda: self.reviews.merge(submissions, _first_id_and_last_content),
-                lambda: self.quarantine.insert_absent(rejected.select("log_pos", "after_json", "failed_rules"), ["log_pos"]),
+                lambda: self.quarantine.insert_absent(failures, ["log_pos"]),
             )
 
     def read(self) -> DataFrame:

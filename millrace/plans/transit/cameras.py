@@ -37,7 +37,8 @@ def valid_readings(decoded: DataFrame) -> DataFrame:
     """The valid messages as typed rows. `event_time` is null if a camera's clock gave no proper time."""
     event_time = parse_instant(F.col("timestamp")).alias("event_time")
     fields = (name for name in CAMERA_FIELDS if name != "timestamp")
-    return decoded.where(F.col("failed_rules").isNull()).select("msg_offset", "schema_id", "rowtime", event_time, *fields)
+    valid = decoded.where(F.col("failed_rules").isNull())
+    return valid.select("msg_offset", "schema_id", "rowtime", event_time, *fields)
 
 
 def rejects(decoded: DataFrame) -> DataFrame:

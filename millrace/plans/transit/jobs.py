@@ -75,7 +75,12 @@ class SurgeDetectionJob(_CameraFeedJob):
         self.departures = KeyedTable(spark, self.path("departures"), departure_keys, "departure_window_start")
         self.headcounts = KeyedTable(spark, self.path("headcounts"), SURGE_KEYS, "agg_window_end")
         self.scores = RunningHistory(
-            spark, self.path("scores"), SERIES, ["agg_window_end"], crowding.score_headcounts, crowding.state_after_row()
+            spark,
+            self.path("scores"),
+            SERIES,
+            ["agg_window_end"],
+            crowding.score_headcounts,
+            crowding.state_after_row(),
         )
         self.topic = Topic(spark, self.path("surges"), forward_to)
         self._format = surge_format(schema_id)
@@ -99,7 +104,8 @@ class SurgeDetectionJob(_CameraFeedJob):
         window = window_start("departure_window_start", crowding.STATION_WINDOW)
         since = changed.agg(F.min(F.unix_micros(window))).first()[0]
         windows = changed.select(*SERIES, window.alias("station_window")).distinct()
-        return self.departures.read(since=since).withColumn("station_window", window).join(windows, windows.columns, "semi")
+        recent = self.departures.read(since=since).withColumn("station_window", window)
+        return recent.join(windows, windows.columns, "semi")
 
     def _publish(self, scores: DataFrame, batch: MicroBatch) -> None:
         messages = self._format.encode(crowding.surges(scores))

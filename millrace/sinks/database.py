@@ -59,6 +59,7 @@ class DatabaseTable:
         self.name = name
         self.keys = list(keys)
         self._database = database
+        self._ledger = f"{name}_batches"
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._commit(rows.withColumn(IS_DELETION, F.lit(0)), batch_id)
@@ -95,15 +96,17 @@ class DatabaseTable:
         staging = unique_name("millrace_staging")
         try:
             self._load(staged, staging)
-            with _transaction(self.spark, self._database) as session:
+            with _connect(self.spark, self._database) as session:
                 # A task that committed and was then run again has left its rows twice.
                 if session.value(f"SELECT COUNT(*) FROM {staging}") != expected:
                     return False
-                if self._claim(session, batch_id):
-                    self._move(session, staging)
+                columns = self._prepare_tables(session, staging)
+                with session.transaction():
+                    if batch_id is None or self._claim(session, batch_id):
+                        self._move(session, staging, columns)
                 return True
         finally:
-            with _transaction(self.spark, self._database) as session:
+            with _connect(self.spark, self._database) as session:
                 if session.has_table(staging):
                     session.execute(f"DROP TABLE {staging}")
 
@@ -114,49 +117,62 @@ class DatabaseTable:
             writer = writer.option("createTableColumnTypes", f"{ROW_KEY} VARCHAR(40)")
         writer.jdbc(database.url, staging, properties=dict(database.properties))
 
-    def _claim(self, session: _Session, batch_id: int | None) -> bool:
-        """Record a batch as the table's latest; false if the table already has it."""
-        ledger = f"{self.name}_batch"
-        if batch_id is None:
-            return True
-        if not session.has_table(ledger):
-            session.execute(f"CREATE TABLE {ledger} (last_batch BIGINT NOT NULL)")
-            session.execute(f"INSERT INTO {ledger} VALUES (-1)")
-        return session.execute(f"UPDATE {ledger} SET last_batch = {batch_id} WHERE last_batch < {batch_id}") > 0
-
-    def _move(self, session: _Session, staging: str) -> None:
-        columns = session.columns(staging)
+    def _prepare_tables(self, session: _Session, staging: str) -> list[str]:
+        """Create or widen the target and return the columns to move. Every step can safely be repeated."""
+        columns, key = session.columns(staging), session.quoted(ROW_KEY)
         del columns[IS_DELETION]
-        key, names = session.quoted(ROW_KEY), ", ".join(map(session.quoted, columns))
-        is_new = not session.has_table(self.name)
-        if is_new:
+        if ROW_KEY in columns:
+            columns[ROW_KEY] += " NOT NULL PRIMARY KEY"
+            session.execute(f"CREATE UNIQUE INDEX {staging}_key ON {staging} ({key})")
+        if not session.has_table(self.name):
             session.execute(f"CREATE TABLE {self.name} ({', '.join(columns.values())})")
-        else:
-            stored = session.columns(self.name)
-            for definition in (columns[name] for name in columns if name not in stored):
-                session.execute(f"ALTER TABLE {self.name} ADD COLUMN {definition}")
-            if ROW_KEY in columns:
-                session.execute(f"DELETE FROM {self.name} WHERE {key} IN (SELECT {key} FROM {staging})")
+        stored = session.columns(self.name)
+        for definition in (columns[name] for name in columns if name not in stored):
+            session.execute(f"ALTER TABLE {self.name} ADD COLUMN {definition}")
+        if not session.has_table(self._ledger):
+            session.execute(f"CREATE TABLE {self._ledger} (batch_id BIGINT NOT NULL PRIMARY KEY)")
+        return list(columns)
+
+    def _claim(self, session: _Session, batch_id: int) -> bool:
+        """Record that the table holds a batch; false if it already does."""
+        if session.value(f"SELECT COUNT(*) FROM {self._ledger} WHERE batch_id = {batch_id}"):
+            return False
+        session.execute(f"INSERT INTO {self._ledger} VALUES ({batch_id})")
+        return True
+
+    def _move(self, session: _Session, staging: str, columns: list[str]) -> None:
+        key, names = session.quoted(ROW_KEY), ", ".join(map(session.quoted, columns))
+        if ROW_KEY in columns:
+            session.execute(f"DELETE FROM {self.name} WHERE {key} IN (SELECT {key} FROM {staging})")
         kept = f"{session.quoted(IS_DELETION)} = 0"
         session.execute(f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging} WHERE {kept}")
-        if is_new and ROW_KEY in columns:
-            session.execute(f"CREATE UNIQUE INDEX {self.name}_key ON {self.name} ({key})")
 
 
 class _Session:
     """The few JDBC calls that the tables need."""
 
     def __init__(self, connection: Any) -> None:
+        self._connection = connection
         self._statement = connection.createStatement()
         self._catalog = connection.getMetaData()
         self._home = connection.getCatalog(), connection.getSchema()
         self._quote = self._catalog.getIdentifierQuoteString()
 
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        self._connection.setAutoCommit(False)
+        try:
+            yield
+            self._connection.commit()
+        finally:
+            self._connection.rollback()
+            self._connection.setAutoCommit(True)
+
     def quoted(self, name: str) -> str:
         return self._quote + name.replace(self._quote, 2 * self._quote) + self._quote
 
-    def execute(self, sql: str) -> int:
-        return self._statement.executeUpdate(sql)
+    def execute(self, sql: str) -> None:
+        self._statement.executeUpdate(sql)
 
     def value(self, sql: str) -> int:
         result = self._statement.executeQuery(sql)
@@ -186,15 +202,12 @@ class _Session:
 
 
 @contextmanager
-def _transaction(spark: SparkSession, database: Database) -> Iterator[_Session]:
+def _connect(spark: SparkSession, database: Database) -> Iterator[_Session]:
     properties = spark._jvm.java.util.Properties()
     for name, value in database.properties.items():
         properties.setProperty(name, value)
     connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
     try:
-        connection.setAutoCommit(False)
         yield _Session(connection)
-        connection.commit()
     finally:
-        connection.rollback()
         connection.close()

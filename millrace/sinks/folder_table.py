@@ -50,6 +50,11 @@ class FolderTable:
         version = self._version()
         return version is not None and (batch_id <= version.batch_id or self._batch_folder(batch_id).exists())
 
+    def growth(self) -> float:
+        """The table's size as a multiple of what it was when its version began."""
+        first_batch = self._batch_folder(self._version().batch_id)
+        return StoragePath(self.spark, self.location()).size() / max(first_batch.size(), 1)
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         batch_id = self._last_batch() + 1 if batch_id is None else batch_id
         if not self.exists():

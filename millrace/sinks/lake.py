@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.operators.keyed import latest_by_key
 from millrace.sinks.folder_table import FolderTable, with_bucket
 
 TARGET_FILE_BYTES = 512 * 2**20
@@ -43,8 +44,12 @@ class LakeTable(FolderTable):
         rows = self.by_name()
         files = _fewer_files(rows, target_bytes)
         if files:
-            self._begin_version(rows.repartition(files), self._last_batch())
-            self._update_catalog(rows.schema)
+            self.rewrite(rows.repartition(files))
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Let `rows` stand for all batches so far, without using up a batch id."""
+        self._begin_version(rows, self._last_batch())
+        self._update_catalog(rows.schema)
 
     def _check_types(self, schema: StructType) -> None:
         stored = self.by_name().schema if self.exists() else StructType()
@@ -77,6 +82,38 @@ class LakeTable(FolderTable):
         self.spark.catalog.refreshTable(self.name)
 
 
+class KeyedLakeView:
+    """The lake mirror of a keyed table, at a cost per batch that does not grow with that table.
+
+    Changed rows are appended to the lake table `<name>_changes`, and the catalog view `name` shows
+    each key's newest. Superseded rows are dropped whenever that table has doubled.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, name: str, keys: Sequence[str]) -> None:
+        self.spark, self.name, self.keys = spark, name, list(keys)
+        self.changes = LakeTable(spark, path, f"{name}_changes")
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Append at most one row for each key."""
+        self.changes.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        if self.changes.growth() > 2:
+            self.changes.rewrite(latest_by_key(self.changes.by_name(), self.keys, ["batch_id"]))
+        self._create_view()
+
+    def by_name(self) -> DataFrame:
+        self._create_view()
+        return self.spark.table(self.name)
+
+    def _create_view(self) -> None:
+        if not self.spark.catalog.tableExists(self.name):
+            columns = ", ".join(name for name in self.changes.by_name().columns if name != "batch_id")
+            self.spark.sql(
+                f"CREATE VIEW {self.name} AS SELECT newest.* FROM ("
+                f"SELECT max_by(struct({columns}), batch_id) AS newest "
+                f"FROM {self.changes.name} GROUP BY {', '.join(self.keys)})"
+            )
+
+
 def create_table(
     rows: DataFrame,
     name: str,

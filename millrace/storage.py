@@ -31,6 +31,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def children(self) -> dict[str, int]:
         """Names and sizes of the entries that Spark does not treat as hidden."""
         if not self.exists():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import affinity
 from millrace.operators.set_similarity import similar_sets
+from millrace.operators.tiled_join import tiled_join
 from tests.support.tables import frame, tuples
 
 MATRIX = "source int, via int, weight long"
@@ -47,7 +48,7 @@ def test_growth_is_the_difference_between_two_totals(spark):
 
 def test_one_huge_group_is_shared_by_all_tasks(spark):
     group = spark.range(600).select(F.col("id").alias("source"), (F.col("id") * 0).alias("via"))
-    pairs = affinity.tiled_join(group, affinity.transposed(group), tile_side=50)
+    pairs = tiled_join(group, affinity.transposed(group), "via", tile_side=50)
     per_task = [size for _, size in tuples(pairs.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 600**2
     assert max(per_task) < 0.4 * 600**2
