@@ -69,10 +69,3 @@ def parse_instant(text: Column) -> Column:
 def from_epoch_days(days: Column) -> Column:
     """Days since 1970-01-01 as a date; null outside the years 1 to 9999."""
     return F.date_from_unix_date(F.when(days.between(FIRST_DAY, LAST_DAY), days).cast("int"))
-
-
-def from_epoch_millis(millis: Column) -> Column:
-    """Epoch milliseconds as an instant; null outside the years 1 to 9999."""
-    per_day = SECONDS_PER_DAY * 1000
-    in_range = millis.between(FIRST_DAY * per_day, (LAST_DAY + 1) * per_day - 1)
-    return F.timestamp_millis(F.when(in_range, millis))

@@ -10,14 +10,26 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import from_epoch_days, from_epoch_millis
+from millrace.functions.times import FIRST_DAY, LAST_DAY, SECONDS_PER_DAY
 
 # The text is parsed as a list of one value followed by this field, which fails if anything trails the value.
-END_MARK = "end_5f0c1e7ab94d"
-STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unread",
+END_MARK = "end_of_document"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
+
+_INTEGER = "if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS {type}), NULL)"
+_NUMBER = "if(schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN'), try_cast({value} AS {type}), NULL)"
+_EPOCH = _INTEGER.replace("{type}", "bigint")
+_IN_CALENDAR = f"BETWEEN {FIRST_DAY} AND {LAST_DAY}"
+# How a JSON value becomes each SQL type. Of all JSON values, only a string can be cast to binary.
+CONVERSIONS = {
+    "string": "string(try_cast({value} AS binary))",
+    "boolean": "if(schema_of_variant({value}) = 'BOOLEAN', try_cast({value} AS boolean), NULL)",
+    "int": _INTEGER,
+    "bigint": _INTEGER,
+    "double": _NUMBER,
+    "decimal": _NUMBER,
+    "date": f"if({_EPOCH} {_IN_CALENDAR}, date_from_unix_date({_EPOCH}), NULL)",
+    "timestamp": f"if(floor({_EPOCH} / {SECONDS_PER_DAY * 1000}) {_IN_CALENDAR}, timestamp_millis({_EPOCH}), NULL)",
 }
 
 
@@ -32,41 +44,46 @@ def with_json_fields(rows: DataFrame, text: Column, fields: Mapping[str, tuple[s
     # without asking for any field, tells them apart from broken ones.
     unread = F.col("_parsed.unread")
     reparsed = F.from_json(unread, _envelope(f"struct<{END_MARK}: variant>"), STRICT_JSON)
-    well_formed = F.when(unread.isNull(), _is_whole(F.col("_parsed"))).otherwise(_is_whole(reparsed))
-    columns = [
-        F.when(F.col("well_formed"), _typed(F.col(f"_document.{path}"), sql_type)).alias(name)
+    well_formed = f"if(_parsed.unread IS NULL, {_is_whole('_parsed')}, {_is_whole('_reparsed')})"
+    columns = ", ".join(
+        f"if(well_formed, {_converted(f'_document.{path}', sql_type)}, NULL) AS `{name}`"
         for name, (path, sql_type) in fields.items()
-    ]
+    )
     # One-row generators stop the optimizer from copying the parse into every later filter.
     return (
         rows.select("*", F.explode(F.array(parsed)).alias("_parsed"))
-        .withColumns({"well_formed": well_formed, "_document": _document(F.col("_parsed"))})
-        .select(*rows.columns, "well_formed", F.inline(F.array(F.struct(*columns))))
+        .withColumn("_reparsed", reparsed)
+        .selectExpr(*rows.columns, f"{well_formed} AS well_formed", "get(_parsed.documents, 0) AS _document")
+        .selectExpr(*rows.columns, f"inline(array(struct(well_formed, {columns})))")
     )
 
 
-def unquoted(text: Column) -> Column:
-    """The content of text that is a JSON string, or null if that is broken. Other text is unchanged."""
-    content = F.transform(F.array(_parse(text, "string")), lambda parsed: F.when(_is_whole(parsed), _document(parsed)))
-    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith('"'), content[0]).otherwise(text)
+def with_unquoted(rows: DataFrame, column: str) -> DataFrame:
+    """Replace text that is a JSON string by its content, or by null if it is broken. Other text stays."""
+    text = F.col(column)
+    is_quoted = F.ltrim(text, F.lit(" \t\r\n")).startswith('"')
+    content = F.expr(f"if({_is_whole('_quoted')}, get(_quoted.documents, 0), NULL)")
+    return (
+        rows.withColumn("_quoted", F.when(is_quoted, _parse(text, "string")))
+        .withColumn(column, F.when(F.col("_quoted").isNull(), text).otherwise(content))
+        .drop("_quoted")
+    )
 
 
 def _parse(text: Column, document_type: str) -> Column:
-    enveloped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{END_MARK}":true}}'))
+    enveloped = F.concat(F.lit('{"documents":['), text, F.lit(f'],"{END_MARK}":true}}'))
     return F.from_json(enveloped, _envelope(document_type), STRICT_JSON)
 
 
 def _envelope(document_type: str) -> str:
-    return f"values array<{document_type}>, {END_MARK} boolean, unread string"
-
+    return f"documents array<{document_type}>, {END_MARK} boolean, unread string"
 
-def _is_whole(parsed: Column) -> Column:
-    is_single = _document(parsed).isNotNull() & (F.array_size(parsed["values"]) == 1)
-    return parsed["unread"].isNull() & is_single & parsed[END_MARK].isNotNull()
 
-
-def _document(parsed: Column) -> Column:
-    return F.get(parsed["values"], 0)
+def _is_whole(envelope: str) -> str:
+    return (
+        f"{envelope}.unread IS NULL AND {envelope}.{END_MARK} IS NOT NULL "
+        f"AND get({envelope}.documents, 0) IS NOT NULL AND array_size({envelope}.documents) = 1"
+    )
 
 
 def _shape(paths: Iterable[list[str]]) -> str:
@@ -79,21 +96,5 @@ def _shape(paths: Iterable[list[str]]) -> str:
     return "struct<" + ", ".join(f"`{name}`: {_shape(rest)}" for name, rest in children.items()) + ">"
 
 
-def _typed(value: Column, sql_type: str) -> Column:
-    if sql_type == "string":
-        # Of all JSON values, only a string can be cast to binary.
-        return value.try_cast("binary").cast("string")
-    if sql_type == "timestamp":
-        return from_epoch_millis(_typed(value, "bigint"))
-    if sql_type == "date":
-        return from_epoch_days(_typed(value, "bigint"))
-    json_type = F.schema_of_variant(value)
-    if sql_type == "boolean":
-        fits = json_type == "BOOLEAN"
-    elif sql_type in ("int", "bigint"):
-        fits = json_type == "BIGINT"
-    elif sql_type == "double" or sql_type.startswith("decimal"):
-        fits = ~json_type.isin("STRING", "BOOLEAN")
-    else:
-        raise ValueError(f"cannot read a JSON value as {sql_type}")
-    return F.when(fits, value.try_cast(sql_type))
+def _converted(value: str, sql_type: str) -> str:
+    return CONVERSIONS[sql_type.partition("(")[0]].format(value=value, type=sql_type)

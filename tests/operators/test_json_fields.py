@@ -5,13 +5,13 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from millrace.operators.json_fields import unquoted, with_json_fields
+from millrace.operators.json_fields import with_json_fields, with_unquoted
 from tests.support.tables import at, frame, tuples
 
 
-def extracted(spark, texts, fields, prepare=lambda text: text):
+def extracted(spark, texts, fields, unquote=False):
     rows = frame(spark, "place int, text string", enumerate(texts))
-    parsed = with_json_fields(rows, prepare(F.col("text")), fields)
+    parsed = with_json_fields(with_unquoted(rows, "text") if unquote else rows, F.col("text"), fields)
     return [row[1:] for row in tuples(parsed, "place", "well_formed", *fields)]
 
 
@@ -59,4 +59,4 @@ def test_epoch_numbers_and_decimals_are_converted_unless_out_of_range(spark):
 def test_a_document_may_come_inside_a_json_string(spark):
     quoted = '"{\\"a\\":\\"x\\"}"'
     texts = [quoted, f" {quoted}", '{"a":"x"}', quoted[:-1], f"{quoted} junk", '"{\\"a\\":\\"x"']
-    assert extracted(spark, texts, {"a": ("a", "string")}, unquoted) == [(True, "x")] * 3 + [(False, None)] * 3
+    assert extracted(spark, texts, {"a": ("a", "string")}, unquote=True) == [(True, "x")] * 3 + [(False, None)] * 3
