@@ -1,8 +1,8 @@
 """Strict extraction of typed columns from JSON text.
 
-`from_json` alone is too forgiving for data contracts: it turns a number into a string, keeps the
-first fields of a broken document and ignores whatever follows the closing brace. Here a document
-is one well-formed object or nothing, and a value of the wrong JSON type is null.
+`from_json` alone is too forgiving for validated feeds: it reads any value into a string column,
+keeps the first fields of a broken document and ignores whatever follows the closing brace. Here a
+document is one well-formed object or nothing, and a value of the wrong JSON type is null.
 """
 
 from collections.abc import Iterable, Mapping
@@ -16,20 +16,12 @@ from millrace.functions.times import FIRST_DAY, LAST_DAY, SECONDS_PER_DAY
 END_MARK = "end_of_document"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 
-_INTEGER = "if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS {type}), NULL)"
-_NUMBER = "if(schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN'), try_cast({value} AS {type}), NULL)"
-_EPOCH = _INTEGER.replace("{type}", "bigint")
 _IN_CALENDAR = f"BETWEEN {FIRST_DAY} AND {LAST_DAY}"
-# How a JSON value becomes each SQL type. Of all JSON values, only a string can be cast to binary.
+# For the SQL types that the parser does not deliver as they are: the type to parse, and the step after it.
 CONVERSIONS = {
-    "string": "string(try_cast({value} AS binary))",
-    "boolean": "if(schema_of_variant({value}) = 'BOOLEAN', try_cast({value} AS boolean), NULL)",
-    "int": _INTEGER,
-    "bigint": _INTEGER,
-    "double": _NUMBER,
-    "decimal": _NUMBER,
-    "date": f"if({_EPOCH} {_IN_CALENDAR}, date_from_unix_date({_EPOCH}), NULL)",
-    "timestamp": f"if(floor({_EPOCH} / {SECONDS_PER_DAY * 1000}) {_IN_CALENDAR}, timestamp_millis({_EPOCH}), NULL)",
+    "string": ("string", "if(startswith({0}, ' '), substr({0}, 2), NULL)"),
+    "date": ("int", f"if({{0}} {_IN_CALENDAR}, date_from_unix_date({{0}}), NULL)"),
+    "timestamp": ("bigint", f"if(floor({{0}} / {SECONDS_PER_DAY}e3) {_IN_CALENDAR}, timestamp_millis({{0}}), NULL)"),
 }
 
 
@@ -39,22 +31,26 @@ def with_json_fields(rows: DataFrame, text: Column, fields: Mapping[str, tuple[s
     Paths are case-sensitive. A `timestamp` is read from epoch milliseconds and a `date` from days
     since 1970-01-01. A field that is missing, mistyped or in a malformed document is null.
     """
-    parsed = _parse(text, _shape(path.split(".") for path, _ in fields.values()))
-    # A parent that is not an object also marks a document as unread. Parsing those few again,
-    # without asking for any field, tells them apart from broken ones.
-    unread = F.col("_parsed.unread")
-    reparsed = F.from_json(unread, _envelope(f"struct<{END_MARK}: variant>"), STRICT_JSON)
+    if len({path for path, _ in fields.values()}) < len(fields):
+        raise ValueError("a path can be read into only one column")
+    leaves, columns = [], []
+    for name, (path, sql_type) in fields.items():
+        parsed_type, conversion = CONVERSIONS.get(sql_type, (sql_type, "{0}"))
+        marked_path = [f"` {part}`" for part in path.split(".")]
+        value = conversion.format(".".join(["_document", *marked_path]))
+        leaves.append((marked_path, parsed_type))
+        columns.append(f"if(well_formed, {value}, NULL) AS `{name}`")
+
+    # A mistyped value also marks a document as unread. Parsing those few again, without asking
+    # for any field, tells them apart from broken ones.
+    reparsed = F.from_json("_parsed.unread", _envelope("struct<nothing: string>"), STRICT_JSON)
     well_formed = f"if(_parsed.unread IS NULL, {_is_whole('_parsed')}, {_is_whole('_reparsed')})"
-    columns = ", ".join(
-        f"if(well_formed, {_converted(f'_document.{path}', sql_type)}, NULL) AS `{name}`"
-        for name, (path, sql_type) in fields.items()
-    )
     # One-row generators stop the optimizer from copying the parse into every later filter.
     return (
-        rows.select("*", F.explode(F.array(parsed)).alias("_parsed"))
+        rows.withColumn("_parsed", F.explode(F.array(_parse(_mark_strings(text), _shape(leaves)))))
         .withColumn("_reparsed", reparsed)
         .selectExpr(*rows.columns, f"{well_formed} AS well_formed", "get(_parsed.documents, 0) AS _document")
-        .selectExpr(*rows.columns, f"inline(array(struct(well_formed, {columns})))")
+        .selectExpr(*rows.columns, f"inline(array(struct(well_formed, {', '.join(columns)})))")
     )
 
 
@@ -70,6 +66,17 @@ def with_unquoted(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
+def _mark_strings(text: Column) -> Column:
+    """Begin every JSON string, names included, with a space, so that "7" and 7 differ once parsed.
+
+    With escaped quotes spelled as code points, every quote left opens or closes a string, and a
+    space after a closing one means nothing. This is much faster than parsing into variants.
+    """
+    for escaped in ("\\", '"'):
+        text = F.replace(text, F.lit("\\" + escaped), F.lit(rf"\u{ord(escaped):04x}"))
+    return F.replace(text, F.lit('"'), F.lit('" '))
+
+
 def _parse(text: Column, document_type: str) -> Column:
     enveloped = F.concat(F.lit('{"documents":['), text, F.lit(f'],"{END_MARK}":true}}'))
     return F.from_json(enveloped, _envelope(document_type), STRICT_JSON)
@@ -86,15 +93,11 @@ def _is_whole(envelope: str) -> str:
     )
 
 
-def _shape(paths: Iterable[list[str]]) -> str:
-    """The nested struct type that holds the paths, with leaves that keep their JSON type."""
-    children: dict[str, list[list[str]]] = {}
-    for path in paths:
+def _shape(leaves: Iterable[tuple[list[str], str]]) -> str:
+    """The nested struct type that has the given type at each of the given paths."""
+    children: dict[str, list[tuple[list[str], str]]] = {}
+    for path, sql_type in leaves:
         if not path:
-            return "variant"
-        children.setdefault(path[0], []).append(path[1:])
-    return "struct<" + ", ".join(f"`{name}`: {_shape(rest)}" for name, rest in children.items()) + ">"
-
-
-def _converted(value: str, sql_type: str) -> str:
-    return CONVERSIONS[sql_type.partition("(")[0]].format(value=value, type=sql_type)
+            return sql_type
+        children.setdefault(path[0], []).append((path[1:], sql_type))
+    return "struct<" + ", ".join(f"{name}: {_shape(inner)}" for name, inner in children.items()) + ">"

@@ -126,10 +126,7 @@ class Ordering:
         return joined.withColumn(output, F.struct(*state)).drop("_own", "_carried")
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by a binary search of its key's cuts.
-
-        Filter on `_is_cut`, never on `_slice`: pushing that down would triple the filter at every step.
-        """
+        """Number each row's slice by a binary search of its key's cuts; null if the key is not cut."""
         is_cut = F.col("_cuts").isNotNull()
         rows = join_by_key(rows, F.broadcast(self._cuts), self.keys, "left").withColumns(
             {"_is_cut": is_cut, "_place": F.when(is_cut, F.struct(*self.order)), "_slice": F.when(is_cut, 0)}
@@ -138,7 +135,8 @@ class Ordering:
             ahead = F.col("_slice") + 2**bit
             passed = F.get("_cuts", ahead - 1) <= F.col("_place")
             rows = rows.withColumn("_slice", F.when(passed, ahead).otherwise(F.col("_slice")))
-        return rows.drop("_cuts", "_place")
+        # The one-row generator stops the optimizer from inlining the steps, which would triple in size each.
+        return rows.withColumn("_slice", F.explode(F.array("_slice"))).drop("_cuts", "_place")
 
     def _sample_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
         spark = rows.sparkSession

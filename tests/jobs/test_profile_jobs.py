@@ -9,7 +9,8 @@ from tests.support.tables import assert_same_rows, records
 
 
 def changes_that_need_only(inputs, *regions):
-    covered = (f"({image}.ssn_or_tax_id IS NULL OR {image}.home_region IN {regions})" for image in ("before_row", "after_row"))
+    images = ("before_row", "after_row")
+    covered = (f"({image}.ssn_or_tax_id IS NULL OR {image}.home_region IN {regions})" for image in images)
     return inputs.sql(f"FROM profile_changes WHERE {' AND '.join(covered)}")
 
 

@@ -43,7 +43,8 @@ def test_wrong_keys_and_altered_cipher_text_are_rejected(changes):
     assert tuples(wrong_key.rejected, "id", "reason") == [(1, "cannot decrypt new.tax_id")]
     assert "TX-" not in repr(records(wrong_key.rejected))
     altered = encrypted.withColumn("new", F.col("new").withField("tax_id", F.reverse("new.tax_id")))
-    assert tuples(decrypt_tagged(frame(changes.sparkSession, CHANGE, records(altered)), KEYS, "region").rejected, "id") == [(1,), (2,)]
+    received = frame(changes.sparkSession, CHANGE, records(altered))
+    assert tuples(decrypt_tagged(received, KEYS, "region").rejected, "id") == [(1,), (2,)]
 
 
 def test_keys_do_not_show_in_the_query_plan(changes, capsys):

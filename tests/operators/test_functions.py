@@ -21,7 +21,8 @@ def test_only_zoned_iso_text_is_an_instant(spark):
 def test_days_and_windows_are_aligned_to_utc_also_before_1970(spark):
     before_epoch = datetime(1969, 12, 31, 23, 59, 59, 500_000, tzinfo=UTC)
     moments = [at(0), at(-0.001), before_epoch]
-    assert evaluated(spark, "timestamp", moments, times.utc_date) == [date(2025, 3, 3), date(2025, 3, 2), date(1969, 12, 31)]
+    days = evaluated(spark, "timestamp", moments, times.utc_date)
+    assert days == [date(2025, 3, 3), date(2025, 3, 2), date(1969, 12, 31)]
     starts = evaluated(spark, "timestamp", moments, lambda time: times.window_start(time, timedelta(minutes=10)))
     assert starts == [at(0), at(-600), datetime(1969, 12, 31, 23, 50, tzinfo=UTC)]
 
@@ -40,7 +41,8 @@ def test_great_circle_distances_along_the_equator(spark):
     def from_origin(longitude):
         return geo.great_circle_km(geo.position(F.lit(0.0), F.lit(0.0)), geo.position(F.lit(0.0), longitude))
 
-    assert evaluated(spark, "double", [0.0, 1.0, 180.0], from_origin) == pytest.approx([0, 111.195, 20015.087], abs=1e-3)
+    distances = evaluated(spark, "double", [0.0, 1.0, 180.0], from_origin)
+    assert distances == pytest.approx([0, 111.195, 20015.087], abs=1e-3)
 
 
 def test_student_quantiles_agree_with_the_printed_tables(spark):

@@ -1,8 +1,11 @@
 """The broken documents in these tests are made up."""
 
+import json
+import random
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.json_fields import with_json_fields, with_unquoted
@@ -43,16 +46,21 @@ def test_a_value_must_have_the_json_type_of_its_column(spark):
         "[7]": (None,) * 5,
         "{}": (None,) * 5,
     }
-    found = extracted(spark, [f'{{"v":{value}}}' for value in cases], fields)
-    assert [row[1:] for row in found] == list(cases.values())
+    texts = [f'{{"v":{value}}}' for value in cases]
+    columns = ([value for _, value in extracted(spark, texts, {"v": field})] for field in fields.values())
+    assert list(zip(*columns)) == list(cases.values())
+    with pytest.raises(ValueError, match="only one column"):
+        extracted(spark, texts, fields)
 
 
 def test_epoch_numbers_and_decimals_are_converted_unless_out_of_range(spark):
     fields = {"t": ("t", "timestamp"), "d": ("d", "date"), "m": ("m", "decimal(3,2)")}
     texts = ['{"t":1740960000250,"d":-1,"m":4.25}', '{"t":9000000000000000000,"d":9000000000,"m":12}']
+    texts += ['{"t":"0","d":2000000000,"m":"4.25"}']
     assert extracted(spark, texts, fields) == [
         (True, at(0.25), date(1969, 12, 31), Decimal("4.25")),
         (True, None, None, None),
+        (True, None, None, None),
     ]
 
 
@@ -60,3 +68,31 @@ def test_a_document_may_come_inside_a_json_string(spark):
     quoted = '"{\\"a\\":\\"x\\"}"'
     texts = [quoted, f" {quoted}", '{"a":"x"}', quoted[:-1], f"{quoted} junk", '"{\\"a\\":\\"x"']
     assert extracted(spark, texts, {"a": ("a", "string")}, unquote=True) == [(True, "x")] * 3 + [(False, None)] * 3
+
+
+def test_randomly_damaged_documents_are_read_as_by_the_standard_parser(spark):
+    chance = random.Random(0)
+    pieces = ['"', "\\", " ", "u0022", "7", "é", "😀", "{", "}", "[", "]", ",", ":", "\n", "true", "."]
+
+    def value(depth=0):
+        if depth < 2 and chance.random() < 0.4:
+            return chance.choice([{name: value(depth + 1) for name in chance.sample("abc", 2)}] * 3 + [[value(2)]])
+        return chance.choice(["".join(chance.choices(pieces, k=chance.randrange(5)))] * 3 + [7, -2.5, True, None])
+
+    def damaged(text):
+        place = chance.randrange(len(text))
+        return chance.choice([text, text[:place] + chance.choice(["", *pieces]) + text[place + chance.randrange(2) :]])
+
+    def expected(text):
+        try:
+            document = json.loads(text)
+        except ValueError:
+            return False, None, None, None
+        inner = document.get("b") if isinstance(document.get("b"), dict) else {}
+        wanted = ((document.get("a"), str), (inner.get("a"), str), (inner.get("c"), int))
+        return True, *(found if type(found) is kind else None for found, kind in wanted)
+
+    documents = ({name: value() for name in chance.sample("abc", 3)} for _ in range(20_000))
+    texts = [damaged(json.dumps(document, ensure_ascii=False)) for document in documents]
+    found = extracted(spark, texts, {"a": ("a", "string"), "inner": ("b.a", "string"), "c": ("b.c", "int")})
+    assert [(text, row) for text, row in zip(texts, found) if row != expected(text)][:3] == []

@@ -68,6 +68,13 @@ def test_a_hot_key_is_split_even_if_all_its_rows_share_one_time(spark):
     assert numbered.where("key = -1 AND earlier.rows * 3 <> id").isEmpty()
 
 
+def test_thousands_of_slices_are_planned_and_searched_correctly(spark, small_slices, monkeypatch):
+    monkeypatch.setattr("millrace.operators.ordering.SLICES_PER_TASK", 2000)
+    rows = spark.range(100_000).select("id", (F.col("id") * 0).alias("key"))
+    found = match_pairs(rows, ["key"], ["id"], F.col("id") > previous("id"), overlap=False)
+    assert tuples(found.groupBy(F.col("id") % 2).count()) == [(1, 50_000)]
+
+
 @pytest.mark.parametrize("overlap", [True, False])
 def test_pairs_match_a_walk_through_each_key(spark, any_slicing, overlap):
     expected = []

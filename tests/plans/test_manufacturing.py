@@ -82,12 +82,12 @@ def test_filters_reach_every_panel_and_a_refresh_replaces_the_last(spark, work_o
 def test_unit_estimates_are_within_five_percent_at_every_grain(spark):
     events = spark.range(300_000).select(
         F.when(F.col("id") > 0, (F.col("id") % 70_000).cast("string")).otherwise("").alias("item_id"),
-        F.when(F.col("id") == 0, "idle").when(F.col("id") % 11 > 0, (F.col("id") % 3).cast("string")).alias("line_number"),
+        F.expr("CASE WHEN id = 0 THEN 'idle' WHEN id % 11 > 0 THEN string(id % 3) END").alias("line_number"),
         F.timestamp_seconds("id").alias("rowtime"),
     )
     day = F.date_from_unix_date(F.expr("unix_seconds(rowtime) div 86400").cast("int"))
     exact = tuples(events.dropna().rollup("line_number", day).agg(F.count_distinct("item_id")))
-    estimated = tuples(sketches.unit_counts(sketches.unit_sketches(events)), "line_number", "event_date", "approx_units")
+    estimated = tuples(sketches.unit_counts(sketches.unit_sketches(events)).drop("grain"))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     assert [row[2] for row in estimated] == pytest.approx([row[2] for row in exact], rel=0.05)
 
@@ -112,11 +112,12 @@ def area_under_roc(scores, labels):
 
 
 def test_defect_risk_is_calibrated_and_beats_the_fixed_limits_on_held_out_events(spark, sample):
-    scored = queries.defect_risk_model(spark, sample.path).join(queries.classify_defects(spark, sample.path), "event_id")
-    rows = records(scored)
+    scored = queries.defect_risk_model(spark, sample.path)
+    rows = records(scored.join(queries.classify_defects(spark, sample.path), "event_id"))
     assert all(0 <= row["risk"] <= 1 for row in rows)
     held_out = [row for row in rows if row["data_role"] == "test"]
-    risk, rule, labels = (np.array([row[name] for row in held_out]) for name in ("risk", "rule_defective", "is_defective"))
+    columns = ("risk", "rule_defective", "is_defective")
+    risk, rule, labels = (np.array([row[name] for row in held_out]) for name in columns)
     assert abs(risk.mean() - labels.mean()) < 0.04
     assert area_under_roc(risk, labels) > max(0.6, area_under_roc(rule.astype(float), labels))
 

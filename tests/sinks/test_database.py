@@ -30,8 +30,8 @@ def test_upserts_match_keys_exactly_and_delete_within_their_scope(spark, databas
 
 def test_rows_of_a_task_that_ran_twice_are_not_doubled(spark, database, monkeypatch):
     table = DatabaseTable(spark, database, unique_name("retried"))
-    load, runs = table._load, iter([2, 1])
-    monkeypatch.setattr(table, "_load", lambda rows, staging: load(rows.union(rows) if next(runs) == 2 else rows, staging))
+    load, repeated_rows = table._load, iter([2, 0])
+    monkeypatch.setattr(table, "_load", lambda rows, name: load(rows.union(rows.limit(next(repeated_rows))), name))
     table.append(spark.range(3), 0)
     assert tuples(table.read()) == [(0,), (1,), (2,)]
 

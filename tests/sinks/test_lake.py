@@ -60,6 +60,15 @@ def test_a_single_batch_can_be_compacted(spark, table):
     assert table.by_name().count() == 10
 
 
+def test_a_keyed_view_shows_the_newest_rows_and_sheds_superseded_ones(spark, tmp_path):
+    view = lake.KeyedLakeView(spark, str(tmp_path), unique_name("keyed"), ["key"])
+    view.upsert(frame(spark, "key string, n int", [("steady", 0), (None, 0)]), 0)
+    for batch_id in (1, 2, 2, 3, 4, 1):
+        view.upsert(frame(spark, "key string, n int", [(None, batch_id)]), batch_id)
+    assert tuples(spark.table(view.name)) == [(None, 4), ("steady", 0)]
+    assert view.changes.by_name().count() <= 3
+
+
 def test_replace_switches_readers_to_the_new_rows(spark, tmp_path):
     snapshot = FolderTable(spark, str(tmp_path))
     snapshot.replace(spark.range(3))
