@@ -114,6 +114,7 @@ def _parser() -> ArgumentParser:
     dashboard = add_command("shopfloor-dashboard", _refresh_dashboard.__doc__, _refresh_dashboard)
     for flag in ("--lines", "--stages", "--work-orders"):
         dashboard.add_argument(flag, nargs="*", default=(), help="values to show; all if left out")
+    dashboard.add_argument("--newest", type=int, help="show only this many of the latest events")
     add_command("query", _run_query.__doc__, _run_query).add_argument("name", help="such as payments.account_ledger")
     return parser
 
@@ -162,7 +163,8 @@ def _build_directory(spark: SparkSession, options: Namespace) -> None:
 def _refresh_dashboard(spark: SparkSession, options: Namespace) -> None:
     """Replace the data behind every panel of the shop-floor dashboard."""
     events, work_orders = (read_table(spark, options.input, name) for name in ("sensor_events", "work_orders"))
-    Dashboard(events, work_orders, Filters(options.lines, options.stages, options.work_orders)).refresh(options.output)
+    filters = Filters(options.lines, options.stages, options.work_orders)
+    Dashboard(events, work_orders, filters, options.newest).refresh(options.output)
 
 
 def _run_query(spark: SparkSession, options: Namespace) -> None:

@@ -7,6 +7,7 @@ is written to the shared folder, so lineage stays short and a lost executor cost
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.keyed import join_by_key
 from millrace.workspace import Scratch, materialize
 
 
@@ -31,13 +32,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "lower")
-    moved = edges.join(lowest, "lower", "left")
+    moved = join_by_key(edges, lowest, ["lower"], "left")
     return moved.select("node", F.coalesce("lowest", "lower").alias("lower"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     moved = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
-    joined = edges.join(_lowest_neighbours(edges), "node")
+    joined = join_by_key(edges, _lowest_neighbours(edges), ["node"])
     return joined.select(moved.alias("node"), F.col("lowest").alias("lower")).distinct()
 
 

@@ -32,7 +32,11 @@ def top_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], co
 
 
 def join_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join in which null keys match each other."""
+    """An inner, left, semi or anti join in which null keys match each other.
+
+    Use it also to join rows back to an aggregate of their own key. A plain join would reuse the
+    aggregate's partitioning, and Spark cannot split a hot key in such a join. In this one it can.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.keyed import join_by_key
 from millrace.operators.ordering import Ordering, Sum
 from millrace.operators.tiled_join import TILE_SIDE, tiled_join
 from millrace.workspace import materialize
@@ -33,7 +34,7 @@ def similar_sets(
     size, other_size = F.col("size"), F.col("other_size")
     sizes = members.groupBy("source").agg(F.count("*").alias("size")).where(size >= min_size)
     frequencies = members.groupBy("via").agg(F.count("*").alias("frequency"))
-    elements = materialize(members.join(frequencies, "via").join(sizes, "source"))
+    elements = materialize(join_by_key(join_by_key(members, frequencies, ["via"]), sizes, ["source"]))
     probes = materialize(
         Ordering(elements, ["source"], ["frequency", "via"])
         .with_earlier(elements, {"rarer": Sum(F.lit(1))})

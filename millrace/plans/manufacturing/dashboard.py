@@ -1,4 +1,4 @@
-"""The figures behind the shop-floor dashboard, over the whole production history."""
+"""The figures behind the shop-floor dashboard."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import percent
 from millrace.operators.ordering import Ordering, Sum
-from millrace.plans.manufacturing.production import RUN_KEYS, production_history, verdict_counts
+from millrace.plans.manufacturing.production import (
+    RUN_KEYS,
+    newest_events,
+    production_history,
+    recent_history,
+    verdict_counts,
+)
 from millrace.plans.manufacturing.quality import STAGES
 from millrace.session import concurrently
 from millrace.sinks.folder_table import publish
@@ -36,11 +42,19 @@ class Filters:
 
 
 class Dashboard:
-    """One method for each panel. Only the yield series needs running counts; the rest are aggregations."""
-
-    def __init__(self, events: DataFrame, work_orders: DataFrame, filters: Filters = Filters()) -> None:
-        self._events, self._work_orders, self._is_shown = events, work_orders, filters.condition()
-        self._known = events.join(work_orders, "workorder_id", "semi")
+    """One method for each panel. Only the yield series needs running counts; the rest are aggregations.
+
+    With `newest`, the panels show only that many of the latest events, chosen before any filter.
+    Running counts still cover the whole history.
+    """
+
+    def __init__(
+        self, events: DataFrame, work_orders: DataFrame, filters: Filters = Filters(), newest: int | None = None
+    ) -> None:
+        self._events, self._work_orders, self._newest = events, work_orders, newest
+        known = events.join(work_orders, "workorder_id", "semi")
+        self._known = known if newest is None else newest_events(known, newest)
+        self._is_shown = filters.condition()
         self._shown = self._known.where(self._is_shown)
 
     def refresh(self, output: str) -> dict[str, DataFrame]:
@@ -105,7 +119,10 @@ class Dashboard:
 
     def yield_trend(self, stable_above: int = 50) -> DataFrame:
         """The running yield of each order and line, once enough events are counted for it to be stable."""
-        history = production_history(self._events, self._work_orders)
+        if self._newest is None:
+            history = production_history(self._events, self._work_orders)
+        else:
+            history = recent_history(self._events, self._work_orders, self._newest)
         stable = history.where(self._is_shown & (F.col("total_count") > stable_above))
         return stable.select("event_id", *RUN_KEYS, "event_ts", "total_count", "yield_percent")
 

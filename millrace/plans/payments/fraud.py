@@ -14,6 +14,7 @@ from millrace.functions.forecasts import Detector, level_forecast
 from millrace.functions.numbers import plain_decimal, to_cents
 from millrace.functions.times import micros, micros_between
 from millrace.operators.graphs import connected_components
+from millrace.operators.keyed import join_by_key
 from millrace.operators.ordering import Measures, Ordering, Sum
 from millrace.operators.patterns import previous, previous_row
 from millrace.workspace import materialize
@@ -86,7 +87,8 @@ def device_rings(payments: DataFrame) -> DataFrame:
     uses = materialize(payments.select("user_id", "device_id").distinct())
     # Linking a device's users to one of them connects the same rings as linking every pair.
     anchors = uses.groupBy("device_id").agg(F.min("user_id").alias("anchor"))
-    components = connected_components(uses.join(anchors, "device_id").select("user_id", "anchor").toDF("a", "b"))
+    links = join_by_key(uses, anchors, ["device_id"]).select("user_id", "anchor")
+    components = connected_components(links.toDF("a", "b"))
     anchored = uses.select("user_id", F.lit(0).alias("devices")).union(anchors.select("anchor", F.lit(1)))
     members = (
         anchored.groupBy("user_id")
@@ -95,7 +97,7 @@ def device_rings(payments: DataFrame) -> DataFrame:
         .withColumn("ring_id", F.coalesce("component", "user_id"))
     )
     sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_users"), F.sum("devices").alias("ring_devices"))
-    return members.join(sizes, "ring_id").select("user_id", "ring_id", "ring_users", "ring_devices")
+    return join_by_key(members, sizes, ["ring_id"]).select("user_id", "ring_id", "ring_users", "ring_devices")
 
 
 def _history(payments: DataFrame, measures: Measures, *columns: str) -> DataFrame:

@@ -10,8 +10,6 @@ from millrace.operators.validation import Outcome
 from millrace.session import concurrently
 from millrace.sinks.folder_table import FolderTable
 from millrace.sinks.keyed_table import KeyedTable
-from millrace.sources.feeds import stream_files
-from millrace.sources.schemas import PROFILE_CHANGES
 from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream
 
 SECRET_CHOSEN_BY = "home_region"
@@ -27,7 +25,7 @@ class _DeadLetteringJob(MicroBatchJob):
     def __init__(self, spark: SparkSession, locations: Locations, secrets: Mapping[str, bytes]) -> None:
         super().__init__(spark, locations)
         self._secrets = secrets
-        self.changes = FolderTable(spark, self.path("changes"))
+        self.changes = FolderTable(spark, self.path("profile_changes"))
         self.dead_letters = FolderTable(spark, self.path("dead_letters"))
 
     def plan(self, open_stream: OpenStream) -> DataFrame:
@@ -67,12 +65,9 @@ class ProfileProtectionJob(_DeadLetteringJob):
 class ProfileDecryptionJob(_DeadLetteringJob):
     """Restore published changes for one reader, dead-lettering those that its keys cannot open.
 
-    The input is the folder of published changes, `ProfileProtectionJob.changes.location()`.
+    The input is the output of a `ProfileProtectionJob`.
     """
 
-    def open_stream(self, name: str, skip_backlog: bool) -> DataFrame:
-        return stream_files(self.spark, self.locations.input, PROFILE_CHANGES, skip_backlog=skip_backlog)
-
     def process(self, batch: MicroBatch) -> None:
         self._store(decrypt_tagged(batch.rows, self._secrets, SECRET_CHOSEN_BY), batch.id)
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.keyed import join_by_key
 from millrace.plans.retail.catalog import HIGHEST_RATING, LOWEST_RATING, has_valid_rating
 from millrace.workspace import Scratch, materialize
 
 HOLD_OUT_EVERY = 5
-SHRINKAGE = 3.0
+SHRINKAGE = 1.0
 SWEEPS = 2
 
 
@@ -37,21 +38,19 @@ class RatingModel:
         ratings.agg(F.coalesce(F.avg("rating_score"), middle).alias("mean")).write.parquet(f"{path}/mean")
         deviation = F.col("rating_score") - spark.read.parquet(f"{path}/mean").first()["mean"]
 
-        def effects(key: str, others: DataFrame | None) -> DataFrame:
+        def effects(key: str, other_key: str, others: DataFrame | None) -> DataFrame:
             if others is None:
-                known = ratings.withColumn("effect", F.lit(0.0))
+                known, residual = ratings, deviation
             else:
-                known = ratings.join(others, others.columns[0])
-            # Whole billionths add up to the same sum in any order, which keeps the model repeatable.
-            residuals = F.sum(F.rint((deviation - F.col("effect")) * 1e9).cast("decimal(20,0)")).cast("double") / 1e9
-            return known.groupBy(key).agg((residuals / (F.count("*") + shrinkage)).alias("effect"))
+                known, residual = join_by_key(ratings, others, [other_key]), deviation - F.col("effect")
+            return known.groupBy(key).agg((_repeatable_sum(residual) / (F.count("*") + shrinkage)).alias("effect"))
 
         with Scratch(spark) as scratch:
             users = None
             for _ in range(sweeps - 1):
-                users = scratch.keep(effects("user_id", effects("item_id", users)))
-            effects("item_id", users).write.parquet(f"{path}/item_id")
-            effects("user_id", spark.read.parquet(f"{path}/item_id")).write.parquet(f"{path}/user_id")
+                users = scratch.keep(effects("user_id", "item_id", effects("item_id", "user_id", users)))
+            effects("item_id", "user_id", users).write.parquet(f"{path}/item_id")
+        effects("user_id", "item_id", spark.read.parquet(f"{path}/item_id")).write.parquet(f"{path}/user_id")
         return cls(spark, path)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -73,5 +72,10 @@ def predict_held_out(reviews: DataFrame, model_path: str) -> DataFrame:
     return RatingModel.fit(ratings.where(~_is_held_out()), model_path).predict(ratings.where(_is_held_out()))
 
 
+def _repeatable_sum(value: Column) -> Column:
+    """Whole billionths add up to the same sum in any order, so equal input gives an equal model."""
+    return F.sum(F.rint(value * 1e9).cast("decimal(20,0)")).cast("double") / 1e9
+
+
 def _is_held_out() -> Column:
     return (F.col("review_id") % HOLD_OUT_EVERY).eqNullSafe(0)

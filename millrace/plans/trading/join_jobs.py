@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.functions.times import instant
+from millrace.operators.keyed import join_by_key
 from millrace.operators.ordering import Ordering, including_row
 from millrace.operators.patterns import previous_row
 from millrace.plans.trading import patterns
@@ -87,7 +88,7 @@ class TransactionEnrichmentJob(MicroBatchJob):
         )
         affected = batch.keep(self.transactions.lookup(transactions).unionByName(self._outdated(versions)).distinct())
         traders = affected.select(F.col("user_id").alias("userid")).distinct()
-        relevant = batch.keep(self.versions.read().join(traders, "userid", "semi"))
+        relevant = batch.keep(join_by_key(self.versions.read(), traders, ["userid"], "semi"))
         self.enriched.replace(affected, enrich_transactions(affected, relevant), batch.id)
 
     def result(self) -> DataFrame:
@@ -97,8 +98,8 @@ class TransactionEnrichmentJob(MicroBatchJob):
         """The stored transactions that are not older than a new record of their trader."""
         earliest = versions.agg(F.min(F.unix_micros("rowtime"))).first()[0]
         recent = self.transactions.read().where(F.col("rowtime") >= instant(earliest))
-        changes = versions.groupBy("userid").agg(F.min("rowtime").alias("changed_at"))
-        return recent.join(changes, F.expr("user_id = userid AND rowtime >= changed_at"), "semi")
+        changes = versions.groupBy(F.col("userid").alias("user_id")).agg(F.min("rowtime").alias("changed_at"))
+        return join_by_key(recent, changes, ["user_id"]).where("rowtime >= changed_at").drop("changed_at")
 
 
 class PriceIncreaseJob(MicroBatchJob):

@@ -53,14 +53,6 @@ def same_side_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.same_side_trades(read_table(spark, data_dir, "trades"))
 
 
-def lake_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync the card transactions to a lake table, and show its first rows and size through the catalog."""
-    name = unique_name("card_transactions")
-    lake.create_table(read_table(spark, data_dir, "card_transactions"), name, new_folder(spark, "lake"))
-    shown = ("msg_offset", "transaction_id", "user_id", "store_id", "rowtime", "table_rows")
-    return lake.preview(spark, name, ["msg_offset"]).select(*shown)
-
-
 def trade_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume documents after streaming all trades."""
     return window_jobs.TradeVolumeJob(spark, Locations.fresh(spark, data_dir)).catch_up().result()

@@ -93,10 +93,3 @@ SAME_SIDE_TRADES = f"""
         b.msg_offset AS offset2, b.symbol AS symbol2, b.side AS side2, b.quantity AS qty2, b.rowtime AS time2
     FROM {_matches("userid", "b.side = a.side", 60, overlap=False)}
 """
-
-TRANSACTION_PREVIEW = """
-    SELECT msg_offset, transaction_id, user_id, store_id, rowtime, count(*) OVER () AS table_rows
-    FROM card_transactions
-    ORDER BY msg_offset
-    LIMIT 10
-"""

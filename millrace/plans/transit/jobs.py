@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import window_start
 from millrace.operators.inference import TextModel, ask_model
+from millrace.operators.keyed import join_by_key
 from millrace.plans.transit import advice, cameras, crowding, fleet
 from millrace.plans.transit.crowding import SERIES
 from millrace.session import concurrently
 from millrace.sinks.connectors import Connector
 from millrace.sinks.folder_table import FolderTable
 from millrace.sinks.keyed_table import KeyedTable
-from millrace.sinks.messages import STORED_MESSAGES, MessageFormat, Topic, newest_messages, revisions
-from millrace.sources.feeds import stream_files
+from millrace.sinks.messages import MessageFormat, Topic, newest_messages, revisions
 from millrace.storage import CommitLog
 from millrace.streaming.history import RunningHistory
 from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream
@@ -64,7 +64,7 @@ class SurgeDetectionJob(_CameraFeedJob):
     """Keep train and station totals and their scores current, and publish surges as messages.
 
     A surge is published as soon as it shows. If late messages change its figures, it is published
-    again under the same key, and if they undo it, a message without a value withdraws it.
+    again under the same key, and if they undo it, a message without a payload withdraws it.
     """
 
     def __init__(
@@ -105,7 +105,7 @@ class SurgeDetectionJob(_CameraFeedJob):
         since = changed.agg(F.min(F.unix_micros(window))).first()[0]
         windows = changed.select(*SERIES, window.alias("station_window")).distinct()
         recent = self.departures.read(since=since).withColumn("station_window", window)
-        return recent.join(windows, windows.columns, "semi")
+        return join_by_key(recent, windows, windows.columns, "semi")
 
     def _publish(self, scores: DataFrame, batch: MicroBatch) -> None:
         messages = self._format.encode(crowding.surges(scores))
@@ -118,8 +118,8 @@ class SurgeDetectionJob(_CameraFeedJob):
 class SurgeAdviceJob(MicroBatchJob):
     """Ask a text model about every published surge, and publish its answers.
 
-    The input is the folder of surge messages, `SurgeDetectionJob.topic.log.location()`. Answers are
-    stored under their prompts before they are published, so a restart does not ask again.
+    The input is the output of a `SurgeDetectionJob`. Answers are stored under their prompts before
+    they are published, so a restart does not ask again.
     """
 
     def __init__(
@@ -139,9 +139,6 @@ class SurgeAdviceJob(MicroBatchJob):
         self.topic = Topic(spark, self.path("advice"), forward_to)
         self._format = advice_format(schema_id)
 
-    def open_stream(self, name: str, skip_backlog: bool) -> DataFrame:
-        return stream_files(self.spark, self.locations.input, STORED_MESSAGES, skip_backlog=skip_backlog)
-
     def plan(self, open_stream: OpenStream) -> DataFrame:
         return open_stream("surges")
 
@@ -153,7 +150,7 @@ class SurgeAdviceJob(MicroBatchJob):
         self.answers.insert_absent(answers, ["answer"])
 
         advised = surges.join(self.answers.read().withColumnRenamed("answer", "recommendation"), "prompt")
-        withdrawals = messages.where(F.col("value").isNull()).select("key", "value")
+        withdrawals = messages.where(F.col("payload").isNull()).select("msg_key", "payload")
         self.topic.publish(self._format.encode(advised).unionByName(withdrawals), batch.id)
 
     def result(self) -> DataFrame:

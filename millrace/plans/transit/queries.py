@@ -119,7 +119,7 @@ def surge_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def surge_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offline advisor's published answer to every surge after streaming all messages."""
     detection = jobs.SurgeDetectionJob(spark, Locations.fresh(spark, data_dir)).catch_up()
-    return jobs.SurgeAdviceJob(spark, Locations.fresh(spark, detection.topic.log.location())).catch_up().result()
+    return jobs.SurgeAdviceJob(spark, Locations.fresh(spark, detection.locations.output)).catch_up().result()
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:

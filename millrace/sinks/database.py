@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.records import key_digest
-from millrace.workspace import unique_name
+from millrace.workspace import is_single_process, unique_name
 
 # Columns that every table gains: a digest of its key, and a number by which it is read in parallel.
 ROW_KEY, SHARD = "row_digest", "row_shard"
@@ -40,11 +40,13 @@ class Database:
 
         Only the process that opens it can see it, so a cluster needs a database server instead.
         """
-        directory = urlparse(folder).path
+        location = urlparse(folder)
+        if not is_single_process(spark) or location.scheme not in ("", "file"):
+            raise ValueError("the embedded database needs a local session and folder; name a database server instead")
         system = spark._jvm.java.lang.System
         if system.getProperty("derby.stream.error.file") is None:
             system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(f"jdbc:derby:{directory};create=true", connections=1)
+        return cls(f"jdbc:derby:{location.path};create=true", connections=1)
 
 
 class DatabaseTable:

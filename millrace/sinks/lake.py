@@ -1,6 +1,7 @@
 """Parquet tables that analysts query by name through the session's catalog."""
 
 from collections.abc import Sequence
+from hashlib import sha256
 from math import ceil
 from urllib.parse import unquote
 from uuid import uuid4
@@ -25,7 +26,7 @@ class LakeTable(FolderTable):
 
     def by_name(self) -> DataFrame:
         """The table as the catalog serves it. A catalog that has lost the entry gets it back."""
-        if not self.spark.catalog.tableExists(self.name):
+        if not _is_registered(self.spark, self.name, str(self._root)):
             self._register()
         return self.spark.table(self.name)
 
@@ -63,17 +64,13 @@ class LakeTable(FolderTable):
         stored = self.spark.read.parquet(self.location(), recursiveFileLookup=True, mergeSchema=True)
         self.spark.sql(
             f"CREATE TABLE {self.name} ({stored.schema.toDDL()}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(self.location())} "
-            f"TBLPROPERTIES ({_quoted(ROOT_PROPERTY)} = {_quoted(self._root)})"
+            f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(self.location())} {_owned_by(str(self._root))}"
         )
 
     def _update_catalog(self, schema: StructType) -> None:
-        if not self.spark.catalog.tableExists(self.name):
+        if not _is_registered(self.spark, self.name, str(self._root)):
             self._register()
             return
-        root = self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ({_quoted(ROOT_PROPERTY)})").first()["value"]
-        if root != str(self._root):
-            raise ValueError(f"the catalog name {self.name} belongs to another table")
         known = self.spark.table(self.name).columns
         added = StructType([field for field in schema if field.name not in known]).toNullable()
         if added:
@@ -91,6 +88,7 @@ class KeyedLakeView:
 
     def __init__(self, spark: SparkSession, path: str, name: str, keys: Sequence[str]) -> None:
         self.spark, self.name, self.keys = spark, name, list(keys)
+        self._path = path.rstrip("/")
         self.changes = LakeTable(spark, path, f"{name}_changes")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -105,10 +103,10 @@ class KeyedLakeView:
         return self.spark.table(self.name)
 
     def _create_view(self) -> None:
-        if not self.spark.catalog.tableExists(self.name):
+        if not _is_registered(self.spark, self.name, self._path):
             columns = ", ".join(name for name in self.changes.by_name().columns if name != "batch_id")
             self.spark.sql(
-                f"CREATE VIEW {self.name} AS SELECT newest.* FROM ("
+                f"CREATE VIEW {self.name} {_owned_by(self._path)} AS SELECT newest.* FROM ("
                 f"SELECT max_by(struct({columns}), batch_id) AS newest "
                 f"FROM {self.changes.name} GROUP BY {', '.join(self.keys)})"
             )
@@ -134,10 +132,11 @@ def create_table(
     return rows.sparkSession.table(name)
 
 
-def preview(spark: SparkSession, name: str, order: Sequence[str], count: int = 10) -> DataFrame:
-    """A catalog table's first rows, each with the size of the whole table in `table_rows`."""
+def preview(spark: SparkSession, name: str, columns: Sequence[str], count: int = 10) -> DataFrame:
+    """A catalog table's first rows in the order of the shown columns, with its whole size in `table_rows`."""
     table = spark.table(name)
-    return table.orderBy(*order).limit(count).withColumn("table_rows", table.agg(F.count("*")).scalar())
+    first_rows = table.select(*columns).orderBy(*columns).limit(count)
+    return first_rows.withColumn("table_rows", table.agg(F.count("*")).scalar())
 
 
 def compact_partitions(
@@ -164,6 +163,24 @@ def compact_partitions(
     spark.catalog.refreshTable(name)
 
 
+def _owned_by(root: str) -> str:
+    return f"TBLPROPERTIES ({_quoted(ROOT_PROPERTY)} = {_quoted(_fingerprint(root))})"
+
+
+def _fingerprint(root: str) -> str:
+    """Stands for a path in a table property, where Spark might redact the path itself."""
+    return sha256(root.encode()).hexdigest()
+
+
+def _is_registered(spark: SparkSession, name: str, root: str) -> bool:
+    """Whether the catalog has an entry for the files at `root`. Somebody else's entry is never taken over."""
+    if not spark.catalog.tableExists(name):
+        return False
+    if spark.sql(f"SHOW TBLPROPERTIES {name} ({_quoted(ROOT_PROPERTY)})").first()["value"] != _fingerprint(root):
+        raise ValueError(f"the catalog name {name} belongs to another table")
+    return True
+
+
 def _fewer_files(scan: DataFrame, target_bytes: int) -> int | None:
     """How many files of the target size a scan's rows need, if that is fewer than they lie in."""
     files = scan.select("_metadata.file_path", "_metadata.file_size").distinct()
@@ -183,5 +200,5 @@ def _partition_value(part: str) -> str:
     return "null" if value == "__HIVE_DEFAULT_PARTITION__" else _quoted(value)
 
 
-def _quoted(text: object) -> str:
-    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

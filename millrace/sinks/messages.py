@@ -12,8 +12,6 @@ from millrace.sinks.connectors import Connector
 from millrace.sinks.folder_table import FolderTable
 from millrace.sources.framed_json import frame, unframe
 
-STORED_MESSAGES = "key string, value binary, batch_id bigint"
-
 
 @dataclass(frozen=True)
 class MessageFormat:
@@ -24,37 +22,37 @@ class MessageFormat:
     schema_id: int
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        return rows.select(as_json(self.keys).alias("key"), frame(self.fields, self.schema_id).alias("value"))
+        return rows.select(as_json(self.keys).alias("msg_key"), frame(self.fields, self.schema_id).alias("payload"))
 
     def decode(self, messages: DataFrame) -> DataFrame:
-        """The rows of the messages that have a value."""
+        """The rows of the messages that have a payload."""
         schema = ", ".join(f"{name} {sql_type}" for name, sql_type in self.fields.items())
-        with_value = messages.where(F.col("value").isNotNull())
-        return with_value.select(F.inline(F.array(unframe(F.col("value"), schema))))
+        with_payload = messages.where(F.col("payload").isNotNull())
+        return with_payload.select(F.inline(F.array(unframe(F.col("payload"), schema))))
 
 
 class Topic:
-    """A log of messages in which the newest one of a key holds, and a null value withdraws the key."""
+    """A log of messages in which the newest one of a key holds, and a null payload withdraws the key."""
 
     def __init__(self, spark: SparkSession, path: str, forward_to: Connector | None = None) -> None:
         self.log = FolderTable(spark, path)
         self._forward_to = forward_to
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Append `(key, value)` rows, at most one for each key."""
+        """Append `(msg_key, payload)` rows, at most one for each key. The batch id serves as their offset."""
         if self._forward_to and not self.log.holds(batch_id):
-            self._forward_to.send(messages)
-        self.log.append(messages.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+            self._forward_to.send(messages.withColumnsRenamed({"msg_key": "key", "payload": "value"}))
+        self.log.append(messages.withColumn("msg_offset", F.lit(batch_id).cast("long")), batch_id)
 
     def current(self) -> DataFrame:
         return newest_messages(self.log.read())
 
 
 def newest_messages(messages: DataFrame) -> DataFrame:
-    return latest_by_key(messages, ["key"], ["batch_id"])
+    return latest_by_key(messages, ["msg_key"], ["msg_offset"])
 
 
 def revisions(published: DataFrame, wanted: DataFrame) -> DataFrame:
     """The fewest messages that turn what was `published` into what is `wanted`."""
-    compared = wanted.join(published.withColumnRenamed("value", "_published"), "key", "full")
-    return compared.where(~F.col("value").eqNullSafe(F.col("_published"))).drop("_published")
+    compared = wanted.join(published.withColumnRenamed("payload", "_published"), "msg_key", "full")
+    return compared.where(~F.col("payload").eqNullSafe(F.col("_published"))).drop("_published")

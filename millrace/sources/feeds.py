@@ -10,7 +10,7 @@ from pyspark.sql.avro.functions import from_avro
 from pyspark.sql.types import StructType
 
 from millrace.sources.framed_json import body, unframe
-from millrace.sources.schemas import SCHEMAS
+from millrace.sources.schemas import FEED_SCHEMAS
 from millrace.sources.tables import read_table
 
 StartPosition = Literal["earliest", "latest"]
@@ -33,15 +33,22 @@ class Feeds(Protocol):
 
 @dataclass(frozen=True)
 class FileFeeds:
-    """Inputs that are Parquet files, arriving in the folders `<data_dir>/<name>.parquet`."""
+    """Inputs that are Parquet files, read oldest first.
+
+    An input is the file or folder `<data_dir>/<name>.parquet`. It may also be the table `<name>`
+    that another job appends to, so that one job's output folder is the next one's input.
+    """
 
     data_dir: str
     max_files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession, name: str, skip_backlog: bool = False) -> DataFrame:
-        # A glob lets the path be a single file as well as a folder.
-        path = f"{self.data_dir}/{{{name}.parquet}}"
-        return stream_files(spark, path, SCHEMAS[name], self.max_files_per_batch, skip_backlog)
+        reader = spark.readStream.schema(FEED_SCHEMAS[name]).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+        if self.max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        rows = reader.parquet(f"{self.data_dir}/{{{name}.parquet,{name}}}")
+        # A condition on file metadata is applied while listing: the files count as seen but stay unopened.
+        return rows.where(F.col("_metadata.file_size") < 0) if skip_backlog else rows
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return read_table(spark, self.data_dir, name)
@@ -70,7 +77,7 @@ class KafkaFeeds:
 
     def decode(self, records: DataFrame, name: str) -> DataFrame:
         """Turn Kafka records into rows of the input's declared schema."""
-        schema = SCHEMAS[name]
+        schema = FEED_SCHEMAS[name]
         in_value = StructType([column for column in schema if column.name not in RECORD_COLUMNS])
         if name in self.avro_schemas:
             value = from_avro(body(F.col("value")), self.avro_schemas[name])
@@ -86,19 +93,3 @@ class KafkaFeeds:
 
     def _options(self, topic: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "subscribe": topic, **self.options}
-
-
-def stream_files(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str,
-    max_files_per_batch: int | None = None,
-    skip_backlog: bool = False,
-) -> DataFrame:
-    """Stream the Parquet files that appear anywhere below a path, oldest first."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    rows = reader.parquet(path)
-    # A condition on file metadata is applied while listing: the files count as seen but stay unopened.
-    return rows.where(F.col("_metadata.file_size") < 0) if skip_backlog else rows

@@ -167,3 +167,6 @@ SCHEMAS = {
     "route_stops": ROUTE_STOPS,
     "station_points": STATION_POINTS,
 }
+
+# Jobs can also read the messages that surge detection publishes.
+FEED_SCHEMAS = {**SCHEMAS, "surges": _record(msg_offset=LONG, msg_key=TEXT, payload=BinaryType())}

@@ -100,11 +100,8 @@ class StreamJob(ABC):
         """Declare the end of the input, so that a job which holds rows back releases them."""
         return self
 
-    def open_stream(self, name: str, skip_backlog: bool) -> DataFrame:
-        return self.locations.feeds().stream(self.spark, name, skip_backlog)
-
     def _query(self, skip_backlog: bool) -> DataStreamWriter:
-        stream = self.plan(lambda name: self.open_stream(name, skip_backlog))
+        stream = self.plan(lambda name: self.locations.feeds().stream(self.spark, name, skip_backlog))
         return self.writer(stream).option("checkpointLocation", f"{self.locations.progress}/stream")
 
     def _position(self, start: StartPosition) -> None:

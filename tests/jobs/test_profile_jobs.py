@@ -25,7 +25,7 @@ def test_changes_are_protected_once_and_restored_by_the_right_keys(spark, awkwar
     written = b"".join(path.read_bytes() for path in tmp_path.rglob("*") if path.is_file())
     assert not any(form in written for key in keys.values() for form in (key, b64encode(key), key.hex().encode()))
 
-    locations = Locations.fresh(spark, job.changes.location())
+    locations = Locations.fresh(spark, job.locations.output)
     reader = ProfileDecryptionJob(spark, locations, keys | {"WEST": token_bytes(32)}).catch_up()
     assert_same_rows(reader.changes.read(), changes_that_need_only(awkward, "NORTH", "EAST"))
     still_encrypted = job.changes.read().join(reader.changes.read(), "msg_offset", "anti")

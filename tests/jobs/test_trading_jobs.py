@@ -46,6 +46,14 @@ def test_minute_revenue_survives_disorder_and_crashes(spark, awkward, feed):
     assert_same_rows(job.result(), awkward.sql(sql.MINUTE_REVENUE))
 
 
+def test_minute_revenue_can_ignore_orders_beyond_a_tolerated_disorder(spark, feed):
+    job = window_jobs.MinuteRevenueJob(spark, feed.locations, tolerated_disorder=timedelta(minutes=5))
+    for times in ([0, HOUR], [1, HOUR - 200]):
+        feed.deliver(trades=arrow_table(TRADES, trades(*({"rowtime": at(seconds)} for seconds in times))))
+        job.catch_up()
+    assert tuples(job.result(), "window_start", "cnt") == [(at(0), 1), (at(HOUR - 240), 1), (at(HOUR), 1)]
+
+
 @pytest.mark.parametrize(("first_start", "first_offset"), [("latest", 1), ("earliest", 0)])
 def test_the_start_position_counts_on_the_first_start_only(spark, feed, first_start, first_offset):
     for offset, start in enumerate([first_start, "latest", "earliest"]):

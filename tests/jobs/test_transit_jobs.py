@@ -31,8 +31,8 @@ def test_advice_is_asked_once_and_withdrawn_with_its_surge(spark, feed, tmp_path
     messages = [camera_message(window, 300 * window, count) for window, count in enumerate([10, 10, 10, 11, 30])]
     feed.deliver(camera_messages=arrow_table(CAMERA_MESSAGES, messages))
     detection = jobs.SurgeDetectionJob(spark, feed.locations, schema_id=258).catch_up()
-    assert tuples(detection.topic.log.read(), "value")[0][0].startswith(b"\x00\x00\x00\x01\x02{")
-    advisor = jobs.SurgeAdviceJob(spark, Locations.fresh(spark, detection.topic.log.location()), model, max_tokens=50)
+    assert tuples(detection.topic.log.read(), "payload")[0][0].startswith(b"\x00\x00\x00\x01\x02{")
+    advisor = jobs.SurgeAdviceJob(spark, Locations.fresh(spark, detection.locations.output), model, max_tokens=50)
     with crashing(advisor, after_commits=1):
         advisor.catch_up()
     (advice,) = records(advisor.catch_up().result())

@@ -115,3 +115,16 @@ def test_rows_are_chosen_whole_and_null_is_a_key(spark):
     assert tuples(latest_by_key(rows, ["key"], ["position"])) == [(None, 2, None)]
     assert tuples(earliest_by_key(rows, ["key"], ["position"])) == [(None, None, "b")]
     assert join_by_key(rows, rows.select("key").distinct(), ["key"], "semi").count() == 3
+
+
+def test_a_hot_key_is_split_when_rows_are_joined_back_to_their_aggregate(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "20k")
+    rows = session.range(0, 100_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id % 999) AS key")
+    joined = join_by_key(rows, rows.groupBy("key").count(), ["key"])
+    assert joined.toArrow().num_rows == 100_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -79,6 +79,13 @@ def test_filters_reach_every_panel_and_a_refresh_replaces_the_last(spark, work_o
     assert [name for name, panel in panels.items() if not panel.isEmpty()] == ["filter_options"]
 
 
+def test_a_dashboard_of_the_newest_events_still_counts_the_older_ones(spark, work_orders):
+    rows = sensor_events({"item_id": "old", "is_defective": True, "temperature": 130.0}, {"temperature": 80.0})
+    dashboard = Dashboard(frame(spark, SENSOR_EVENTS, rows), work_orders, newest=1)
+    assert tuples(dashboard.headline()) == [(1, 50.0, 50.0, 80.0, 0, "None")]
+    assert tuples(dashboard.yield_trend(stable_above=0), "event_id", "total_count") == [(1, 2)]
+
+
 def test_unit_estimates_are_within_five_percent_at_every_grain(spark):
     events = spark.range(300_000).select(
         F.when(F.col("id") > 0, (F.col("id") % 70_000).cast("string")).otherwise("").alias("item_id"),

@@ -25,7 +25,7 @@ def plan_of(spark, sample, capsys):
     [
         payments.fraud_alerts,
         trading.regional_trade_volume,
-        trading.lake_preview,
+        trading.trades_with_traders,
         retail.co_purchase_counts,
         manufacturing.recent_history,
         manufacturing.defect_causes,

@@ -21,7 +21,6 @@ from tests.support.tables import assert_same_rows, at, by_function_name, frame,
         (queries.transactions_as_of_user, sql.ENRICHED_TRANSACTIONS),
         (queries.price_increases, sql.PRICE_INCREASES),
         (queries.same_side_trades, sql.SAME_SIDE_TRADES),
-        (queries.lake_preview, sql.TRANSACTION_PREVIEW),
     ],
     ids=by_function_name,
 )

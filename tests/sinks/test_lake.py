@@ -34,6 +34,11 @@ def test_new_columns_are_added_and_survive_a_lost_catalog(spark, table):
     assert tuples(table.by_name()) == expected
 
 
+def test_a_preview_shows_the_first_rows_and_counts_them_all(spark, table):
+    table.append(spark.range(50, 0, -1))
+    assert tuples(lake.preview(spark, table.name, ["id"], count=2)) == [(1, 50), (2, 50)]
+
+
 def test_a_changed_type_or_a_taken_name_is_refused(spark, table, tmp_path):
     table.append(frame(spark, "id long", [(1,)]))
     with pytest.raises(TypeError, match="bigint"):

@@ -44,8 +44,8 @@ def test_a_backfill_goes_to_the_named_database_table(spark, run, sample, tmp_pat
 def test_keys_are_read_from_a_file(run, tmp_path):
     keys = tmp_path / "keys.json"
     keys.write_text(json.dumps({"NORTH": b64encode(token_bytes(16)).decode()}))
-    published = run("profile-protection", "--progress", str(tmp_path / "progress"), "--keys", str(keys))("changes")
-    encrypted = published.where("after_row.ssn_or_tax_id IS NOT NULL")
+    stored = run("profile-protection", "--progress", str(tmp_path / "progress"), "--keys", str(keys))
+    encrypted = stored("profile_changes").where("after_row.ssn_or_tax_id IS NOT NULL")
     assert tuples(encrypted.select("after_row.home_region").distinct()) == [("NORTH",)]
 
 
