@@ -124,6 +124,7 @@ def _add_stream_options(command: ArgumentParser, parameters: Sequence[str]) -> N
     command.add_argument("--start", choices=("earliest", "latest"), default="earliest", help="first start only")
     command.add_argument("--max-files", type=int, help="most input files in one batch")
     command.add_argument("--database", help=f"JDBC URL; the login comes from {' and '.join(DATABASE_LOGIN.values())}")
+    command.add_argument("--connections", type=int, default=Database.connections, help="for each database table")
     ending = command.add_mutually_exclusive_group()
     ending.add_argument("--follow", type=float, metavar="SECONDS", help="keep running, with a batch this often")
     ending.add_argument("--finish", action="store_true", help="the input is complete: release what is held back")
@@ -137,7 +138,7 @@ def _add_stream_options(command: ArgumentParser, parameters: Sequence[str]) -> N
 def _run_stream_job(spark: SparkSession, options: Namespace) -> None:
     job_class, parameters = STREAM_JOBS[options.command]
     login = {name: os.environ[variable] for name, variable in DATABASE_LOGIN.items() if variable in os.environ}
-    database = Database(options.database, login) if options.database else None
+    database = Database(options.database, login, options.connections) if options.database else None
     locations = Locations(_feeds(options), options.output, options.progress, database)
     job = job_class(spark, locations, **{name: getattr(options, name) for name in parameters if name in options})
     if options.follow is not None:

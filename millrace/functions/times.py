@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ISO_INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
@@ -26,6 +26,16 @@ def instant(epoch_micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros).cast("long"))
 
 
+def earliest_time(rows: DataFrame, time: Column | str) -> int | None:
+    """A table's smallest time in epoch microseconds, which `instant` turns back into a literal."""
+    return rows.agg(F.min(F.unix_micros(time))).first()[0]
+
+
+def latest_time(rows: DataFrame, time: Column | str, at_least: int | None = None) -> int | None:
+    """A table's greatest time in epoch microseconds, or `at_least` if that is greater."""
+    return rows.agg(F.greatest(F.max(F.unix_micros(time)), F.lit(at_least))).first()[0]
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 

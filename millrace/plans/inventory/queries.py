@@ -27,9 +27,3 @@ def low_stock_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake table of alerts after streaming the whole log."""
     locations = Locations.fresh(spark, data_dir)
     return jobs.LowStockLakeJob(spark, locations, unique_name("low_stock_alerts")).catch_up().result()
-
-
-def product_image_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake table of product images after streaming the whole log."""
-    locations = Locations.fresh(spark, data_dir)
-    return jobs.ProductImageLakeJob(spark, locations, unique_name("product_images")).catch_up().result()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from millrace.functions.times import instant
+from millrace.functions.times import earliest_time, instant
 from millrace.operators.keyed import join_by_key
 from millrace.operators.ordering import Ordering, including_row
 from millrace.operators.patterns import previous_row
@@ -96,8 +96,7 @@ class TransactionEnrichmentJob(MicroBatchJob):
 
     def _outdated(self, versions: DataFrame) -> DataFrame:
         """The stored transactions that are not older than a new record of their trader."""
-        earliest = versions.agg(F.min(F.unix_micros("rowtime"))).first()[0]
-        recent = self.transactions.read().where(F.col("rowtime") >= instant(earliest))
+        recent = self.transactions.read().where(F.col("rowtime") >= instant(earliest_time(versions, "rowtime")))
         changes = versions.groupBy(F.col("userid").alias("user_id")).agg(F.min("rowtime").alias("changed_at"))
         return join_by_key(recent, changes, ["user_id"]).where("rowtime >= changed_at").drop("changed_at")
 

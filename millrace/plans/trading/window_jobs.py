@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import instant, interval, shifted
+from millrace.functions.times import instant, interval, latest_time, shifted
 from millrace.operators.keyed import sum_by_key
 from millrace.plans.trading import volumes
 from millrace.session import concurrently
@@ -15,7 +15,7 @@ from millrace.sinks.folder_table import FolderTable
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.sinks.lake import LakeTable
 from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream
-from millrace.streaming.watermark import WatermarkJob, latest_of
+from millrace.streaming.watermark import WatermarkJob
 
 WINDOW = ["window_start", "window_end"]
 
@@ -154,10 +154,9 @@ class WatermarkedWindowJob(WatermarkJob):
         windows = batch.keep(windows)
 
         if is_last:
-            reached = windows.agg(F.max(F.unix_micros("window_end")))
+            watermark = latest_time(windows, "window_end", at_least=watermark)
         else:
-            reached = batch.rows.agg(F.max(F.unix_micros(shifted("rowtime", -self.delay))))
-        watermark = latest_of(watermark, reached.first()[0])
+            watermark = latest_time(batch.rows, shifted("rowtime", -self.delay), at_least=watermark)
         is_closed = F.col("window_end") <= instant(watermark)
         concurrently(
             self.spark,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.geo import part_way
-from millrace.functions.times import instant, micros, micros_between, seconds_between, shifted
+from millrace.functions.times import instant, latest_time, micros, micros_between, seconds_between, shifted
 from millrace.operators.keyed import latest_by_key
 from millrace.operators.ordering import Ordering
 from millrace.operators.patterns import previous, previous_row
@@ -45,11 +45,6 @@ def merge_departures(parts: DataFrame) -> DataFrame:
     return merged.select(*(f"stretch.{name}" if name in STRETCH else name for name in parts.columns))
 
 
-def newest_message(all_departures: DataFrame) -> int | None:
-    """The time of the newest message, in epoch microseconds."""
-    return all_departures.agg(F.max(F.unix_micros("last_message"))).first()[0]
-
-
 def live_departures(all_departures: DataFrame, as_of: int | None, quiet_after: timedelta = QUIET_AFTER) -> DataFrame:
     """Each train's latest departure, unless it lies more than `quiet_after` before `as_of`."""
     recent = all_departures.where(F.col("departure_time") >= shifted(instant(as_of), -quiet_after))
@@ -62,7 +57,7 @@ def as_live_trains(live: DataFrame) -> DataFrame:
 
 def live_trains(all_departures: DataFrame, quiet_after: timedelta = QUIET_AFTER) -> DataFrame:
     """The trains that are live at the time of the newest message, from materialized `departures`."""
-    return as_live_trains(live_departures(all_departures, newest_message(all_departures), quiet_after))
+    return as_live_trains(live_departures(all_departures, latest_time(all_departures, "last_message"), quiet_after))
 
 
 def segment_load(trains: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import window_start
+from millrace.functions.times import earliest_time, latest_time, window_start
 from millrace.operators.inference import TextModel, ask_model
 from millrace.operators.keyed import join_by_key
 from millrace.plans.transit import advice, cameras, crowding, fleet
@@ -19,7 +19,6 @@ from millrace.sinks.messages import MessageFormat, Topic, newest_messages, revis
 from millrace.storage import CommitLog
 from millrace.streaming.history import RunningHistory
 from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream
-from millrace.streaming.watermark import latest_of
 
 SURGE_KEYS = [*SERIES, "agg_window_end"]
 SURGE_FIELDS = {
@@ -102,7 +101,7 @@ class SurgeDetectionJob(_CameraFeedJob):
     def _in_same_windows(self, changed: DataFrame) -> DataFrame:
         """All stored departures of the station windows that have a changed one."""
         window = window_start("departure_window_start", crowding.STATION_WINDOW)
-        since = changed.agg(F.min(F.unix_micros(window))).first()[0]
+        since = earliest_time(changed, window)
         windows = changed.select(*SERIES, window.alias("station_window")).distinct()
         recent = self.departures.read(since=since).withColumn("station_window", window)
         return join_by_key(recent, windows, windows.columns, "semi")
@@ -176,7 +175,7 @@ class LiveFleetJob(_CameraFeedJob):
         if self.trains.exists(batch.id):
             departures = fleet.merge_departures(departures.unionByName(self.trains.read(batch.id).drop("as_of")))
         before = self._clock.last_entry() or {"as_of": None}
-        as_of = latest_of(before["as_of"], readings.agg(F.max(F.unix_micros("rowtime"))).first()[0])
+        as_of = latest_time(readings, "rowtime", at_least=before["as_of"])
         self.trains.replace(fleet.live_departures(departures, as_of, self.quiet_after), batch.id)
         self._clock.add(batch.id, {"as_of": as_of})
 

@@ -46,6 +46,7 @@ class Database:
         system = spark._jvm.java.lang.System
         if system.getProperty("derby.stream.error.file") is None:
             system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        # Derby appends to a table one row at a time, so further connections would only queue up.
         return cls(f"jdbc:derby:{location.path};create=true", connections=1)
 
 
@@ -73,7 +74,8 @@ class DatabaseTable:
             deletions = scope.select(F.lit(1).alias(IS_DELETION), key_digest(self.keys).alias(ROW_KEY))
             gone = deletions.distinct().join(staged, ROW_KEY, "anti")
             staged = staged.unionByName(gone, allowMissingColumns=True)
-        self._commit(staged, batch_id)
+        # Rows in key order keep the database's index updates on neighbouring pages.
+        self._commit(staged.sortWithinPartitions(ROW_KEY), batch_id)
 
     def read(self) -> DataFrame:
         database = self._database
@@ -102,10 +104,7 @@ class DatabaseTable:
                 # A task that committed and was then run again has left its rows twice.
                 if session.value(f"SELECT COUNT(*) FROM {staging}") != expected:
                     return False
-                columns = self._prepare_tables(session, staging)
-                with session.transaction():
-                    if batch_id is None or self._claim(session, batch_id):
-                        self._move(session, staging, columns)
+                self._move(session, staging, self._prepare_tables(session, staging), batch_id)
                 return True
         finally:
             with _connect(self.spark, self._database) as session:
@@ -121,11 +120,10 @@ class DatabaseTable:
 
     def _prepare_tables(self, session: _Session, staging: str) -> list[str]:
         """Create or widen the target and return the columns to move. Every step can safely be repeated."""
-        columns, key = session.columns(staging), session.quoted(ROW_KEY)
+        columns = session.columns(staging)
         del columns[IS_DELETION]
         if ROW_KEY in columns:
             columns[ROW_KEY] += " NOT NULL PRIMARY KEY"
-            session.execute(f"CREATE UNIQUE INDEX {staging}_key ON {staging} ({key})")
         if not session.has_table(self.name):
             session.execute(f"CREATE TABLE {self.name} ({', '.join(columns.values())})")
         stored = session.columns(self.name)
@@ -142,12 +140,18 @@ class DatabaseTable:
         session.execute(f"INSERT INTO {self._ledger} VALUES ({batch_id})")
         return True
 
-    def _move(self, session: _Session, staging: str, columns: list[str]) -> None:
+    def _move(self, session: _Session, staging: str, columns: list[str], batch_id: int | None) -> None:
         key, names = session.quoted(ROW_KEY), ", ".join(map(session.quoted, columns))
-        if ROW_KEY in columns:
-            session.execute(f"DELETE FROM {self.name} WHERE {key} IN (SELECT {key} FROM {staging})")
-        kept = f"{session.quoted(IS_DELETION)} = 0"
-        session.execute(f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging} WHERE {kept}")
+        may_replace_rows = ROW_KEY in columns and session.has_rows(self.name)
+        if may_replace_rows:
+            session.execute(f"CREATE UNIQUE INDEX {staging}_key ON {staging} ({key})")
+        with session.transaction():
+            if batch_id is not None and not self._claim(session, batch_id):
+                return
+            if may_replace_rows:
+                session.execute(f"DELETE FROM {self.name} WHERE {key} IN (SELECT {key} FROM {staging})")
+            kept = f"{session.quoted(IS_DELETION)} = 0"
+            session.execute(f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging} WHERE {kept}")
 
 
 class _Session:
@@ -181,6 +185,14 @@ class _Session:
         result.next()
         return result.getLong(1)
 
+    def has_rows(self, table: str) -> bool:
+        probe = self._connection.createStatement()
+        try:
+            probe.setMaxRows(1)
+            return probe.executeQuery(f"SELECT 1 FROM {table}").next()
+        finally:
+            probe.close()
+
     def has_table(self, name: str) -> bool:
         stored_name = name.upper() if self._catalog.storesUpperCaseIdentifiers() else name.lower()
         matches = self._catalog.getTables(*self._home, stored_name, None)

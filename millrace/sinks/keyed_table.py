@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.times import instant
+from millrace.functions.times import earliest_time, instant
 from millrace.operators.keyed import earliest_by_key, join_by_key, latest_by_key, sum_by_key
 from millrace.storage import CommitLog, Retention, StoragePath
 
@@ -138,9 +138,7 @@ class KeyedTable:
         return rows if since is None else rows.where(F.col(self._time_column) >= instant(since))
 
     def _earliest_time(self, rows: DataFrame) -> int | None:
-        if self._time_column not in rows.columns:
-            return None
-        return rows.agg(F.min(F.unix_micros(self._time_column))).first()[0]
+        return earliest_time(rows, self._time_column) if self._time_column in rows.columns else None
 
     def _paths(self, files: Files) -> list[str]:
         return [f"{self._path}/{name}" for name in files]
