@@ -93,6 +93,7 @@ STREAM_JOBS: dict[str, tuple[type[StreamJob], Sequence[str]]] = {
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that the arguments name, in the given session or a new one."""
     options = _parser().parse_args(arguments)
     options.run(spark or build_session(f"millrace {options.command}"), options)
 

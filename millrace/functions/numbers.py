@@ -10,6 +10,7 @@ def to_cents(amount: Column) -> Column:
 
 
 def from_cents(cents: Column) -> Column:
+    """Whole cents as an amount."""
     return cents / 100
 
 

@@ -37,10 +37,12 @@ def latest_time(rows: DataFrame, time: Column | str, at_least: int | None = None
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    """The elapsed microseconds, negative if `later` comes first."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """The elapsed seconds, with their fraction."""
     return micros_between(earlier, later) / 1e6
 
 
@@ -66,6 +68,7 @@ def shifted(time: Column | str, by: timedelta) -> Column:
 
 
 def utc_date(time: Column | str) -> Column:
+    """The calendar day of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
 
 

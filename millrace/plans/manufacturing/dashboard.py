@@ -1,7 +1,7 @@
 """The figures behind the shop-floor dashboard."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -51,11 +51,10 @@ class Dashboard:
     def __init__(
         self, events: DataFrame, work_orders: DataFrame, filters: Filters = Filters(), newest: int | None = None
     ) -> None:
-        self._events, self._work_orders, self._newest = events, work_orders, newest
+        self._events, self._work_orders, self._filters, self._newest = events, work_orders, filters, newest
         known = events.join(work_orders, "workorder_id", "semi")
         self._known = known if newest is None else newest_events(known, newest)
-        self._is_shown = filters.condition()
-        self._shown = self._known.where(self._is_shown)
+        self._shown = self._known.where(filters.condition())
 
     def refresh(self, output: str) -> dict[str, DataFrame]:
         """Replace every panel's table below `output`, and return the tables read back."""
@@ -120,10 +119,12 @@ class Dashboard:
     def yield_trend(self, stable_above: int = 50) -> DataFrame:
         """The running yield of each order and line, once enough events are counted for it to be stable."""
         if self._newest is None:
-            history = production_history(self._events, self._work_orders)
+            # Running counts span all stages, so only the other two filters can apply beforehand.
+            shown_runs = self._events.where(replace(self._filters, stages=()).condition())
+            history = production_history(shown_runs, self._work_orders)
         else:
             history = recent_history(self._events, self._work_orders, self._newest)
-        stable = history.where(self._is_shown & (F.col("total_count") > stable_above))
+        stable = history.where(self._filters.condition() & (F.col("total_count") > stable_above))
         return stable.select("event_id", *RUN_KEYS, "event_ts", "total_count", "yield_percent")
 
     def telemetry_trend(self) -> DataFrame:

@@ -41,6 +41,7 @@ def with_risk(events: DataFrame, model: LogisticRegressionModel) -> DataFrame:
 
 
 def score_with_stored_model(events: DataFrame, model_path: str) -> DataFrame:
+    """Add `risk` to new events, by a model that `train_and_score` stored."""
     return with_risk(events, LogisticRegressionModel.load(model_path))
 
 

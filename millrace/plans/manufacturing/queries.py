@@ -111,6 +111,7 @@ def production_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> Dashboard:
+    """The dashboard over the whole history."""
     return Dashboard(_events(spark, data_dir), _work_orders(spark, data_dir), filters)
 
 

@@ -19,7 +19,7 @@ SNAPSHOT = "r"
 class _DeadLetteringJob(MicroBatchJob):
     """Passes whole changes on, and sets those aside whose tagged fields cannot be converted.
 
-    `secrets` has an AES key for each home region. It is only ever held in memory.
+    `secrets` has an AES key for each home region. No output or progress file holds one.
     """
 
     def __init__(self, spark: SparkSession, locations: Locations, secrets: Mapping[str, bytes]) -> None:

@@ -20,7 +20,8 @@ class JoinMemory:
 
     `tolerated_disorder` is how far behind the newest row another may arrive and still be matched.
     With `None`, no row is ever too late, and so none can be forgotten. Each trader's trades are
-    spread over `shards` keys, because a stream join cannot split a hot key by itself.
+    spread over `shards` keys, because a stream join cannot split a hot key by itself. That number is
+    part of the stored state, so it must stay the same when a job resumes.
     """
 
     trades: timedelta = timedelta(hours=6)

@@ -22,10 +22,12 @@ def price_increases(trades: DataFrame, within: timedelta = PRICE_RISE_WITHIN, ov
 
 
 def price_rises(within: timedelta) -> Column:
+    """Whether a trade is dearer than the one before it, and follows it in time."""
     return (F.col("price") > previous("price")) & _follows(within)
 
 
 def describe_rises(matches: DataFrame) -> DataFrame:
+    """Each match as one row with its initial and its higher trade."""
     initial = (previous(column).alias(f"initial_{name}") for name, column in PRICE_COLUMNS.items())
     higher = (F.col(column).alias(f"higher_{name}") for name, column in PRICE_COLUMNS.items())
     return matches.select("symbol", *initial, *higher)

@@ -26,16 +26,12 @@ def trader_volumes(trades: DataFrame, size: timedelta = VOLUME_WINDOW) -> DataFr
 
 def regional_volumes(trades: DataFrame, versions: DataFrame, size: timedelta = VOLUME_WINDOW) -> DataFrame:
     """Clean trades per window and the region that the trader was in at the time, null if unknown."""
-    facts = clean_trades(trades).select("userid", "rowtime", "quantity", "price")
+    facts = clean_trades(trades).select("userid", "rowtime", "msg_offset", "quantity", "price")
     regions = versions.select("userid", "rowtime", "msg_offset", "regionid")
-    # Trades of one instant share their version, so they are summed before they are put in order.
-    ticks = facts.groupBy("userid", "rowtime").agg(
-        F.count("*").alias("trades"), F.sum("quantity").alias("quantity"), F.sum("price").alias("price")
-    )
     return (
-        as_of_join(ticks, regions, "userid", "rowtime", "msg_offset", facts.withColumn("trades", F.lit(1)))
+        as_of_join(facts, regions, "userid", "rowtime", "msg_offset")
         .groupBy("version.regionid", window_start("rowtime", size).alias("window_start"))
-        .agg(F.sum("trades").alias("trade_count"), F.count_distinct("userid").alias("trader_count"), *_volume())
+        .agg(F.count("*").alias("trade_count"), F.count_distinct("userid").alias("trader_count"), *_volume())
     )
 
 

@@ -24,6 +24,7 @@ PROMPT = (
 
 
 def surge_prompt() -> Column:
+    """The question about one surge, with its baseline to one decimal."""
     usual = F.col("baseline_avg").cast("decimal(30,1)").cast("string")
     facts = ("current_station", "metro_line", "direction", "total_headcount", usual, "active_trains")
     return F.format_string(PROMPT, *facts)

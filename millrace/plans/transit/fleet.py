@@ -52,6 +52,7 @@ def live_departures(all_departures: DataFrame, as_of: int | None, quiet_after: t
 
 
 def as_live_trains(live: DataFrame) -> DataFrame:
+    """Live departures without the columns that only serve to merge batches."""
     return live.select("train_id", *STRETCH, "departure_time", "headcount", "coach_count", "as_of")
 
 

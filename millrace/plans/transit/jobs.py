@@ -31,10 +31,12 @@ SURGE_FIELDS = {
 
 
 def surge_format(schema_id: int = 1) -> MessageFormat:
+    """The message that announces a surge."""
     return MessageFormat({**SURGE_FIELDS, "model_flagged": "boolean"}, SURGE_KEYS, schema_id)
 
 
 def advice_format(schema_id: int = 2) -> MessageFormat:
+    """The message that carries the advice on a surge, under the same key."""
     return MessageFormat({**SURGE_FIELDS, "prompt": "string", "recommendation": "string"}, SURGE_KEYS, schema_id)
 
 

@@ -11,6 +11,7 @@ MIN_LEG_SECONDS = 60
 
 
 def along_line() -> WindowSpec:
+    """A line's stops in the order of going up."""
     return Window.partitionBy("metro_line").orderBy("stop_seq")
 
 

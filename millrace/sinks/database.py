@@ -65,6 +65,7 @@ class DatabaseTable:
         self._ledger = f"{name}_batches"
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows, repeated ones included."""
         self._commit(rows.withColumn(IS_DELETION, F.lit(0)), batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, scope: DataFrame | None = None) -> None:
@@ -78,6 +79,7 @@ class DatabaseTable:
         self._commit(staged.sortWithinPartitions(ROW_KEY), batch_id)
 
     def read(self) -> DataFrame:
+        """The stored rows, read through all connections at once."""
         database = self._database
         properties = {"fetchsize": str(ROWS_PER_STATEMENT), **database.properties}
         shards = {"column": SHARD, "lowerBound": 0, "upperBound": SHARDS}

@@ -47,6 +47,7 @@ class FolderTable:
         return self.spark.read.parquet(self.location(before), recursiveFileLookup=True)
 
     def holds(self, batch_id: int) -> bool:
+        """Whether a batch has been committed."""
         version = self._version()
         return version is not None and (batch_id <= version.batch_id or self._batch_folder(batch_id).exists())
 
@@ -56,6 +57,7 @@ class FolderTable:
         return StoragePath(self.spark, self.location()).size() / max(first_batch.size(), 1)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows. Until they are complete, readers see none of them."""
         batch_id = self._last_batch() + 1 if batch_id is None else batch_id
         if not self.exists():
             self._begin_version(rows, batch_id)

@@ -1,6 +1,6 @@
 """A table with a primary key on plain files, for clusters without a format that supports MERGE."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -102,11 +102,13 @@ class KeyedTable:
         commit = self._log.last_entry() or {"files": {}}
         touched = self._touched_files(commit, scope) if commit["files"] else {}
         rows = change(self._scan(commit, touched) if touched else like.limit(0))
-        written = self._write(rows)
+        folder = f"data/{uuid4().hex}"
+        written = self._write(rows, folder)
         untouched = {name: stats for name, stats in commit["files"].items() if name not in touched}
         entry = {"schema": rows.schema.jsonValue(), "files": untouched | written}
         self._log.add(last + 1 if batch_id is None else batch_id, entry)
-        self._retention.record_commit(self._paths(written), self._paths(touched))
+        emptied = _folders(touched) - _folders(untouched)
+        self._retention.record_commit(self._paths([folder, *written]), self._paths([*emptied, *touched]))
 
     def _touched_files(self, commit: dict[str, Any], scope: DataFrame) -> Files:
         """The files with a key in `scope`, and all small files once there are too many."""
@@ -119,8 +121,7 @@ class KeyedTable:
         small = {name: stats for name, stats in files.items() if stats["bytes"] < SMALL_FILE_BYTES}
         return touched | small if len(small) > MAX_SMALL_FILES else touched
 
-    def _write(self, rows: DataFrame) -> Files:
-        folder = f"data/{uuid4().hex}"
+    def _write(self, rows: DataFrame, folder: str) -> Files:
         target = StoragePath(self.spark, f"{self._path}/{folder}")
         ordered = rows.orderBy(self._time_column, *self.keys) if self._time_column else rows
         ordered.write.format(self._format).save(str(target))
@@ -140,5 +141,9 @@ class KeyedTable:
     def _earliest_time(self, rows: DataFrame) -> int | None:
         return earliest_time(rows, self._time_column) if self._time_column in rows.columns else None
 
-    def _paths(self, files: Files) -> list[str]:
-        return [f"{self._path}/{name}" for name in files]
+    def _paths(self, names: Iterable[str]) -> list[str]:
+        return [f"{self._path}/{name}" for name in names]
+
+
+def _folders(files: Files) -> set[str]:
+    return {name.rpartition("/")[0] for name in files}

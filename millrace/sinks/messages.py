@@ -49,6 +49,7 @@ class Topic:
 
 
 def newest_messages(messages: DataFrame) -> DataFrame:
+    """The message that holds for each key, which may be a withdrawal."""
     return latest_by_key(messages, ["msg_key"], ["msg_offset"])
 
 

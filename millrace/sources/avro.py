@@ -32,6 +32,7 @@ def read_avro(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_avro(rows: DataFrame, path: str, schema: str) -> None:
+    """Write rows to a new folder as Avro files of the given schema."""
     rows.write.format(AVRO_FORMAT).option("avroSchema", schema).save(path)
 
 

@@ -21,6 +21,7 @@ def schema_id(payload: Column) -> Column:
 
 
 def body(payload: Column) -> Column:
+    """The bytes after the header."""
     return F.substr(payload, F.lit(HEADER_BYTES + 1))
 
 

@@ -78,9 +78,11 @@ class StreamJob(ABC):
         """The job's main output as it is stored now."""
 
     def path(self, name: str) -> str:
+        """The place of one of the job's outputs."""
         return f"{self.locations.output}/{name}"
 
     def database(self) -> Database:
+        """The database that the locations name, or else an embedded one among the job's outputs."""
         return self.locations.database or Database.embedded(self.spark, self.path("database"))
 
     def catch_up(self, start: StartPosition = "earliest") -> Self:
