@@ -18,7 +18,7 @@ from millrace.plans.manufacturing.jobs import ProductionHistoryJob, ProductionMe
 from millrace.plans.payments.jobs import FraudAlertJob, PaymentLedgerJob, UpsellLeadJob
 from millrace.plans.profiles.jobs import ProfileDecryptionJob, ProfileProtectionJob
 from millrace.plans.retail.jobs import ItemDetailsViewJob, PersonalizationJob
-from millrace.plans.trading import join_jobs, window_jobs
+from millrace.plans.trading import join_jobs, lake_jobs, pattern_jobs, volume_jobs
 from millrace.plans.trading.joins import JoinMemory
 from millrace.plans.transit.jobs import LiveFleetJob, SurgeAdviceJob, SurgeDetectionJob
 from millrace.plans.transit.stations import publish_directory
@@ -26,6 +26,7 @@ from millrace.session import build_session
 from millrace.sinks.connectors import Connector
 from millrace.sinks.database import Database
 from millrace.sinks.folder_table import publish
+from millrace.sinks.lake import TARGET_FILE_BYTES, LakeTable
 from millrace.sources.feeds import Feeds, FileFeeds, KafkaFeeds
 from millrace.sources.tables import read_table
 from millrace.streaming.job import Locations, StreamJob
@@ -42,12 +43,16 @@ def _join_memory(seconds: str) -> JoinMemory:
     return JoinMemory(tolerated_disorder=_disorder(seconds))
 
 
+def _json_file(path: str) -> dict[str, Any]:
+    return json.loads(Path(path).read_text())
+
+
 def _secrets(path: str) -> dict[str, bytes]:
-    return {region: b64decode(key) for region, key in json.loads(Path(path).read_text()).items()}
+    return {region: b64decode(key) for region, key in _json_file(path).items()}
 
 
 def _connector(path: str) -> Connector:
-    return Connector(**json.loads(Path(path).read_text()))
+    return Connector(**_json_file(path))
 
 
 DISORDER_HELP = "seconds that a row may lag behind the newest, or 'unlimited'"
@@ -70,15 +75,15 @@ STREAM_JOBS: dict[str, tuple[type[StreamJob], Sequence[str]]] = {
     "fraud-alerts": (FraudAlertJob, []),
     "profile-protection": (ProfileProtectionJob, ["secrets"]),
     "profile-decryption": (ProfileDecryptionJob, ["secrets"]),
-    "trade-lake": (window_jobs.TradeLakeJob, ["table_name"]),
-    "trade-volume": (window_jobs.TradeVolumeJob, ["forward_to"]),
-    "minute-revenue": (window_jobs.MinuteRevenueJob, ["tolerated_disorder"]),
-    "symbol-totals": (window_jobs.SymbolTotalsJob, []),
-    "trade-windows": (window_jobs.WatermarkedWindowJob, ["delay"]),
+    "trade-lake": (lake_jobs.TradeLakeJob, ["table_name"]),
+    "trade-volume": (volume_jobs.TradeVolumeJob, ["forward_to"]),
+    "minute-revenue": (volume_jobs.MinuteRevenueJob, ["tolerated_disorder"]),
+    "symbol-totals": (volume_jobs.SymbolTotalsJob, []),
+    "trade-windows": (volume_jobs.WatermarkedWindowJob, ["delay"]),
     "trade-join": (join_jobs.BoundedTradeJoinJob, ["memory"]),
     "trade-join-by-clock": (join_jobs.ClockTradeJoinJob, []),
     "transaction-enrichment": (join_jobs.TransactionEnrichmentJob, []),
-    "price-increases": (join_jobs.PriceIncreaseJob, []),
+    "price-increases": (pattern_jobs.PriceIncreaseJob, []),
     "personalization": (PersonalizationJob, []),
     "item-details": (ItemDetailsViewJob, []),
     "low-stock-lake": (LowStockLakeJob, ["table_name"]),
@@ -117,6 +122,11 @@ def _parser() -> ArgumentParser:
         dashboard.add_argument(flag, nargs="*", default=(), help="values to show; all if left out")
     dashboard.add_argument("--newest", type=int, help="show only this many of the latest events")
     add_command("query", _run_query.__doc__, _run_query).add_argument("name", help="such as payments.account_ledger")
+    compaction = commands.add_parser("compact-lake", help=_compact_lake.__doc__, description=_compact_lake.__doc__)
+    compaction.add_argument("folder", help="the folder named lake among the job's outputs")
+    compaction.add_argument("table", help="the table's name in the catalog")
+    compaction.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="size of the new files")
+    compaction.set_defaults(run=_compact_lake)
     return parser
 
 
@@ -124,6 +134,7 @@ def _add_stream_options(command: ArgumentParser, parameters: Sequence[str]) -> N
     command.add_argument("--progress", required=True, help="folder from which the job resumes")
     command.add_argument("--start", choices=("earliest", "latest"), default="earliest", help="first start only")
     command.add_argument("--max-files", type=int, help="most input files in one batch")
+    command.add_argument("--kafka", type=_json_file, default={}, help="JSON file with 'options' and 'avro_schemas'")
     command.add_argument("--database", help=f"JDBC URL; the login comes from {' and '.join(DATABASE_LOGIN.values())}")
     command.add_argument("--connections", type=int, default=Database.connections, help="for each database table")
     ending = command.add_mutually_exclusive_group()
@@ -152,7 +163,7 @@ def _run_stream_job(spark: SparkSession, options: Namespace) -> None:
 
 def _feeds(options: Namespace) -> str | Feeds:
     if options.input.startswith(KAFKA_SCHEME):
-        return KafkaFeeds(options.input.removeprefix(KAFKA_SCHEME))
+        return KafkaFeeds(options.input.removeprefix(KAFKA_SCHEME), **options.kafka)
     return FileFeeds(options.input, options.max_files) if options.max_files else options.input
 
 
@@ -169,6 +180,11 @@ def _refresh_dashboard(spark: SparkSession, options: Namespace) -> None:
     Dashboard(events, work_orders, filters, options.newest).refresh(options.output)
 
 
+def _compact_lake(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the lake table of a stopped job into few large files."""
+    LakeTable(spark, options.folder, options.table).compact(options.target_bytes)
+
+
 def _run_query(spark: SparkSession, options: Namespace) -> None:
     """Run any function of a business's queries module and store its result."""
     business, _, name = options.name.partition(".")

@@ -1,4 +1,4 @@
-"""Jobs that match trades and transactions with trader records, or trades with each other."""
+"""Jobs that keep trader records and match trades and transactions with them."""
 
 from dataclasses import replace
 from datetime import timedelta
@@ -9,13 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.functions.times import earliest_time, instant
 from millrace.operators.keyed import join_by_key
-from millrace.operators.ordering import Ordering, including_row
-from millrace.operators.patterns import previous_row
-from millrace.plans.trading import patterns
 from millrace.plans.trading.joins import JoinMemory, enrich_transactions, trades_with_recent_traders
 from millrace.session import concurrently
 from millrace.sinks.keyed_table import KeyedTable
-from millrace.streaming.history import RunningHistory
 from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream, StreamJob, side_by_side
 
 # How far the clock may step back, for instance when the job moves to another machine.
@@ -99,40 +95,3 @@ class TransactionEnrichmentJob(MicroBatchJob):
         recent = self.transactions.read().where(F.col("rowtime") >= instant(earliest_time(versions, "rowtime")))
         changes = versions.groupBy(F.col("userid").alias("user_id")).agg(F.min("rowtime").alias("changed_at"))
         return join_by_key(recent, changes, ["user_id"]).where("rowtime >= changed_at").drop("changed_at")
-
-
-class PriceIncreaseJob(MicroBatchJob):
-    """Report price rises between consecutive trades of a symbol as they happen. Matches may overlap.
-
-    A late trade that falls between two others replaces their match with its own.
-    """
-
-    def __init__(
-        self, spark: SparkSession, locations: Locations, within: timedelta = patterns.PRICE_RISE_WITHIN
-    ) -> None:
-        super().__init__(spark, locations)
-        self.within = within
-        self._last_trade = previous_row(*patterns.PRICE_COLUMNS.values())
-        self.history = RunningHistory(
-            spark,
-            self.path("history"),
-            ["symbol"],
-            patterns.TRADE_ORDER,
-            self._with_last_trade,
-            including_row(self._last_trade),
-        )
-        self.matches = KeyedTable(spark, self.path("matches"), ["higher_offset"], "higher_time")
-
-    def plan(self, open_stream: OpenStream) -> DataFrame:
-        return open_stream("trades").select("symbol", *patterns.PRICE_COLUMNS.values())
-
-    def process(self, batch: MicroBatch) -> None:
-        pairs = self.history.advance(batch.rows, batch)
-        rises = pairs.where(patterns.price_rises(self.within))
-        self.matches.replace(patterns.describe_rises(pairs), patterns.describe_rises(rises), batch.id)
-
-    def result(self) -> DataFrame:
-        return self.matches.read()
-
-    def _with_last_trade(self, trades: DataFrame, seeds: DataFrame | None) -> DataFrame:
-        return Ordering(trades, ["symbol"], patterns.TRADE_ORDER).with_earlier(trades, self._last_trade, seeds)

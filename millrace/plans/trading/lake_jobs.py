@@ -1,12 +1,30 @@
-"""Upkeep of the lake table that holds trades by day."""
+"""Keeping trades in the lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sinks.lake import TARGET_FILE_BYTES, compact_partitions
+from millrace.sinks.lake import TARGET_FILE_BYTES, LakeTable, compact_partitions
+from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream
 from millrace.workspace import materialize
 
 
+class TradeLakeJob(MicroBatchJob):
+    """Mirror the raw trade feed into a lake table that analysts query by name."""
+
+    def __init__(self, spark: SparkSession, locations: Locations, table_name: str = "trades") -> None:
+        super().__init__(spark, locations)
+        self.lake = LakeTable(spark, self.path("lake"), table_name)
+
+    def plan(self, open_stream: OpenStream) -> DataFrame:
+        return open_stream("trades")
+
+    def process(self, batch: MicroBatch) -> None:
+        self.lake.append(batch.rows, batch.id)
+
+    def result(self) -> DataFrame:
+        return self.lake.by_name()
+
+
 def compact_trade_days(spark: SparkSession, name: str, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact a catalog table partitioned by `trade_date`, and report each day's files and control totals."""
 

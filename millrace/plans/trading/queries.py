@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.keyed import latest_by_key
-from millrace.plans.trading import join_jobs, joins, patterns, volumes, window_jobs
+from millrace.plans.trading import join_jobs, joins, pattern_jobs, patterns, volume_jobs, volumes
 from millrace.sinks import lake
 from millrace.sources.tables import read_table
 from millrace.streaming.job import Locations
@@ -55,17 +55,17 @@ def same_side_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume documents after streaming all trades."""
-    return window_jobs.TradeVolumeJob(spark, Locations.fresh(spark, data_dir)).catch_up().result()
+    return volume_jobs.TradeVolumeJob(spark, Locations.fresh(spark, data_dir)).catch_up().result()
 
 
 def minute_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue table after streaming all trades."""
-    return window_jobs.MinuteRevenueJob(spark, Locations.fresh(spark, data_dir)).catch_up().result()
+    return volume_jobs.MinuteRevenueJob(spark, Locations.fresh(spark, data_dir)).catch_up().result()
 
 
 def watermarked_trade_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time and late totals of every ten-minute window after streaming all trades."""
-    job = window_jobs.WatermarkedWindowJob(spark, Locations.fresh(spark, data_dir))
+    job = volume_jobs.WatermarkedWindowJob(spark, Locations.fresh(spark, data_dir))
     return job.catch_up().finish().result()
 
 
@@ -87,7 +87,7 @@ def trade_join_clock_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_increase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored, overlapping price rises after streaming all trades."""
-    return join_jobs.PriceIncreaseJob(spark, Locations.fresh(spark, data_dir)).catch_up().result()
+    return pattern_jobs.PriceIncreaseJob(spark, Locations.fresh(spark, data_dir)).catch_up().result()
 
 
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:

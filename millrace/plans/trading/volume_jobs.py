@@ -1,4 +1,4 @@
-"""Stream jobs that store trades and their windowed totals."""
+"""Stream jobs that keep totals of the trade feed."""
 
 from datetime import timedelta
 
@@ -13,30 +13,12 @@ from millrace.sinks.connectors import Connector
 from millrace.sinks.documents import DocumentCollection
 from millrace.sinks.folder_table import FolderTable
 from millrace.sinks.keyed_table import KeyedTable
-from millrace.sinks.lake import LakeTable
 from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream
 from millrace.streaming.watermark import WatermarkJob
 
 WINDOW = ["window_start", "window_end"]
 
 
-class TradeLakeJob(MicroBatchJob):
-    """Mirror the raw trade feed into a lake table that analysts query by name."""
-
-    def __init__(self, spark: SparkSession, locations: Locations, table_name: str = "trades") -> None:
-        super().__init__(spark, locations)
-        self.lake = LakeTable(spark, self.path("lake"), table_name)
-
-    def plan(self, open_stream: OpenStream) -> DataFrame:
-        return open_stream("trades")
-
-    def process(self, batch: MicroBatch) -> None:
-        self.lake.append(batch.rows, batch.id)
-
-    def result(self) -> DataFrame:
-        return self.lake.by_name()
-
-
 class TradeVolumeJob(MicroBatchJob):
     """Store all trades, the clean ones, and a document for each trader's ten-minute volume.
 

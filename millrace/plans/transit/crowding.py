@@ -28,12 +28,12 @@ SERIES_STATE = (
 )
 
 
-def train_departures(readings: DataFrame) -> DataFrame:
+def train_departures(readings: DataFrame, *further_aggregates: Column) -> DataFrame:
     """The passengers and the number of coach messages of each departure and minute."""
     totals = readings.groupBy(tumbling("rowtime", DEPARTURE_WINDOW), *DEPARTURE).agg(
-        F.sum("headcount").alias("train_headcount"), F.count("*").alias("coach_count")
+        F.sum("headcount").alias("train_headcount"), F.count("*").alias("coach_count"), *further_aggregates
     )
-    return totals.select(*window_bounds("departure_window"), *DEPARTURE, "train_headcount", "coach_count")
+    return totals.select(*window_bounds("departure_window"), "*").drop("window")
 
 
 def station_headcounts(departures: DataFrame) -> DataFrame:

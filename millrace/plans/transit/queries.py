@@ -42,9 +42,10 @@ def station_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surges that are current at the newest message, with their stations' positions."""
-    readings = materialize(_readings(spark, data_dir).select("rowtime", *crowding.DEPARTURE, "headcount"))
-    scores = crowding.score_headcounts(crowding.station_headcounts(crowding.train_departures(readings)))
-    as_of = readings.agg(F.max("rowtime")).scalar()
+    last_message = F.max("rowtime").alias("last_message")
+    departures = materialize(crowding.train_departures(_readings(spark, data_dir), last_message))
+    scores = crowding.score_headcounts(crowding.station_headcounts(departures))
+    as_of = departures.agg(F.max("last_message")).scalar()
     return crowding.active_surges(crowding.surges(scores), _directory(spark, data_dir), as_of)
 
 

@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from millrace.plans.trading import join_jobs, sql, window_jobs
+from millrace.plans.trading import join_jobs, lake_jobs, pattern_jobs, sql, volume_jobs
 from millrace.plans.trading.joins import JoinMemory
 from millrace.sinks.connectors import Connector
 from millrace.sources.schemas import TRADER_VERSIONS, TRADES
@@ -26,13 +26,13 @@ def one_trade(offset, seconds):
 
 def test_lake_holds_every_trade_once(spark, awkward, feed):
     name = unique_name("trades")
-    feed.replay(partial(window_jobs.TradeLakeJob, spark, table_name=name), trades=consecutive(awkward.table("trades")))
+    feed.replay(partial(lake_jobs.TradeLakeJob, spark, table_name=name), trades=consecutive(awkward.table("trades")))
     assert_same_rows(spark.table(name), awkward.table("trades"))
 
 
 def test_volume_documents_survive_disorder_and_crashes(spark, awkward, feed, tmp_path):
     forwarded = str(tmp_path / "forwarded")
-    make_job = partial(window_jobs.TradeVolumeJob, spark, forward_to=Connector("parquet", {"path": forwarded}))
+    make_job = partial(volume_jobs.TradeVolumeJob, spark, forward_to=Connector("parquet", {"path": forwarded}))
     job = feed.replay(make_job, trades=mostly_in_order(awkward.table("trades")))
     assert_same_rows(job.result().drop("document_id"), awkward.sql(sql.TRADER_VOLUMES))
     assert job.result().select("document_id").dropna().distinct().count() == job.result().count()
@@ -42,12 +42,12 @@ def test_volume_documents_survive_disorder_and_crashes(spark, awkward, feed, tmp
 
 
 def test_minute_revenue_survives_disorder_and_crashes(spark, awkward, feed):
-    job = feed.replay(partial(window_jobs.MinuteRevenueJob, spark), trades=shuffled(awkward.table("trades")))
+    job = feed.replay(partial(volume_jobs.MinuteRevenueJob, spark), trades=shuffled(awkward.table("trades")))
     assert_same_rows(job.result(), awkward.sql(sql.MINUTE_REVENUE))
 
 
 def test_minute_revenue_can_ignore_orders_beyond_a_tolerated_disorder(spark, feed):
-    job = window_jobs.MinuteRevenueJob(spark, feed.locations, tolerated_disorder=timedelta(minutes=5))
+    job = volume_jobs.MinuteRevenueJob(spark, feed.locations, tolerated_disorder=timedelta(minutes=5))
     for times in ([0, HOUR], [1, HOUR - 200]):
         feed.deliver(trades=arrow_table(TRADES, trades(*({"rowtime": at(seconds)} for seconds in times))))
         job.catch_up()
@@ -58,13 +58,13 @@ def test_minute_revenue_can_ignore_orders_beyond_a_tolerated_disorder(spark, fee
 def test_the_start_position_counts_on_the_first_start_only(spark, feed, first_start, first_offset):
     for offset, start in enumerate([first_start, "latest", "earliest"]):
         feed.deliver(trades=one_trade(offset, -offset))
-        job = window_jobs.SymbolTotalsJob(spark, feed.locations).catch_up(start)
+        job = volume_jobs.SymbolTotalsJob(spark, feed.locations).catch_up(start)
     assert tuples(job.result(), "trade_count", "first_offset", "last_offset") == [(3 - first_offset, first_offset, 2)]
 
 
 def test_a_following_job_picks_up_new_files(spark, feed):
     feed.deliver(trades=one_trade(0, 0))
-    job = window_jobs.SymbolTotalsJob(spark, feed.locations)
+    job = volume_jobs.SymbolTotalsJob(spark, feed.locations)
     query = job.follow(timedelta(milliseconds=200), start="latest")
     try:
         feed.deliver(trades=one_trade(1, 0))
@@ -76,12 +76,12 @@ def test_a_following_job_picks_up_new_files(spark, feed):
 
 def test_batches_do_not_decide_which_trades_are_late(spark, awkward, feed):
     deliveries = consecutive(awkward.table("trades").sort_by("msg_offset"))
-    job = feed.replay(partial(window_jobs.WatermarkedWindowJob, spark), trades=deliveries).finish().finish()
+    job = feed.replay(partial(volume_jobs.WatermarkedWindowJob, spark), trades=deliveries).finish().finish()
     assert_same_rows(job.result(), awkward.sql(sql.WATERMARKED_WINDOWS))
 
 
 def test_a_window_is_emitted_once_when_the_delayed_watermark_reaches_its_end(spark, feed):
-    job = window_jobs.WatermarkedWindowJob(spark, feed.locations, delay=timedelta(seconds=5))
+    job = volume_jobs.WatermarkedWindowJob(spark, feed.locations, delay=timedelta(seconds=5))
     rows = trades(*({"rowtime": at(seconds)} for seconds in (0, 604.999, 1, 605, 2)))
     feed.deliver(trades=arrow_table(TRADES, rows[:2]))
     assert job.catch_up().closed_windows.read().isEmpty()
@@ -99,7 +99,7 @@ def test_enrichment_follows_corrections_and_late_trader_records(spark, awkward,
 
 
 def test_price_rises_are_found_once_across_batches(spark, awkward, feed, small_slices):
-    job = feed.replay(partial(join_jobs.PriceIncreaseJob, spark), trades=mostly_in_order(awkward.table("trades")))
+    job = feed.replay(partial(pattern_jobs.PriceIncreaseJob, spark), trades=mostly_in_order(awkward.table("trades")))
     assert_same_rows(job.result(), awkward.sql(sql.OVERLAPPING_PRICE_INCREASES))
 
 

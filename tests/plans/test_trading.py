@@ -1,7 +1,7 @@
 import pytest
 
 from millrace.functions.times import utc_date
-from millrace.plans.trading import join_jobs, joins, maintenance, patterns, queries, sql, volumes
+from millrace.plans.trading import join_jobs, joins, lake_jobs, patterns, queries, sql, volumes
 from millrace.sinks.lake import create_table
 from millrace.sources.schemas import TRADER_VERSIONS, TRADES
 from millrace.sources.tables import read_table
@@ -59,6 +59,6 @@ def test_compaction_leaves_one_file_a_day_and_the_same_trades(spark, sample, tmp
     name, rows = unique_name("days"), read_table(spark, sample.path, "trades")
     dated = rows.withColumn("trade_date", utc_date("rowtime"))
     create_table(dated.repartition(5), name, str(tmp_path / "small"), ["trade_date"])
-    report = maintenance.compact_trade_days(spark, name, str(tmp_path / "large"))
+    report = lake_jobs.compact_trade_days(spark, name, str(tmp_path / "large"))
     assert tuples(report, "files_before", "files_after") == [(5, 1)] * 3
     assert_same_rows(spark.table(name), dated)

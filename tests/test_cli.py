@@ -10,6 +10,8 @@ from millrace.plans.payments import sql as payments_sql
 from millrace.plans.transit import sql as transit_sql
 from millrace.sinks.database import Database, DatabaseTable
 from millrace.sinks.folder_table import FolderTable
+from millrace.workspace import unique_name
+from tests.support.feeds import Feed, consecutive
 from tests.support.tables import assert_same_rows, tuples
 
 
@@ -59,3 +61,18 @@ def test_the_station_directory_comes_with_its_reports(run, sample):
     assert_same_rows(stored("suspicious_gaps"), sample.sql(transit_sql.SUSPICIOUS_GAPS))
     unplaced = sample.sql(f"FROM ({transit_sql.STOP_COORDINATES}) WHERE latitude IS NULL")
     assert_same_rows(stored("unplaced_stops"), unplaced)
+
+
+def test_a_lake_job_goes_on_after_its_table_was_compacted(spark, sample, tmp_path):
+    feed, name = Feed(tmp_path), unique_name("trades")
+    places = feed.locations
+    mirror = ["trade-lake", "--input", places.input, "--output", places.output, "--progress", places.progress]
+    *backlog, last = consecutive(sample.table("trades"))
+    for trades in backlog:
+        feed.deliver(trades=trades)
+    cli.main([*mirror, "--table", name, "--max-files", "1"], spark)
+    cli.main(["compact-lake", f"{places.output}/lake", name], spark)
+    assert len(spark.table(name).inputFiles()) == 1
+    feed.deliver(trades=last)
+    cli.main([*mirror, "--table", name], spark)
+    assert_same_rows(spark.table(name), sample.table("trades"))
