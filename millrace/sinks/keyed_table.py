@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from millrace.functions.times import earliest_time, instant
 from millrace.operators.keyed import earliest_by_key, join_by_key, latest_by_key, sum_by_key
@@ -56,8 +56,7 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows for the keys in `wanted`."""
-        stored = self.read(before, self._earliest_time(wanted))
-        return join_by_key(stored, wanted.select(*self.keys).distinct(), self.keys, "semi")
+        return self._matching(self.read(before, self._earliest_time(wanted)), wanted)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -115,12 +114,19 @@ class KeyedTable:
         files: Files = commit["files"]
         stored = self._scan(commit, files, self._earliest_time(scope))
         located = stored.select(*self.keys, F.col("_metadata.file_name").alias("_file"))
-        hits = join_by_key(located, scope.select(*self.keys).distinct(), self.keys, "semi")
-        names = {row[0] for row in hits.select("_file").distinct().collect()}
+        names = {row[0] for row in self._matching(located, scope).select("_file").distinct().collect()}
         touched = {name: stats for name, stats in files.items() if name.rpartition("/")[2] in names}
         small = {name: stats for name, stats in files.items() if stats["bytes"] < SMALL_FILE_BYTES}
         return touched | small if len(small) > MAX_SMALL_FILES else touched
 
+    def _matching(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        """A semi join. Serial ids grow with time, so a filter on their range skips the older row groups."""
+        serial = F.col(self.keys[0])
+        if self._time_column is None and isinstance(stored.schema[self.keys[0]].dataType, LongType):
+            lowest, highest = wanted.agg(F.min(serial), F.max(serial)).first()
+            stored = stored.where(serial.isNull() | serial.between(lowest, highest))
+        return join_by_key(stored, wanted.select(*self.keys).distinct(), self.keys, "semi")
+
     def _write(self, rows: DataFrame, folder: str) -> Files:
         target = StoragePath(self.spark, f"{self._path}/{folder}")
         ordered = rows.orderBy(self._time_column, *self.keys) if self._time_column else rows

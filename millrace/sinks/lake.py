@@ -18,16 +18,19 @@ ROOT_PROPERTY = "millrace.root"
 
 
 class LakeTable(FolderTable):
-    """A folder table that is kept registered in the catalog and gains the columns its batches bring."""
+    """A folder table that is kept registered in the catalog and gains the columns its batches bring.
+
+    Appending works from the catalog's metadata alone, so it does not slow down as files pile up.
+    """
 
     def __init__(self, spark: SparkSession, path: str, name: str) -> None:
         super().__init__(spark, path)
         self.name = name
+        self._registered_location: str | None = None
 
     def by_name(self) -> DataFrame:
         """The table as the catalog serves it. A catalog that has lost the entry gets it back."""
-        if not _is_registered(self.spark, self.name, str(self._root)):
-            self._register()
+        self._register()
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -53,30 +56,37 @@ class LakeTable(FolderTable):
         self._update_catalog(rows.schema)
 
     def _check_types(self, schema: StructType) -> None:
-        stored = self.by_name().schema if self.exists() else StructType()
+        stored = self._column_types() if self.exists() else {}
         for field in schema:
-            if field.name in stored.names:
-                was, now = stored[field.name].dataType.simpleString(), field.dataType.simpleString()
-                if was != now:
-                    raise TypeError(f"{self.name}.{field.name} is {was}, but the batch has {now}")
+            now = field.dataType.simpleString()
+            if stored.get(field.name, now) != now:
+                raise TypeError(f"{self.name}.{field.name} is {stored[field.name]}, but the batch has {now}")
+
+    def _column_types(self) -> dict[str, str]:
+        self._register()
+        return {row["col_name"]: row["data_type"] for row in self.spark.sql(f"DESCRIBE {self.name}").collect()}
 
     def _register(self) -> None:
-        stored = self.spark.read.parquet(self.location(), recursiveFileLookup=True, mergeSchema=True)
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({stored.schema.toDDL()}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(self.location())} {_owned_by(str(self._root))}"
-        )
+        """Make sure that the catalog has the table, and has it at its newest version."""
+        location = self.location()
+        if not _is_registered(self.spark, self.name, str(self._root)):
+            stored = self.spark.read.parquet(location, recursiveFileLookup=True, mergeSchema=True)
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({stored.schema.toDDL()}) USING parquet "
+                f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(location)} {_owned_by(str(self._root))}"
+            )
+        elif location != self._registered_location:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(location)}")
+        self._registered_location = location
 
     def _update_catalog(self, schema: StructType) -> None:
-        if not _is_registered(self.spark, self.name, str(self._root)):
-            self._register()
-            return
-        known = self.spark.table(self.name).columns
+        known = self._column_types()
         added = StructType([field for field in schema if field.name not in known]).toNullable()
         if added:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(self.location())}")
-        self.spark.catalog.refreshTable(self.name)
+        # Unlike REFRESH TABLE, this drops the session's cached list of files without making a new one.
+        session = self.spark._jsparkSession.sessionState()
+        session.catalog().refreshTable(session.sqlParser().parseTableIdentifier(self.name))
 
 
 class KeyedLakeView:

@@ -25,6 +25,12 @@ def test_upsert_keeps_the_greatest_row_of_each_key(table):
     assert tuples(table.read()) == [(None, 2), ("a", 2), ("a ", 0), ("b", 5), ("c", 1)]
 
 
+def test_serial_keys_are_found_at_the_ends_of_their_range_and_when_null(table):
+    for keys in ([None, -5, 0, 2**40], [None], [-5, 2**40], []):
+        table.add(frame(table.spark, "key long, value long", [(key, 1) for key in keys]))
+    assert tuples(table.read()) == [(None, 2), (-5, 2), (0, 1), (2**40, 2)]
+
+
 def test_insert_absent_never_changes_a_stored_key(table):
     table.insert_absent(rows(table, ("a", 3), ("a", 2)), ["value"])
     table.insert_absent(rows(table, ("a", 1), ("b", 1)), ["value"])
