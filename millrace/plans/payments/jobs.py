@@ -94,7 +94,14 @@ class FraudAlertJob(MicroBatchJob):
         return fraud.payment_facts(open_stream("payments"))
 
     def process(self, batch: MicroBatch) -> None:
-        judged = self.history.advance(batch.keep(batch.rows.distinct()), batch)
+        self.history.advance(batch.keep(batch.rows.distinct()), batch, lambda judged: self._alert(judged, batch))
+
+    def result(self) -> DataFrame:
+        """Every alert, with `is_latest` marking the one that the table keyed by user holds."""
+        latest = self.latest_alerts.read().select(*self.alerts.keys, F.lit(True).alias("is_latest"))
+        return self.alerts.read().join(latest, self.alerts.keys, "left").fillna({"is_latest": False})
+
+    def _alert(self, judged: DataFrame, batch: MicroBatch) -> None:
         alerts = batch.keep(fraud.raise_alerts(judged, self.rules))
         possible_alerts = judged.select(
             "transaction_id",
@@ -104,11 +111,6 @@ class FraudAlertJob(MicroBatchJob):
         self.alerts.replace(possible_alerts, alerts, batch.id)
         self._update_latest(judged, alerts, batch)
 
-    def result(self) -> DataFrame:
-        """Every alert, with `is_latest` marking the one that the table keyed by user holds."""
-        latest = self.latest_alerts.read().select(*self.alerts.keys, F.lit(True).alias("is_latest"))
-        return self.alerts.read().join(latest, self.alerts.keys, "left").fillna({"is_latest": False})
-
     def _update_latest(self, judged: DataFrame, alerts: DataFrame, batch: MicroBatch) -> None:
         # A user's payments are judged up to the newest, so any alert among them is the latest.
         # Only a user whose latest alert was withdrawn needs a look at the older ones.

@@ -38,12 +38,14 @@ class PriceIncreaseJob(MicroBatchJob):
         return open_stream("trades").select("symbol", *patterns.PRICE_COLUMNS.values())
 
     def process(self, batch: MicroBatch) -> None:
-        pairs = self.history.advance(batch.rows, batch)
-        rises = pairs.where(patterns.price_rises(self.within))
-        self.matches.replace(patterns.describe_rises(pairs), patterns.describe_rises(rises), batch.id)
+        self.history.advance(batch.rows, batch, lambda pairs: self._store_rises(pairs, batch))
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
+    def _store_rises(self, pairs: DataFrame, batch: MicroBatch) -> None:
+        rises = pairs.where(patterns.price_rises(self.within))
+        self.matches.replace(patterns.describe_rises(pairs), patterns.describe_rises(rises), batch.id)
+
     def _with_last_trade(self, trades: DataFrame, seeds: DataFrame | None) -> DataFrame:
         return Ordering(trades, ["symbol"], patterns.TRADE_ORDER).with_earlier(trades, self._last_trade, seeds)

@@ -90,10 +90,11 @@ class SurgeDetectionJob(_CameraFeedJob):
         departures = batch.keep(crowding.train_departures(readings))
         self.departures.add(departures, batch.id)
         headcounts = batch.keep(crowding.station_headcounts(self._in_same_windows(departures)))
+        to_score = headcounts.select(*crowding.SCORED_COLUMNS)
         concurrently(
             self.spark,
             lambda: self.headcounts.replace(headcounts, headcounts, batch.id),
-            lambda: self._publish(self.scores.advance(headcounts.drop("agg_window_start"), batch), batch),
+            lambda: self.scores.advance(to_score, batch, lambda scores: self._publish(scores, batch)),
         )
 
     def result(self) -> DataFrame:
