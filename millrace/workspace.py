@@ -60,7 +60,11 @@ class Scratch:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Like `materialize`, for rows that are not needed after the block."""
-        return _written(rows, f"{self._folder}/{unique_name('rows')}", self._spark)
+        return _written(rows, self.path("rows"), self._spark)
+
+    def path(self, purpose: str) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder}/{unique_name(purpose)}"
 
 
 def _written(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
