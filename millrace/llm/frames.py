@@ -1,4 +1,4 @@
-"""Joining narrow side tables to wide documents without moving the documents, where that is safe."""
+"""Side joins that leave the documents in place where that is safe, and samples of bounded size."""
 
 from collections.abc import Mapping
 
@@ -26,3 +26,12 @@ def look_up(rows: DataFrame, side: DataFrame, keys: Mapping[str, Column]) -> tup
     name = unique_name("side")
     packed = broadcast_if_small(side.select(F.struct("*").alias(name)))
     return rows.join(packed, [value.eqNullSafe(F.col(name)[key]) for key, value in keys.items()], "left"), name
+
+
+def hash_sample(rows: DataFrame, hashed: Column, size: int, total: int) -> DataFrame:
+    """At most `size` of about `total` rows: those with the smallest 64-bit hashes.
+
+    A threshold first leaves only a few times that many, so the last step does not grow with the partitions.
+    """
+    share = (4 * size + 20) / max(total, 1)
+    return rows.where(hashed / 2.0**64 + 0.5 <= share).orderBy(hashed).limit(size)

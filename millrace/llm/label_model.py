@@ -1,14 +1,14 @@
 """A generative model of how voters vote, given a class that is mostly unobserved.
 
 Each voter's chance of voting depends on the class and on the vote of at most one other voter, so
-voters that copy each other are not counted twice. These dependencies form the tree of greatest
-conditional mutual information (Friedman, Geiger and Goldszmidt, 1997). Tree and chances are fitted
-together by expectation maximisation.
+voters that copy each other are not counted twice. The chances are fitted by expectation maximisation.
+The voters start out independent, and after each fit the two with the greatest conditional mutual
+information are tied together, for as long as that is significant (Friedman et al., 1997).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -17,7 +17,7 @@ from millrace.llm.learning import sigmoid
 # Before any data, a voter is expected to vote on this share of its own side and of the other side.
 PRIOR_CHANCES = 0.3, 0.01
 PRIOR_ROWS = 2.0
-ITERATIONS = 30
+ITERATIONS = 15
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class LabelModel:
     parents: np.ndarray
     chances: np.ndarray
     accuracies: np.ndarray
-    correlations: np.ndarray
+    correlations: np.ndarray | None = None
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, sides: np.ndarray) -> LabelModel:
@@ -40,11 +40,16 @@ class LabelModel:
 
         `sides` says which voters are expected to support class 1; their majority is the first guess.
         """
-        guess = (votes @ np.where(sides, 1, -1) > 0).astype(float)
-        for _ in range(ITERATIONS):
-            positive = np.where(np.isnan(labels), guess, labels)
-            model = cls._maximise(votes, counts * np.stack([1 - positive, positive]), sides)
-            guess = model.posterior(votes)
+        guess, parents = (votes @ np.where(sides, 1, -1) > 0).astype(float), np.full(len(sides), -1)
+        while parents is not None:
+            for _ in range(ITERATIONS):
+                positive = np.where(np.isnan(labels), guess, labels)
+                weights = counts * np.stack([1 - positive, positive])
+                model = cls._maximise(votes, weights, sides, parents)
+                guess = model.posterior(votes)
+            model = replace(model, correlations=_conditional_information(votes, weights))
+            # By the Bayesian information criterion, a tie's two parameters must gain the log of the rows.
+            parents = _with_strongest_tie(parents, model.correlations, np.log(counts.sum() + 2) / (counts.sum() + 1))
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
@@ -54,17 +59,15 @@ class LabelModel:
         return sigmoid(positive - negative + np.log(self.positive_share / (1 - self.positive_share)))
 
     @classmethod
-    def _maximise(cls, votes: np.ndarray, weights: np.ndarray, sides: np.ndarray) -> LabelModel:
+    def _maximise(cls, votes: np.ndarray, weights: np.ndarray, sides: np.ndarray, parents: np.ndarray) -> LabelModel:
         """The best model for rows whose expected counts in each class are `weights[class, row]`."""
-        correlations = _conditional_information(votes, weights)
-        parents = _strongest_tree(correlations)
         totals, voted = weights.sum(axis=1), weights @ votes
         expected = np.where(np.stack([~sides, sides]), *PRIOR_CHANCES)
         overall = (voted + PRIOR_ROWS * expected) / (totals[:, None] + PRIOR_ROWS)
         led = _parent_votes(votes, parents)
         chances = [(weights @ (votes & rows) + PRIOR_ROWS * overall) / (weights @ rows + PRIOR_ROWS) for rows in (~led, led)]
         accuracies = (np.where(sides, voted[1], voted[0]) + 0.5) / (voted.sum(axis=0) + 1)
-        return cls((totals[1] + 0.1) / (totals.sum() + 1), parents, np.stack(chances, axis=1), accuracies, correlations)
+        return cls((totals[1] + 0.1) / (totals.sum() + 1), parents, np.stack(chances, axis=1), accuracies)
 
 
 def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
@@ -82,11 +85,18 @@ def _conditional_information(votes: np.ndarray, weights: np.ndarray) -> np.ndarr
     return information / (weights.sum() + tiny)
 
 
-def _strongest_tree(strengths: np.ndarray) -> np.ndarray:
-    """Each node's parent in a maximum spanning tree that is rooted at the first."""
-    parents, joined = np.full(len(strengths), -1), np.arange(len(strengths)) == 0
-    while not joined.all():
-        crossing = np.where(np.outer(joined, ~joined), strengths, -np.inf)
-        parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], joined[child] = parent, True
-    return parents
+def _with_strongest_tie(parents: np.ndarray, strengths: np.ndarray, least: float) -> np.ndarray | None:
+    """A forest with its strongest missing edge that closes no cycle, or None if that is weaker than `least`."""
+
+    def ancestry(voter: int) -> list[int]:
+        return [voter] if parents[voter] < 0 else [voter, *ancestry(parents[voter])]
+
+    roots = np.array([ancestry(voter)[-1] for voter in range(len(parents))])
+    crossing = np.where(roots[:, None] != roots, strengths, 0)
+    if crossing.max() < least:
+        return None
+    parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
+    # The child becomes the root of its tree before that is hung below the parent.
+    tied, path = parents.copy(), ancestry(child)
+    tied[path] = [parent, *path[:-1]]
+    return tied

@@ -9,6 +9,7 @@ A score depends on the text alone.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -19,17 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import lists, map_texts, offsets_of
-from millrace.llm.frames import broadcast_if_small
+from millrace.llm.frames import broadcast_if_small, hash_sample, look_up
 from millrace.llm.hashing import shingle_sets
 from millrace.llm.label_model import LabelModel
 from millrace.llm.learning import Adam, sigmoid
 from millrace.llm.voters import GENERAL_VOTERS, Voter, cast_votes, split_words, word_hits
+from millrace.operators.keyed import join_by_key
 from millrace.workspace import Scratch
 
 THRESHOLD = 0.7
 # The table of vote patterns is fitted in one process and has at most 2 ** voters rows for each label.
 MAX_VOTERS = 20
-FAMILY_SHINGLE_WORDS = 5
+FAMILY_SHINGLES, FAMILY_SHINGLE_WORDS = 4, 5
 DESCENT_STEPS = 400
 
 
@@ -37,16 +39,21 @@ DESCENT_STEPS = 400
 class Supervision:
     """How a model is trained.
 
-    A word joins one of the `lexicons` if `lexicon_precision` of its labelled documents are toxic, and
-    that is `evidence` nats likelier than chance. The lexicons and the classifier each have at most
-    `max_words` words. The classifier alone is fitted on a sample, of at most `max_training_rows`
-    distinct texts and half of them from each side; lexicons and label model count every document.
+    A word joins one of the `lexicons` if `lexicon_precision` of its labelled documents are toxic. Its
+    evidence, the log-likelihood ratio against chance, must also exceed the log of the number of
+    documents by `lexicon_evidence`, since more documents bring more words that could be lucky. The
+    classifier can weigh weak words, so it takes those down to `feature_evidence`. Each has at most
+    `max_words` words.
+
+    The classifier alone is fitted on a sample, of at most `max_training_rows` distinct texts and half
+    of them from each side. The lexicons and the label model count every document.
     """
 
     voters: Sequence[Voter] = GENERAL_VOTERS
     lexicons: int = 5
     lexicon_precision: float = 0.8
-    evidence: float = 16.0
+    lexicon_evidence: float = 2.0
+    feature_evidence: float = -2.0
     max_words: int = 20_000
     max_training_rows: int = 20_000
     ridge: float = 0.02
@@ -78,15 +85,16 @@ class ToxicityModel:
         labels = labels.select("doc_id", (F.col("toxic").cast("double") > 0).alias("toxic")).dropna()
         with Scratch(spark) as scratch:
             labels = broadcast_if_small(scratch.keep(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))))
-            voters = (*plan.voters, *_learnt_voters(texts.join(labels, "doc_id"), plan))
+            voters = (*plan.voters, *_learnt_voters(texts.join(labels, "doc_id"), plan, scratch))
             ballots = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), _ballot(voters).alias("ballot"))
             ballots = scratch.keep(ballots.join(labels, "doc_id", "left"))
             label_model, toxic_ballots = _fit_label_model(ballots, voters)
 
-            sample = _training_sample(ballots, label_model, toxic_ballots, plan.max_training_rows)
+            sample = _training_sample(ballots, label_model, toxic_ballots, plan.max_training_rows // 2)
             examples = texts.join(F.broadcast(spark.createDataFrame(sample)), F.xxhash64("text") == F.col("text_hash"))
             examples = scratch.keep(examples.select("text", "target", "weight").distinct())
-            words = _telling_words(examples.withColumn("toxic", F.col("target") >= 0.5), 0.0, plan)
+            judged = examples.withColumns({"toxic": F.col("target") >= 0.5, "share": F.lit(1.0)})
+            words = _telling_words(judged, 0.0, plan.feature_evidence, plan)
             model = cls(voters, label_model, words, np.zeros(len(voters) + len(words) + 1))
             features = map_texts("text", model.features, "array<long>").alias("features")
             table = examples.select(features, "target", "weight").toArrow()
@@ -122,43 +130,44 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score("text") < threshold)
 
 
-def _learnt_voters(labelled: DataFrame, plan: Supervision) -> list[Voter]:
-    words = _telling_words(labelled, plan.lexicon_precision, plan)
+def _learnt_voters(labelled: DataFrame, plan: Supervision, scratch: Scratch) -> list[Voter]:
+    """Lexicons of telling words. Copies of one toxic text share one vote, or all its words would look telling."""
+    families = scratch.keep(_family_sizes(labelled.where("toxic"), scratch))
+    examples, family = look_up(labelled, families, {"doc_id": F.col("doc_id")})
+    examples = examples.withColumn("share", 1 / F.coalesce(F.col(family)["size"], F.lit(1)))
+    words = _telling_words(examples, plan.lexicon_precision, plan.lexicon_evidence, plan)
     return [Voter(f"learnt {first}", words[first :: plan.lexicons]) for first in range(min(plan.lexicons, len(words)))]
 
 
-def _telling_words(examples: DataFrame, min_precision: float, plan: Supervision) -> list[str]:
-    """The words of `(text, toxic)` rows that are too often in toxic ones for chance, the surest first.
+def _family_sizes(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """`(doc_id, size)` for texts with copies or near copies: how many texts usually share their smallest shingles."""
 
-    Copies and near copies of one toxic text would make all its words look telling. So texts are put
-    in families by their smallest shingle, and a word counts for its effective number of families.
-    """
-    rows, toxic_rows = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    if toxic_rows in (0, rows):
+    def smallest(chunk: pa.Array) -> pa.Array:
+        return pc.list_slice(lists(*shingle_sets(chunk, FAMILY_SHINGLE_WORDS)), 0, FAMILY_SHINGLES)
+
+    keys = scratch.keep(texts.select("doc_id", map_texts("text", smallest, "array<long>").alias("keys")))
+    keys = keys.select("doc_id", F.explode("keys").alias("key"))
+    sizes = join_by_key(keys, keys.groupBy("key").count(), ["key"]).groupBy("doc_id").agg(F.median("count").alias("size"))
+    return sizes.where(F.col("size") > 1)
+
+
+def _telling_words(examples: DataFrame, min_precision: float, min_evidence: float, plan: Supervision) -> list[str]:
+    """The words of `(text, toxic, share)` rows that are too often in toxic ones for chance, the surest first."""
+    rows, toxic_rows = examples.agg(F.sum("share"), F.sum(F.when(F.col("toxic"), F.col("share")))).first()
+    if not toxic_rows or toxic_rows == rows:
         return []
-    parsed = map_texts("text", _words_and_family, "words array<string>, family long")
-    words = examples.select("toxic", parsed.alias("parsed")).select(
-        F.explode(F.array_distinct("parsed.words")).alias("word"),
-        F.when(F.col("toxic"), F.col("parsed.family")).alias("family"),
-    )
-    in_family = F.when(F.col("family").isNotNull(), F.col("count").cast("double"))
-    counts = words.where(F.col("word") != "").groupBy("word", "family").count().groupBy("word").agg(
-        (F.sum(in_family) ** 2 / F.sum(in_family**2)).alias("hits"),
-        (F.sum("count") - F.sum(in_family)).alias("misses"),
+    parsed = examples.select("toxic", "share", map_texts("text", split_words, "array<string>").alias("words"))
+    words = parsed.select("toxic", "share", F.explode(F.array_distinct("words")).alias("word")).where(F.col("word") != "")
+    counts = words.groupBy("word").agg(
+        F.round(F.sum(F.when(F.col("toxic"), F.col("share"))), 6).alias("hits"), F.count_if(~F.col("toxic")).alias("misses")
     )
     hits, misses, chance = F.col("hits"), F.col("misses"), toxic_rows / rows
     precision = hits / (hits + misses + 0.5)
     evidence = hits * F.log(precision / chance) + misses * F.log((1 - precision) / (1 - chance))
-    telling = counts.where((precision > max(chance, min_precision)) & (evidence >= plan.evidence))
+    telling = counts.where((precision > max(chance, min_precision)) & (evidence >= math.log(rows) + min_evidence))
     return [word for (word,) in telling.orderBy(evidence.desc(), "word").limit(plan.max_words).select("word").collect()]
 
 
-def _words_and_family(texts: pa.Array) -> pa.Array:
-    shingles, offsets = shingle_sets(texts, FAMILY_SHINGLE_WORDS)
-    families = np.where(np.diff(offsets) > 0, np.append(shingles, 0)[offsets[:-1]], 0)
-    return pa.StructArray.from_arrays([split_words(texts), families], ["words", "family"])
-
-
 def _ballot(voters: Sequence[Voter]) -> Column:
     """A text's votes as the bits of one number."""
 
@@ -182,21 +191,22 @@ def _fit_label_model(ballots: DataFrame, voters: Sequence[Voter]) -> tuple[Label
 
 
 def _training_sample(ballots: DataFrame, model: LabelModel, toxic_ballots: np.ndarray, size: int) -> pa.Table:
-    """`(text_hash, target, weight)` for the texts with the smallest hashes on each side.
+    """`(text_hash, target, weight)` for at most `size` distinct texts of each side.
 
     The target is the posterior label, and the weight undoes the sides' different sampling rates.
     """
-    suspect = F.broadcast(ballots.sparkSession.createDataFrame(pa.table({"ballot": toxic_ballots})))
+    suspect = ballots.sparkSession.createDataFrame(pa.table({"ballot": toxic_ballots})).withColumn("side", F.lit(1))
     texts = ballots.groupBy("text_hash", "ballot").agg(F.max("toxic").alias("toxic"))
-    sides, rates = [], []
-    for how in ("left_semi", "left_anti"):
-        side = texts.join(suspect, "ballot", how).orderBy("text_hash").limit(size // 2).toArrow()
-        sides.append(side)
-        # Hashes are uniform, so the largest one taken tells which share of the side was.
-        rates.append(side["text_hash"][-1].as_py() / 2**64 + 0.5 if len(side) == size // 2 else 1.0)
-    table = pa.concat_tables(sides)
+    texts = texts.join(F.broadcast(suspect), "ballot", "left").fillna({"side": 0})
+    totals = np.array(texts.agg(*(F.count_if(F.col("side") == side) for side in (0, 1))).first())
+    sides = [
+        hash_sample(texts.where(F.col("side") == side), F.col("text_hash"), size, int(total)).toArrow()
+        for side, total in enumerate(totals)
+    ]
+    table, taken = pa.concat_tables(sides), np.array([len(side) for side in sides])
     votes, labels = _votes_and_labels(table, len(model.parents))
-    weights = np.repeat(max(rates) / np.array(rates), [len(side) for side in sides])
+    rates = (taken + 1) / (totals + 1)
+    weights = np.repeat(rates.max() / rates, taken)
     targets = np.where(np.isnan(labels), model.posterior(votes), labels)
     return pa.table({"text_hash": table["text_hash"], "target": targets, "weight": weights})
 
