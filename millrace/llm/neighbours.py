@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import lists, offsets_of, ship_library
+from millrace.llm.frames import hash_sample
 from millrace.operators.keyed import top_by_key
 from millrace.workspace import materialize
 
@@ -119,7 +120,7 @@ class PermutationIndex:
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
         length, rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = _usable(vectors).where(F.size("embedding") == length)
-        drawn = usable.orderBy(F.xxhash64("vec_id", "embedding")).limit(settings.sample_rows).toArrow()
+        drawn = hash_sample(usable, F.xxhash64("vec_id", "embedding"), settings.sample_rows, rows).toArrow()
         sample = _matrix(drawn["embedding"]) if rows else np.ones((1, 1))
         sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
         pivots = Pivots.choose(sample, settings.pivots)

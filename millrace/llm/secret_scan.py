@@ -15,6 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from millrace.llm.frames import hash_sample
 from millrace.llm.spans import matches
 from millrace.workspace import Scratch
 
@@ -62,10 +63,10 @@ class SecretForest:
         a label are ignored. Without any, the forest removes nothing.
         """
         labelled = findings.select("value", "before", "after", "path", F.col("is_secret").cast("double").alias("label"))
-        labelled = labelled.dropna(subset=["value", "label"]).distinct()
-        chosen = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_training_rows)
         names = list(_features(dictionary))
         with Scratch(findings.sparkSession) as scratch:
+            labelled = scratch.keep(labelled.dropna(subset=["value", "label"]).distinct())
+            chosen = hash_sample(labelled, F.xxhash64(*labelled.columns), max_training_rows, labelled.count())
             sample = scratch.keep(_described(chosen, dictionary))
             if sample.isEmpty():
                 return cls(["1D"], dictionary)
