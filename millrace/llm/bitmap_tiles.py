@@ -5,27 +5,69 @@ one of the sets has, so the number of such bits bounds their overlap from above
 and Melo, Bitmap Filter, 2020). Only pairs that pass this bound have their arrays intersected.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
-BITS_PER_SHINGLE = 4
+from millrace.llm.batches import offsets_of
+
+BITS_PER_SHINGLE = 3
+
 
+def signatures(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each set's bitmap. Widths are powers of two, so a wide one can be folded to any narrower one."""
+    sizes = np.diff(offsets)
+    widths = 1 << np.ceil(np.log2(np.maximum(BITS_PER_SHINGLE * sizes, 64))).astype(np.int64)
+    firsts = offsets_of(widths)
+    bits = np.zeros(firsts[-1], bool)
+    bits[np.repeat(firsts[:-1], sizes) + (shingles & np.repeat(widths - 1, sizes))] = True
+    packed = np.packbits(bits).tobytes()
+    return pa.array([packed[first:last] for first, last in pairwise((firsts // 8).tolist())], pa.binary())
 
-class Tile:
-    """Documents of similar size. Those that `probes` marks are compared with those that `is_probed` marks."""
 
-    COLUMNS = ("doc_id", "label", "probes", "is_probed", "shingles")
+class SignatureTile:
+    """Documents of similar size, as far as their `size` and `bitmap` tell about them."""
+
+    def __init__(self, table: pa.Table, percent: int) -> None:
+        self._percent = percent
+        self._sizes = table["size"].to_numpy()
+        bitmaps = [np.frombuffer(bitmap, np.uint64) for bitmap in table["bitmap"].to_pylist()]
+        width = min(map(len, bitmaps))
+        self._bitmaps = np.array([np.bitwise_or.reduce(bitmap.reshape(-1, width)) for bitmap in bitmaps])
+
+    def candidates(self, probe: int, among: np.ndarray) -> np.ndarray:
+        """Those of the marked documents that the sizes and then the bitmaps allow to link to a probe."""
+        others, size = np.flatnonzero(among), self._sizes[probe]
+        others = others[self._links(probe, others, np.minimum(size, self._sizes[others]))]
+        differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[probe]).sum(axis=1, dtype=np.int64)
+        return others[self._links(probe, others, (size + self._sizes[others] - differing) // 2)]
+
+    def has_candidate(self) -> np.ndarray:
+        """Marks the documents that may link to any other."""
+        places, marked = np.arange(len(self._sizes)), np.zeros(len(self._sizes), bool)
+        for probe in places[:-1]:
+            found = self.candidates(probe, (places > probe) & ~(marked & marked[probe]))
+            marked[found] = True
+            marked[probe] |= len(found) > 0
+        return marked
+
+    def _links(self, probe: int, others: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
+        return 100 * overlaps >= self._percent * (self._sizes[probe] + self._sizes[others] - overlaps)
+
+
+class Tile(SignatureTile):
+    """A tile with the sorted sets themselves. Documents that `probes` marks are compared with those of `is_probed`."""
+
+    COLUMNS = ("doc_id", "label", "probes", "is_probed", "size", "bitmap", "shingles")
     LINKS = "a long, b long"
     PAIRS = "a long, b long, similarity double"
 
     def __init__(self, table: pa.Table, percent: int) -> None:
-        sets = table["shingles"].combine_chunks()
-        self._percent = percent
+        super().__init__(table, percent)
         self._ids, self._labels = table["doc_id"].to_numpy(), table["label"].to_numpy()
         self._probes, self._is_probed = np.flatnonzero(table["probes"].to_numpy()), table["is_probed"].to_numpy()
-        self._shingles, self._offsets = sets.values.to_numpy(), sets.offsets.to_numpy().astype(np.int64)
-        self._sizes = np.diff(self._offsets)
-        self._bitmaps = self._signatures()
+        self._sets = np.split(table["shingles"].combine_chunks().flatten().to_numpy(), np.cumsum(self._sizes))
 
     def connect(self) -> pa.Table:
         """Links from labels to the smallest label that the tile connects them with. Equal labels are not compared."""
@@ -53,26 +95,6 @@ class Tile:
                     found.append({"a": self._ids[probe], "b": self._ids[other], "similarity": overlap / union})
         return pa.Table.from_pylist(found, pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()}))
 
-    def candidates(self, probe: int, among: np.ndarray) -> np.ndarray:
-        """Those of the marked documents that the sizes and then the bitmaps allow to link to a probe."""
-        others, size = np.flatnonzero(among), self._sizes[probe]
-        others = others[self._links(probe, others, np.minimum(size, self._sizes[others]))]
-        differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[probe]).sum(axis=1, dtype=np.int64)
-        return others[self._links(probe, others, (size + self._sizes[others] - differing) // 2)]
-
-    def _links(self, probe: int, others: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
-        return 100 * overlaps >= self._percent * (self._sizes[probe] + self._sizes[others] - overlaps)
-
     def _overlap(self, probe: int, other: int) -> int:
-        own, theirs = self._set(probe), self._set(other)
+        own, theirs = self._sets[probe], self._sets[other]
         return np.count_nonzero(theirs.take(np.searchsorted(theirs, own), mode="clip") == own)
-
-    def _set(self, member: int) -> np.ndarray:
-        return self._shingles[self._offsets[member] : self._offsets[member + 1]]
-
-    def _signatures(self) -> np.ndarray:
-        width = max(64, 1 << int(BITS_PER_SHINGLE * self._sizes.max() - 1).bit_length())
-        bits = np.zeros((len(self._sizes), width), bool)
-        shingles = self._shingles[self._offsets[0] : self._offsets[-1]]
-        bits[np.repeat(np.arange(len(self._sizes)), self._sizes), shingles & (width - 1)] = True
-        return np.packbits(bits, axis=1).view(np.uint64)

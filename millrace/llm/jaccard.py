@@ -4,7 +4,8 @@
 2. Similar sets share a shingle among their rarest ones (Chaudhuri et al., 2006). Each such shingle
    sends its documents to one block, named after the smallest of their ids.
 3. A block is cut into size bands, and a band into tiles of bounded memory.
-4. In a tile, bitmap signatures rule out most pairs, and sorted arrays are intersected for the rest.
+4. A tile first gets only bitmap signatures. Documents that these leave with a possible partner come
+   again with their sorted arrays, which are intersected for the pairs that the bitmaps allow.
 
 Steps 2 to 4 only skip pairs that cannot reach the threshold, so no link is lost and nothing is
 capped. Shingles are compared by 64-bit hashes.
@@ -14,7 +15,7 @@ import hashlib
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import lists, map_texts, offsets_of
-from millrace.llm.bitmap_tiles import Tile
+from millrace.llm.bitmap_tiles import SignatureTile, Tile, signatures
 from millrace.llm.frames import broadcast_if_small, look_up
 from millrace.llm.hashing import shingle_sets
 from millrace.operators.graphs import connected_components
@@ -33,7 +34,7 @@ BAND = ["block", "band"]
 # A shingle that this many documents of one chunk share is counted as common.
 COMMON_IN_CHUNK = 3
 PROFILE_CHUNK_BYTES = 4 << 20
-PROFILE = "size long, digest binary, common array<struct<shingle: long, count: long>>"
+PROFILE = "size long, digest binary, bitmap binary, common array<struct<shingle: long, count: long>>"
 # Prefixes are longer than needed by 3 shingles and one in 32, and linked documents share that many.
 EXTRA_SHINGLES, EXTRA_ONE_IN = 3, 32
 # What a document weighs in a tile besides its shingles, which bounds a tile's number of documents.
@@ -103,11 +104,11 @@ class JaccardJoin:
         originals = filled.groupBy("digest").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
         copies = join_by_key(filled, originals.where(F.col("original") < F.col("last")), ["digest"])
         copies = scratch.keep(copies.where(F.col("doc_id") > F.col("original")).select("doc_id", "digest", "original"))
-        blocks = scratch.keep(self._blocks(self._prefixes(docs, filled, copies)))
-        return sets, copies, scratch.keep(self._bands(blocks))
+        blocks = scratch.keep(self._blocks(self._prefixes(docs, self._commonest(filled, scratch), copies)))
+        return sets, copies, scratch.keep(self._screened(self._bands(blocks), filled))
 
     def _profile(self, texts: pa.Array) -> pa.Array:
-        """Each set's size and digest. The chunk's common shingles are listed with the first text that has them."""
+        """Each set's size, digest and bitmap. A chunk's common shingles are listed with the first text that has them."""
         shingles, offsets = shingle_sets(texts, self.width)
         ordered, skip = np.sort(shingles), COMMON_IN_CHUNK - 1
         common, surplus = np.unique(ordered[skip:][ordered[skip:] == ordered[:-skip]], return_counts=True)
@@ -115,14 +116,22 @@ class JaccardJoin:
         holders = np.flatnonzero(found >= 0)
         firsts = np.sort(holders[np.unique(found[holders], return_index=True)[1]])
         listed = pa.StructArray.from_arrays([shingles[firsts], surplus[found[firsts]] + skip], ["shingle", "count"])
-        fields = [np.diff(offsets), _digests(shingles, offsets), lists(listed, np.searchsorted(firsts, offsets))]
-        return pa.StructArray.from_arrays(fields, ["size", "digest", "common"])
+        fields = [np.diff(offsets), _digests(shingles, offsets), signatures(shingles, offsets)]
+        fields.append(lists(listed, np.searchsorted(firsts, offsets)))
+        return pa.StructArray.from_arrays(fields, ["size", "digest", "bitmap", "common"])
 
-    def _prefixes(self, docs: DataFrame, sets: DataFrame, copies: DataFrame) -> DataFrame:
-        """The rarest shingles of every distinct set: `rare` hashes, then the blocks of any common shingles."""
+    def _commonest(self, sets: DataFrame, scratch: Scratch) -> pa.Table:
+        """`(shingle, count, block)`, sorted by shingle, for as many powers of two of the count as fit the list."""
         counted = sets.select("doc_id", F.inline("common")).groupBy("shingle")
-        counted = counted.agg(F.sum("count").alias("count"), F.min("doc_id").alias("block"))
-        table = counted.orderBy(F.desc("count"), "shingle").limit(self.common_shingles).toArrow().sort_by("shingle")
+        counted = scratch.keep(counted.agg(F.sum("count").alias("count"), F.min("doc_id").alias("block")))
+        power = F.floor(F.log2("count"))
+        histogram = sorted(counted.groupBy(power).agg(F.count("*")).collect(), reverse=True)
+        totals = accumulate(shingles for _, shingles in histogram)
+        fitting = [row[0] for row, total in zip(histogram, totals) if total <= self.common_shingles]
+        return counted.where(power.isin(fitting)).toArrow().sort_by("shingle")
+
+    def _prefixes(self, docs: DataFrame, table: pa.Table, copies: DataFrame) -> DataFrame:
+        """The rarest shingles of every distinct set: `rare` hashes, then the blocks of any that are in `table`."""
         shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in table.columns])
 
         def prefixes(texts: pa.Array) -> pa.Array:
@@ -147,7 +156,7 @@ class JaccardJoin:
         return rows.select("doc_id", "prefix.*").join(broadcast_if_small(copies), ["doc_id", "digest"], "left_anti")
 
     def _blocks(self, prefixes: DataFrame) -> DataFrame:
-        """`(block, doc_id, size, reach)`, where `reach` is the largest set that the document can link to there."""
+        """`(block, doc_id, size, reach)`, where `reach` is the largest set that the document can link to."""
         size, position = F.col("size"), F.col("position")
         postings = prefixes.select("doc_id", "size", "rare", F.posexplode("keys").alias("position", "key"))
         # A common shingle already names its block, so its documents are kept apart and never fill a task.
@@ -158,12 +167,15 @@ class JaccardJoin:
         shared = ends.select("doc_id", "size", "position", block.alias("block")).where(F.col("block").isNotNull())
 
         entries = shared.groupBy("doc_id", "size", "block").agg(F.min(position).alias("position"), F.count("*").alias("n"))
-        entries = entries.withColumn("n", F.sum("n").over(Window.partitionBy("doc_id", "size")))
-        least = self._smallest_partner()
-        enough = F.col("n") >= F.least(least, EXTRA_SHINGLES + F.floor(least / EXTRA_ONE_IN))
+        own, least = Window.partitionBy("doc_id", "size"), self._smallest_partner()
+        sure_to_share = F.least(least, EXTRA_SHINGLES + F.floor(least / EXTRA_ONE_IN))
+        # Two linked documents still meet if each gives up fewer than half of these, so chance blocks can go.
+        is_needed = 2 * F.sum("n").over(own.orderBy("n", "block")) >= sure_to_share
+        may_link = F.sum("n").over(own) >= sure_to_share
         # No shingle before the first shared one can be in the overlap.
-        reach = F.floor((size - position) * (100 + self.percent) / self.percent) - size
-        return entries.where(enough & (reach >= least)).select("block", "doc_id", "size", reach.alias("reach"))
+        reach = F.floor((size - F.min(position).over(own)) * (100 + self.percent) / self.percent) - size
+        entries = entries.withColumns({"reach": reach, "stays": is_needed & may_link})
+        return entries.where(F.col("stays") & (F.col("reach") >= least)).select("block", "doc_id", "size", "reach")
 
     def _bands(self, blocks: DataFrame) -> DataFrame:
         """`(block, band, doc_id, size, cells)`. Linked sizes are a band apart at most, so each also visits the band below."""
@@ -180,6 +192,17 @@ class JaccardJoin:
         has_partner = (F.col("reach") >= F.col("smallest")) & (self._smallest_partner() <= F.col("largest_at_home"))
         return members.where(has_partner).select(*BAND, "doc_id", "size", "cells")
 
+    def _screened(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """Drop the members whose bitmap rules out their whole band. A band of several cells keeps all of them."""
+
+        def screen(table: pa.Table) -> pa.Table:
+            is_whole = table["cells"][0].as_py() == 1
+            kept = table.filter(SignatureTile(table, self.percent).has_candidate()) if is_whole else table
+            return kept.select([*BAND, "doc_id", "size", "cells"])
+
+        signed = members.join(sets.select("doc_id", "size", "bitmap"), ["doc_id", "size"])
+        return signed.withColumn("tile", _cell("cells", 0)).groupBy(*BAND, "tile").applyInArrow(screen, members.schema)
+
     def _links_within_cells(self, docs: DataFrame, members: DataFrame) -> DataFrame:
         """Compare within each cell. A member of a split band enters two cells, which ties a family's cells together."""
         cell = F.explode(F.array_distinct(F.array(_cell("cells", 0), _cell("cells", 1))))
@@ -209,8 +232,13 @@ class JaccardJoin:
         return self._with_shingles(docs, members).select("*", F.inline(entries)).withColumn("is_probed", ~F.col("probes"))
 
     def _with_shingles(self, docs: DataFrame, members: DataFrame) -> DataFrame:
-        shingles = map_texts("text", lambda texts: lists(*shingle_sets(texts, self.width)), "array<long>")
-        return _texts(docs).join(broadcast_if_small(members), "doc_id").withColumn("shingles", shingles).drop("text")
+        def sets(texts: pa.Array) -> pa.Array:
+            shingles, offsets = shingle_sets(texts, self.width)
+            return pa.StructArray.from_arrays([signatures(shingles, offsets), lists(shingles, offsets)], ["bitmap", "shingles"])
+
+        texts = _texts(docs).join(broadcast_if_small(members), "doc_id")
+        rows = texts.withColumn("set", map_texts("text", sets, "bitmap binary, shingles array<long>"))
+        return rows.select(*members.columns, "set.*").where(F.size("shingles") == F.col("size"))
 
     def _run(self, entries: DataFrame, work: Callable[[Tile], pa.Table], returns: str) -> DataFrame:
         def run(table: pa.Table) -> pa.Table:
