@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ISO_INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
-# The first and last day of the years 1 to 9999, counted from 1970-01-01.
-FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 SECONDS_PER_DAY = 86_400
 
 
@@ -80,5 +78,5 @@ def parse_instant(text: Column) -> Column:
 
 
 def from_epoch_days(days: Column) -> Column:
-    """Days since 1970-01-01 as a date; null outside the years 1 to 9999."""
-    return F.date_from_unix_date(F.when(days.between(FIRST_DAY, LAST_DAY), days).cast("int"))
+    """Days since 1970-01-01 as a date; null only beyond the 32 bits that a date has."""
+    return F.date_from_unix_date(days.try_cast("int"))

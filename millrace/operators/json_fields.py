@@ -10,18 +10,19 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import FIRST_DAY, LAST_DAY, SECONDS_PER_DAY
-
-# The text is parsed as a list of one value followed by this field, which fails if anything trails the value.
+# The text is parsed as the first element of a list, and an object with this field as the second. Text that
+# closes the list itself loses that object, and cannot forge it, because its own names get a leading space.
 END_MARK = "end_of_document"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
+ONE_STRING = r'\A[ \t\r\n]*+"(?:[^"\\]++|\\.)*+"[ \t\r\n]*+\z'
+# The most milliseconds that a timestamp, which counts microseconds in 64 bits, can hold.
+MAX_MILLIS = (2**63 - 1) // 1000
 
-_IN_CALENDAR = f"BETWEEN {FIRST_DAY} AND {LAST_DAY}"
 # For the SQL types that the parser does not deliver as they are: the type to parse, and the step after it.
 CONVERSIONS = {
     "string": ("string", "if(startswith({0}, ' '), substr({0}, 2), NULL)"),
-    "date": ("int", f"if({{0}} {_IN_CALENDAR}, date_from_unix_date({{0}}), NULL)"),
-    "timestamp": ("bigint", f"if(floor({{0}} / {SECONDS_PER_DAY}e3) {_IN_CALENDAR}, timestamp_millis({{0}}), NULL)"),
+    "date": ("int", "date_from_unix_date({0})"),
+    "timestamp": ("bigint", f"if({{0}} BETWEEN -{MAX_MILLIS} AND {MAX_MILLIS}, timestamp_millis({{0}}), NULL)"),
 }
 
 
@@ -33,7 +34,7 @@ def with_json_fields(rows: DataFrame, text: Column, fields: Mapping[str, tuple[s
     """
     if len({path for path, _ in fields.values()}) < len(fields):
         raise ValueError("a path can be read into only one column")
-    leaves, columns = [], []
+    leaves, columns = [([END_MARK], "boolean")], []
     for name, (path, sql_type) in fields.items():
         parsed_type, conversion = CONVERSIONS.get(sql_type, (sql_type, "{0}"))
         marked_path = [f"` {part}`" for part in path.split(".")]
@@ -43,7 +44,7 @@ def with_json_fields(rows: DataFrame, text: Column, fields: Mapping[str, tuple[s
 
     # A mistyped value also marks a document as unread. Parsing those few again, without asking
     # for any field, tells them apart from broken ones.
-    reparsed = F.from_json("_parsed.unread", _envelope("struct<nothing: string>"), STRICT_JSON)
+    reparsed = F.from_json("_parsed.unread", _envelope(f"struct<{END_MARK}: boolean>"), STRICT_JSON)
     well_formed = f"if(_parsed.unread IS NULL, {_is_whole('_parsed')}, {_is_whole('_reparsed')})"
     # One-row generators stop the optimizer from copying the parse into every later filter.
     return (
@@ -58,12 +59,34 @@ def with_unquoted(rows: DataFrame, column: str) -> DataFrame:
     """Replace text that is a JSON string by its content, or by null if it is broken. Other text stays."""
     text = F.col(column)
     is_quoted = F.ltrim(text, F.lit(" \t\r\n")).startswith('"')
-    content = F.expr(f"if({_is_whole('_quoted')}, get(_quoted.documents, 0), NULL)")
-    return (
-        rows.withColumn("_quoted", F.when(is_quoted, _parse(text, "string")))
-        .withColumn(column, F.when(F.col("_quoted").isNull(), text).otherwise(content))
-        .drop("_quoted")
-    )
+    content = F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>"), 0)
+    return rows.withColumn(column, F.when(~is_quoted, text).when(text.rlike(ONE_STRING), content))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one well-formed JSON object."""
+    parsed = F.array(_parse(_mark_strings(text), f"struct<{END_MARK}: boolean>"))
+    whole = F.array(F.struct(F.lit(None).cast("boolean").alias(END_MARK)), F.struct(F.lit(True).alias(END_MARK)))
+    return F.exists(parsed, lambda envelope: envelope["unread"].isNull() & envelope["documents"].eqNullSafe(whole))
+
+
+def differing_fields(left: Column, right: Column) -> Column:
+    """The sorted names of the top-level fields in which two well-formed objects differ.
+
+    Text compares with its escapes resolved, numbers by value, and an absent field equals null.
+    """
+
+    def same(one: Column, other: Column) -> Column:
+        is_text = one.startswith(" ") | other.startswith(" ")
+        as_numbers = one.try_cast("double") == other.try_cast("double")
+        in_all_digits = one.try_cast("decimal(38,18)").eqNullSafe(other.try_cast("decimal(38,18)"))
+        as_values = F.to_json(F.try_parse_json(one)) == F.to_json(F.try_parse_json(other))
+        return one.eqNullSafe(other) | (~is_text & F.coalesce(as_numbers & in_all_digits, as_values)).eqNullSafe(True)
+
+    fields = (F.from_json(_mark_strings(side), "map<string, string>") for side in (left, right))
+    verdicts = F.map_zip_with(*fields, lambda name, one, other: same(one, other))
+    marked_names = F.map_keys(F.map_filter(verdicts, lambda name, is_same: ~is_same))
+    return F.sort_array(F.transform(marked_names, lambda name: F.substr(name, F.lit(2))))
 
 
 def _mark_strings(text: Column) -> Column:
@@ -78,18 +101,18 @@ def _mark_strings(text: Column) -> Column:
 
 
 def _parse(text: Column, document_type: str) -> Column:
-    enveloped = F.concat(F.lit('{"documents":['), text, F.lit(f'],"{END_MARK}":true}}'))
+    enveloped = F.concat(F.lit('{"documents":['), text, F.lit(f',{{"{END_MARK}":true}}]}}'))
     return F.from_json(enveloped, _envelope(document_type), STRICT_JSON)
 
 
 def _envelope(document_type: str) -> str:
-    return f"documents array<{document_type}>, {END_MARK} boolean, unread string"
+    return f"documents array<{document_type}>, unread string"
 
 
 def _is_whole(envelope: str) -> str:
     return (
-        f"{envelope}.unread IS NULL AND {envelope}.{END_MARK} IS NOT NULL "
-        f"AND get({envelope}.documents, 0) IS NOT NULL AND array_size({envelope}.documents) = 1"
+        f"{envelope}.unread IS NULL AND get({envelope}.documents, 1).{END_MARK} IS NOT NULL "
+        f"AND get({envelope}.documents, 0) IS NOT NULL AND array_size({envelope}.documents) = 2"
     )
 
 

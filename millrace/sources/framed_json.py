@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.records import as_json
-from millrace.operators.json_fields import with_json_fields
+from millrace.operators.json_fields import STRICT_JSON, is_json_object, with_json_fields
 from millrace.operators.validation import failed_rules, passes
 
 MARKER = b"\x00"
@@ -36,6 +36,14 @@ def unframe(payload: Column, schema: StructType | str) -> Column:
     return F.from_json(body(payload).cast("string"), schema)
 
 
+def try_unframe(payload: Column, schema: StructType) -> Column:
+    """Like `unframe`, but null unless the body is one well-formed UTF-8 JSON object whose fields fit the schema."""
+    text = F.try_validate_utf8(body(payload).cast("string"))
+    parsed = F.array(F.from_json(text, f"{schema.toDDL()}, unread string", STRICT_JSON))
+    fitting = F.transform(parsed, lambda value: F.when(value["unread"].isNull(), value.dropFields("unread")))
+    return F.when(is_json_object(text), fitting[0])
+
+
 def check_messages(messages: DataFrame, required: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Decode each `payload` into the `required` columns, given as `name: (dotted path, SQL type)`.
 

@@ -8,13 +8,17 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators.json_fields import with_json_fields, with_unquoted
+from millrace.operators.json_fields import differing_fields, is_json_object, with_json_fields, with_unquoted
 from tests.support.tables import at, frame, tuples
 
+# Endings that close the list into which a text is set for parsing.
+ESCAPES = ['],"x":[1', '],"documents":[{}', ',{"end_of_document":true}],"x":[1', ',{"end_of_document":true}]}', "]}"]
+
 
 def extracted(spark, texts, fields, unquote=False):
     rows = frame(spark, "place int, text string", enumerate(texts))
     parsed = with_json_fields(with_unquoted(rows, "text") if unquote else rows, F.col("text"), fields)
+    assert parsed.where(is_json_object(F.col("text")) != F.col("well_formed")).isEmpty()
     return [row[1:] for row in tuples(parsed, "place", "well_formed", *fields)]
 
 
@@ -22,6 +26,7 @@ def test_anything_but_one_whole_object_is_malformed(spark):
     texts = [None, "", "null", "7", '"a"', '[{"a":"x"}]', '{"a":"x"', '{"a":"x","b":', '{"a":"x"} junk', '{"a":"x"}}']
     texts += ['{"a":"x"}{"a":"y"}', "{'a':'x'}", '{"a":"x","b":NaN}', '{"a":"x","b":{"c":tru}}', '{"a":"x",}']
     texts += ['{"a":"x"},"b":1', '{"a":"x"}]', '{"a":"x"},{"a":"y"}', '{"a":"x","b":{"c":1}']
+    texts += ['{"a":"x"}' + ending for ending in ESCAPES]
     assert set(extracted(spark, texts, {"a": ("a", "string"), "c": ("b.c", "int")})) == {(False, None, None)}
 
 
@@ -56,7 +61,7 @@ def test_a_value_must_have_the_json_type_of_its_column(spark):
 def test_epoch_numbers_and_decimals_are_converted_unless_out_of_range(spark):
     fields = {"t": ("t", "timestamp"), "d": ("d", "date"), "m": ("m", "decimal(3,2)")}
     texts = ['{"t":1740960000250,"d":-1,"m":4.25}', '{"t":9000000000000000000,"d":9000000000,"m":12}']
-    texts += ['{"t":"0","d":2000000000,"m":"4.25"}']
+    texts += ['{"t":"0","d":"1","m":"4.25"}']
     assert extracted(spark, texts, fields) == [
         (True, at(0.25), date(1969, 12, 31), Decimal("4.25")),
         (True, None, None, None),
@@ -64,10 +69,22 @@ def test_epoch_numbers_and_decimals_are_converted_unless_out_of_range(spark):
     ]
 
 
+def test_dates_and_times_beyond_the_year_9999_are_kept(spark):
+    text = F.lit('{"t":-9000000000000000,"d":2000000000}')
+    parsed = with_json_fields(spark.range(1), text, {"t": ("t", "timestamp"), "d": ("d", "date")})
+    assert tuples(parsed.select(F.unix_millis("t"), F.unix_date("d"))) == [(-9 * 10**15, 2 * 10**9)]
+
+
+def test_fields_are_compared_by_value(spark):
+    left = '{"a":1.0,"b":"\\u0041","c":null,"d":"7","e":9007199254740993,"f":{"x":1,"y":[2]},"g":true,"h":1e2,"I":"x"}'
+    right = '{"h":100,"a":1,"b":"A","d":7,"e":9007199254740992,"f":{"y":[2.0],"x":1},"g":"true","i":"x"}'
+    assert spark.range(1).select(differing_fields(F.lit(left), F.lit(right))).first()[0] == ["I", "d", "e", "g", "i"]
+
+
 def test_a_document_may_come_inside_a_json_string(spark):
     quoted = '"{\\"a\\":\\"x\\"}"'
-    texts = [quoted, f" {quoted}", '{"a":"x"}', quoted[:-1], f"{quoted} junk", '"{\\"a\\":\\"x"']
-    assert extracted(spark, texts, {"a": ("a", "string")}, unquote=True) == [(True, "x")] * 3 + [(False, None)] * 3
+    texts = [quoted, f" {quoted}", '{"a":"x"}', quoted[:-1], f"{quoted} junk", '"{\\"a\\":\\"x"', quoted + ESCAPES[0]]
+    assert extracted(spark, texts, {"a": ("a", "string")}, unquote=True) == [(True, "x")] * 3 + [(False, None)] * 4
 
 
 def test_randomly_damaged_documents_are_read_as_by_the_standard_parser(spark):
@@ -81,7 +98,8 @@ def test_randomly_damaged_documents_are_read_as_by_the_standard_parser(spark):
 
     def damaged(text):
         place = chance.randrange(len(text))
-        return chance.choice([text, text[:place] + chance.choice(["", *pieces]) + text[place + chance.randrange(2) :]])
+        edited = text[:place] + chance.choice(["", *pieces]) + text[place + chance.randrange(2) :]
+        return chance.choice([text, edited]) + chance.choice([""] * 50 + ESCAPES)
 
     def expected(text):
         try:
