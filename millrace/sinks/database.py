@@ -6,9 +6,10 @@ the target and records the batch id, so neither a lost executor nor a repeated b
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 from urllib.parse import urlparse
 
@@ -24,6 +25,8 @@ IS_DELETION = "is_deletion"
 SHARDS = 1024
 ROWS_PER_STATEMENT = 3000
 STAGING_ATTEMPTS = 3
+URL_SETTING, CONNECTIONS_SETTING = "spark.millrace.database.url", "spark.millrace.database.connections"
+LOGIN_VARIABLES = {"user": "MILLRACE_DB_USER", "password": "MILLRACE_DB_PASSWORD"}
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,18 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def at(cls, url: str, connections: int) -> Database:
+        """A database server, with the login that the environment gives."""
+        login = {name: os.environ[variable] for name, variable in LOGIN_VARIABLES.items() if variable in os.environ}
+        return cls(url, login, connections)
+
+    @classmethod
+    def of_session(cls, spark: SparkSession, folder: str) -> Database:
+        """The database that the session's settings name, or else an embedded one in `folder`."""
+        url, connections = spark.conf.get(URL_SETTING, None), int(spark.conf.get(CONNECTIONS_SETTING, str(cls.connections)))
+        return cls.at(url, connections) if url else replace(cls.embedded(spark, folder), connections=connections)
+
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> Database:
         """The Derby database that ships with Spark, for a local session.
@@ -42,12 +57,11 @@ class Database:
         """
         location = urlparse(folder)
         if not is_single_process(spark) or location.scheme not in ("", "file"):
-            raise ValueError("the embedded database needs a local session and folder; name a database server instead")
+            raise ValueError(f"the embedded database needs a local session and folder; name a server in {URL_SETTING}")
         system = spark._jvm.java.lang.System
         if system.getProperty("derby.stream.error.file") is None:
             system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        # Derby appends to a table one row at a time, so further connections would only queue up.
-        return cls(f"jdbc:derby:{location.path};create=true", connections=1)
+        return cls(f"jdbc:derby:{location.path};create=true")
 
 
 class DatabaseTable:
@@ -78,6 +92,12 @@ class DatabaseTable:
         # Rows in key order keep the database's index updates on neighbouring pages.
         self._commit(staged.sortWithinPartitions(ROW_KEY), batch_id)
 
+    def add(self, growth: DataFrame, batch_id: int | None = None) -> None:
+        """Add one row per key to the stored totals. Every column that is not a key is a number that is never null."""
+        staged = growth.withColumns({IS_DELETION: F.lit(0), ROW_KEY: key_digest(self.keys)})
+        summed = [name for name in growth.columns if name not in self.keys]
+        self._commit(staged.sortWithinPartitions(ROW_KEY), batch_id, summed)
+
     def read(self) -> DataFrame:
         """The stored rows, read through all connections at once."""
         database = self._database
@@ -87,18 +107,18 @@ class DatabaseTable:
             database.url, self.name, **shards, numPartitions=database.connections, properties=properties
         ).drop(ROW_KEY, SHARD)
 
-    def _commit(self, staged: DataFrame, batch_id: int | None) -> None:
+    def _commit(self, staged: DataFrame, batch_id: int | None, summed: Sequence[str] = ()) -> None:
         staged = staged.withColumn(SHARD, F.pmod(F.hash(*staged.columns), SHARDS)).persist()
         try:
             expected = staged.count()
             for _ in range(STAGING_ATTEMPTS):
-                if self._try_commit(staged, expected, batch_id):
+                if self._try_commit(staged, expected, batch_id, summed):
                     return
             raise RuntimeError(f"staging for {self.name} kept receiving rows from repeated tasks")
         finally:
             staged.unpersist()
 
-    def _try_commit(self, staged: DataFrame, expected: int, batch_id: int | None) -> bool:
+    def _try_commit(self, staged: DataFrame, expected: int, batch_id: int | None, summed: Sequence[str]) -> bool:
         staging = unique_name("millrace_staging")
         try:
             self._load(staged, staging)
@@ -106,7 +126,7 @@ class DatabaseTable:
                 # A task that committed and was then run again has left its rows twice.
                 if session.value(f"SELECT COUNT(*) FROM {staging}") != expected:
                     return False
-                self._move(session, staging, self._prepare_tables(session, staging), batch_id)
+                self._move(session, staging, self._prepare_tables(session, staging), batch_id, summed)
                 return True
         finally:
             with _connect(self.spark, self._database) as session:
@@ -142,7 +162,9 @@ class DatabaseTable:
         session.execute(f"INSERT INTO {self._ledger} VALUES ({batch_id})")
         return True
 
-    def _move(self, session: _Session, staging: str, columns: list[str], batch_id: int | None) -> None:
+    def _move(
+        self, session: _Session, staging: str, columns: list[str], batch_id: int | None, summed: Sequence[str]
+    ) -> None:
         key, names = session.quoted(ROW_KEY), ", ".join(map(session.quoted, columns))
         may_replace_rows = ROW_KEY in columns and session.has_rows(self.name)
         if may_replace_rows:
@@ -151,6 +173,9 @@ class DatabaseTable:
             if batch_id is not None and not self._claim(session, batch_id):
                 return
             if may_replace_rows:
+                for name in map(session.quoted, summed):
+                    stored = f"SELECT {name} FROM {self.name} WHERE {self.name}.{key} = {staging}.{key}"
+                    session.execute(f"UPDATE {staging} SET {name} = {name} + COALESCE(({stored}), 0)")
                 session.execute(f"DELETE FROM {self.name} WHERE {key} IN (SELECT {key} FROM {staging})")
             kept = f"{session.quoted(IS_DELETION)} = 0"
             session.execute(f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging} WHERE {kept}")

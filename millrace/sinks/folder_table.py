@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.storage import Retention, StoragePath
+from millrace.storage import RETAINED_COMMITS, Retention, StoragePath
 
 
 class _Version(NamedTuple):
@@ -24,13 +24,16 @@ class FolderTable:
     A batch is written out of sight and renamed into place, so readers never see part of one. A
     version stands for all batches up to the one that began it, and its name says which that was.
     `buckets` is a column and a number of folders over which every batch is distributed by hash.
+    Of the versions that one run writes and supersedes, the last `old_versions` stay for their readers.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: tuple[str, int] | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, buckets: tuple[str, int] | None = None, old_versions: int = RETAINED_COMMITS
+    ) -> None:
         self.spark = spark
         self._root = StoragePath(spark, path)
         self._buckets = buckets
-        self._retention = Retention(spark)
+        self._retention = Retention(spark, old_versions)
 
     def exists(self, before: int | None = None) -> bool:
         return self._version(before) is not None
@@ -51,6 +54,14 @@ class FolderTable:
         version = self._version()
         return version is not None and (batch_id <= version.batch_id or self._batch_folder(batch_id).exists())
 
+    def last_batch(self) -> int:
+        """The id of the newest batch that has been committed; -1 without any."""
+        return max(StoragePath(self.spark, self.location()).numbered("batch"))[0] if self.exists() else -1
+
+    def files_of(self, batch_id: int) -> int:
+        """The number of files, or bucket folders, of a batch in the newest version."""
+        return len(self._batch_folder(batch_id).children())
+
     def growth(self) -> float:
         """The table's size as a multiple of what it was when its version began."""
         first_batch = self._batch_folder(self._version().batch_id)
@@ -58,7 +69,7 @@ class FolderTable:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. Until they are complete, readers see none of them."""
-        batch_id = self._last_batch() + 1 if batch_id is None else batch_id
+        batch_id = self.last_batch() + 1 if batch_id is None else batch_id
         if not self.exists():
             self._begin_version(rows, batch_id)
         elif not self.holds(batch_id):
@@ -68,7 +79,7 @@ class FolderTable:
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make `rows` the whole table. Until they are complete, readers see the old rows."""
-        batch_id = self._last_batch() + 1 if batch_id is None else batch_id
+        batch_id = self.last_batch() + 1 if batch_id is None else batch_id
         if not self.holds(batch_id):
             self._begin_version(rows, batch_id)
 
@@ -87,12 +98,9 @@ class FolderTable:
             with_bucket(rows, *self._buckets).write.partitionBy("bucket").parquet(str(folder))
 
     def _version(self, before: int | None = None) -> _Version | None:
-        versions = (_Version(*numbers) for numbers in _numbered(self._root, "version"))
+        versions = (_Version(*numbers) for numbers in self._root.numbered("version"))
         return max((version for version in versions if before is None or version.batch_id < before), default=None)
 
-    def _last_batch(self) -> int:
-        return max(_numbered(StoragePath(self.spark, self.location()), "batch"))[0] if self.exists() else -1
-
     def _batch_folder(self, batch_id: int) -> StoragePath:
         return StoragePath(self.spark, f"{self.location()}/{_batch_name(batch_id)}")
 
@@ -101,7 +109,7 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the folder table at `path` by `rows`, and return it read back."""
     table = FolderTable(rows.sparkSession, path)
     table.replace(rows)
-    return table.read()
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.location(), recursiveFileLookup=True)
 
 
 def with_bucket(rows: DataFrame, column: str, buckets: int) -> DataFrame:
@@ -111,9 +119,3 @@ def with_bucket(rows: DataFrame, column: str, buckets: int) -> DataFrame:
 
 def _batch_name(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
-
-
-def _numbered(folder: StoragePath, kind: str) -> list[list[int]]:
-    """The numbers in the names of a folder's entries of one kind."""
-    names = (name.split("-") for name in folder.children())
-    return [list(map(int, numbers)) for first, *numbers in names if first == kind]

@@ -1,29 +1,31 @@
 """A table with a primary key on plain files, for clusters without a format that supports MERGE."""
 
-from collections.abc import Callable, Iterable, Sequence
-from typing import Any
+import json
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
-from millrace.functions.times import earliest_time, instant
+from millrace.functions.times import earliest_time, instant, utc_date
 from millrace.operators.keyed import earliest_by_key, join_by_key, latest_by_key, sum_by_key
-from millrace.storage import CommitLog, Retention, StoragePath
+from millrace.storage import Retention, StoragePath
 
-SMALL_FILE_BYTES = 4 * 2**20
-MAX_SMALL_FILES = 24
-
-Files = dict[str, dict[str, Any]]
+MAX_FOLDERS = 16
+KEY_BUCKETS = 1 << 16
+MAX_LISTED_BUCKETS = 1000
+# Below this size, reading all of a table is quicker than working out what to skip.
+SMALL_TABLE_BYTES = 16 * 2**20
 
 
 class KeyedTable:
-    """One row per key, changed by rewriting only the files that hold the changed keys.
+    """One row per key. A batch appends only the rows that it changes, and a read takes each key's newest.
 
-    A commit is a list of the table's files, written after them, so a failed change leaves the old
-    table in place. Rows are kept sorted by `time_column`, if there is one, so that a change to
-    recent rows never opens old files; a key's time must then never change.
+    The folder `batches-<first>-<last>` holds the changes of those batches. Rows are sorted by the day
+    of `time_column`, which must never change for a key, and by a hash bucket of the first key, so a
+    lookup skips most row groups. Once there are many folders, the newest are merged into one; an old
+    one is rewritten only when as many bytes have come after it.
 
     A change reads its input more than once, so a costly input should be materialized.
     """
@@ -38,31 +40,43 @@ class KeyedTable:
     ) -> None:
         self.spark = spark
         self.keys = list(keys)
-        self._path = path.rstrip("/")
+        self._root = StoragePath(spark, path)
         self._time_column = time_column
         self._format = file_format
-        self._log = CommitLog(spark, f"{self._path}/commits")
-        self._retention = Retention(spark)
+        self._retention = Retention(spark, commits=MAX_FOLDERS)
 
     def exists(self, before: int | None = None) -> bool:
-        return self._log.last_number(before) >= 0
+        return bool(self._spans(before))
 
     def read(self, before: int | None = None, since: int | None = None) -> DataFrame:
-        """The table, optionally as it was `before` a batch, or only `since` a time in epoch microseconds."""
-        commit = self._log.last_entry(before)
-        if commit is None:
-            raise FileNotFoundError(f"nothing has been committed to {self._path}")
-        return self._scan(commit, commit["files"], since)
-
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows for the keys in `wanted`."""
-        return self._matching(self.read(before, self._earliest_time(wanted)), wanted)
-
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
-    ) -> None:
+        """The table, optionally as it was `before` the current batch, or only `since` a time in epoch microseconds."""
+        return self._current(self._changes(self._spans(before), since))
+
+    def lookup(self, wanted: DataFrame, before: int | None = None, since: int | None = None) -> DataFrame:
+        """The rows that match `wanted` in those keys that it has, of which the first key must be one."""
+        changes = self._changes(self._spans(before), since)
+        if self._root.size() > SMALL_TABLE_BYTES:
+            buckets = wanted.select(self._bucket()).distinct().take(MAX_LISTED_BUCKETS + 1)
+            if len(buckets) <= MAX_LISTED_BUCKETS:
+                changes = changes.where(F.col("_bucket").isin([bucket for (bucket,) in buckets]))
+            if self._time_column in wanted.columns:
+                changes = changes.where(F.col(self._time_column) >= instant(earliest_time(wanted, self._time_column)))
+        keys = [key for key in self.keys if key in wanted.columns]
+        return self._current(join_by_key(changes, wanted.select(*keys).distinct(), keys, "semi"))
+
+    def keys_that_had(self, values: DataFrame, where: Column | None = None) -> DataFrame:
+        """At least the keys whose row matches `values` in their columns, and `where`. Reads no other column."""
+        changes = self._changes(self._spans())
+        matching = (changes if where is None else changes.where(where)).join(values.distinct(), values.columns, "semi")
+        return matching.select(*self.keys)
+
+    def put(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Store one row for each of some keys, without reading the table."""
+        self._append(rows.withColumn("_deleted", F.lit(False)), batch_id)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
         """Fold rows into the table. `combine` reduces any mix of stored and new rows to one per key."""
-        self._rewrite(rows, rows, lambda stored: combine(stored.unionByName(rows)), batch_id)
+        self.put(combine(self.lookup(rows).unionByName(rows) if self.exists() else rows), batch_id)
 
     def upsert(self, rows: DataFrame, order: Sequence[str], batch_id: int | None = None) -> None:
         """Keep for each key the row with the greatest `order`, stored or new."""
@@ -75,81 +89,67 @@ class KeyedTable:
     def insert_absent(self, rows: DataFrame, order: Sequence[str], batch_id: int | None = None) -> None:
         """Insert for each key that is not yet stored the row with the smallest `order`."""
         new = earliest_by_key(rows, self.keys, order)
-        if self.exists():
-            new = join_by_key(new, self.read().select(*self.keys), self.keys, "anti")
-        self._rewrite(rows.limit(0), rows, lambda stored: stored.unionByName(new), batch_id)
+        self.put(join_by_key(new, self.lookup(rows), self.keys, "anti") if self.exists() else new, batch_id)
 
     def replace(self, scope: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Delete the keys in `scope` and store `rows`, whose keys must be among them."""
-
-        def replaced(stored: DataFrame) -> DataFrame:
-            deleted = scope.select(*self.keys).distinct()
-            return join_by_key(stored, deleted, self.keys, "anti").unionByName(rows)
-
-        self._rewrite(scope, rows, replaced, batch_id)
-
-    def _rewrite(
-        self,
-        scope: DataFrame,
-        like: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
-        batch_id: int | None,
-    ) -> None:
-        last = self._log.last_number()
-        if batch_id is not None and batch_id <= last:
+        """Delete the keys in `scope` and store `rows`, whose keys must be among them. Equal rows are not written."""
+        if not self.exists():
+            self.put(rows, batch_id)
             return
-        commit = self._log.last_entry() or {"files": {}}
-        touched = self._touched_files(commit, scope) if commit["files"] else {}
-        rows = change(self._scan(commit, touched) if touched else like.limit(0))
-        folder = f"data/{uuid4().hex}"
-        written = self._write(rows, folder)
-        untouched = {name: stats for name, stats in commit["files"].items() if name not in touched}
-        entry = {"schema": rows.schema.jsonValue(), "files": untouched | written}
-        self._log.add(last + 1 if batch_id is None else batch_id, entry)
-        emptied = _folders(touched) - _folders(untouched)
-        self._retention.record_commit(self._paths([folder, *written]), self._paths([*emptied, *touched]))
-
-    def _touched_files(self, commit: dict[str, Any], scope: DataFrame) -> Files:
-        """The files with a key in `scope`, and all small files once there are too many."""
-        files: Files = commit["files"]
-        stored = self._scan(commit, files, self._earliest_time(scope))
-        located = stored.select(*self.keys, F.col("_metadata.file_name").alias("_file"))
-        names = {row[0] for row in self._matching(located, scope).select("_file").distinct().collect()}
-        touched = {name: stats for name, stats in files.items() if name.rpartition("/")[2] in names}
-        small = {name: stats for name, stats in files.items() if stats["bytes"] < SMALL_FILE_BYTES}
-        return touched | small if len(small) > MAX_SMALL_FILES else touched
-
-    def _matching(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
-        """A semi join. Serial ids grow with time, so a filter on their range skips the older row groups."""
-        serial = F.col(self.keys[0])
-        if self._time_column is None and isinstance(stored.schema[self.keys[0]].dataType, LongType):
-            lowest, highest = wanted.agg(F.min(serial), F.max(serial)).first()
-            stored = stored.where(serial.isNull() | serial.between(lowest, highest))
-        return join_by_key(stored, wanted.select(*self.keys).distinct(), self.keys, "semi")
-
-    def _write(self, rows: DataFrame, folder: str) -> Files:
-        target = StoragePath(self.spark, f"{self._path}/{folder}")
-        ordered = rows.orderBy(self._time_column, *self.keys) if self._time_column else rows
-        ordered.write.format(self._format).save(str(target))
-        sizes = target.children()
-        if self._time_column is None:
-            return {f"{folder}/{name}": {"bytes": size} for name, size in sizes.items()}
-        written = self.spark.read.load(str(target), self._format, rows.schema)
-        newest = written.groupBy("_metadata.file_name").agg(F.max(F.unix_micros(self._time_column)))
-        return {f"{folder}/{name}": {"bytes": sizes[name], "newest": time} for name, time in newest.collect()}
-
-    def _scan(self, commit: dict[str, Any], files: Files, since: int | None = None) -> DataFrame:
-        if since is not None:
-            files = {name: stats for name, stats in files.items() if stats["newest"] >= since}
-        rows = self.spark.read.load(self._paths(files), self._format, StructType.fromJson(commit["schema"]))
-        return rows if since is None else rows.where(F.col(self._time_column) >= instant(since))
-
-    def _earliest_time(self, rows: DataFrame) -> int | None:
-        return earliest_time(rows, self._time_column) if self._time_column in rows.columns else None
-
-    def _paths(self, names: Iterable[str]) -> list[str]:
-        return [f"{self._path}/{name}" for name in names]
-
-
-def _folders(files: Files) -> set[str]:
-    return {name.rpartition("/")[0] for name in files}
+        stored = self.lookup(scope).select(*rows.columns)
+        gone = join_by_key(stored, rows, self.keys, "anti").withColumn("_deleted", F.lit(True))
+        self._append(rows.subtract(stored).withColumn("_deleted", F.lit(False)).union(gone), batch_id)
+
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows that the current batch has stored."""
+        return self._changes([(batch_id, batch_id)]).where(~F.col("_deleted")).drop("_bucket", "_batch", "_deleted")
+
+    def _append(self, changes: DataFrame, batch_id: int | None) -> None:
+        spans = self._spans()
+        following = spans[-1][1] + 1 if spans else 0
+        batch_id = following if batch_id is None else batch_id
+        if batch_id >= following:
+            # Merging first leaves the batch a folder of its own, so a retry can still read the state before it.
+            if len(spans) >= MAX_FOLDERS:
+                self._merge_folders(spans)
+            stamped = changes.withColumns({"_bucket": self._bucket(), "_batch": F.lit(batch_id).cast("long")})
+            self._write(stamped, (batch_id, batch_id), [])
+
+    def _merge_folders(self, spans: list[tuple[int, int]]) -> None:
+        sizes = [self._folder(span).size() for span in spans]
+        first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(spans) - 2)
+        newest = latest_by_key(self._changes(spans[first:]), self.keys, ["_batch"])
+        self._write(newest if first else newest.where(~F.col("_deleted")), (spans[first][0], spans[-1][1]), spans[first:])
+
+    def _write(self, changes: DataFrame, span: tuple[int, int], superseded: list[tuple[int, int]]) -> None:
+        draft, days = self._root / f"_draft-{uuid4().hex}", [utc_date(self._time_column)] if self._time_column else []
+        clustered = changes.hint("rebalance", "_bucket").sortWithinPartitions(*days, "_bucket")
+        clustered.write.save(str(draft), self._format)
+        (draft / "_schema.json").create(changes.schema.json())
+        draft.publish_as(self._folder(span))
+        self._retention.record_commit([str(self._folder(span))], [str(self._folder(old)) for old in superseded])
+
+    def _changes(self, spans: list[tuple[int, int]], since: int | None = None) -> DataFrame:
+        if not spans:
+            raise FileNotFoundError(f"nothing has been committed to {self._root}")
+        schema = StructType.fromJson(json.loads((self._folder(spans[-1]) / "_schema.json").read_text()))
+        changes = self.spark.read.load([str(self._folder(span)) for span in spans], self._format, schema)
+        return changes if since is None else changes.where(F.col(self._time_column) >= instant(since))
+
+    def _current(self, changes: DataFrame) -> DataFrame:
+        newest = latest_by_key(changes.drop("_bucket"), self.keys, ["_batch"]) if len(self._spans()) > 1 else changes
+        return newest.where(~F.col("_deleted")).drop("_bucket", "_batch", "_deleted")
+
+    def _spans(self, before: int | None = None) -> list[tuple[int, int]]:
+        """The first and last batch of every folder that no merged one covers, oldest first."""
+        spans: list[tuple[int, int]] = []
+        for first, last in sorted(self._root.numbered("batches"), key=lambda span: (span[0], -span[1])):
+            if (before is None or last < before) and (not spans or first > spans[-1][1]):
+                spans.append((first, last))
+        return spans
+
+    def _folder(self, span: tuple[int, int]) -> StoragePath:
+        return self._root / "batches-{:012d}-{:012d}".format(*span)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(KEY_BUCKETS)).cast("int")

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from hashlib import sha256
-from math import ceil
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -10,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.operators.keyed import latest_by_key
+from millrace.operators.keyed import join_by_key, latest_by_key
 from millrace.sinks.folder_table import FolderTable, with_bucket
+from millrace.storage import RETAINED_COMMITS, StoragePath
+from millrace.workspace import Scratch
 
 TARGET_FILE_BYTES = 512 * 2**20
 ROOT_PROPERTY = "millrace.root"
@@ -23,8 +24,8 @@ class LakeTable(FolderTable):
     Appending works from the catalog's metadata alone, so it does not slow down as files pile up.
     """
 
-    def __init__(self, spark: SparkSession, path: str, name: str) -> None:
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, name: str, old_versions: int = RETAINED_COMMITS) -> None:
+        super().__init__(spark, path, old_versions=old_versions)
         self.name = name
         self._registered_location: str | None = None
 
@@ -46,13 +47,12 @@ class LakeTable(FolderTable):
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrite all batches as one version of large files. Call it between two batches."""
         rows = self.by_name()
-        files = _fewer_files(rows, target_bytes)
-        if files:
-            self.rewrite(rows.repartition(files))
+        if plan := _fewer_files(rows, [], target_bytes).first():
+            self.rewrite(rows.repartition(plan["_files"]))
 
     def rewrite(self, rows: DataFrame) -> None:
         """Let `rows` stand for all batches so far, without using up a batch id."""
-        self._begin_version(rows, self._last_batch())
+        self._begin_version(rows, self.last_batch())
         self._update_catalog(rows.schema)
 
     def _check_types(self, schema: StructType) -> None:
@@ -122,6 +122,61 @@ class KeyedLakeView:
             )
 
 
+class CompactedLakeView:
+    """A lake table that is compacted between its batches, at a cost that does not grow with it.
+
+    Batches are appended to the table `<name>_recent`, whose files are merged after every few. Once it
+    holds a target size, its rows move to `<name>_settled`, which is never rewritten. The view `name`
+    shows the settled rows up to a batch and the recent ones after it. That batch changes in one catalog
+    call, so readers see every row once at any moment, also after a compaction has failed.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, name: str, target_bytes: int = TARGET_FILE_BYTES, every: int = 4
+    ) -> None:
+        self.spark, self.name, self.target_bytes, self.every = spark, name, target_bytes, every
+        self._path = path.rstrip("/")
+        self._recent = LakeTable(spark, f"{self._path}/recent", f"{name}_recent", old_versions=1)
+        self._settled = LakeTable(spark, f"{self._path}/settled", f"{name}_settled")
+        self.files_appended = 0
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch, counting its files in `files_appended`, and compact if that is due."""
+        if not self._recent.holds(batch_id):
+            self._recent.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+            self.files_appended += self._recent.files_of(batch_id)
+        self._point_view()
+        if (batch_id + 1) % self.every == 0:
+            self.compact()
+
+    def compact(self) -> None:
+        """Merge the recent files, and settle them if they are large enough."""
+        full_files = StoragePath(self.spark, self._recent.location()).size() // self.target_bytes
+        if not full_files:
+            self._recent.compact(self.target_bytes)
+            return
+        unsettled = self._recent.by_name().where(F.col("batch_id") > self._settled.last_batch())
+        self._settled.append(unsettled.repartition(full_files), self._recent.last_batch())
+        self._point_view()
+        self._recent.rewrite(unsettled.limit(0))
+
+    def by_name(self) -> DataFrame:
+        self._point_view()
+        return self.spark.table(self.name)
+
+    def _point_view(self) -> None:
+        columns = ", ".join(f"`{name}`" for name in self._recent.by_name().columns if name != "batch_id")
+        cut = self._settled.last_batch()
+        rows = f"SELECT {columns} FROM {self._recent.name} WHERE batch_id > {cut}"
+        if cut >= 0:
+            self._settled.by_name()
+            rows += f" UNION ALL SELECT {columns} FROM {self._settled.name} WHERE batch_id <= {cut}"
+        if _is_registered(self.spark, self.name, self._path):
+            self.spark.sql(f"ALTER VIEW {self.name} AS {rows}")
+        else:
+            self.spark.sql(f"CREATE VIEW {self.name} {_owned_by(self._path)} AS {rows}")
+
+
 def create_table(
     rows: DataFrame,
     name: str,
@@ -154,22 +209,27 @@ def compact_partitions(
 ) -> None:
     """Rewrite each partition of a catalog table into as few files as fit the target size.
 
-    New files go below `path`, and a partition is pointed at them only once they are complete. The
-    old files stay where they are, for readers that are still using them.
+    One job writes the new files of all partitions below `path`, and only then are the partitions
+    pointed at them. The old files stay where they are, for readers that are still using them.
     """
     columns = spark.catalog.listColumns(name)
     keys = [column.name for column in columns if column.isPartition]
     if not keys or any(column.isBucket for column in columns):
         raise ValueError(f"{name} must be partitioned and must not be bucketed")
+    table, folder = spark.table(name), StoragePath(spark, f"{path}/compacted-{uuid4().hex}")
+    with Scratch(spark) as scratch:
+        plans = scratch.keep(_fewer_files(table, keys, target_bytes))
+        files = plans.agg(F.sum("_files")).first()[0]
+        if not files:
+            return
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
+        chosen = join_by_key(table.select("*", place), plans, keys)
+        dealt = chosen.repartition(files, *keys, F.pmod("_place", F.col("_files")))
+        dealt.select(*table.columns).write.partitionBy(*keys).parquet(str(folder))
     for (partition,) in spark.sql(f"SHOW PARTITIONS {name}").collect():
-        values = {key: _partition_value(part) for key, part in zip(keys, partition.split("/"))}
-        rows = spark.table(name).where(" AND ".join(f"`{key}` <=> {value}" for key, value in values.items()))
-        files = _fewer_files(rows, target_bytes)
-        if files:
-            folder = f"{path}/compacted-{uuid4().hex}"
-            rows.drop(*keys).repartition(files).write.parquet(folder)
-            spec = ", ".join(f"`{key}` = {value}" for key, value in values.items())
-            spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION {_quoted(folder)}")
+        if (folder / partition).exists():
+            spec = ", ".join(f"`{key}` = {_partition_value(part)}" for key, part in zip(keys, partition.split("/")))
+            spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION {_quoted(str(folder / partition))}")
     spark.catalog.refreshTable(name)
 
 
@@ -191,17 +251,13 @@ def _is_registered(spark: SparkSession, name: str, root: str) -> bool:
     return True
 
 
-def _fewer_files(scan: DataFrame, target_bytes: int) -> int | None:
-    """How many files of the target size a scan's rows need, if that is fewer than they lie in."""
-    files = scan.select("_metadata.file_path", "_metadata.file_size").distinct()
-    count, size = files.agg(F.count("*"), F.sum("file_size")).first()
-    if count < 2:
-        return None
-    needed = ceil(size / target_bytes)
-    if needed < count:
-        return needed
-    smallest_two = files.orderBy("file_size").limit(2).agg(F.sum("file_size")).first()[0]
-    return count - 1 if smallest_two <= target_bytes else None
+def _fewer_files(scan: DataFrame, keys: Sequence[str], target_bytes: int) -> DataFrame:
+    """For the partitions of a scan whose rows fit fewer files of the target size than they lie in: how many `_files`."""
+    files = scan.where(F.col("_metadata.row_index") == 0).select(*keys, F.col("_metadata.file_size").alias("_size"))
+    sizes = files.groupBy(*keys).agg(F.sort_array(F.collect_list("_size")).alias("_sizes"), F.sum("_size").alias("_bytes"))
+    count, needed = F.size("_sizes"), F.ceil(F.col("_bytes") / target_bytes)
+    fewer = F.when(needed < count, needed).when(F.get("_sizes", 0) + F.get("_sizes", 1) <= target_bytes, count - 1)
+    return sizes.select(*keys, fewer.alias("_files")).where(F.col("_files").isNotNull())
 
 
 def _partition_value(part: str) -> str:

@@ -35,12 +35,17 @@ class StoragePath:
         """The bytes of all files at or below the path."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def children(self) -> dict[str, int]:
-        """Names and sizes of the entries that Spark does not treat as hidden."""
+    def children(self) -> list[str]:
+        """The names of the entries that Spark does not treat as hidden."""
         if not self.exists():
-            return {}
-        entries = {entry.getPath().getName(): entry for entry in self._system.listStatus(self._path)}
-        return {name: entry.getLen() for name, entry in entries.items() if name[0] not in "_."}
+            return []
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        return [name for name in names if name[0] not in "_."]
+
+    def numbered(self, kind: str) -> list[list[int]]:
+        """The numbers in the names of the entries `<kind>-<number>-...`."""
+        names = (name.split("-") for name in self.children())
+        return [list(map(int, numbers)) for first, *numbers in names if first == kind]
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -66,16 +71,21 @@ class StoragePath:
     def delete(self) -> None:
         self._system.delete(self._path, True)
 
+    def delete_on_exit(self) -> None:
+        """Delete an existing path when the application ends."""
+        self._system.deleteOnExit(self._path)
+
 
 class Retention:
-    """Deletes superseded paths after a grace period, but only paths that this run created.
+    """Deletes superseded paths after a grace period of some commits, but only paths that this run created.
 
     The grace period lets running readers finish and lets a retried batch see the state before it.
     What an earlier run left behind is never deleted.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, commits: int = RETAINED_COMMITS) -> None:
         self._spark = spark
+        self._commits = commits
         self._created: set[str] = set()
         self._waiting: deque[set[str]] = deque()
 
@@ -83,7 +93,7 @@ class Retention:
         own = self._created.intersection(superseded)
         self._created = self._created.difference(own).union(created)
         self._waiting.append(own)
-        if len(self._waiting) > RETAINED_COMMITS:
+        if len(self._waiting) > self._commits:
             for path in self._waiting.popleft():
                 StoragePath(self._spark, path).delete()
 

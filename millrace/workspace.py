@@ -41,8 +41,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage, by writing them to the shared folder."""
-    return _written(rows, new_folder(rows.sparkSession, "rows"))
+    """Compute rows once and cut their lineage, by writing them to the shared folder until the application ends."""
+    folder = new_folder(rows.sparkSession, "rows")
+    written = _written(rows, folder)
+    StoragePath(rows.sparkSession, folder).delete_on_exit()
+    return written
 
 
 class Scratch:

@@ -1,10 +1,10 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from millrace import storage
 from millrace.sinks import keyed_table
 from millrace.sinks.keyed_table import KeyedTable
 from tests.support.tables import at, frame, tuples
@@ -19,6 +19,10 @@ def rows(table, *values):
     return frame(table.spark, "key string, value long", values)
 
 
+def stored_rows(folder):
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def test_upsert_keeps_the_greatest_row_of_each_key(table):
     table.upsert(rows(table, ("a", 1), ("b", 5), (None, 1), ("c", 1)), ["value"])
     table.upsert(rows(table, ("a", 2), ("b", 4), (None, 2), ("a ", 0)), ["value"])
@@ -58,36 +62,53 @@ def test_a_failed_change_leaves_the_old_table(table):
     assert tuples(table.read()) == [("a", 1)]
 
 
-def test_only_files_with_a_changed_key_are_rewritten_and_old_ones_are_skipped(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["time"], time_column="time")
-
-    def add_at(seconds):
-        table.add(frame(spark, "time timestamp, value long", [(at(seconds), 1)]))
-        return set(table.read().inputFiles())
-
-    (old,) = add_at(0)
-    with_new, after_update = add_at(1000), add_at(1000)
-    assert with_new & after_update == {old}
-    assert old not in table.read(since=int(at(500).timestamp()) * 10**6).inputFiles()
-    assert table.read(since=int(at(5000).timestamp()) * 10**6).isEmpty()
-    assert tuples(table.read()) == [(at(0), 1), (at(1000), 2)]
-
-
-def test_small_files_are_merged_once_there_are_too_many(table, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_SMALL_FILES", 2)
+def test_scattered_keys_write_only_their_own_rows_into_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "SMALL_TABLE_BYTES", 0)
+    everything = spark.range(1_000_000).selectExpr("string(id) AS key", "1L AS value")
+    scattered = everything.where("key LIKE '%0007'")
+    for change in (everything, scattered, scattered, scattered):
+        KeyedTable(spark, str(tmp_path), ["key"]).add(change)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    assert stored_rows(tmp_path) == 1_000_000 + 3 * 99
+    assert tuples(table.lookup(scattered), "value") == [(4,)] * 99
+    assert tuples(table.read().groupBy("value").count()) == [(1, 1_000_000 - 99), (4, 99)]
+
+
+def test_a_lookup_by_the_first_key_pushes_its_buckets_and_time_to_the_scan(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(keyed_table, "SMALL_TABLE_BYTES", 0)
+    table = KeyedTable(spark, str(tmp_path), ["key", "time"], time_column="time")
+    table.put(frame(spark, "key string, time timestamp", [(key, at(n)) for key in (None, "a") for n in (0, 1000)]))
+    found = table.lookup(rows(table, (None, 0)), since=int(at(500).timestamp()) * 10**6)
+    assert tuples(found) == [(None, at(1000))]
+    found.explain("formatted")
+    pushed = capsys.readouterr().out.partition("PushedFilters")[2].splitlines()[0]
+    assert "GreaterThanOrEqual(time" in pushed and "EqualTo(_bucket" in pushed
+
+
+def test_replace_does_not_write_equal_rows_again(table, tmp_path):
+    table.put(rows(table, ("a", 1), ("b", 1)))
+    table.replace(rows(table, ("a", 0), ("b", 0), ("c", 0)), rows(table, ("a", 1), ("b", 2)))
+    assert stored_rows(tmp_path) == 3
+
+
+def test_small_folders_are_merged_without_the_large_one_and_deletions_last(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 3)
+    table.put(spark.range(20_000).selectExpr("string(id) AS key", "id AS value"))
+    large = set(table.read().inputFiles())
+    table.replace(rows(table, ("7", 0)), rows(table))
     for key in "abcd":
         table.add(rows(table, (key, 1)))
-    assert len(table.read().inputFiles()) == 1
-    assert table.read().count() == 4
+    assert len(set(table.read().inputFiles()) - large) == 2 and large < set(table.read().inputFiles())
+    assert (table.read().count(), table.read(before=5).count()) == (20_003, 20_002)
 
 
 def test_a_run_deletes_only_superseded_files_of_its_own(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(storage, "RETAINED_COMMITS", 1)
+    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 2)
     table.add(rows(table, ("a", 1)))
     of_first_run = set(Path(tmp_path).rglob("*.parquet"))
     second_run = KeyedTable(spark, str(tmp_path), ["key"])
-    for _ in range(4):
+    for _ in range(6):
         second_run.add(rows(table, ("a", 1)))
     left = set(Path(tmp_path).rglob("*.parquet"))
-    assert of_first_run < left and len(left) == 3
-    assert tuples(second_run.read(before=4)) == [("a", 4)]
+    assert of_first_run < left and len(left) == 5
+    assert tuples(second_run.read(before=6)) == [("a", 6)]

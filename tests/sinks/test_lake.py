@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
@@ -97,6 +99,43 @@ def test_partitions_of_any_value_are_compacted_and_a_failure_changes_nothing(spa
         assert tuples(spark.table(name)) == tuples(rows)
 
 
+def test_the_jobs_of_a_compaction_do_not_grow_with_the_partitions(spark, tmp_path):
+    def jobs_for(partitions):
+        name = unique_name("parts")
+        rows = spark.range(200, numPartitions=2).withColumn("part", F.col("id") % partitions)
+        lake.create_table(rows, name, str(tmp_path / name), ["part"])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+        lake.compact_partitions(spark, name, str(tmp_path / "large"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len(spark.table(name).inputFiles()) == partitions
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    assert jobs_for(20) <= jobs_for(2) + 1
+
+
+def test_a_compacted_view_shows_every_batch_once_and_never_rewrites_settled_files(spark, tmp_path):
+    def make_view():
+        return lake.CompactedLakeView(spark, str(tmp_path), name, target_bytes=30_000, every=2)
+
+    def batch(number):
+        return spark.range(1000 * number, 1000 * number + 1000, numPartitions=2).select("id", F.xxhash64("id").alias("noise"))
+
+    name = unique_name("compacted")
+    view = make_view()
+    for number in range(3):
+        view.append(batch(number), number)
+    assert (view.files_appended, len(spark.table(name).inputFiles())) == (6, 3)
+    with patch.object(lake.LakeTable, "rewrite", side_effect=OSError), pytest.raises(OSError):
+        view.append(batch(3), 3)
+    assert tuples(spark.table(name), "id") == [(row,) for row in range(4000)]
+
+    settled, view = {file for file in spark.table(name).inputFiles() if "/settled/" in file}, make_view()
+    for number in range(3, 8):
+        view.append(batch(number), number)
+    assert settled and settled < set(spark.table(name).inputFiles())
+    assert tuples(spark.table(name), "id") == [(row,) for row in range(8000)]
+
+
 def test_a_bucketed_table_is_grouped_without_a_shuffle(spark, tmp_path, capsys):
     stored = lake.create_table(spark.range(100), unique_name("buckets"), str(tmp_path / "t"), buckets=("id", 3))
     stored.groupBy("id").count().explain()
