@@ -1,22 +1,30 @@
 """Inputs in motion: where a stream job gets its tables from."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro
 from pyspark.sql.types import StructType
 
-from millrace.sources.framed_json import body, unframe
-from millrace.sources.schemas import FEED_SCHEMAS
+from millrace.sources.framed_json import body, try_unframe
+from millrace.sources.schemas import FEED_SCHEMAS, TOPIC_RECORDS
 from millrace.sources.tables import read_table
 
 StartPosition = Literal["earliest", "latest"]
 
-# The columns that come from a Kafka record itself, not from its decoded value.
-RECORD_COLUMNS = {"msg_offset": "offset", "msg_key": "key", "payload": "value", "rowtime": "timestamp"}
+# Kafka's names for the columns of a topic record.
+KAFKA_COLUMNS = {
+    "topic_partition": "partition",
+    "msg_offset": "offset",
+    "msg_key": "key",
+    "payload": "value",
+    "rowtime": "timestamp",
+}
+PARTITION_BITS = 16
 # Spark ignores files that are a week older than the newest one unless told otherwise.
 ANY_FILE_AGE = "36500d"
 
@@ -27,6 +35,9 @@ class Feeds(Protocol):
     def stream(self, spark: SparkSession, name: str, skip_backlog: bool = False) -> DataFrame:
         """An input as a stream. With `skip_backlog`, what is there now is passed over unread."""
 
+    def rejects(self, spark: SparkSession, name: str, skip_backlog: bool = False) -> DataFrame | None:
+        """The stream of raw messages that `stream` leaves out as undecodable, if there can be any."""
+
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """All that an input holds now."""
 
@@ -42,54 +53,95 @@ class FileFeeds:
     data_dir: str
     max_files_per_batch: int | None = None
 
-    def stream(self, spark: SparkSession, name: str, skip_backlog: bool = False) -> DataFrame:
-        reader = spark.readStream.schema(FEED_SCHEMAS[name]).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    def stream(
+        self, spark: SparkSession, name: str, skip_backlog: bool = False, schema: StructType | None = None
+    ) -> DataFrame:
+        reader = spark.readStream.schema(schema or FEED_SCHEMAS[name])
+        reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         rows = reader.parquet(f"{self.data_dir}/{{{name}.parquet,{name}}}")
         # A condition on file metadata is applied while listing: the files count as seen but stay unopened.
         return rows.where(F.col("_metadata.file_size") < 0) if skip_backlog else rows
 
+    def rejects(self, spark: SparkSession, name: str, skip_backlog: bool = False) -> None:
+        return None
+
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return read_table(spark, self.data_dir, name)
 
 
 @dataclass(frozen=True)
-class KafkaFeeds:
-    """Inputs that are Kafka topics of the same names. Needs Spark's Kafka package.
+class TopicFeeds(ABC):
+    """Inputs that are partitioned topics of the same names.
 
     Values are framed JSON, or framed Avro for the topics that have an entry in `avro_schemas`.
-    Offsets order messages within a partition only, so a topic must be keyed by the entity whose
-    last write is to win.
+    Offsets recur across partitions, so `msg_offset` gets the partition as its low bits, unless the
+    input has a column for it. It orders messages within a partition only, so a topic must be keyed by
+    the entity whose last write is to win.
     """
 
-    servers: str
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    avro_schemas: Mapping[str, str] = field(default_factory=dict)
+    avro_schemas: Mapping[str, str] = field(default_factory=dict, kw_only=True)
+
+    @abstractmethod
+    def records(self, spark: SparkSession, name: str, start: StartPosition | None) -> DataFrame:
+        """A topic's raw records: a stream from `start`, or without one a table."""
 
     def stream(self, spark: SparkSession, name: str, skip_backlog: bool = False) -> DataFrame:
-        start = "latest" if skip_backlog else "earliest"
-        records = spark.readStream.load(format="kafka", startingOffsets=start, **self._options(name))
-        return self.decode(records, name)
+        return self.decode(self.records(spark, name, "latest" if skip_backlog else "earliest"), name)
+
+    def rejects(self, spark: SparkSession, name: str, skip_backlog: bool = False) -> DataFrame | None:
+        if not _value_schema(name):
+            return None
+        records = self.records(spark, name, "latest" if skip_backlog else "earliest")
+        # A record without a value is no fault: it tells the broker to compact its key away.
+        return records.where(F.col("payload").isNotNull() & self._value(name).isNull())
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
-        return self.decode(spark.read.load(format="kafka", **self._options(name)), name)
+        return self.decode(self.records(spark, name, None), name)
 
     def decode(self, records: DataFrame, name: str) -> DataFrame:
-        """Turn Kafka records into rows of the input's declared schema."""
+        """Turn the records that can be decoded into rows of the input's declared schema."""
         schema = FEED_SCHEMAS[name]
-        in_value = StructType([column for column in schema if column.name not in RECORD_COLUMNS])
-        if name in self.avro_schemas:
-            value = from_avro(body(F.col("value")), self.avro_schemas[name])
-        else:
-            value = unframe(F.col("value"), in_value)
-        sources = {column: F.col(source) for column, source in RECORD_COLUMNS.items()}
-        columns = [
-            sources.get(column.name, value[column.name]).cast(column.dataType).alias(column.name)
-            for column in schema
-        ]
-        # A record without a value only tells the broker to compact its key away.
-        return (records.where(F.col("value").isNotNull()) if in_value else records).select(*columns)
-
-    def _options(self, topic: str) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": topic, **self.options}
+        if "topic_partition" not in schema.names:
+            position = F.shiftleft("msg_offset", PARTITION_BITS) + F.col("topic_partition")
+            records = records.withColumn("msg_offset", position)
+        if _value_schema(name):
+            records = records.select("*", F.inline(F.array_compact(F.array(self._value(name)))))
+        return records.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+
+    def _value(self, name: str) -> Column:
+        if name not in self.avro_schemas:
+            return try_unframe(F.col("payload"), _value_schema(name))
+        # This mode gives a record of nulls for bytes that it cannot read.
+        value = from_avro(body(F.col("payload")), self.avro_schemas[name], {"mode": "PERMISSIVE"})
+        return F.when(F.to_json(value, {"ignoreNullFields": "true"}) != "{}", value)
+
+
+@dataclass(frozen=True)
+class KafkaFeeds(TopicFeeds):
+    """Topics on Kafka brokers. Needs Spark's Kafka package."""
+
+    servers: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def records(self, spark: SparkSession, name: str, start: StartPosition | None) -> DataFrame:
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": name, **self.options}
+        reader = spark.readStream.option("startingOffsets", start) if start else spark.read
+        return reader.load(format="kafka", **options).select(*KAFKA_COLUMNS.values()).toDF(*KAFKA_COLUMNS)
+
+
+@dataclass(frozen=True)
+class ArchivedTopics(TopicFeeds):
+    """Topics whose raw records were saved as Parquet files, to replay them without a broker."""
+
+    files: FileFeeds
+
+    def records(self, spark: SparkSession, name: str, start: StartPosition | None) -> DataFrame:
+        if start:
+            return self.files.stream(spark, name, start == "latest", TOPIC_RECORDS)
+        return spark.read.schema(TOPIC_RECORDS).parquet(f"{self.files.data_dir}/{name}.parquet", recursiveFileLookup=True)
+
+
+def _value_schema(name: str) -> StructType:
+    return StructType([column for column in FEED_SCHEMAS[name] if column.name not in TOPIC_RECORDS.names])

@@ -1,4 +1,4 @@
-"""The declared schemas of the twelve inputs. Nothing is ever inferred from the data.
+"""The declared schemas of the thirteen inputs. Nothing is ever inferred from the data.
 
 `rowtime` is a message's own time and `msg_offset` its position in the feed, rising with arrival.
 """
@@ -143,6 +143,8 @@ SENSOR_EVENTS = _record(
     rowtime=TIME,
 )
 
+SENSOR_FEED = StructType([StructField("msg_offset", LONG), *SENSOR_EVENTS])
+
 CAMERA_MESSAGES = _record(msg_offset=LONG, msg_key=TEXT, payload=BinaryType(), rowtime=TIME)
 
 ROUTE_STOPS = _record(
@@ -163,10 +165,19 @@ SCHEMAS = {
     "shop_changes": SHOP_CHANGES,
     "work_orders": WORK_ORDERS,
     "sensor_events": SENSOR_EVENTS,
+    "sensor_feed": SENSOR_FEED,
     "camera_messages": CAMERA_MESSAGES,
     "route_stops": ROUTE_STOPS,
     "station_points": STATION_POINTS,
 }
 
-# Jobs can also read the messages that surge detection publishes.
-FEED_SCHEMAS = {**SCHEMAS, "surges": _record(msg_offset=LONG, msg_key=TEXT, payload=BinaryType())}
+# The raw messages of a partitioned topic, in which an offset is unique only within its partition.
+TOPIC_RECORDS = _record(topic_partition=INT, msg_offset=LONG, msg_key=BinaryType(), payload=BinaryType(), rowtime=TIME)
+
+# Jobs can also read what surge detection publishes, the raw payment topic, and numbered versions of work orders.
+FEED_SCHEMAS = {
+    **SCHEMAS,
+    "surges": _record(msg_offset=LONG, msg_key=TEXT, payload=BinaryType()),
+    "payment_topic": TOPIC_RECORDS,
+    "work_order_changes": StructType([*WORK_ORDERS, StructField("version", LONG)]),
+}

@@ -58,8 +58,42 @@ class MicroBatch:
         return self.rows.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
+@dataclass(frozen=True)
+class RunningJob:
+    """The streaming queries of one job, which run and stop together. A `with` block stops them at its end."""
+
+    queries: list[StreamingQuery]
+
+    def __enter__(self) -> RunningJob:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.stop()
+
+    def drain(self) -> None:
+        """Wait until all input that has arrived is processed."""
+        # The first wait may be ended by a look at the input that began before the newest of it arrived.
+        for query in 2 * self.queries:
+            query.processAllAvailable()
+
+    def wait(self) -> None:
+        """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
 class StreamJob(ABC):
-    """A streaming query that can be stopped at any moment and resumed from its progress folder."""
+    """A streaming query that can be stopped at any moment and resumed from its progress folder.
+
+    Messages of a topic that cannot be decoded are kept whole in the output `undecodable/<input>`.
+    """
 
     def __init__(self, spark: SparkSession, locations: Locations) -> None:
         self.spark = spark
@@ -82,29 +116,37 @@ class StreamJob(ABC):
         return f"{self.locations.output}/{name}"
 
     def database(self) -> Database:
-        """The database that the locations name, or else an embedded one among the job's outputs."""
-        return self.locations.database or Database.embedded(self.spark, self.path("database"))
+        """The database that the locations name, or else the session's, or else an embedded one among the outputs."""
+        return self.locations.database or Database.of_session(self.spark, self.path("database"))
 
     def catch_up(self, start: StartPosition = "earliest") -> Self:
         """Process everything that has arrived, then stop. `start` applies to the first run only."""
         self._position(start)
-        self._query(skip_backlog=False).trigger(availableNow=True).start().awaitTermination()
+        self._start(skip_backlog=False, availableNow=True).wait()
         return self
 
-    def follow(
-        self, every: timedelta = timedelta(seconds=15), start: StartPosition = "earliest"
-    ) -> StreamingQuery:
-        """Keep processing new input until the returned query is stopped."""
+    def follow(self, every: timedelta = timedelta(seconds=15), start: StartPosition = "earliest") -> RunningJob:
+        """Keep processing new input until the returned job is stopped."""
         self._position(start)
-        return self._query(skip_backlog=False).trigger(processingTime=interval(every)).start()
+        return self._start(skip_backlog=False, processingTime=interval(every))
 
     def finish(self) -> Self:
         """Declare the end of the input, so that a job which holds rows back releases them."""
         return self
 
-    def _query(self, skip_backlog: bool) -> DataStreamWriter:
-        stream = self.plan(lambda name: self.locations.feeds().stream(self.spark, name, skip_backlog))
-        return self.writer(stream).option("checkpointLocation", f"{self.locations.progress}/stream")
+    def _start(self, skip_backlog: bool, **trigger: bool | str) -> RunningJob:
+        feeds, writers = self.locations.feeds(), {}
+
+        def open_stream(name: str) -> DataFrame:
+            if (rejects := feeds.rejects(self.spark, name, skip_backlog)) is not None:
+                output = f"undecodable/{name}"
+                writers[output] = rejects.writeStream.format("parquet").option("path", self.path(output))
+            return feeds.stream(self.spark, name, skip_backlog)
+
+        writers["stream"] = self.writer(self.plan(open_stream))
+        folders = (f"{self.locations.progress}/{name}" for name in writers)
+        timed = (writer.trigger(**trigger) for writer in writers.values())
+        return RunningJob([writer.start(checkpointLocation=folder) for writer, folder in zip(timed, folders)])
 
     def _position(self, start: StartPosition) -> None:
         if start not in ("earliest", "latest"):
@@ -112,7 +154,7 @@ class StreamJob(ABC):
         marker = StoragePath(self.spark, f"{self.locations.progress}/started")
         if not marker.exists():
             if start == "latest":
-                self._query(skip_backlog=True).trigger(availableNow=True).start().awaitTermination()
+                self._start(skip_backlog=True, availableNow=True).wait()
             marker.create(start)
 
 

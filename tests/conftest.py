@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample():
     """The sample inputs as they are."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample inputs")
     return Inputs(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -17,7 +17,7 @@ MIDNIGHT = datetime(2025, 3, 3, tzinfo=UTC)
 
 
 class Inputs:
-    """A folder of the twelve inputs, which DuckDB can query under their names."""
+    """A folder of the thirteen inputs, which DuckDB can query under their names."""
 
     def __init__(self, folder: Path):
         self.path = str(folder)

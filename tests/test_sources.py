@@ -6,7 +6,7 @@ from millrace.sources import framed_json
 from millrace.sources.avro import avro_schema, read_avro, write_avro
 from millrace.sources.change_log import SourceTable
 from millrace.sources.feeds import KafkaFeeds
-from millrace.sources.schemas import PROFILE_CHANGES, SCHEMAS, SHOP_CHANGES
+from millrace.sources.schemas import PROFILE_CHANGES, SCHEMAS, SHOP_CHANGES, TOPIC_RECORDS
 from millrace.sources.tables import read_table
 from tests.support.tables import assert_same_rows, at, frame, tuples
 
@@ -37,13 +37,15 @@ def test_the_header_holds_a_signed_schema_id(spark):
     assert spark.range(1).select(F.array(*read)).first()[0] == ids
 
 
-def test_kafka_records_become_rows_of_the_declared_schema(spark, sample):
+def test_topic_records_become_rows_of_the_declared_schema(spark, sample):
     trades, feeds = read_table(spark, sample.path, "trades"), KafkaFeeds("broker.example:9092")
     value = framed_json.frame(["side", "quantity", "symbol", "price", "account", "userid"], 1)
-    records = trades.select("msg_offset", "msg_key", value, "rowtime").toDF("offset", "key", "value", "timestamp")
-    tombstone = frame(spark, records.schema, [(0, b"k", None, at(0))])
-    assert_same_rows(feeds.decode(records.union(tombstone), "trades"), trades)
+    records = trades.select(F.lit(3), "msg_offset", "msg_key", value, "rowtime").toDF(*TOPIC_RECORDS.names)
+    tombstone = frame(spark, TOPIC_RECORDS, [(0, 0, b"k", None, at(0))])
+    positioned = trades.withColumn("msg_offset", F.col("msg_offset") * 2**16 + 3)
+    assert_same_rows(feeds.decode(records.union(tombstone), "trades"), positioned)
     assert tuples(feeds.decode(tombstone, "camera_messages")) == [(0, "k", None, at(0))]
+    assert_same_rows(feeds.decode(records, "payment_topic"), records)
 
 
 def test_the_last_change_in_the_log_decides_whatever_the_order_of_rows(spark):
