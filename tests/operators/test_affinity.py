@@ -2,12 +2,14 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators import affinity
 from millrace.operators.set_similarity import similar_sets
 from millrace.operators.tiled_join import tiled_join
+from millrace.workspace import materialize
 from tests.support.tables import frame, tuples
 
 MATRIX = "source int, via int, weight long"
@@ -72,6 +74,21 @@ def test_top_products_are_exact(spark, tile_side):
     assert tuples(best, "source", "rank", "target", "score", "shared") == expected
 
 
+def test_many_popular_vias_store_only_the_heads_of_the_lists(spark, monkeypatch):
+    chance, stored = random.Random(6), []
+    weights = np.zeros((600, 25), int)
+    for row in weights:
+        row[chance.sample(range(25), 5)] = chance.choices([1, 1, 1, 2, 9], k=5)
+    left = matrix(spark, {cell: weight for cell, weight in np.ndenumerate(weights) if weight})
+    monkeypatch.setattr(affinity, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    best = affinity.top_products(left, affinity.transposed(left), left.selectExpr("source", "source AS target"), 10, 50)
+
+    scores = weights @ weights.T * (1 - np.eye(600, dtype=int))
+    expected = [(s, rank + 1, t) for (s, rank), t in np.ndenumerate(np.argsort(-scores, kind="stable")[:, :10])]
+    assert tuples(best, "source", "rank", "target") == expected
+    assert max(rows.count() for rows in stored) <= 600 * 15
+
+
 @pytest.mark.parametrize("threshold", [0.4, 0.75])
 def test_similar_sets_finds_every_true_pair_and_no_other(spark, small_slices, threshold):
     sets = defaultdict(set)
