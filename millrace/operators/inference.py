@@ -11,22 +11,33 @@ TextModel = Callable[[Sequence[str], int], Sequence[str]]
 PROMPTS_PER_CALL = 64
 
 
-def ask_model(prompts: DataFrame, model: TextModel, max_tokens: int, concurrency: int | None = None) -> DataFrame:
-    """Answer every distinct `prompt`, giving `(prompt, answer)`.
-
-    Every action on the result calls the model again, so store it first. `concurrency` sets how many
-    tasks call the model at once; left out, it follows the size of the input.
+def ask_model(
+    prompts: DataFrame,
+    model: TextModel,
+    max_tokens: int,
+    concurrency: int | None = None,
+    prompts_per_call: int = PROMPTS_PER_CALL,
+) -> DataFrame:
+    """Ask every distinct `prompt` once, giving `(prompt, answer, failure)`, of which one of the last two is null.
+
+    An empty answer or a call that raises is a failure of its own prompts only, and costs no other
+    answer. Every action on the result calls the model again, so store it first. `concurrency` sets how
+    many tasks call the model at once; left out, it follows the size of the input.
     """
 
+    def outcomes(asked: list[str]) -> list[tuple[str, str | None, str | None]]:
+        try:
+            answers = list(zip(asked, model(asked, max_tokens), strict=True))
+        except Exception as error:
+            return [(prompt, None, repr(error)) for prompt in asked]
+        return [(prompt, answer or None, None if answer else "empty answer") for prompt, answer in answers]
+
     def answered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), PROMPTS_PER_CALL):
-                asked = batch["prompt"].iloc[start : start + PROMPTS_PER_CALL].tolist()
-                answers = list(model(asked, max_tokens))
-                if len(answers) != len(asked) or not all(answers):
-                    raise ValueError("the model must give a non-empty answer to every prompt")
-                yield pd.DataFrame({"prompt": asked, "answer": answers})
+            for start in range(0, len(batch), prompts_per_call):
+                asked = batch["prompt"].iloc[start : start + prompts_per_call].tolist()
+                yield pd.DataFrame(outcomes(asked), columns=["prompt", "answer", "failure"])
 
     distinct = prompts.select("prompt").distinct()
     shared_out = distinct.repartition(concurrency, "prompt") if concurrency else distinct
-    return shared_out.mapInPandas(answered, "prompt string, answer string")
+    return shared_out.mapInPandas(answered, "prompt string, answer string, failure string")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import earliest_time, latest_time, window_start
-from millrace.operators.inference import TextModel, ask_model
+from millrace.operators.inference import PROMPTS_PER_CALL, TextModel, ask_model
 from millrace.operators.keyed import join_by_key
 from millrace.plans.transit import advice, cameras, crowding, fleet
 from millrace.plans.transit.crowding import SERIES
@@ -93,7 +93,7 @@ class SurgeDetectionJob(_CameraFeedJob):
         to_score = headcounts.select(*crowding.SCORED_COLUMNS)
         concurrently(
             self.spark,
-            lambda: self.headcounts.replace(headcounts, headcounts, batch.id),
+            lambda: self.headcounts.put(headcounts, batch.id),
             lambda: self.scores.advance(to_score, batch, lambda scores: self._publish(scores, batch)),
         )
 
@@ -121,7 +121,8 @@ class SurgeAdviceJob(MicroBatchJob):
     """Ask a text model about every published surge, and publish its answers.
 
     The input is the output of a `SurgeDetectionJob`. Answers are stored under their prompts before
-    they are published, so a restart does not ask again.
+    they are published, so a restart does not ask again. A prompt that fails is asked once more on its own.
+    If it fails again, its surge waits in `unanswered`, with the reason, and is tried with the next batch.
     """
 
     def __init__(
@@ -138,6 +139,7 @@ class SurgeAdviceJob(MicroBatchJob):
         self.model = model or advice.offline_advisor()
         self.max_tokens, self.concurrency = max_tokens, concurrency
         self.answers = KeyedTable(spark, self.path("answers"), ["prompt"])
+        self.unanswered = FolderTable(spark, self.path("unanswered"))
         self.topic = Topic(spark, self.path("advice"), forward_to)
         self._format = advice_format(schema_id)
 
@@ -145,19 +147,32 @@ class SurgeAdviceJob(MicroBatchJob):
         return open_stream("surges")
 
     def process(self, batch: MicroBatch) -> None:
-        messages = batch.keep(newest_messages(batch.rows))
+        messages = batch.rows
+        if self.unanswered.exists(batch.id):
+            # These come before every offset, so any new message about the same surge replaces them.
+            waiting = surge_format().encode(self.unanswered.read(batch.id)).withColumn("msg_offset", F.lit(-1))
+            messages = messages.unionByName(waiting)
+        messages = batch.keep(newest_messages(messages))
         surges = surge_format().decode(messages).withColumn("prompt", advice.surge_prompt())
-        unanswered = surges.join(self.answers.read(), "prompt", "anti") if self.answers.exists() else surges
-        answers = batch.keep(ask_model(unanswered, self.model, self.max_tokens, self.concurrency))
-        self.answers.insert_absent(answers, ["answer"])
+        unasked = surges.join(self.answers.lookup(surges), "prompt", "anti") if self.answers.exists() else surges
+        failures = self._ask(unasked, PROMPTS_PER_CALL, batch)
+        if not failures.isEmpty():
+            failures = self._ask(failures, 1, batch)
 
-        advised = surges.join(self.answers.read().withColumnRenamed("answer", "recommendation"), "prompt")
+        advised = surges.join(self.answers.lookup(surges).withColumnRenamed("answer", "recommendation"), "prompt")
         withdrawals = messages.where(F.col("payload").isNull()).select("msg_key", "payload")
+        self.unanswered.replace(surges.join(failures, "prompt"), batch.id)
         self.topic.publish(self._format.encode(advised).unionByName(withdrawals), batch.id)
 
     def result(self) -> DataFrame:
         return self._format.decode(self.topic.current())
 
+    def _ask(self, prompts: DataFrame, prompts_per_call: int, batch: MicroBatch) -> DataFrame:
+        """Store the answers that the model gives, and return `(prompt, failure)` for the rest."""
+        outcomes = batch.keep(ask_model(prompts, self.model, self.max_tokens, self.concurrency, prompts_per_call))
+        self.answers.put(outcomes.select("prompt", "answer").dropna())
+        return outcomes.select("prompt", "failure").dropna()
+
 
 class LiveFleetJob(_CameraFeedJob):
     """Keep a snapshot of every train's latest departure and load, dropping trains that have gone quiet.

@@ -1,11 +1,12 @@
 from functools import partial
 
 from millrace.plans.transit import jobs, queries, sql
+from millrace.sinks.messages import Topic
 from millrace.sources.schemas import CAMERA_MESSAGES
 from millrace.streaming.job import Locations
 from tests.support.examples import camera_message
 from tests.support.feeds import crashing, mostly_in_order, shuffled
-from tests.support.tables import arrow_table, assert_same_rows, records, tuples
+from tests.support.tables import arrow_table, assert_same_rows, at, frame, records, tuples
 
 
 def test_streamed_surges_equal_those_of_the_whole_history(spark, awkward, feed):
@@ -44,6 +45,31 @@ def test_advice_is_asked_once_and_withdrawn_with_its_surge(spark, feed, tmp_path
     assert calls.read_text() == "?"
 
 
+def test_a_failed_prompt_costs_no_other_answer_and_waits_for_the_next_batch(spark, feed, tmp_path):
+    calls, mended = tmp_path / "calls.txt", tmp_path / "mended"
+
+    def model(prompts, max_tokens):
+        with calls.open("a") as log:
+            log.write("?" * len(prompts))
+        # The answers and the failure are made up for the test.
+        answers = ["" if "Stop 7\n" in prompt and not mended.exists() else "Wait." for prompt in prompts]
+        if answers == [""]:
+            raise TimeoutError
+        return answers
+
+    layout, topic = jobs.surge_format(), Topic(spark, f"{feed.locations.input}/surges")
+    schema = ", ".join(f"{name} {kind}" for name, kind in layout.fields.items())
+    surges = layout.encode(frame(spark, schema, [("Red", "UP", f"Stop {n}", at(0), 9, 1, 3.0, None) for n in range(70)]))
+    topic.publish(surges, 0)
+    job = jobs.SurgeAdviceJob(spark, feed.locations, model).catch_up()
+    assert (job.result().count(), len(calls.read_text())) == (69, 71)
+    assert tuples(job.unanswered.read(), "current_station", "failure") == [("Stop 7", "TimeoutError()")]
+    mended.touch()
+    topic.publish(surges.limit(1), 1)
+    assert (job.catch_up().result().count(), len(calls.read_text())) == (70, 72)
+    assert job.unanswered.read().isEmpty()
+
+
 def test_the_offline_advisor_answers_every_surge(spark, sample):
     advised = queries.surge_advice_job(spark, sample.path)
     assert_same_rows(advised.where("recommendation <> ''").drop("prompt", "recommendation"), sample.sql(sql.SURGES))
