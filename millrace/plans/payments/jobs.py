@@ -2,18 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.operators.keyed import latest_by_key
 from millrace.operators.ordering import including_row
 from millrace.plans.payments import fraud
 from millrace.plans.payments.leads import LeadThresholds, upsell_leads
 from millrace.plans.payments.ledger import LEDGER_INPUTS, as_ledger, newest_windows, window_totals
+from millrace.session import concurrently
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.sinks.lake import KeyedLakeView
+from millrace.sources.framed_json import try_unframe
+from millrace.sources.schemas import PAYMENTS
 from millrace.streaming.history import RunningHistory
 from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream
 
-ALERT_ORDER = ["alert_timestamp", "transaction_id", "alert_type"]
+ALERT_KEYS = ["transaction_id", "alert_type"]
+ALERT_ORDER = ["alert_timestamp", *ALERT_KEYS]
+MESSAGE_KEYS = ["topic_partition", "msg_offset"]
 
 
 class _LiveLedgerJob(MicroBatchJob):
@@ -27,10 +33,9 @@ class _LiveLedgerJob(MicroBatchJob):
         return open_stream("payments").select(*LEDGER_INPUTS)
 
     def update_ledger(self, batch: MicroBatch) -> DataFrame:
-        """Fold a batch into the ledger and return the accounts that it touched."""
-        totals = batch.keep(newest_windows(window_totals(batch.rows)))
-        self.ledger.merge(totals, newest_windows, batch.id)
-        return totals.select("account_no")
+        """Fold a batch into the ledger and return the rows of the accounts that it touched."""
+        self.ledger.merge(batch.keep(newest_windows(window_totals(batch.rows))), newest_windows, batch.id)
+        return as_ledger(self.ledger.written_by(batch.id))
 
 
 class PaymentLedgerJob(_LiveLedgerJob):
@@ -41,8 +46,7 @@ class PaymentLedgerJob(_LiveLedgerJob):
         self.lake = KeyedLakeView(spark, self.path("lake"), table_name, self.ledger.keys)
 
     def process(self, batch: MicroBatch) -> None:
-        accounts = self.update_ledger(batch)
-        self.lake.upsert(as_ledger(self.ledger.lookup(accounts)), batch.id)
+        self.lake.upsert(self.update_ledger(batch), batch.id)
 
     def result(self) -> DataFrame:
         return self.lake.by_name()
@@ -59,9 +63,8 @@ class UpsellLeadJob(_LiveLedgerJob):
         self.leads = KeyedTable(spark, self.path("leads"), ["account_no"])
 
     def process(self, batch: MicroBatch) -> None:
-        accounts = self.update_ledger(batch)
-        newest = as_ledger(self.ledger.lookup(accounts))
-        self.leads.replace(accounts, upsell_leads(newest, self.thresholds), batch.id)
+        newest = self.update_ledger(batch)
+        self.leads.replace(newest, upsell_leads(newest, self.thresholds), batch.id)
 
     def result(self) -> DataFrame:
         return self.leads.read()
@@ -87,7 +90,7 @@ class FraudAlertJob(MicroBatchJob):
             fraud.with_user_state,
             including_row(fraud.user_state()),
         )
-        self.alerts = KeyedTable(spark, self.path("alerts"), ["transaction_id", "alert_type"], "alert_timestamp")
+        self.alerts = KeyedTable(spark, self.path("alerts"), [*fraud.USER, *ALERT_KEYS], "alert_timestamp")
         self.latest_alerts = KeyedTable(spark, self.path("latest_alerts"), fraud.USER)
 
     def plan(self, open_stream: OpenStream) -> DataFrame:
@@ -98,12 +101,13 @@ class FraudAlertJob(MicroBatchJob):
 
     def result(self) -> DataFrame:
         """Every alert, with `is_latest` marking the one that the table keyed by user holds."""
-        latest = self.latest_alerts.read().select(*self.alerts.keys, F.lit(True).alias("is_latest"))
-        return self.alerts.read().join(latest, self.alerts.keys, "left").fillna({"is_latest": False})
+        latest = self.latest_alerts.read().select(*ALERT_KEYS, F.lit(True).alias("is_latest"))
+        return self.alerts.read().join(latest, ALERT_KEYS, "left").fillna({"is_latest": False})
 
     def _alert(self, judged: DataFrame, batch: MicroBatch) -> None:
         alerts = batch.keep(fraud.raise_alerts(judged, self.rules))
         possible_alerts = judged.select(
+            "user_id",
             "transaction_id",
             F.explode(F.lit(list(fraud.REASONS))).alias("alert_type"),
             F.col("rowtime").alias("alert_timestamp"),
@@ -116,9 +120,45 @@ class FraudAlertJob(MicroBatchJob):
         # Only a user whose latest alert was withdrawn needs a look at the older ones.
         users, candidates = alerts.select("user_id"), alerts
         if self.latest_alerts.exists():
-            revisited = self.latest_alerts.read().join(judged, "transaction_id", "semi")
+            revisited = self.latest_alerts.lookup(judged).join(judged, "transaction_id", "semi")
             withdrawn = batch.keep(revisited.select("user_id").join(users.distinct(), "user_id", "anti"))
             if not withdrawn.isEmpty():
                 users = users.union(withdrawn)
-                candidates = alerts.unionByName(self.alerts.read().join(withdrawn, "user_id", "semi"))
+                candidates = alerts.unionByName(self.alerts.lookup(withdrawn))
         self.latest_alerts.replace(users, latest_by_key(candidates, fraud.USER, ALERT_ORDER), batch.id)
+
+
+class PaymentTopicJob(MicroBatchJob):
+    """Load the raw payment topic into a table, quarantining the values that do not decode.
+
+    A message is identified by its partition and offset together, so one that is delivered again is
+    stored once. It has the time of its first delivery, which keeps that lookup to recent files.
+    """
+
+    def __init__(self, spark: SparkSession, locations: Locations) -> None:
+        super().__init__(spark, locations)
+        self.payments = KeyedTable(spark, self.path("payments"), MESSAGE_KEYS, "rowtime")
+        self.quarantine = KeyedTable(spark, self.path("quarantine"), MESSAGE_KEYS, "rowtime")
+
+    def plan(self, open_stream: OpenStream) -> DataFrame:
+        in_value = StructType([column for column in PAYMENTS if column.name != "rowtime"])
+        decoded = {"msg_key": F.col("msg_key").cast("string"), "payment": try_unframe(F.col("payload"), in_value)}
+        return open_stream("payment_topic").withColumns(decoded)
+
+    def process(self, batch: MicroBatch) -> None:
+        is_broken = F.col("payment").isNull()
+        messages = batch.keep(batch.rows.withColumn("payload", F.when(is_broken, F.col("payload"))))
+        payments = messages.where(~is_broken).select(*MESSAGE_KEYS, "msg_key", "payment.*", "rowtime")
+        concurrently(
+            self.spark,
+            lambda: self.payments.insert_absent(payments, ["rowtime"], batch.id),
+            lambda: self.quarantine.insert_absent(messages.where(is_broken).drop("payment"), ["rowtime"], batch.id),
+        )
+
+    def result(self) -> DataFrame:
+        """Every message with its status, and the main fields of those that were loaded."""
+        message = (*MESSAGE_KEYS, "msg_key", "rowtime")
+        fields = ("transaction_id", "payer_account_no", "payee_account_no", "amount", "address.country")
+        loaded = self.payments.read().select(*message, F.lit("loaded").alias("status"), *fields)
+        quarantined = self.quarantine.read().select(*message, F.lit("quarantined").alias("status"))
+        return loaded.unionByName(quarantined, allowMissingColumns=True)

@@ -2,9 +2,9 @@ from functools import partial
 
 from millrace.operators.keyed import latest_by_key
 from millrace.plans.payments import jobs, queries, sql
-from millrace.sources.schemas import PAYMENTS
+from millrace.sources.schemas import PAYMENTS, TOPIC_RECORDS
 from millrace.workspace import unique_name
-from tests.support.examples import payments
+from tests.support.examples import MESSAGE_HEADER, payments
 from tests.support.feeds import mostly_in_order, shuffled
 from tests.support.tables import arrow_table, assert_same_rows, at, tuples
 
@@ -36,3 +36,27 @@ def test_a_late_payment_withdraws_an_alert_and_an_older_one_becomes_the_latest(s
         feed.deliver(payments=arrow_table(PAYMENTS, arrivals))
         assert tuples(job.catch_up().latest_alerts.read(), "transaction_id") == latest
     assert job.result().isEmpty()
+
+
+def test_an_early_payment_that_comes_last_rewrites_no_other_user_s_rows(spark, feed):
+    rows = payments(*({"user_id": f"user {n % 3}", "rowtime": at(n + 1)} for n in range(30)), {"user_id": "user 0"})
+    job = jobs.FraudAlertJob(spark, feed.locations)
+    for arrivals in (rows[:30], rows[29:]):
+        feed.deliver(payments=arrow_table(PAYMENTS, arrivals))
+        job.catch_up()
+    assert tuples(job.history.rows.written_by(1), "user_id") == [("user 0",)] * 11
+
+
+def test_every_message_of_the_topic_is_loaded_or_quarantined_once(spark, feed):
+    # The broken values are made up for the test.
+    whole = MESSAGE_HEADER + b'{"transaction_id":"t","amount":2.5,"address":{"country":"A"}}'
+    values = [whole, whole, whole[:30], whole.replace(b"2.5", b"[]"), None]
+    messages = [(number % 2, number // 2, b"user", value, at(number)) for number, value in enumerate(values)]
+    deliveries = [arrow_table(TOPIC_RECORDS, part) for part in (messages[:1], messages[:3] * 2, messages[1:])]
+    job = feed.replay(partial(jobs.PaymentTopicJob, spark), payment_topic=deliveries)
+    assert tuples(job.result(), "msg_offset", "topic_partition", "status", "amount", "country") == [
+        (0, 0, "loaded", 2.5, "A"),
+        (0, 1, "loaded", 2.5, "A"),
+        *((*message, "quarantined", None, None) for message in [(1, 0), (1, 1), (2, 0)]),
+    ]
+    assert {payload for (payload,) in tuples(job.quarantine.read(), "payload")} == set(values[2:])
