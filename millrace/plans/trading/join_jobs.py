@@ -1,7 +1,9 @@
 """Jobs that keep trader records and match trades and transactions with them."""
 
+import json
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +13,10 @@ from millrace.functions.times import earliest_time, instant
 from millrace.operators.keyed import join_by_key
 from millrace.plans.trading.joins import JoinMemory, enrich_transactions, trades_with_recent_traders
 from millrace.session import concurrently
+from millrace.sinks.folder_table import FolderTable
 from millrace.sinks.keyed_table import KeyedTable
-from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream, StreamJob, side_by_side
+from millrace.storage import StoragePath
+from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream, side_by_side
 
 # How far the clock may step back, for instance when the job moves to another machine.
 CLOCK_DRIFT = timedelta(minutes=1)
@@ -26,21 +30,47 @@ def load_traders(versions: DataFrame, path: str) -> DataFrame:
     return traders.read()
 
 
-class BoundedTradeJoinJob(StreamJob):
-    """Join the trade and trader streams, remembering each side for a limited span of event time."""
+class BoundedTradeJoinJob(MicroBatchJob):
+    """Join the trade and trader streams, remembering each side for a limited span of event time.
+
+    Rows that arrive beyond the tolerated disorder cannot be matched any more. They are kept whole in
+    `late_trades` and `late_trader_versions`.
+    """
+
+    time_column = "rowtime"
 
     def __init__(self, spark: SparkSession, locations: Locations, memory: JoinMemory = JoinMemory()) -> None:
         super().__init__(spark, locations)
         self.memory = memory
+        self.pairs = FolderTable(spark, self.path("pairs"))
+        self.late = {name: FolderTable(spark, self.path(f"late_{name}")) for name in ("trades", "trader_versions")}
 
     def plan(self, open_stream: OpenStream) -> DataFrame:
-        return trades_with_recent_traders(open_stream("trades"), open_stream("trader_versions"), self.memory)
+        streams = {name: open_stream(name) for name in self.late}
+        streams["pairs"] = trades_with_recent_traders(*streams.values(), self.memory, self.time_column)
+        return side_by_side(streams.get, *streams)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.format("parquet").option("path", self.path("pairs"))
+        return super().writer(stream).outputMode("append")
+
+    def process(self, batch: MicroBatch) -> None:
+        time = F.coalesce(*(F.col(name)[self.time_column] for name in self.late))
+        is_late = time <= instant(self._refusal_watermark(batch.id))
+        batch = replace(batch, rows=batch.keep(batch.rows.where(F.col("pairs").isNotNull() | is_late)))
+        outputs = {"pairs": self.pairs, **self.late}
+        concurrently(self.spark, *(partial(table.append, batch.feed(name), batch.id) for name, table in outputs.items()))
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("pairs"))
+        return self.pairs.read()
+
+    def _refusal_watermark(self, batch_id: int) -> int | None:
+        """The time up to which Spark's join refuses a batch's rows: the watermark that it logged for the batch before."""
+        if self.memory.tolerated_disorder is None:
+            return None
+        if batch_id == 0:
+            return 0
+        entry = StoragePath(self.spark, f"{self.locations.progress}/stream/offsets/{batch_id - 1}").read_text()
+        return 1000 * json.loads(entry.splitlines()[1])["batchWatermarkMs"]
 
 
 class ClockTradeJoinJob(BoundedTradeJoinJob):
@@ -50,13 +80,13 @@ class ClockTradeJoinJob(BoundedTradeJoinJob):
     clock time with its progress, so a retried batch makes the same pairs.
     """
 
+    time_column = "processed_at"
+
+    def __init__(self, spark: SparkSession, locations: Locations, memory: JoinMemory = JoinMemory()) -> None:
+        super().__init__(spark, locations, replace(memory, tolerated_disorder=CLOCK_DRIFT))
+
     def plan(self, open_stream: OpenStream) -> DataFrame:
-        trades, versions = (
-            open_stream(name).withColumn("processed_at", F.current_timestamp())
-            for name in ("trades", "trader_versions")
-        )
-        memory = replace(self.memory, tolerated_disorder=CLOCK_DRIFT)
-        return trades_with_recent_traders(trades, versions, memory, time="processed_at")
+        return super().plan(lambda name: open_stream(name).withColumn(self.time_column, F.current_timestamp()))
 
 
 class TransactionEnrichmentJob(MicroBatchJob):
@@ -83,8 +113,7 @@ class TransactionEnrichmentJob(MicroBatchJob):
             lambda: self.versions.upsert(versions, ["msg_offset"], batch.id),
         )
         affected = batch.keep(self.transactions.lookup(transactions).unionByName(self._outdated(versions)).distinct())
-        traders = affected.select(F.col("user_id").alias("userid")).distinct()
-        relevant = batch.keep(join_by_key(self.versions.read(), traders, ["userid"], "semi"))
+        relevant = batch.keep(self.versions.lookup(affected.select(F.col("user_id").alias("userid"))))
         self.enriched.replace(affected, enrich_transactions(affected, relevant), batch.id)
 
     def result(self) -> DataFrame:
@@ -92,6 +121,7 @@ class TransactionEnrichmentJob(MicroBatchJob):
 
     def _outdated(self, versions: DataFrame) -> DataFrame:
         """The stored transactions that are not older than a new record of their trader."""
-        recent = self.transactions.read().where(F.col("rowtime") >= instant(earliest_time(versions, "rowtime")))
         changes = versions.groupBy(F.col("userid").alias("user_id")).agg(F.min("rowtime").alias("changed_at"))
+        is_recent = F.col("rowtime") >= instant(earliest_time(versions, "rowtime"))
+        recent = self.transactions.lookup(self.transactions.keys_that_had(changes.select("user_id"), is_recent))
         return join_by_key(recent, changes, ["user_id"]).where("rowtime >= changed_at").drop("changed_at")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sinks.lake import TARGET_FILE_BYTES, LakeTable, compact_partitions
+from millrace.sinks.lake import TARGET_FILE_BYTES, CompactedLakeView, LakeTable, compact_partitions
 from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream
 from millrace.workspace import materialize
 
@@ -25,6 +25,31 @@ class TradeLakeJob(MicroBatchJob):
         return self.lake.by_name()
 
 
+class MaintainedTradeLakeJob(TradeLakeJob):
+    """Mirror the raw trade feed into a lake table, and merge its small files while the job runs."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        locations: Locations,
+        table_name: str = "trades",
+        target_bytes: int = TARGET_FILE_BYTES,
+        compact_every: int = 4,
+    ) -> None:
+        super().__init__(spark, locations, table_name)
+        self.lake = CompactedLakeView(spark, self.path("lake"), table_name, target_bytes, compact_every)
+
+
+def control_totals(trades: DataFrame, *keys: str) -> DataFrame:
+    """The figures by which stored trades are reconciled with their feed."""
+    return trades.groupBy(*keys).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("msg_offset").alias("distinct_offsets"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("total_quantity"),
+        F.coalesce(F.sum("price"), F.lit(0)).alias("total_price"),
+    )
+
+
 def compact_trade_days(spark: SparkSession, name: str, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact a catalog table partitioned by `trade_date`, and report each day's files and control totals."""
 
@@ -34,10 +59,5 @@ def compact_trade_days(spark: SparkSession, name: str, path: str, target_bytes:
 
     files_before = materialize(files("files_before"))
     compact_partitions(spark, name, path, target_bytes)
-    totals = spark.table(name).groupBy("trade_date").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("msg_offset").alias("distinct_offsets"),
-        F.sum("quantity").alias("total_quantity"),
-        F.sum("price").alias("total_price"),
-    )
+    totals = control_totals(spark.table(name), "trade_date")
     return totals.join(files_before, "trade_date").join(files("files_after"), "trade_date")

@@ -3,19 +3,23 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.operators.ordering import Ordering, including_row
-from millrace.operators.patterns import previous_row
+from millrace.functions.times import shifted, window_start
+from millrace.operators.keyed import join_by_key
+from millrace.operators.patterns import match_pairs
 from millrace.plans.trading import patterns
 from millrace.sinks.keyed_table import KeyedTable
-from millrace.streaming.history import RunningHistory
 from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream
 
+PERIOD = ["symbol", "period"]
+
 
 class PriceIncreaseJob(MicroBatchJob):
     """Report price rises between consecutive trades of a symbol as they happen. Matches may overlap.
 
-    A late trade that falls between two others replaces their match with its own.
+    Trades are stored by symbol and by periods as long as a match can be. A trade can only change its
+    own match and the next trade's, so however late it is, three periods are read and two matches written.
     """
 
     def __init__(
@@ -23,29 +27,24 @@ class PriceIncreaseJob(MicroBatchJob):
     ) -> None:
         super().__init__(spark, locations)
         self.within = within
-        self._last_trade = previous_row(*patterns.PRICE_COLUMNS.values())
-        self.history = RunningHistory(
-            spark,
-            self.path("history"),
-            ["symbol"],
-            patterns.TRADE_ORDER,
-            self._with_last_trade,
-            including_row(self._last_trade),
-        )
-        self.matches = KeyedTable(spark, self.path("matches"), ["higher_offset"], "higher_time")
+        self.matches = KeyedTable(spark, self.path("matches"), ["symbol", "higher_time", "higher_offset"], "higher_time")
+        self._trades = KeyedTable(spark, self.path("trades"), [*PERIOD, *patterns.TRADE_ORDER], "period")
 
     def plan(self, open_stream: OpenStream) -> DataFrame:
-        return open_stream("trades").select("symbol", *patterns.PRICE_COLUMNS.values())
+        period = window_start("rowtime", self.within).alias("period")
+        return open_stream("trades").select("symbol", period, *patterns.PRICE_COLUMNS.values())
 
     def process(self, batch: MicroBatch) -> None:
-        self.history.advance(batch.rows, batch, lambda pairs: self._store_rises(pairs, batch))
+        self._trades.put(batch.rows, batch.id)
+        nearby = batch.keep(self._trades.lookup(self._periods(batch.rows, -1, 0, 1)))
+        pairs = match_pairs(nearby, ["symbol"], patterns.TRADE_ORDER, F.lit(True), overlap=True)
+        pairs = batch.keep(join_by_key(pairs, self._periods(batch.rows, 0, 1), PERIOD, "semi"))
+        rises = pairs.where(patterns.price_rises(self.within))
+        self.matches.replace(patterns.describe_rises(pairs), patterns.describe_rises(rises), batch.id)
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
-    def _store_rises(self, pairs: DataFrame, batch: MicroBatch) -> None:
-        rises = pairs.where(patterns.price_rises(self.within))
-        self.matches.replace(patterns.describe_rises(pairs), patterns.describe_rises(rises), batch.id)
-
-    def _with_last_trade(self, trades: DataFrame, seeds: DataFrame | None) -> DataFrame:
-        return Ordering(trades, ["symbol"], patterns.TRADE_ORDER).with_earlier(trades, self._last_trade, seeds)
+    def _periods(self, trades: DataFrame, *steps: int) -> DataFrame:
+        neighbours = F.array(*(shifted("period", step * self.within) for step in steps))
+        return trades.select("symbol", F.explode(neighbours).alias("period")).distinct()

@@ -74,12 +74,6 @@ def transaction_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_jobs.TransactionEnrichmentJob(spark, Locations.fresh(spark, data_dir)).catch_up().result()
 
 
-def bounded_trade_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of the event-time stream join, in a run for which no row is too late."""
-    memory = joins.JoinMemory(tolerated_disorder=None)
-    return join_jobs.BoundedTradeJoinJob(spark, Locations.fresh(spark, data_dir), memory).catch_up().result()
-
-
 def trade_join_clock_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of the stream join that forgets rows by the clock."""
     return join_jobs.ClockTradeJoinJob(spark, Locations.fresh(spark, data_dir)).catch_up().result()

@@ -69,8 +69,7 @@ class MinuteRevenueJob(MicroBatchJob):
         return volumes.windowed_revenue(orders)
 
     def process(self, batch: MicroBatch) -> None:
-        changed = batch.keep(batch.rows)
-        self.revenue.replace(changed, changed, batch.id)
+        self.revenue.put(batch.keep(batch.rows), batch.id)
 
     def result(self) -> DataFrame:
         return self.revenue.read()

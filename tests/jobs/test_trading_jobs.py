@@ -1,4 +1,6 @@
+import json
 import time
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -7,9 +9,10 @@ import pytest
 from millrace.plans.trading import join_jobs, lake_jobs, pattern_jobs, sql, volume_jobs
 from millrace.plans.trading.joins import JoinMemory
 from millrace.sinks.connectors import Connector
-from millrace.sources.schemas import TRADER_VERSIONS, TRADES
+from millrace.sources.feeds import ArchivedTopics
+from millrace.sources.schemas import TOPIC_RECORDS, TRADER_VERSIONS, TRADES
 from millrace.workspace import unique_name
-from tests.support.examples import trades
+from tests.support.examples import MESSAGE_HEADER, trades
 from tests.support.feeds import consecutive, mostly_in_order, shuffled
 from tests.support.tables import arrow_table, assert_same_rows, at, tuples
 
@@ -65,12 +68,9 @@ def test_the_start_position_counts_on_the_first_start_only(spark, feed, first_st
 def test_a_following_job_picks_up_new_files(spark, feed):
     feed.deliver(trades=one_trade(0, 0))
     job = volume_jobs.SymbolTotalsJob(spark, feed.locations)
-    query = job.follow(timedelta(milliseconds=200), start="latest")
-    try:
+    with job.follow(timedelta(milliseconds=200), start="latest") as running:
         feed.deliver(trades=one_trade(1, 0))
-        query.processAllAvailable()
-    finally:
-        query.stop()
+        running.drain()
     assert tuples(job.result(), "trade_count", "first_offset") == [(1, 1)]
 
 
@@ -103,6 +103,40 @@ def test_price_rises_are_found_once_across_batches(spark, awkward, feed, small_s
     assert_same_rows(job.result(), awkward.sql(sql.OVERLAPPING_PRICE_INCREASES))
 
 
+def test_a_late_trade_revises_only_its_own_match_and_the_next(spark, feed):
+    rows = trades(*({"rowtime": at(10 * n), "price": 2 * n} for n in range(100)), {"rowtime": at(25), "price": 5})
+    job = pattern_jobs.PriceIncreaseJob(spark, feed.locations)
+    for arrivals in (rows[:100], rows[100:]):
+        feed.deliver(trades=arrow_table(TRADES, arrivals))
+        job.catch_up()
+    assert tuples(job.matches.written_by(1), "initial_offset", "higher_offset") == [(2, 100), (100, 3)]
+    assert job.result().count() == 100
+
+
+def test_equal_offsets_of_two_partitions_lose_no_match_and_a_broken_value_is_quarantined(spark, feed):
+    def record(partition, offset):
+        body = json.dumps({"symbol": "AB"[partition], "price": offset}).encode()
+        return partition, offset, None, MESSAGE_HEADER + body, at(offset)
+
+    # The last value is cut off for the test.
+    cut = (0, 2, None, record(0, 2)[3][:-1], at(2))
+    feed.deliver(trades=arrow_table(TOPIC_RECORDS, [*(record(p, offset) for p in (0, 1) for offset in (0, 1)), cut]))
+    locations = replace(feed.locations, input=ArchivedTopics(feed.locations.feeds()))
+    job = pattern_jobs.PriceIncreaseJob(spark, locations).catch_up()
+    assert tuples(job.result(), "symbol", "higher_price") == [("A", 1), ("B", 1)]
+    assert tuples(spark.read.parquet(job.path("undecodable/trades"))) == [cut]
+
+
+def test_a_row_beyond_the_tolerated_disorder_reaches_the_late_output(spark, feed):
+    job = join_jobs.BoundedTradeJoinJob(spark, feed.locations, JoinMemory(tolerated_disorder=timedelta(hours=1), shards=2))
+    feed.deliver(trades=one_trade(0, 2 * HOUR), trader_versions=trader_record(0, 2 * HOUR))
+    job.catch_up()
+    for offset, seconds in enumerate([HOUR + 0.001, HOUR], 1):
+        feed.deliver(trades=one_trade(offset, seconds))
+    assert tuples(job.catch_up().result(), "trade_offset") == [(0,), (1,)]
+    assert_same_rows(job.late["trades"].read(), one_trade(2, HOUR))
+
+
 def test_bounded_join_finds_every_pair_once_within_its_tolerated_disorder(spark, awkward, feed):
     make_job = partial(join_jobs.BoundedTradeJoinJob, spark, memory=JoinMemory(tolerated_disorder=timedelta(days=4)))
     job = feed.replay(make_job, **{name: shuffled(awkward.table(name), 2) for name in ("trades", "trader_versions")})
