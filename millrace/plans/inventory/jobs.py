@@ -12,8 +12,10 @@ from millrace.streaming.mirror import TableMirror
 
 ALERT_BUCKETS = 3
 FIRST_PRODUCT_FIELDS = ("product_id", "product_name", "quantity")
-COLUMN_NAME = r"\A[a-z][a-z0-9_]{0,127}\z"
-MAX_PRODUCT_FIELDS = 1000
+# The names that every catalog accepts for a column, and the widest table that stays practical.
+COLUMN_NAME = r"\A[A-Za-z][A-Za-z0-9_]{0,127}\z"
+MAX_COLUMNS = 500
+OTHER_FIELDS = "other_fields"
 
 
 class _ProductFeedJob(MicroBatchJob):
@@ -66,8 +68,9 @@ class ProductMirrorJob(_ProductFeedJob):
 class ProductImageLakeJob(_ProductFeedJob):
     """Append every product image once to a lake table that gains a column when the images gain a field.
 
-    A new field takes its declared type if it has one, and is stored as text otherwise. Fields whose
-    names are not plain lower-case column names are left out.
+    A new field takes its declared type if it has one, and is stored as text otherwise. No field is
+    lost: one whose name cannot be a column's, differs only in case from one, or comes when the table is
+    at its widest goes into the map column `other_fields`.
     """
 
     def __init__(self, spark: SparkSession, locations: Locations, table_name: str = "product_images") -> None:
@@ -77,11 +80,13 @@ class ProductImageLakeJob(_ProductFeedJob):
     def process(self, batch: MicroBatch) -> None:
         decoded = PRODUCTS.decode(batch.rows).where("well_formed")
         images = batch.keep(decoded.select("log_pos", "op", "after_json", *PRODUCTS.fields).distinct())
-        gained = (
-            F.col(name) if name in PRODUCTS.fields else F.get_json_object("after_json", f"$.{name}").alias(name)
-            for name in self._further_fields(images)
-        )
-        self.lake.append(self._unseen(images).select("log_pos", "op", *FIRST_PRODUCT_FIELDS, *gained), batch.id)
+        names = batch.keep(images.select(F.explode(F.json_object_keys("after_json")).alias("name")).distinct())
+        in_columns, image = self._column_fields(names), F.col("image")
+        columns = [F.col(name) if name in PRODUCTS.fields else image[name].alias(name) for name in in_columns]
+        if not names.where(~F.col("name").isin(in_columns)).isEmpty():
+            columns.append(F.map_filter(image, lambda name, value: ~name.isin(in_columns)).alias(OTHER_FIELDS))
+        parsed = self._unseen(images).withColumn("image", F.from_json("after_json", "map<string, string>"))
+        self.lake.append(parsed.select("log_pos", "op", *columns), batch.id)
 
     def result(self) -> DataFrame:
         """The lake table's declared columns, with nulls for any that no image has brought yet."""
@@ -89,13 +94,17 @@ class ProductImageLakeJob(_ProductFeedJob):
         absent = {name: F.lit(None).cast(kind) for name, kind in PRODUCTS.fields.items() if name not in stored.columns}
         return stored.withColumns(absent).select("log_pos", "op", *PRODUCTS.fields)
 
-    def _further_fields(self, images: DataFrame) -> list[str]:
-        names = images.select(F.explode(F.json_object_keys("after_json")).alias("name"))
-        is_further = F.col("name").rlike(COLUMN_NAME) & ~F.col("name").isin("log_pos", "op", *FIRST_PRODUCT_FIELDS)
-        found = names.where(is_further).distinct().take(MAX_PRODUCT_FIELDS + 1)
-        if len(found) > MAX_PRODUCT_FIELDS:
-            raise ValueError(f"product images have more than {MAX_PRODUCT_FIELDS} different fields")
-        return sorted(row["name"] for row in found)
+    def _column_fields(self, names: DataFrame) -> list[str]:
+        """The fields that have a column already, and those of a batch's `names` that get one now."""
+        own = ("log_pos", "op", OTHER_FIELDS)
+        stored = self.lake.by_name().columns if self.lake.exists() else FIRST_PRODUCT_FIELDS
+        known, name = [column for column in stored if column not in own], F.col("name")
+        taken = [column.lower() for column in (*own, *known, *PRODUCTS.fields)]
+        is_declared = name.isin([field for field in PRODUCTS.fields if field not in known])
+        fitting = names.where(is_declared | (name.rlike(COLUMN_NAME) & ~F.lower(name).isin(taken)))
+        new = fitting.groupBy(F.lower(name)).agg(F.min(name).alias("name")).orderBy(~is_declared, name)
+        gained = [row["name"] for row in new.take(MAX_COLUMNS)]
+        return known + [field for width, field in enumerate(gained, len(known)) if width < MAX_COLUMNS or field in PRODUCTS.fields]
 
     def _unseen(self, images: DataFrame) -> DataFrame:
         """Drop repeats of earlier batches. Row groups outside the batch's range of the log are skipped."""

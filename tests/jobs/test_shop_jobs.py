@@ -8,7 +8,7 @@ from millrace.sources.schemas import SHOP_CHANGES
 from millrace.workspace import unique_name
 from tests.support.examples import change
 from tests.support.feeds import mostly_in_order, shuffled
-from tests.support.tables import arrow_table, assert_same_rows, tuples
+from tests.support.tables import arrow_table, assert_same_rows, records, tuples
 
 
 def test_all_six_reporting_tables_end_up_exact(spark, awkward, feed):
@@ -67,3 +67,16 @@ def test_the_lake_table_gains_columns_only_when_images_bring_them(spark, feed):
     feed.deliver(shop_changes=arrow_table(SHOP_CHANGES, [change(2, "products", "p", {"warehouse": "W", "shelf": 7})]))
     job.catch_up()
     assert tuples(spark.table(name), "log_pos", "warehouse", "shelf") == [(1, None, None), (2, "W", "7")]
+
+
+def test_no_field_is_lost_whatever_its_name_or_the_width_of_an_image(spark, feed):
+    odd = {"unitPrice": "1", "SKU": "2", "sku": "3", "n" * 129: "4", "a.b c": "5", "op": "6", "": "7", "Quantity": "8"}
+    images = [odd, {f"field_{number}": str(number) for number in range(1001)}, {"warehouse": "W", "shelf": "9"}]
+    job = inventory_jobs.ProductImageLakeJob(spark, feed.locations, unique_name("images"))
+    for number, image in enumerate(images):
+        feed.deliver(shop_changes=arrow_table(SHOP_CHANGES, [change(number, "products", "p", image)]))
+        job.catch_up()
+    assert {"unitPrice", "SKU", "warehouse"} < set(job.lake.by_name().columns)
+    for row in records(job.lake.by_name().drop("op")):
+        image, others = images[row.pop("log_pos")], dict(row.pop("other_fields"))
+        assert {name: value for name, value in row.items() if value is not None} | others == image
