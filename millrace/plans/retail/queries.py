@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans.retail import affinities, catalog, interactions, jobs, ratings, reviews
+from millrace.plans.retail import affinities, catalog, funnel, interactions, jobs, ratings, reviews
 from millrace.session import spread
 from millrace.sources.tables import read_table
 from millrace.streaming.job import Locations
-from millrace.workspace import materialize, new_folder
+from millrace.workspace import materialize, new_folder, unique_name
 
 
 def interaction_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +84,14 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.predict_held_out(current, new_folder(spark, "rating_model"))
 
 
+def session_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored funnel from view over click to purchase, per day and device."""
+    return funnel.publish_funnel(_documents(spark, data_dir), new_folder(spark, "funnel"))
+
+
 def personalization_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the six reporting tables after streaming both feeds."""
-    return jobs.PersonalizationJob(spark, Locations.fresh(spark, data_dir)).catch_up().result()
+    return jobs.PersonalizationJob(spark, Locations.fresh(spark, data_dir), unique_name("shop") + "_").catch_up().result()
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

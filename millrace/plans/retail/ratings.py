@@ -10,7 +10,8 @@ from millrace.plans.retail.catalog import HIGHEST_RATING, LOWEST_RATING, has_val
 from millrace.workspace import Scratch, materialize
 
 HOLD_OUT_EVERY = 5
-SHRINKAGE = 1.0
+SHRINKAGES = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0)
+VALIDATE_EVERY = 5
 SWEEPS = 2
 
 
@@ -28,12 +29,14 @@ class RatingModel:
         self._effects = {key: spark.read.parquet(f"{path}/{key}") for key in ("item_id", "user_id")}
 
     @classmethod
-    def fit(cls, ratings: DataFrame, path: str, shrinkage: float = SHRINKAGE, sweeps: int = SWEEPS) -> RatingModel:
+    def fit(cls, ratings: DataFrame, path: str, shrinkage: float | None = None, sweeps: int = SWEEPS) -> RatingModel:
         """Fit on materialized `(user_id, item_id, rating_score)` rows and store the model in a new folder.
 
-        `shrinkage` is the number of imagined average ratings that pull each effect towards zero.
+        `shrinkage` is the number of imagined average ratings that pull each effect towards zero. Left
+        out, it is chosen from these ratings alone.
         """
         spark = ratings.sparkSession
+        shrinkage = choose_shrinkage(ratings) if shrinkage is None else shrinkage
         middle = F.lit((LOWEST_RATING + HIGHEST_RATING) / 2)
         ratings.agg(F.coalesce(F.avg("rating_score"), middle).alias("mean")).write.parquet(f"{path}/mean")
         deviation = F.col("rating_score") - spark.read.parquet(f"{path}/mean").first()["mean"]
@@ -65,6 +68,22 @@ class RatingModel:
         return joined.select(*pairs.columns, cold_start.alias("cold_start"), bounded.alias("predicted_rating"))
 
 
+def choose_shrinkage(ratings: DataFrame) -> float:
+    """The shrinkage under which one sweep over most of the ratings best predicts the rest. One job tries them all."""
+    is_checked = F.pmod(F.xxhash64("user_id", "item_id"), VALIDATE_EVERY) == 0
+    mean = ratings.where(~is_checked).agg(F.avg("rating_score")).scalar()
+    trials = ratings.select("user_id", "item_id", (F.col("rating_score") - mean).alias("residual"))
+    trials = trials.withColumn("shrinkage", F.explode(F.lit(list(SHRINKAGES))))
+    for key in ("item_id", "user_id"):
+        effect = _repeatable_sum(F.col("residual")) / (F.count("*") + F.col("shrinkage"))
+        effects = trials.where(~is_checked).groupBy("shrinkage", key).agg(effect.alias("effect"))
+        residual = F.col("residual") - F.coalesce("effect", F.lit(0.0))
+        trials = join_by_key(trials, effects, ["shrinkage", key], "left").withColumn("residual", residual).drop("effect")
+    errors = trials.where(is_checked).groupBy("shrinkage").agg(_repeatable_sum(F.col("residual") ** 2).alias("error"))
+    best = errors.orderBy("error", F.desc("shrinkage")).first()
+    return best["shrinkage"] if best else max(SHRINKAGES)
+
+
 def predict_held_out(reviews: DataFrame, model_path: str) -> DataFrame:
     """Fit a model on four fifths of the valid reviews, and predict the ratings of the other fifth."""
     valid = reviews.dropna(subset=["user_id", "item_id"]).where(has_valid_rating())

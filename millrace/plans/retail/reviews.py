@@ -56,10 +56,8 @@ class ItemStore:
 
     def refresh_ratings(self, reviews: DataFrame) -> None:
         """Update the items that have reviews, leaving other items and other columns as they are."""
-        with Scratch(reviews.sparkSession) as scratch:
-            rated = with_fresh_ratings(self._items.read().where("present"), reviews)
-            updates = scratch.keep(rated.withColumn("refreshed", F.lit(True)))
-            self._items.replace(updates, updates)
+        rated = with_fresh_ratings(self._items.read().where("present"), reviews)
+        self._items.put(rated.withColumn("refreshed", F.lit(True)))
 
     def read(self) -> DataFrame:
         return self._items.read().where("present").select(*ITEMS.fields, "refreshed")

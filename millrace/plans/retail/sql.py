@@ -185,3 +185,31 @@ REPORT_SUMMARY = " UNION ALL ".join(
     """
     for name, (rows, measure) in REPORTS.items()
 )
+
+SESSION_FUNNEL = f"""
+    WITH events AS (
+        SELECT *, event_time_ltz AS t FROM ({INTERACTIONS}) WHERE session_id IS NOT NULL AND event_time_ltz IS NOT NULL
+    ), clicks AS (
+        SELECT later.* FROM events later SEMI JOIN events e
+            ON e.session_id = later.session_id AND e.action_type = 'view' AND e.t <= later.t
+        WHERE later.action_type = 'click'
+    ), conversions AS (
+        SELECT later.* FROM events later SEMI JOIN clicks e ON e.session_id = later.session_id AND e.t <= later.t
+        WHERE later.action_type = 'purchase'
+    ), sessions AS (
+        SELECT session_id, (min(t) AT TIME ZONE 'UTC')::DATE AS session_date, count(*) AS n,
+            first(device_type ORDER BY t, msg_offset) AS device_type,
+            bool_or(action_type = 'view') AS viewed, bool_or(action_type = 'purchase') AS purchasing
+        FROM events
+        GROUP BY session_id
+    )
+    SELECT session_date, device_type, count(*) AS session_count, sum(n)::BIGINT AS event_count,
+        count(*) FILTER (viewed) AS viewed_sessions,
+        count(*) FILTER (session_id IN (SELECT session_id FROM clicks)) AS clicked_sessions,
+        count(*) FILTER (session_id IN (SELECT session_id FROM conversions)) AS converted_sessions,
+        count(*) FILTER (purchasing) AS purchasing_sessions,
+        count(*) FILTER (session_id IN (SELECT session_id FROM conversions)) / nullif(viewed_sessions, 0)
+            AS conversion_rate
+    FROM sessions
+    GROUP BY session_date, device_type
+"""

@@ -26,6 +26,7 @@ from tests.support.tables import assert_same_rows, by_function_name, frame, reco
         (queries.highly_rated_item_details, sql.HIGHLY_RATED_ITEM_DETAILS),
         (queries.category_paths, sql.CATEGORY_PATHS),
         (queries.review_upsert, sql.STORED_REVIEWS),
+        (queries.session_funnel_job, sql.SESSION_FUNNEL),
         (queries.refresh_item_ratings, sql.REFRESHED_ITEM_RATINGS),
     ],
     ids=by_function_name,
@@ -84,3 +85,10 @@ def test_held_out_ratings_change_no_prediction_and_the_stored_model_repeats_them
     loaded = ratings.RatingModel(spark, str(tmp_path / "first")).predict(valid.where("review_id % 5 = 0"))
     columns = ("review_id", "predicted_rating")
     assert tuples(first, *columns) == tuples(second, *columns) == tuples(loaded, *columns)
+
+
+def test_the_shrinkage_is_small_for_telling_items_and_large_for_noise(spark):
+    pairs = spark.range(3000).selectExpr("id AS user_id", "id % 1000 AS item_id")
+    by_item, by_chance = (pairs.withColumn("rating_score", 1 + F.pmod(F.hash(key), 5)) for key in ("item_id", "user_id"))
+    assert ratings.choose_shrinkage(by_item) == min(ratings.SHRINKAGES)
+    assert ratings.choose_shrinkage(by_chance) == max(ratings.SHRINKAGES)
