@@ -58,7 +58,23 @@ class Nearest:
         return F.coalesce(near, far)
 
 
-Measures = Mapping[str, Sum | Nearest]
+@dataclass(frozen=True)
+class Greatest:
+    """The greatest value among the rows on one side of a row; null without any."""
+
+    value: Column
+
+    def of_slice(self, value: Column, place: Column, backwards: bool) -> Column:
+        return F.max(value)
+
+    def over(self, value: Column, window: WindowSpec) -> Column:
+        return F.max(value).over(window)
+
+    def combine(self, far: Column, near: Column) -> Column:
+        return F.greatest(far, near)
+
+
+Measures = Mapping[str, Sum | Nearest | Greatest]
 
 
 def including_row(measures: Measures) -> Column:

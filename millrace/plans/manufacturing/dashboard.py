@@ -1,28 +1,28 @@
 """The figures behind the shop-floor dashboard."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import partial, reduce
+from time import monotonic, sleep
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import percent
 from millrace.operators.ordering import Ordering, Sum
-from millrace.plans.manufacturing.production import (
-    RUN_KEYS,
-    newest_events,
-    production_history,
-    recent_history,
-    verdict_counts,
-)
+from millrace.plans.manufacturing.production import RUN_KEYS, production_history, recent_history
 from millrace.plans.manufacturing.quality import STAGES
 from millrace.session import concurrently
 from millrace.sinks.folder_table import publish
-from millrace.workspace import materialize
+from millrace.workspace import Scratch, materialize
 
 WARNING_TEMPERATURE, CRITICAL_TEMPERATURE = 110, 125
 FILTER_COLUMNS = ("line_number", "routing_stage", "workorder_id")
+REFRESH_EVERY = timedelta(seconds=15)
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -42,69 +42,112 @@ class Filters:
 
 
 class Dashboard:
-    """One method for each panel. Only the yield series needs running counts; the rest are aggregations.
+    """The panels over rows of the production history.
 
-    With `newest`, the panels show only that many of the latest events, chosen before any filter.
-    Running counts still cover the whole history.
+    Only the headline and the yield series read running counts, so the others also work on plain
+    events that have an `event_ts`.
     """
 
-    def __init__(
-        self, events: DataFrame, work_orders: DataFrame, filters: Filters = Filters(), newest: int | None = None
-    ) -> None:
-        self._events, self._work_orders, self._filters, self._newest = events, work_orders, filters, newest
-        known = events.join(work_orders, "workorder_id", "semi")
-        self._known = known if newest is None else newest_events(known, newest)
-        self._shown = self._known.where(filters.condition())
+    def __init__(self, history: DataFrame, filters: Filters = Filters()) -> None:
+        self._history = history
+        self._shown = history.where(filters.condition())
+
+    @classmethod
+    def of_events(
+        cls, events: DataFrame, work_orders: DataFrame, filters: Filters = Filters(), newest: int | None = None
+    ) -> Dashboard:
+        """Build the history once. `newest` shows only that many of its latest rows, chosen before any filter."""
+        history = production_history(events, work_orders) if newest is None else recent_history(events, work_orders, newest)
+        return cls(materialize(history), filters)
 
     def refresh(self, output: str) -> dict[str, DataFrame]:
         """Replace every panel's table below `output`, and return the tables read back."""
-        panels = (
-            self.headline,
-            self.line_temperatures,
-            self.rejects_by_stage,
-            self.defect_causes,
-            self.yield_trend,
-            self.telemetry_trend,
-            self.filter_options,
+        spark, stored = self._history.sparkSession, {}
+
+        def store(panel: Callable[..., DataFrame], *arguments: Keep) -> None:
+            stored[panel.__name__] = publish(panel(*arguments), f"{output}/{panel.__name__}")
+
+        def store_small_panels(keep: Keep) -> None:
+            units = self.units(keep)
+            panels = (units.headline, units.line_temperatures, units.rejects_by_stage, units.defect_causes)
+            concurrently(spark, *(partial(store, panel) for panel in panels))
+
+        with Scratch(spark) as scratch:
+            concurrently(
+                spark,
+                partial(store_small_panels, scratch.keep),
+                partial(store, self.filter_options, scratch.keep),
+                partial(store, self.yield_trend),
+                partial(store, self.telemetry_trend),
+            )
+        return stored
+
+    def units(self, keep: Keep = lambda rows: rows) -> UnitSummary:
+        """The one aggregate that all small panels are taken from."""
+        temperature, reason = F.col("temperature"), F.col("defect_reason")
+        rates = [name for name in ("yield_percent", "defect_rate") if name in self._history.columns]
+        defect_stage = F.when(reason.isNotNull(), F.col("routing_stage")).alias("routing_stage")
+        summary = self._shown.groupBy("item_id", "line_number", defect_stage, reason).agg(
+            F.max(temperature).alias("hottest"),
+            F.sum(temperature).alias("degrees"),
+            F.count(temperature).alias("readings"),
+            F.min(F.when(temperature > CRITICAL_TEMPERATURE, F.col("event_ts"))).alias("first_breach"),
+            F.max(F.struct("event_ts", "event_id", *rates)).alias("newest"),
         )
+        return UnitSummary(keep(summary))
+
+    def yield_trend(self, stable_above: int = 50) -> DataFrame:
+        """The running yield of each order and line, once enough events are counted for it to be stable."""
+        stable = self._shown.where(F.col("total_count") > stable_above)
+        return stable.select("event_id", *RUN_KEYS, "event_ts", "total_count", "yield_percent")
+
+    def telemetry_trend(self) -> DataFrame:
+        """Every shown temperature and pressure reading."""
+        return self._shown.select("event_id", *FILTER_COLUMNS, "event_ts", "temperature", "pressure")
 
-        def store(panel: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
-            return panel.__name__, publish(panel(), f"{output}/{panel.__name__}")
+    def filter_options(self, keep: Keep = materialize) -> DataFrame:
+        """The numbered choices of each filter. They come from all events, so choosing one hides no other."""
+        values = self._history.unpivot([], list(FILTER_COLUMNS), "filter_name", "option_value")
+        options = keep(values.dropna().distinct())
+        ordering = Ordering(options, ["filter_name"], ["option_value"])
+        numbered = ordering.with_earlier(options, {"options": Sum(F.lit(1))})
+        return numbered.select(*options.columns, (F.col("earlier.options") + 1).alias("option_position"))
 
-        return dict(concurrently(self._events.sparkSession, *(partial(store, panel) for panel in panels)))
+
+class UnitSummary:
+    """The small panels, from one row for each unit and line, and one for each defect that it had there."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
 
     def headline(self) -> DataFrame:
         """One row of headline figures, or none if no event is shown."""
-        temperature = F.col("temperature")
-        units = self._shown.groupBy("item_id").agg(
-            F.max(temperature).alias("hottest"),
-            F.sum(temperature).alias("degrees"),
-            F.count(temperature).alias("readings"),
+        units = self._rows.groupBy("item_id").agg(
+            *(F.max(name).alias(name) for name in ("hottest", "newest")),
+            *(F.sum(name).alias(name) for name in ("degrees", "readings")),
         )
         totals = units.agg(
             F.count("item_id").alias("total_items"),
-            F.try_divide(F.sum("degrees"), F.sum("readings")).alias("avg_temperature"),
+            F.max("newest")["yield_percent"].alias("current_yield"),
+            F.max("newest")["defect_rate"].alias("current_defect_rate"),
+            _mean_temperature(),
             F.count(F.when(F.col("hottest") > WARNING_TEMPERATURE, F.col("item_id"))).alias("warning_items"),
         )
-        return (
-            totals.withColumn("current", self._current_rates().scalar())
-            .where(F.col("current").isNotNull())
-            .select("total_items", "current.*", "avg_temperature", "warning_items")
-            .withColumn("critical_lines", self._critical_lines().scalar())
-        )
+        shown = totals.where(F.col("current_yield").isNotNull())
+        return shown.withColumn("critical_lines", self._critical_lines().scalar())
 
     def line_temperatures(self) -> DataFrame:
         """Each line's mean temperature, and its status by that mean as displayed, to one decimal."""
         displayed = F.bround("avg_temperature", 1)
         status = F.when(displayed > CRITICAL_TEMPERATURE, "red").when(displayed > WARNING_TEMPERATURE, "orange")
-        lines = self._shown.dropna(subset=["line_number"]).groupBy("line_number")
-        return lines.agg(F.avg("temperature").alias("avg_temperature")).withColumn("status", status.otherwise("green"))
+        lines = self._rows.dropna(subset=["line_number"]).groupBy("line_number")
+        return lines.agg(_mean_temperature()).withColumn("status", status.otherwise("green"))
 
     def rejects_by_stage(self) -> DataFrame:
         """The distinct units with a defect reason at each stage, in process order."""
         position = F.nullif(F.array_position(F.lit(list(STAGES)), F.col("routing_stage")), F.lit(0))
         return (
-            self._shown.dropna(subset=["defect_reason", "routing_stage"])
+            self._rows.dropna(subset=["defect_reason", "routing_stage"])
             .groupBy("routing_stage", position.cast("int").alias("stage_position"))
             .agg(F.count_distinct("item_id").alias("rejected_items"))
             .orderBy(F.asc_nulls_last("stage_position"))
@@ -112,51 +155,52 @@ class Dashboard:
 
     def defect_causes(self) -> DataFrame:
         """The distinct units behind each defect reason, and its share of all reasons' counts."""
-        reasons = self._shown.dropna(subset=["defect_reason"]).groupBy("defect_reason")
-        causes = materialize(reasons.agg(F.count_distinct("item_id").alias("item_count")))
+        reasons = self._rows.dropna(subset=["defect_reason"]).groupBy("defect_reason")
+        causes = reasons.agg(F.count_distinct("item_id").alias("item_count"))
         return causes.withColumn("share", F.try_divide("item_count", causes.agg(F.sum("item_count")).scalar()))
 
-    def yield_trend(self, stable_above: int = 50) -> DataFrame:
-        """The running yield of each order and line, once enough events are counted for it to be stable."""
-        if self._newest is None:
-            # Running counts span all stages, so only the other two filters can apply beforehand.
-            shown_runs = self._events.where(replace(self._filters, stages=()).condition())
-            history = production_history(shown_runs, self._work_orders)
-        else:
-            history = recent_history(self._events, self._work_orders, self._newest)
-        stable = history.where(self._filters.condition() & (F.col("total_count") > stable_above))
-        return stable.select("event_id", *RUN_KEYS, "event_ts", "total_count", "yield_percent")
-
-    def telemetry_trend(self) -> DataFrame:
-        """Every shown temperature and pressure reading."""
-        event_time = F.col("rowtime").alias("event_ts")
-        return self._shown.select("event_id", *FILTER_COLUMNS, event_time, "temperature", "pressure")
-
-    def filter_options(self) -> DataFrame:
-        """The numbered choices of each filter. They come from all events, so choosing one hides no other."""
-        values = self._known.unpivot([], list(FILTER_COLUMNS), "filter_name", "option_value")
-        options = materialize(values.dropna().distinct())
-        ordering = Ordering(options, ["filter_name"], ["option_value"])
-        numbered = ordering.with_earlier(options, {"options": Sum(F.lit(1))})
-        return numbered.select(*options.columns, (F.col("earlier.options") + 1).alias("option_position"))
-
-    def _current_rates(self) -> DataFrame:
-        """The running rates at the newest shown event. They count all stages of its order and line."""
-        newest = self._shown.agg(F.max(F.struct("rowtime", "event_id", *RUN_KEYS))).scalar()
-        leads_up = F.expr(
-            "workorder_id = newest.workorder_id AND line_number <=> newest.line_number AND rowtime <= newest.rowtime"
-        )
-        counts = self._events.withColumn("newest", newest).where(leads_up).agg(*verdict_counts())
-        total = F.col("total_count")
-        rates = F.struct(
-            percent(F.col("ok_count"), total).alias("current_yield"),
-            percent(F.col("defect_count"), total).alias("current_defect_rate"),
-        )
-        return counts.select(F.when(total > 0, rates))
-
     def _critical_lines(self) -> DataFrame:
         """The lines that have been critically hot, as text, in the order in which they first were."""
-        critical = self._shown.where(F.col("temperature") > CRITICAL_TEMPERATURE).dropna(subset=["line_number"])
-        breaches = critical.groupBy("line_number").agg(F.min("rowtime").alias("first_breach"))
+        critical = self._rows.dropna(subset=["line_number", "first_breach"])
+        breaches = critical.groupBy("line_number").agg(F.min("first_breach").alias("first_breach"))
         lines = F.sort_array(F.collect_list(F.struct("first_breach", "line_number")))["line_number"]
         return breaches.agg(F.when(F.count("*") > 0, F.array_join(lines, ", ")).otherwise("None"))
+
+
+def refreshes(
+    read_history: Callable[[], DataFrame], output: str, filters: Filters = Filters(), every: timedelta = REFRESH_EVERY
+) -> Iterator[dict[str, DataFrame]]:
+    """Refresh the panels from a growing history table at an interval, without end, yielding each refresh's tables.
+
+    All panels of a refresh see the same rows: files are listed once, and a database table is copied first.
+    """
+    while True:
+        due, history = monotonic() + every.total_seconds(), read_history()
+        with Scratch(history.sparkSession) as scratch:
+            panels = Dashboard(history if history.inputFiles() else scratch.keep(history), filters).refresh(output)
+        yield panels
+        sleep(max(0.0, due - monotonic()))
+
+
+def figures(panels: dict[str, DataFrame]) -> DataFrame:
+    """The small panels of a refresh as one list of `(figure, label, figure_value, status)`."""
+
+    def row(figure: str, label: Column, value: Column, status: Column = F.lit(None)) -> Column:
+        fields = F.lit(figure), label, value.cast("double"), status.cast("string")
+        return F.struct(*(field.alias(name) for field, name in zip(fields, ("figure", "label", "figure_value", "status"))))
+
+    numbers = [name for name in panels["headline"].columns if name != "critical_lines"]
+    listed = {
+        "headline": [
+            *(row(name, F.lit(""), F.col(name)) for name in numbers),
+            row("critical_lines", F.col("critical_lines"), F.lit(None)),
+        ],
+        "line_temperatures": [row("line_temperature", F.col("line_number"), F.col("avg_temperature"), F.col("status"))],
+        "rejects_by_stage": [row("stage_rejects", F.col("routing_stage"), F.col("rejected_items"))],
+        "defect_causes": [row("defect_cause", F.col("defect_reason"), F.col("item_count"))],
+    }
+    return reduce(DataFrame.union, (panels[name].select(F.inline(F.array(*rows))) for name, rows in listed.items()))
+
+
+def _mean_temperature() -> Column:
+    return F.try_divide(F.sum("degrees"), F.sum("readings")).alias("avg_temperature")

@@ -21,12 +21,11 @@ MAX_ITERATIONS = 25
 def fit_risk_model(inspected: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression on events whose `is_defective` is known.
 
-    The model sees readings to the nearest whole number. So one pass reduces any number of events to
-    a bounded table of weighted cases, and the optimizer iterates over that table only.
+    Events with equal inputs and verdicts are one weighted case, and every step of the optimizer is a
+    distributed pass over all cases.
     """
     spark = inspected.sparkSession
-    whole = inspected.withColumns({reading: F.rint(reading) for reading in BENDS_ABOVE})
-    cases = whole.groupBy(*INPUTS, F.col("is_defective").cast("double").alias("label")).count()
+    cases = inspected.groupBy(*INPUTS, F.col("is_defective").cast("double").alias("label")).count()
     # One imagined case of each verdict keeps the fit defined while the data show only one, or none.
     prior = spark.range(2, numPartitions=1).selectExpr("double(id) AS label", "1 AS count")
     regression = LogisticRegression(weightCol="count", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
@@ -58,7 +57,7 @@ def train_and_score(events: DataFrame, model_path: str) -> DataFrame:
 def _with_features(rows: DataFrame) -> DataFrame:
     terms = {}
     for name in BENDS_ABOVE:
-        reading, zero = F.rint(F.nanvl(F.col(name), F.lit(None).cast("double"))), F.lit(0.0)
+        reading, zero = F.nanvl(F.col(name), F.lit(None).cast("double")), F.lit(0.0)
         terms[f"{name}_missing"] = reading.isNull().cast("double")
         terms |= {f"{name}_above_{bend}": F.greatest(reading - bend, zero) for bend in BENDS_ABOVE[name]}
         terms |= {f"{name}_below_{bend}": F.greatest(bend - reading, zero) for bend in BENDS_BELOW[name]}

@@ -66,53 +66,50 @@ def defect_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines, stages and work orders that the dashboard's filters offer."""
-    return dashboard(spark, data_dir).filter_options()
+    return _without_counts(spark, data_dir).filter_options()
 
 
 def telemetry_trend(spark: SparkSession, data_dir: str, filters: Filters = BUILD_STAGES_OF_MAIN_LINES) -> DataFrame:
     """The temperature and pressure series under the given filters."""
-    return dashboard(spark, data_dir, filters).telemetry_trend()
+    return _without_counts(spark, data_dir, filters).telemetry_trend()
 
 
 def yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running yield series, from where it is stable."""
-    return dashboard(spark, data_dir).yield_trend()
+    return Dashboard(production_history(spark, data_dir)).yield_trend()
 
 
 def line_temperature_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's mean temperature and its green, orange or red status."""
-    return dashboard(spark, data_dir).line_temperatures()
+    return _without_counts(spark, data_dir).units().line_temperatures()
 
 
 def rejects_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected units at each stage."""
-    return dashboard(spark, data_dir).rejects_by_stage()
+    return _without_counts(spark, data_dir).units().rejects_by_stage()
 
 
 def defect_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units behind each defect reason."""
-    return dashboard(spark, data_dir).defect_causes()
+    return _without_counts(spark, data_dir).units().defect_causes()
 
 
 def shopfloor_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored headline figures after a refresh of all dashboard panels."""
-    return dashboard(spark, data_dir).refresh(new_folder(spark, "dashboard"))["headline"]
+    dashboard = Dashboard.of_events(_events(spark, data_dir), _work_orders(spark, data_dir))
+    return dashboard.refresh(new_folder(spark, "dashboard"))["headline"]
 
 
 def production_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The database table of metrics after streaming all events."""
-    return jobs.ProductionMetricsJob(spark, Locations.fresh(spark, data_dir)).catch_up().result()
+    """The database table of metrics after streaming all events and work orders."""
+    job = jobs.ProductionMetricsJob(spark, Locations.fresh(spark, data_dir), unique_name("metrics"))
+    return job.catch_up().result()
 
 
-def production_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The database table of history rows after a backfill, in which no event is too late."""
-    job = jobs.ProductionHistoryJob(spark, Locations.fresh(spark, data_dir), tolerated_disorder=None)
-    return job.catch_up().finish().result()
-
-
-def dashboard(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> Dashboard:
-    """The dashboard over the whole history."""
-    return Dashboard(_events(spark, data_dir), _work_orders(spark, data_dir), filters)
+def _without_counts(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> Dashboard:
+    """The dashboard over the events of known orders, for a single panel that needs no running counts."""
+    known = _events(spark, data_dir).join(_work_orders(spark, data_dir), "workorder_id", "semi")
+    return Dashboard(known.withColumnRenamed("rowtime", "event_ts"), filters)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

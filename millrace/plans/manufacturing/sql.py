@@ -140,3 +140,13 @@ PLAN_VERSUS_ACTUAL = """
     FROM work_orders LEFT JOIN sensor_events USING (workorder_id)
     GROUP BY workorder_id, product_category, planned_quantity
 """
+
+LATE_EVENTS = """
+    SELECT *, (epoch_us(watermark_ts) - epoch_us(rowtime)) // 1000 AS late_by_ms
+    FROM (
+        SELECT *, max(rowtime) OVER earlier - INTERVAL 5 SECONDS AS watermark_ts
+        FROM sensor_feed
+        WINDOW earlier AS (ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    )
+    WHERE rowtime <= watermark_ts
+"""

@@ -1,12 +1,14 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.plans.manufacturing import defect_risk, production, quality, queries, sketches, sql
-from millrace.plans.manufacturing.dashboard import Dashboard, Filters
+from millrace.plans.manufacturing.dashboard import Dashboard, Filters, figures, refreshes
+from millrace.sinks.folder_table import FolderTable
 from millrace.sources.schemas import SENSOR_EVENTS, WORK_ORDERS
 from millrace.sources.tables import read_table
 from tests.support.examples import sensor_events
@@ -69,7 +71,7 @@ def test_filters_reach_every_panel_and_a_refresh_replaces_the_last(spark, work_o
     )
 
     def refreshed(filters):
-        return Dashboard(frame(spark, SENSOR_EVENTS, rows), work_orders, filters).refresh(str(tmp_path))
+        return Dashboard.of_events(frame(spark, SENSOR_EVENTS, rows), work_orders, filters).refresh(str(tmp_path))
 
     panels = refreshed(Filters(stages=["Assembly"]))
     assert tuples(panels["headline"]) == [(1, 50.0, 50.0, 110.04, 1, "None")]
@@ -81,11 +83,39 @@ def test_filters_reach_every_panel_and_a_refresh_replaces_the_last(spark, work_o
 
 def test_a_dashboard_of_the_newest_events_still_counts_the_older_ones(spark, work_orders):
     rows = sensor_events({"item_id": "old", "is_defective": True, "temperature": 130.0}, {"temperature": 80.0})
-    dashboard = Dashboard(frame(spark, SENSOR_EVENTS, rows), work_orders, newest=1)
-    assert tuples(dashboard.headline()) == [(1, 50.0, 50.0, 80.0, 0, "None")]
+    dashboard = Dashboard.of_events(frame(spark, SENSOR_EVENTS, rows), work_orders, newest=1)
+    assert tuples(dashboard.units().headline()) == [(1, 50.0, 50.0, 80.0, 0, "None")]
     assert tuples(dashboard.yield_trend(stable_above=0), "event_id", "total_count") == [(1, 2)]
 
 
+def test_refreshes_follow_a_growing_history_and_count_a_unit_once(spark, work_orders, tmp_path):
+    rejected = {"is_defective": True, "defect_reason": "Crack", "routing_stage": "Packing", "temperature": 130.0}
+    events = frame(spark, SENSOR_EVENTS, sensor_events({"temperature": 100.0}, {"rowtime": at(1), **rejected}))
+    history, table = production.production_history(events, work_orders), FolderTable(spark, str(tmp_path / "history"))
+    refreshed = refreshes(table.read, str(tmp_path / "panels"), every=timedelta(0))
+    table.append(history.where("event_id = 0"))
+    assert tuples(next(refreshed)["headline"]) == [(1, 100.0, 0.0, 100.0, 0, "None")]
+    table.append(history.where("event_id = 1"))
+    assert tuples(figures(next(refreshed))) == [
+        ("avg_temperature", "", 115, None),
+        ("critical_lines", "L", None, None),
+        ("current_defect_rate", "", 50, None),
+        ("current_yield", "", 50, None),
+        ("defect_cause", "Crack", 1, None),
+        ("line_temperature", "L", 115, "orange"),
+        ("stage_rejects", "Packing", 1, None),
+        ("total_items", "", 1, None),
+        ("warning_items", "", 1, None),
+    ]
+
+
+def test_readings_that_round_alike_get_their_own_risks(spark):
+    details = ({"temperature": heat, "is_defective": heat > 110} for heat in [109.6, 110.4] * 50)
+    events = frame(spark, SENSOR_EVENTS, sensor_events(*details))
+    risks = dict(tuples(defect_risk.with_risk(events, defect_risk.fit_risk_model(events)), "temperature", "risk"))
+    assert risks[109.6] < 0.2 and risks[110.4] > 0.8
+
+
 def test_unit_estimates_are_within_five_percent_at_every_grain(spark):
     events = spark.range(300_000).select(
         F.when(F.col("id") > 0, (F.col("id") % 70_000).cast("string")).otherwise("").alias("item_id"),
