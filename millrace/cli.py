@@ -1,22 +1,25 @@
 """The command line: `python -m millrace <job> --input ... --output ... --progress ...`."""
 
 import json
-import os
 from argparse import SUPPRESS, ArgumentParser, Namespace
 from base64 import b64decode
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import wraps
+from itertools import islice
 from pathlib import Path
 from pkgutil import resolve_name
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from millrace.plans.inventory.audit import audit_mirror
 from millrace.plans.inventory.jobs import LowStockLakeJob, ProductImageLakeJob, ProductMirrorJob
-from millrace.plans.manufacturing.dashboard import Dashboard, Filters
-from millrace.plans.manufacturing.jobs import ProductionHistoryJob, ProductionMetricsJob
-from millrace.plans.payments.jobs import FraudAlertJob, PaymentLedgerJob, UpsellLeadJob
+from millrace.plans.manufacturing import jobs as production_jobs
+from millrace.plans.manufacturing.dashboard import REFRESH_EVERY, Dashboard, Filters, refreshes
+from millrace.plans.payments.jobs import FraudAlertJob, PaymentLedgerJob, PaymentTopicJob, UpsellLeadJob
 from millrace.plans.profiles.jobs import ProfileDecryptionJob, ProfileProtectionJob
+from millrace.plans.retail.funnel import publish_funnel
 from millrace.plans.retail.jobs import ItemDetailsViewJob, PersonalizationJob
 from millrace.plans.trading import join_jobs, lake_jobs, pattern_jobs, volume_jobs
 from millrace.plans.trading.joins import JoinMemory
@@ -24,23 +27,28 @@ from millrace.plans.transit.jobs import LiveFleetJob, SurgeAdviceJob, SurgeDetec
 from millrace.plans.transit.stations import publish_directory
 from millrace.session import build_session
 from millrace.sinks.connectors import Connector
-from millrace.sinks.database import Database
+from millrace.sinks.database import LOGIN_VARIABLES, Database, DatabaseTable
 from millrace.sinks.folder_table import publish
 from millrace.sinks.lake import TARGET_FILE_BYTES, LakeTable
-from millrace.sources.feeds import Feeds, FileFeeds, KafkaFeeds
+from millrace.sources.feeds import ArchivedTopics, Feeds, FileFeeds, KafkaFeeds
 from millrace.sources.tables import read_table
 from millrace.streaming.job import Locations, StreamJob
 
 KAFKA_SCHEME = "kafka://"
-DATABASE_LOGIN = {"user": "MILLRACE_DB_USER", "password": "MILLRACE_DB_PASSWORD"}
 
 
 def _disorder(seconds: str) -> timedelta | None:
     return None if seconds == "unlimited" else timedelta(seconds=float(seconds))
 
 
-def _join_memory(seconds: str) -> JoinMemory:
-    return JoinMemory(tolerated_disorder=_disorder(seconds))
+def _join_job(job: type[join_jobs.BoundedTradeJoinJob]) -> Callable[..., StreamJob]:
+    """A join job that takes the fields of its memory as parameters of its own."""
+
+    @wraps(job, updated=())
+    def make(spark: SparkSession, locations: Locations, **memory: Any) -> StreamJob:
+        return job(spark, locations, JoinMemory(**memory))
+
+    return make
 
 
 def _json_file(path: str) -> dict[str, Any]:
@@ -60,7 +68,9 @@ DISORDER_HELP = "seconds that a row may lag behind the newest, or 'unlimited'"
 OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "table_name": ("--table", str, "name of the catalog or database table"),
     "tolerated_disorder": ("--disorder", _disorder, DISORDER_HELP),
-    "memory": ("--disorder", _join_memory, DISORDER_HELP),
+    "shards": ("--shards", int, "keys over which each trader's state is spread; fixed once the job has started"),
+    "target_bytes": ("--target-bytes", int, "size of the compacted files"),
+    "compact_every": ("--compact-every", int, "number of batches between compactions"),
     "delay": ("--delay", lambda seconds: timedelta(seconds=float(seconds)), "the watermark's lag in seconds"),
     "secrets": ("--keys", _secrets, "JSON file with a base-64 AES key for each region"),
     "forward_to": ("--forward", _connector, "JSON file with the format and options of a Spark connector"),
@@ -69,19 +79,21 @@ OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "max_tokens": ("--max-tokens", int, "token limit of an answer"),
     "concurrency": ("--concurrency", int, "number of tasks that call the model at once"),
 }
-STREAM_JOBS: dict[str, tuple[type[StreamJob], Sequence[str]]] = {
+STREAM_JOBS: dict[str, tuple[Callable[..., StreamJob], Sequence[str]]] = {
     "payment-ledger": (PaymentLedgerJob, ["table_name"]),
+    "payment-topic": (PaymentTopicJob, []),
     "upsell-leads": (UpsellLeadJob, []),
     "fraud-alerts": (FraudAlertJob, []),
     "profile-protection": (ProfileProtectionJob, ["secrets"]),
     "profile-decryption": (ProfileDecryptionJob, ["secrets"]),
     "trade-lake": (lake_jobs.TradeLakeJob, ["table_name"]),
+    "maintained-trade-lake": (lake_jobs.MaintainedTradeLakeJob, ["table_name", "target_bytes", "compact_every"]),
     "trade-volume": (volume_jobs.TradeVolumeJob, ["forward_to"]),
     "minute-revenue": (volume_jobs.MinuteRevenueJob, ["tolerated_disorder"]),
     "symbol-totals": (volume_jobs.SymbolTotalsJob, []),
     "trade-windows": (volume_jobs.WatermarkedWindowJob, ["delay"]),
-    "trade-join": (join_jobs.BoundedTradeJoinJob, ["memory"]),
-    "trade-join-by-clock": (join_jobs.ClockTradeJoinJob, []),
+    "trade-join": (_join_job(join_jobs.BoundedTradeJoinJob), ["tolerated_disorder", "shards"]),
+    "trade-join-by-clock": (_join_job(join_jobs.ClockTradeJoinJob), ["shards"]),
     "transaction-enrichment": (join_jobs.TransactionEnrichmentJob, []),
     "price-increases": (pattern_jobs.PriceIncreaseJob, []),
     "personalization": (PersonalizationJob, []),
@@ -89,8 +101,10 @@ STREAM_JOBS: dict[str, tuple[type[StreamJob], Sequence[str]]] = {
     "low-stock-lake": (LowStockLakeJob, ["table_name"]),
     "product-mirror": (ProductMirrorJob, []),
     "product-image-lake": (ProductImageLakeJob, ["table_name"]),
-    "production-metrics": (ProductionMetricsJob, ["table_name"]),
-    "production-history": (ProductionHistoryJob, ["table_name", "tolerated_disorder"]),
+    "production-metrics": (production_jobs.ProductionMetricsJob, ["table_name"]),
+    "production-history": (production_jobs.ProductionHistoryJob, ["table_name", "tolerated_disorder"]),
+    "work-order-feed": (production_jobs.WorkOrderFeedJob, []),
+    "late-sensor-events": (production_jobs.LateEventsJob, ["delay"]),
     "surge-detection": (SurgeDetectionJob, ["schema_id", "forward_to"]),
     "surge-advice": (SurgeAdviceJob, ["model", "max_tokens", "concurrency", "schema_id", "forward_to"]),
     "live-fleet": (LiveFleetJob, []),
@@ -118,8 +132,17 @@ def _parser() -> ArgumentParser:
         _add_stream_options(add_command(name, job.__doc__, _run_stream_job), parameters)
     add_command("station-directory", _build_directory.__doc__, _build_directory)
     dashboard = add_command("shopfloor-dashboard", _refresh_dashboard.__doc__, _refresh_dashboard)
+    live = add_command("live-dashboard", _follow_history.__doc__, _follow_history)
     for flag in ("--lines", "--stages", "--work-orders"):
-        dashboard.add_argument(flag, nargs="*", default=(), help="values to show; all if left out")
+        for command in (dashboard, live):
+            command.add_argument(flag, nargs="*", default=(), help="values to show; all if left out")
+    live.add_argument("--table", default="production_history", help="the history's name in a database")
+    live.add_argument("--every", type=float, default=REFRESH_EVERY.total_seconds(), help="seconds between refreshes")
+    live.add_argument("--refreshes", type=int, help="stop after this many")
+    add_command("session-funnel", _build_funnel.__doc__, _build_funnel)
+    audit = add_command("mirror-audit", _audit_mirror.__doc__, _audit_mirror)
+    audit.add_argument("--mirror", required=True, help="folder of the mirror")
+    audit.add_argument("--repair", action="store_true", help="also make the mirror agree with the log")
     dashboard.add_argument("--newest", type=int, help="show only this many of the latest events")
     add_command("query", _run_query.__doc__, _run_query).add_argument("name", help="such as payments.account_ledger")
     compaction = commands.add_parser("compact-lake", help=_compact_lake.__doc__, description=_compact_lake.__doc__)
@@ -135,7 +158,8 @@ def _add_stream_options(command: ArgumentParser, parameters: Sequence[str]) -> N
     command.add_argument("--start", choices=("earliest", "latest"), default="earliest", help="first start only")
     command.add_argument("--max-files", type=int, help="most input files in one batch")
     command.add_argument("--kafka", type=_json_file, default={}, help="JSON file with 'options' and 'avro_schemas'")
-    command.add_argument("--database", help=f"JDBC URL; the login comes from {' and '.join(DATABASE_LOGIN.values())}")
+    command.add_argument("--archived", action="store_true", help="the input files hold raw topic records")
+    command.add_argument("--database", help=f"JDBC URL; the login comes from {' and '.join(LOGIN_VARIABLES.values())}")
     command.add_argument("--connections", type=int, default=Database.connections, help="for each database table")
     ending = command.add_mutually_exclusive_group()
     ending.add_argument("--follow", type=float, metavar="SECONDS", help="keep running, with a batch this often")
@@ -149,8 +173,7 @@ def _add_stream_options(command: ArgumentParser, parameters: Sequence[str]) -> N
 
 def _run_stream_job(spark: SparkSession, options: Namespace) -> None:
     job_class, parameters = STREAM_JOBS[options.command]
-    login = {name: os.environ[variable] for name, variable in DATABASE_LOGIN.items() if variable in os.environ}
-    database = Database(options.database, login, options.connections) if options.database else None
+    database = Database.at(options.database, options.connections) if options.database else None
     locations = Locations(_feeds(options), options.output, options.progress, database)
     job = job_class(spark, locations, **{name: getattr(options, name) for name in parameters if name in options})
     if options.follow is not None:
@@ -161,10 +184,11 @@ def _run_stream_job(spark: SparkSession, options: Namespace) -> None:
         job.finish()
 
 
-def _feeds(options: Namespace) -> str | Feeds:
+def _feeds(options: Namespace) -> Feeds:
     if options.input.startswith(KAFKA_SCHEME):
         return KafkaFeeds(options.input.removeprefix(KAFKA_SCHEME), **options.kafka)
-    return FileFeeds(options.input, options.max_files) if options.max_files else options.input
+    files = FileFeeds(options.input, options.max_files)
+    return ArchivedTopics(files, avro_schemas=options.kafka.get("avro_schemas", {})) if options.archived else files
 
 
 def _build_directory(spark: SparkSession, options: Namespace) -> None:
@@ -177,7 +201,32 @@ def _refresh_dashboard(spark: SparkSession, options: Namespace) -> None:
     """Replace the data behind every panel of the shop-floor dashboard."""
     events, work_orders = (read_table(spark, options.input, name) for name in ("sensor_events", "work_orders"))
     filters = Filters(options.lines, options.stages, options.work_orders)
-    Dashboard(events, work_orders, filters, options.newest).refresh(options.output)
+    Dashboard.of_events(events, work_orders, filters, options.newest).refresh(options.output)
+
+
+def _follow_history(spark: SparkSession, options: Namespace) -> None:
+    """Refresh the dashboard again and again from the stored production history.
+
+    The input is the JDBC URL that production-history writes to, or the folder history of work-order-feed.
+    """
+    if options.input.startswith("jdbc:"):
+        history = DatabaseTable(spark, Database.at(options.input, Database.connections), options.table)
+    else:
+        history = production_jobs.history_table(spark, options.input)
+    filters = Filters(options.lines, options.stages, options.work_orders)
+    refreshed = refreshes(history.read, options.output, filters, timedelta(seconds=options.every))
+    for panels in islice(refreshed, options.refreshes):
+        panels["headline"].show()
+
+
+def _build_funnel(spark: SparkSession, options: Namespace) -> None:
+    """Replace the tables of sessions and of the funnel from view over click to purchase."""
+    publish_funnel(read_table(spark, options.input, "interaction_docs"), options.output)
+
+
+def _audit_mirror(spark: SparkSession, options: Namespace) -> None:
+    """Report the rows in which a mirror disagrees with the shop's change log."""
+    audit_mirror(read_table(spark, options.input, "shop_changes"), options.mirror, options.output, options.repair)
 
 
 def _compact_lake(spark: SparkSession, options: Namespace) -> None:

@@ -7,6 +7,7 @@ import pytest
 from millrace import cli
 from millrace.plans.manufacturing import sql as manufacturing_sql
 from millrace.plans.payments import sql as payments_sql
+from millrace.plans.retail import sql as retail_sql
 from millrace.plans.transit import sql as transit_sql
 from millrace.sinks.database import Database, DatabaseTable
 from millrace.sinks.folder_table import FolderTable
@@ -36,12 +37,26 @@ def test_a_query_is_stored(run, sample):
     assert_same_rows(run("query", "payments.upsell_lead_history")(), sample.sql(payments_sql.LEAD_HISTORY))
 
 
-def test_a_backfill_goes_to_the_named_database_table(spark, run, sample, tmp_path):
+def test_a_backfill_goes_to_the_named_database_table_and_feeds_the_dashboard(spark, run, sample, tmp_path):
     database = Database.embedded(spark, str(tmp_path / "database"))
     options = ("--database", database.url, "--table", "history", "--disorder", "unlimited", "--finish")
     run("production-history", "--progress", str(tmp_path / "progress"), *options)
     assert_same_rows(DatabaseTable(spark, database, "history").read(), sample.sql(manufacturing_sql.PRODUCTION_HISTORY))
 
+    panels = str(tmp_path / "panels")
+    cli.main(["live-dashboard", "--input", database.url, "--table", "history", "--output", panels, "--refreshes", "1"], spark)
+    assert_same_rows(FolderTable(spark, f"{panels}/headline").read(), sample.sql(manufacturing_sql.HEADLINE))
+
+
+def test_the_funnel_is_stored(run, sample):
+    assert_same_rows(run("session-funnel")("funnel"), sample.sql(retail_sql.SESSION_FUNNEL))
+
+
+def test_an_audit_builds_a_missing_mirror_only_when_told_to_repair(run, tmp_path):
+    audit = ("mirror-audit", "--mirror", str(tmp_path / "mirror"))
+    assert run(*audit)().count() == run(*audit, "--repair")().where("finding = 'missing'").count() > 0
+    assert run(*audit)().isEmpty()
+
 
 def test_keys_are_read_from_a_file(run, tmp_path):
     keys = tmp_path / "keys.json"
