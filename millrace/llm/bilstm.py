@@ -42,7 +42,8 @@ class BiLstm(NamedTuple):
         descent = Adam(network)
         for step in range(steps):
             inputs, labels = zip(*(examples[pick] for pick in generator.integers(len(examples), size=BATCH_SEQUENCES)))
-            gradients = network.gradients(np.concatenate(inputs), np.array(list(map(len, inputs))), np.concatenate(labels))
+            lengths = np.array([len(sequence) for sequence in inputs])
+            gradients = network.gradients(np.concatenate(inputs), lengths, np.concatenate(labels))
             decayed = [gradient + WEIGHT_DECAY * weights for gradient, weights in zip(gradients, network)]
             descent.step(decayed, LEARNING_RATE * min(1.0, 2 * (1 - step / steps)))
         return network

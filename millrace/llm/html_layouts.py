@@ -76,10 +76,12 @@ class Composer:
 
     def _filling(self) -> str:
         """Anything may stand in a part that announces itself, even a teaser or comment in an article element."""
-        prose = "".join(self._random.choice(PROSE_FRAMES).format(self._prose()) for _ in range(self._random.randint(1, 3)))
+        frames = (self._random.choice(PROSE_FRAMES) for _ in range(self._random.randint(1, 3)))
+        prose = "".join(frame.format(self._prose()) for frame in frames)
         phrases = self._random.choice([*PHRASE_FRAMES, "<h1>{}</h1>"]).format(*(self._phrase() for _ in range(3)))
         nested = f'<div class="{self._random.choice(["post", "content"])}">{prose}</div>'
-        return self._random.choice([self._links(), self._prose(), self._phrase(), prose, phrases + prose, phrases, nested])
+        bare = [self._links(), self._prose(), self._phrase()]
+        return self._random.choice([*bare, prose, phrases + prose, phrases, nested])
 
     def _loose_text(self) -> str:
         filling = self._random.choice([self._links(), self._phrase(), self._prose(), f"<p>{self._prose()}</p>"])

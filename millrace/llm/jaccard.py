@@ -82,10 +82,10 @@ class JaccardJoin:
             return materialize(labelled.toDF("doc_id", "n_shingles", "component_id"))
 
     def pairs(self, docs: DataFrame) -> DataFrame:
-        """Every link `(a, b, similarity)` with `a < b`, except that equal sets appear only through their smallest id."""
+        """Every link `(a, b, similarity)` with `a < b`. A copy of a set is linked only to that set's smallest id."""
         with Scratch(docs.sparkSession) as scratch:
             _, copies, members = self._prepare(docs, scratch)
-            everyone = members.withColumns({"label": F.col("doc_id"), "stray": F.lit(True), "stray_cells": F.col("cells")})
+            everyone = members.selectExpr("*", "doc_id AS label", "true AS stray", "cells AS stray_cells")
             found = self._run(self._tiles_across_cells(docs, everyone), Tile.pairs, Tile.PAIRS)
             found = found.union(copies.select("original", "doc_id", F.lit(1.0)))
             return materialize(found.groupBy("a", "b").agg(F.max("similarity").alias("similarity")))
@@ -108,7 +108,7 @@ class JaccardJoin:
         return sets, copies, scratch.keep(self._screened(self._bands(blocks), filled))
 
     def _profile(self, texts: pa.Array) -> pa.Array:
-        """Each set's size, digest and bitmap. A chunk's common shingles are listed with the first text that has them."""
+        """Each set's size, digest and bitmap. A chunk's common shingles are listed with their first text."""
         shingles, offsets = shingle_sets(texts, self.width)
         ordered, skip = np.sort(shingles), COMMON_IN_CHUNK - 1
         common, surplus = np.unique(ordered[skip:][ordered[skip:] == ordered[:-skip]], return_counts=True)
@@ -166,7 +166,8 @@ class JaccardJoin:
         block = F.when(F.col("apart").isNotNull(), F.col("key")).when(F.col("low") < F.col("high"), F.col("low"))
         shared = ends.select("doc_id", "size", "position", block.alias("block")).where(F.col("block").isNotNull())
 
-        entries = shared.groupBy("doc_id", "size", "block").agg(F.min(position).alias("position"), F.count("*").alias("n"))
+        by_block = shared.groupBy("doc_id", "size", "block")
+        entries = by_block.agg(F.min(position).alias("position"), F.count("*").alias("n"))
         own, least = Window.partitionBy("doc_id", "size"), self._smallest_partner()
         sure_to_share = F.least(least, EXTRA_SHINGLES + F.floor(least / EXTRA_ONE_IN))
         # Two linked documents still meet if each gives up fewer than half of these, so chance blocks can go.
@@ -178,7 +179,7 @@ class JaccardJoin:
         return entries.where(F.col("stays") & (F.col("reach") >= least)).select("block", "doc_id", "size", "reach")
 
     def _bands(self, blocks: DataFrame) -> DataFrame:
-        """`(block, band, doc_id, size, cells)`. Linked sizes are a band apart at most, so each also visits the band below."""
+        """`(block, band, doc_id, size, cells)`. Linked sizes are at most a band apart, so each visits the one below."""
         size, at_home = F.col("size"), F.col("step") == 0
         home = F.floor(F.log(size) / math.log(100.01 / self.percent))
         visits = blocks.withColumn("step", F.explode(F.lit([0, 1]))).withColumn("band", home - F.col("step"))
@@ -229,12 +230,14 @@ class JaccardJoin:
         probing = F.transform(every("cells"), lambda column: entry(_cell("stray_cells", 0), column, True))
         probed = F.transform(every("stray_cells"), lambda row: entry(row, _cell("cells", 0), False))
         entries = F.when(F.col("stray"), F.concat(probing, probed)).otherwise(probed)
-        return self._with_shingles(docs, members).select("*", F.inline(entries)).withColumn("is_probed", ~F.col("probes"))
+        tiled = self._with_shingles(docs, members).select("*", F.inline(entries))
+        return tiled.withColumn("is_probed", ~F.col("probes"))
 
     def _with_shingles(self, docs: DataFrame, members: DataFrame) -> DataFrame:
         def sets(texts: pa.Array) -> pa.Array:
             shingles, offsets = shingle_sets(texts, self.width)
-            return pa.StructArray.from_arrays([signatures(shingles, offsets), lists(shingles, offsets)], ["bitmap", "shingles"])
+            fields = [signatures(shingles, offsets), lists(shingles, offsets)]
+            return pa.StructArray.from_arrays(fields, ["bitmap", "shingles"])
 
         texts = _texts(docs).join(broadcast_if_small(members), "doc_id")
         rows = texts.withColumn("set", map_texts("text", sets, "bitmap binary, shingles array<long>"))

@@ -65,7 +65,8 @@ class LabelModel:
         expected = np.where(np.stack([~sides, sides]), *PRIOR_CHANCES)
         overall = (voted + PRIOR_ROWS * expected) / (totals[:, None] + PRIOR_ROWS)
         led = _parent_votes(votes, parents)
-        chances = [(weights @ (votes & rows) + PRIOR_ROWS * overall) / (weights @ rows + PRIOR_ROWS) for rows in (~led, led)]
+        prior = PRIOR_ROWS * overall
+        chances = [(weights @ (votes & rows) + prior) / (weights @ rows + PRIOR_ROWS) for rows in (~led, led)]
         accuracies = (np.where(sides, voted[1], voted[0]) + 0.5) / (voted.sum(axis=0) + 1)
         return cls((totals[1] + 0.1) / (totals.sum() + 1), parents, np.stack(chances, axis=1), accuracies)
 

@@ -81,7 +81,8 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         targets = scratch.keep(_targets(sized, recipe).withColumn("epochs", epochs))
         remaining = F.col("target") - F.col("epochs") * F.col("source_size")
-        unsettled = targets.where(remaining > 0).select("source", F.lit(0).alias("bucket"), remaining.alias("remaining"))
+        unsettled = targets.select("source", F.lit(0).alias("bucket"), remaining.alias("remaining"))
+        unsettled = unsettled.where(F.col("remaining") > 0)
         settled = []
         for shift in range(DRAW_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
             boundaries = scratch.keep(_refine(sized, unsettled, shift))

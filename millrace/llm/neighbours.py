@@ -85,7 +85,7 @@ class Segment:
         self._members, self._places = np.split(members, cuts), np.split(places.astype(np.int16), cuts)
 
     def footrule(self, query: np.ndarray) -> np.ndarray:
-        """Each vector's footrule distance to a query's order. A pivot that a list lacks stands after the longer list."""
+        """Each vector's footrule distance to a query's order. A missing pivot stands after the longer list."""
         absent = max(len(query), self._depth)
         unrelated = (absent - np.arange(len(query))).sum() + (absent - np.arange(self._depth)).sum()
         members = np.concatenate([self._members[pivot] for pivot in query])
@@ -94,7 +94,7 @@ class Segment:
         return unrelated - 2 * np.bincount(members, absent - later, len(self._lengths))
 
     def remoteness(self, query: np.ndarray) -> np.ndarray:
-        """The order for reranking: the footrule, with a long vector's lead or lag counting for more, as in a product."""
+        """The order for reranking: the footrule, with a long vector's lead or lag counting for more."""
         distances = self.footrule(query)
         return (distances - distances.mean()) * self._lengths
 
@@ -163,7 +163,8 @@ class PermutationIndex:
             if len(block) and len(stored):
                 stored = stored.sort_by("vec_id")
                 ids, vectors = stored["vec_id"].to_numpy(), _matrix(stored["embedding"])
-                asked = zip(block["vec_id"].to_pylist(), _matrix(block["embedding"]), shortlists(block, stored, vectors))
+                chosen = shortlists(block, stored, vectors)
+                asked = zip(block["vec_id"].to_pylist(), _matrix(block["embedding"]), chosen)
                 results = [_best(query_id, query, ids[rows], vectors[rows], count) for query_id, query, rows in asked]
             return pa.Table.from_pylist(results, _RESULTS)
 
@@ -174,7 +175,8 @@ class PermutationIndex:
         asked = asked.withColumn("permutation", _permutation(asked, self.pivots, 0.0, self.settings.query_depth))
         block_side = _dealt(asked, "block", blocks, "segment", segments).groupBy("block", "segment")
         segment_side = _dealt(self.entries, "segment", segments, "block", blocks).groupBy("block", "segment")
-        found = block_side.cogroup(segment_side).applyInArrow(rerank, "query_id long, vec_id array<long>, score array<double>")
+        tiles = block_side.cogroup(segment_side)
+        found = tiles.applyInArrow(rerank, "query_id long, vec_id array<long>, score array<double>")
         found = found.select("query_id", F.inline(F.arrays_zip("vec_id", "score"))).repartition("query_id")
         found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         ranked = top_by_key(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], count)

@@ -44,7 +44,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def mask(text: Column, spans: Column) -> Column:
-    """Replace spans `(kind, start, end)`, sorted by start, by `[KIND]`. Overlapping spans give one mark, the first's."""
+    """Replace spans `(kind, start, end)`, sorted by start, by `[KIND]`. Overlapping spans get the first's mark."""
 
     def masked(letters: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

@@ -147,7 +147,8 @@ def _family_sizes(texts: DataFrame, scratch: Scratch) -> DataFrame:
 
     keys = scratch.keep(texts.select("doc_id", map_texts("text", smallest, "array<long>").alias("keys")))
     keys = keys.select("doc_id", F.explode("keys").alias("key"))
-    sizes = join_by_key(keys, keys.groupBy("key").count(), ["key"]).groupBy("doc_id").agg(F.median("count").alias("size"))
+    counted = join_by_key(keys, keys.groupBy("key").count(), ["key"])
+    sizes = counted.groupBy("doc_id").agg(F.median("count").alias("size"))
     return sizes.where(F.col("size") > 1)
 
 
@@ -157,9 +158,10 @@ def _telling_words(examples: DataFrame, min_precision: float, min_evidence: floa
     if not toxic_rows or toxic_rows == rows:
         return []
     parsed = examples.select("toxic", "share", map_texts("text", split_words, "array<string>").alias("words"))
-    words = parsed.select("toxic", "share", F.explode(F.array_distinct("words")).alias("word")).where(F.col("word") != "")
+    words = parsed.select("toxic", "share", F.explode(F.array_distinct(F.array_remove("words", ""))).alias("word"))
     counts = words.groupBy("word").agg(
-        F.round(F.sum(F.when(F.col("toxic"), F.col("share"))), 6).alias("hits"), F.count_if(~F.col("toxic")).alias("misses")
+        F.round(F.sum(F.when(F.col("toxic"), F.col("share"))), 6).alias("hits"),
+        F.count_if(~F.col("toxic")).alias("misses"),
     )
     hits, misses, chance = F.col("hits"), F.col("misses"), toxic_rows / rows
     precision = hits / (hits + misses + 0.5)
@@ -184,7 +186,8 @@ def _votes_and_labels(table: pa.Table, voters: int) -> tuple[np.ndarray, np.ndar
 
 def _fit_label_model(ballots: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel, np.ndarray]:
     """The model of all ballots, and the ballots that it takes for toxic."""
-    table = ballots.groupBy("ballot", "toxic").count().toArrow().sort_by([("ballot", "ascending"), ("toxic", "ascending")])
+    table = ballots.groupBy("ballot", "toxic").count().toArrow()
+    table = table.sort_by([("ballot", "ascending"), ("toxic", "ascending")])
     votes, labels = _votes_and_labels(table, len(voters))
     model = LabelModel.fit(votes, table["count"].to_numpy(), labels, np.array([voter.toxic for voter in voters]))
     return model, np.unique(table["ballot"].to_numpy()[model.posterior(votes) >= 0.5])
@@ -212,7 +215,7 @@ def _training_sample(ballots: DataFrame, model: LabelModel, toxic_ballots: np.nd
 
 
 def _fit_logistic(examples: pa.Table, size: int, ridge: float) -> np.ndarray:
-    """Minimise the weighted cross-entropy with soft targets. One made-up clean row without features anchors the bias."""
+    """Minimise the weighted cross-entropy with soft targets. One imagined empty, clean text anchors the bias."""
     features = examples["features"].combine_chunks()
     rows = np.append(pc.list_parent_indices(features).to_numpy(), len(features))
     columns = np.append(features.flatten().to_numpy(), size - 1)

@@ -30,7 +30,7 @@ GENERAL_VOTERS = (
     Voter("german abuse", "arschloch dummkopf vollidiot trottel abschaum versager".split()),
     Voter("french abuse", "connard connasse salaud abruti crétin imbécile ordure".split()),
     Voter("spanish abuse", "idiota imbécil estúpido gilipollas cabrón pendejo escoria".split()),
-    Voter("personal attack", pattern=r"(?i)\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:idiot|moron|stupid|useless|ugly)"),
+    Voter("attack", pattern=r"(?i)\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:idiot|moron|stupid|useless|ugly)"),
     Voter("threat", pattern=r"(?i)\b(?:(?:kill|hurt|strangle|shoot) you|kill yourself|hope you die)\b"),
     Voter("dismissal", pattern=r"(?i)\b(?:shut up|get lost|go to hell|nobody (?:likes|wants) you)\b"),
     Voter("masked profanity", pattern=r"(?i)\b(?:f[*@#]+c?k|sh[*!1]t|b[*!1]tch|a[$*]{2}hole|[i1]d[i1]0t)"),

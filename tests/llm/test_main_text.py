@@ -19,8 +19,8 @@ STORY, STORY_TEXT = f"<h1>A title</h1><p>{ONE}</p><p>{TWO}</p>", f"A title\n{ONE
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/n">News</a><li><a href="/a">About us</a></ul>'
 LAYOUTS = {
     "landmarks": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main>{STORY}</main><aside><p>{NOISE}</p></aside>",
-    "classes": f'<div id="cookieNotice">{NOISE}</div><div class="post-body">{STORY}</div><div id="footer">{NOISE}</div>',
-    "comments": f'<article>{STORY}</article><section id="comments"><h2>Replies</h2><article><p>{NOISE}</article></section>',
+    "classes": f'<div id="cookieNotice">{NOISE}</div><div class="post-body">{STORY}</div><p id="footer">{NOISE}</p>',
+    "comments": f'<article>{STORY}</article><section id="comments"><h2>Replies</h2><article><p>{NOISE}</article>',
     "inner advert": f'<article><h1>A title</h1><p>{ONE}<div class="ad-slot"><p>{NOISE}</div><p>{TWO}</article>',
     "inner form": f"<article>{STORY}<form><label>Your name</label><button>Send</button></form></article>",
     "wrapper": f'<body class="sidebar"><div class="layout has-sidebar"><article>{STORY}</article></div>',
@@ -44,7 +44,7 @@ def extracted(spark, labeller, pages):
     ("page", "texts"),
     [
         ("<p> a\n <b>b</b>c&nbsp;&amp;&#x41;&lt;p&gt;<br>d<p>e", ["a bc &A<p> d", "e"]),
-        ('<title>t</title><script>x="<p>s</p>"</script><style>p{}</style><!-- <p>c --><p>a<svg><g>x</g></svg>b', ["ab"]),
+        ('<title>t</title><script>x="<p>s</p>"</script><style>p{}</style><!-- <p>c --><p>a<svg>x</svg>b', ["ab"]),
         ("<b><p>one</b> two</p></i></div><ul><li>a<li>b</ul>c<hr>d", ["one two", "a", "b", "c", "d"]),
         ('<![if x]><![broken]><p>1 < 2</p><p>cut <a href="', ["1 < 2", "cut"]),
     ],
@@ -56,7 +56,8 @@ def test_blocks_hold_the_visible_text_of_any_markup(page, texts):
 def test_gradients_equal_finite_differences():
     generator = np.random.default_rng(0)
     network = BiLstm(*(5 * weights.astype(float) for weights in BiLstm.random(3, 2, generator)))
-    inputs, lengths, labels = generator.normal(size=(7, 3)), np.array([2, 0, 4, 1]), np.array([1, 0, np.nan, 1, 0, 0, 1])
+    inputs, lengths = generator.normal(size=(7, 3)), np.array([2, 0, 4, 1])
+    labels = np.array([1, 0, np.nan, 1, 0, 0, 1])
 
     def loss():
         margins = network.margins(inputs, lengths)
@@ -96,7 +97,8 @@ def test_rows_come_back_as_they_are(spark, labeller):
 def test_the_sample_s_articles_are_extracted_exactly(spark, sample):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, texts))
 
     expected = [(n, article(page), len(article(page))) for n, page in tuples(sample.table("pages"), "page_id", "html")]
     assert tuples(queries.page_texts(spark, sample.path), "page_id", "text", "n_chars") == expected

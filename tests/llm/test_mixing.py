@@ -15,7 +15,7 @@ def plain_targets(sizes, weights, budget, max_epochs):
     targets, left = {}, budget * sum(sizes.values())
     while open_sources := [source for source in sizes if source not in targets]:
         shares = {source: left * weights[source] / sum(map(weights.get, open_sources)) for source in open_sources}
-        capped = {source: max_epochs * sizes[source] for source in shares if shares[source] > max_epochs * sizes[source]}
+        capped = {name: max_epochs * sizes[name] for name in shares if shares[name] > max_epochs * sizes[name]}
         targets |= capped or shares
         left -= sum(capped.values())
     return targets

@@ -34,7 +34,7 @@ def test_the_sample_is_searched_with_high_recall_and_exact_scores(spark, sample)
     matrix = np.array(sample.table("embeddings").sort_by("vec_id")["embedding"].to_pylist())
     found = tuples(queries.nearest_neighbours(spark, sample.path))
     truth = true_neighbours(matrix, np.arange(0, len(matrix), 20), 20)
-    assert [row[:2] for row in found] == [(query, rank + 1) for query in range(0, len(matrix), 20) for rank in range(20)]
+    assert [row[:2] for row in found] == [(n, rank + 1) for n in range(0, len(matrix), 20) for rank in range(20)]
     assert len(truth & {(query, other) for query, _, other, _ in found}) >= 0.9 * len(truth)
     assert all(math.isclose(score, matrix[query] @ matrix[other]) for query, _, other, score in found)
 

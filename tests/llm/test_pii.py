@@ -47,7 +47,7 @@ def learned(rows):
 
 def test_well_formed_spans_equal_those_of_plain_patterns(spark):
     chance = random.Random(0)
-    pieces = ["a@b.co", "+", "@", ".", "-", " ", "1", "255", "256", "10.0.0.007", "4111 1111 1111 1111", "😀", "é", "x"]
+    pieces = ["a@b.co", *"+@.- 1😀éx", "255", "256", "10.0.0.007", "4111 1111 1111 1111"]
     pieces += ["+1 (555) 010-0199", "\n", "(", ")", "_", "%"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(3000)]
     for row in records(find_personal_data(documents(spark, texts), search=Bootstrap(generations=0))):

@@ -21,7 +21,8 @@ def abusive(number, words):
 
 @pytest.fixture(scope="module")
 def slang_model(spark):
-    texts = [abusive(n, SLANG) if n % 10 == 0 else prose(n) for n in range(1200)] + [abusive(0, SLANG) + " bystander"] * 60
+    texts = [abusive(n, SLANG) if n % 10 == 0 else prose(n) for n in range(1200)]
+    texts += [abusive(0, SLANG) + " bystander"] * 60
     labels = [(n, int(n % 10 == 0 or n >= 1200)) for n in range(400, len(texts))] + [(None, 1), (1, None)]
     return ToxicityModel.fit(
         documents(spark, texts), frame(spark, "doc_id long, toxic int", labels), Supervision(max_training_rows=600)
