@@ -104,7 +104,8 @@ class ProductImageLakeJob(_ProductFeedJob):
         fitting = names.where(is_declared | (name.rlike(COLUMN_NAME) & ~F.lower(name).isin(taken)))
         new = fitting.groupBy(F.lower(name)).agg(F.min(name).alias("name")).orderBy(~is_declared, name)
         gained = [row["name"] for row in new.take(MAX_COLUMNS)]
-        return known + [field for width, field in enumerate(gained, len(known)) if width < MAX_COLUMNS or field in PRODUCTS.fields]
+        room = MAX_COLUMNS - len(known)
+        return known + [field for place, field in enumerate(gained) if place < room or field in PRODUCTS.fields]
 
     def _unseen(self, images: DataFrame) -> DataFrame:
         """Drop repeats of earlier batches. Row groups outside the batch's range of the log are skipped."""

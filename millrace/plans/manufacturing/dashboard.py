@@ -20,6 +20,7 @@ from millrace.workspace import Scratch, materialize
 
 WARNING_TEMPERATURE, CRITICAL_TEMPERATURE = 110, 125
 FILTER_COLUMNS = ("line_number", "routing_stage", "workorder_id")
+FIGURE_COLUMNS = ("figure", "label", "figure_value", "status")
 REFRESH_EVERY = timedelta(seconds=15)
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -57,8 +58,8 @@ class Dashboard:
         cls, events: DataFrame, work_orders: DataFrame, filters: Filters = Filters(), newest: int | None = None
     ) -> Dashboard:
         """Build the history once. `newest` shows only that many of its latest rows, chosen before any filter."""
-        history = production_history(events, work_orders) if newest is None else recent_history(events, work_orders, newest)
-        return cls(materialize(history), filters)
+        build = production_history if newest is None else partial(recent_history, count=newest)
+        return cls(materialize(build(events, work_orders)), filters)
 
     def refresh(self, output: str) -> dict[str, DataFrame]:
         """Replace every panel's table below `output`, and return the tables read back."""
@@ -187,7 +188,7 @@ def figures(panels: dict[str, DataFrame]) -> DataFrame:
 
     def row(figure: str, label: Column, value: Column, status: Column = F.lit(None)) -> Column:
         fields = F.lit(figure), label, value.cast("double"), status.cast("string")
-        return F.struct(*(field.alias(name) for field, name in zip(fields, ("figure", "label", "figure_value", "status"))))
+        return F.struct(*(field.alias(name) for field, name in zip(fields, FIGURE_COLUMNS)))
 
     numbers = [name for name in panels["headline"].columns if name != "critical_lines"]
     listed = {

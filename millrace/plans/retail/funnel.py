@@ -30,7 +30,8 @@ def sessions(events: DataFrame) -> DataFrame:
         F.min(time_of("view")).alias("first_view"),
         F.max(time_of("purchase")).alias("last_purchase"),
     )
-    clicks = join_by_key(events.where(time_of("click").isNotNull()), totals.select("session_id", "first_view"), ["session_id"])
+    first_views = totals.select("session_id", "first_view")
+    clicks = join_by_key(events.where(F.col("action_type") == "click"), first_views, ["session_id"])
     first_clicks = clicks.where(time >= F.col("first_view")).groupBy("session_id").agg(F.min(time).alias("first_click"))
     view, click, purchase = F.col("first_view"), F.col("first_click"), F.col("last_purchase")
     reached = view.isNotNull(), click.isNotNull(), (purchase >= click).eqNullSafe(True), purchase.isNotNull()

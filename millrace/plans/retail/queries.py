@@ -91,7 +91,8 @@ def session_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personalization_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the six reporting tables after streaming both feeds."""
-    return jobs.PersonalizationJob(spark, Locations.fresh(spark, data_dir), unique_name("shop") + "_").catch_up().result()
+    job = jobs.PersonalizationJob(spark, Locations.fresh(spark, data_dir), unique_name("shop") + "_")
+    return job.catch_up().result()
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ def choose_shrinkage(ratings: DataFrame) -> float:
         effect = _repeatable_sum(F.col("residual")) / (F.count("*") + F.col("shrinkage"))
         effects = trials.where(~is_checked).groupBy("shrinkage", key).agg(effect.alias("effect"))
         residual = F.col("residual") - F.coalesce("effect", F.lit(0.0))
-        trials = join_by_key(trials, effects, ["shrinkage", key], "left").withColumn("residual", residual).drop("effect")
+        joined = join_by_key(trials, effects, ["shrinkage", key], "left")
+        trials = joined.withColumn("residual", residual).drop("effect")
     errors = trials.where(is_checked).groupBy("shrinkage").agg(_repeatable_sum(F.col("residual") ** 2).alias("error"))
     best = errors.orderBy("error", F.desc("shrinkage")).first()
     return best["shrinkage"] if best else max(SHRINKAGES)

@@ -58,13 +58,14 @@ class BoundedTradeJoinJob(MicroBatchJob):
         is_late = time <= instant(self._refusal_watermark(batch.id))
         batch = replace(batch, rows=batch.keep(batch.rows.where(F.col("pairs").isNotNull() | is_late)))
         outputs = {"pairs": self.pairs, **self.late}
-        concurrently(self.spark, *(partial(table.append, batch.feed(name), batch.id) for name, table in outputs.items()))
+        appends = (partial(table.append, batch.feed(name), batch.id) for name, table in outputs.items())
+        concurrently(self.spark, *appends)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
 
     def _refusal_watermark(self, batch_id: int) -> int | None:
-        """The time up to which Spark's join refuses a batch's rows: the watermark that it logged for the batch before."""
+        """The time up to which Spark's join refuses a batch's rows: the watermark logged for the batch before."""
         if self.memory.tolerated_disorder is None:
             return None
         if batch_id == 0:

@@ -27,7 +27,8 @@ class PriceIncreaseJob(MicroBatchJob):
     ) -> None:
         super().__init__(spark, locations)
         self.within = within
-        self.matches = KeyedTable(spark, self.path("matches"), ["symbol", "higher_time", "higher_offset"], "higher_time")
+        match_keys = ["symbol", "higher_time", "higher_offset"]
+        self.matches = KeyedTable(spark, self.path("matches"), match_keys, "higher_time")
         self._trades = KeyedTable(spark, self.path("trades"), [*PERIOD, *patterns.TRADE_ORDER], "period")
 
     def plan(self, open_stream: OpenStream) -> DataFrame:

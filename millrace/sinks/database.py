@@ -46,7 +46,8 @@ class Database:
     @classmethod
     def of_session(cls, spark: SparkSession, folder: str) -> Database:
         """The database that the session's settings name, or else an embedded one in `folder`."""
-        url, connections = spark.conf.get(URL_SETTING, None), int(spark.conf.get(CONNECTIONS_SETTING, str(cls.connections)))
+        url = spark.conf.get(URL_SETTING, None)
+        connections = int(spark.conf.get(CONNECTIONS_SETTING, str(cls.connections)))
         return cls.at(url, connections) if url else replace(cls.embedded(spark, folder), connections=connections)
 
     @classmethod

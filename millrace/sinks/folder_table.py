@@ -28,7 +28,11 @@ class FolderTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, buckets: tuple[str, int] | None = None, old_versions: int = RETAINED_COMMITS
+        self,
+        spark: SparkSession,
+        path: str,
+        buckets: tuple[str, int] | None = None,
+        old_versions: int = RETAINED_COMMITS,
     ) -> None:
         self.spark = spark
         self._root = StoragePath(spark, path)

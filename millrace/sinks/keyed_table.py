@@ -119,7 +119,9 @@ class KeyedTable:
         sizes = [self._folder(span).size() for span in spans]
         first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(spans) - 2)
         newest = latest_by_key(self._changes(spans[first:]), self.keys, ["_batch"])
-        self._write(newest if first else newest.where(~F.col("_deleted")), (spans[first][0], spans[-1][1]), spans[first:])
+        # A deletion has to be remembered for as long as an older folder may hold its key.
+        merged = newest if first else newest.where(~F.col("_deleted"))
+        self._write(merged, (spans[first][0], spans[-1][1]), spans[first:])
 
     def _write(self, changes: DataFrame, span: tuple[int, int], superseded: list[tuple[int, int]]) -> None:
         draft, days = self._root / f"_draft-{uuid4().hex}", [utc_date(self._time_column)] if self._time_column else []

@@ -252,9 +252,10 @@ def _is_registered(spark: SparkSession, name: str, root: str) -> bool:
 
 
 def _fewer_files(scan: DataFrame, keys: Sequence[str], target_bytes: int) -> DataFrame:
-    """For the partitions of a scan whose rows fit fewer files of the target size than they lie in: how many `_files`."""
+    """The partitions of a scan that fit fewer `_files` of the target size than they lie in."""
     files = scan.where(F.col("_metadata.row_index") == 0).select(*keys, F.col("_metadata.file_size").alias("_size"))
-    sizes = files.groupBy(*keys).agg(F.sort_array(F.collect_list("_size")).alias("_sizes"), F.sum("_size").alias("_bytes"))
+    ascending = F.sort_array(F.collect_list("_size"))
+    sizes = files.groupBy(*keys).agg(ascending.alias("_sizes"), F.sum("_size").alias("_bytes"))
     count, needed = F.size("_sizes"), F.ceil(F.col("_bytes") / target_bytes)
     fewer = F.when(needed < count, needed).when(F.get("_sizes", 0) + F.get("_sizes", 1) <= target_bytes, count - 1)
     return sizes.select(*keys, fewer.alias("_files")).where(F.col("_files").isNotNull())

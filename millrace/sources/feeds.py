@@ -140,7 +140,8 @@ class ArchivedTopics(TopicFeeds):
     def records(self, spark: SparkSession, name: str, start: StartPosition | None) -> DataFrame:
         if start:
             return self.files.stream(spark, name, start == "latest", TOPIC_RECORDS)
-        return spark.read.schema(TOPIC_RECORDS).parquet(f"{self.files.data_dir}/{name}.parquet", recursiveFileLookup=True)
+        reader = spark.read.schema(TOPIC_RECORDS)
+        return reader.parquet(f"{self.files.data_dir}/{name}.parquet", recursiveFileLookup=True)
 
 
 def _value_schema(name: str) -> StructType:

@@ -128,7 +128,8 @@ def test_equal_offsets_of_two_partitions_lose_no_match_and_a_broken_value_is_qua
 
 
 def test_a_row_beyond_the_tolerated_disorder_reaches_the_late_output(spark, feed):
-    job = join_jobs.BoundedTradeJoinJob(spark, feed.locations, JoinMemory(tolerated_disorder=timedelta(hours=1), shards=2))
+    memory = JoinMemory(tolerated_disorder=timedelta(hours=1), shards=2)
+    job = join_jobs.BoundedTradeJoinJob(spark, feed.locations, memory)
     feed.deliver(trades=one_trade(0, 2 * HOUR), trader_versions=trader_record(0, 2 * HOUR))
     job.catch_up()
     for offset, seconds in enumerate([HOUR + 0.001, HOUR], 1):

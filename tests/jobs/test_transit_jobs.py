@@ -59,7 +59,8 @@ def test_a_failed_prompt_costs_no_other_answer_and_waits_for_the_next_batch(spar
 
     layout, topic = jobs.surge_format(), Topic(spark, f"{feed.locations.input}/surges")
     schema = ", ".join(f"{name} {kind}" for name, kind in layout.fields.items())
-    surges = layout.encode(frame(spark, schema, [("Red", "UP", f"Stop {n}", at(0), 9, 1, 3.0, None) for n in range(70)]))
+    rows = [("Red", "UP", f"Stop {n}", at(0), 9, 1, 3.0, None) for n in range(70)]
+    surges = layout.encode(frame(spark, schema, rows))
     topic.publish(surges, 0)
     job = jobs.SurgeAdviceJob(spark, feed.locations, model).catch_up()
     assert (job.result().count(), len(calls.read_text())) == (69, 71)

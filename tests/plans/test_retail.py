@@ -89,6 +89,6 @@ def test_held_out_ratings_change_no_prediction_and_the_stored_model_repeats_them
 
 def test_the_shrinkage_is_small_for_telling_items_and_large_for_noise(spark):
     pairs = spark.range(3000).selectExpr("id AS user_id", "id % 1000 AS item_id")
-    by_item, by_chance = (pairs.withColumn("rating_score", 1 + F.pmod(F.hash(key), 5)) for key in ("item_id", "user_id"))
+    by_item, by_chance = (pairs.withColumn("rating_score", 1 + F.pmod(F.hash(k), 5)) for k in ("item_id", "user_id"))
     assert ratings.choose_shrinkage(by_item) == min(ratings.SHRINKAGES)
     assert ratings.choose_shrinkage(by_chance) == max(ratings.SHRINKAGES)

@@ -22,7 +22,7 @@ DAY = 86_400
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
 # Legs of 100 and 300 seconds. Quay and Park lie a tenth of a degree, or 11.1 km, apart on a track of 1 km.
 RED_LINE = {
-    "route_stops": [(n, "Red", n, name, km, 400) for n, (name, km) in enumerate([("Quay", 0), ("Park", 1), ("Zoo", 4)])],
+    "route_stops": [(n, "Red", n, *stop, 400) for n, stop in enumerate([("Quay", 0), ("Park", 1), ("Zoo", 4)])],
     "station_points": [
         {"row_no": n, "kind": "override", "station_name": name, "latitude": latitude, "longitude": 5.0}
         for n, (name, latitude) in enumerate([("Quay", 0.0), ("Park", 0.1), ("Zoo", 0.15)])
@@ -50,7 +50,8 @@ def answer(spark, tmp_path):
 
 def events(*details):
     def document(seconds, attributes):
-        return json.dumps({k: {"S": v} for k, v in {"timestamp": f"{at(seconds).timestamp():.0f}", **attributes}.items()})
+        timed = {"timestamp": f"{at(seconds).timestamp():.0f}", **attributes}
+        return json.dumps({name: {"S": value} for name, value in timed.items()})
 
     return [(number, document(*detail), at(0)) for number, detail in enumerate(details)]
 
@@ -93,7 +94,8 @@ def test_a_payment_is_checked_against_the_profile_of_its_own_time(answer):
     ]
     stolen = {"rowtime": at(20), "address": {}, "device_id": "other", "payer_account_no": "theirs"}
     rows = payments({"rowtime": at(9)}, {"rowtime": at(10)}, stolen, {"rowtime": at(30)})
-    assert [row[2:] for row in answer(profiles.payments_against_profile, payments=rows * 2, profile_changes=changes)] == [
+    checked = answer(profiles.payments_against_profile, payments=rows * 2, profile_changes=changes)
+    assert [row[2:] for row in checked] == [
         (False, None, None, None),
         (True, True, False, False),
         (True, None, True, True),
@@ -165,7 +167,7 @@ def test_funnel_steps_count_only_in_order(answer):
         "bought too early": [(0, "click"), (1, "view"), (2, "purchase"), (DAY, "click")],
         "never viewed": [(0, "click"), (1, "purchase")],
     }
-    steps = ((time, {"session_id": name, "action_type": action}) for name in sessions for time, action in sessions[name])
+    steps = ((time, {"session_id": name, "action_type": kind}) for name in sessions for time, kind in sessions[name])
     assert answer(retail.session_funnel_job, interaction_docs=events(*steps)) == [(MONDAY, None, 3, 9, 2, 2, 1, 3, 0.5)]
 
 

@@ -118,7 +118,7 @@ def test_a_compacted_view_shows_every_batch_once_and_never_rewrites_settled_file
         return lake.CompactedLakeView(spark, str(tmp_path), name, target_bytes=30_000, every=2)
 
     def batch(number):
-        return spark.range(1000 * number, 1000 * number + 1000, numPartitions=2).select("id", F.xxhash64("id").alias("noise"))
+        return spark.range(1000 * number, 1000 * number + 1000, numPartitions=2).withColumn("noise", F.xxhash64("id"))
 
     name = unique_name("compacted")
     view = make_view()

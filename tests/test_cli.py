@@ -44,7 +44,8 @@ def test_a_backfill_goes_to_the_named_database_table_and_feeds_the_dashboard(spa
     assert_same_rows(DatabaseTable(spark, database, "history").read(), sample.sql(manufacturing_sql.PRODUCTION_HISTORY))
 
     panels = str(tmp_path / "panels")
-    cli.main(["live-dashboard", "--input", database.url, "--table", "history", "--output", panels, "--refreshes", "1"], spark)
+    places = ("--input", database.url, "--table", "history", "--output", panels)
+    cli.main(["live-dashboard", *places, "--refreshes", "1"], spark)
     assert_same_rows(FolderTable(spark, f"{panels}/headline").read(), sample.sql(manufacturing_sql.HEADLINE))
 
 
