@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.frames import look_up
-from millrace.llm.spans import let, mask, matches
+from millrace.llm.spans import mask, matches
 from millrace.operators.keyed import join_by_key, latest_by_key
 from millrace.workspace import Scratch, materialize, unique_name
 

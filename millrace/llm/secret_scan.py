@@ -132,7 +132,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "repeats_and_runs": F.size(F.filter(steps, lambda step: step.between(0, 1))) / length,
         "dictionary_coverage": share_of(f"(?i){longest_first}"),
         "issuer_prefix": value.rlike(f"^(?:{ISSUER_PREFIX})"),
-        "is_reference": value.rlike(r"^(?:\$[{(A-Z]|<|\{\{|%[A-Z])|[(\[]$|\(\)$"),
+        "is_variable": value.rlike(r"^(?:\$[{(A-Z]|<|\{\{|%[A-Z])|[(\[]$|\(\)$"),
         "in_test_path": path.rlike("test|spec|mock|fixture|example|sample"),
         "in_prose_path": path.rlike(r"docs?/|readme|\.(?:md|rst|txt)$"),
         "in_generated_path": path.rlike(r"lock|\.sum$|vendor/|node_modules/|\.min\.|\.map$"),
