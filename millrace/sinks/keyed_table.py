@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,11 @@ MAX_LISTED_BUCKETS = 1000
 # Below this size, reading all of a table is quicker than working out what to skip.
 SMALL_TABLE_BYTES = 16 * 2**20
 
+# The first and the last batch of a folder.
+Span = tuple[int, int]
 
+
+@dataclass
 class KeyedTable:
     """One row per key. A batch appends only the rows that it changes, and a read takes each key's newest.
 
@@ -30,39 +35,36 @@ class KeyedTable:
     A change reads its input more than once, so a costly input should be materialized.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        time_column: str | None = None,
-        file_format: str = "parquet",
-    ) -> None:
-        self.spark = spark
-        self.keys = list(keys)
-        self._root = StoragePath(spark, path)
-        self._time_column = time_column
-        self._format = file_format
-        self._retention = Retention(spark, commits=MAX_FOLDERS)
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+    time_column: str | None = None
+    file_format: str = "parquet"
+
+    def __post_init__(self) -> None:
+        self._root = StoragePath(self.spark, self.path)
+        self._retention = Retention(self.spark, commits=MAX_FOLDERS)
 
     def exists(self, before: int | None = None) -> bool:
         return bool(self._spans(before))
 
     def read(self, before: int | None = None, since: int | None = None) -> DataFrame:
         """The table, optionally as it was `before` the current batch, or only `since` a time in epoch microseconds."""
-        return self._current(self._changes(self._spans(before), since))
+        spans = self._spans(before)
+        return self._current(self._changes(spans, since), spans)
 
     def lookup(self, wanted: DataFrame, before: int | None = None, since: int | None = None) -> DataFrame:
         """The rows that match `wanted` in those keys that it has, of which the first key must be one."""
-        changes = self._changes(self._spans(before), since)
+        spans = self._spans(before)
+        changes = self._changes(spans, since)
         if self._root.size() > SMALL_TABLE_BYTES:
             buckets = wanted.select(self._bucket()).distinct().take(MAX_LISTED_BUCKETS + 1)
             if len(buckets) <= MAX_LISTED_BUCKETS:
                 changes = changes.where(F.col("_bucket").isin([bucket for (bucket,) in buckets]))
-            if self._time_column in wanted.columns:
-                changes = changes.where(F.col(self._time_column) >= instant(earliest_time(wanted, self._time_column)))
+            if self.time_column in wanted.columns:
+                changes = changes.where(F.col(self.time_column) >= instant(earliest_time(wanted, self.time_column)))
         keys = [key for key in self.keys if key in wanted.columns]
-        return self._current(join_by_key(changes, wanted.select(*keys).distinct(), keys, "semi"))
+        return self._current(join_by_key(changes, wanted.select(*keys).distinct(), keys, "semi"), spans)
 
     def keys_that_had(self, values: DataFrame, where: Column | None = None) -> DataFrame:
         """At least the keys whose row matches `values` in their columns, and `where`. Reads no other column."""
@@ -102,7 +104,8 @@ class KeyedTable:
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that the current batch has stored."""
-        return self._changes([(batch_id, batch_id)]).where(~F.col("_deleted")).drop("_bucket", "_batch", "_deleted")
+        spans = [(batch_id, batch_id)]
+        return self._current(self._changes(spans), spans)
 
     def _append(self, changes: DataFrame, batch_id: int | None) -> None:
         spans = self._spans()
@@ -115,7 +118,7 @@ class KeyedTable:
             stamped = changes.withColumns({"_bucket": self._bucket(), "_batch": F.lit(batch_id).cast("long")})
             self._write(stamped, (batch_id, batch_id), [])
 
-    def _merge_folders(self, spans: list[tuple[int, int]]) -> None:
+    def _merge_folders(self, spans: list[Span]) -> None:
         sizes = [self._folder(span).size() for span in spans]
         first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(spans) - 2)
         newest = latest_by_key(self._changes(spans[first:]), self.keys, ["_batch"])
@@ -123,34 +126,34 @@ class KeyedTable:
         merged = newest if first else newest.where(~F.col("_deleted"))
         self._write(merged, (spans[first][0], spans[-1][1]), spans[first:])
 
-    def _write(self, changes: DataFrame, span: tuple[int, int], superseded: list[tuple[int, int]]) -> None:
-        draft, days = self._root / f"_draft-{uuid4().hex}", [utc_date(self._time_column)] if self._time_column else []
+    def _write(self, changes: DataFrame, span: Span, superseded: list[Span]) -> None:
+        draft, days = self._root / f"_draft-{uuid4().hex}", [utc_date(self.time_column)] if self.time_column else []
         clustered = changes.hint("rebalance", "_bucket").sortWithinPartitions(*days, "_bucket")
-        clustered.write.save(str(draft), self._format)
+        clustered.write.save(str(draft), self.file_format)
         (draft / "_schema.json").create(changes.schema.json())
         draft.publish_as(self._folder(span))
         self._retention.record_commit([str(self._folder(span))], [str(self._folder(old)) for old in superseded])
 
-    def _changes(self, spans: list[tuple[int, int]], since: int | None = None) -> DataFrame:
+    def _changes(self, spans: list[Span], since: int | None = None) -> DataFrame:
         if not spans:
             raise FileNotFoundError(f"nothing has been committed to {self._root}")
         schema = StructType.fromJson(json.loads((self._folder(spans[-1]) / "_schema.json").read_text()))
-        changes = self.spark.read.load([str(self._folder(span)) for span in spans], self._format, schema)
-        return changes if since is None else changes.where(F.col(self._time_column) >= instant(since))
+        changes = self.spark.read.load([str(self._folder(span)) for span in spans], self.file_format, schema)
+        return changes if since is None else changes.where(F.col(self.time_column) >= instant(since))
 
-    def _current(self, changes: DataFrame) -> DataFrame:
-        newest = latest_by_key(changes.drop("_bucket"), self.keys, ["_batch"]) if len(self._spans()) > 1 else changes
+    def _current(self, changes: DataFrame, spans: list[Span]) -> DataFrame:
+        newest = latest_by_key(changes.drop("_bucket"), self.keys, ["_batch"]) if len(spans) > 1 else changes
         return newest.where(~F.col("_deleted")).drop("_bucket", "_batch", "_deleted")
 
-    def _spans(self, before: int | None = None) -> list[tuple[int, int]]:
-        """The first and last batch of every folder that no merged one covers, oldest first."""
-        spans: list[tuple[int, int]] = []
+    def _spans(self, before: int | None = None) -> list[Span]:
+        """The folders that no merged one covers, oldest first."""
+        spans: list[Span] = []
         for first, last in sorted(self._root.numbered("batches"), key=lambda span: (span[0], -span[1])):
             if (before is None or last < before) and (not spans or first > spans[-1][1]):
                 spans.append((first, last))
         return spans
 
-    def _folder(self, span: tuple[int, int]) -> StoragePath:
+    def _folder(self, span: Span) -> StoragePath:
         return self._root / "batches-{:012d}-{:012d}".format(*span)
 
     def _bucket(self) -> Column:
