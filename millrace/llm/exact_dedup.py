@@ -21,6 +21,7 @@ from millrace.llm.frames import broadcast_if_small, look_up
 from millrace.operators.keyed import join_by_key, latest_by_key
 from millrace.sinks.folder_table import FolderTable
 from millrace.sources.feeds import ANY_FILE_AGE
+from millrace.storage import StoragePath
 from millrace.workspace import Scratch, materialize, new_folder
 
 COLUMNS_READ = "doc_id long, text string"
@@ -156,6 +157,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """
     folder = new_folder(docs.sparkSession, "dedup")
     docs.write.parquet(f"{folder}/inbox")
+    StoragePath(docs.sparkSession, folder).delete_on_exit()
     return StreamingDeduplicator(docs.sparkSession, f"{folder}/inbox", folder).catch_up().survivors(docs.schema)
 
 
