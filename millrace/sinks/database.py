@@ -69,13 +69,17 @@ class DatabaseTable:
     """A table that is created, and widened by new columns, from the rows written to it.
 
     With `keys`, rows are matched by a digest of the key's values. That makes a null equal to a null
-    and compares text exactly, whatever the database thinks of case and trailing spaces.
+    and compares text exactly, whatever the database thinks of case and trailing spaces. `serials`
+    are further key columns that only tell equal rows apart, and are not stored.
     """
 
-    def __init__(self, spark: SparkSession, database: Database, name: str, keys: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, database: Database, name: str, keys: Sequence[str] = (), serials: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.name = name
-        self.keys = list(keys)
+        self.keys = [*keys, *serials]
+        self._serials = serials
         self._database = database
         self._ledger = f"{name}_batches"
 
@@ -109,6 +113,7 @@ class DatabaseTable:
         ).drop(ROW_KEY, SHARD)
 
     def _commit(self, staged: DataFrame, batch_id: int | None, summed: Sequence[str] = ()) -> None:
+        staged = staged.drop(*self._serials)
         staged = staged.withColumn(SHARD, F.pmod(F.hash(*staged.columns), SHARDS)).persist()
         try:
             expected = staged.count()
