@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.batches import map_texts, offsets_of
 from millrace.llm.bilstm import BiLstm
+from millrace.llm.frames import hash_sample
 from millrace.llm.hashing import word_hashes
 from millrace.llm.html_blocks import BIT, HASHED_BITS, PATH_BITS, ROLES, Block, page_blocks
 from millrace.llm.html_layouts import Composer
@@ -55,7 +56,8 @@ class BlockLabeller:
         taken from markup that announces an article or boilerplate, and the remaining blocks have none.
         """
         small = pages.select("html").where(F.octet_length("html") <= training.sample_page_bytes)
-        sample = [page_blocks(html) for (html,) in small.orderBy(F.xxhash64("html")).take(training.sample_pages)]
+        drawn = hash_sample(small, F.xxhash64("html"), training.sample_pages, pages.count())
+        sample = [page_blocks(html) for (html,) in drawn.collect()]
         composer = Composer([block.text[:1000] for block in chain(*sample) if block.link_share < 0.5], training.seed)
         composed = [page_blocks(composer.page()) for _ in range(training.composed_pages)]
         examples = [_example(blocks) for blocks in (*sample, *composed) if blocks]
