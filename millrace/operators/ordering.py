@@ -95,6 +95,12 @@ class Ordering:
         self.keys, self.order = list(keys), list(order)
         self._cuts, self._most_cuts = self._sample_cuts(sample)
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Drop repeated rows in the shuffle that the next pass needs anyway, since equal rows share a slice."""
+        if self._cuts is None:
+            return rows.repartition(*self.keys).distinct()
+        return self._with_slices(rows).repartition(*self.keys, "_slice").distinct()
+
     def with_earlier(self, rows: DataFrame, measures: Measures, seeds: DataFrame | None = None) -> DataFrame:
         """Add the struct `earlier`: every measure over the rows of the same key before this one.
 

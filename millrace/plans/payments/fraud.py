@@ -101,8 +101,9 @@ def device_rings(payments: DataFrame) -> DataFrame:
 
 
 def _history(payments: DataFrame, measures: Measures, *columns: str) -> DataFrame:
-    facts = payment_facts(payments).select(*USER, *PAYMENT_ORDER, *columns).distinct()
-    return Ordering(payments, USER, PAYMENT_ORDER).with_earlier(facts, measures)
+    ordering = Ordering(payments, USER, PAYMENT_ORDER)
+    facts = payment_facts(payments).select(*USER, *PAYMENT_ORDER, *columns)
+    return ordering.with_earlier(ordering.distinct(facts), measures)
 
 
 def _amount_moments() -> Measures:

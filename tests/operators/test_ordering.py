@@ -45,6 +45,13 @@ def test_earlier_and_later_match_a_walk_through_each_key(spark, any_slicing):
     assert tuples(both.select("id", "later.*")) == sorted(walked(skewed_rows(), backwards=True))
 
 
+def test_repeats_count_once_in_their_own_slice_and_in_what_it_carries_on(spark, any_slicing):
+    rows = frame(spark, SCHEMA, skewed_rows() + skewed_rows()[::3])
+    ordering = Ordering(rows, ["key"], ["time", "id"])
+    once = ordering.with_earlier(ordering.distinct(rows), measures())
+    assert tuples(once.select("id", "earlier.*")) == sorted(walked(skewed_rows()))
+
+
 def test_seeds_continue_where_an_earlier_part_ended(spark, any_slicing):
     rows = frame(spark, SCHEMA, skewed_rows())
     ordering = Ordering(rows, ["key"], ["time", "id"])

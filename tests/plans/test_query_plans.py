@@ -44,6 +44,10 @@ def test_the_ledger_is_one_narrow_scan_and_one_shuffle(plan_of):
     assert "struct<payer_account_no:string,payee_account_no:string,amount:double,rowtime:timestamp>" in plan
 
 
+def test_fraud_rules_drop_repeats_in_the_shuffle_that_orders_the_payments(plan_of):
+    assert plan_of(payments.fraud_alerts).count(") Exchange") == 1
+
+
 def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(source_table,products)" in plan_of(inventory.low_stock_alerts)
     assert "In(line_number, [BELT-1,BELT-2])" in plan_of(manufacturing.telemetry_trend)
