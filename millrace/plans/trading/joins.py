@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import interval
 from millrace.operators.as_of import as_of_join
-from millrace.operators.tiled_join import tiled_join
+from millrace.operators.tiled_join import broadcast_or_tiled_join
 
 TRADE_FIELDS = ("side", "quantity", "symbol", "price", "account", "userid")
 TRADER_FIELDS = ("registertime", "regionid", "gender")
@@ -34,7 +34,8 @@ def trades_with_traders(trades: DataFrame, versions: DataFrame) -> DataFrame:
     """Every trade with every record of its trader, whatever their times."""
     left = trades.select(F.col("msg_offset").alias("trade_offset"), *TRADE_FIELDS)
     right = versions.select(F.col("msg_offset").alias("version_offset"), "userid", *TRADER_FIELDS)
-    return tiled_join(left, right, "userid").select("trade_offset", "version_offset", *TRADE_FIELDS, *TRADER_FIELDS)
+    pairs = broadcast_or_tiled_join(left, right, "userid")
+    return pairs.select("trade_offset", "version_offset", *TRADE_FIELDS, *TRADER_FIELDS)
 
 
 def trades_with_recent_traders(
