@@ -26,6 +26,8 @@ from millrace.workspace import Scratch, materialize, new_folder
 
 COLUMNS_READ = "doc_id long, text string"
 LOCATOR = ["file", "row"]
+# Bounds the list of files that a fetch puts into its plan. With more, it scans all files for the same rows.
+MAX_LISTED_FILES = 20_000
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -138,11 +140,12 @@ class StreamingDeduplicator:
             self._log.append(entries, batch_id)
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
-        """The rows at stored locators. Files without any are not opened."""
-        files = [file for (file,) in locators.select("file").distinct().collect()]
-        docs = self._documents()
-        in_files = F.expr(f"file IN ({', '.join(map(str, files))})") if files else F.lit(False)
-        return self._located(docs).where(in_files).join(broadcast_if_small(locators), LOCATOR, "left_semi")
+        """The rows at stored locators. Files without any are not opened, unless too many have some."""
+        files = [file for (file,) in locators.select("file").distinct().take(MAX_LISTED_FILES + 1)]
+        rows = self._located(self._documents())
+        if len(files) <= MAX_LISTED_FILES:
+            rows = rows.where(f"file IN ({', '.join(map(str, files))})" if files else "false")
+        return rows.join(broadcast_if_small(locators), LOCATOR, "left_semi")
 
     def _grouped_by_text(self, arrivals: DataFrame) -> DataFrame:
         texts = self._fetch(materialize(arrivals.select(*LOCATOR)))

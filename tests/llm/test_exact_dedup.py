@@ -53,6 +53,12 @@ def test_texts_whose_digests_collide_are_told_apart_by_their_bytes(inbox, no_bro
     assert decided(inbox(rows[100:], digest_bytes=1).catch_up()) == expected
 
 
+def test_hits_in_more_files_than_a_plan_lists_are_all_verified(inbox, monkeypatch):
+    monkeypatch.setattr("millrace.llm.exact_dedup.MAX_LISTED_FILES", 1)
+    jobs = [inbox([(number, "a")]) for number in range(3)]
+    assert decided(jobs[-1].catch_up()) == [(0, 2, 3, False), (1, 2, 3, False), (2, 2, 3, True)]
+
+
 def test_a_hit_that_cannot_be_verified_stops_the_job(inbox, tmp_path):
     inbox([(1, "a")]).catch_up()
     pq.write_table(arrow_table(DOCUMENTS, []), tmp_path / "input" / "documents.parquet" / "00000.parquet")
