@@ -3,6 +3,9 @@
 A task takes a few megabytes of text at a time, cuts them into words and encodes each distinct word
 once. The symbols of all those words lie in one flat array. In every round each word merges its
 lowest-ranked pair, and ranks are found by binary search over the sorted keys of all pairs.
+
+A word is also cut between any two bytes that no merge joins. That changes no token, and lets the
+pieces of a very long word merge side by side instead of one rank after another.
 """
 
 from __future__ import annotations
@@ -39,6 +42,7 @@ class ByteBpe:
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
+    joinable_bytes: np.ndarray
     special_ids: dict[bytes, int]
     character_classes: np.ndarray
 
@@ -55,12 +59,16 @@ class ByteBpe:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"]]
         # A last key above all pairs gives every binary search a place to end at.
         keys = np.array([*(ids[left] << 32 | ids[right] for left, right in merges), np.iinfo(np.int64).max])
+        joinable_bytes = np.zeros((256, 256), bool)
+        for left, right in merges:
+            joinable_bytes[to_bytes[ord(left[-1])], to_bytes[ord(right[0])]] = True
         return cls(
             tokens=pa.array([by_id.get(number, b"") for number in range(max(by_id) + 2)], pa.binary()),
             byte_ids=np.array([ids[letter] for letter in alphabet], np.int32),
             pair_keys=np.sort(keys),
             pair_ranks=np.argsort(keys).astype(np.int32),
             merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
+            joinable_bytes=joinable_bytes,
             special_ids=special_ids,
             character_classes=_character_classes(),
         )
@@ -106,7 +114,9 @@ class ByteBpe:
     def _merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct words, flat, and each word's offsets into them."""
         data, offsets = utf8_bytes(words)
-        symbols, owners = self.byte_ids[data], np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
+        starts_piece = ~self.joinable_bytes[np.roll(data, 1), data]
+        starts_piece[offsets[:-1]] = True
+        symbols, owners = self.byte_ids[data], np.cumsum(starts_piece, dtype=np.int32)
         ranks = self._ranks(symbols, owners, np.arange(len(symbols)))
         # A token is stored at the place of its first byte, so finished words can leave in any order.
         places, result = np.arange(len(symbols)), np.full(len(symbols), -1, np.int32)
