@@ -7,9 +7,11 @@ for each role that markup can announce, and hashed bits for all other tags, clas
 import re
 import zlib
 from collections import Counter
+from collections.abc import Container
 from functools import lru_cache
 from html.parser import HTMLParser
-from typing import NamedTuple
+from itertools import count, takewhile
+from typing import NamedTuple, Self
 
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 KNOWN_TAGS = (*HEADINGS, *"p div section ul ol li dl dt dd table td th blockquote pre figure figcaption".split())
@@ -40,15 +42,22 @@ ROLES = {
 HASHED_BITS = 32
 PATH_BITS = len(ROLES) + len(KNOWN_TAGS) + HASHED_BITS
 BIT = {name: 1 << place for place, name in enumerate([*ROLES, *KNOWN_TAGS])}
+CONTENT = BIT["article"] | BIT["main"]
+BOILERPLATE = sum(BIT[role] for role in ROLES) & ~CONTENT
 LABEL_ATTRIBUTE = "data-main-text"
+# The tags that may wrap a whole page, and the roles that they then announce without meaning them.
+WRAPPER_TAGS = frozenset("div form section table".split())
+WRAPPER_ROLES = BIT["form"] | BIT["sidebar"] | BIT["menu"] | BIT["header"]
 
 _TAG_BITS = {tag: BIT[tag] for tag in KNOWN_TAGS}
 _TAG_BITS |= {tag: BIT[role] for role, (tags, _) in ROLES.items() for tag in tags.split()}
 _WORD_BITS = {word: BIT[role] for role, (_, words) in ROLES.items() for word in words.split()}
 # A class such as "has-sidebar" or "category-social" says what an element holds or is about, not what it is.
-_DESCRIPTION = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category|format)[-_].*")
+_DESCRIPTION = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category|format|overflow)[-_].*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
@@ -73,28 +82,47 @@ class _Element(NamedTuple):
     depth: int
     label: bool | None
     block_place: int
+    number: int
+    is_silent: bool = False
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order, with references decoded and white space collapsed. Any markup is tolerated."""
-    parser = _BlockParser()
+    """The blocks of a page in order, with references decoded and white space collapsed. Any markup is tolerated.
+
+    Some layouts put everything into a form or a "content-sidebar-wrap". If that leaves a page without
+    an article and takes most of its text, the wrappers of the article with the headline lose those roles.
+    """
     # Marked sections are not HTML and make the parser raise; browsers take them for comments.
-    parser.feed(html.replace("<![", "<! ["))
-    parser.close()
-    return parser.blocks
+    html = _LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! ["))
+    page = _BlockParser().read(html)
+    if page.wrappers and not any(block.path & CONTENT and not block.path & BOILERPLATE for block in page.blocks):
+        unwrapped = _BlockParser(page.wrappers).read(html).blocks
+        if _plain_length(unwrapped) > 2 * _plain_length(page.blocks):
+            return unwrapped
+    return page.blocks
 
 
 class _BlockParser(HTMLParser):
-    def __init__(self) -> None:
+    """Collects `blocks`, and as `wrappers` the numbers of the elements around the first article with an `h1`."""
+
+    def __init__(self, known_wrappers: Container[int] = ()) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._stack = [_Element("", 0, 0, 0, None, 0)]
+        self.wrappers: set[int] | None = None
+        self._known_wrappers = known_wrappers
+        self._numbers = count(1)
+        self._stack = [_Element("", 0, 0, 0, None, 0, 0)]
         self._open: Counter[str] = Counter()
         self._unseen = 0
         self._pieces: list[str] = []
         self._holder: _Element | None = None
         self._path = self._linked = 0
 
+    def read(self, html: str) -> Self:
+        self.feed(html)
+        self.close()
+        return self
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag not in INLINE_TAGS and tag not in UNSEEN_TAGS and not self._unseen
         if tag == "br":
@@ -103,6 +131,9 @@ class _BlockParser(HTMLParser):
             self._end_block()
             while (innermost := self._stack[self._stack[-1].block_place].tag) in ("p", *IMPLIED_ENDS.get(tag, ())):
                 self.handle_endtag(innermost)
+        if tag == "h1" and self._open["article"] and self.wrappers is None:
+            outside = takewhile(lambda element: element.tag != "article", self._stack)
+            self.wrappers = {element.number for element in outside if element.tag in WRAPPER_TAGS}
         if tag not in VOID_TAGS:
             self._push(tag, dict(attrs), is_block)
 
@@ -123,7 +154,7 @@ class _BlockParser(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if self._unseen:
+        if self._unseen or self._stack[-1].is_silent:
             return
         self._pieces.append(data)
         if data and not data.isspace():
@@ -140,18 +171,25 @@ class _BlockParser(HTMLParser):
         self._end_block()
 
     def _push(self, tag: str, attributes: dict[str, str | None], is_block: bool) -> None:
-        parent, bits, label = self._stack[-1], 0, self._stack[-1].label
+        parent, bits, label, number = self._stack[-1], 0, self._stack[-1].label, next(self._numbers)
+        if tag in HEADINGS:
+            # A heading's id is an anchor made of its own words, as in "search-for-life".
+            attributes.pop("id", None)
         if tag not in ("html", "head", "body"):
             bits = (_TAG_BITS.get(tag) or _hashed_bit(tag)) if is_block else 0
             bits |= _attribute_bits(attributes) if attributes else 0
+        if number in self._known_wrappers:
+            bits &= ~WRAPPER_ROLES
         if LABEL_ATTRIBUTE in attributes:
             label = attributes[LABEL_ATTRIBUTE] == "1"
         # The main element is never part of a menu or form, whatever its wrappers are called.
         path = bits if tag == "main" else parent.path | bits
         if is_block:
-            self._stack.append(_Element(tag, path, bits, parent.depth + 1, label, len(self._stack)))
+            self._stack.append(_Element(tag, path, bits, parent.depth + 1, label, len(self._stack), number))
         else:
-            self._stack.append(_Element(tag, path, parent.leaf, parent.depth, label, parent.block_place))
+            # Invisible text inside a block cannot be labelled apart from it, so it is left out here.
+            is_silent = parent.is_silent or _is_invisible(attributes)
+            self._stack.append(parent._replace(tag=tag, path=path, label=label, number=number, is_silent=is_silent))
         self._open[tag] += 1
         self._unseen += tag in UNSEEN_TAGS
 
@@ -163,13 +201,19 @@ class _BlockParser(HTMLParser):
         self._pieces, self._holder, self._linked = [], None, 0
 
 
+def _plain_length(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks if not block.path & BOILERPLATE)
+
+
+def _is_invisible(attributes: dict[str, str | None]) -> bool:
+    return "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
+
+
 def _attribute_bits(attributes: dict[str, str | None]) -> int:
-    bits = 0
+    bits = BIT["hidden"] if _is_invisible(attributes) else 0
     for name, value in attributes.items():
         if name in ("class", "id", "role", "itemprop"):
             bits |= _name_bits(value or "")
-        elif name == "hidden" or (name == "style" and _INVISIBLE_STYLE.search(value or "")):
-            bits |= BIT["hidden"]
     return bits
 
 

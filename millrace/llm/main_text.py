@@ -20,11 +20,10 @@ from millrace.llm.batches import map_texts, offsets_of
 from millrace.llm.bilstm import BiLstm
 from millrace.llm.frames import hash_sample
 from millrace.llm.hashing import word_hashes
-from millrace.llm.html_blocks import BIT, HASHED_BITS, PATH_BITS, ROLES, Block, page_blocks
+from millrace.llm.html_blocks import BIT, BOILERPLATE, HASHED_BITS, PATH_BITS, Block, page_blocks
 from millrace.llm.html_layouts import Composer
 
 WORD_BUCKETS = 32
-BOILERPLATE = sum(BIT[role] for role in ROLES if role not in ("article", "main"))
 # A longer training page is learnt from its first and last blocks. Extraction always reads whole pages.
 TRAINING_BLOCKS = 64
 

@@ -27,6 +27,13 @@ LAYOUTS = {
     "own header": f"<header>Site</header><article><header><h1>A title</h1></header><p>{ONE}<p>{TWO}</article>",
     "unannounced": f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div>",
     "loose text": f"<div><p>{NOISE}</p></div><article>{STORY}</article><div><p>{NOISE}</p></div>",
+    "page in a form": f'<form id="page"><nav>{LINKS}</nav><article>{STORY}</article><footer>{NOISE}</footer></form>',
+    "sidebar wrapper": f'<div class="content-sidebar-wrap"><article>{STORY}</article><aside>{NOISE}</aside></div>',
+    "layout class": f'<div class="right-sidebar"><article>{STORY}</article><div class="sidebar">{NOISE}</div></div>',
+    "style class": f'<div class="overflow-hidden"><article>{STORY}</article></div>',
+    "long teaser": f'<div class="sidebar"><article><h1>More</h1><p>{NOISE * 9}</article></div><main>{STORY}</main>',
+    "short teaser": f'<div>{STORY}</div><div class="sidebar"><article><h1>More</h1><p>{NOISE}</article></div>',
+    "heading anchor": f'<article><h1 id="search-for-life">A title</h1><p>{ONE}<p>{TWO}</article>',
 }
 
 
@@ -47,6 +54,8 @@ def extracted(spark, labeller, pages):
         ('<title>t</title><script>x="<p>s</p>"</script><style>p{}</style><!-- <p>c --><p>a<svg>x</svg>b', ["ab"]),
         ("<b><p>one</b> two</p></i></div><ul><li>a<li>b</ul>c<hr>d", ["one two", "a", "b", "c", "d"]),
         ('<![if x]><![broken]><p>1 < 2</p><p>cut <a href="', ["1 < 2", "cut"]),
+        ('<p>a <span style="display:none">x<b>y</b></span>b<i hidden>z<p>c', ["a b", "c"]),
+        pytest.param(f"<p title='&#{'9' * 5000};'>&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="long references"),
     ],
 )
 def test_blocks_hold_the_visible_text_of_any_markup(page, texts):
