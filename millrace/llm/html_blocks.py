@@ -19,6 +19,8 @@ INLINE_TAGS = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp
     small source span strike strong sub sup time tt u var wbr""".split()
 )
+# The inline tags that frame an advert. Others, such as a sponsored link, mark words of the sentence itself.
+ADVERT_SLOT_TAGS = frozenset("ins small span".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset("audio canvas iframe noscript object script style svg template textarea title video".split())
 # The open elements that a start tag ends, when one of them is the innermost.
@@ -187,8 +189,9 @@ class _BlockParser(HTMLParser):
         if is_block:
             self._stack.append(_Element(tag, path, bits, parent.depth + 1, label, len(self._stack), number))
         else:
-            # Invisible text inside a block cannot be labelled apart from it, so it is left out here.
-            is_silent = parent.is_silent or _is_invisible(attributes)
+            # Invisible text and adverts inside a block cannot be labelled apart from it, so they are left out here.
+            is_advert = tag in ADVERT_SLOT_TAGS and bool(bits & BIT["advert"])
+            is_silent = parent.is_silent or is_advert or _is_invisible(attributes)
             self._stack.append(parent._replace(tag=tag, path=path, label=label, number=number, is_silent=is_silent))
         self._open[tag] += 1
         self._unseen += tag in UNSEEN_TAGS

@@ -22,6 +22,7 @@ LAYOUTS = {
     "classes": f'<div id="cookieNotice">{NOISE}</div><div class="post-body">{STORY}</div><p id="footer">{NOISE}</p>',
     "comments": f'<article>{STORY}</article><section id="comments"><h2>Replies</h2><article><p>{NOISE}</article>',
     "inner advert": f'<article><h1>A title</h1><p>{ONE}<div class="ad-slot"><p>{NOISE}</div><p>{TWO}</article>',
+    "inline advert": f'<article><h1>A title</h1><p>{ONE} <span class="ad">Buy <b>now</b></span><p>{TWO}</article>',
     "inner form": f"<article>{STORY}<form><label>Your name</label><button>Send</button></form></article>",
     "wrapper": f'<body class="sidebar"><div class="layout has-sidebar"><article>{STORY}</article></div>',
     "own header": f"<header>Site</header><article><header><h1>A title</h1></header><p>{ONE}<p>{TWO}</article>",
@@ -55,6 +56,7 @@ def extracted(spark, labeller, pages):
         ("<b><p>one</b> two</p></i></div><ul><li>a<li>b</ul>c<hr>d", ["one two", "a", "b", "c", "d"]),
         ('<![if x]><![broken]><p>1 < 2</p><p>cut <a href="', ["1 < 2", "cut"]),
         ('<p>a <span style="display:none">x<b>y</b></span>b<i hidden>z<p>c', ["a b", "c"]),
+        ('<p>a <ins class="adsbygoogle">x</ins><a class="sponsored">b</a><span id="ad-2">y<p>c', ["a b", "c"]),
         pytest.param(f"<p title='&#{'9' * 5000};'>&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="long references"),
     ],
 )
