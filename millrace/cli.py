@@ -72,6 +72,7 @@ OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "target_bytes": ("--target-bytes", int, "size of the compacted files"),
     "compact_every": ("--compact-every", int, "number of batches between compactions"),
     "delay": ("--delay", lambda seconds: timedelta(seconds=float(seconds)), "the watermark's lag in seconds"),
+    "partitions": ("--partitions", int, "topic partitions that must have been seen before any window closes"),
     "secrets": ("--keys", _secrets, "JSON file with a base-64 AES key for each region"),
     "forward_to": ("--forward", _connector, "JSON file with the format and options of a Spark connector"),
     "schema_id": ("--schema-id", int, "registered schema id for the message header"),
@@ -91,7 +92,7 @@ STREAM_JOBS: dict[str, tuple[Callable[..., StreamJob], Sequence[str]]] = {
     "trade-volume": (volume_jobs.TradeVolumeJob, ["forward_to"]),
     "minute-revenue": (volume_jobs.MinuteRevenueJob, ["tolerated_disorder"]),
     "symbol-totals": (volume_jobs.SymbolTotalsJob, []),
-    "trade-windows": (volume_jobs.WatermarkedWindowJob, ["delay"]),
+    "trade-windows": (volume_jobs.WatermarkedWindowJob, ["delay", "partitions"]),
     "trade-join": (_join_job(join_jobs.BoundedTradeJoinJob), ["tolerated_disorder", "shards"]),
     "trade-join-by-clock": (_join_job(join_jobs.ClockTradeJoinJob), ["shards"]),
     "transaction-enrichment": (join_jobs.TransactionEnrichmentJob, []),

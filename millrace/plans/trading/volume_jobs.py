@@ -14,7 +14,7 @@ from millrace.sinks.documents import DocumentCollection
 from millrace.sinks.folder_table import FolderTable
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream
-from millrace.streaming.watermark import WatermarkJob
+from millrace.streaming.watermark import PartitionWatermarks, WatermarkJob
 
 WINDOW = ["window_start", "window_end"]
 
@@ -108,6 +108,9 @@ class WatermarkedWindowJob(WatermarkJob):
 
     The watermark moves with every trade, not with every batch, so batch sizes do not decide what is
     late. Batches must come in offset order, as they do from a feed that is written in that order.
+
+    Each partition of a topic has its own watermark, which alone makes its trades late while their window
+    is open. A window closes when at least `partitions` have been seen and all those seen have passed it.
     """
 
     def __init__(
@@ -116,19 +119,23 @@ class WatermarkedWindowJob(WatermarkJob):
         locations: Locations,
         delay: timedelta = timedelta(0),
         size: timedelta = volumes.VOLUME_WINDOW,
+        partitions: int = 1,
     ) -> None:
         super().__init__(spark, locations)
         self.delay, self.size = delay, size
+        self._partitions = PartitionWatermarks(spark, self.path("partition_watermarks"), partitions)
         self.open_windows = FolderTable(spark, self.path("open_windows"))
         self.closed_windows = FolderTable(spark, self.path("closed_windows"))
         self.late_trades = FolderTable(spark, self.path("late_trades"))
 
     def plan(self, open_stream: OpenStream) -> DataFrame:
-        return open_stream("trades").select("msg_offset", "quantity", "rowtime")
+        partition = self.locations.feeds().partition_of("trades").alias("partition")
+        return open_stream("trades").select(partition, "msg_offset", "quantity", "rowtime")
 
     def advance(self, batch: MicroBatch, watermark: int | None, is_last: bool) -> int | None:
         closings = batch.keep(volumes.window_closings(batch.rows, self.size, self.delay))
-        trades = volumes.with_lateness(batch.rows, closings, self.size, watermark)
+        passed = F.greatest(instant(watermark), self._partitions.before(batch))
+        trades = volumes.with_lateness(batch.rows, closings, self.size, passed).drop("partition")
         windows = _window_totals(trades.where(~F.col("is_late")), "on_time")
         if self.open_windows.exists(batch.id):
             windows = sum_by_key(windows.unionByName(self.open_windows.read(batch.id)), WINDOW)
@@ -137,8 +144,8 @@ class WatermarkedWindowJob(WatermarkJob):
         if is_last:
             watermark = latest_time(windows, "window_end", at_least=watermark)
         else:
-            watermark = latest_time(batch.rows, shifted("rowtime", -self.delay), at_least=watermark)
-        is_closed = F.col("window_end") <= instant(watermark)
+            watermark = self._partitions.advance(batch, shifted("rowtime", -self.delay), at_least=watermark)
+        is_closed = F.coalesce(F.col("window_end") <= instant(watermark), F.lit(False))
         concurrently(
             self.spark,
             lambda: self.late_trades.append(trades.where("is_late").drop("is_late"), batch.id),

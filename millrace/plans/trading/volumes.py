@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import instant, shifted, tumbling, window_bounds, window_start
+from millrace.functions.times import shifted, tumbling, window_bounds, window_start
 from millrace.operators.as_of import as_of_join
 
 VALID_SIDES = ("BUY", "SELL")
@@ -44,27 +44,27 @@ def windowed_revenue(orders: DataFrame, size: timedelta = REVENUE_WINDOW) -> Dat
 
 
 def window_closings(trades: DataFrame, size: timedelta, delay: timedelta) -> DataFrame:
-    """For each `window_end`, the offset `closed_by` of the first trade whose time less `delay` reaches it.
+    """For each `partition` and `window_end`, the first offset `closed_by` whose time less `delay` reaches that end.
 
-    This stands in for a running maximum over the whole feed: only one row a window is put in order.
+    This stands in for a running maximum over a whole partition: only one row a window is put in order.
     """
     reached = F.struct(window_start(shifted("rowtime", -delay), size).alias("window_end"), "msg_offset")
     own = F.struct(_window_end(size).alias("window_end"), F.lit(None).cast("long").alias("msg_offset"))
-    this_or_later = Window.orderBy(F.desc("window_end"))
+    this_or_later = Window.partitionBy("partition").orderBy(F.desc("window_end"))
     return (
-        trades.select(F.inline(F.array(reached, own)))
-        .groupBy("window_end")
+        trades.select("partition", F.inline(F.array(reached, own)))
+        .groupBy("partition", "window_end")
         .agg(F.min("msg_offset").alias("reached_by"))
-        .select("window_end", F.min("reached_by").over(this_or_later).alias("closed_by"))
+        .select("partition", "window_end", F.min("reached_by").over(this_or_later).alias("closed_by"))
     )
 
 
-def with_lateness(trades: DataFrame, closings: DataFrame, size: timedelta, watermark: int | None) -> DataFrame:
-    """Add each trade's window and `is_late`: whether an earlier trade or `watermark` had closed it."""
-    is_late = (F.col("closed_by") < F.col("msg_offset")) | (F.col("window_end") <= instant(watermark))
+def with_lateness(trades: DataFrame, closings: DataFrame, size: timedelta, watermark: Column) -> DataFrame:
+    """Add each trade's window and `is_late`: whether an earlier trade of its partition or `watermark` had closed it."""
+    is_late = (F.col("closed_by") < F.col("msg_offset")) | (F.col("window_end") <= watermark)
     return (
         trades.withColumns({"window_start": window_start("rowtime", size), "window_end": _window_end(size)})
-        .join(closings, "window_end")
+        .join(closings, ["partition", "window_end"])
         .withColumn("is_late", F.coalesce(is_late, F.lit(False)))
         .drop("closed_by")
     )

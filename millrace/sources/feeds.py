@@ -41,6 +41,9 @@ class Feeds(Protocol):
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """All that an input holds now."""
 
+    def partition_of(self, name: str) -> Column:
+        """The partition that a row of an input came in. Offsets order only the rows of one partition."""
+
 
 @dataclass(frozen=True)
 class FileFeeds:
@@ -70,6 +73,9 @@ class FileFeeds:
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return read_table(spark, self.data_dir, name)
 
+    def partition_of(self, name: str) -> Column:
+        return F.col("topic_partition") if "topic_partition" in FEED_SCHEMAS[name].names else F.lit(0)
+
 
 @dataclass(frozen=True)
 class TopicFeeds(ABC):
@@ -100,6 +106,10 @@ class TopicFeeds(ABC):
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return self.decode(self.records(spark, name, None), name)
 
+    def partition_of(self, name: str) -> Column:
+        has_column = "topic_partition" in FEED_SCHEMAS[name].names
+        return F.col("topic_partition") if has_column else F.pmod("msg_offset", F.lit(1 << PARTITION_BITS)).cast("int")
+
     def decode(self, records: DataFrame, name: str) -> DataFrame:
         """Turn the records that can be decoded into rows of the input's declared schema."""
         schema = FEED_SCHEMAS[name]

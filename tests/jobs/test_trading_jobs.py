@@ -92,6 +92,21 @@ def test_a_window_is_emitted_once_when_the_delayed_watermark_reaches_its_end(spa
     assert tuples(job.catch_up().result())[1:] == [(at(600), at(1200), 2, 2, 1, 1)]
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_a_partition_that_runs_ahead_makes_no_trade_of_another_late(spark, feed, parts):
+    value = MESSAGE_HEADER + json.dumps({"quantity": 1}).encode()
+    arrivals = [(0, 0, 10), (0, 1, 1300), (0, 2, 20), (1, 50, 30), (1, 51, 700), (1, 52, 40)]
+    records = arrow_table(TOPIC_RECORDS, [(p, offset, None, value, at(seconds)) for p, offset, seconds in arrivals])
+    topics = ArchivedTopics(feed.locations.feeds())
+
+    def make_job(locations):
+        return volume_jobs.WatermarkedWindowJob(spark, replace(locations, input=topics), partitions=2)
+
+    job = feed.replay(make_job, trades=consecutive(records, parts))
+    assert tuples(job.result()) == [(at(0), at(600), 2, 2, 2, 2)]
+    assert tuples(job.finish().result(), "window_start", "on_time_count") == [(at(0), 2), (at(600), 1), (at(1200), 1)]
+
+
 def test_enrichment_follows_corrections_and_late_trader_records(spark, awkward, feed):
     deliveries = {name: shuffled(awkward.table(name)) for name in ("card_transactions", "trader_versions")}
     job = feed.replay(partial(join_jobs.TransactionEnrichmentJob, spark), **deliveries)
