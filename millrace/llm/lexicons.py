@@ -1,0 +1,142 @@
+"""Learning a corpus's own abusive words from some labels and from all of its texts.
+
+Labels prove only the frequent words. For rarer ones they raise a suspicion, which the unlabelled
+texts then test: abusive words come together, so a word is confirmed if most texts that hold it are
+labelled toxic or hold another word of the lexicon. No word ever counts as evidence for itself, and
+copies of a text share one vote, or all words of a much copied text would look telling.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from millrace.llm.batches import lists, map_texts, offsets_of
+from millrace.llm.frames import look_up
+from millrace.llm.hashing import shingle_sets
+from millrace.llm.voters import split_words, word_hits
+from millrace.operators.keyed import join_by_key
+from millrace.workspace import Scratch
+
+FAMILY_SHINGLES, FAMILY_SHINGLE_WORDS = 4, 5
+
+
+@dataclass(frozen=True)
+class LexiconSearch:
+    """How much a word must show. Its counts cover every text, and at most `max_words` words are weighed.
+
+    A word's evidence is its log-likelihood ratio against chance, less the log of the number of texts,
+    since more texts bring more words that could be lucky. If `precision` of its labelled texts are
+    toxic, it is proven with `evidence` and a suspect with `weak_evidence`. Each of the `generations`
+    keeps the proven words, and those that have `evidence` and are in bad `company` in that share of all texts.
+    """
+
+    precision: float = 0.8
+    company: float = 0.6
+    evidence: float = 2.0
+    weak_evidence: float = -2.0
+    generations: int = 3
+    max_words: int = 20_000
+
+    def lexicon(self, texts: DataFrame, labels: DataFrame) -> list[str]:
+        """The abusive words of `(doc_id, text)` rows, given one `(doc_id, toxic)` label each for some of them."""
+        candidates = self._telling(texts.join(labels, "doc_id"), self.company / 2, -math.inf)
+        precise = [(place, row.evidence) for place, row in enumerate(candidates) if row.precision > self.precision]
+        proven = [place for place, evidence in precise if evidence >= self.evidence]
+        suspects = [place for place, evidence in precise if evidence >= self.weak_evidence]
+        words, chosen = [row.word for row in candidates], proven
+        if suspects and self.generations:
+            with Scratch(texts.sparkSession) as scratch:
+                holdings = scratch.keep(_holdings(texts, words).join(labels, "doc_id", "left"))
+                chosen = self._grown(_with_shares(holdings, holdings, scratch), suspects, proven)
+        return [words[place] for place in chosen]
+
+    def features(self, examples: DataFrame) -> list[str]:
+        """The words of `(text, toxic)` rows that a classifier should weigh: all with at least weak evidence."""
+        identified = examples.withColumn("doc_id", F.xxhash64("text"))
+        return [row.word for row in self._telling(identified, 0.0, self.weak_evidence)]
+
+    def _grown(self, holdings: DataFrame, lexicon: list[int], proven: list[int]) -> list[int]:
+        for _ in range(self.generations):
+            previous, lexicon = lexicon, list(dict.fromkeys(self._confirmed(holdings, lexicon) + proven))
+            if not lexicon or set(lexicon) == set(previous):
+                break
+        return lexicon
+
+    def _confirmed(self, holdings: DataFrame, lexicon: list[int]) -> list[int]:
+        """The candidates whose texts are too often toxic, by their label or else by another word of the lexicon."""
+        is_known = f"word IN ({', '.join(map(str, lexicon))})"
+        counted = holdings.withColumn("known", F.expr(f"size(filter(held, word -> {is_known}))"))
+        # A long text is likelier to hold any word, so chance is measured over mentions and not over texts.
+        exposure, is_toxic = F.col("share") * F.col("words"), F.coalesce("toxic", F.col("known") > 0)
+        rate = F.try_divide(F.sum(F.when(is_toxic, exposure)), F.sum(exposure))
+        sides = counted.groupBy(F.col("toxic").isNull()).agg(F.sum("share").alias("rows"), rate.alias("rate"))
+        # With the lower of the labelled and unlabelled rates, the labels that raised a suspicion could confirm it.
+        rows, chance = sides.agg(F.sum("rows"), F.max("rate")).first()
+        has_company = F.col("known") > F.expr(is_known).cast("int")
+        mentions = counted.withColumn("word", F.explode("held")).withColumn("toxic", F.coalesce("toxic", has_company))
+        return [row.word for row in self._ranked(mentions, rows, chance, self.company, self.evidence)]
+
+    def _telling(self, examples: DataFrame, min_precision: float, min_evidence: float) -> list[Row]:
+        """The words of `(doc_id, text, toxic)` rows that are too often in toxic ones for chance."""
+        with Scratch(examples.sparkSession) as scratch:
+            toxic_keys = scratch.keep(examples.where("toxic").select("doc_id", _family_keys(F.col("text"))))
+            weighed, total = _with_shares(examples, toxic_keys, scratch), F.sum("share")
+            rows, chance = weighed.agg(total, F.sum(F.when(F.col("toxic"), F.col("share"))) / total).first()
+            parsed = weighed.select("toxic", "share", map_texts("text", split_words, "array<string>").alias("words"))
+            mentions = parsed.withColumn("word", F.explode(F.array_distinct(F.array_remove("words", ""))))
+            return self._ranked(mentions, rows, chance, min_precision, min_evidence)
+
+    def _ranked(
+        self, mentions: DataFrame, rows: float, chance: float | None, min_precision: float, min_evidence: float
+    ) -> list[Row]:
+        """`(word, precision, evidence)` from `(word, toxic, share)` rows, the surest first."""
+        if not chance or chance >= 1:
+            return []
+        hits, misses, toxic = F.col("hits"), F.col("misses"), F.col("toxic").cast("int")
+        counts = mentions.groupBy("word").agg(
+            F.round(F.sum(toxic * F.col("share")), 6).alias("hits"),
+            F.round(F.sum((1 - toxic) * F.col("share")), 6).alias("misses"),
+        )
+        precision = hits / (hits + misses + 0.5)
+        evidence = hits * F.log(precision / chance) + misses * F.log((1 - precision) / (1 - chance)) - math.log(rows)
+        telling = counts.where((precision > max(chance, min_precision)) & (evidence >= min_evidence))
+        scored = telling.select("word", precision.alias("precision"), evidence.alias("evidence"))
+        return scored.orderBy(F.desc("evidence"), "word").limit(self.max_words).collect()
+
+
+def _holdings(texts: DataFrame, candidates: Sequence[str]) -> DataFrame:
+    """Each text's number of distinct `words`, the places of the candidates `held`, and with any its family `keys`."""
+
+    def holding(chunk: pa.Array) -> pa.Array:
+        words = split_words(chunk)
+        holders, places = word_hits(words, candidates)
+        held = lists(places, offsets_of(np.bincount(holders, minlength=len(chunk))))
+        distinct = np.bincount(word_hits(words, words.flatten().unique())[0], minlength=len(chunk))
+        return pa.StructArray.from_arrays([distinct, held], ["words", "held"])
+
+    found = texts.withColumn("holding", map_texts("text", holding, "words long, held array<long>"))
+    return found.select("doc_id", "holding.*", _family_keys(F.when(F.size("holding.held") > 0, F.col("text"))))
+
+
+def _family_keys(text: Column) -> Column:
+    """A text's smallest shingles, which its copies and near copies usually share."""
+
+    def smallest(chunk: pa.Array) -> pa.Array:
+        return pc.list_slice(lists(*shingle_sets(chunk, FAMILY_SHINGLE_WORDS)), 0, FAMILY_SHINGLES)
+
+    return map_texts(text, smallest, "array<long>").alias("keys")
+
+
+def _with_shares(rows: DataFrame, keyed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add `share`: one vote divided by the size of the row's family among the stored `(doc_id, keys)` rows."""
+    keys = keyed.select("doc_id", F.explode("keys").alias("key"))
+    counted = join_by_key(keys, keys.groupBy("key").count(), ["key"])
+    sizes = counted.groupBy("doc_id").agg(F.median("count").alias("size")).where(F.col("size") > 1)
+    joined, family = look_up(rows, scratch.keep(sizes), {"doc_id": F.col("doc_id")})
+    return joined.withColumn("share", 1 / F.coalesce(F.col(family)["size"], F.lit(1))).drop(family)

@@ -45,11 +45,12 @@ def split_words(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(spaced.cast(pa.string()))
 
 
-def word_hits(words: pa.Array, vocabulary: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def word_hits(words: pa.Array, vocabulary: Sequence[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's number and the place in `vocabulary` of a word that it holds."""
     places = pc.index_in(words.flatten(), pa.array(vocabulary, pa.string())).fill_null(-1).to_numpy()
     texts, size = pc.list_parent_indices(words).to_numpy()[places >= 0], max(len(vocabulary), 1)
-    return np.divmod(np.unique(texts * size + places[places >= 0]), size)
+    pairs = np.sort(texts * size + places[places >= 0])
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
 
 
 def cast_votes(voters: Sequence[Voter], texts: pa.Array, words: pa.Array) -> np.ndarray:

@@ -1,0 +1,45 @@
+"""The insults here are made up for the tests."""
+
+from millrace.llm.lexicons import LexiconSearch
+from tests.llm.support import documents, odd_rows, prose
+from tests.support.tables import frame
+
+SLANG = [f"zork{letter}" for letter in "abcdef"]
+CLEAN = [(prose(number, 12), False if number < 300 else None) for number in range(900)]
+
+
+def lexicon(spark, rows, search=LexiconSearch()):
+    """The words learnt from `(text, label)` rows among clean ones."""
+    rows = [*CLEAN, *rows]
+    labels = [(number, label) for number, (_, label) in enumerate(rows) if label is not None]
+    texts = documents(spark, [text for text, _ in rows]).select("doc_id", "text")
+    return set(search.lexicon(texts, frame(spark, "doc_id long, toxic boolean", labels)))
+
+
+def holding(words, count, label):
+    return [(f"{prose(f'{words} {label} {number}', 12)} {words}", label) for number in range(count)]
+
+
+def test_unlabelled_texts_confirm_words_that_labels_only_suggest_but_no_lucky_word(spark, no_broadcasts):
+    trios = [" ".join((SLANG * 2)[first : first + 3]) for first in range(len(SLANG))]
+    rows = [row for trio in trios for row in holding(trio, 1, True) + holding(trio, 5, None)]
+    rows += holding("lucky", 3, True) + holding("lucky", 10, None) + holding("rare", 3, True) + holding("", 40, True)
+    assert lexicon(spark, rows, LexiconSearch(generations=0)) == set()
+    assert lexicon(spark, rows + [(text, None) for _, text, _ in odd_rows()]) == set(SLANG)
+
+
+def test_proven_words_stay_although_they_never_come_together(spark):
+    rows = [row for word in SLANG[:2] for row in holding(word, 8, True) + holding(word, 30, None)]
+    assert lexicon(spark, rows) == set(SLANG[:2])
+
+
+def test_unlabelled_copies_of_one_text_confirm_nothing(spark):
+    copies = [(f"{prose('copied', 200)} lucky charm {number}", None) for number in range(80)]
+    assert lexicon(spark, holding("lucky charm", 3, True) + holding("", 60, True) + copies) == set()
+
+
+def test_the_words_of_near_copies_of_one_toxic_text_are_no_features(spark):
+    copies = [(f"{prose('copied', 200)} {number}", True) for number in range(80)]
+    examples = frame(spark, "text string, toxic boolean", CLEAN[:300] + holding(SLANG[0], 60, True) + copies)
+    features = set(LexiconSearch().features(examples))
+    assert SLANG[0] in features and len(features.intersection(prose("copied", 200).split())) <= 5
