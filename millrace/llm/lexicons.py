@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import lists, map_texts, offsets_of
@@ -85,7 +85,8 @@ class LexiconSearch:
     def _telling(self, examples: DataFrame, min_precision: float, min_evidence: float) -> list[Row]:
         """The words of `(doc_id, text, toxic)` rows that are too often in toxic ones for chance."""
         with Scratch(examples.sparkSession) as scratch:
-            toxic_keys = scratch.keep(examples.where("toxic").select("doc_id", _family_keys(F.col("text"))))
+            keys = map_texts("text", _family_keys, "array<long>").alias("keys")
+            toxic_keys = scratch.keep(examples.where("toxic").select("doc_id", keys))
             weighed, total = _with_shares(examples, toxic_keys, scratch), F.sum("share")
             rows, chance = weighed.agg(total, F.sum(F.when(F.col("toxic"), F.col("share"))) / total).first()
             parsed = weighed.select("toxic", "share", map_texts("text", split_words, "array<string>").alias("words"))
@@ -116,21 +117,20 @@ def _holdings(texts: DataFrame, candidates: Sequence[str]) -> DataFrame:
     def holding(chunk: pa.Array) -> pa.Array:
         words = split_words(chunk)
         holders, places = word_hits(words, candidates)
-        held = lists(places, offsets_of(np.bincount(holders, minlength=len(chunk))))
+        counts = np.bincount(holders, minlength=len(chunk))
         distinct = np.bincount(word_hits(words, words.flatten().unique())[0], minlength=len(chunk))
-        return pa.StructArray.from_arrays([distinct, held], ["words", "held"])
+        keys = _family_keys(pc.if_else(counts > 0, chunk, pa.scalar("", chunk.type)))
+        fields = [distinct, lists(places, offsets_of(counts)), keys]
+        return pa.StructArray.from_arrays(fields, ["words", "held", "keys"])
 
-    found = texts.withColumn("holding", map_texts("text", holding, "words long, held array<long>"))
-    return found.select("doc_id", "holding.*", _family_keys(F.when(F.size("holding.held") > 0, F.col("text"))))
+    # One call does it all, because each further one would give every task another Python worker.
+    found = map_texts("text", holding, "words long, held array<long>, keys array<long>")
+    return texts.select("doc_id", found.alias("holding")).select("doc_id", "holding.*")
 
 
-def _family_keys(text: Column) -> Column:
-    """A text's smallest shingles, which its copies and near copies usually share."""
-
-    def smallest(chunk: pa.Array) -> pa.Array:
-        return pc.list_slice(lists(*shingle_sets(chunk, FAMILY_SHINGLE_WORDS)), 0, FAMILY_SHINGLES)
-
-    return map_texts(text, smallest, "array<long>").alias("keys")
+def _family_keys(texts: pa.Array) -> pa.Array:
+    """Each text's smallest shingles, which its copies and near copies usually share."""
+    return pc.list_slice(lists(*shingle_sets(texts, FAMILY_SHINGLE_WORDS)), 0, FAMILY_SHINGLES)
 
 
 def _with_shares(rows: DataFrame, keyed: DataFrame, scratch: Scratch) -> DataFrame:
