@@ -1,6 +1,6 @@
 """Toxicity scores by weak supervision (Ratner et al., Data Programming, 2016).
 
-1. Any given labels seed lexicons of the corpus's own abusive words, which join the general voters.
+1. Any given labels yield lexicons of the corpus's own abusive words, which join the general voters.
 2. All voters vote on all documents, and a label model is fitted to the counts of the vote patterns.
 3. A logistic regression on words and votes is trained on that model's posterior labels.
 
@@ -9,6 +9,7 @@ A score depends on the text alone.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -19,22 +20,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import lists, map_texts, offsets_of
-from millrace.llm.frames import broadcast_if_small, hash_sample
+from millrace.llm.frames import broadcast_if_small, hash_sample, look_up
+from millrace.llm.hashing import shingle_sets
 from millrace.llm.label_model import LabelModel
 from millrace.llm.learning import Adam, sigmoid
-from millrace.llm.lexicons import LexiconSearch
 from millrace.llm.voters import GENERAL_VOTERS, Voter, cast_votes, split_words, word_hits
+from millrace.operators.keyed import join_by_key
 from millrace.workspace import Scratch
 
 THRESHOLD = 0.7
 # The table of vote patterns is fitted in one process and has at most 2 ** voters rows for each label.
 MAX_VOTERS = 20
+FAMILY_SHINGLES, FAMILY_SHINGLE_WORDS = 4, 5
 DESCENT_STEPS = 400
 
 
 @dataclass(frozen=True)
 class Supervision:
-    """How a model is trained. The words that `search` finds make up to `lexicons` further voters.
+    """How a model is trained.
+
+    A word joins one of the `lexicons` if `lexicon_precision` of its labelled documents are toxic. Its
+    evidence, the log-likelihood ratio against chance, must also exceed the log of the number of
+    documents by `lexicon_evidence`, since more documents bring more words that could be lucky. The
+    classifier can weigh weak words, so it takes those down to `feature_evidence`. Each has at most
+    `max_words` words.
 
     The classifier alone is fitted on a sample, of at most `max_training_rows` distinct texts and half
     of them from each side. The lexicons and the label model count every document.
@@ -42,7 +51,10 @@ class Supervision:
 
     voters: Sequence[Voter] = GENERAL_VOTERS
     lexicons: int = 5
-    search: LexiconSearch = LexiconSearch()
+    lexicon_precision: float = 0.8
+    lexicon_evidence: float = 2.0
+    feature_evidence: float = -2.0
+    max_words: int = 20_000
     max_training_rows: int = 20_000
     ridge: float = 0.02
 
@@ -73,7 +85,7 @@ class ToxicityModel:
         labels = labels.select("doc_id", (F.col("toxic").cast("double") > 0).alias("toxic")).dropna()
         with Scratch(spark) as scratch:
             labels = broadcast_if_small(scratch.keep(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))))
-            voters = (*plan.voters, *_learnt_voters(plan.search.lexicon(texts, labels), plan.lexicons))
+            voters = (*plan.voters, *_learnt_voters(texts.join(labels, "doc_id"), plan, scratch))
             ballots = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), _ballot(voters).alias("ballot"))
             ballots = scratch.keep(ballots.join(labels, "doc_id", "left"))
             label_model, toxic_ballots = _fit_label_model(ballots, voters)
@@ -81,7 +93,8 @@ class ToxicityModel:
             sample = _training_sample(ballots, label_model, toxic_ballots, plan.max_training_rows // 2)
             examples = texts.join(F.broadcast(spark.createDataFrame(sample)), F.xxhash64("text") == F.col("text_hash"))
             examples = scratch.keep(examples.select("text", "target", "weight").distinct())
-            words = plan.search.features(examples.withColumn("toxic", F.col("target") >= 0.5))
+            judged = examples.withColumns({"toxic": F.col("target") >= 0.5, "doc_id": F.xxhash64("text")})
+            words = _telling_words(_with_shares(judged, scratch), 0.0, plan.feature_evidence, plan)
             model = cls(voters, label_model, words, np.zeros(len(voters) + len(words) + 1))
             features = map_texts("text", model.features, "array<long>").alias("features")
             table = examples.select(features, "target", "weight").toArrow()
@@ -117,9 +130,48 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score("text") < threshold)
 
 
-def _learnt_voters(words: Sequence[str], lexicons: int) -> list[Voter]:
-    """Deal words out to several lexicons, so that a text with several of them gets several votes."""
-    return [Voter(f"learnt {first}", words[first::lexicons]) for first in range(min(lexicons, len(words)))]
+def _learnt_voters(labelled: DataFrame, plan: Supervision, scratch: Scratch) -> list[Voter]:
+    """Lexicons of the telling words of labelled texts."""
+    words = _telling_words(_with_shares(labelled, scratch), plan.lexicon_precision, plan.lexicon_evidence, plan)
+    return [Voter(f"learnt {first}", words[first :: plan.lexicons]) for first in range(min(plan.lexicons, len(words)))]
+
+
+def _with_shares(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add `share`. Copies of one toxic text share one vote, or all its words would look telling."""
+    families = scratch.keep(_family_sizes(examples.where("toxic"), scratch))
+    joined, family = look_up(examples, families, {"doc_id": F.col("doc_id")})
+    return joined.withColumn("share", 1 / F.coalesce(F.col(family)["size"], F.lit(1)))
+
+
+def _family_sizes(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """`(doc_id, size)` for texts with copies or near copies: how many texts usually share their smallest shingles."""
+
+    def smallest(chunk: pa.Array) -> pa.Array:
+        return pc.list_slice(lists(*shingle_sets(chunk, FAMILY_SHINGLE_WORDS)), 0, FAMILY_SHINGLES)
+
+    keys = scratch.keep(texts.select("doc_id", map_texts("text", smallest, "array<long>").alias("keys")))
+    keys = keys.select("doc_id", F.explode("keys").alias("key"))
+    counted = join_by_key(keys, keys.groupBy("key").count(), ["key"])
+    sizes = counted.groupBy("doc_id").agg(F.median("count").alias("size"))
+    return sizes.where(F.col("size") > 1)
+
+
+def _telling_words(examples: DataFrame, min_precision: float, min_evidence: float, plan: Supervision) -> list[str]:
+    """The words of `(text, toxic, share)` rows that are too often in toxic ones for chance, the surest first."""
+    rows, toxic_rows = examples.agg(F.sum("share"), F.sum(F.when(F.col("toxic"), F.col("share")))).first()
+    if not toxic_rows or toxic_rows == rows:
+        return []
+    parsed = examples.select("toxic", "share", map_texts("text", split_words, "array<string>").alias("words"))
+    words = parsed.select("toxic", "share", F.explode(F.array_distinct(F.array_remove("words", ""))).alias("word"))
+    counts = words.groupBy("word").agg(
+        F.round(F.sum(F.when(F.col("toxic"), F.col("share"))), 6).alias("hits"),
+        F.count_if(~F.col("toxic")).alias("misses"),
+    )
+    hits, misses, chance = F.col("hits"), F.col("misses"), toxic_rows / rows
+    precision = hits / (hits + misses + 0.5)
+    evidence = hits * F.log(precision / chance) + misses * F.log((1 - precision) / (1 - chance))
+    telling = counts.where((precision > max(chance, min_precision)) & (evidence >= math.log(rows) + min_evidence))
+    return [word for (word,) in telling.orderBy(evidence.desc(), "word").limit(plan.max_words).select("word").collect()]
 
 
 def _ballot(voters: Sequence[Voter]) -> Column:

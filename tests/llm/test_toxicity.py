@@ -54,6 +54,11 @@ def test_general_voters_suffice_without_labels(spark, no_broadcasts):
     assert tuples(drop_toxic(docs, ToxicityModel.fit(docs)), "doc_id") == [(n,) for n in range(300) if n % 10]
 
 
+def test_the_harmless_words_of_near_copies_of_a_toxic_text_get_no_weight(spark):
+    copies = [f"{prose('copied', 200)} bystander you idiot, pathetic vermin {n}" for n in range(40)]
+    assert "bystander" not in ToxicityModel.fit(documents(spark, copies + [prose(n) for n in range(300)])).words
+
+
 def test_odd_rows_are_scored_low_and_keep_their_columns(spark):
     docs = odd_documents(spark)
     model = ToxicityModel.fit(docs, frame(spark, "doc_id long, toxic int", [(5, 0), (5, 0), (None, None)]))
