@@ -56,7 +56,9 @@ def test_general_voters_suffice_without_labels(spark, no_broadcasts):
 
 def test_the_harmless_words_of_near_copies_of_a_toxic_text_get_no_weight(spark):
     copies = [f"{prose('copied', 200)} bystander you idiot, pathetic vermin {n}" for n in range(40)]
-    assert "bystander" not in ToxicityModel.fit(documents(spark, copies + [prose(n) for n in range(300)])).words
+    others = [abusive(n, ["you idiot", "pathetic", "vermin"]) if n % 10 == 0 else prose(n) for n in range(300)]
+    words = ToxicityModel.fit(documents(spark, copies + others)).words
+    assert "idiot" in words and "bystander" not in words
 
 
 def test_odd_rows_are_scored_low_and_keep_their_columns(spark):
