@@ -9,12 +9,15 @@ from millrace.workspace import unique_name
 
 BROADCAST_ROWS_SETTING = "spark.millrace.llm.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count stored narrow rows and mark them for broadcast if they are few. More of them are joined by a shuffle."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(rows) if rows.count() <= limit else rows
+    """Measure stored rows and mark them for broadcast if they are few and short. Others are joined by a shuffle."""
+    if rows.count() > int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
+        return rows
+    as_text = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(rows) if (as_text or 0) <= MAX_BROADCAST_BYTES else rows
 
 
 def look_up(rows: DataFrame, side: DataFrame, keys: Mapping[str, Column]) -> tuple[DataFrame, str]:
