@@ -30,9 +30,10 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{new_folder(spark, 'library')}.zip"
-    StoragePath(spark, path).create(content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    path = StoragePath(spark, f"{new_folder(spark, 'library')}.zip")
+    path.create(content.getvalue())
+    path.delete_on_exit()
+    spark.sparkContext.addPyFile(str(path))
     _supplied.add(spark.sparkContext)
 
 
@@ -45,9 +46,21 @@ def map_texts(
         for batch in batches:
             yield from map(function, text_chunks(batch, chunk_bytes))
 
-    ship_library(SparkSession.active())
-    # The flag only keeps the optimizer from copying the call into every filter and field that uses it.
-    return F.arrow_udf(mapped, returns).asNondeterministic()(text)
+    return _on_executors(mapped, returns, text)
+
+
+def map_texts_with(
+    text: Column | str, beside: Column | str, function: Callable[[pa.Array, pa.Array], pa.Array], returns: str
+) -> Column:
+    """Like `map_texts`, for a function that also takes the same rows of a second column."""
+
+    def mapped(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, others in batches:
+            for chunk in text_chunks(texts, CHUNK_BYTES):
+                yield function(chunk, others[: len(chunk)])
+                others = others[len(chunk) :]
+
+    return _on_executors(mapped, returns, text, beside)
 
 
 def text_chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[pa.Array]:
@@ -66,6 +79,12 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of `utf8_bytes`, as the string type that Spark takes."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).cast(pa.string())
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, followed by their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -80,3 +99,9 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """Cut flat values into one list for each pair of neighbouring offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def _on_executors(function: Callable[..., Iterator[pa.Array]], returns: str, *columns: Column | str) -> Column:
+    ship_library(SparkSession.active())
+    # The flag only keeps the optimizer from copying the call into every filter and field that uses it.
+    return F.arrow_udf(function, returns).asNondeterministic()(*columns)

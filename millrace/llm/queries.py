@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from millrace.llm.bpe import ByteBpe, encode_documents
 from millrace.llm.corpus import read_corpus, table_path
 from millrace.llm.exact_dedup import StreamingDeduplicator
+from millrace.llm.infilling import FillInMiddle
 from millrace.llm.jaccard import JaccardJoin
 from millrace.llm.main_text import BlockLabeller, extract_main_text
 from millrace.llm.mixing import Recipe, allot
 from millrace.llm.neighbours import PermutationIndex
+from millrace.llm.periodic_runs import PeriodicRuns
 from millrace.llm.pii import FORMATS, find_personal_data
+from millrace.llm.quality import REPETITIVE, TOO_SHORT, HostRules
 from millrace.llm.sharding import ShardTree, assign_shards
 from millrace.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity
 from millrace.workspace import new_folder
@@ -117,3 +120,43 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_corpus(spark, data_dir, "pages")
     extracted = extract_main_text(pages, BlockLabeller.fit(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, whether it is too short or repetitive, and the verdict on it and on its source."""
+    judged = HostRules().judge(read_corpus(spark, data_dir, "documents"), host="source")
+    base_failed = F.arrays_overlap("failed_rules", F.lit([TOO_SHORT.name, REPETITIVE.name])).alias("base_failed")
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    reasons = (F.array_join(names, ",").alias(names) for names in ("failed_rules", "host_rejected_for"))
+    return judged.select("doc_id", *measures, base_failed, "kept", "host", "host_rate", *reasons)
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's lines, form and cuts, and digests of its rearranged text and of what that restores to."""
+    infilling = FillInMiddle()
+    return infilling.restore(infilling.transform(read_corpus(spark, data_dir, "documents"))).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each row's number of periodic runs, the longest, and digests of all runs and of the collapsed text.
+
+    Of equally long runs, that with the smallest start and then period counts. Without a run, its columns are null.
+    """
+    longest = F.get("runs", (F.array_position("runs.length", F.array_max("runs.length")) - 1).cast("int"))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return PeriodicRuns().detect(docs.select("doc_id", "text")).withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
