@@ -16,7 +16,9 @@ import millrace
 from millrace.storage import StoragePath
 from millrace.workspace import new_folder
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
+# Spark's own bound is 64 MB, of which the JVM and a Python worker each keep several copies outside the heap.
+ARROW_BYTES_SETTING, ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -40,7 +42,10 @@ def ship_library(spark: SparkSession) -> None:
 def map_texts(
     text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """A column that `function` computes from chunks of whole texts, in which a null is an empty text."""
+    """A column that `function` computes from chunks of whole texts, in which a null is an empty text.
+
+    Unless the session bounds its Arrow batches by bytes already, it gets a bound of a few megabytes.
+    """
 
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -102,6 +107,9 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
 
 
 def _on_executors(function: Callable[..., Iterator[pa.Array]], returns: str, *columns: Column | str) -> Column:
-    ship_library(SparkSession.active())
+    spark = SparkSession.active()
+    ship_library(spark)
+    if spark.conf.get(ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(ARROW_BYTES_SETTING, ARROW_BYTES)
     # The flag only keeps the optimizer from copying the call into every filter and field that uses it.
     return F.arrow_udf(function, returns).asNondeterministic()(*columns)

@@ -35,6 +35,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # All partitions on an executor share one memory budget; the rest of the state is on its disk.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
     # Otherwise every partition reserves megabytes of disk before it holds a key.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
