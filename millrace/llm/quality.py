@@ -64,7 +64,8 @@ class BetaPrior:
         largest host cannot set the prior for all others.
         """
         rate, weight = failures / documents, documents / (documents + self.documents)
-        terms = (documents, weight, weight**2, weight * rate, weight * rate**2, weight / documents, weight**2 / documents)
+        noise = weight / documents
+        terms = (documents, weight, weight**2, weight * rate, weight * rate**2, noise, weight * noise)
         return F.array(*(F.coalesce(F.sum(term), F.lit(0)).cast("double") for term in terms))
 
     @classmethod

@@ -85,8 +85,9 @@ def test_suffixes_are_sorted(middle):
 @pytest.mark.parametrize("size", [1, 15, 16, 17])
 def test_every_range_successor(size):
     values = np.random.default_rng(size).permutation(size)
-    asked = [(first, end, least) for end in range(size + 1) for first in range(end + 1) for least in range(2 * size + 2)]
-    expected = [min((value for value in values[first:end] if value >= least), default=size) for first, end, least in asked]
+    spans = [(first, end) for end in range(size + 1) for first in range(end + 1)]
+    asked = [(*span, least) for span in spans for least in range(2 * size + 2)]
+    expected = [min([size, *(value for value in values[first:end] if value >= least)]) for first, end, least in asked]
     assert WaveletTree(values).successor(*np.array(asked).T).tolist() == expected
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import quality, queries, sql
-from millrace.llm.quality import BetaPrior, HostRules, Rule, domain_of
+from millrace.llm.quality import HostRules, Rule, domain_of
 from millrace.llm.text_measures import measure_text
 from tests.llm.support import DOCUMENTS, documents, odd_documents, physical_plan, prose
 from tests.support.tables import assert_same_rows, frame, records, tuples
@@ -35,7 +35,7 @@ def measured_by_hand(text):
 def web(spark, hosts):
     """Documents of hosts that are given as their numbers of good and of spam pages."""
     pages = [(host, page < good) for host, (good, spam) in hosts.items() for page in range(good + spam)]
-    return frame(spark, DOCUMENTS, [(n, prose(n) if is_good else SPAM, host) for n, (host, is_good) in enumerate(pages)])
+    return frame(spark, DOCUMENTS, [(n, prose(n) if good else SPAM, host) for n, (host, good) in enumerate(pages)])
 
 
 @pytest.fixture(scope="module")
@@ -85,8 +85,9 @@ def test_rates_are_posterior_means_between_the_prior_and_what_was_seen(mixed_web
 def test_the_prior_recovers_the_rates_distribution_beside_one_huge_bad_host(spark, alpha, beta):
     chance = np.random.default_rng(0)
     sizes = chance.integers(1, 100, 20_000)
-    hosts = [*zip(sizes.tolist(), chance.binomial(sizes, chance.beta(alpha, beta, len(sizes))).tolist()), (10**6, 10**6)]
-    tallies = frame(spark, "documents long, n long", hosts).selectExpr("*", "(n AS too_short, n AS any_rule) AS failures")
+    failures = chance.binomial(sizes, chance.beta(alpha, beta, len(sizes)))
+    hosts = frame(spark, "documents long, n long", [*zip(sizes.tolist(), failures.tolist()), (10**6, 10**6)])
+    tallies = hosts.selectExpr("documents", "(n AS too_short, n AS any_rule) AS failures")
     prior = HostRules([quality.TOO_SHORT]).priors(tallies)["too_short"]
     assert (prior.mean, prior.documents) == pytest.approx((alpha / (alpha + beta), alpha + beta), rel=0.05)
 
