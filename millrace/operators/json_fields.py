@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 END_MARK = "end_of_document"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 ONE_STRING = r'\A[ \t\r\n]*+"(?:[^"\\]++|\\.)*+"[ \t\r\n]*+\z'
+NUMBER = r"\A(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
+NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"]*+")*+)(-?[0-9][0-9.eE+-]*+)'
 # The most milliseconds that a timestamp, which counts microseconds in 64 bits, can hold.
 MAX_MILLIS = (2**63 - 1) // 1000
 
@@ -76,19 +78,37 @@ def differing_fields(left: Column, right: Column) -> Column:
     Text compares with its escapes resolved, numbers by value, and an absent field equals null.
     """
 
-    def same(one: Column, other: Column) -> Column:
+    def same(first: Column, second: Column) -> Column:
+        one, other = first["value"], second["value"]
         is_text = one.startswith(" ") | other.startswith(" ")
-        as_numbers = one.try_cast("double") == other.try_cast("double")
-        in_all_digits = one.try_cast("decimal(38,18)").eqNullSafe(other.try_cast("decimal(38,18)"))
         as_values = F.to_json(F.try_parse_json(one)) == F.to_json(F.try_parse_json(other))
-        return one.eqNullSafe(other) | (~is_text & F.coalesce(as_numbers & in_all_digits, as_values)).eqNullSafe(True)
+        as_numbers = _exact_number(first["literal"]) == _exact_number(second["literal"])
+        return F.coalesce(as_numbers, one.eqNullSafe(other) | (~is_text & as_values), F.lit(False))
 
-    fields = (F.from_json(_mark_strings(side), "map<string, string>") for side in (left, right))
-    verdicts = F.map_zip_with(*fields, lambda name, one, other: same(one, other))
+    def fields(text: Column) -> Column:
+        # The parser would round a number's fraction, so a second reading takes each as the text that it was.
+        readings = _mark_strings(text), F.regexp_replace(_mark_strings(text), NEXT_NUMBER, '$1"$2"')
+        maps = (F.from_json(reading, "map<string, string>") for reading in readings)
+        return F.map_zip_with(*maps, lambda name, value, text: F.struct(value.alias("value"), text.alias("literal")))
+
+    def verdict(name: Column, one: Column, other: Column) -> Column:
+        return one.eqNullSafe(other) | same(one, other)
+
+    verdicts = F.map_zip_with(fields(left), fields(right), verdict)
     marked_names = F.map_keys(F.map_filter(verdicts, lambda name, is_same: ~is_same))
     return F.sort_array(F.transform(marked_names, lambda name: F.substr(name, F.lit(2))))
 
 
+def _exact_number(text: Column) -> Column:
+    """A JSON number of any length as its sign, significant digits and magnitude; null for any other text."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, NUMBER, group) for group in range(1, 5))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("decimal(30,0)"))
+    magnitude = (power + F.length(digits) - F.length(fraction)).cast("string")
+    spelled = F.concat(sign, F.rtrim(digits, F.lit("0")), F.lit("e"), magnitude)
+    return F.when(text.rlike(NUMBER), F.when(digits == "", "0").otherwise(spelled))
+
+
 def _mark_strings(text: Column) -> Column:
     """Begin every JSON string, names included, with a space, so that "7" and 7 differ once parsed.
 

@@ -81,6 +81,15 @@ def test_fields_are_compared_by_value(spark):
     assert spark.range(1).select(differing_fields(F.lit(left), F.lit(right))).first()[0] == ["I", "d", "e", "g", "i"]
 
 
+def test_numbers_of_any_length_are_compared_in_all_their_digits(spark):
+    long, tiny = "12345678901234567890123", "0." + "0" * 30
+    equal = [(f"{long}40", f"{long}.4e2"), ("-0.0", "0"), (f"{tiny}1", "1E-31"), ("1e400", "10e399")]
+    unequal = [(f"{long}4", f"{long}5"), (f"{tiny}1", f"{tiny}2"), (f"1{tiny}1", "10"), ("-5", "5"), ("1e400", "1e401")]
+    pairs = frame(spark, "a string, b string", equal + unequal)
+    left, right = (F.concat(F.lit('{"n":'), side, F.lit("}")) for side in "ab")
+    assert tuples(pairs.where(F.size(differing_fields(left, right)) > 0)) == sorted(unequal)
+
+
 def test_a_document_may_come_inside_a_json_string(spark):
     quoted = '"{\\"a\\":\\"x\\"}"'
     texts = [quoted, f" {quoted}", '{"a":"x"}', quoted[:-1], f"{quoted} junk", '"{\\"a\\":\\"x"', quoted + ESCAPES[0]]
