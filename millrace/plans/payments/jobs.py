@@ -4,22 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.operators.keyed import latest_by_key
+from millrace.operators.keyed import join_by_key, latest_by_key
 from millrace.operators.ordering import including_row
 from millrace.plans.payments import fraud
 from millrace.plans.payments.leads import LeadThresholds, upsell_leads
 from millrace.plans.payments.ledger import LEDGER_INPUTS, as_ledger, newest_windows, window_totals
 from millrace.session import concurrently
+from millrace.sinks.folder_table import FolderTable
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.sinks.lake import KeyedLakeView
 from millrace.sources.framed_json import try_unframe
 from millrace.sources.schemas import PAYMENTS
 from millrace.streaming.history import RunningHistory
-from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream
+from millrace.streaming.job import Locations, MeteredJob, MicroBatch, MicroBatchJob, OpenStream
+from millrace.streaming.offsets import MESSAGE_KEYS, LoadedOffsets
 
 ALERT_KEYS = ["transaction_id", "alert_type"]
 ALERT_ORDER = ["alert_timestamp", *ALERT_KEYS]
-MESSAGE_KEYS = ["topic_partition", "msg_offset"]
+
+
+def ledger_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The totals of each account's newest window, as the ledger jobs keep them in their output `ledger`."""
+    return KeyedTable(spark, path, ["account_no"])
 
 
 class _LiveLedgerJob(MicroBatchJob):
@@ -27,7 +33,7 @@ class _LiveLedgerJob(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, locations: Locations) -> None:
         super().__init__(spark, locations)
-        self.ledger = KeyedTable(spark, self.path("ledger"), ["account_no"])
+        self.ledger = ledger_table(spark, self.path("ledger"))
 
     def plan(self, open_stream: OpenStream) -> DataFrame:
         return open_stream("payments").select(*LEDGER_INPUTS)
@@ -70,6 +76,31 @@ class UpsellLeadJob(_LiveLedgerJob):
         return self.leads.read()
 
 
+class LedgerLookupJob(MeteredJob):
+    """Answer the accounts that each profile change lists from a stored ledger, reading about a page for each.
+
+    `ledger` is the folder of that name among the outputs of a ledger job, which may be running. A
+    request is answered once, with the ledger as it is then. An account that it lacks is not `found`.
+    """
+
+    def __init__(self, spark: SparkSession, locations: Locations, ledger: str) -> None:
+        super().__init__(spark, locations, ledger)
+        self.ledger = ledger_table(spark, ledger)
+        self.answers = FolderTable(spark, self.path("answers"))
+
+    def plan(self, open_stream: OpenStream) -> DataFrame:
+        account = F.explode(F.array_distinct(F.array_compact("after_row.associated_accounts"))).alias("account_no")
+        return open_stream("profile_changes").select(F.col("msg_offset").alias("request_id"), account)
+
+    def process(self, batch: MicroBatch) -> None:
+        requests = batch.keep(batch.rows)
+        rows = as_ledger(self.ledger.lookup(requests)).select(F.lit(True).alias("found"), "*")
+        self.answers.append(join_by_key(requests, rows, self.ledger.keys, "left").fillna({"found": False}), batch.id)
+
+    def result(self) -> DataFrame:
+        return self.answers.read()
+
+
 class FraudAlertJob(MicroBatchJob):
     """Raise travel, device and amount alerts as payments arrive, and keep each user's latest alert.
 
@@ -131,28 +162,30 @@ class FraudAlertJob(MicroBatchJob):
 class PaymentTopicJob(MicroBatchJob):
     """Load the raw payment topic into a table, quarantining the values that do not decode.
 
-    A message is identified by its partition and offset together, so one that is delivered again is
-    stored once. It has the time of its first delivery, which keeps that lookup to recent files.
+    A message is identified by its partition and offset together. One that is delivered again is
+    dropped by the ranges of loaded offsets, so both outputs are only ever appended to.
     """
 
     def __init__(self, spark: SparkSession, locations: Locations) -> None:
         super().__init__(spark, locations)
-        self.payments = KeyedTable(spark, self.path("payments"), MESSAGE_KEYS, "rowtime")
-        self.quarantine = KeyedTable(spark, self.path("quarantine"), MESSAGE_KEYS, "rowtime")
+        self.payments = FolderTable(spark, self.path("payments"))
+        self.quarantine = FolderTable(spark, self.path("quarantine"))
+        self.offsets = LoadedOffsets(spark, self.path("offsets"))
 
     def plan(self, open_stream: OpenStream) -> DataFrame:
-        in_value = StructType([column for column in PAYMENTS if column.name != "rowtime"])
-        decoded = {"msg_key": F.col("msg_key").cast("string"), "payment": try_unframe(F.col("payload"), in_value)}
-        return open_stream("payment_topic").withColumns(decoded)
+        return open_stream("payment_topic")
 
     def process(self, batch: MicroBatch) -> None:
-        is_broken = F.col("payment").isNull()
-        messages = batch.keep(batch.rows.withColumn("payload", F.when(is_broken, F.col("payload"))))
+        in_value = StructType([column for column in PAYMENTS if column.name != "rowtime"])
+        decoded = {"msg_key": F.col("msg_key").cast("string"), "payment": try_unframe(F.col("payload"), in_value)}
+        messages, is_broken = self.offsets.unseen(batch.rows, batch).withColumns(decoded), F.col("payment").isNull()
+        messages = batch.keep(messages.withColumn("payload", F.when(is_broken, F.col("payload"))))
         payments = messages.where(~is_broken).select(*MESSAGE_KEYS, "msg_key", "payment.*", "rowtime")
         concurrently(
             self.spark,
-            lambda: self.payments.insert_absent(payments, ["rowtime"], batch.id),
-            lambda: self.quarantine.insert_absent(messages.where(is_broken).drop("payment"), ["rowtime"], batch.id),
+            lambda: self.payments.append(payments, batch.id),
+            lambda: self.quarantine.append(messages.where(is_broken).drop("payment"), batch.id),
+            lambda: self.offsets.record(messages, batch),
         )
 
     def result(self) -> DataFrame:

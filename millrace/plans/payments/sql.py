@@ -98,3 +98,12 @@ DEVICE_RINGS = """
     )
     SELECT user_id, ring_id, ring_users, ring_devices FROM members JOIN rings USING (ring_id)
 """
+
+LEDGER_LOOKUPS = f"""
+    SELECT request_id, account_no, window_start IS NOT NULL AS found, ledger.* EXCLUDE (account_no)
+    FROM (
+        SELECT msg_offset AS request_id, unnest(list_distinct(after_row.associated_accounts)) AS account_no
+        FROM profile_changes
+    )
+    LEFT JOIN ({NEWEST_LEDGER_ROWS}) ledger USING (account_no)
+"""

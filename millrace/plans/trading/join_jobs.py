@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from millrace.functions.times import earliest_time, instant
-from millrace.operators.keyed import join_by_key
-from millrace.plans.trading.joins import JoinMemory, enrich_transactions, trades_with_recent_traders
+from millrace.functions.times import instant, shifted
+from millrace.plans.trading.joins import TRANSACTION_FIELDS, JoinMemory, enrich_transactions, trades_with_recent_traders
 from millrace.session import concurrently
 from millrace.sinks.folder_table import FolderTable
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.storage import StoragePath
+from millrace.streaming.heavy_keys import HeavyKeys
 from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream, side_by_side
+from millrace.streaming.revisions import Revisions
+from millrace.streaming.versions import VersionedTable
 
 # How far the clock may step back, for instance when the job moves to another machine.
 CLOCK_DRIFT = timedelta(minutes=1)
@@ -35,6 +37,9 @@ class BoundedTradeJoinJob(MicroBatchJob):
 
     Rows that arrive beyond the tolerated disorder cannot be matched any more. They are kept whole in
     `late_trades` and `late_trader_versions`.
+
+    The heavy traders are found in the trades that the feed holds at the first start. They are fixed in
+    the progress folder, so one who becomes heavy later is joined correctly but not split.
     """
 
     time_column = "rowtime"
@@ -47,7 +52,8 @@ class BoundedTradeJoinJob(MicroBatchJob):
 
     def plan(self, open_stream: OpenStream) -> DataFrame:
         streams = {name: open_stream(name) for name in self.late}
-        streams["pairs"] = trades_with_recent_traders(*streams.values(), self.memory, self.time_column)
+        heavy = HeavyKeys.fixed(self.spark, f"{self.locations.progress}/heavy_traders", self._heavy_traders)
+        streams["pairs"] = trades_with_recent_traders(*streams.values(), self.memory, self.time_column, heavy)
         return side_by_side(streams.get, *streams)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -64,6 +70,9 @@ class BoundedTradeJoinJob(MicroBatchJob):
     def result(self) -> DataFrame:
         return self.pairs.read()
 
+    def _heavy_traders(self) -> HeavyKeys:
+        return HeavyKeys.measure(self.locations.feeds().table(self.spark, "trades"), "userid", self.memory.shards)
+
     def _refusal_watermark(self, batch_id: int) -> int | None:
         """The time up to which Spark's join refuses a batch's rows: the watermark logged for the batch before."""
         if self.memory.tolerated_disorder is None:
@@ -93,36 +102,41 @@ class ClockTradeJoinJob(BoundedTradeJoinJob):
 class TransactionEnrichmentJob(MicroBatchJob):
     """Keep card transactions by id, each with its trader's region and gender at its own time.
 
-    A transaction is enriched again when it is corrected, or when a trader record from before its
-    time arrives after it.
+    A transaction is enriched again when it is corrected. Transactions are also stored by trader and
+    time, so a late trader record revisits only those between it and that trader's next record.
     """
 
     def __init__(self, spark: SparkSession, locations: Locations) -> None:
         super().__init__(spark, locations)
         self.transactions = KeyedTable(spark, self.path("transactions"), ["transaction_id"])
-        self.versions = KeyedTable(spark, self.path("trader_versions"), ["userid", "rowtime"])
+        self.versions = VersionedTable(spark, self.path("trader_versions"), "userid", "rowtime", "msg_offset")
         self.enriched = KeyedTable(spark, self.path("enriched"), ["transaction_id"])
+        in_time_order = ["user_id", "rowtime", "transaction_id"]
+        self._by_trader = KeyedTable(spark, self.path("transactions_by_trader"), in_time_order, "rowtime")
 
     def plan(self, open_stream: OpenStream) -> DataFrame:
         return side_by_side(open_stream, "card_transactions", "trader_versions")
 
     def process(self, batch: MicroBatch) -> None:
-        transactions, versions = batch.feed("card_transactions"), batch.feed("trader_versions")
+        changes, intervals = concurrently(
+            self.spark,
+            lambda: Revisions.of_upsert(self.transactions, batch.feed("card_transactions"), "msg_offset", batch),
+            lambda: self.versions.add(batch.feed("trader_versions"), batch),
+        )
+        old, new = (rows.select(*TRANSACTION_FIELDS) for rows in changes)
         concurrently(
             self.spark,
-            lambda: self.transactions.upsert(transactions, ["msg_offset"], batch.id),
-            lambda: self.versions.upsert(versions, ["msg_offset"], batch.id),
+            lambda: self.transactions.put(changes.new, batch.id),
+            lambda: self._by_trader.swap(old, new, batch.id),
         )
-        affected = batch.keep(self.transactions.lookup(transactions).unionByName(self._outdated(versions)).distinct())
-        relevant = batch.keep(self.versions.lookup(affected.select(F.col("user_id").alias("userid"))))
-        self.enriched.replace(affected, enrich_transactions(affected, relevant), batch.id)
+        affected = batch.keep(new.union(self._during(intervals)).distinct()) if self.enriched.exists() else new
+        relevant = batch.keep(self.versions.in_force_since(affected, F.col("user_id"), F.col("rowtime")))
+        self.enriched.replace(affected, batch.keep(enrich_transactions(affected, relevant)), batch.id)
 
     def result(self) -> DataFrame:
         return self.enriched.read()
 
-    def _outdated(self, versions: DataFrame) -> DataFrame:
-        """The stored transactions that are not older than a new record of their trader."""
-        changes = versions.groupBy(F.col("userid").alias("user_id")).agg(F.min("rowtime").alias("changed_at"))
-        is_recent = F.col("rowtime") >= instant(earliest_time(versions, "rowtime"))
-        recent = self.transactions.lookup(self.transactions.keys_that_had(changes.select("user_id"), is_recent))
-        return join_by_key(recent, changes, ["user_id"]).where("rowtime >= changed_at").drop("changed_at")
+    def _during(self, intervals: DataFrame) -> DataFrame:
+        last_moment = shifted("valid_to", -timedelta.resolution)
+        by_trader = intervals.withColumnRenamed("userid", "user_id")
+        return self._by_trader.lookup_between(by_trader, F.col("rowtime"), last_moment)

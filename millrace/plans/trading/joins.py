@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from millrace.functions.times import interval
 from millrace.operators.as_of import as_of_join
 from millrace.operators.tiled_join import broadcast_or_tiled_join
+from millrace.streaming.heavy_keys import HeavyKeys
 
 TRADE_FIELDS = ("side", "quantity", "symbol", "price", "account", "userid")
 TRADER_FIELDS = ("registertime", "regionid", "gender")
+TRANSACTION_FIELDS = ("transaction_id", "user_id", "purchase_id", "rowtime")
 
 
 @dataclass(frozen=True)
@@ -19,15 +21,14 @@ class JoinMemory:
     """How long a stream join remembers each side.
 
     `tolerated_disorder` is how far behind the newest row another may arrive and still be matched.
-    With `None`, no row is ever too late, and so none can be forgotten. Each trader's trades are
-    spread over `shards` keys, because a stream join cannot split a hot key by itself. That number is
-    part of the stored state, so it must stay the same when a job resumes.
+    With `None`, no row is ever too late, and so none can be forgotten. A trader who has more than one
+    in `shards` of the trades is split, so that no key of the join's state holds more than that share.
     """
 
     trades: timedelta = timedelta(hours=6)
     traders: timedelta = timedelta(hours=2)
     tolerated_disorder: timedelta | None = timedelta(days=1)
-    shards: int = 16
+    shards: int = 256
 
 
 def trades_with_traders(trades: DataFrame, versions: DataFrame) -> DataFrame:
@@ -39,24 +40,29 @@ def trades_with_traders(trades: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def trades_with_recent_traders(
-    trades: DataFrame, versions: DataFrame, memory: JoinMemory = JoinMemory(), time: str = "rowtime"
+    trades: DataFrame,
+    versions: DataFrame,
+    memory: JoinMemory = JoinMemory(),
+    time: str = "rowtime",
+    heavy: HeavyKeys = HeavyKeys(),
 ) -> DataFrame:
     """The pairs of a trade and a trader record in which the earlier was still remembered at the later.
 
-    Works on tables and on streams, where watermarks let Spark drop what can no longer match.
+    Works on tables and on streams, where watermarks let Spark drop what can no longer match. Only
+    the records of `heavy` traders are held more than once.
     """
     left = trades.select(
         F.col("msg_offset").alias("trade_offset"),
         F.col(time).alias("trade_time"),
         *TRADE_FIELDS,
-        F.pmod(F.hash("msg_offset"), memory.shards).alias("shard"),
+        heavy.one_shard("userid", "msg_offset").alias("shard"),
     )
     right = versions.select(
         F.col("msg_offset").alias("version_offset"),
         F.col(time).alias("version_time"),
         F.col("userid").alias("trader"),
         *TRADER_FIELDS,
-        F.explode(F.sequence(F.lit(0), F.lit(memory.shards - 1))).alias("trader_shard"),
+        heavy.every_shard("userid").alias("trader_shard"),
     )
     if memory.tolerated_disorder is not None:
         left = left.withWatermark("trade_time", interval(memory.tolerated_disorder))
@@ -72,7 +78,7 @@ def trades_with_recent_traders(
 
 def enrich_transactions(transactions: DataFrame, versions: DataFrame) -> DataFrame:
     """Each transaction with the region and gender in force at its time; none before a first record."""
-    events = transactions.select("transaction_id", "user_id", "purchase_id", "rowtime")
+    events = transactions.select(*TRANSACTION_FIELDS)
     records = versions.select(F.col("userid").alias("user_id"), "rowtime", "msg_offset", "regionid", "gender")
     return (
         as_of_join(events, records, "user_id", "rowtime", "msg_offset")

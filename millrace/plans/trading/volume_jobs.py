@@ -111,6 +111,8 @@ class WatermarkedWindowJob(WatermarkJob):
 
     Each partition of a topic has its own watermark, which alone makes its trades late while their window
     is open. A window closes when at least `partitions` have been seen and all those seen have passed it.
+    A silent partition is no longer waited for once it lags by `idle_after`. If it returns, its trades for
+    windows that have closed meanwhile are late.
     """
 
     def __init__(
@@ -120,10 +122,11 @@ class WatermarkedWindowJob(WatermarkJob):
         delay: timedelta = timedelta(0),
         size: timedelta = volumes.VOLUME_WINDOW,
         partitions: int = 1,
+        idle_after: timedelta | None = None,
     ) -> None:
         super().__init__(spark, locations)
         self.delay, self.size = delay, size
-        self._partitions = PartitionWatermarks(spark, self.path("partition_watermarks"), partitions)
+        self._partitions = PartitionWatermarks(spark, self.path("partition_watermarks"), partitions, idle_after)
         self.open_windows = FolderTable(spark, self.path("open_windows"))
         self.closed_windows = FolderTable(spark, self.path("closed_windows"))
         self.late_trades = FolderTable(spark, self.path("late_trades"))

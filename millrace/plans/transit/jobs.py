@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import earliest_time, latest_time, window_start
+from millrace.functions.times import latest_time, shifted, window_start
 from millrace.operators.inference import PROMPTS_PER_CALL, TextModel, ask_model
 from millrace.operators.keyed import join_by_key
 from millrace.plans.transit import advice, cameras, crowding, fleet
@@ -19,6 +19,8 @@ from millrace.sinks.messages import MessageFormat, Topic, newest_messages, revis
 from millrace.storage import CommitLog
 from millrace.streaming.history import RunningHistory
 from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream
+from millrace.streaming.retries import Backoff, RetryingJob
+from millrace.streaming.revisions import Revisions
 
 SURGE_KEYS = [*SERIES, "agg_window_end"]
 SURGE_FIELDS = {
@@ -72,12 +74,13 @@ class SurgeDetectionJob(_CameraFeedJob):
         self, spark: SparkSession, locations: Locations, schema_id: int = 1, forward_to: Connector | None = None
     ) -> None:
         super().__init__(spark, locations)
-        departure_keys = ["departure_window_start", "departure_window_end", *crowding.DEPARTURE]
+        departure_keys = [*crowding.DEPARTURE, "departure_window_start", "departure_window_end"]
         self.departures = KeyedTable(spark, self.path("departures"), departure_keys, "departure_window_start")
         self.headcounts = KeyedTable(spark, self.path("headcounts"), SURGE_KEYS, "agg_window_end")
-        self.scores = RunningHistory(
+        self.scores = KeyedTable(spark, self.path("scores"), SURGE_KEYS, "agg_window_end")
+        self.history = RunningHistory(
             spark,
-            self.path("scores"),
+            self.path("history"),
             SERIES,
             ["agg_window_end"],
             crowding.score_headcounts,
@@ -94,7 +97,7 @@ class SurgeDetectionJob(_CameraFeedJob):
         concurrently(
             self.spark,
             lambda: self.headcounts.put(headcounts, batch.id),
-            lambda: self.scores.advance(to_score, batch, lambda scores: self._publish(scores, batch)),
+            lambda: self.history.advance(to_score, batch, lambda scores: self._publish(scores, batch)),
         )
 
     def result(self) -> DataFrame:
@@ -104,25 +107,24 @@ class SurgeDetectionJob(_CameraFeedJob):
     def _in_same_windows(self, changed: DataFrame) -> DataFrame:
         """All stored departures of the station windows that have a changed one."""
         window = window_start("departure_window_start", crowding.STATION_WINDOW)
-        since = earliest_time(changed, window)
-        windows = changed.select(*SERIES, window.alias("station_window")).distinct()
-        recent = self.departures.read(since=since).withColumn("station_window", window)
-        return join_by_key(recent, windows, windows.columns, "semi")
+        windows, start = changed.select(*SERIES, window.alias("station_window")).distinct(), F.col("station_window")
+        nearby = self.departures.lookup_between(windows, start, shifted(start, crowding.STATION_WINDOW))
+        return join_by_key(nearby.withColumn("station_window", window), windows, windows.columns, "semi")
 
     def _publish(self, scores: DataFrame, batch: MicroBatch) -> None:
-        messages = self._format.encode(crowding.surges(scores))
-        if self.scores.rows.exists(batch.id):
-            scores_before = self.scores.rows.lookup(scores, before=batch.id)
-            messages = revisions(self._format.encode(crowding.surges(scores_before)), messages)
-        self.topic.publish(messages, batch.id)
+        rescored = Revisions.of_replacement(self.scores, scores, scores.drop("earlier"), batch)
+        messages = revisions(*(self._format.encode(crowding.surges(rows)) for rows in rescored))
+        concurrently(
+            self.spark, lambda: self.scores.swap(*rescored, batch.id), lambda: self.topic.publish(messages, batch.id)
+        )
 
 
-class SurgeAdviceJob(MicroBatchJob):
+class SurgeAdviceJob(RetryingJob):
     """Ask a text model about every published surge, and publish its answers.
 
     The input is the output of a `SurgeDetectionJob`. Answers are stored under their prompts before
     they are published, so a restart does not ask again. A prompt that fails is asked once more on its own.
-    If it fails again, its surge waits in `unanswered`, with the reason, and is tried with the next batch.
+    If it fails again, its surge waits, and is retried by `backoff` although no other surge may come.
     """
 
     def __init__(
@@ -134,39 +136,42 @@ class SurgeAdviceJob(MicroBatchJob):
         concurrency: int | None = None,
         schema_id: int = 2,
         forward_to: Connector | None = None,
+        backoff: Backoff = Backoff(),
     ) -> None:
-        super().__init__(spark, locations)
+        super().__init__(spark, locations, ["msg_key"], backoff)
         self.model = model or advice.offline_advisor()
         self.max_tokens, self.concurrency = max_tokens, concurrency
         self.answers = KeyedTable(spark, self.path("answers"), ["prompt"])
-        self.unanswered = FolderTable(spark, self.path("unanswered"))
         self.topic = Topic(spark, self.path("advice"), forward_to)
         self._format = advice_format(schema_id)
 
-    def plan(self, open_stream: OpenStream) -> DataFrame:
+    def arrivals(self, open_stream: OpenStream) -> DataFrame:
         return open_stream("surges")
 
-    def process(self, batch: MicroBatch) -> None:
-        messages = batch.rows
-        if self.unanswered.exists(batch.id):
-            # These come before every offset, so any new message about the same surge replaces them.
-            waiting = surge_format().encode(self.unanswered.read(batch.id)).withColumn("msg_offset", F.lit(-1))
-            messages = messages.unionByName(waiting)
-        messages = batch.keep(newest_messages(messages))
-        surges = surge_format().decode(messages).withColumn("prompt", advice.surge_prompt())
+    def newest(self, arrivals: DataFrame) -> DataFrame:
+        return newest_messages(arrivals)
+
+    def attempt(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
+        surges = _with_prompts(rows)
         unasked = surges.join(self.answers.lookup(surges), "prompt", "anti") if self.answers.exists() else surges
         failures = self._ask(unasked, PROMPTS_PER_CALL, batch)
         if not failures.isEmpty():
             failures = self._ask(failures, 1, batch)
+        return surges.join(failures, "prompt").select("msg_key", "failure")
 
+    def settle(self, done: DataFrame, batch: MicroBatch) -> None:
+        surges = _with_prompts(done)
         advised = surges.join(self.answers.lookup(surges).withColumnRenamed("answer", "recommendation"), "prompt")
-        withdrawals = messages.where(F.col("payload").isNull()).select("msg_key", "payload")
-        self.unanswered.replace(surges.join(failures, "prompt"), batch.id)
+        withdrawals = done.where(F.col("payload").isNull()).select("msg_key", "payload")
         self.topic.publish(self._format.encode(advised).unionByName(withdrawals), batch.id)
 
     def result(self) -> DataFrame:
         return self._format.decode(self.topic.current())
 
+    def unanswered(self) -> DataFrame:
+        """The surges that wait for an answer, with their last `failure`, their `attempts` and `retry_at`."""
+        return surge_format().decode(self.waiting.read(), "failure", "attempts", "retry_at")
+
     def _ask(self, prompts: DataFrame, prompts_per_call: int, batch: MicroBatch) -> DataFrame:
         """Store the answers that the model gives, and return `(prompt, failure)` for the rest."""
         outcomes = batch.keep(ask_model(prompts, self.model, self.max_tokens, self.concurrency, prompts_per_call))
@@ -199,3 +204,7 @@ class LiveFleetJob(_CameraFeedJob):
 
     def result(self) -> DataFrame:
         return fleet.as_live_trains(self.trains.read())
+
+
+def _with_prompts(messages: DataFrame) -> DataFrame:
+    return surge_format().decode(messages, "msg_key").withColumn("prompt", advice.surge_prompt())

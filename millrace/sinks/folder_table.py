@@ -1,12 +1,11 @@
 """A table that is a plain folder of files, which any engine can read."""
 
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.storage import RETAINED_COMMITS, Retention, StoragePath
+from millrace.storage import RETAINED_COMMITS, StoragePath
 
 
 class _Version(NamedTuple):
@@ -24,7 +23,7 @@ class FolderTable:
     A batch is written out of sight and renamed into place, so readers never see part of one. A
     version stands for all batches up to the one that began it, and its name says which that was.
     `buckets` is a column and a number of folders over which every batch is distributed by hash.
-    Of the versions that one run writes and supersedes, the last `old_versions` stay for their readers.
+    The last `old_versions` superseded versions stay for their readers; this run's older ones are deleted.
     """
 
     def __init__(
@@ -37,7 +36,7 @@ class FolderTable:
         self.spark = spark
         self._root = StoragePath(spark, path)
         self._buckets = buckets
-        self._retention = Retention(spark, old_versions)
+        self._old_versions = old_versions
 
     def exists(self, before: int | None = None) -> bool:
         return self._version(before) is not None
@@ -62,9 +61,13 @@ class FolderTable:
         """The id of the newest batch that has been committed; -1 without any."""
         return max(StoragePath(self.spark, self.location()).numbered("batch"))[0] if self.exists() else -1
 
-    def files_of(self, batch_id: int) -> int:
-        """The number of files, or bucket folders, of a batch in the newest version."""
-        return len(self._batch_folder(batch_id).children())
+    def stored_between(self, after: int, last: int) -> DataFrame:
+        """The rows of the batches after one and up to a later one. No other batch is opened."""
+        if 0 <= after < self._version().batch_id:
+            raise ValueError(f"{self._root} was rewritten after batch {after}, so its new rows cannot be told apart")
+        numbers = (number for (number,) in StoragePath(self.spark, self.location()).numbered("batch"))
+        folders = (str(self._batch_folder(number)) for number in numbers if after < number <= last)
+        return self.spark.read.parquet(*folders, recursiveFileLookup=True)
 
     def growth(self) -> float:
         """The table's size as a multiple of what it was when its version began."""
@@ -77,9 +80,9 @@ class FolderTable:
         if not self.exists():
             self._begin_version(rows, batch_id)
         elif not self.holds(batch_id):
-            draft = self._root / f"_draft-{uuid4().hex}"
-            self._write(rows, draft)
-            draft.publish_as(self._batch_folder(batch_id))
+            with self._root.drafting() as draft:
+                self._write(rows, draft)
+                draft.publish_as(self._batch_folder(batch_id))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make `rows` the whole table. Until they are complete, readers see the old rows."""
@@ -87,13 +90,30 @@ class FolderTable:
         if not self.holds(batch_id):
             self._begin_version(rows, batch_id)
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Let `rows` stand for all batches so far, without using up a batch id."""
+        self._begin_version(rows, self.last_batch())
+
+    def discard_old_versions(self) -> list[str]:
+        """Delete the superseded versions now. Returns those that stay because another run wrote them."""
+        return [str(folder) for folder in self._superseded() if not folder.discard()]
+
     def _begin_version(self, rows: DataFrame, batch_id: int) -> None:
         old = self._version()
-        new = self._root / _Version(old.number + 1 if old else 0, batch_id).name
-        draft = self._root / f"_draft-{uuid4().hex}"
-        self._write(rows, draft / _batch_name(batch_id))
-        draft.publish_as(new)
-        self._retention.record_commit([str(new)], [str(self._root / old.name)] if old else [])
+        with self._root.drafting() as draft:
+            self._write(rows, draft / _batch_name(batch_id))
+            draft.publish_as(self._root / _Version(old.number + 1 if old else 0, batch_id).name)
+        superseded = self._superseded()
+        for folder in superseded[self._old_versions :]:
+            folder.discard()
+        # The newest superseded version outlasts the run, because a retry after a restart reads it.
+        for folder in superseded[1 : self._old_versions]:
+            folder.discard_on_exit()
+
+    def _superseded(self) -> list[StoragePath]:
+        """Newest first."""
+        versions = sorted(self._root.numbered("version"), reverse=True)
+        return [self._root / _Version(*numbers).name for numbers in versions[1:]]
 
     def _write(self, rows: DataFrame, folder: StoragePath) -> None:
         if self._buckets is None:
@@ -109,9 +129,9 @@ class FolderTable:
         return StoragePath(self.spark, f"{self.location()}/{_batch_name(batch_id)}")
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
+def publish(rows: DataFrame, path: str, old_versions: int = 2) -> DataFrame:
     """Replace the folder table at `path` by `rows`, and return it read back."""
-    table = FolderTable(rows.sparkSession, path)
+    table = FolderTable(rows.sparkSession, path, old_versions=old_versions)
     table.replace(rows)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.location(), recursiveFileLookup=True)
 

@@ -3,21 +3,23 @@
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from uuid import uuid4
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.times import earliest_time, instant, utc_date
+from millrace.functions.times import instant, utc_date
 from millrace.operators.keyed import earliest_by_key, join_by_key, latest_by_key, sum_by_key
-from millrace.storage import Retention, StoragePath
+from millrace.sinks.meter import Meter
+from millrace.sinks.probes import HASH, INDEXED_PARQUET, Probe, clustered, filters
+from millrace.storage import StoragePath
 
 MAX_FOLDERS = 16
-KEY_BUCKETS = 1 << 16
-MAX_LISTED_BUCKETS = 1000
 # Below this size, reading all of a table is quicker than working out what to skip.
-SMALL_TABLE_BYTES = 16 * 2**20
+SMALL_TABLE_BYTES = 1 << 20
+# A lookup names its keys to Parquet while the table has this many bytes for each, and a plan can hold them.
+BYTES_PER_PROBE, MAX_PROBES = 32 << 10, 10_000
 
 # The first and the last batch of a folder.
 Span = tuple[int, int]
@@ -28,11 +30,12 @@ class KeyedTable:
     """One row per key. A batch appends only the rows that it changes, and a read takes each key's newest.
 
     The folder `batches-<first>-<last>` holds the changes of those batches. Rows are sorted by the day
-    of `time_column`, which must never change for a key, and by a hash bucket of the first key, so a
-    lookup skips most row groups. Once there are many folders, the newest are merged into one; an old
-    one is rewritten only when as many bytes have come after it.
+    of `time_column`, which must never change for a key, then by a hash of the first key, then by time.
+    A lookup reads about one short page for each value of the first key, in each folder and day that
+    it cannot rule out. Once there are many folders, the newest are merged into one; an old one is
+    rewritten only when as many bytes have come after it.
 
-    A change reads its input more than once, so a costly input should be materialized.
+    A change or lookup reads its input more than once, so a costly input should be materialized.
     """
 
     spark: SparkSession
@@ -43,39 +46,59 @@ class KeyedTable:
 
     def __post_init__(self) -> None:
         self._root = StoragePath(self.spark, self.path)
-        self._retention = Retention(self.spark, commits=MAX_FOLDERS)
 
     def exists(self, before: int | None = None) -> bool:
         return bool(self._spans(before))
 
+    def last_batch(self) -> int:
+        """The id of the newest batch that has been committed; -1 without any."""
+        return max((last for _, last in self._spans()), default=-1)
+
     def read(self, before: int | None = None, since: int | None = None) -> DataFrame:
         """The table, optionally as it was `before` the current batch, or only `since` a time in epoch microseconds."""
         spans = self._spans(before)
-        return self._current(self._changes(spans, since), spans)
+        return self._current(self._changes(spans, self._between(since, None)), spans)
 
-    def lookup(self, wanted: DataFrame, before: int | None = None, since: int | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match `wanted` in those keys that it has, of which the first key must be one."""
-        spans = self._spans(before)
-        changes = self._changes(spans, since)
-        if self._root.size() > SMALL_TABLE_BYTES:
-            buckets = wanted.select(self._bucket()).distinct().take(MAX_LISTED_BUCKETS + 1)
-            if len(buckets) <= MAX_LISTED_BUCKETS:
-                changes = changes.where(F.col("_bucket").isin([bucket for (bucket,) in buckets]))
-            if self.time_column in wanted.columns:
-                changes = changes.where(F.col(self.time_column) >= instant(earliest_time(wanted, self.time_column)))
-        keys = [key for key in self.keys if key in wanted.columns]
+        spans, keys = self._spans(before), [key for key in self.keys if key in wanted.columns]
+        time = F.col(self.time_column) if self.time_column in wanted.columns else instant(None)
+        changes = self._probed(spans, wanted, time, time)
         return self._current(join_by_key(changes, wanted.select(*keys).distinct(), keys, "semi"), spans)
 
-    def keys_that_had(self, values: DataFrame, where: Column | None = None) -> DataFrame:
-        """At least the keys whose row matches `values` in their columns, and `where`. Reads no other column."""
-        changes = self._changes(self._spans())
-        matching = (changes if where is None else changes.where(where)).join(values.distinct(), values.columns, "semi")
-        return matching.select(*self.keys)
+    def lookup_between(
+        self, wanted: DataFrame, earliest: Column, latest: Column | None = None, before: int | None = None
+    ) -> DataFrame:
+        """Like `lookup`, but for each key the rows from its least `earliest` to its greatest `latest` time."""
+        spans = self._spans(before)
+        keys = [key for key in self.keys if key in wanted.columns and key != self.time_column]
+        until = F.max(instant(None) if latest is None else latest)
+        periods = wanted.groupBy(*keys).agg(F.min(earliest).alias("_from"), until.alias("_until"))
+        time, first, last = F.col(self.time_column), F.col("_from"), F.col("_until")
+        changes = join_by_key(self._probed(spans, periods, first, last), periods, keys)
+        return self._current(changes.where(time.between(first, F.coalesce(last, time))).drop(first, last), spans)
+
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows that the current batch has stored."""
+        spans = [(batch_id, batch_id)]
+        return self._current(self._changes(spans), spans)
+
+    def stored_between(self, after: int, last: int) -> DataFrame:
+        """The rows that the batches after one and up to a later one have added or replaced."""
+        spans = [span for span in self._spans() if span[1] > after]
+        return self._current(self._changes(spans, F.col("_batch").between(after + 1, last)), spans)
 
     def put(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store one row for each of some keys, without reading the table."""
         self._append(rows.withColumn("_deleted", F.lit(False)), batch_id)
 
+    def swap(self, old: DataFrame, new: DataFrame, batch_id: int | None = None) -> None:
+        """Exchange stored rows for new ones, without reading the table. Equal rows are not written."""
+        old = old.select(*new.columns)
+        gone = join_by_key(old, new, self.keys, "anti").withColumn("_deleted", F.lit(True))
+        changed = join_by_key(new, old, new.columns, "anti").withColumn("_deleted", F.lit(False))
+        self._append(changed.union(gone), batch_id)
+
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
         """Fold rows into the table. `combine` reduces any mix of stored and new rows to one per key."""
         self.put(combine(self.lookup(rows).unionByName(rows) if self.exists() else rows), batch_id)
@@ -95,17 +118,10 @@ class KeyedTable:
 
     def replace(self, scope: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
         """Delete the keys in `scope` and store `rows`, whose keys must be among them. Equal rows are not written."""
-        if not self.exists():
+        if self.exists():
+            self.swap(self.lookup(scope), rows, batch_id)
+        else:
             self.put(rows, batch_id)
-            return
-        stored = self.lookup(scope).select(*rows.columns)
-        gone = join_by_key(stored, rows, self.keys, "anti").withColumn("_deleted", F.lit(True))
-        self._append(rows.subtract(stored).withColumn("_deleted", F.lit(False)).union(gone), batch_id)
-
-    def written_by(self, batch_id: int) -> DataFrame:
-        """The rows that the current batch has stored."""
-        spans = [(batch_id, batch_id)]
-        return self._current(self._changes(spans), spans)
 
     def _append(self, changes: DataFrame, batch_id: int | None) -> None:
         spans = self._spans()
@@ -115,35 +131,69 @@ class KeyedTable:
             # Merging first leaves the batch a folder of its own, so a retry can still read the state before it.
             if len(spans) >= MAX_FOLDERS:
                 self._merge_folders(spans)
-            stamped = changes.withColumns({"_bucket": self._bucket(), "_batch": F.lit(batch_id).cast("long")})
-            self._write(stamped, (batch_id, batch_id), [])
+            stamped = changes.withColumns({HASH: F.xxhash64(self.keys[0]), "_batch": F.lit(batch_id).cast("long")})
+            self._write(stamped, (batch_id, batch_id))
 
     def _merge_folders(self, spans: list[Span]) -> None:
         sizes = [self._folder(span).size() for span in spans]
         first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(spans) - 2)
         newest = latest_by_key(self._changes(spans[first:]), self.keys, ["_batch"])
         # A deletion has to be remembered for as long as an older folder may hold its key.
-        merged = newest if first else newest.where(~F.col("_deleted"))
-        self._write(merged, (spans[first][0], spans[-1][1]), spans[first:])
-
-    def _write(self, changes: DataFrame, span: Span, superseded: list[Span]) -> None:
-        draft, days = self._root / f"_draft-{uuid4().hex}", [utc_date(self.time_column)] if self.time_column else []
-        clustered = changes.hint("rebalance", "_bucket").sortWithinPartitions(*days, "_bucket")
-        clustered.write.save(str(draft), self.file_format)
-        (draft / "_schema.json").create(changes.schema.json())
-        draft.publish_as(self._folder(span))
-        self._retention.record_commit([str(self._folder(span))], [str(self._folder(old)) for old in superseded])
-
-    def _changes(self, spans: list[Span], since: int | None = None) -> DataFrame:
+        self._write(newest if first else newest.where(~F.col("_deleted")), (spans[first][0], spans[-1][1]))
+        for span in spans[first:]:
+            self._folder(span).discard_on_exit()
+        self._discard_merged(before=spans[-1][1] - MAX_FOLDERS + 2)
+
+    def _discard_merged(self, before: int) -> None:
+        """Delete this run's folders that had been merged before a batch, whose readers have had time to finish."""
+        in_use = self._spans(before)
+        for span in map(tuple, self._root.numbered("batches")):
+            if span[1] < before and span not in in_use:
+                self._folder(span).discard()
+
+    def _write(self, changes: DataFrame, span: Span) -> None:
+        order = [utc_date(self.time_column), HASH, self.time_column] if self.time_column else [HASH]
+        with self._root.drafting() as draft:
+            clustered(changes, *order).write.save(str(draft), self.file_format, **INDEXED_PARQUET)
+            (draft / "_schema.json").create(changes.schema.json())
+            draft.publish_as(self._folder(span))
+        Meter.wrote(self.path, lambda: self._scan([span]).count())
+
+    def _probed(self, spans: list[Span], wanted: DataFrame, earliest: Column, latest: Column) -> DataFrame:
+        """At least the changes with the wanted first keys and times. A null time sets no limit."""
+        size = sum(self._folder(span).size() for span in spans)
+        if size <= SMALL_TABLE_BYTES or self.file_format != "parquet":
+            return self._changes(spans)
+        hashed = F.xxhash64(F.col(self.keys[0]).try_cast(self._schema(spans)[self.keys[0]].dataType))
+        ends = ((F.min, earliest), (F.max, latest))
+        times = [F.when(F.bool_and(time.isNotNull()), end(F.unix_micros(time))) for end, time in ends]
+        most = min(MAX_PROBES, 1 + size // BYTES_PER_PROBE)
+        probes = [Probe(*row) for row in wanted.groupBy(hashed).agg(*times).take(most + 1)]
+        if len(probes) <= most:
+            return self._changes(spans, *filters(probes, self.time_column))
+        overall = wanted.agg(*times).first() if self.time_column else (None, None)
+        return self._changes(spans, self._between(*overall))
+
+    def _between(self, earliest: int | None, latest: int | None) -> Column:
+        is_late_enough = F.lit(True) if earliest is None else F.col(self.time_column) >= instant(earliest)
+        return is_late_enough if latest is None else is_late_enough & (F.col(self.time_column) <= instant(latest))
+
+    def _changes(self, spans: list[Span], *conditions: Column | str) -> DataFrame:
+        """The stored changes, or those that meet one of some disjoint conditions, each of which gets its own scan."""
+        scan = self._scan(spans)
+        return Meter.reading(self.path, reduce(DataFrame.union, [scan.where(one) for one in conditions] or [scan]))
+
+    def _scan(self, spans: list[Span]) -> DataFrame:
+        return self.spark.read.load([str(self._folder(span)) for span in spans], self.file_format, self._schema(spans))
+
+    def _schema(self, spans: list[Span]) -> StructType:
         if not spans:
             raise FileNotFoundError(f"nothing has been committed to {self._root}")
-        schema = StructType.fromJson(json.loads((self._folder(spans[-1]) / "_schema.json").read_text()))
-        changes = self.spark.read.load([str(self._folder(span)) for span in spans], self.file_format, schema)
-        return changes if since is None else changes.where(F.col(self.time_column) >= instant(since))
+        return StructType.fromJson(json.loads((self._folder(spans[-1]) / "_schema.json").read_text()))
 
     def _current(self, changes: DataFrame, spans: list[Span]) -> DataFrame:
-        newest = latest_by_key(changes.drop("_bucket"), self.keys, ["_batch"]) if len(spans) > 1 else changes
-        return newest.where(~F.col("_deleted")).drop("_bucket", "_batch", "_deleted")
+        newest = latest_by_key(changes.drop(HASH), self.keys, ["_batch"]) if len(spans) > 1 else changes
+        return newest.where(~F.col("_deleted")).drop(HASH, "_batch", "_deleted")
 
     def _spans(self, before: int | None = None) -> list[Span]:
         """The folders that no merged one covers, oldest first."""
@@ -155,6 +205,3 @@ class KeyedTable:
 
     def _folder(self, span: Span) -> StoragePath:
         return self._root / "batches-{:012d}-{:012d}".format(*span)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.keys[0]), F.lit(KEY_BUCKETS)).cast("int")

@@ -24,11 +24,11 @@ class MessageFormat:
     def encode(self, rows: DataFrame) -> DataFrame:
         return rows.select(as_json(self.keys).alias("msg_key"), frame(self.fields, self.schema_id).alias("payload"))
 
-    def decode(self, messages: DataFrame) -> DataFrame:
-        """The rows of the messages that have a payload."""
+    def decode(self, messages: DataFrame, *carried: str) -> DataFrame:
+        """The rows of the messages that have a payload, followed by any `carried` columns of the messages."""
         schema = ", ".join(f"{name} {sql_type}" for name, sql_type in self.fields.items())
         with_payload = messages.where(F.col("payload").isNotNull())
-        return with_payload.select(F.inline(F.array(unframe(F.col("payload"), schema))))
+        return with_payload.select(F.inline(F.array(unframe(F.col("payload"), schema))), *carried)
 
 
 class Topic:

@@ -1,10 +1,10 @@
-"""Avro files, read and written under an Avro schema that is derived from the declared one."""
+"""Avro files, and the translation between Avro schemas and Spark's."""
 
 import json
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, MapType, StructField, StructType
 
 # The class name also works where the optional module that registers the short name is absent.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -19,6 +19,15 @@ AVRO_TYPES = {
     "date": {"type": "int", "logicalType": "date"},
     "timestamp": {"type": "long", "logicalType": "timestamp-micros"},
 }
+# The SQL types of the Avro types and logical types that are not called the same.
+SQL_TYPES = {
+    "bytes": "binary",
+    "fixed": "binary",
+    "enum": "string",
+    "date": "date",
+    "timestamp-millis": "timestamp",
+    "timestamp-micros": "timestamp",
+}
 
 
 def avro_schema(schema: StructType, name: str) -> str:
@@ -26,6 +35,11 @@ def avro_schema(schema: StructType, name: str) -> str:
     return json.dumps(_avro_type(schema, name, nullable=False))
 
 
+def spark_schema(schema: str) -> StructType:
+    """The struct for an Avro record schema. A field's `aliases` and `default` go into its metadata."""
+    return _spark_type(json.loads(schema), named={})[0]
+
+
 def read_avro(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Load Avro files, resolving whatever schemas they were written with against `schema`."""
     return spark.read.format(AVRO_FORMAT).option("avroSchema", schema).load(path)
@@ -52,3 +66,32 @@ def _avro_type(data_type: DataType, name: str, nullable: bool) -> Any:
     else:
         plain = AVRO_TYPES[data_type.simpleString()]
     return ["null", plain] if nullable else plain
+
+
+def _spark_type(avro_type: Any, named: dict[str, DataType]) -> tuple[DataType, bool]:
+    """The type, and whether it may be null. `named` has the types defined so far, which later fields may cite."""
+    if isinstance(avro_type, list):
+        branches = [branch for branch in avro_type if branch != "null"]
+        if len(branches) != 1:
+            raise TypeError(f"only unions of one type with null are supported, not {avro_type}")
+        return _spark_type(branches[0], named)[0], "null" in avro_type
+    details = {"type": avro_type} if isinstance(avro_type, str) else avro_type
+    kind, logical = details["type"].rpartition(".")[2], details.get("logicalType")
+    if kind == "record":
+        data_type = StructType([_spark_field(field, named) for field in details["fields"]])
+    elif kind == "array":
+        data_type = ArrayType(*_spark_type(details["items"], named))
+    elif kind == "map":
+        data_type = MapType(DataType.fromDDL("string"), *_spark_type(details["values"], named))
+    elif logical == "decimal":
+        data_type = DecimalType(details["precision"], details.get("scale", 0))
+    else:
+        data_type = named.get(kind) or DataType.fromDDL(SQL_TYPES.get(logical) or SQL_TYPES.get(kind, kind))
+    if "name" in details:
+        named[details["name"].rpartition(".")[2]] = data_type
+    return data_type, False
+
+
+def _spark_field(field: dict[str, Any], named: dict[str, DataType]) -> StructField:
+    metadata = {key: field[key] for key in ("aliases", "default") if key in field}
+    return StructField(field["name"], *_spark_type(field["type"], named), metadata)

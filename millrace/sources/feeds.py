@@ -7,12 +7,12 @@ from typing import Literal, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.avro.functions import from_avro
 from pyspark.sql.types import StructType
 
-from millrace.sources.framed_json import body, try_unframe
-from millrace.sources.schemas import FEED_SCHEMAS, TOPIC_RECORDS
-from millrace.sources.tables import read_table
+from millrace.sources.framed_json import try_unframe
+from millrace.sources.registry import RegisteredSchemas
+from millrace.sources.schemas import TOPIC_RECORDS, feed_schema
+from millrace.storage import StoragePath
 
 StartPosition = Literal["earliest", "latest"]
 
@@ -59,7 +59,7 @@ class FileFeeds:
     def stream(
         self, spark: SparkSession, name: str, skip_backlog: bool = False, schema: StructType | None = None
     ) -> DataFrame:
-        reader = spark.readStream.schema(schema or FEED_SCHEMAS[name])
+        reader = spark.readStream.schema(schema or feed_schema(name))
         reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
@@ -70,24 +70,26 @@ class FileFeeds:
     def rejects(self, spark: SparkSession, name: str, skip_backlog: bool = False) -> None:
         return None
 
-    def table(self, spark: SparkSession, name: str) -> DataFrame:
-        return read_table(spark, self.data_dir, name)
+    def table(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
+        places = (StoragePath(spark, f"{self.data_dir}/{name}{ending}") for ending in (".parquet", ""))
+        arrived = (str(place) for place in places if place.exists())
+        return spark.read.schema(schema or feed_schema(name)).parquet(*arrived, recursiveFileLookup=True)
 
     def partition_of(self, name: str) -> Column:
-        return F.col("topic_partition") if "topic_partition" in FEED_SCHEMAS[name].names else F.lit(0)
+        return F.col("topic_partition") if "topic_partition" in feed_schema(name).names else F.lit(0)
 
 
 @dataclass(frozen=True)
 class TopicFeeds(ABC):
     """Inputs that are partitioned topics of the same names.
 
-    Values are framed JSON, or framed Avro for the topics that have an entry in `avro_schemas`.
+    Values are framed JSON. A topic with an entry in `schemas` is decoded by the id in each header instead.
     Offsets recur across partitions, so `msg_offset` gets the partition as its low bits, unless the
     input has a column for it. It orders messages within a partition only, so a topic must be keyed by
     the entity whose last write is to win.
     """
 
-    avro_schemas: Mapping[str, str] = field(default_factory=dict, kw_only=True)
+    schemas: Mapping[str, RegisteredSchemas] = field(default_factory=dict, kw_only=True)
 
     @abstractmethod
     def records(self, spark: SparkSession, name: str, start: StartPosition | None) -> DataFrame:
@@ -107,12 +109,12 @@ class TopicFeeds(ABC):
         return self.decode(self.records(spark, name, None), name)
 
     def partition_of(self, name: str) -> Column:
-        has_column = "topic_partition" in FEED_SCHEMAS[name].names
+        has_column = "topic_partition" in feed_schema(name).names
         return F.col("topic_partition") if has_column else F.pmod("msg_offset", F.lit(1 << PARTITION_BITS)).cast("int")
 
     def decode(self, records: DataFrame, name: str) -> DataFrame:
         """Turn the records that can be decoded into rows of the input's declared schema."""
-        schema = FEED_SCHEMAS[name]
+        schema = feed_schema(name)
         if "topic_partition" not in schema.names:
             position = F.shiftleft("msg_offset", PARTITION_BITS) + F.col("topic_partition")
             records = records.withColumn("msg_offset", position)
@@ -121,11 +123,9 @@ class TopicFeeds(ABC):
         return records.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
     def _value(self, name: str) -> Column:
-        if name not in self.avro_schemas:
-            return try_unframe(F.col("payload"), _value_schema(name))
-        # This mode gives a record of nulls for bytes that it cannot read.
-        value = from_avro(body(F.col("payload")), self.avro_schemas[name], {"mode": "PERMISSIVE"})
-        return F.when(F.to_json(value, {"ignoreNullFields": "true"}) != "{}", value)
+        if name in self.schemas:
+            return self.schemas[name].decode(F.col("payload"))
+        return try_unframe(F.col("payload"), _value_schema(name))
 
 
 @dataclass(frozen=True)
@@ -150,9 +150,8 @@ class ArchivedTopics(TopicFeeds):
     def records(self, spark: SparkSession, name: str, start: StartPosition | None) -> DataFrame:
         if start:
             return self.files.stream(spark, name, start == "latest", TOPIC_RECORDS)
-        reader = spark.read.schema(TOPIC_RECORDS)
-        return reader.parquet(f"{self.files.data_dir}/{name}.parquet", recursiveFileLookup=True)
+        return self.files.table(spark, name, TOPIC_RECORDS)
 
 
 def _value_schema(name: str) -> StructType:
-    return StructType([column for column in FEED_SCHEMAS[name] if column.name not in TOPIC_RECORDS.names])
+    return StructType([column for column in feed_schema(name) if column.name not in TOPIC_RECORDS.names])

@@ -174,10 +174,14 @@ SCHEMAS = {
 # The raw messages of a partitioned topic, in which an offset is unique only within its partition.
 TOPIC_RECORDS = _record(topic_partition=INT, msg_offset=LONG, msg_key=BinaryType(), payload=BinaryType(), rowtime=TIME)
 
-# Jobs can also read what surge detection publishes, the raw payment topic, and numbered versions of work orders.
+# Jobs can also read what surge detection publishes, and numbered versions of work orders.
 FEED_SCHEMAS = {
     **SCHEMAS,
     "surges": _record(msg_offset=LONG, msg_key=TEXT, payload=BinaryType()),
-    "payment_topic": TOPIC_RECORDS,
     "work_order_changes": StructType([*WORK_ORDERS, StructField("version", LONG)]),
 }
+
+
+def feed_schema(name: str) -> StructType:
+    """The declared schema of an input. Any other name is that of a topic, whose raw messages are wanted."""
+    return FEED_SCHEMAS.get(name, TOPIC_RECORDS)

@@ -1,16 +1,23 @@
-"""Small file operations on whichever file system Spark is configured to reach."""
+"""Small file operations on whichever file system Spark is configured to reach.
+
+A run is one process. It deletes only what it has made itself, however stale other files look.
+"""
 
 from __future__ import annotations
 
 import json
-from collections import deque
-from collections.abc import Iterable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# For this many commits a superseded path stays, so that its readers can finish and a retry can see it.
 RETAINED_COMMITS = 10
+DRAFT_PREFIX = "_draft-"
+
+_published_in_this_run: set[str] = set()
 
 
 class StoragePath:
@@ -35,12 +42,17 @@ class StoragePath:
         """The bytes of all files at or below the path."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def modified_at(self) -> float:
+        """The time of the last change, in epoch seconds."""
+        return self._system.getFileStatus(self._path).getModificationTime() / 1000
+
     def children(self) -> list[str]:
         """The names of the entries that Spark does not treat as hidden."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
-        return [name for name in names if name[0] not in "_."]
+        return [name for name in self._names() if name[0] not in "_."]
+
+    def drafts(self) -> list[StoragePath]:
+        """The entries that are being written, or whose writer died."""
+        return [self / name for name in self._names() if name.startswith(DRAFT_PREFIX)]
 
     def numbered(self, kind: str) -> list[list[int]]:
         """The numbers in the names of the entries `<kind>-<number>-...`."""
@@ -62,40 +74,49 @@ class StoragePath:
         finally:
             stream.close()
 
+    @contextmanager
+    def drafting(self) -> Iterator[StoragePath]:
+        """A new hidden path in this folder. Whatever has not been published from it by the block's end is deleted."""
+        draft = self / f"{DRAFT_PREFIX}{uuid4().hex}"
+        try:
+            yield draft
+        finally:
+            draft.delete()
+
     def publish_as(self, target: StoragePath) -> None:
-        """Give a finished file or folder its final name in one step. Fails if the name is taken."""
+        """Give a finished draft its final name in one step. Fails if the name is taken."""
         self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"could not publish {target}; is a second job writing there?")
+        _published_in_this_run.add(str(target))
+
+    def is_own(self) -> bool:
+        """Whether this run published the path."""
+        return self._text in _published_in_this_run
+
+    def discard(self) -> bool:
+        """Delete the path if this run published it, and tell whether it did."""
+        if is_own := self.is_own():
+            self.delete()
+            self._system.cancelDeleteOnExit(self._path)
+            _published_in_this_run.discard(self._text)
+        return is_own
+
+    def discard_on_exit(self) -> None:
+        """Like `discard`, when the application ends. No later run would do it."""
+        if self.is_own():
+            self.delete_on_exit()
 
     def delete(self) -> None:
+        """Delete a path whose fresh name the caller has just made up. For any other, use `discard`."""
         self._system.delete(self._path, True)
 
     def delete_on_exit(self) -> None:
         """Delete an existing path when the application ends."""
         self._system.deleteOnExit(self._path)
 
-
-class Retention:
-    """Deletes superseded paths after a grace period of some commits, but only paths that this run created.
-
-    The grace period lets running readers finish and lets a retried batch see the state before it.
-    What an earlier run left behind is never deleted.
-    """
-
-    def __init__(self, spark: SparkSession, commits: int = RETAINED_COMMITS) -> None:
-        self._spark = spark
-        self._commits = commits
-        self._created: set[str] = set()
-        self._waiting: deque[set[str]] = deque()
-
-    def record_commit(self, created: Iterable[str], superseded: Iterable[str]) -> None:
-        own = self._created.intersection(superseded)
-        self._created = self._created.difference(own).union(created)
-        self._waiting.append(own)
-        if len(self._waiting) > self._commits:
-            for path in self._waiting.popleft():
-                StoragePath(self._spark, path).delete()
+    def _names(self) -> list[str]:
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
 
 
 class CommitLog:
@@ -103,23 +124,24 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = StoragePath(spark, path)
-        self._retention = Retention(spark)
 
     def last_number(self, before: int | None = None) -> int:
         """The greatest entry number, optionally below `before`; -1 without any."""
-        numbers = (int(name.removesuffix(".json")) for name in self._folder.children())
-        return max((number for number in numbers if before is None or number < before), default=-1)
+        return max((number for number in self._numbers() if before is None or number < before), default=-1)
 
     def last_entry(self, before: int | None = None) -> dict[str, Any] | None:
         number = self.last_number(before)
         return json.loads(self._file(number).read_text()) if number >= 0 else None
 
     def add(self, number: int, entry: dict[str, Any]) -> None:
-        previous, new = self._file(self.last_number()), self._file(number)
-        draft = self._folder / f"_draft-{uuid4().hex}"
-        draft.create(json.dumps(entry))
-        draft.publish_as(new)
-        self._retention.record_commit([str(new)], [str(previous)])
+        with self._folder.drafting() as draft:
+            draft.create(json.dumps(entry))
+            draft.publish_as(self._file(number))
+        for old in self._numbers()[: -RETAINED_COMMITS - 1]:
+            self._file(old).discard()
+
+    def _numbers(self) -> list[int]:
+        return sorted(int(name.removesuffix(".json")) for name in self._folder.children())
 
     def _file(self, number: int) -> StoragePath:
         return self._folder / f"{number:012d}.json"

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import reduce
+from threading import Event, Thread
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +17,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.functions.times import interval
 from millrace.sinks.database import Database
+from millrace.sinks.folder_table import FolderTable
+from millrace.sinks.meter import Meter
 from millrace.sources.feeds import Feeds, FileFeeds, StartPosition
 from millrace.storage import StoragePath
 from millrace.workspace import Scratch, new_folder
 
 OpenStream = Callable[[str], DataFrame]
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Locations:
@@ -63,6 +69,8 @@ class RunningJob:
     """The streaming queries of one job, which run and stop together. A `with` block stops them at its end."""
 
     queries: list[StreamingQuery]
+    _timers: list[Thread] = field(default_factory=list, init=False)
+    _stopped: Event = field(default_factory=Event, init=False)
 
     def __enter__(self) -> RunningJob:
         return self
@@ -70,6 +78,20 @@ class RunningJob:
     def __exit__(self, *failure: object) -> None:
         self.stop()
 
+    def with_timer(self, every: timedelta, action: Callable[[], None]) -> RunningJob:
+        """Also call an action at an interval, for as long as the job runs. A failure is logged and ends nothing."""
+
+        def keep_time() -> None:
+            while not self._stopped.wait(every.total_seconds()) and all(query.isActive for query in self.queries):
+                try:
+                    action()
+                except Exception:
+                    logger.exception("a timed action failed and will be called again")
+
+        self._timers.append(Thread(target=keep_time, daemon=True))
+        self._timers[-1].start()
+        return self
+
     def drain(self) -> None:
         """Wait until all input that has arrived is processed."""
         # The first wait may be ended by a look at the input that began before the newest of it arrived.
@@ -85,6 +107,9 @@ class RunningJob:
             self.stop()
 
     def stop(self) -> None:
+        self._stopped.set()
+        for timer in self._timers:
+            timer.join()
         for query in self.queries:
             query.stop()
 
@@ -173,6 +198,22 @@ class MicroBatchJob(StreamJob):
             self.process(MicroBatch(batch_id, rows, scratch.keep))
 
 
+class MeteredJob(MicroBatchJob):
+    """A job that reports in `costs` how many rows of its keyed tables each batch has read and written."""
+
+    def __init__(self, spark: SparkSession, locations: Locations, *other_tables: str) -> None:
+        super().__init__(spark, locations)
+        self.costs = FolderTable(spark, self.path("costs"))
+        self._metered = (locations.output, *other_tables)
+
+    def deliver(self, rows: DataFrame, batch_id: int) -> None:
+        with Meter(*self._metered) as meter:
+            super().deliver(rows, batch_id)
+        figures = {"batch_id": batch_id, "rows_read": meter.rows_read, "rows_written": meter.rows_written}
+        columns = (F.lit(figure).cast("long").alias(name) for name, figure in figures.items())
+        self.costs.append(self.spark.range(1, numPartitions=1).select(*columns), batch_id)
+
+
 def side_by_side(open_stream: OpenStream, *names: str) -> DataFrame:
     """Several inputs as one stream with a struct column each, so that they share batch numbers."""
     streams = [open_stream(name).select(F.struct("*").alias(name)) for name in names]

@@ -3,8 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from millrace import storage
 from millrace.operators.ordering import MIN_SLICE_ROWS_SETTING
 from millrace.session import build_session
+from millrace.sinks import keyed_table
 from tests.support.awkward import write_awkward_copy
 from tests.support.tables import Inputs
 
@@ -46,3 +48,16 @@ def small_slices(spark):
     spark.conf.set(MIN_SLICE_ROWS_SETTING, "2")
     yield
     spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+
+
+@pytest.fixture
+def always_probe(monkeypatch):
+    """Make keyed tables use their indexes however small they are."""
+    monkeypatch.setattr(keyed_table, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(keyed_table, "BYTES_PER_PROBE", 1)
+
+
+@pytest.fixture
+def new_run(monkeypatch):
+    """Call it to forget which files this process has written, as a restart would."""
+    return lambda: monkeypatch.setattr(storage, "_published_in_this_run", set())

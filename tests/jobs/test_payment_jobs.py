@@ -1,11 +1,14 @@
 from functools import partial
+from pathlib import Path
 
 from millrace.operators.keyed import latest_by_key
 from millrace.plans.payments import jobs, queries, sql
-from millrace.sources.schemas import PAYMENTS, TOPIC_RECORDS
+from millrace.plans.payments.ledger import newest_windows, window_totals
+from millrace.sources.schemas import PAYMENTS, PROFILE_CHANGES, TOPIC_RECORDS
+from millrace.streaming.job import Locations
 from millrace.workspace import unique_name
 from tests.support.examples import MESSAGE_HEADER, payments
-from tests.support.feeds import mostly_in_order, shuffled
+from tests.support.feeds import consecutive, mostly_in_order, shuffled
 from tests.support.tables import arrow_table, assert_same_rows, at, tuples
 
 
@@ -38,13 +41,14 @@ def test_a_late_payment_withdraws_an_alert_and_an_older_one_becomes_the_latest(s
     assert job.result().isEmpty()
 
 
-def test_an_early_payment_that_comes_last_rewrites_no_other_user_s_rows(spark, feed):
+def test_an_early_payment_that_comes_last_rewrites_no_other_payment(spark, feed):
     rows = payments(*({"user_id": f"user {n % 3}", "rowtime": at(n + 1)} for n in range(30)), {"user_id": "user 0"})
     job = jobs.FraudAlertJob(spark, feed.locations)
     for arrivals in (rows[:30], rows[29:]):
         feed.deliver(payments=arrow_table(PAYMENTS, arrivals))
         job.catch_up()
-    assert tuples(job.history.rows.written_by(1), "user_id") == [("user 0",)] * 11
+    assert tuples(job.history.facts.written_by(1), "transaction_id") == [("t030",)]
+    assert tuples(job.history.snapshots.written_by(1), "user_id") == [("user 0",)]
 
 
 def test_every_message_of_the_topic_is_loaded_or_quarantined_once(spark, feed):
@@ -60,3 +64,37 @@ def test_every_message_of_the_topic_is_loaded_or_quarantined_once(spark, feed):
         *((*message, "quarantined", None, None) for message in [(1, 0), (1, 1), (2, 0)]),
     ]
     assert {payload for (payload,) in tuples(job.quarantine.read(), "payload")} == set(values[2:])
+
+
+def test_a_message_that_comes_again_is_dropped_without_opening_a_stored_payment(spark, feed):
+    messages = [(0, offset, b"user", MESSAGE_HEADER + b"{}", at(offset)) for offset in range(3)]
+    feed.deliver(payment_topic=arrow_table(TOPIC_RECORDS, messages[:2]))
+    job = jobs.PaymentTopicJob(spark, feed.locations).catch_up()
+    stored = {file: file.read_bytes() for file in Path(job.path("payments")).rglob("*.parquet")}
+    for file in stored:
+        file.write_bytes(b"unreadable for the test")
+    feed.deliver(payment_topic=arrow_table(TOPIC_RECORDS, messages))
+    job.catch_up()
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert tuples(job.result(), "msg_offset") == [(0,), (1,), (2,)]
+
+
+def test_every_request_is_answered_once_from_the_ledger_of_a_ledger_job(spark, awkward, feed):
+    ledger = jobs.UpsellLeadJob(spark, Locations.fresh(spark, awkward.path)).catch_up().ledger.path
+    make_job = partial(jobs.LedgerLookupJob, spark, ledger=ledger)
+    job = feed.replay(make_job, profile_changes=consecutive(awkward.table("profile_changes")))
+    assert_same_rows(job.result(), awkward.sql(sql.LEDGER_LOOKUPS))
+    assert tuples(job.costs.read(), "batch_id") == [(0,), (1,), (2,)]
+
+
+def test_a_few_accounts_read_a_small_part_of_a_large_ledger(spark, feed, tmp_path):
+    accounts = ("string(id) AS payer_account_no", "string(-id) AS payee_account_no")
+    large = spark.range(1, 150_001).selectExpr(*accounts, "2.5D AS amount", "now() AS rowtime")
+    jobs.ledger_table(spark, str(tmp_path / "ledger")).put(newest_windows(window_totals(large)))
+    request = {"msg_offset": 1, "after_row": {"associated_accounts": ["7", "-99999", "7", None, "7 "]}}
+    feed.deliver(profile_changes=arrow_table(PROFILE_CHANGES, [request, {"msg_offset": 2}]))
+    job = jobs.LedgerLookupJob(spark, feed.locations, str(tmp_path / "ledger")).catch_up()
+    answers = tuples(job.result(), "account_no", "found", "net_amount_change_5min")
+    assert answers == [("-99999", True, 2.5), ("7", True, -2.5), ("7 ", False, None)]
+    assert 2 <= job.costs.read().first()["rows_read"] < 3000

@@ -1,16 +1,31 @@
+import json
 from functools import partial
 
 from millrace.plans.inventory import jobs as inventory_jobs
 from millrace.plans.inventory import sql as inventory_sql
 from millrace.plans.retail import jobs as retail_jobs
 from millrace.plans.retail import sql as retail_sql
-from millrace.sources.schemas import SHOP_CHANGES
+from millrace.sinks.meter import Meter
+from millrace.sources.schemas import INTERACTION_DOCS, SHOP_CHANGES
 from millrace.workspace import unique_name
 from tests.support.examples import change
 from tests.support.feeds import mostly_in_order, shuffled
 from tests.support.tables import arrow_table, assert_same_rows, records, tuples
 
 
+def review_change(log_pos, review_id, item_id, score=5):
+    return change(log_pos, "reviews", review_id, {"review_id": review_id, "item_id": item_id, "rating_score": score})
+
+
+def item_change(log_pos, item_id, category_id, **fields):
+    listing = {"item_id": item_id, "category_id": category_id, "availability_status": "in_stock"}
+    return change(log_pos, "items", item_id, listing | fields)
+
+
+def category_change(log_pos, category_id, name):
+    return change(log_pos, "categories", category_id, {"category_id": category_id, "category_name": name})
+
+
 def test_all_six_reporting_tables_end_up_exact(spark, awkward, feed):
     deliveries = {name: mostly_in_order(awkward.table(name)) for name in ("interaction_docs", "shop_changes")}
     job = feed.replay(partial(retail_jobs.PersonalizationJob, spark), **deliveries)
@@ -39,6 +54,52 @@ def test_a_renamed_category_rewrites_a_detail_row_and_a_sell_out_withdraws_it(sp
         assert [name for (name,) in tuples(job.catch_up().result(), "category_name")] == names
 
 
+def test_the_feed_has_each_real_change_of_the_view_once(spark, feed):
+    shop = [category_change(1, 1, "a"), category_change(2, 2, "b"), item_change(3, 1, 1), item_change(4, 2, 2)]
+    first = [*shop, *(review_change(5 + number, number, 1) for number in range(3))]
+    undone = [review_change(11, 1, 1, score=1), review_change(12, 1, 1)]
+    second = [review_change(10, 0, 2), *undone, review_change(13, 2, 1, score=3), item_change(14, 1, 1, price=9)]
+    deliveries = [first, second, [change(20, "categories", 1, None), *first]]
+    make_job = partial(retail_jobs.ItemDetailsChangeFeedJob, spark)
+    job = feed.replay(make_job, shop_changes=[arrow_table(SHOP_CHANGES, changes) for changes in deliveries])
+    assert tuples(job.result(), "delivery_no", "review_id", "change_type", "rating_score", "category_name") == [
+        *((1, number, "insert", 5, "a") for number in range(3)),
+        (2, 0, "update", 5, "b"),
+        (2, 2, "delete", 5, "a"),
+        (3, 1, "delete", 5, "a"),
+    ]
+    assert tuples(job.view.read(), "review_id") == [(0,)]
+
+
+def test_a_changed_item_or_category_reads_only_its_own_part_of_a_large_shop(spark, feed, always_probe):
+    shop = [category_change(0, n, "old") for n in range(5000)] + [item_change(0, n, n % 5000) for n in range(10_000)]
+    shop += [review_change(0, number, number % 10_000) for number in range(50_000)]
+    job = retail_jobs.ItemDetailsChangeFeedJob(spark, feed.locations)
+    for changes in (shop, [item_change(1, 7, 7, image_url="new"), category_change(1, 8, "new")]):
+        feed.deliver(shop_changes=arrow_table(SHOP_CHANGES, changes))
+        job.catch_up()
+    assert tuples(job.result().where("delivery_no = 2"), "item_id") == [(7,)] * 5 + [(8,)] * 5 + [(5008,)] * 5
+    (_, _, stored), (_, read, written) = tuples(job.costs.read())
+    assert stored == 175_000 and read < stored / 10 and written == 1 + 2 + 15
+
+
+def test_a_new_event_reads_only_the_counts_of_its_own_buyer_and_item(spark, feed, always_probe):
+    def purchases(*pairs):
+        fields = ({"user_id": user, "item_id": item, "action_type": "purchase"} for user, item in pairs)
+        documents = (json.dumps({name: {"S": str(value)} for name, value in event.items()}) for event in fields)
+        return arrow_table(INTERACTION_DOCS, [{"document_json": document} for document in documents])
+
+    job = retail_jobs.PersonalizationJob(spark, feed.locations)
+    feed.deliver(interaction_docs=purchases(*zip(range(20_000), range(20_000))))
+    job.catch_up()
+    feed.deliver(interaction_docs=purchases((1, 2)))
+    with Meter(job.path("items_by_buyer"), job.path("users_by_item")) as meter:
+        job.catch_up()
+    assert 2 <= meter.rows_read < 4000 and meter.rows_written == 2
+    for name in retail_jobs.PAIR_REPORTS:
+        assert tuples(job.reports[name].read()) == [("1", "2", 1), ("2", "1", 1)]
+
+
 def test_low_stock_alerts_reach_both_tables_once(spark, awkward, feed):
     make_job = partial(inventory_jobs.LowStockLakeJob, spark, table_name=unique_name("alerts"))
     job = feed.replay(make_job, shop_changes=shuffled(awkward.table("shop_changes")))

@@ -1,13 +1,45 @@
+import time
+from datetime import timedelta
 from functools import partial
 
+import pytest
+from pyspark.sql import functions as F
+
 from millrace.plans.transit import jobs, queries, sql
 from millrace.sinks.messages import Topic
 from millrace.sources.schemas import CAMERA_MESSAGES
 from millrace.streaming.job import Locations
+from millrace.streaming.retries import Backoff, StillWaiting
 from tests.support.examples import camera_message
 from tests.support.feeds import crashing, mostly_in_order, shuffled
 from tests.support.tables import arrow_table, assert_same_rows, at, frame, records, tuples
 
+LONG_WAITS = Backoff(first=timedelta(minutes=10), longest=timedelta(hours=1))
+
+
+def surge_messages(spark, count):
+    layout = jobs.surge_format()
+    schema = ", ".join(f"{name} {kind}" for name, kind in layout.fields.items())
+    rows = [("Red", "UP", f"Stop {n}", at(0), 9, 1, 3.0, None) for n in range(count)]
+    return layout.encode(frame(spark, schema, rows))
+
+
+def model_that_is_down_until(mended):
+    def model(prompts, max_tokens):
+        # The outage and the answer are made up for the test.
+        if not mended.exists():
+            raise TimeoutError
+        return ["Wait."] * len(prompts)
+
+    return model
+
+
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.3)
+
 
 def test_streamed_surges_equal_those_of_the_whole_history(spark, awkward, feed):
     deliveries = mostly_in_order(awkward.table("camera_messages"))
@@ -17,7 +49,7 @@ def test_streamed_surges_equal_those_of_the_whole_history(spark, awkward, feed):
     assert_same_rows(job.headcounts.read(), awkward.sql(sql.STATION_HEADCOUNTS))
     assert_same_rows(job.quarantine.read(), awkward.sql(sql.REJECTS))
     scores = queries.station_anomaly_scores(spark, awkward.path)
-    assert_same_rows(job.scores.rows.read().select(*scores.columns), scores)
+    assert_same_rows(job.scores.read().select(*scores.columns), scores)
 
 
 def test_advice_is_asked_once_and_withdrawn_with_its_surge(spark, feed, tmp_path):
@@ -45,7 +77,7 @@ def test_advice_is_asked_once_and_withdrawn_with_its_surge(spark, feed, tmp_path
     assert calls.read_text() == "?"
 
 
-def test_a_failed_prompt_costs_no_other_answer_and_waits_for_the_next_batch(spark, feed, tmp_path):
+def test_a_failed_prompt_costs_no_other_answer_and_waits_for_the_next_start(spark, feed, tmp_path):
     calls, mended = tmp_path / "calls.txt", tmp_path / "mended"
 
     def model(prompts, max_tokens):
@@ -57,18 +89,61 @@ def test_a_failed_prompt_costs_no_other_answer_and_waits_for_the_next_batch(spar
             raise TimeoutError
         return answers
 
-    layout, topic = jobs.surge_format(), Topic(spark, f"{feed.locations.input}/surges")
-    schema = ", ".join(f"{name} {kind}" for name, kind in layout.fields.items())
-    rows = [("Red", "UP", f"Stop {n}", at(0), 9, 1, 3.0, None) for n in range(70)]
-    surges = layout.encode(frame(spark, schema, rows))
+    topic, surges = Topic(spark, f"{feed.locations.input}/surges"), surge_messages(spark, 70)
     topic.publish(surges, 0)
     job = jobs.SurgeAdviceJob(spark, feed.locations, model).catch_up()
     assert (job.result().count(), len(calls.read_text())) == (69, 71)
-    assert tuples(job.unanswered.read(), "current_station", "failure") == [("Stop 7", "TimeoutError()")]
+    assert tuples(job.unanswered(), "current_station", "failure") == [("Stop 7", "TimeoutError()")]
     mended.touch()
     topic.publish(surges.limit(1), 1)
     assert (job.catch_up().result().count(), len(calls.read_text())) == (70, 72)
-    assert job.unanswered.read().isEmpty()
+    assert job.unanswered().isEmpty()
+
+
+def test_finish_reports_waiting_surges_and_a_restart_answers_them_without_new_input(spark, feed, tmp_path):
+    topic, surges = Topic(spark, f"{feed.locations.input}/surges"), surge_messages(spark, 5)
+    make_job = partial(jobs.SurgeAdviceJob, spark, feed.locations, model_that_is_down_until(tmp_path / "mended"))
+    topic.publish(surges, 0)
+    make_job().catch_up()
+    withdrawn = surges.where(F.col("msg_key").contains("Stop 0"))
+    topic.publish(withdrawn.withColumn("payload", F.lit(None).cast("binary")), 1)
+    with pytest.raises(StillWaiting, match="4 rows.*TimeoutError"):
+        make_job().finish()
+    assert tuples(make_job().unanswered(), "attempts") == [(2,)] * 4
+
+    (tmp_path / "mended").touch()
+    with crashing(job := make_job(), after_commits=3):
+        job.catch_up()
+    job = make_job().finish()
+    assert tuples(job.result(), "current_station") == [(f"Stop {n}",) for n in range(1, 5)]
+    assert job.topic.log.read().where("payload IS NOT NULL").count() == 4
+
+
+def test_a_following_job_retries_by_its_timer_until_the_outage_ends(spark, feed, tmp_path):
+    Topic(spark, f"{feed.locations.input}/surges").publish(surge_messages(spark, 5), 0)
+    model, backoff = model_that_is_down_until(tmp_path / "mended"), Backoff(timedelta(milliseconds=200))
+    job = jobs.SurgeAdviceJob(spark, feed.locations, model, backoff=backoff)
+    with job.follow(timedelta(milliseconds=100)):
+        wait_until(lambda: job.topic.log.last_batch() >= 1)
+        assert job.result().isEmpty()
+        (tmp_path / "mended").touch()
+        wait_until(lambda: job.result().count() == 5)
+    assert job.unanswered().isEmpty()
+
+
+def test_a_new_surge_does_not_cut_the_wait_of_others_short(spark, feed, tmp_path):
+    topic, surges = Topic(spark, f"{feed.locations.input}/surges"), surge_messages(spark, 2)
+    job = jobs.SurgeAdviceJob(spark, feed.locations, model_that_is_down_until(tmp_path / "never"), backoff=LONG_WAITS)
+    with job.follow(timedelta(milliseconds=100)) as running:
+        for number in range(2):
+            topic.publish(surges.where(F.col("msg_key").contains(f"Stop {number}")), number)
+            running.drain()
+    assert tuples(job.unanswered(), "attempts") == [(1,), (1,)]
+
+
+def test_waits_double_up_to_the_longest(spark):
+    minutes = [LONG_WAITS.wait(F.lit(attempts)) / 60e6 for attempts in (1, 2, 3, 4, 5000)]
+    assert list(spark.range(1).select(*minutes).first()) == [10, 20, 40, 60, 60]
 
 
 def test_the_offline_advisor_answers_every_surge(spark, sample):

@@ -1,13 +1,13 @@
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from millrace.sinks import keyed_table
+from millrace.sinks import keyed_table, probes
 from millrace.sinks.keyed_table import KeyedTable
-from tests.support.tables import at, frame, tuples
+from millrace.sinks.meter import Meter
+from tests.support.tables import at, frame, stored_rows, tuples
 
 
 @pytest.fixture
@@ -19,10 +19,6 @@ def rows(table, *values):
     return frame(table.spark, "key string, value long", values)
 
 
-def stored_rows(folder):
-    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
-
-
 def test_upsert_keeps_the_greatest_row_of_each_key(table):
     table.upsert(rows(table, ("a", 1), ("b", 5), (None, 1), ("c", 1)), ["value"])
     table.upsert(rows(table, ("a", 2), ("b", 4), (None, 2), ("a ", 0)), ["value"])
@@ -74,15 +70,52 @@ def test_scattered_keys_write_only_their_own_rows_into_a_large_table(spark, tmp_
     assert tuples(table.read().groupBy("value").count()) == [(1, 1_000_000 - 99), (4, 99)]
 
 
-def test_a_lookup_by_the_first_key_pushes_its_buckets_and_time_to_the_scan(spark, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(keyed_table, "SMALL_TABLE_BYTES", 0)
+def test_a_hundred_scattered_keys_read_a_small_part_of_two_million_rows(spark, table):
+    table.put(spark.range(2_000_000).selectExpr("string(id) AS key", "1L AS value"))
+    scattered = spark.range(7, 2_000_000, 20_000).selectExpr("string(id) AS key", "2L AS value")
+    with Meter(table.path) as upsert:
+        table.upsert(scattered, ["value"])
+    assert 100 <= upsert.rows_read < 40_000 and upsert.rows_written == 100
+    assert tuples(table.lookup(scattered), "value") == [(2,)] * 100
+    with Meter(table.path) as absent:
+        assert tuples(table.lookup(rows(table, ("nobody", 0), ("-1", 0)))) == []
+    with Meter(table.path) as whole:
+        table.read().count()
+    assert (absent.rows_read, whole.rows_read) == (0, 2_000_100)
+
+
+@pytest.mark.parametrize("max_probes", [1000, 5])
+def test_a_lookup_is_exact_over_several_scans_and_with_too_many_keys(table, always_probe, monkeypatch, max_probes):
+    monkeypatch.setattr(probes, "COMPARISONS_PER_SCAN", 40)
+    monkeypatch.setattr(keyed_table, "MAX_PROBES", max_probes)
+    expected = {key: 0 for key in (None, *range(3000))}
+    table.put(frame(table.spark, "key long, value long", expected.items()))
+    changed = frame(table.spark, "key long, value long", [(key, 1) for key in range(0, 3000, 2)])
+    table.replace(changed, changed.where("key % 4 = 0"))
+    expected = {key: int(key is not None and key % 4 == 0) for key in expected if key is None or key % 4 != 2}
+    wanted = [None, *range(-50, 3100, 31)]
+    found = table.lookup(frame(table.spark, "key int", [(key,) for key in wanted * 2]))
+    assert tuples(found) == [(key, expected[key]) for key in wanted if key in expected]
+
+
+def test_a_lookup_by_the_first_key_pushes_its_hash_and_time_to_the_scan(spark, tmp_path, always_probe, capsys):
     table = KeyedTable(spark, str(tmp_path), ["key", "time"], time_column="time")
     table.put(frame(spark, "key string, time timestamp", [(key, at(n)) for key in (None, "a") for n in (0, 1000)]))
-    found = table.lookup(rows(table, (None, 0)), since=int(at(500).timestamp()) * 10**6)
+    found = table.lookup_between(rows(table, (None, 0)), F.lit(at(500)))
     assert tuples(found) == [(None, at(1000))]
     found.explain("formatted")
     pushed = capsys.readouterr().out.partition("PushedFilters")[2].splitlines()[0]
-    assert "GreaterThanOrEqual(time" in pushed and "EqualTo(_bucket" in pushed
+    assert "GreaterThanOrEqual(time" in pushed and "EqualTo(_hash" in pushed
+
+
+def test_each_key_has_its_own_period_and_a_hot_key_is_read_only_there(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key", "time"], time_column="time")
+    table.put(spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "timestamp_seconds(id) AS time"))
+    periods = frame(spark, "key long, low long, high long", [(-1, 300, 306), (1, 500_000, 503_001), (2, 0, 1)])
+    with Meter(table.path) as meter:
+        found = table.lookup_between(periods, F.timestamp_seconds("low"), F.timestamp_seconds("high"))
+        assert tuples(found.select(F.unix_seconds("time"))) == [(300,), (303,), (306,), (501_001,), (502_001,)]
+    assert meter.rows_read < 6000
 
 
 def test_replace_does_not_write_equal_rows_again(table, tmp_path):
@@ -102,10 +135,11 @@ def test_small_folders_are_merged_without_the_large_one_and_deletions_last(spark
     assert (table.read().count(), table.read(before=5).count()) == (20_003, 20_002)
 
 
-def test_a_run_deletes_only_superseded_files_of_its_own(spark, table, tmp_path, monkeypatch):
+def test_a_run_deletes_only_superseded_files_of_its_own(spark, table, tmp_path, monkeypatch, new_run):
     monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 2)
     table.add(rows(table, ("a", 1)))
     of_first_run = set(Path(tmp_path).rglob("*.parquet"))
+    new_run()
     second_run = KeyedTable(spark, str(tmp_path), ["key"])
     for _ in range(6):
         second_run.add(rows(table, ("a", 1)))

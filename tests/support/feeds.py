@@ -13,7 +13,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.storage import StoragePath
-from millrace.streaming.job import Locations, MicroBatchJob, StreamJob
+from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, StreamJob
+from millrace.workspace import materialize
 
 CRASH = "simulated crash"
 
@@ -71,6 +72,11 @@ def crashing(job: MicroBatchJob, after_commits: int | None):
         yield
 
 
+def batch_of(rows, batch_id: int) -> MicroBatch:
+    """A batch without a stream, for the parts that jobs are made of."""
+    return MicroBatch(batch_id, rows, materialize)
+
+
 def consecutive(rows: pa.Table, parts: int = 3) -> list[pa.Table]:
     size = -(-rows.num_rows // parts)
     return [rows.slice(part * size, size) for part in range(parts)]

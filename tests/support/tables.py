@@ -48,6 +48,11 @@ def frame(spark, schema: StructType | str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def stored_rows(folder) -> int:
+    """The rows of all Parquet files below a folder, whether or not a table still reads them."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
 
