@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sinks.lake import TARGET_FILE_BYTES, CompactedLakeView, LakeTable, compact_partitions
+from millrace.sinks.lake import TARGET_FILE_BYTES, LakeTable, compact_partitions
+from millrace.sinks.maintained_table import MaintainedTable
+from millrace.sinks.upkeep import Upkeep
 from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream
 from millrace.workspace import materialize
 
@@ -26,7 +28,12 @@ class TradeLakeJob(MicroBatchJob):
 
 
 class MaintainedTradeLakeJob(TradeLakeJob):
-    """Mirror the raw trade feed into a lake table, and merge its small files while the job runs."""
+    """Mirror the raw trade feed into a lake table, and merge its small files while the job runs.
+
+    Upkeep follows every few batches, once they are committed. If it fails, that goes into the output
+    `upkeep`, the load carries on, and it is tried again after the next batch. With `compact_every` 0
+    the job only loads, and upkeep is left to a schedule of its own.
+    """
 
     def __init__(
         self,
@@ -37,7 +44,16 @@ class MaintainedTradeLakeJob(TradeLakeJob):
         compact_every: int = 4,
     ) -> None:
         super().__init__(spark, locations, table_name)
-        self.lake = CompactedLakeView(spark, self.path("lake"), table_name, target_bytes, compact_every)
+        self.lake = MaintainedTable(spark, self.path("lake"), table_name)
+        self.upkeep = Upkeep(spark, self.path("upkeep"), target_bytes)
+        self.compact_every = compact_every
+        self._upkeep_failed = False
+
+    def process(self, batch: MicroBatch) -> None:
+        super().process(batch)
+        if self._upkeep_failed or (self.compact_every and (batch.id + 1) % self.compact_every == 0):
+            (outcome,) = self.upkeep.run([self.lake])
+            self._upkeep_failed = outcome.failure is not None
 
 
 def control_totals(trades: DataFrame, *keys: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Parquet tables that analysts query by name through the session's catalog."""
 
 from collections.abc import Sequence
-from hashlib import sha256
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -10,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.operators.keyed import join_by_key, latest_by_key
+from millrace.sinks.catalog import is_registered, owned_by, quoted
 from millrace.sinks.folder_table import FolderTable, with_bucket
-from millrace.storage import RETAINED_COMMITS, StoragePath
+from millrace.storage import StoragePath
 from millrace.workspace import Scratch
 
 TARGET_FILE_BYTES = 512 * 2**20
-ROOT_PROPERTY = "millrace.root"
 
 
 class LakeTable(FolderTable):
@@ -24,8 +23,8 @@ class LakeTable(FolderTable):
     Appending works from the catalog's metadata alone, so it does not slow down as files pile up.
     """
 
-    def __init__(self, spark: SparkSession, path: str, name: str, old_versions: int = RETAINED_COMMITS) -> None:
-        super().__init__(spark, path, old_versions=old_versions)
+    def __init__(self, spark: SparkSession, path: str, name: str) -> None:
+        super().__init__(spark, path)
         self.name = name
         self._registered_location: str | None = None
 
@@ -51,8 +50,7 @@ class LakeTable(FolderTable):
             self.rewrite(rows.repartition(plan["_files"]))
 
     def rewrite(self, rows: DataFrame) -> None:
-        """Let `rows` stand for all batches so far, without using up a batch id."""
-        self._begin_version(rows, self.last_batch())
+        super().rewrite(rows)
         self._update_catalog(rows.schema)
 
     def _check_types(self, schema: StructType) -> None:
@@ -69,14 +67,14 @@ class LakeTable(FolderTable):
     def _register(self) -> None:
         """Make sure that the catalog has the table, and has it at its newest version."""
         location = self.location()
-        if not _is_registered(self.spark, self.name, str(self._root)):
+        if not is_registered(self.spark, self.name, str(self._root)):
             stored = self.spark.read.parquet(location, recursiveFileLookup=True, mergeSchema=True)
             self.spark.sql(
                 f"CREATE TABLE {self.name} ({stored.schema.toDDL()}) USING parquet "
-                f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(location)} {_owned_by(str(self._root))}"
+                f"OPTIONS (recursiveFileLookup true) LOCATION {quoted(location)} {owned_by(str(self._root))}"
             )
         elif location != self._registered_location:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(location)}")
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quoted(location)}")
         self._registered_location = location
 
     def _update_catalog(self, schema: StructType) -> None:
@@ -113,70 +111,15 @@ class KeyedLakeView:
         return self.spark.table(self.name)
 
     def _create_view(self) -> None:
-        if not _is_registered(self.spark, self.name, self._path):
+        if not is_registered(self.spark, self.name, self._path):
             columns = ", ".join(name for name in self.changes.by_name().columns if name != "batch_id")
             self.spark.sql(
-                f"CREATE VIEW {self.name} {_owned_by(self._path)} AS SELECT newest.* FROM ("
+                f"CREATE VIEW {self.name} {owned_by(self._path)} AS SELECT newest.* FROM ("
                 f"SELECT max_by(struct({columns}), batch_id) AS newest "
                 f"FROM {self.changes.name} GROUP BY {', '.join(self.keys)})"
             )
 
 
-class CompactedLakeView:
-    """A lake table that is compacted between its batches, at a cost that does not grow with it.
-
-    Batches are appended to the table `<name>_recent`, whose files are merged after every few. Once it
-    holds a target size, its rows move to `<name>_settled`, which is never rewritten. The view `name`
-    shows the settled rows up to a batch and the recent ones after it. That batch changes in one catalog
-    call, so readers see every row once at any moment, also after a compaction has failed.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, name: str, target_bytes: int = TARGET_FILE_BYTES, every: int = 4
-    ) -> None:
-        self.spark, self.name, self.target_bytes, self.every = spark, name, target_bytes, every
-        self._path = path.rstrip("/")
-        self._recent = LakeTable(spark, f"{self._path}/recent", f"{name}_recent", old_versions=1)
-        self._settled = LakeTable(spark, f"{self._path}/settled", f"{name}_settled")
-        self.files_appended = 0
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch, counting its files in `files_appended`, and compact if that is due."""
-        if not self._recent.holds(batch_id):
-            self._recent.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-            self.files_appended += self._recent.files_of(batch_id)
-        self._point_view()
-        if (batch_id + 1) % self.every == 0:
-            self.compact()
-
-    def compact(self) -> None:
-        """Merge the recent files, and settle them if they are large enough."""
-        full_files = StoragePath(self.spark, self._recent.location()).size() // self.target_bytes
-        if not full_files:
-            self._recent.compact(self.target_bytes)
-            return
-        unsettled = self._recent.by_name().where(F.col("batch_id") > self._settled.last_batch())
-        self._settled.append(unsettled.repartition(full_files), self._recent.last_batch())
-        self._point_view()
-        self._recent.rewrite(unsettled.limit(0))
-
-    def by_name(self) -> DataFrame:
-        self._point_view()
-        return self.spark.table(self.name)
-
-    def _point_view(self) -> None:
-        columns = ", ".join(f"`{name}`" for name in self._recent.by_name().columns if name != "batch_id")
-        cut = self._settled.last_batch()
-        rows = f"SELECT {columns} FROM {self._recent.name} WHERE batch_id > {cut}"
-        if cut >= 0:
-            self._settled.by_name()
-            rows += f" UNION ALL SELECT {columns} FROM {self._settled.name} WHERE batch_id <= {cut}"
-        if _is_registered(self.spark, self.name, self._path):
-            self.spark.sql(f"ALTER VIEW {self.name} AS {rows}")
-        else:
-            self.spark.sql(f"CREATE VIEW {self.name} {_owned_by(self._path)} AS {rows}")
-
-
 def create_table(
     rows: DataFrame,
     name: str,
@@ -229,28 +172,10 @@ def compact_partitions(
     for (partition,) in spark.sql(f"SHOW PARTITIONS {name}").collect():
         if (folder / partition).exists():
             spec = ", ".join(f"`{key}` = {_partition_value(part)}" for key, part in zip(keys, partition.split("/")))
-            spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION {_quoted(str(folder / partition))}")
+            spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION {quoted(str(folder / partition))}")
     spark.catalog.refreshTable(name)
 
 
-def _owned_by(root: str) -> str:
-    return f"TBLPROPERTIES ({_quoted(ROOT_PROPERTY)} = {_quoted(_fingerprint(root))})"
-
-
-def _fingerprint(root: str) -> str:
-    """Stands for a path in a table property, where Spark might redact the path itself."""
-    return sha256(root.encode()).hexdigest()
-
-
-def _is_registered(spark: SparkSession, name: str, root: str) -> bool:
-    """Whether the catalog has an entry for the files at `root`. Somebody else's entry is never taken over."""
-    if not spark.catalog.tableExists(name):
-        return False
-    if spark.sql(f"SHOW TBLPROPERTIES {name} ({_quoted(ROOT_PROPERTY)})").first()["value"] != _fingerprint(root):
-        raise ValueError(f"the catalog name {name} belongs to another table")
-    return True
-
-
 def _fewer_files(scan: DataFrame, keys: Sequence[str], target_bytes: int) -> DataFrame:
     """The partitions of a scan that fit fewer `_files` of the target size than they lie in."""
     files = scan.where(F.col("_metadata.row_index") == 0).select(*keys, F.col("_metadata.file_size").alias("_size"))
@@ -264,8 +189,4 @@ def _fewer_files(scan: DataFrame, keys: Sequence[str], target_bytes: int) -> Dat
 def _partition_value(part: str) -> str:
     """The SQL literal for one `key=value` element of a partition's name."""
     value = unquote(part.partition("=")[2])
-    return "null" if value == "__HIVE_DEFAULT_PARTITION__" else _quoted(value)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "null" if value == "__HIVE_DEFAULT_PARTITION__" else quoted(value)

@@ -3,14 +3,18 @@ import time
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
+from itertools import count
+from unittest.mock import patch
 
 import pytest
 
 from millrace.plans.trading import join_jobs, lake_jobs, pattern_jobs, sql, volume_jobs
 from millrace.plans.trading.joins import JoinMemory
 from millrace.sinks.connectors import Connector
+from millrace.sinks.maintained_table import MaintainedTable
+from millrace.sinks.meter import Meter
 from millrace.sources.feeds import ArchivedTopics
-from millrace.sources.schemas import TOPIC_RECORDS, TRADER_VERSIONS, TRADES
+from millrace.sources.schemas import CARD_TRANSACTIONS, TOPIC_RECORDS, TRADER_VERSIONS, TRADES
 from millrace.workspace import unique_name
 from tests.support.examples import MESSAGE_HEADER, trades
 from tests.support.feeds import consecutive, mostly_in_order, shuffled
@@ -33,6 +37,18 @@ def test_lake_holds_every_trade_once(spark, awkward, feed):
     assert_same_rows(spark.table(name), awkward.table("trades"))
 
 
+def test_the_load_goes_on_while_compaction_fails_and_the_next_batch_tries_again(spark, awkward, feed):
+    *deliveries, last = consecutive(awkward.table("trades"), 5)
+    make_job = partial(lake_jobs.MaintainedTradeLakeJob, spark, table_name=unique_name("trades"), compact_every=2)
+    with patch.object(MaintainedTable, "compact", side_effect=OSError):
+        job = feed.replay(make_job, trades=deliveries)
+    assert spark.table(job.lake.name).count() == sum(map(len, deliveries))
+    feed.deliver(trades=last)
+    assert_same_rows(job.catch_up().result(), awkward.table("trades"))
+    *failed, done = (status for _, status in tuples(job.upkeep.report.read(), "run_no", "status"))
+    assert (set(failed), done, len(job.result().inputFiles())) == ({"failed"}, "done", 1)
+
+
 def test_volume_documents_survive_disorder_and_crashes(spark, awkward, feed, tmp_path):
     forwarded = str(tmp_path / "forwarded")
     make_job = partial(volume_jobs.TradeVolumeJob, spark, forward_to=Connector("parquet", {"path": forwarded}))
@@ -107,6 +123,41 @@ def test_a_partition_that_runs_ahead_makes_no_trade_of_another_late(spark, feed,
     assert tuples(job.finish().result(), "window_start", "on_time_count") == [(at(0), 2), (at(600), 1), (at(1200), 1)]
 
 
+@pytest.mark.parametrize("has_sent", [True, False])
+def test_windows_close_without_a_silent_partition_whose_later_trades_are_late(spark, feed, has_sent):
+    def deliver(seconds, partitions):
+        value = MESSAGE_HEADER + json.dumps({"quantity": 1}).encode()
+        records = [(partition, next(offsets), None, value, at(seconds)) for partition in partitions]
+        feed.deliver(trades=arrow_table(TOPIC_RECORDS, records))
+        locations = replace(feed.locations, input=ArchivedTopics(feed.locations.feeds()))
+        job = volume_jobs.WatermarkedWindowJob(spark, locations, partitions=6, idle_after=timedelta(minutes=20))
+        return tuples(job.catch_up().result(), "window_start", "on_time_count", "late_count")
+
+    offsets = count()
+    deliver(0, range(5 + has_sent))
+    assert deliver(1200, range(5)) == []
+    assert deliver(1201, range(5)) == [(at(0), 5 + has_sent, 0)]
+    assert deliver(30, [5]) == [(at(0), 5 + has_sent, 1)]
+
+
+def test_a_late_trader_record_revisits_only_its_trader_up_to_the_next_record(spark, feed, always_probe):
+    def versions(*rows):
+        fields = ("msg_offset", "userid", "rowtime", "regionid")
+        return arrow_table(TRADER_VERSIONS, [dict(zip(fields, row)) for row in rows])
+
+    users = ["hot", "second", "third"]
+    purchases = [dict(msg_offset=n, transaction_id=n, user_id=users[n % 3], rowtime=at(n)) for n in range(90_000)]
+    known = versions(*((0, user, at(0), "old") for user in users), (1, "hot", at(1010), "next"))
+    feed.deliver(card_transactions=arrow_table(CARD_TRANSACTIONS, purchases), trader_versions=known)
+    job = join_jobs.TransactionEnrichmentJob(spark, feed.locations).catch_up()
+    feed.deliver(trader_versions=versions((2, "hot", at(1000), "late")))
+    with Meter(feed.locations.output) as meter:
+        job.catch_up()
+    revised = job.result().where("user_region_at_transaction_time = 'late'")
+    assert tuples(revised, "transaction_id") == [(1002,), (1005,), (1008,)]
+    assert meter.rows_read < 5000 and meter.rows_written == 2 + 3
+
+
 def test_enrichment_follows_corrections_and_late_trader_records(spark, awkward, feed):
     deliveries = {name: shuffled(awkward.table(name)) for name in ("card_transactions", "trader_versions")}
     job = feed.replay(partial(join_jobs.TransactionEnrichmentJob, spark), **deliveries)
@@ -168,6 +219,21 @@ def test_bounded_join_forgets_what_can_no_longer_match(spark, feed):
     assert tuples(state.select("value.trade_offset")) == [(1,)]
 
 
+def test_only_a_heavy_trader_is_split_and_a_restart_keeps_the_split(spark, feed):
+    def trades_of(first_offset, users):
+        return arrow_table(TRADES, trades(*({"msg_offset": n, "userid": u} for n, u in enumerate(users, first_offset))))
+
+    records = [{"msg_offset": n, "userid": user, "rowtime": at(0)} for n, user in enumerate(["heavy", "ordinary"])]
+    make_job = partial(join_jobs.BoundedTradeJoinJob, spark, feed.locations)
+    feed.deliver(trades=trades_of(0, ["heavy"] * 400 + ["ordinary"]))
+    feed.deliver(trader_versions=arrow_table(TRADER_VERSIONS, records))
+    make_job().catch_up()
+    feed.deliver(trades=trades_of(1000, ["heavy", "ordinary"] * 300))
+    assert tuples(make_job().catch_up().result().groupBy("userid").count()) == [("heavy", 700), ("ordinary", 301)]
+    state = spark.read.load(f"{feed.locations.progress}/stream", "statestore", joinSide="right")
+    assert tuples(state.groupBy("value.trader").count()) == [("heavy", 4), ("ordinary", 1)]
+
+
 def test_clock_join_forgets_each_side_after_its_own_time(spark, feed):
     memory = JoinMemory(trades=timedelta(hours=1), traders=timedelta(milliseconds=100))
     for offset in range(2):

@@ -1,14 +1,12 @@
-from unittest.mock import patch
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from millrace.sinks import lake
-from millrace.sinks.folder_table import FolderTable
+from millrace.sinks.folder_table import FolderTable, publish
 from millrace.workspace import unique_name
-from tests.support.tables import frame, tuples
+from tests.support.tables import frame, stored_rows, tuples
 
 
 @pytest.fixture
@@ -113,27 +111,12 @@ def test_the_jobs_of_a_compaction_do_not_grow_with_the_partitions(spark, tmp_pat
     assert jobs_for(20) <= jobs_for(2) + 1
 
 
-def test_a_compacted_view_shows_every_batch_once_and_never_rewrites_settled_files(spark, tmp_path):
-    def make_view():
-        return lake.CompactedLakeView(spark, str(tmp_path), name, target_bytes=30_000, every=2)
-
-    def batch(number):
-        return spark.range(1000 * number, 1000 * number + 1000, numPartitions=2).withColumn("noise", F.xxhash64("id"))
-
-    name = unique_name("compacted")
-    view = make_view()
-    for number in range(3):
-        view.append(batch(number), number)
-    assert (view.files_appended, len(spark.table(name).inputFiles())) == (6, 3)
-    with patch.object(lake.LakeTable, "rewrite", side_effect=OSError), pytest.raises(OSError):
-        view.append(batch(3), 3)
-    assert tuples(spark.table(name), "id") == [(row,) for row in range(4000)]
-
-    settled, view = {file for file in spark.table(name).inputFiles() if "/settled/" in file}, make_view()
-    for number in range(3, 8):
-        view.append(batch(number), number)
-    assert settled and settled < set(spark.table(name).inputFiles())
-    assert tuples(spark.table(name), "id") == [(row,) for row in range(8000)]
+def test_publishing_again_and_again_keeps_few_versions_and_those_of_other_runs(spark, tmp_path, new_run):
+    publish(spark.range(100), str(tmp_path))
+    new_run()
+    for number in range(30):
+        newest = publish(spark.range(number, number + 1, numPartitions=1), str(tmp_path))
+    assert tuples(newest) == [(29,)] and stored_rows(tmp_path) == 100 + 3
 
 
 def test_a_bucketed_table_is_grouped_without_a_shuffle(spark, tmp_path, capsys):
