@@ -4,7 +4,7 @@ import json
 from argparse import SUPPRESS, ArgumentParser, Namespace
 from base64 import b64decode
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import wraps
 from itertools import islice
 from pathlib import Path
@@ -16,11 +16,14 @@ from pyspark.sql import SparkSession
 from millrace.plans.inventory.audit import audit_mirror
 from millrace.plans.inventory.jobs import LowStockLakeJob, ProductImageLakeJob, ProductMirrorJob
 from millrace.plans.manufacturing import jobs as production_jobs
-from millrace.plans.manufacturing.dashboard import REFRESH_EVERY, Dashboard, Filters, refreshes
-from millrace.plans.payments.jobs import FraudAlertJob, PaymentLedgerJob, PaymentTopicJob, UpsellLeadJob
+from millrace.plans.manufacturing.dashboard import REFRESH_EVERY, Dashboard, Filters, recompute
+from millrace.plans.manufacturing.live_dashboard import LiveDashboard
+from millrace.plans.payments import jobs as payment_jobs
 from millrace.plans.profiles.jobs import ProfileDecryptionJob, ProfileProtectionJob
+from millrace.plans.profiles.rotation import KeyRotation
+from millrace.plans.retail.expiry import Expiry, InteractionLakeJob
 from millrace.plans.retail.funnel import publish_funnel
-from millrace.plans.retail.jobs import ItemDetailsViewJob, PersonalizationJob
+from millrace.plans.retail.jobs import ItemDetailsChangeFeedJob, ItemDetailsViewJob, PersonalizationJob
 from millrace.plans.trading import join_jobs, lake_jobs, pattern_jobs, volume_jobs
 from millrace.plans.trading.joins import JoinMemory
 from millrace.plans.transit.jobs import LiveFleetJob, SurgeAdviceJob, SurgeDetectionJob
@@ -30,15 +33,33 @@ from millrace.sinks.connectors import Connector
 from millrace.sinks.database import LOGIN_VARIABLES, Database, DatabaseTable
 from millrace.sinks.folder_table import publish
 from millrace.sinks.lake import TARGET_FILE_BYTES, LakeTable
+from millrace.sinks.maintained_table import MaintainedTable
+from millrace.sinks.upkeep import Upkeep
 from millrace.sources.feeds import ArchivedTopics, Feeds, FileFeeds, KafkaFeeds
+from millrace.sources.registry import RegisteredSchemas
 from millrace.sources.tables import read_table
+from millrace.storage import StoragePath
 from millrace.streaming.job import Locations, StreamJob
+from millrace.streaming.retries import Backoff
+from millrace.streaming.schedule import repeatedly
+from millrace.streaming.topic_load import RegisteredTopicJob
 
 KAFKA_SCHEME = "kafka://"
 
+Run = Callable[[SparkSession, Namespace], None]
+
+
+def _duration(seconds: str) -> timedelta:
+    return timedelta(seconds=float(seconds))
+
 
 def _disorder(seconds: str) -> timedelta | None:
-    return None if seconds == "unlimited" else timedelta(seconds=float(seconds))
+    return None if seconds == "unlimited" else _duration(seconds)
+
+
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
 def _join_job(job: type[join_jobs.BoundedTradeJoinJob]) -> Callable[..., StreamJob]:
@@ -68,11 +89,15 @@ DISORDER_HELP = "seconds that a row may lag behind the newest, or 'unlimited'"
 OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "table_name": ("--table", str, "name of the catalog or database table"),
     "tolerated_disorder": ("--disorder", _disorder, DISORDER_HELP),
-    "shards": ("--shards", int, "keys over which each trader's state is spread; fixed once the job has started"),
+    "shards": ("--shards", int, "split traders with more than one in this many trades; fixed at the first start"),
     "target_bytes": ("--target-bytes", int, "size of the compacted files"),
-    "compact_every": ("--compact-every", int, "number of batches between compactions"),
-    "delay": ("--delay", lambda seconds: timedelta(seconds=float(seconds)), "the watermark's lag in seconds"),
+    "compact_every": ("--compact-every", int, "number of batches between compactions; 0 leaves them to lake-upkeep"),
+    "delay": ("--delay", _duration, "the watermark's lag in seconds"),
     "partitions": ("--partitions", int, "topic partitions that must have been seen before any window closes"),
+    "idle_after": ("--idle-after", _duration, "seconds that a silent partition may lag before it is not waited for"),
+    "ledger": ("--ledger", str, "the folder named ledger among the outputs of payment-ledger"),
+    "topic": ("--topic", str, "name of the topic, and of its folder below --schemas"),
+    "backoff": ("--retry-after", lambda seconds: Backoff(_duration(seconds)), "seconds before the first retry"),
     "secrets": ("--keys", _secrets, "JSON file with a base-64 AES key for each region"),
     "forward_to": ("--forward", _connector, "JSON file with the format and options of a Spark connector"),
     "schema_id": ("--schema-id", int, "registered schema id for the message header"),
@@ -80,11 +105,14 @@ OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "max_tokens": ("--max-tokens", int, "token limit of an answer"),
     "concurrency": ("--concurrency", int, "number of tasks that call the model at once"),
 }
+REQUIRED_OPTIONS = ("secrets", "ledger", "topic")
 STREAM_JOBS: dict[str, tuple[Callable[..., StreamJob], Sequence[str]]] = {
-    "payment-ledger": (PaymentLedgerJob, ["table_name"]),
-    "payment-topic": (PaymentTopicJob, []),
-    "upsell-leads": (UpsellLeadJob, []),
-    "fraud-alerts": (FraudAlertJob, []),
+    "payment-ledger": (payment_jobs.PaymentLedgerJob, ["table_name"]),
+    "payment-topic": (payment_jobs.PaymentTopicJob, []),
+    "ledger-lookup": (payment_jobs.LedgerLookupJob, ["ledger"]),
+    "registered-topic": (RegisteredTopicJob, ["topic"]),
+    "upsell-leads": (payment_jobs.UpsellLeadJob, []),
+    "fraud-alerts": (payment_jobs.FraudAlertJob, []),
     "profile-protection": (ProfileProtectionJob, ["secrets"]),
     "profile-decryption": (ProfileDecryptionJob, ["secrets"]),
     "trade-lake": (lake_jobs.TradeLakeJob, ["table_name"]),
@@ -92,13 +120,15 @@ STREAM_JOBS: dict[str, tuple[Callable[..., StreamJob], Sequence[str]]] = {
     "trade-volume": (volume_jobs.TradeVolumeJob, ["forward_to"]),
     "minute-revenue": (volume_jobs.MinuteRevenueJob, ["tolerated_disorder"]),
     "symbol-totals": (volume_jobs.SymbolTotalsJob, []),
-    "trade-windows": (volume_jobs.WatermarkedWindowJob, ["delay", "partitions"]),
+    "trade-windows": (volume_jobs.WatermarkedWindowJob, ["delay", "partitions", "idle_after"]),
     "trade-join": (_join_job(join_jobs.BoundedTradeJoinJob), ["tolerated_disorder", "shards"]),
     "trade-join-by-clock": (_join_job(join_jobs.ClockTradeJoinJob), ["shards"]),
     "transaction-enrichment": (join_jobs.TransactionEnrichmentJob, []),
     "price-increases": (pattern_jobs.PriceIncreaseJob, []),
     "personalization": (PersonalizationJob, []),
     "item-details": (ItemDetailsViewJob, []),
+    "item-details-feed": (ItemDetailsChangeFeedJob, []),
+    "interaction-lake": (InteractionLakeJob, ["table_name"]),
     "low-stock-lake": (LowStockLakeJob, ["table_name"]),
     "product-mirror": (ProductMirrorJob, []),
     "product-image-lake": (ProductImageLakeJob, ["table_name"]),
@@ -107,7 +137,7 @@ STREAM_JOBS: dict[str, tuple[Callable[..., StreamJob], Sequence[str]]] = {
     "work-order-feed": (production_jobs.WorkOrderFeedJob, []),
     "late-sensor-events": (production_jobs.LateEventsJob, ["delay"]),
     "surge-detection": (SurgeDetectionJob, ["schema_id", "forward_to"]),
-    "surge-advice": (SurgeAdviceJob, ["model", "max_tokens", "concurrency", "schema_id", "forward_to"]),
+    "surge-advice": (SurgeAdviceJob, ["model", "max_tokens", "concurrency", "schema_id", "forward_to", "backoff"]),
     "live-fleet": (LiveFleetJob, []),
 }
 
@@ -122,11 +152,15 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="millrace", description="Run one of the library's jobs.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
 
-    def add_command(name: str, description: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+    def add_bare_command(name: str, description: str, run: Run) -> ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(run=run)
+        return command
+
+    def add_command(name: str, description: str, run: Run) -> ArgumentParser:
+        command = add_bare_command(name, description, run)
         command.add_argument("--input", required=True, help="folder of inputs, or kafka://host:port for streams")
         command.add_argument("--output", required=True, help="folder for the job's tables")
-        command.set_defaults(run=run)
         return command
 
     for name, (job, parameters) in STREAM_JOBS.items():
@@ -146,19 +180,40 @@ def _parser() -> ArgumentParser:
     audit.add_argument("--repair", action="store_true", help="also make the mirror agree with the log")
     dashboard.add_argument("--newest", type=int, help="show only this many of the latest events")
     add_command("query", _run_query.__doc__, _run_query).add_argument("name", help="such as payments.account_ledger")
-    compaction = commands.add_parser("compact-lake", help=_compact_lake.__doc__, description=_compact_lake.__doc__)
+    _add_upkeep_commands(add_bare_command)
+    return parser
+
+
+def _add_upkeep_commands(add_command: Callable[[str, str, Run], ArgumentParser]) -> None:
+    compaction = add_command("compact-lake", _compact_lake.__doc__, _compact_lake)
     compaction.add_argument("folder", help="the folder named lake among the job's outputs")
     compaction.add_argument("table", help="the table's name in the catalog")
-    compaction.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="size of the new files")
-    compaction.set_defaults(run=_compact_lake)
-    return parser
+    upkeep = add_command("lake-upkeep", _look_after_lake.__doc__, _look_after_lake)
+    upkeep.add_argument("tables", nargs="+", metavar="NAME=FOLDER", help="a table's name in the catalog and its folder")
+    upkeep.add_argument("--report", required=True, help="folder for the outcome of every pass")
+    upkeep.add_argument("--every", type=_duration, metavar="SECONDS", help="keep running, with a pass this often")
+    for command in (compaction, upkeep):
+        command.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="size of the new files")
+    purge = add_command("purge-expired", _purge_expired.__doc__, _purge_expired)
+    purge.add_argument("folder", help="the folder named lake among the outputs of interaction-lake")
+    purge.add_argument("table", help="the table's name in the catalog")
+    purge.add_argument("--log", required=True, help="folder for the list of deleted rows")
+    purge.add_argument("--clock", type=_instant, help="ISO 8601 time, in UTC unless it says otherwise; now if left out")
+    rotation = add_command("rotate-keys", _rotate_keys.__doc__, _rotate_keys)
+    rotation.add_argument("--input", required=True, help="folder of inputs, from which dead letters are retried")
+    rotation.add_argument("--feed", required=True, help="the output profile_changes of profile-protection")
+    rotation.add_argument("--dead-letters", required=True, help="its output dead_letters")
+    for flag in ("--old-keys", "--new-keys"):
+        rotation.add_argument(flag, type=_secrets, required=True, help=OPTIONS["secrets"][2])
 
 
 def _add_stream_options(command: ArgumentParser, parameters: Sequence[str]) -> None:
     command.add_argument("--progress", required=True, help="folder from which the job resumes")
     command.add_argument("--start", choices=("earliest", "latest"), default="earliest", help="first start only")
     command.add_argument("--max-files", type=int, help="most input files in one batch")
-    command.add_argument("--kafka", type=_json_file, default={}, help="JSON file with 'options' and 'avro_schemas'")
+    command.add_argument("--kafka", type=_json_file, default={}, help="JSON file with options for the Kafka source")
+    command.add_argument("--schemas", help="folder with <topic>/reader.avsc and <topic>/<id>.avsc for some topics")
+    command.add_argument("--encoding", choices=("json", "avro"), default="json", help="of those topics' messages")
     command.add_argument("--archived", action="store_true", help="the input files hold raw topic records")
     command.add_argument("--database", help=f"JDBC URL; the login comes from {' and '.join(LOGIN_VARIABLES.values())}")
     command.add_argument("--connections", type=int, default=Database.connections, help="for each database table")
@@ -168,28 +223,38 @@ def _add_stream_options(command: ArgumentParser, parameters: Sequence[str]) -> N
     for parameter in parameters:
         flag, read, meaning = OPTIONS[parameter]
         command.add_argument(
-            flag, dest=parameter, type=read, help=meaning, default=SUPPRESS, required=parameter == "secrets"
+            flag, dest=parameter, type=read, help=meaning, default=SUPPRESS, required=parameter in REQUIRED_OPTIONS
         )
 
 
 def _run_stream_job(spark: SparkSession, options: Namespace) -> None:
     job_class, parameters = STREAM_JOBS[options.command]
     database = Database.at(options.database, options.connections) if options.database else None
-    locations = Locations(_feeds(options), options.output, options.progress, database)
-    job = job_class(spark, locations, **{name: getattr(options, name) for name in parameters if name in options})
+    locations = Locations(_feeds(spark, options), options.output, options.progress, database)
+    settings = {name: getattr(options, name) for name in parameters if name in options}
+    if "topic" in settings:
+        if options.topic not in (schemas := _schemas(spark, options)):
+            raise SystemExit(f"--schemas must name a folder that holds the folder {options.topic}")
+        settings["schemas"] = schemas[options.topic]
+    job = job_class(spark, locations, **settings)
     if options.follow is not None:
-        job.follow(timedelta(seconds=options.follow), options.start).awaitTermination()
+        job.follow(timedelta(seconds=options.follow), options.start).wait()
     else:
         job.catch_up(options.start)
     if options.finish:
         job.finish()
 
 
-def _feeds(options: Namespace) -> Feeds:
+def _feeds(spark: SparkSession, options: Namespace) -> Feeds:
     if options.input.startswith(KAFKA_SCHEME):
-        return KafkaFeeds(options.input.removeprefix(KAFKA_SCHEME), **options.kafka)
+        return KafkaFeeds(options.input.removeprefix(KAFKA_SCHEME), options.kafka, schemas=_schemas(spark, options))
     files = FileFeeds(options.input, options.max_files)
-    return ArchivedTopics(files, avro_schemas=options.kafka.get("avro_schemas", {})) if options.archived else files
+    return ArchivedTopics(files, schemas=_schemas(spark, options)) if options.archived else files
+
+
+def _schemas(spark: SparkSession, options: Namespace) -> dict[str, RegisteredSchemas]:
+    topics = StoragePath(spark, options.schemas).children() if options.schemas else []
+    return {topic: RegisteredSchemas.load(spark, f"{options.schemas}/{topic}", options.encoding) for topic in topics}
 
 
 def _build_directory(spark: SparkSession, options: Namespace) -> None:
@@ -208,14 +273,16 @@ def _refresh_dashboard(spark: SparkSession, options: Namespace) -> None:
 def _follow_history(spark: SparkSession, options: Namespace) -> None:
     """Refresh the dashboard again and again from the stored production history.
 
-    The input is the JDBC URL that production-history writes to, or the folder history of work-order-feed.
+    The input is the folder history of work-order-feed, of which each refresh reads only what is new.
+    It may also be the JDBC URL that production-history writes to, whose table is read whole.
     """
+    filters, every = Filters(options.lines, options.stages, options.work_orders), timedelta(seconds=options.every)
     if options.input.startswith("jdbc:"):
         history = DatabaseTable(spark, Database.at(options.input, Database.connections), options.table)
+        refreshed = repeatedly(lambda: recompute(history.read(), options.output, filters), every)
     else:
         history = production_jobs.history_table(spark, options.input)
-    filters = Filters(options.lines, options.stages, options.work_orders)
-    refreshed = refreshes(history.read, options.output, filters, timedelta(seconds=options.every))
+        refreshed = LiveDashboard(history, options.output, filters).refreshes(every)
     for panels in islice(refreshed, options.refreshes):
         panels["headline"].show()
 
@@ -235,6 +302,35 @@ def _compact_lake(spark: SparkSession, options: Namespace) -> None:
     LakeTable(spark, options.folder, options.table).compact(options.target_bytes)
 
 
+def _look_after_lake(spark: SparkSession, options: Namespace) -> None:
+    """Compact the tables of maintained-trade-lake or interaction-lake, whose loads may go on meanwhile."""
+    tables = [MaintainedTable(spark, *reversed(table.split("=", 1))) for table in options.tables]
+    upkeep = Upkeep(spark, options.report, options.target_bytes)
+    passes = repeatedly(lambda: upkeep.run(tables), options.every) if options.every else [upkeep.run(tables)]
+    for outcomes in passes:
+        print(*outcomes, sep="\n")
+    if failed := [outcome.table_name for outcome in outcomes if outcome.failure]:
+        raise SystemExit(f"the upkeep of {', '.join(failed)} failed")
+
+
+def _purge_expired(spark: SparkSession, options: Namespace) -> None:
+    """Delete the shop's event documents whose time to live has run out, and log them."""
+    expiry = Expiry(MaintainedTable(spark, options.folder, options.table), options.log)
+    _require_removal(expiry.purge(options.clock or datetime.now(UTC)), "expired documents")
+
+
+def _rotate_keys(spark: SparkSession, options: Namespace) -> None:
+    """Move the published profile feed to new keys, and publish the dead letters that have a key now."""
+    rotation = KeyRotation(spark, options.feed, options.dead_letters)
+    source = read_table(spark, options.input, "profile_changes")
+    _require_removal(rotation.rotate(source, options.old_keys, options.new_keys), "values under the old keys")
+
+
+def _require_removal(folders: Sequence[str], content: str) -> None:
+    if folders:
+        raise SystemExit("\n".join([f"Readers have switched. Remove these folders to be rid of {content}:", *folders]))
+
+
 def _run_query(spark: SparkSession, options: Namespace) -> None:
     """Run any function of a business's queries module and store its result."""
     business, _, name = options.name.partition(".")

@@ -51,7 +51,7 @@ def decrypt_tagged(
     """
     paths = tagged_paths(rows.schema, tag)
     keyed, keys = _with_secrets(rows, paths, secrets, chosen_by)
-    attempts = (F.try_aes_decrypt(F.try_to_binary(_field(path), F.lit("base64")), key) for path, key in keys.items())
+    attempts = (_opened(path, key) for path, key in keys.items())
     # The one-row generator keeps the optimizer from decrypting once more for the filter.
     opened = keyed.withColumn("_clear", F.explode(F.array(F.array(*attempts))))
     values = {path: F.col("_clear")[number].cast("string") for number, path in enumerate(paths)}
@@ -59,6 +59,36 @@ def decrypt_tagged(
     return Outcome(_with_values(accepted, values).select(*rows.columns), rejected.select(*rows.columns, "reason"))
 
 
+def reencrypt_tagged(
+    rows: DataFrame, old: Mapping[str, bytes], new: Mapping[str, bytes], chosen_by: str, tag: str = PERSONAL_DATA
+) -> DataFrame:
+    """Move every tagged value from its old secret to its new one. One that the new secret opens stays as it is.
+
+    The clear value exists only inside one expression. A value that cannot be moved is an error when
+    the rows are computed, since passing it on would leave it under a secret that is about to be lost.
+    """
+    paths = tagged_paths(rows.schema, tag)
+    keyed, old_keys = _with_secrets(rows, paths, old, chosen_by)
+    keyed, new_keys = _with_secrets(keyed, paths, new, chosen_by)
+
+    def moved(path: FieldPath) -> Column:
+        cipher = F.base64(F.aes_encrypt(_opened(path, old_keys[path]), new_keys[path]))
+        refusal = F.raise_error(f"a value of {'.'.join(path)} has no old key that opens it, or no new key")
+        stays = _field(path).isNull() | _opened(path, new_keys[path]).isNotNull()
+        return F.when(stays, _field(path)).otherwise(F.coalesce(cipher, refusal))
+
+    return _with_values(keyed, {path: moved(path) for path in paths}).select(*rows.columns)
+
+
+def opening_with(
+    rows: DataFrame, secrets: Mapping[str, bytes], chosen_by: str, column: str, tag: str = PERSONAL_DATA
+) -> DataFrame:
+    """Add a column that tells whether the secrets open any tagged value of a row."""
+    keyed, keys = _with_secrets(rows, tagged_paths(rows.schema, tag), secrets, chosen_by)
+    opens = F.coalesce(*(_opened(path, key) for path, key in keys.items())).isNotNull()
+    return keyed.select(*rows.columns, opens.alias(column))
+
+
 def tagged_paths(schema: StructType, tag: str = PERSONAL_DATA) -> list[FieldPath]:
     """Where the tagged fields are. A schema without any is an error, as its tags were likely lost."""
     paths = list(_find_tagged(schema, tag, ()))
@@ -87,12 +117,16 @@ def _field(path: FieldPath) -> Column:
     return F.col(".".join(path))
 
 
+def _opened(path: FieldPath, key: Column) -> Column:
+    return F.try_aes_decrypt(F.try_to_binary(_field(path), F.lit("base64")), key)
+
+
 def _with_secrets(
     rows: DataFrame, paths: list[FieldPath], secrets: Mapping[str, bytes], chosen_by: str
 ) -> tuple[DataFrame, dict[FieldPath, Column]]:
     """Add a column with the secret of each tagged field, null if there is none."""
     key_table, keys = F.broadcast(_key_table(rows, secrets)), {}
-    for number, path in enumerate(paths):
+    for number, path in enumerate(paths, len(rows.columns)):
         owner, secret = f"_owner_{number}", f"_secret_{number}"
         rows = rows.join(key_table.toDF(owner, secret), _field((*path[:-1], chosen_by)) == F.col(owner), "left")
         keys[path] = F.col(secret)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial, reduce
-from time import monotonic, sleep
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +33,12 @@ class Filters:
     stages: Sequence[str] = ()
     work_orders: Sequence[str] = ()
 
+    def as_dict(self) -> dict[str, list[str]]:
+        return dict(zip(FILTER_COLUMNS, map(sorted, (self.lines, self.stages, self.work_orders))))
+
     def condition(self) -> Column:
         shown = F.lit(True)
-        for column, allowed in zip(FILTER_COLUMNS, (self.lines, self.stages, self.work_orders)):
+        for column, allowed in self.as_dict().items():
             if allowed:
                 shown &= F.col(column).isin(*allowed)
         return shown
@@ -46,11 +48,13 @@ class Dashboard:
     """The panels over rows of the production history.
 
     Only the headline and the yield series read running counts, so the others also work on plain
-    events that have an `event_ts`.
+    events that have an `event_ts`. The two series name each event by its `identity` columns.
     """
 
-    def __init__(self, history: DataFrame, filters: Filters = Filters()) -> None:
-        self._history = history
+    def __init__(
+        self, history: DataFrame, filters: Filters = Filters(), identity: Sequence[str] = ("event_id",)
+    ) -> None:
+        self._history, self._identity = history, identity
         self._shown = history.where(filters.condition())
 
     @classmethod
@@ -100,19 +104,15 @@ class Dashboard:
     def yield_trend(self, stable_above: int = 50) -> DataFrame:
         """The running yield of each order and line, once enough events are counted for it to be stable."""
         stable = self._shown.where(F.col("total_count") > stable_above)
-        return stable.select("event_id", *RUN_KEYS, "event_ts", "total_count", "yield_percent")
+        return stable.select(*self._identity, *RUN_KEYS, "event_ts", "total_count", "yield_percent")
 
     def telemetry_trend(self) -> DataFrame:
         """Every shown temperature and pressure reading."""
-        return self._shown.select("event_id", *FILTER_COLUMNS, "event_ts", "temperature", "pressure")
+        return self._shown.select(*self._identity, *FILTER_COLUMNS, "event_ts", "temperature", "pressure")
 
     def filter_options(self, keep: Keep = materialize) -> DataFrame:
         """The numbered choices of each filter. They come from all events, so choosing one hides no other."""
-        values = self._history.unpivot([], list(FILTER_COLUMNS), "filter_name", "option_value")
-        options = keep(values.dropna().distinct())
-        ordering = Ordering(options, ["filter_name"], ["option_value"])
-        numbered = ordering.with_earlier(options, {"options": Sum(F.lit(1))})
-        return numbered.select(*options.columns, (F.col("earlier.options") + 1).alias("option_position"))
+        return numbered(keep(option_values(self._history)))
 
 
 class UnitSummary:
@@ -131,56 +131,76 @@ class UnitSummary:
             F.count("item_id").alias("total_items"),
             F.max("newest")["yield_percent"].alias("current_yield"),
             F.max("newest")["defect_rate"].alias("current_defect_rate"),
-            _mean_temperature(),
+            mean_temperature(F.sum("degrees"), F.sum("readings")),
             F.count(F.when(F.col("hottest") > WARNING_TEMPERATURE, F.col("item_id"))).alias("warning_items"),
         )
         shown = totals.where(F.col("current_yield").isNotNull())
-        return shown.withColumn("critical_lines", self._critical_lines().scalar())
+        return shown.withColumn("critical_lines", critical_lines(self._rows).scalar())
 
     def line_temperatures(self) -> DataFrame:
-        """Each line's mean temperature, and its status by that mean as displayed, to one decimal."""
-        displayed = F.bround("avg_temperature", 1)
-        status = F.when(displayed > CRITICAL_TEMPERATURE, "red").when(displayed > WARNING_TEMPERATURE, "orange")
-        lines = self._rows.dropna(subset=["line_number"]).groupBy("line_number")
-        return lines.agg(_mean_temperature()).withColumn("status", status.otherwise("green"))
+        return line_temperatures(self._rows)
 
     def rejects_by_stage(self) -> DataFrame:
         """The distinct units with a defect reason at each stage, in process order."""
-        position = F.nullif(F.array_position(F.lit(list(STAGES)), F.col("routing_stage")), F.lit(0))
-        return (
-            self._rows.dropna(subset=["defect_reason", "routing_stage"])
-            .groupBy("routing_stage", position.cast("int").alias("stage_position"))
-            .agg(F.count_distinct("item_id").alias("rejected_items"))
-            .orderBy(F.asc_nulls_last("stage_position"))
-        )
+        stages = self._rows.dropna(subset=["defect_reason", "routing_stage"]).groupBy("routing_stage")
+        return in_process_order(stages.agg(F.count_distinct("item_id").alias("rejected_items")))
 
     def defect_causes(self) -> DataFrame:
         """The distinct units behind each defect reason, and its share of all reasons' counts."""
         reasons = self._rows.dropna(subset=["defect_reason"]).groupBy("defect_reason")
-        causes = reasons.agg(F.count_distinct("item_id").alias("item_count"))
-        return causes.withColumn("share", F.try_divide("item_count", causes.agg(F.sum("item_count")).scalar()))
+        return with_shares(reasons.agg(F.count_distinct("item_id").alias("item_count")))
 
-    def _critical_lines(self) -> DataFrame:
-        """The lines that have been critically hot, as text, in the order in which they first were."""
-        critical = self._rows.dropna(subset=["line_number", "first_breach"])
-        breaches = critical.groupBy("line_number").agg(F.min("first_breach").alias("first_breach"))
-        lines = F.sort_array(F.collect_list(F.struct("first_breach", "line_number")))["line_number"]
-        return breaches.agg(F.when(F.count("*") > 0, F.array_join(lines, ", ")).otherwise("None"))
 
+def recompute(history: DataFrame, output: str, filters: Filters = Filters()) -> dict[str, DataFrame]:
+    """Refresh all panels from a table that cannot tell what is new. It is copied first, so all see the same rows."""
+    with Scratch(history.sparkSession) as scratch:
+        return Dashboard(scratch.keep(history), filters).refresh(output)
 
-def refreshes(
-    read_history: Callable[[], DataFrame], output: str, filters: Filters = Filters(), every: timedelta = REFRESH_EVERY
-) -> Iterator[dict[str, DataFrame]]:
-    """Refresh the panels from a growing history table at an interval, without end, yielding each refresh's tables.
 
-    All panels of a refresh see the same rows: files are listed once, and a database table is copied first.
-    """
-    while True:
-        due, history = monotonic() + every.total_seconds(), read_history()
-        with Scratch(history.sparkSession) as scratch:
-            panels = Dashboard(history if history.inputFiles() else scratch.keep(history), filters).refresh(output)
-        yield panels
-        sleep(max(0.0, due - monotonic()))
+def mean_temperature(degrees: Column, readings: Column) -> Column:
+    """The mean of some readings from their sum and number; null without any."""
+    return F.try_divide(degrees, readings).alias("avg_temperature")
+
+
+def line_temperatures(sums: DataFrame) -> DataFrame:
+    """Each line's mean temperature, and its status by that mean as displayed, to one decimal."""
+    displayed = F.bround("avg_temperature", 1)
+    status = F.when(displayed > CRITICAL_TEMPERATURE, "red").when(displayed > WARNING_TEMPERATURE, "orange")
+    lines = sums.dropna(subset=["line_number"]).groupBy("line_number")
+    means = lines.agg(mean_temperature(F.sum("degrees"), F.sum("readings")))
+    return means.withColumn("status", status.otherwise("green"))
+
+
+def critical_lines(breaches: DataFrame) -> DataFrame:
+    """The lines that have been critically hot, as text, in the order in which they first were."""
+    critical = breaches.dropna(subset=["line_number", "first_breach"])
+    firsts = critical.groupBy("line_number").agg(F.min("first_breach").alias("first_breach"))
+    lines = F.sort_array(F.collect_list(F.struct("first_breach", "line_number")))["line_number"]
+    return firsts.agg(F.when(F.count("*") > 0, F.array_join(lines, ", ")).otherwise("None"))
+
+
+def in_process_order(rejects: DataFrame) -> DataFrame:
+    """Each stage's rejected units with its place in the process. Unknown stages have none and come last."""
+    position = F.nullif(F.array_position(F.lit(list(STAGES)), F.col("routing_stage")), F.lit(0))
+    placed = rejects.select("routing_stage", position.cast("int").alias("stage_position"), "rejected_items")
+    return placed.orderBy(F.asc_nulls_last("stage_position"))
+
+
+def with_shares(causes: DataFrame) -> DataFrame:
+    """Each defect reason's units with their share of all reasons' counts."""
+    share = F.try_divide("item_count", causes.agg(F.sum("item_count")).scalar())
+    return causes.select("defect_reason", "item_count", share.alias("share"))
+
+
+def option_values(history: DataFrame) -> DataFrame:
+    """The distinct values that each filter can offer."""
+    return history.unpivot([], list(FILTER_COLUMNS), "filter_name", "option_value").dropna().distinct()
+
+
+def numbered(options: DataFrame) -> DataFrame:
+    """Add to materialized `option_values` each one's position among those of its filter."""
+    counted = Ordering(options, ["filter_name"], ["option_value"]).with_earlier(options, {"options": Sum(F.lit(1))})
+    return counted.select(*options.columns, (F.col("earlier.options") + 1).alias("option_position"))
 
 
 def figures(panels: dict[str, DataFrame]) -> DataFrame:
@@ -201,7 +221,3 @@ def figures(panels: dict[str, DataFrame]) -> DataFrame:
         "defect_causes": [row("defect_cause", F.col("defect_reason"), F.col("item_count"))],
     }
     return reduce(DataFrame.union, (panels[name].select(F.inline(F.array(*rows))) for name, rows in listed.items()))
-
-
-def _mean_temperature() -> Column:
-    return F.try_divide(F.sum("degrees"), F.sum("readings")).alias("avg_temperature")

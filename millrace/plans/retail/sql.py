@@ -29,14 +29,25 @@ _USERS = current_rows(
 _CATEGORIES = current_rows(
     "categories", {"category_id": "BIGINT", "category_name": "VARCHAR", "parent_category_id": "BIGINT"}
 )
-
-INTERACTIONS = f"""
+_DOCUMENTS = f"""
     WITH texts AS (
         SELECT msg_offset,
             if(try(json_type(document_json)) = 'VARCHAR', try(document_json ->> '$'), document_json) AS body
         FROM interaction_docs
     ),
     documents AS (SELECT msg_offset, {json_object("body")} AS doc FROM texts)
+"""
+
+DOCUMENT_EXPIRY = f"""
+    {_DOCUMENTS},
+    lives AS (SELECT msg_offset, {json_field("doc", "ttl.N", "VARCHAR")} AS ttl FROM documents)
+    SELECT msg_offset,
+        CASE WHEN regexp_full_match(ttl, '[0-9]{{1,11}}') THEN to_timestamp(ttl::BIGINT) END AS expires_at
+    FROM lives
+"""
+
+INTERACTIONS = f"""
+    {_DOCUMENTS}
     SELECT msg_offset,
         {", ".join(f"{json_field('doc', f'{name}.S', 'VARCHAR')} AS {name}" for name in _ATTRIBUTES.split())},
         CASE WHEN regexp_full_match(seconds, '[0-9]{{1,11}}') THEN make_timestamptz(seconds::BIGINT * 1000000) END

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.plans.manufacturing import defect_risk, production, quality, queries, sketches, sql
-from millrace.plans.manufacturing.dashboard import Dashboard, Filters, figures, refreshes
+from millrace.plans.manufacturing.dashboard import Dashboard, Filters, figures
+from millrace.plans.manufacturing.live_dashboard import LiveDashboard
 from millrace.sinks.folder_table import FolderTable
 from millrace.sources.schemas import SENSOR_EVENTS, WORK_ORDERS
 from millrace.sources.tables import read_table
@@ -92,7 +93,7 @@ def test_refreshes_follow_a_growing_history_and_count_a_unit_once(spark, work_or
     rejected = {"is_defective": True, "defect_reason": "Crack", "routing_stage": "Packing", "temperature": 130.0}
     events = frame(spark, SENSOR_EVENTS, sensor_events({"temperature": 100.0}, {"rowtime": at(1), **rejected}))
     history, table = production.production_history(events, work_orders), FolderTable(spark, str(tmp_path / "history"))
-    refreshed = refreshes(table.read, str(tmp_path / "panels"), every=timedelta(0))
+    refreshed = LiveDashboard(table, str(tmp_path / "panels")).refreshes(every=timedelta(0))
     table.append(history.where("event_id = 0"))
     assert tuples(next(refreshed)["headline"]) == [(1, 100.0, 0.0, 100.0, 0, "None")]
     table.append(history.where("event_id = 1"))

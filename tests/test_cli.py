@@ -92,3 +92,15 @@ def test_a_lake_job_goes_on_after_its_table_was_compacted(spark, sample, tmp_pat
     feed.deliver(trades=last)
     cli.main([*mirror, "--table", name], spark)
     assert_same_rows(spark.table(name), sample.table("trades"))
+
+
+def test_upkeep_compacts_a_table_apart_from_its_load(spark, sample, tmp_path):
+    feed, name = Feed(tmp_path), unique_name("trades")
+    for trades in consecutive(sample.table("trades")):
+        feed.deliver(trades=trades)
+    places = ["--input", feed.locations.input, "--output", feed.locations.output, "--progress", feed.locations.progress]
+    cli.main(["maintained-trade-lake", *places, "--table", name, "--compact-every", "0"], spark)
+    assert len(spark.table(name).inputFiles()) == 3
+    cli.main(["lake-upkeep", f"{name}={feed.locations.output}/lake", "--report", str(tmp_path / "report")], spark)
+    assert len(spark.table(name).inputFiles()) == 1
+    assert_same_rows(spark.table(name), sample.table("trades"))
