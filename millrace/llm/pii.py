@@ -25,7 +25,6 @@ IDENTIFIER = (
     r"(?:\+?\(?[0-9](?:[\x20().-]{0,2}+[0-9])++(?![._%+@/-]?[A-Za-z0-9])"
     r"|(?=(?:[A-Za-z]++[._%+/-]?+)*+[0-9@])[A-Za-z0-9]++(?:[._%+@/-][A-Za-z0-9]++)*+)"
 )
-MIN_IDENTIFIER_CHARS = 6
 
 
 @dataclass(frozen=True)
@@ -95,6 +94,7 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, search:
     Every row of `docs` comes back once, repeated rows and null ids included, with its other columns;
     a column `spans` is replaced. A null or empty text has no spans, and long texts are read whole.
     Copies of a text add no evidence. A token that fits two kinds equally gets the later by name.
+    Tokens of any length can be discovered, and no rows give no rows.
     """
     name = unique_name("formatted")
     with_formats = docs.withColumn(name, _format_spans(F.col("text")))
@@ -144,7 +144,6 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
     scanned = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     tokens = scanned.select("doc_id", "text_hash", F.inline(matches(F.col("text"), IDENTIFIER)))
-    tokens = tokens.where(F.length("value") >= MIN_IDENTIFIER_CHARS)
     tokens = tokens.withColumns({"before": F.reverse(words("before")), "after": words("after")})
     (left, far_left), (right, far_right) = ([F.get(side, 0), F.get(side, 1)] for side in ("before", "after"))
     space, slot = F.lit(" "), F.lit(" _ ")

@@ -1,6 +1,7 @@
 """All addresses, numbers and identifiers here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -64,6 +65,15 @@ def test_patterns_from_seeds_find_unseen_identifiers_over_two_generations(spark,
     assert learned(find_personal_data(documents(spark, texts))) == expected
 
 
+def test_a_short_identifier_is_found_with_the_confidence_worked_out_by_hand(spark):
+    texts = [f"call +1 555 010 {n:04d}" for n in range(40)] + ["call 55501", "call 7"] + [f"X{n}" for n in range(156)]
+    found = find_personal_data(documents(spark, texts))
+    assert learned(found) == {("55501", "phone", 1), ("7", "phone", 1)}
+    precision, chance = 40 / (42 + Bootstrap.doubt), 40 / (198 + Bootstrap.doubt)
+    (span,) = found.where("text = 'call 7'").first()["spans"]
+    assert math.isclose(span["confidence"], (precision - chance) / (1 - chance))
+
+
 def test_neither_a_common_word_nor_copies_make_a_pattern(spark):
     texts = [f"the user{n}@example.org" for n in range(100)] + ["the X100200"]
     texts += ["write to one@example.org"] * 100 + ["write to Y100200"]
