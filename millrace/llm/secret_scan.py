@@ -22,13 +22,20 @@ from millrace.workspace import Scratch
 KEY_NAME = r"pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth(?:orization)?|bearer"
 # The prefixes that well-known issuers give their keys.
 ISSUER_PREFIX = r"AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|[rs]k_live_|sk-|xox[abprs]-|npm_|eyJ|-----BEGIN"
-# A private key block; a value assigned to a key name; a password in a URL; any long run of key characters.
+# What leads from a key name to its value, and from a URL's scheme to its password.
+ASSIGNMENT = r"""["']?\h*+(?::=|=>|[:=])\h*+["']?"""
+URL_USER = r"://[^\s/:@]*+:"
+# A private key block; a password in a URL or a value of a key name, with its lead; any long run of key characters.
 CANDIDATE = (
     r"-----BEGIN[A-Z\x20]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END[A-Z\x20]{0,20}PRIVATE KEY-----)?"
-    r"|(?<![A-Za-z0-9_+/-])(?:"
-    rf"""(?<=[:=]|[:=][\x20"']|[:=]\x20["'])(?<=(?i:{KEY_NAME})["']?\x20?[:=]\x20?["']?)[^\s"',;]{{6,}}+"""
-    r"|(?<=:)(?<=://[\w.%-]{1,40}:)[^\s/:@]{4,}+(?=@)"
-    r"|[A-Za-z0-9_+/-]{20,}+(?:\.[A-Za-z0-9_-]{16,}+)*+={0,2})"
+    rf"|{URL_USER}[^\s/@]++(?=@)"
+    rf"""|(?=["'\h:=])(?<=[A-Za-z])(?={ASSIGNMENT})(?<=(?i:{KEY_NAME}))(?>{ASSIGNMENT})[^\s"',;]++"""
+    r"|(?<![A-Za-z0-9_+/-])(?=[A-Za-z0-9_+/-]{20})[A-Za-z0-9_+/-]++"
+    rf"""(?!(?<=(?i:{KEY_NAME}))(?>{ASSIGNMENT})[^\s"',;=])(?:\.[A-Za-z0-9_-]{{16,}}+)*+={{0,2}}"""
+)
+# Words that stand where a value has yet to be filled in, or where there is none.
+PLACEHOLDER_WORDS = (
+    "your|here|change|insert|replace|redacted|placeholder|example|todo|default|required|string|none|null|true|false"
 )
 # Frequent parts of words, identifiers and placeholders.
 DICTIONARY = """
@@ -86,7 +93,12 @@ class SecretForest:
 
 def find_candidates(docs: DataFrame, path: str = "source", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """`(*keep, path, start, end, value, before, after)` for everything in a whole `text` that might be a secret."""
-    return docs.select(*keep, F.col(path).alias("path"), F.inline(matches(F.col("text"), CANDIDATE)))
+    found = docs.select(*keep, F.col(path).alias("path"), F.inline(matches(F.col("text"), CANDIDATE)))
+    # A look-behind cannot span a lead of any length, so the lead is matched and then handed to the context.
+    lead = F.regexp_extract("value", rf"\A(?:{URL_USER}|{ASSIGNMENT})", 0)
+    context = F.concat("before", F.regexp_replace(F.regexp_replace(lead, r"\h+", " "), URL_USER, "://user:"))
+    value = F.substr("value", F.length(lead) + 1)
+    return found.withColumns({"start": F.col("start") + F.length(lead), "value": value, "before": context})
 
 
 def scan_secrets(docs: DataFrame, forest: SecretForest, path: str = "source", threshold: float = 0.5) -> DataFrame:
@@ -94,7 +106,7 @@ def scan_secrets(docs: DataFrame, forest: SecretForest, path: str = "source", th
 
     Positions count code points and ends are exclusive. A null or empty text has no candidates, a null
     path counts as empty, and a null id is passed on. Repeated rows repeat their findings, a
-    probability equal to the threshold is a secret, and other columns are ignored.
+    probability equal to the threshold is a secret, other columns are ignored, and no rows give no rows.
     """
     judged = forest.judge(find_candidates(docs, path)).drop("before", "after")
     return judged.withColumn("is_secret", F.col("probability") >= threshold)
@@ -120,6 +132,9 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
     def nearby(words: str) -> Column:
         return F.concat_ws(" ", before, after).rlike(rf"(?<![a-z])(?:{words})(?![a-z])")
 
+    def in_path(words: str) -> Column:
+        return path.rlike(rf"(?<![a-z])(?:{words})s?(?![a-z])")
+
     return {
         "length": length,
         "distinct_characters": F.size(F.array_distinct("codes")),
@@ -131,14 +146,15 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "vowel_changes": F.regexp_count(value, F.lit("(?i)[b-df-hj-np-tv-xz][aeiouy]")) / length,
         "repeats_and_runs": F.size(F.filter(steps, lambda step: step.between(0, 1))) / length,
         "dictionary_coverage": share_of(f"(?i){longest_first}"),
+        "placeholder_coverage": share_of(f"(?i){PLACEHOLDER_WORDS}"),
         "issuer_prefix": value.rlike(f"^(?:{ISSUER_PREFIX})"),
         "is_variable": value.rlike(r"^(?:\$[{(A-Z]|<|\{\{|%[A-Z])|[(\[]$|\(\)$"),
-        "in_test_path": path.rlike("test|spec|mock|fixture|example|sample"),
-        "in_prose_path": path.rlike(r"docs?/|readme|\.(?:md|rst|txt)$"),
-        "in_generated_path": path.rlike(r"lock|\.sum$|vendor/|node_modules/|\.min\.|\.map$"),
-        "in_settings_path": path.rlike(r"conf|settings|secret|credential|\.(?:env|ini|ya?ml|properties|tfvars|pem)$"),
-        "after_key_name": before.rlike(rf"(?:{KEY_NAME})\W{{1,5}}$|://[\w.%-]+:$"),
-        "is_assigned": before.rlike(r"""[:=]\s?["']?$"""),
+        "in_test_path": in_path("test|spec|mock|fixture|example|sample"),
+        "in_prose_path": in_path("doc|readme|md|rst|txt"),
+        "in_generated_path": in_path("lock|sum|vendor|node_module|min|map"),
+        "in_settings_path": in_path("conf|config|setting|secret|credential|env|ini|ya?ml|properties|tfvar|pem"),
+        "after_key_name": before.rlike(rf"(?:{KEY_NAME})\W{{1,6}}$|://user:$"),
+        "is_assigned": before.rlike(r"""[:=]>?\s?["']?$"""),
         "near_digest_word": nearby("sha|md|hash|digest|checksum|commit|revision|etag|integrity|uuid|id|public"),
         "near_placeholder_word": nearby("example|sample|dummy|fake|placeholder|todo|replace"),
     }

@@ -5,6 +5,8 @@ import re
 from string import ascii_letters, digits
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from millrace.llm.secret_scan import SecretForest, find_candidates, scan_secrets
@@ -45,10 +47,40 @@ def test_candidates_have_their_places_in_code_points(spark):
     block = "-----BEGIN RSA PRIVATE KEY-----\nAAAA\n-----END RSA PRIVATE KEY-----"
     text = f"😀 password: 'hunter2!' and db://app:s3cret@host, {KEY}. {block} plain words, key: short"
     found = tuples(find_candidates(documents(spark, [text])), "start", "end", "value")
-    assert [value for _, _, value in found] == ["hunter2!", "s3cret", KEY, block]
+    assert [value for _, _, value in found] == ["hunter2!", "s3cret", KEY, block, "short"]
     assert all(text[start:end] == value for start, end, value in found)
 
 
+def test_names_and_leads_of_any_length_hide_no_candidate(spark):
+    lines = [f"db://{'u' * 5000}:pw1@host", f"password{' ' * 300}=\t 'pw2'", "'key' => 'pw3'", f"{'LONG_' * 9}PWD=p!4"]
+    found = tuples(find_candidates(documents(spark, lines)), "doc_id", "start", "end", "value")
+    assert [value for *_, value in found] == ["pw1", "pw2", "pw3", "p!4"]
+    assert all(lines[doc_id][start:end] == value for doc_id, start, end, value in found)
+
+
+def test_a_word_inside_another_does_not_make_a_test_path(spark, forest):
+    paths = ["latest-news", "src/inspector.py", "web", "tests/test_app.py"]
+    docs = frame(spark, DOCUMENTS, [(doc_id, f'token = "{KEY}"', path) for doc_id, path in enumerate(paths)])
+    assert tuples(scan_secrets(docs, forest).where("is_secret"), "doc_id") == [(0,), (1,), (2,)]
+
+
+def test_the_compiled_trees_give_the_fitted_forest_s_probabilities(findings, monkeypatch):
+    fit, predicted = RandomForestClassifier.fit, []
+
+    def fit_and_predict(learner, vectors):
+        model = fit(learner, vectors)
+        features = vectors.drop("features").columns
+        own = model.transform(vectors).select(*features, vector_to_array("probability")[1].alias("own"))
+        predicted.append(own.toArrow())
+        return model
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", fit_and_predict)
+    noisy = findings.withColumn("is_secret", F.col("is_secret") != (F.col("doc_id") % 5 == 0))
+    forest = SecretForest.fit(noisy, trees=5)
+    judged = tuples(forest.judge(findings.sparkSession.createDataFrame(predicted[0])), "own", "probability")
+    assert len(set(judged)) > 20 and all(compiled == pytest.approx(own) for own, compiled in judged)
+
+
 def test_held_out_false_alarms_are_removed_and_secrets_kept(findings, forest):
     judged = forest.judge(findings.where("doc_id >= 800"))
     flagged = dict(tuples(judged.groupBy("is_secret").agg(F.avg((F.col("probability") >= 0.5).cast("int")))))
@@ -67,4 +99,5 @@ def test_odd_rows_are_scanned_whole_without_python_or_a_shuffle(spark, forest, c
 
 def test_without_labelled_findings_nothing_is_dismissed(spark, findings):
     untrained = SecretForest.fit(findings.withColumn("is_secret", F.lit(None).cast("boolean")))
-    assert tuples(scan_secrets(documents(spark, [KEY]), untrained), "probability", "is_secret") == [(1.0, True)]
+    at_threshold = scan_secrets(documents(spark, [KEY]), untrained, threshold=1.0)
+    assert tuples(at_threshold, "probability", "is_secret") == [(1.0, True)]
