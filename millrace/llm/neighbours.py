@@ -17,11 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import lists, offsets_of, ship_library
-from millrace.llm.frames import hash_sample
+from millrace.llm.frames import broadcast_if_small, hash_sample
 from millrace.operators.keyed import top_by_key
 from millrace.workspace import materialize
 
@@ -104,12 +104,12 @@ class PermutationIndex:
     """The stored entries `(vec_id, embedding, permutation)` and what is needed to search them.
 
     A vector takes no part, as a query or as a result, if it or its id is null, if it is empty or
-    zero, holds a null or non-finite component, or has another length than most. Rows that share an
-    id are one vector to the caller, with the best score of any of them. Other columns are ignored.
+    zero, or holds a null or non-finite component. A query finds only vectors of its own length. The
+    pivots have the commonest length, and vectors of any other are searched by brute force. Rows that
+    share an id are one vector to the caller, with the best score of any of them. Other columns are ignored.
     """
 
     entries: DataFrame
-    rows: int
     pivots: Pivots
     rerank_share: float
     settings: IndexSettings
@@ -125,7 +125,8 @@ class PermutationIndex:
         sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
         pivots = Pivots.choose(sample, settings.pivots)
         entries = usable.withColumn("permutation", _permutation(usable, pivots, pivots.centre, settings.depth))
-        return cls(materialize(entries), rows, pivots, _share_for_recall(sample, pivots, settings), settings)
+        entries = entries.unionByName(_usable(vectors).where(F.size("embedding") != length), allowMissingColumns=True)
+        return cls(materialize(entries), pivots, _share_for_recall(sample, pivots, settings), settings)
 
     def search(self, queries: DataFrame, count: int) -> DataFrame:
         """`(query_id, rank, vec_id, score)`: the `count` best found for each `(vec_id, embedding)` query.
@@ -136,6 +137,8 @@ class PermutationIndex:
         pivots, share = self.pivots, self.rerank_share
 
         def shortlists(block: pa.Table, stored: pa.Table, vectors: np.ndarray) -> list[np.ndarray]:
+            if vectors.shape[1] != len(pivots.centre):
+                return _all_rows(block, stored, vectors)
             segment = Segment(vectors, _matrix(stored["permutation"], np.int32), pivots)
             wanted = max(math.ceil(share * len(vectors)), MIN_CANDIDATES_PER_RESULT * count) + 1
             orders = _matrix(block["permutation"], np.int32)
@@ -145,7 +148,7 @@ class PermutationIndex:
 
     def exact_search(self, queries: DataFrame, count: int) -> DataFrame:
         """Like `search`, by brute force."""
-        return self._visit(queries, count, lambda block, stored, vectors: [np.arange(len(vectors))] * len(block))
+        return self._visit(queries, count, _all_rows)
 
     def recall(self, queries: DataFrame, count: int) -> float:
         """The share of the brute-force results that `search` finds; 1 if there are none."""
@@ -168,14 +171,15 @@ class PermutationIndex:
                 results = [_best(query_id, query, ids[rows], vectors[rows], count) for query_id, query, rows in asked]
             return pa.Table.from_pylist(results, _RESULTS)
 
-        asked = _usable(queries).where(F.size("embedding") == len(self.pivots.centre))
-        blocks = max(1, math.ceil(asked.count() / self.settings.block_rows))
-        segments = max(1, math.ceil(self.rows / self.settings.segment_rows))
+        asked, fits_pivots = _usable(queries), F.size("embedding") == len(self.pivots.centre)
+        blocks = _parts_by_length(asked, "block", self.settings.block_rows)
+        segments = _parts_by_length(self.entries, "segment", self.settings.segment_rows)
+        grids = broadcast_if_small(materialize(blocks.join(segments, "length")))
         # Moving all stored vectors by their centre changes no ranking, but moving a query would.
-        asked = asked.withColumn("permutation", _permutation(asked, self.pivots, 0.0, self.settings.query_depth))
-        block_side = _dealt(asked, "block", blocks, "segment", segments).groupBy("block", "segment")
-        segment_side = _dealt(self.entries, "segment", segments, "block", blocks).groupBy("block", "segment")
-        tiles = block_side.cogroup(segment_side)
+        order = _permutation(asked, self.pivots, 0.0, self.settings.query_depth).alias("permutation")
+        others = asked.where(~fits_pivots)
+        asked = asked.where(fits_pivots).select("*", order).unionByName(others, allowMissingColumns=True)
+        tiles = _dealt(asked, grids, "block", "segment").cogroup(_dealt(self.entries, grids, "segment", "block"))
         found = tiles.applyInArrow(rerank, "query_id long, vec_id array<long>, score array<double>")
         found = found.select("query_id", F.inline(F.arrays_zip("vec_id", "score"))).repartition("query_id")
         found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
@@ -206,10 +210,20 @@ def _permutation(vectors: DataFrame, pivots: Pivots, origin: np.ndarray | float,
     return F.arrow_udf(nearest, "array<int>")("embedding")
 
 
-def _dealt(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Give each row one number by its id, and a copy for every number of the other side."""
-    numbered = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
-    return numbered.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+def _parts_by_length(vectors: DataFrame, part: str, rows: int) -> DataFrame:
+    return vectors.groupBy(F.size("embedding").alias("length")).agg(F.ceil(F.count("*") / rows).alias(f"{part}s"))
+
+
+def _dealt(vectors: DataFrame, grids: DataFrame, own: str, other: str) -> GroupedData:
+    """Give each row one number by its id, and a copy for every number of the other side of its length's grid."""
+    sized = vectors.withColumn("length", F.size("embedding")).join(grids, "length")
+    numbers = F.pmod(F.xxhash64("vec_id"), f"{own}s"), F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
+    dealt = sized.select("length", *vectors.columns, numbers[0].alias(own), numbers[1].alias(other))
+    return dealt.groupBy("length", "block", "segment")
+
+
+def _all_rows(block: pa.Table, stored: pa.Table, vectors: np.ndarray) -> list[np.ndarray]:
+    return [np.arange(len(vectors))] * len(block)
 
 
 def _smallest(values: np.ndarray, count: int) -> np.ndarray:

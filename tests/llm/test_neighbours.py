@@ -60,6 +60,13 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert tuples(found) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, 0.5), (0, 4, 4, -1.0)]
 
 
+def test_a_query_of_a_rarer_length_finds_the_vectors_of_that_length(spark):
+    rows = [(0, [1.0, 1.0, 1.0]), (1, [1.0, 2.0, 3.0]), (2, [5.0]), *((n, [float(n), 1.0]) for n in range(3, 7))]
+    vectors = frame(spark, VECTORS, rows)
+    found = PermutationIndex.build(vectors).search(vectors.where("vec_id IN (0, 2, 3)"), 2)
+    assert tuples(found) == [(0, 1, 1, 6.0), (3, 1, 6, 19.0), (3, 2, 5, 16.0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_is_found_without_other_vectors(spark, rows):
     vectors = frame(spark, VECTORS, rows)
