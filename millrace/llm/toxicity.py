@@ -42,11 +42,11 @@ class Supervision:
     A word joins one of the `lexicons` if `lexicon_precision` of its labelled documents are toxic. Its
     evidence, the log-likelihood ratio against chance, must also exceed the log of the number of
     documents by `lexicon_evidence`, since more documents bring more words that could be lucky. The
-    classifier can weigh weak words, so it takes those down to `feature_evidence`. Each has at most
-    `max_words` words.
+    classifier can weigh weak words, so it takes those down to `feature_evidence`. No such word is left out.
 
-    The classifier alone is fitted on a sample, of at most `max_training_rows` distinct texts and half
-    of them from each side. The lexicons and the label model count every document.
+    What is learnt from labels is fitted on bounded samples: the lexicons on at most `max_labelled_rows`
+    labelled documents, and the classifier on at most `max_training_rows` distinct texts, half of them
+    from each side. The label model counts every document.
     """
 
     voters: Sequence[Voter] = GENERAL_VOTERS
@@ -54,7 +54,7 @@ class Supervision:
     lexicon_precision: float = 0.8
     lexicon_evidence: float = 2.0
     feature_evidence: float = -2.0
-    max_words: int = 20_000
+    max_labelled_rows: int = 250_000
     max_training_rows: int = 20_000
     ridge: float = 0.02
 
@@ -85,7 +85,8 @@ class ToxicityModel:
         labels = labels.select("doc_id", (F.col("toxic").cast("double") > 0).alias("toxic")).dropna()
         with Scratch(spark) as scratch:
             labels = broadcast_if_small(scratch.keep(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))))
-            voters = (*plan.voters, *_learnt_voters(texts.join(labels, "doc_id"), plan, scratch))
+            studied = scratch.keep(hash_sample(labels, F.xxhash64("doc_id"), plan.max_labelled_rows, labels.count()))
+            voters = (*plan.voters, *_learnt_voters(texts.join(broadcast_if_small(studied), "doc_id"), plan, scratch))
             ballots = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), _ballot(voters).alias("ballot"))
             ballots = scratch.keep(ballots.join(labels, "doc_id", "left"))
             label_model, toxic_ballots = _fit_label_model(ballots, voters)
@@ -126,7 +127,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below the threshold, unchanged."""
+    """The rows that score below the threshold, unchanged. One that ties with it goes."""
     return docs.where(model.score("text") < threshold)
 
 
@@ -171,7 +172,7 @@ def _telling_words(examples: DataFrame, min_precision: float, min_evidence: floa
     precision = hits / (hits + misses + 0.5)
     evidence = hits * F.log(precision / chance) + misses * F.log((1 - precision) / (1 - chance))
     telling = counts.where((precision > max(chance, min_precision)) & (evidence >= math.log(rows) + min_evidence))
-    return [word for (word,) in telling.orderBy(evidence.desc(), "word").limit(plan.max_words).select("word").collect()]
+    return [word for (word,) in telling.orderBy(evidence.desc(), "word").select("word").collect()]
 
 
 def _ballot(voters: Sequence[Voter]) -> Column:

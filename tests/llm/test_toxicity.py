@@ -1,6 +1,9 @@
 """The insults here are made up for the tests."""
 
+import math
 import random
+import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -41,6 +44,42 @@ def test_the_label_model_finds_accuracies_and_a_copying_voter_without_labels():
     assert ((model.posterior(votes) > 0.5) == truth).mean() > ((votes.sum(axis=1) >= 2) == truth).mean() + 0.05
 
 
+def test_posteriors_equal_those_of_the_joint_distribution_written_out():
+    chances = np.random.default_rng(0).uniform(0.05, 0.95, (2, 2, 4))
+    model = LabelModel(0.2, np.array([-1, 0, 1, -1]), chances, np.zeros(4))
+    ballots = list(product([False, True], repeat=4))
+
+    def joint(side, ballot):
+        voting = (chances[side, int(parent >= 0 and ballot[parent]), n] for n, parent in enumerate(model.parents))
+        return [0.8, 0.2][side] * math.prod(chance if vote else 1 - chance for vote, chance in zip(ballot, voting))
+
+    assert sum(joint(side, ballot) for side in (0, 1) for ballot in ballots) == pytest.approx(1)
+    expected = [joint(1, ballot) / (joint(0, ballot) + joint(1, ballot)) for ballot in ballots]
+    assert model.posterior(np.array(ballots)) == pytest.approx(expected)
+
+
+def test_scores_equal_a_plain_sum_of_weights_and_a_tie_with_the_threshold_goes(spark, slang_model):
+    def by_hand(text):
+        words, voters = set(re.findall("[a-z0-9]+", text.lower())), slang_model.voters
+        votes = [words & set(voter.words) or (voter.pattern and re.search(voter.pattern, text)) for voter in voters]
+        present = [*votes, *(word in words for word in slang_model.words), True]
+        return 1 / (1 + math.exp(-sum(weight for weight, holds in zip(slang_model.weights, present) if holds)))
+
+    texts = ["", prose(1), abusive(2, SLANG), "Zorka, zorka!", "You are an idiot, shut up", "thanks, zorkb"]
+    scores = [score for _, score in tuples(score_toxicity(documents(spark, texts), slang_model), "doc_id", "score")]
+    assert scores == pytest.approx(list(map(by_hand, texts)))
+    assert drop_toxic(documents(spark, texts[3:4]), slang_model, threshold=scores[3]).isEmpty()
+
+
+def test_a_large_abusive_vocabulary_is_learnt_whole_and_conflicting_labels_count_as_toxic(spark):
+    chance, slang = random.Random(0), [f"zork{number}" for number in range(21_000)]
+    texts = [" ".join(chance.sample(slang, len(slang))) for _ in range(8)] + [prose(n) for n in range(200)]
+    labels = [(doc_id, 0) for doc_id in range(len(texts))] + [(doc_id, 1) for doc_id in range(8)]
+    model = ToxicityModel.fit(documents(spark, texts), frame(spark, "doc_id long, toxic int", labels))
+    learnt = {word for voter in model.voters if voter.name.startswith("learnt") for word in voter.words}
+    assert learnt == set(slang) == set(model.words)
+
+
 def test_a_corpus_s_own_words_are_learnt_but_not_those_of_a_much_copied_text(spark, slang_model):
     learnt = {word for voter in slang_model.voters if voter.name.startswith("learnt") for word in voter.words}
     assert learnt == set(SLANG)
