@@ -17,7 +17,7 @@ from millrace.llm.learning import Adam, sigmoid
 DIRECTIONS = np.array([[0], [1]])
 BATCH_SEQUENCES = 24
 LEARNING_RATE = 0.02
-WEIGHT_DECAY = 1e-5
+WEIGHT_DECAY = 4e-5
 
 
 class BiLstm(NamedTuple):
@@ -43,9 +43,12 @@ class BiLstm(NamedTuple):
         for step in range(steps):
             inputs, labels = zip(*(examples[pick] for pick in generator.integers(len(examples), size=BATCH_SEQUENCES)))
             lengths = np.array([len(sequence) for sequence in inputs])
-            gradients = network.gradients(np.concatenate(inputs), lengths, np.concatenate(labels))
+            gradients = network.gradients(np.concatenate(inputs, dtype=np.float32), lengths, np.concatenate(labels))
             decayed = [gradient + WEIGHT_DECAY * weights for gradient, weights in zip(gradients, network)]
             descent.step(decayed, LEARNING_RATE * min(1.0, 2 * (1 - step / steps)))
+            for weights in network:
+                # Weights of unused inputs would decay into subnormal numbers, on which processors are very slow.
+                weights[np.abs(weights) < 1e-12] = 0
         return network
 
     def margins(self, inputs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -80,9 +83,10 @@ class BiLstm(NamedTuple):
         hidden = self.readout.shape[1]
         states = np.zeros((2, len(inputs), hidden), inputs.dtype)
         state = cell = np.zeros((2, len(lengths), hidden), inputs.dtype)
+        from_inputs = inputs @ self.from_input
         for rows in _steps(lengths):
             state_before, cell_before = state[:, : rows.shape[1]], cell[:, : rows.shape[1]]
-            gates = inputs[rows] @ self.from_input + state_before @ self.from_state
+            gates = from_inputs[DIRECTIONS, rows] + state_before @ self.from_state
             opened, proposal = sigmoid(gates[..., : 3 * hidden]), np.tanh(gates[..., 3 * hidden :])
             admit, retain, reveal = opened[..., :hidden], opened[..., hidden:-hidden], opened[..., -hidden:]
             cell = retain * cell_before + admit * proposal

@@ -1,16 +1,15 @@
 """Cutting a page into leaf blocks, each with its text and the path of elements around it.
 
 A path is a set of bits, so it has the same size at any depth: one bit for each well-known tag and
-for each role that markup can announce, and hashed bits for all other tags, classes and ids.
+for each role that markup can announce, and hashed bits for all other tags, classes and ids. The
+bits only describe. Whether a role is meant, or is a wrapper's or an article's own name, is not decided here.
 """
 
 import re
 import zlib
 from collections import Counter
-from collections.abc import Container
 from functools import lru_cache
 from html.parser import HTMLParser
-from itertools import count, takewhile
 from typing import NamedTuple, Self
 
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
@@ -31,15 +30,20 @@ IMPLIED_ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"
 ROLES = {
     "article": ("article", "article post entry story articlebody prose"),
     "main": ("main", "main content"),
-    "menu": ("nav menu", "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar skip"),
+    "menu": ("nav menu", "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar"),
     "header": ("header", "header masthead topbar logo"),
-    "footer": ("footer", "footer foot contentinfo copyright colophon legal"),
-    "sidebar": ("aside", "sidebar side aside complementary widget rail related recommended share sharing social tags"),
-    "notice": ("dialog", "cookie cookies consent gdpr notice alert banner popup modal dialog disclaimer paywall"),
-    "advert": ("", "ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo"),
-    "form": ("form button select label fieldset", "form search login signup subscribe newsletter"),
-    "comments": ("", "comment comments reply replies respond discussion disqus"),
+    "footer": ("footer", "footer contentinfo copyright colophon"),
+    "sidebar": ("aside", "sidebar aside complementary widget"),
+    "notice": ("dialog", "cookie cookies gdpr notice banner popup modal dialog disclaimer paywall"),
+    "advert": ("", "ad ads adv advert adverts advertisement adsbygoogle sponsor sponsored promo"),
+    "form": ("form button select label fieldset", "form login signup subscribe newsletter"),
+    "comments": ("", "comment comments reply replies respond disqus"),
     "hidden": ("", "hidden"),
+    # These name a section of an article about as often as they name boilerplate.
+    "doubtful": (
+        "",
+        "advertising alert consent discussion foot legal rail recommended related search share side social tags",
+    ),
 }
 HASHED_BITS = 32
 PATH_BITS = len(ROLES) + len(KNOWN_TAGS) + HASHED_BITS
@@ -47,9 +51,6 @@ BIT = {name: 1 << place for place, name in enumerate([*ROLES, *KNOWN_TAGS])}
 CONTENT = BIT["article"] | BIT["main"]
 BOILERPLATE = sum(BIT[role] for role in ROLES) & ~CONTENT
 LABEL_ATTRIBUTE = "data-main-text"
-# The tags that may wrap a whole page, and the roles that they then announce without meaning them.
-WRAPPER_TAGS = frozenset("div form section table".split())
-WRAPPER_ROLES = BIT["form"] | BIT["sidebar"] | BIT["menu"] | BIT["header"]
 
 _TAG_BITS = {tag: BIT[tag] for tag in KNOWN_TAGS}
 _TAG_BITS |= {tag: BIT[role] for role, (tags, _) in ROLES.items() for tag in tags.split()}
@@ -65,55 +66,48 @@ _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Block(NamedTuple):
     """A run of text between block boundaries.
 
-    `path` has the bits of all elements around the whole of it and `leaf` those of the innermost block
-    element. `label` is what the nearest `data-main-text` attribute says, "1" or "0", if there is one.
+    `path` has the bits of all elements around the whole of it, `inner` of those inside the innermost
+    one that announces content, and `leaf` of the innermost block element. `marks` counts the elements
+    around it that announce boilerplate; one that is doubtful, or announces content too, counts half.
+    `closed` and `opened` are the levels up and then down from the block before. `label` is what the
+    nearest `data-main-text` attribute says, "1" or "0", if there is one.
     """
 
     text: str
     path: int
+    inner: int
     leaf: int
-    depth: int
+    marks: float
+    closed: int
+    opened: int
     link_share: float
     label: bool | None
 
 
 class _Element(NamedTuple):
     tag: str
-    path: int
-    leaf: int
-    depth: int
-    label: bool | None
-    block_place: int
-    number: int
+    path: int = 0
+    inner: int = 0
+    leaf: int = 0
+    marks: float = 0
+    depth: int = 0
+    label: bool | None = None
+    block_place: int = 0
     is_silent: bool = False
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order, with references decoded and white space collapsed. Any markup is tolerated.
-
-    Some layouts put everything into a form or a "content-sidebar-wrap". If that leaves a page without
-    an article and takes most of its text, the wrappers of the article with the headline lose those roles.
-    """
+    """The blocks of a page in order, with references decoded and white space collapsed. Any markup is tolerated."""
     # Marked sections are not HTML and make the parser raise; browsers take them for comments.
-    html = _LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! ["))
-    page = _BlockParser().read(html)
-    if page.wrappers and not any(block.path & CONTENT and not block.path & BOILERPLATE for block in page.blocks):
-        unwrapped = _BlockParser(page.wrappers).read(html).blocks
-        if _plain_length(unwrapped) > 2 * _plain_length(page.blocks):
-            return unwrapped
-    return page.blocks
+    return _BlockParser().read(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! ["))).blocks
 
 
 class _BlockParser(HTMLParser):
-    """Collects `blocks`, and as `wrappers` the numbers of the elements around the first article with an `h1`."""
-
-    def __init__(self, known_wrappers: Container[int] = ()) -> None:
+    def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.wrappers: set[int] | None = None
-        self._known_wrappers = known_wrappers
-        self._numbers = count(1)
-        self._stack = [_Element("", 0, 0, 0, None, 0, 0)]
+        self._stack = [_Element("")]
+        self._last_depth = self._shallowest = self._shared_depth = 0
         self._open: Counter[str] = Counter()
         self._unseen = 0
         self._pieces: list[str] = []
@@ -133,9 +127,6 @@ class _BlockParser(HTMLParser):
             self._end_block()
             while (innermost := self._stack[self._stack[-1].block_place].tag) in ("p", *IMPLIED_ENDS.get(tag, ())):
                 self.handle_endtag(innermost)
-        if tag == "h1" and self._open["article"] and self.wrappers is None:
-            outside = takewhile(lambda element: element.tag != "article", self._stack)
-            self.wrappers = {element.number for element in outside if element.tag in WRAPPER_TAGS}
         if tag not in VOID_TAGS:
             self._push(tag, dict(attrs), is_block)
 
@@ -154,6 +145,7 @@ class _BlockParser(HTMLParser):
             self._unseen -= ended in UNSEEN_TAGS
             if ended == tag:
                 break
+        self._shallowest = min(self._shallowest, self._stack[-1].depth)
 
     def handle_data(self, data: str) -> None:
         if self._unseen or self._stack[-1].is_silent:
@@ -161,8 +153,10 @@ class _BlockParser(HTMLParser):
         self._pieces.append(data)
         if data and not data.isspace():
             element = self._stack[-1]
-            self._path = element.path if self._holder is None else self._path & element.path
-            self._holder = element
+            if self._holder is None:
+                self._path, self._shared_depth = element.path, self._shallowest
+            self._path &= element.path
+            self._holder, self._shallowest = element, element.depth
             self._linked += len(data.strip()) if self._open["a"] else 0
 
     def close(self) -> None:
@@ -173,26 +167,24 @@ class _BlockParser(HTMLParser):
         self._end_block()
 
     def _push(self, tag: str, attributes: dict[str, str | None], is_block: bool) -> None:
-        parent, bits, label, number = self._stack[-1], 0, self._stack[-1].label, next(self._numbers)
+        parent, bits, label = self._stack[-1], 0, self._stack[-1].label
         if tag in HEADINGS:
             # A heading's id is an anchor made of its own words, as in "search-for-life".
             attributes.pop("id", None)
         if tag not in ("html", "head", "body"):
             bits = (_TAG_BITS.get(tag) or _hashed_bit(tag)) if is_block else 0
             bits |= _attribute_bits(attributes) if attributes else 0
-        if number in self._known_wrappers:
-            bits &= ~WRAPPER_ROLES
         if LABEL_ATTRIBUTE in attributes:
             label = attributes[LABEL_ATTRIBUTE] == "1"
-        # The main element is never part of a menu or form, whatever its wrappers are called.
-        path = bits if tag == "main" else parent.path | bits
+        path = parent.path | bits
         if is_block:
-            self._stack.append(_Element(tag, path, bits, parent.depth + 1, label, len(self._stack), number))
+            inner, marks = 0 if bits & CONTENT else parent.inner | bits, parent.marks + _mark(bits)
+            self._stack.append(_Element(tag, path, inner, bits, marks, parent.depth + 1, label, len(self._stack)))
         else:
             # Invisible text and adverts inside a block cannot be labelled apart from it, so they are left out here.
             is_advert = tag in ADVERT_SLOT_TAGS and bool(bits & BIT["advert"])
             is_silent = parent.is_silent or is_advert or _is_invisible(attributes)
-            self._stack.append(parent._replace(tag=tag, path=path, label=label, number=number, is_silent=is_silent))
+            self._stack.append(parent._replace(tag=tag, path=path, label=label, is_silent=is_silent))
         self._open[tag] += 1
         self._unseen += tag in UNSEEN_TAGS
 
@@ -200,12 +192,17 @@ class _BlockParser(HTMLParser):
         if holder := self._holder:
             text = " ".join("".join(self._pieces).split())
             link_share = min(self._linked / len(text), 1.0)
-            self.blocks.append(Block(text, self._path, holder.leaf, holder.depth, link_share, holder.label))
+            levels = self._last_depth - self._shared_depth, holder.depth - self._shared_depth
+            place = self._path, holder.inner, holder.leaf, holder.marks
+            self.blocks.append(Block(text, *place, *levels, link_share, holder.label))
+            self._last_depth = holder.depth
         self._pieces, self._holder, self._linked = [], None, 0
 
 
-def _plain_length(blocks: list[Block]) -> int:
-    return sum(len(block.text) for block in blocks if not block.path & BOILERPLATE)
+def _mark(bits: int) -> float:
+    if not bits & BOILERPLATE:
+        return 0
+    return 0.5 if bits & CONTENT or bits & BOILERPLATE == BIT["doubtful"] else 1
 
 
 def _is_invisible(attributes: dict[str, str | None]) -> bool:

@@ -1,18 +1,34 @@
 """Training pages with known labels: a corpus's own sentences, set into randomly composed layouts.
 
 A sample of one site shows few layouts. These teach the block labeller every role, at any place on
-a page, and also pages whose markup announces nothing, where only the context tells the article.
+a page. They also show it markup that misleads, such as a form around everything or an article that
+is named after its subject, and markup that announces nothing, where only words and context tell.
 """
 
 from collections.abc import Sequence
 from html import escape
+from itertools import batched
 from random import Random
 from string import ascii_lowercase
 
 from millrace.llm.html_blocks import HEADINGS, LABEL_ATTRIBUTE, ROLES
 
 ABOVE, BESIDE = ("header", "menu", "notice", "advert", "form"), ("sidebar", "advert", "form", "notice", "hidden")
-BELOW = ("sidebar", "comments", "advert", "form", "menu")
+BELOW = ("sidebar", "comments", "advert", "form", "menu", "doubtful")
+WRAPPERS = ("form", "form", "sidebar", "menu", "header", "doubtful")
+SUBJECTS = ("comments", "comments", "doubtful", "doubtful", *ABOVE, "sidebar", "footer")
+PARAGRAPH_WORDS = 100
+# Stock phrases of comment threads and of the small print, with places for a number and a name.
+THREAD_HEADINGS = """
+    {0} Comments|{0} comments|Comments ({0})|Comments|1 Comment|{0} Responses|{0} replies|Reader comments|Leave a Reply
+    |{0} thoughts on {1}|Join the discussion|{0} Kommentare|{0} commentaires|{0} comentarios
+""".split("|")
+BYLINES = "{1} says:|{1} wrote:|Posted by {1}|{1}, {0} days ago|{1}".split("|")
+SMALL_PRINT = """
+    © 20{0} {1}|© {1}|Copyright 20{0} {1}|Copyright © 20{0} {1}. All rights reserved.|(c) 20{0} {1} Inc.|Powered by {1}
+    |© 20{0} {1} Ltd. All rights reserved|All rights reserved.|Privacy Policy - Terms of Use|Alle Rechte vorbehalten.
+    |Tous droits réservés.|Todos los derechos reservados.|This site uses cookies.|We use cookies on our website.
+""".split("|")
 PROSE_FRAMES = (
     *["<p>{}</p>"] * 10,
     "<div>{}</div>",
@@ -36,73 +52,111 @@ PHRASE_FRAMES = (
 class Composer:
     """Makes pages whose elements say in `data-main-text` whether they belong to the article."""
 
-    def __init__(self, sentences: Sequence[str], seed: int) -> None:
-        self._sentences = sentences or ["A plain sentence stands in here for the text that a corpus would give."]
+    def __init__(self, texts: Sequence[str], seed: int) -> None:
+        paragraphs = [" ".join(words) for text in texts for words in batched(text.split(), PARAGRAPH_WORDS)]
+        self._sentences = paragraphs or ["A plain sentence stands in here for the text that a corpus would give."]
         self._random = Random(seed)
-        self._announced = True
+        self._announced, self._clutter = True, 1.0
 
     def page(self) -> str:
-        self._announced = self._chance(0.85)
-        article_is_announced = self._announced and self._chance(0.75)
+        self._announced, self._clutter = self._chance(0.75), self._random.choice([0.1, 0.5, 1.0, 1.0])
+        article_is_announced = self._chance(0.75 if self._announced else 0.2)
         parts = self._article(article_is_announced)
         if article_is_announced:
-            middle = self._element(self._random.choice(["article", "article", "main"]), parts, True)
+            subject = self._word_for(self._random.choice(SUBJECTS)) if self._chance(0.25) else ""
+            middle = self._element(self._random.choice(["article", "article", "main"]), parts, True, subject)
             middle = self._loose_text() + middle + self._loose_text()
         else:
             middle = self._element(None, parts, True)
-        middle = self._extras(BESIDE, 0.15) + middle + self._extras(BELOW, 0.35)
+        middle = self._extras(BESIDE, 0.15) + middle + self._extras(BELOW, 0.3)
         if self._chance(0.4):
-            middle = self._element("main" if "<article" in middle else None, middle, False)
-        return self._extras(ABOVE, 0.5) + middle + self._extras(["footer"], 0.8) + self._extras(BESIDE, 0.1)
+            middle = self._element("main" if article_is_announced and "<article" in middle else None, middle, False)
+        below = self._extras(["footer"], 0.8) + self._extras(BESIDE, 0.1)
+        return self._wrapped(self._extras(ABOVE, 0.4) + self._wrapped(middle, 0.1 * article_is_announced) + below, 0.15)
+
+    def _wrapped(self, content: str, chance: float) -> str:
+        if not self._chance(chance):
+            return content
+        return self._element(self._random.choice(WRAPPERS), content, False, "content" if self._chance(0.2) else "")
 
     def _article(self, is_announced: bool) -> str:
-        parts = [f"<h1>{self._phrase()}</h1>"] if self._chance(0.8) else []
-        for _ in range(self._random.choice([1, 1, 2, 3, 5, 8, 14])):
+        headline = "<{0}>{1}</{0}>".format(self._random.choice(["h1", "h1", "h2"]), self._phrase())
+        headline = f"<header>{headline}</header>" if is_announced and self._chance(0.2) else headline
+        parts = [headline] if self._chance(0.85) else []
+        for _ in range(self._random.choice([1, 1, 2, 2, 3, 4, 9])):
             if self._chance(0.25):
                 parts.append(self._random.choice(PHRASE_FRAMES).format(*(self._phrase() for _ in range(3))))
             paragraph = self._random.choice(PROSE_FRAMES).format(self._prose())
             parts.append(self._element(None, paragraph, True) if self._chance(0.15) else paragraph)
             if is_announced and self._chance(0.04):
                 parts.append(f"<p><a>{self._phrase()}</a></p>")
+            while is_announced and self._chance(0.15):
+                heading = f"<h2>{self._phrase()}</h2>" if self._chance(0.7) else ""
+                parts.append(self._element("doubtful", f"{heading}<p>{self._prose()}</p>", True))
             if self._announced:
                 parts.append(self._extras(BESIDE, 0.02))
-        return "".join(parts) + (self._extras([*BELOW, "footer"], 0.08) if self._announced else "")
+        if self._announced and self._chance(0.1):
+            parts.append(self._element("doubtful", self._links(), False))
+        return "".join(parts) + (self._extras([*BELOW[:-1], "footer"], 0.08) if self._announced else "")
 
     def _extras(self, roles: Sequence[str], chance: float) -> str:
-        chosen = [role for role in self._random.sample(roles, len(roles)) if self._chance(chance)]
+        chosen = [role for role in self._random.sample(roles, len(roles)) if self._chance(chance * self._clutter)]
         if self._announced:
             return "".join(self._element(role, self._filling(), False) for role in chosen)
-        return "".join(self._element(None, self._links(), False) for _ in chosen)
+        fillings = {"comments": self._thread, "doubtful": self._thread, "footer": self._small_print}
+        return "".join(self._element(None, fillings.get(role, self._links)(), False) for role in chosen)
 
     def _filling(self) -> str:
         """Anything may stand in a part that announces itself, even a teaser or comment in an article element."""
         frames = (self._random.choice(PROSE_FRAMES) for _ in range(self._random.randint(1, 3)))
         prose = "".join(frame.format(self._prose()) for frame in frames)
         phrases = self._random.choice([*PHRASE_FRAMES, "<h1>{}</h1>"]).format(*(self._phrase() for _ in range(3)))
-        nested = f'<div class="{self._random.choice(["post", "content"])}">{prose}</div>'
-        bare = [self._links(), self._prose(), self._phrase()]
+        teaser = self._random.choice(["", f"<h1>{self._phrase()}</h1>"]) + prose
+        role, name = self._random.choice([("article", ""), (None, "content")])
+        nested = self._random.choice(["", phrases]) + self._element(role, teaser, False, name)
+        bare = [self._links(), self._prose(), self._phrase(), self._thread()]
         return self._random.choice([*bare, prose, phrases + prose, phrases, nested])
 
+    def _thread(self) -> str:
+        def comment() -> str:
+            byline = f"<div>{self._stock_phrase(BYLINES)}</div>" if self._chance(0.4) else ""
+            text = self._random.choice([self._prose, self._phrase])()
+            written = byline + self._random.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>"]).format(text)
+            return self._element(None, written, False) if self._chance(0.6) else written
+
+        tag, count = self._random.choice(["h2", "h3", "h4", "div"]), self._random.choice([1, 1, 2, 5])
+        return f"<{tag}>{self._stock_phrase(THREAD_HEADINGS)}</{tag}>" + "".join(comment() for _ in range(count))
+
+    def _small_print(self) -> str:
+        line = self._random.choice(["{}", "<p>{}</p>"]).format(self._stock_phrase(SMALL_PRINT))
+        return self._random.choice([line, line, f"<div>{self._links()}</div>{line}", self._links()])
+
+    def _stock_phrase(self, phrases: Sequence[str]) -> str:
+        name = " ".join(self._phrase().split()[:3])
+        return self._random.choice(phrases).format(self._random.randint(2, 40), name).strip()
+
+    def _word_for(self, role: str) -> str:
+        return self._random.choice(ROLES[role][1].split())
+
     def _loose_text(self) -> str:
         filling = self._random.choice([self._links(), self._phrase(), self._prose(), f"<p>{self._prose()}</p>"])
-        return self._element(None, filling, False) if self._chance(0.25) else ""
+        return self._element(None, filling, False) if self._chance(0.25 * self._clutter) else ""
 
     def _links(self) -> str:
         links = [f"<a>{self._phrase()}</a>" for _ in range(self._random.randint(1, 5))]
         frame, between = self._random.choice([("<ul><li>{}</ul>", "<li>"), ("{}", " | "), ("<p>{}</p>", "<p>")])
         return frame.format(between.join(links))
 
-    def _element(self, role: str | None, content: str, is_main: bool) -> str:
-        tag = self._random.choice(["div", "div", "div", "section", "td"])
+    def _element(self, role: str | None, content: str, is_main: bool, other_name: str = "") -> str:
+        tag = self._random.choice(["div", "div", "div", "section", "section", "td"])
         names = ["".join(self._random.choices(ascii_lowercase, k=7)) for _ in range(self._random.randint(0, 2))]
-        if role:
-            tags, words = (listed.split() for listed in ROLES[role])
-            if tags and self._chance(0.5):
-                tag = self._random.choice(tags)
-            else:
-                names.append(self._random.choice(words))
-                tag = "p" if "<" not in content and self._chance(0.3) else tag
-        return f'<{tag} class="{" ".join(names)}" {LABEL_ATTRIBUTE}="{is_main:d}">{content}</{tag}>'
+        if role and ROLES[role][0] and self._chance(0.5):
+            tag = self._random.choice(ROLES[role][0].split())
+        elif role:
+            names.append(self._word_for(role))
+            tag = "p" if "<" not in content and self._chance(0.3) else tag
+        element = f'<{tag} class="{" ".join(names)} {other_name}" {LABEL_ATTRIBUTE}="{is_main:d}">{content}</{tag}>'
+        return f"<table><tr>{element}</tr></table>" if tag == "td" else element
 
     def _prose(self) -> str:
         sentence = escape(self._random.choice(self._sentences))

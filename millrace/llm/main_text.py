@@ -7,7 +7,7 @@ Khosla, BoilerNet, 2020). Pages are independent, so extraction is one pass witho
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, compress, pairwise
 
@@ -20,24 +20,23 @@ from millrace.llm.batches import map_texts, offsets_of
 from millrace.llm.bilstm import BiLstm
 from millrace.llm.frames import hash_sample
 from millrace.llm.hashing import word_hashes
-from millrace.llm.html_blocks import BIT, BOILERPLATE, HASHED_BITS, PATH_BITS, Block, page_blocks
+from millrace.llm.html_blocks import BIT, BOILERPLATE, CONTENT, HASHED_BITS, PATH_BITS, ROLES, Block, page_blocks
 from millrace.llm.html_layouts import Composer
 
-WORD_BUCKETS = 32
-# A longer training page is learnt from its first and last blocks. Extraction always reads whole pages.
-TRAINING_BLOCKS = 64
+WORD_BUCKETS, MEASURES = 256, 13
+# Gradients flow back through at most this many blocks, so a longer training page is learnt in several pieces.
+UNROLLED_BLOCKS = 64
 
 
 @dataclass(frozen=True)
 class Training:
-    """The labeller learns from at most `sample_pages` pages of at most `sample_page_bytes` each, chosen by
-    hash, and from `composed_pages` that set their sentences into other layouts."""
+    """The labeller learns from at most `sample_pages` whole pages, chosen by hash, and from `composed_pages` that
+    set their sentences into other layouts."""
 
     sample_pages: int = 200
-    sample_page_bytes: int = 250_000
-    composed_pages: int = 1000
-    hidden: int = 16
-    steps: int = 400
+    composed_pages: int = 3000
+    hidden: int = 24
+    steps: int = 800
     seed: int = 0
 
 
@@ -52,21 +51,26 @@ class BlockLabeller:
         """Train on the `html` of some pages, which need no labels.
 
         A block's label is that of the nearest `data-main-text="1"` or `"0"` attribute. Without one, it is
-        taken from markup that announces an article or boilerplate, and the remaining blocks have none.
+        taken from the markup where that leaves no doubt, and the remaining blocks have none. Without
+        any pages, the labeller learns from composed ones alone.
         """
-        small = pages.select("html").where(F.octet_length("html") <= training.sample_page_bytes)
-        drawn = hash_sample(small, F.xxhash64("html"), training.sample_pages, pages.count())
-        sample = [page_blocks(html) for (html,) in drawn.collect()]
-        composer = Composer([block.text[:1000] for block in chain(*sample) if block.link_share < 0.5], training.seed)
-        composed = [page_blocks(composer.page()) for _ in range(training.composed_pages)]
-        examples = [_example(blocks) for blocks in (*sample, *composed) if blocks]
+        drawn = hash_sample(pages.select("html").dropna(), F.xxhash64("html"), training.sample_pages, pages.count())
+        return cls.of_sample([html for (html,) in drawn.collect()], training)
+
+    @classmethod
+    def of_sample(cls, htmls: Sequence[str], training: Training = Training()) -> BlockLabeller:
+        """Like `fit`, on pages that have been drawn already."""
+        sample = [page_blocks(html) for html in htmls]
+        composer = Composer([block.text for block in chain(*sample) if block.link_share < 0.5], training.seed)
+        composed = (page_blocks(composer.page()) for _ in range(training.composed_pages))
+        examples = [example for blocks in chain(sample, composed) for example in _examples(blocks)]
         return cls(BiLstm.fit(examples, training.hidden, training.steps, training.seed))
 
     def extract(self, htmls: pa.Array) -> pa.Array:
         """For each page, the blocks that the network takes for main text, joined by line feeds."""
         pages = [page_blocks(html) for html in htmls.to_pylist()]
         blocks, lengths = list(chain(*pages)), np.array(list(map(len, pages)))
-        is_main = (self.network.margins(_vectors(blocks), lengths) > 0).tolist()
+        is_main = (self.network.margins(_vectors(pages), lengths) > 0).tolist()
         spans = pairwise(offsets_of(lengths).tolist())
         chosen = (compress(blocks[first:last], is_main[first:last]) for first, last in spans)
         return pa.array(["\n".join(block.text for block in page) for page in chosen], pa.string())
@@ -77,45 +81,59 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
 
     References are decoded, white space in a block becomes one space, and blocks are joined by one
     line feed. A null or empty page, or one without an article, has an empty text. Broken markup is
-    tolerated. Every row comes back with its other columns, repeated rows included.
+    tolerated. Every row comes back with its other columns, repeated rows included, and no rows give no rows.
     """
     return pages.withColumn("text", map_texts("html", labeller.extract, "string"))
 
 
-def _vectors(blocks: Sequence[Block]) -> np.ndarray:
-    """For each block: path bits, the innermost element's bits, hashed word shares, a few measures, and a constant."""
+def _vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
+    """For each block: the bits of its path, its hashed word shares, a few measures, and a constant."""
+    blocks = list(chain(*pages))
     hashes, offsets = word_hashes(pa.array([block.text for block in blocks], pa.large_string()))
-    counts = np.diff(offsets)
+    counts, words = np.diff(offsets), np.zeros((len(blocks), WORD_BUCKETS), np.float32)
     cells = np.repeat(np.arange(len(blocks)) * WORD_BUCKETS, counts) + (hashes % WORD_BUCKETS).astype(np.int64)
-    words = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS) / (counts[:, None] + 4)
-    measures = [(block.link_share, min(block.depth, 32) / 32, block.text[-1] in ".!?", 1) for block in blocks]
+    np.add.at(words.reshape(-1), cells, np.repeat(1 / (counts + np.float32(1)), counts).astype(np.float32))
     parts = (
         _bits([block.path for block in blocks]),
+        _bits([block.inner for block in blocks])[:, : len(ROLES)],
         _bits([block.leaf for block in blocks])[:, :-HASHED_BITS],
         words,
         np.minimum(np.log1p(counts[:, None]) / 5, 1),
-        np.reshape(measures, (-1, 4)),
+        np.reshape([row for page in pages for row in _measures(page)], (-1, MEASURES)),
     )
     return np.concatenate(parts, axis=1, dtype=np.float32)
 
 
+def _measures(page: Sequence[Block]) -> Iterator[tuple[float, ...]]:
+    """What a block is like, how far it lies from the one before, and how its marks compare with its page's."""
+    content = [block for block in page if block.path & CONTENT]
+    fewest_marks = min((block.marks for block in content or page), default=0)
+    unlinked = [len(block.text) * (1 - block.link_share) for block in page]
+    unmarked_share = sum(compress(unlinked, (block.marks < fewest_marks for block in page))) / (sum(unlinked) + 1)
+    for block in page:
+        text, surplus = block.text, block.marks - fewest_marks
+        steps = block.closed > 1, block.closed > 2, block.opened > 1, block.opened > 2
+        standing = surplus > 0, surplus >= 1, surplus < 0, unmarked_share, bool(content)
+        yield block.link_share, text[-1] in ".!?", text[0].isdigit(), *steps, *standing, 1
+
+
 def _bits(masks: Sequence[int]) -> np.ndarray:
     width = (PATH_BITS + 7) // 8
     packed = np.frombuffer(b"".join(mask.to_bytes(width, "little") for mask in masks), np.uint8)
     return np.unpackbits(packed.reshape(-1, width), axis=1, count=PATH_BITS, bitorder="little")
 
 
-def _example(blocks: list[Block]) -> tuple[np.ndarray, np.ndarray]:
+def _examples(blocks: Sequence[Block]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     clean = [block.path for block in blocks if not block.path & BOILERPLATE]
     container = next((BIT[role] for role in ("article", "main") if any(path & BIT[role] for path in clean)), None)
 
     def label(block: Block) -> float:
         if block.label is not None:
             return block.label
-        if block.path & BOILERPLATE:
-            return 0
-        return np.nan if container is None else bool(block.path & container)
+        if container is None or (block.path & container and block.path & BOILERPLATE):
+            return np.nan
+        return bool(block.path & container)
 
-    if len(blocks) > TRAINING_BLOCKS:
-        blocks = blocks[: TRAINING_BLOCKS // 2] + blocks[-TRAINING_BLOCKS // 2 :]
-    return _vectors(blocks), np.array(list(map(label, blocks)), np.float32)
+    vectors, labels = _vectors([blocks]).astype(np.float16), np.array(list(map(label, blocks)), np.float32)
+    for first in range(0, len(blocks), UNROLLED_BLOCKS):
+        yield vectors[first : first + UNROLLED_BLOCKS], labels[first : first + UNROLLED_BLOCKS]

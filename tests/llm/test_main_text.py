@@ -9,7 +9,7 @@ import pytest
 from millrace.llm import queries
 from millrace.llm.bilstm import BiLstm
 from millrace.llm.html_blocks import page_blocks
-from millrace.llm.main_text import BlockLabeller, extract_main_text
+from millrace.llm.main_text import BlockLabeller, Training, extract_main_text
 from tests.llm.support import prose, with_clashing_columns
 from tests.support.tables import frame, tuples
 
@@ -17,6 +17,7 @@ PAGES = "page_id long, html string"
 ONE, TWO, NOISE = (prose(number, 40) + "." for number in range(3))
 STORY, STORY_TEXT = f"<h1>A title</h1><p>{ONE}</p><p>{TWO}</p>", f"A title\n{ONE}\n{TWO}"
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/n">News</a><li><a href="/a">About us</a></ul>'
+FOOTER = "<footer>Made by Example Media</footer>"
 LAYOUTS = {
     "landmarks": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main>{STORY}</main><aside><p>{NOISE}</p></aside>",
     "classes": f'<div id="cookieNotice">{NOISE}</div><div class="post-body">{STORY}</div><p id="footer">{NOISE}</p>',
@@ -35,6 +36,21 @@ LAYOUTS = {
     "long teaser": f'<div class="sidebar"><article><h1>More</h1><p>{NOISE * 9}</article></div><main>{STORY}</main>',
     "short teaser": f'<div>{STORY}</div><div class="sidebar"><article><h1>More</h1><p>{NOISE}</article></div>',
     "heading anchor": f'<article><h1 id="search-for-life">A title</h1><p>{ONE}<p>{TWO}</article>',
+    "open for comments": f'<nav>{LINKS}</nav><article class="post comments-open">{STORY}</article>{FOOTER}',
+    "named for its subject": f'<nav>{LINKS}</nav><article id="social-housing-plan">{STORY}</article>{FOOTER}',
+    "a recipe": f'<article id="cookie-recipe">{STORY}</article><div id="comments"><article><p>{NOISE}</article></div>',
+    "h2 headline in a form": f"<form><nav>{LINKS}</nav><article>{STORY.replace('h1', 'h2')}</article>{FOOTER}</form>",
+    "content in a form": f'<form><nav>{LINKS}</nav><div class="content">{STORY}</div>{FOOTER}</form>',
+    **{
+        f"section {name}": f'<article><h1>A title</h1><p>{ONE}</p><section id="{name}"><p>{TWO}</p></section></article>'
+        for name in ("discussion", "related-work", "legal-background")
+    },
+    "related links": f'<article>{STORY}<div class="related">{LINKS}</div></article>{FOOTER}',
+    "meaningless names": (
+        f'<div class="x1">{LINKS}</div><div class="x2">{STORY}</div><div class="x3"><h3>3 Comments</h3><p>{NOISE}</p>'
+        '</div><div class="x4">© 2024 Example Media. All rights reserved.</div>'
+    ),
+    "table layout": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Copyright 1999 Example</table>",
 }
 
 
@@ -92,6 +108,17 @@ def test_the_article_is_found_in_layouts_that_training_never_saw(spark, labeller
     assert dict(zip(LAYOUTS, extracted(spark, labeller, LAYOUTS.values()))) == dict.fromkeys(LAYOUTS, STORY_TEXT)
 
 
+def test_labels_in_the_middle_of_a_long_and_large_page_are_learnt(spark):
+    def page(number, paragraphs):
+        ours = f"<p>{prose(number, 400)}." * paragraphs
+        return f'<article>{ours}<p class="blurb" data-main-text="0">Tide tables inside</p>{ours}</article>'
+
+    pages = frame(spark, PAGES, [(number, page(number, 70)) for number in range(60)])
+    labeller = BlockLabeller.fit(pages, Training(composed_pages=200, steps=200))
+    assert len(page(0, 70)) > 250_000
+    assert extracted(spark, labeller, [page(99, 3)]) == ["\n".join([f"{prose(99, 400)}."] * 6)]
+
+
 def test_odd_pages_are_read_whole(spark, labeller):
     long, deep = f"<article>{f'<p>{ONE}' * 5000}</article>", f"<article>{'<div>' * 20_000}<p>{ONE}"
     texts = extracted(spark, labeller, [None, "", "<html></html>", f"<nav>{LINKS}</nav>", long, deep])
