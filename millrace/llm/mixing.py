@@ -41,10 +41,10 @@ class Recipe:
 def allot(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """`(doc_id, source, size, source_size, target, copies)` for every row of `(doc_id, text, source, ...)`.
 
-    Sizes are words, none in a null text. Each source's words, copies counted, miss its target by
-    at most half a document. A null source is a source, and one without words or weight gets no
-    copies. Rows equal in id and text tie, so they get the same number of copies. Other columns are
-    ignored, and no rows give no rows.
+    Sizes are all words of a text, however long, and none in a null one. Each source's words, copies
+    counted, miss its target by at most half a document. A null source is a source, and one without words
+    or weight gets no copies. Rows equal in id and text tie, so they get the same number of copies. Other
+    columns are ignored, and no rows give no rows.
     """
     sized = materialize(_sized(docs, recipe))
     rows, plan = look_up(sized, _plan(sized, recipe), {"source": F.col("source")})

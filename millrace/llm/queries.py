@@ -16,6 +16,7 @@ from millrace.llm.pii import FORMATS, find_personal_data
 from millrace.llm.quality import REPETITIVE, TOO_SHORT, HostRules
 from millrace.llm.sharding import ShardTree, assign_shards
 from millrace.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity
+from millrace.storage import StoragePath
 from millrace.workspace import new_folder
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -45,9 +46,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which copy of its text stays and how many there are."""
-    job = StreamingDeduplicator(spark, table_path(data_dir, "documents"), new_folder(spark, "dedup"))
+    folder = new_folder(spark, "dedup")
+    job = StreamingDeduplicator(spark, table_path(data_dir, "documents"), folder).catch_up()
+    StoragePath(spark, folder).delete_on_exit()
     digest = F.lower(F.hex("sha256")).alias("text_sha256")
-    return job.catch_up().decisions().select("doc_id", "keep_id", "group_size", "kept", digest)
+    return job.decisions().select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
 def is_held_out() -> Column:
@@ -75,7 +78,10 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's size, checksum, shard and slot, and the shard that it would have with one shard more."""
+    """Each document's size, checksum, shard and slot, and the shard that it would have with one shard more.
+
+    A null text has the size and checksum of an empty one, and a long text is measured whole.
+    """
     text = F.coalesce("text", F.lit(""))
     records = read_corpus(spark, data_dir, "documents").select(
         "doc_id",

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millrace.llm.spans import let
+
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 3
@@ -39,7 +41,7 @@ def measure_text(text: Column) -> Column:
         return F.struct(*(count.cast("long").alias(name) for name, count in measures.items()))
 
     filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _bound(F.struct(words_of(text).alias("words"), filled_lines.alias("lines")), counts)
+    return let(F.struct(words_of(text).alias("words"), filled_lines.alias("lines")), counts)
 
 
 def _repeated_windows(words: Column) -> Column:
@@ -74,14 +76,9 @@ def _with_a_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
 
         return F.filter(ordered, has_twin)
 
-    return _bound(F.sort_array(entries), twins)
+    return let(F.sort_array(entries), twins)
 
 
 def _covered_words(starts: Column) -> Column:
     places = F.transform(starts, lambda start: F.array(*(start + step for step in range(WINDOW_WORDS))))
     return F.size(F.array_distinct(F.flatten(places)))
-
-
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once. Written inside a lambda, it would be computed again for every element."""
-    return F.transform(F.array(value), use)[0]
