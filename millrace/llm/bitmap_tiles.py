@@ -3,6 +3,7 @@
 Each set is hashed into a bitmap. A bit in which two bitmaps differ stands for a shingle that only
 one of the sets has, so the number of such bits bounds their overlap from above (Sandes, Teodoro
 and Melo, Bitmap Filter, 2020). Only pairs that pass this bound have their arrays intersected.
+A shingle flips its bit instead of setting it, so those of a shared template cancel out and hide no others.
 """
 
 from itertools import pairwise
@@ -20,9 +21,9 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
     sizes = np.diff(offsets)
     widths = 1 << np.ceil(np.log2(np.maximum(BITS_PER_SHINGLE * sizes, 64))).astype(np.int64)
     firsts = offsets_of(widths)
-    bits = np.zeros(firsts[-1], bool)
-    bits[np.repeat(firsts[:-1], sizes) + (shingles & np.repeat(widths - 1, sizes))] = True
-    packed = np.packbits(bits).tobytes()
+    flips = np.zeros(firsts[-1], np.uint8)
+    np.add.at(flips, np.repeat(firsts[:-1], sizes) + (shingles & np.repeat(widths - 1, sizes)), np.uint8(1))
+    packed = np.packbits(flips & 1).tobytes()
     return pa.array([packed[first:last] for first, last in pairwise((firsts // 8).tolist())], pa.binary())
 
 
@@ -34,7 +35,7 @@ class SignatureTile:
         self._sizes = table["size"].to_numpy()
         bitmaps = [np.frombuffer(bitmap, np.uint64) for bitmap in table["bitmap"].to_pylist()]
         width = min(map(len, bitmaps))
-        self._bitmaps = np.array([np.bitwise_or.reduce(bitmap.reshape(-1, width)) for bitmap in bitmaps])
+        self._bitmaps = np.array([np.bitwise_xor.reduce(bitmap.reshape(-1, width)) for bitmap in bitmaps])
 
     def candidates(self, probe: int, among: np.ndarray) -> np.ndarray:
         """Those of the marked documents that the sizes and then the bitmaps allow to link to a probe."""
@@ -52,6 +53,16 @@ class SignatureTile:
             marked[probe] |= len(found) > 0
         return marked
 
+    def meetings(self, labels: np.ndarray, probes: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a document and a cell of the other side, probes or not, where it may link to another label."""
+        numbers, places = np.unique(cells, return_inverse=True)
+        met = np.zeros((len(cells), len(numbers)), bool)
+        for probe in np.flatnonzero(probes):
+            found = self.candidates(probe, ~probes & (labels != labels[probe]))
+            met[probe, places[found]] = met[found, places[probe]] = True
+        documents, columns = np.nonzero(met)
+        return documents, numbers[columns]
+
     def _links(self, probe: int, others: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
         return 100 * overlaps >= self._percent * (self._sizes[probe] + self._sizes[others] - overlaps)
 

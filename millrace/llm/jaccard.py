@@ -39,6 +39,8 @@ PROFILE = "size long, digest binary, bitmap binary, common array<struct<shingle:
 EXTRA_SHINGLES, EXTRA_ONE_IN = 3, 32
 # What a document weighs in a tile besides its shingles, which bounds a tile's number of documents.
 DOCUMENT_WEIGHT = 512
+# Bitmaps are so much smaller than sets that this many cells of them are screened together.
+CELLS_PER_STRIP = 8
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ class JaccardJoin:
     Words are separated by ASCII white space, and A-Z count as a-z. With fewer than `width` words, the
     whole sequence is the one shingle. A null or wordless text has an empty set and links to nothing.
     Texts are read whole. Rows that share a `doc_id` are one document with the links of all of them,
-    and a row with a null id links to nothing. Columns other than `doc_id` and `text` are ignored.
+    and a row with a null id links to nothing. Other columns are ignored, and no rows give no rows.
 
     The last two fields change the cost and never the result: `tile_shingles` is the size of a tile,
     and `common_shingles` bounds the broadcast list of shingles that are put last when choosing the rarest.
@@ -72,10 +74,12 @@ class JaccardJoin:
         with Scratch(docs.sparkSession) as scratch:
             sets, copies, members = self._prepare(docs, scratch)
             links = copies.select(F.col("doc_id").alias("a"), F.col("original").alias("b"))
-            components = connected_components(links.unionByName(self._links_within_cells(docs, members)))
+            hopeful = scratch.keep(self._screened(members, sets))
+            components = connected_components(links.unionByName(self._links_within_cells(docs, hopeful)))
             unresolved = scratch.keep(self._with_strays(members.where(F.col("cells") > 1), components))
             if not unresolved.isEmpty():
-                links = scratch.keep(self._run(self._tiles_across_cells(docs, unresolved), Tile.connect, Tile.LINKS))
+                tiles = self._tiles_across_cells(docs, scratch.keep(self._meetings(unresolved, sets)))
+                links = scratch.keep(self._run(tiles, Tile.connect, Tile.LINKS))
                 if not links.isEmpty():
                     components = connected_components(components.toDF("a", "b").unionByName(links))
             labelled = _labelled(sets.select("doc_id", "size"), components)
@@ -84,9 +88,10 @@ class JaccardJoin:
     def pairs(self, docs: DataFrame) -> DataFrame:
         """Every link `(a, b, similarity)` with `a < b`. A copy of a set is linked only to that set's smallest id."""
         with Scratch(docs.sparkSession) as scratch:
-            _, copies, members = self._prepare(docs, scratch)
+            sets, copies, members = self._prepare(docs, scratch)
             everyone = members.selectExpr("*", "doc_id AS label", "true AS stray", "cells AS stray_cells")
-            found = self._run(self._tiles_across_cells(docs, everyone), Tile.pairs, Tile.PAIRS)
+            tiles = self._tiles_across_cells(docs, scratch.keep(self._meetings(everyone, sets)))
+            found = self._run(tiles, Tile.pairs, Tile.PAIRS)
             found = found.union(copies.select("original", "doc_id", F.lit(1.0)))
             return materialize(found.groupBy("a", "b").agg(F.max("similarity").alias("similarity")))
 
@@ -105,7 +110,7 @@ class JaccardJoin:
         copies = join_by_key(filled, originals.where(F.col("original") < F.col("last")), ["digest"])
         copies = scratch.keep(copies.where(F.col("doc_id") > F.col("original")).select("doc_id", "digest", "original"))
         blocks = scratch.keep(self._blocks(self._prefixes(docs, self._commonest(filled, scratch), copies)))
-        return sets, copies, scratch.keep(self._screened(self._bands(blocks), filled))
+        return sets, copies, scratch.keep(self._bands(blocks))
 
     def _profile(self, texts: pa.Array) -> pa.Array:
         """Each set's size, digest and bitmap. A chunk's common shingles are listed with their first text."""
@@ -194,21 +199,23 @@ class JaccardJoin:
         return members.where(has_partner).select(*BAND, "doc_id", "size", "cells")
 
     def _screened(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Drop the members whose bitmap rules out their whole band. A band of several cells keeps all of them."""
+        """Each member's `tiles`: those of its own cells in which the bitmaps leave it a possible partner.
 
-        def screen(table: pa.Table) -> pa.Table:
-            is_whole = table["cells"][0].as_py() == 1
-            kept = table.filter(SignatureTile(table, self.percent).has_candidate()) if is_whole else table
-            return kept.select([*BAND, "doc_id", "size", "cells"])
+        A member of a split band enters two cells, which ties a family's cells together.
+        """
 
-        signed = members.join(sets.select("doc_id", "size", "bitmap"), ["doc_id", "size"])
-        return signed.withColumn("tile", _cell("cells", 0)).groupBy(*BAND, "tile").applyInArrow(screen, members.schema)
+        def screen(table: pa.Table) -> pa.Table:
+            return table.drop_columns("bitmap").filter(SignatureTile(table, self.percent).has_candidate())
 
-    def _links_within_cells(self, docs: DataFrame, members: DataFrame) -> DataFrame:
-        """Compare within each cell. A member of a split band enters two cells, which ties a family's cells together."""
+        member = [*BAND, "doc_id", "size"]
         cell = F.explode(F.array_distinct(F.array(_cell("cells", 0), _cell("cells", 1))))
-        roles = {"tile": cell, "label": F.col("doc_id"), "probes": F.lit(True), "is_probed": F.lit(True)}
-        return self._run(self._with_shingles(docs, members).withColumns(roles), Tile.connect, Tile.LINKS)
+        entries = _signed(members, sets).select(*member, cell.alias("tile"), "bitmap")
+        hopeful = entries.groupBy(*BAND, "tile").applyInArrow(screen, entries.drop("bitmap").schema)
+        return hopeful.groupBy(*member).agg(F.collect_set("tile").alias("tiles"))
+
+    def _links_within_cells(self, docs: DataFrame, hopeful: DataFrame) -> DataFrame:
+        roles = {"tile": F.explode("tiles"), "label": F.col("doc_id"), "probes": F.lit(True), "is_probed": F.lit(True)}
+        return self._run(self._with_shingles(docs, hopeful).withColumns(roles), Tile.connect, Tile.LINKS)
 
     def _with_strays(self, members: DataFrame, components: DataFrame) -> DataFrame:
         """The members of bands that span several classes. A `stray` is not in its band's largest class."""
@@ -218,19 +225,36 @@ class JaccardJoin:
         members = join_by_key(members, largest, BAND).withColumn("stray", F.col("label") != F.col("largest"))
         return join_by_key(members, members.where("stray").groupBy(*BAND).agg(self._cells().alias("stray_cells")), BAND)
 
-    def _tiles_across_cells(self, docs: DataFrame, members: DataFrame) -> DataFrame:
-        """A grid for each band, in which every cell of strays meets every cell of all members."""
+    def _meetings(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """Each member's `tiles` in which it may link to another class, as far as bitmaps can tell.
 
-        def entry(row: Column, column: Column, probes: bool) -> Column:
-            return F.struct((row * F.col("cells") + column).alias("tile"), F.lit(probes).alias("probes"))
-
-        def every(count: str) -> Column:
-            return F.sequence(F.lit(0), F.col(count) - 1)
+        The tiles form a grid for each band, in which every cell of strays meets every cell of all members.
+        """
 
-        probing = F.transform(every("cells"), lambda column: entry(_cell("stray_cells", 0), column, True))
-        probed = F.transform(every("stray_cells"), lambda row: entry(row, _cell("cells", 0), False))
-        entries = F.when(F.col("stray"), F.concat(probing, probed)).otherwise(probed)
-        tiled = self._with_shingles(docs, members).select("*", F.inline(entries))
+        def screen(table: pa.Table) -> pa.Table:
+            labels, probes, cells = (table[name].to_numpy() for name in ("label", "probes", "cell"))
+            rows, met = SignatureTile(table, self.percent).meetings(labels, probes, cells)
+            tiles = np.where(probes[rows], cells[rows] << 32 | met, met << 32 | cells[rows])
+            return table.select([*member, "probes"]).take(rows).append_column("tile", pa.array(tiles))
+
+        def entries(own: str, other: str, probes: bool) -> Column:
+            def entry(other_strip: Column) -> Column:
+                row, column = (strip, other_strip) if probes else (other_strip, strip)
+                tile = F.shiftleft(row, 32) + column
+                return F.struct(F.lit(probes).alias("probes"), tile.alias("tile"), _cell(own, 0).alias("cell"))
+
+            strip = F.floor(_cell(own, 0) / CELLS_PER_STRIP)
+            return F.transform(F.sequence(F.lit(0), F.floor((F.col(other) - 1) / CELLS_PER_STRIP)), entry)
+
+        member = [*BAND, "doc_id", "size", "label"]
+        probing, probed = entries("stray_cells", "cells", True), entries("cells", "stray_cells", False)
+        both = F.when(F.col("stray"), F.concat(probing, probed)).otherwise(probed)
+        grid = _signed(members, sets).select(*member, F.inline(both), "bitmap")
+        met = grid.groupBy(*BAND, "tile").applyInArrow(screen, grid.drop("cell", "bitmap").schema)
+        return met.groupBy(*member).agg(F.collect_set(F.struct("tile", "probes")).alias("tiles"))
+
+    def _tiles_across_cells(self, docs: DataFrame, meetings: DataFrame) -> DataFrame:
+        tiled = self._with_shingles(docs, meetings).select("*", F.inline("tiles"))
         return tiled.withColumn("is_probed", ~F.col("probes"))
 
     def _with_shingles(self, docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -261,6 +285,10 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
 
+def _signed(members: DataFrame, sets: DataFrame) -> DataFrame:
+    return members.join(sets.select("doc_id", "size", "bitmap"), ["doc_id", "size"])
+
+
 def _cell(count: str, seed: int) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col(count))
 

@@ -10,7 +10,7 @@ from millrace.llm import queries, sql
 from millrace.llm.batches import lists
 from millrace.llm.bitmap_tiles import SignatureTile, signatures
 from millrace.llm.hashing import shingle_sets
-from millrace.llm.jaccard import JaccardJoin
+from millrace.llm.jaccard import DOCUMENT_WEIGHT, JaccardJoin
 from tests.llm.support import documents, odd_documents, prose
 from tests.support.tables import assert_same_rows, tuples
 
@@ -74,6 +74,22 @@ def test_classes_equal_those_of_all_pairs(spark, join):
     assert tuples(join.classes(documents(spark, texts))) == plain_classes(texts, join)
 
 
+def test_templated_pages_send_only_bitmaps_through_the_grid(spark, monkeypatch):
+    chance, join, sent = random.Random(0), JaccardJoin(tile_shingles=20_000), []
+    snippets = [prose(f"snippet {number}", 20) for number in range(60)]
+    texts = [" ".join([prose("template", 300), *chance.sample(snippets, 6)]) for _ in range(500)]
+    tiles = JaccardJoin._tiles_across_cells
+
+    def counting(self, docs, meetings):
+        sent.append(meetings.selectExpr("sum(size(tiles))").first()[0])
+        return tiles(self, docs, meetings)
+
+    monkeypatch.setattr(JaccardJoin, "_tiles_across_cells", counting)
+    assert tuples(join.classes(documents(spark, texts))) == plain_classes(texts, join)
+    cells = len(texts) * (420 + DOCUMENT_WEIGHT) / join.tile_shingles
+    assert 0 < sent[0] < 2 * cells * len(texts) / 3
+
+
 def test_every_link_between_different_sets_is_listed(spark, no_broadcasts):
     join, texts = JaccardJoin(tile_shingles=5000), list({plain_set(text): text for text in families(1)}.values())
     copy = (0, len(texts), 1.0)
