@@ -39,6 +39,8 @@ STATE_SETTINGS = {
     # Otherwise every partition reserves megabytes of disk before it holds a key.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+# A catch-up has few batches, so it closes each partition's store with its task and leaves the memory to later work.
+CATCH_UP_SETTINGS = {**STATE_SETTINGS, "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 class StreamingDeduplicator:
@@ -67,12 +69,12 @@ class StreamingDeduplicator:
 
     def catch_up(self) -> Self:
         """Process the files that have arrived, then stop."""
-        self._start(availableNow=True).awaitTermination()
+        self._start(CATCH_UP_SETTINGS, availableNow=True).awaitTermination()
         return self
 
     def follow(self, every: timedelta = timedelta(minutes=1)) -> StreamingQuery:
         """Keep processing new files until the returned query is stopped."""
-        return self._start(processingTime=interval(every))
+        return self._start(STATE_SETTINGS, processingTime=interval(every))
 
     def decisions(self) -> DataFrame:
         """`(doc_id, keep_id, group_size, kept, sha256, file, row)` for every row seen so far, dropped ones too."""
@@ -99,11 +101,11 @@ class StreamingDeduplicator:
         rows, match = look_up(docs, dropped, dict(zip(LOCATOR, _locator(docs))))
         return rows.where(F.col(match).isNull()).drop(match)
 
-    def _start(self, **trigger: bool | str) -> StreamingQuery:
+    def _start(self, settings: Mapping[str, str], **trigger: bool | str) -> StreamingQuery:
         options = {"recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE, "maxBytesPerTrigger": self._batch_bytes}
         stream = self._spark.readStream.schema(COLUMNS_READ).options(**options).parquet(self._source)
         writer = self._entries(stream).writeStream.outputMode("update").foreachBatch(self._record)
-        with _settings(self._spark, STATE_SETTINGS):
+        with _settings(self._spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=self._progress)
 
     def _documents(self, schema: StructType | str = COLUMNS_READ) -> DataFrame:
