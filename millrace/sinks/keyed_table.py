@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.times import instant, utc_date
 from millrace.operators.keyed import earliest_by_key, join_by_key, latest_by_key, sum_by_key
+from millrace.sinks.extents import FEW_FILES, locate, paths_for, record_extents
 from millrace.sinks.meter import Meter
-from millrace.sinks.probes import HASH, INDEXED_PARQUET, Probe, clustered, filters
+from millrace.sinks.probes import HASH, INDEXED_PARQUET, Probe, clustered, in_scans, search
 from millrace.storage import StoragePath
 
 MAX_FOLDERS = 16
@@ -32,8 +33,9 @@ class KeyedTable:
     The folder `batches-<first>-<last>` holds the changes of those batches. Rows are sorted by the day
     of `time_column`, which must never change for a key, then by a hash of the first key, then by time.
     A lookup reads about one short page for each value of the first key, in each folder and day that
-    it cannot rule out. Once there are many folders, the newest are merged into one; an old one is
-    rewritten only when as many bytes have come after it.
+    it cannot rule out, and of a large folder it opens only the files that can hold those values. Once
+    there are many folders, the newest are merged into one; an old one is rewritten only when as many
+    bytes have come after it.
 
     A change or lookup reads its input more than once, so a costly input should be materialized.
     """
@@ -156,6 +158,10 @@ class KeyedTable:
         with self._root.drafting() as draft:
             clustered(changes, *order).write.save(str(draft), self.file_format, **INDEXED_PARQUET)
             (draft / "_schema.json").create(changes.schema.json())
+            if self.file_format == "parquet" and len(draft.children()) > FEW_FILES:
+                files = (f"{draft}/{name}" for name in draft.children())
+                written = changes.sparkSession.read.schema(changes.schema).parquet(*files)
+                record_extents(draft, written, self.time_column)
             draft.publish_as(self._folder(span))
         Meter.wrote(self.path, lambda: self._scan([span]).count())
 
@@ -164,24 +170,30 @@ class KeyedTable:
         size = sum(self._folder(span).size() for span in spans)
         if size <= SMALL_TABLE_BYTES or self.file_format != "parquet":
             return self._changes(spans)
-        hashed = F.xxhash64(F.col(self.keys[0]).try_cast(self._schema(spans)[self.keys[0]].dataType))
+        schema = self._schema(spans)
+        hashed = F.xxhash64(F.col(self.keys[0]).try_cast(schema[self.keys[0]].dataType))
         ends = ((F.min, earliest), (F.max, latest))
         times = [F.when(F.bool_and(time.isNotNull()), end(F.unix_micros(time))) for end, time in ends]
         most = min(MAX_PROBES, 1 + size // BYTES_PER_PROBE)
-        probes = [Probe(*row) for row in wanted.groupBy(hashed).agg(*times).take(most + 1)]
+        asked = wanted.groupBy(hashed).agg(*times).toDF(*Probe._fields)
+        probes = [Probe(*row) for row in asked.take(most + 1)]
+        extents = locate([self._folder(span) for span in spans], asked)
         if len(probes) <= most:
-            return self._changes(spans, *filters(probes, self.time_column))
-        overall = wanted.agg(*times).first() if self.time_column else (None, None)
-        return self._changes(spans, self._between(*overall))
+            parts = [(paths_for(group, extents), search(group, self.time_column)) for group in in_scans(probes)]
+        else:
+            overall = wanted.agg(*times).first() if self.time_column else (None, None)
+            parts = [(tuple(sorted({extent.path for extent in extents})), self._between(*overall))]
+        opened = cache(lambda paths: self.spark.read.schema(schema).parquet(*paths))
+        scans = [opened(paths).where(condition) for paths, condition in parts if paths]
+        return Meter.reading(self.path, reduce(DataFrame.union, scans or [self._scan(spans[-1:]).where("false")]))
 
     def _between(self, earliest: int | None, latest: int | None) -> Column:
         is_late_enough = F.lit(True) if earliest is None else F.col(self.time_column) >= instant(earliest)
         return is_late_enough if latest is None else is_late_enough & (F.col(self.time_column) <= instant(latest))
 
-    def _changes(self, spans: list[Span], *conditions: Column | str) -> DataFrame:
-        """The stored changes, or those that meet one of some disjoint conditions, each of which gets its own scan."""
-        scan = self._scan(spans)
-        return Meter.reading(self.path, reduce(DataFrame.union, [scan.where(one) for one in conditions] or [scan]))
+    def _changes(self, spans: list[Span], condition: Column | str = "true") -> DataFrame:
+        """The stored changes that meet a condition."""
+        return Meter.reading(self.path, self._scan(spans).where(condition))
 
     def _scan(self, spans: list[Span]) -> DataFrame:
         return self.spark.read.load([str(self._folder(span)) for span in spans], self.file_format, self._schema(spans))

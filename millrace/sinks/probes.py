@@ -7,7 +7,7 @@ lookup to one page for each key, and a bloom filter spares it the row groups tha
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.session import shuffle_partitions
@@ -39,22 +39,31 @@ class Probe(NamedTuple):
     latest: int | None = None
 
 
+def range_count(spark: SparkSession) -> int:
+    """Into how many ranges of the hash this session cuts what it writes."""
+    return 2 * shuffle_partitions(spark)
+
+
+def hash_range(hashed: Column, ranges: Column) -> Column:
+    """The number of a hash's range, out of so many equally wide ones."""
+    return F.shiftright(F.shiftrightunsigned(hashed, 32) * ranges, 32)
+
+
 def clustered(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Give each task a few unbroken ranges of the hash and sort them. A hot key's range is split."""
-    ranges = 2 * shuffle_partitions(rows.sparkSession)
-    hash_range = F.shiftright(F.shiftrightunsigned(HASH, 32) * ranges, 32)
-    return rows.withColumn("_range", hash_range).hint("rebalance", "_range").sortWithinPartitions(*order).drop("_range")
+    ranged = rows.withColumn("_range", hash_range(F.col(HASH), F.lit(range_count(rows.sparkSession))))
+    return ranged.hint("rebalance", "_range").sortWithinPartitions(*order).drop("_range")
 
 
-def filters(probes: Sequence[Probe], time_column: str | None = None) -> list[str]:
-    """SQL conditions, one for each scan, that together select the probes. No two probes may share a hash."""
+def in_scans(probes: Sequence[Probe]) -> list[list[Probe]]:
+    """Probes of different hashes in order, cut into the groups that one scan can take."""
     probes = sorted(probes)
     size = COMPARISONS_PER_SCAN // 4 if any(map(_has_times, probes)) else COMPARISONS_PER_SCAN
-    return [_search(probes[first : first + size], time_column) for first in range(0, len(probes), size)] or ["false"]
+    return [probes[first : first + size] for first in range(0, len(probes), size)]
 
 
-def _search(probes: Sequence[Probe], time_column: str | None) -> str:
-    """A binary search, so that a row that was read costs a few comparisons and not one for every probe."""
+def search(probes: Sequence[Probe], time_column: str | None) -> str:
+    """The SQL condition of one scan: a binary search, so that a row costs a few comparisons and not one a probe."""
     if len(probes) == 1:
         hashed, earliest, latest = probes[0]
         limits = ((sign, time) for sign, time in ((">=", earliest), ("<=", latest)) if time is not None)
@@ -62,7 +71,7 @@ def _search(probes: Sequence[Probe], time_column: str | None) -> str:
     if len(probes) <= PROBES_PER_LIST and not any(map(_has_times, probes)):
         return f"{HASH} IN ({', '.join(f'{probe.hash}L' for probe in probes)})"
     lower, upper = probes[: len(probes) // 2], probes[len(probes) // 2 :]
-    below, above = _search(lower, time_column), _search(upper, time_column)
+    below, above = search(lower, time_column), search(upper, time_column)
     return f"({HASH} < {upper[0].hash}L AND {below} OR {HASH} >= {upper[0].hash}L AND {above})"
 
 
