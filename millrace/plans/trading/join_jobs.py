@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from millrace.functions.times import instant, shifted
+from millrace.functions.times import instant, latest_time, micros, shifted
 from millrace.plans.trading.joins import TRANSACTION_FIELDS, JoinMemory, enrich_transactions, trades_with_recent_traders
 from millrace.session import concurrently
 from millrace.sinks.folder_table import FolderTable
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.storage import StoragePath
-from millrace.streaming.heavy_keys import HeavyKeys
+from millrace.streaming.heavy_keys import ALWAYS, HeavyKeys, shards_needed
 from millrace.streaming.job import Locations, MicroBatch, MicroBatchJob, OpenStream, side_by_side
 from millrace.streaming.revisions import Revisions
 from millrace.streaming.versions import VersionedTable
@@ -38,8 +38,9 @@ class BoundedTradeJoinJob(MicroBatchJob):
     Rows that arrive beyond the tolerated disorder cannot be matched any more. They are kept whole in
     `late_trades` and `late_trader_versions`.
 
-    The heavy traders are found in the trades that the feed holds at the first start. They are fixed in
-    the progress folder, so one who becomes heavy later is joined correctly but not split.
+    Heavy traders are found in the feed at the first start, and in the join's own state at later ones.
+    The split is kept in the progress folder. A trader who has become heavy is split from the first
+    moment that no stored record can match, so no state moves and no pair is lost or doubled.
     """
 
     time_column = "rowtime"
@@ -52,7 +53,7 @@ class BoundedTradeJoinJob(MicroBatchJob):
 
     def plan(self, open_stream: OpenStream) -> DataFrame:
         streams = {name: open_stream(name) for name in self.late}
-        heavy = HeavyKeys.fixed(self.spark, f"{self.locations.progress}/heavy_traders", self._heavy_traders)
+        heavy = HeavyKeys.stored(self.spark, f"{self.locations.progress}/heavy_traders", self._heavy_traders)
         streams["pairs"] = trades_with_recent_traders(*streams.values(), self.memory, self.time_column, heavy)
         return side_by_side(streams.get, *streams)
 
@@ -70,8 +71,21 @@ class BoundedTradeJoinJob(MicroBatchJob):
     def result(self) -> DataFrame:
         return self.pairs.read()
 
-    def _heavy_traders(self) -> HeavyKeys:
-        return HeavyKeys.measure(self.locations.feeds().table(self.spark, "trades"), "userid", self.memory.shards)
+    def _heavy_traders(self, known: HeavyKeys | None) -> HeavyKeys:
+        if known is None:
+            backlog = self.locations.feeds().table(self.spark, "trades")
+            return HeavyKeys().widened(shards_needed(backlog, "userid", self.memory.shards))
+        # Only a second batch proves that the state of the first was committed.
+        if self.pairs.last_batch() < 1:
+            return known
+        if not (outgrown := known.outgrown(shards_needed(self._state("left"), "userid", self.memory.shards))):
+            return known
+        newest = latest_time(self._state("right"), "version_time")
+        return known.widened(outgrown, ALWAYS if newest is None else newest + micros(self.memory.traders) + 1)
+
+    def _state(self, side: str) -> DataFrame:
+        """The rows that one side of the join remembers after the last committed batch."""
+        return self.spark.read.load(f"{self.locations.progress}/stream", "statestore", joinSide=side).select("value.*")
 
     def _refusal_watermark(self, batch_id: int) -> int | None:
         """The time up to which Spark's join refuses a batch's rows: the watermark logged for the batch before."""

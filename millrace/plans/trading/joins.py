@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import interval
+from millrace.functions.times import interval, shifted
 from millrace.operators.as_of import as_of_join
 from millrace.operators.tiled_join import broadcast_or_tiled_join
 from millrace.streaming.heavy_keys import HeavyKeys
@@ -55,14 +55,14 @@ def trades_with_recent_traders(
         F.col("msg_offset").alias("trade_offset"),
         F.col(time).alias("trade_time"),
         *TRADE_FIELDS,
-        heavy.one_shard("userid", "msg_offset").alias("shard"),
+        heavy.one_shard("userid", "msg_offset", F.col(time)).alias("shard"),
     )
     right = versions.select(
         F.col("msg_offset").alias("version_offset"),
         F.col(time).alias("version_time"),
         F.col("userid").alias("trader"),
         *TRADER_FIELDS,
-        heavy.every_shard("userid").alias("trader_shard"),
+        heavy.every_shard("userid", shifted(time, memory.traders)).alias("trader_shard"),
     )
     if memory.tolerated_disorder is not None:
         left = left.withWatermark("trade_time", interval(memory.tolerated_disorder))

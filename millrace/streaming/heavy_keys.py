@@ -1,9 +1,13 @@
-"""Splitting the few heavy keys of a stream join, which cannot balance its state by itself."""
+"""Splitting the few heavy keys of a stream join, which cannot balance its state by itself.
+
+Stored rows cannot move to other shards. So a key's number of shards is a step function of event time,
+and a new step begins only where no stored row of the small side can match any more.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,43 +17,68 @@ from millrace.storage import CommitLog
 
 # A key with fewer rows is no burden to a task, whatever its share of a small backlog.
 MIN_SHARD_ROWS = 100
+# Bounds the map that every task holds. A further heavy key is joined whole.
+MAX_SPLIT_KEYS = 1024
+ALWAYS = -(2**63)
+
+
+def shards_needed(rows: DataFrame, key: str, parts: int) -> dict[str, int]:
+    """By each key's hash, the shards that leave none more than one of so many parts. Fewer than `parts` need any."""
+    most_rows = max(rows.count() / parts, MIN_SHARD_ROWS)
+    shards = rows.groupBy(_hashed(F.col(key))).agg(F.ceil(F.count("*") / most_rows).alias("shards"))
+    return dict(shards.where(F.col("shards") > 1).collect())
 
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The number of shards of each heavy key, by the key's hash as text. Every other key has one.
+    """By each heavy key's hash, its rising steps `(from epoch microseconds, shards)`. Every other key has one shard.
 
-    A row of the large side goes to one shard of its key, and a row of the small side to all of them.
+    A row of the large side goes to one of the shards that its key has at its time, and a row of the
+    small side to all that it has at the last time which that row can match.
     """
 
-    shards: Mapping[str, int] = field(default_factory=dict)
-
-    @classmethod
-    def measure(cls, rows: DataFrame, key: str, parts: int) -> HeavyKeys:
-        """Split keys until none has more than one of so many parts of the rows. So fewer than `parts` are heavy."""
-        most_rows = max(rows.count() / parts, MIN_SHARD_ROWS)
-        shards = rows.groupBy(_hashed(F.col(key))).agg(F.ceil(F.count("*") / most_rows).alias("shards"))
-        return cls(dict(shards.where(F.col("shards") > 1).collect()))
+    steps: Mapping[str, Sequence[Sequence[int]]] = field(default_factory=dict)
 
     @classmethod
-    def fixed(cls, spark: SparkSession, path: str, measure: Callable[[], HeavyKeys]) -> HeavyKeys:
-        """The split that is stored at `path`, measured first if there is none. Stored state depends on it."""
+    def stored(cls, spark: SparkSession, path: str, revise: Callable[[HeavyKeys | None], HeavyKeys]) -> HeavyKeys:
+        """Revise the split at `path`, or make the first, and commit it before any state can depend on it."""
         log = CommitLog(spark, path)
-        if log.last_number() < 0:
-            log.add(0, dict(measure().shards))
-        return cls(log.last_entry())
-
-    def one_shard(self, key: str, identity: str) -> Column:
+        entry = log.last_entry()
+        before = None if entry is None else cls({key: _as_steps(steps) for key, steps in entry.items()})
+        if (after := revise(before)) != before:
+            log.add(log.last_number() + 1, dict(after.steps))
+        return after
+
+    def outgrown(self, needed: Mapping[str, int]) -> dict[str, int]:
+        """The keys that need at least twice the shards that they have, so that each takes only a few steps."""
+        has = {key: steps[-1][1] for key, steps in self.steps.items()}
+        return {key: shards for key, shards in needed.items() if shards >= 2 * has.get(key, 1)}
+
+    def widened(self, needed: Mapping[str, int], since: int = ALWAYS) -> HeavyKeys:
+        """Give the outgrown keys their shards from a time onwards, the heaviest first."""
+        steps = dict(self.steps)
+        for key, shards in sorted(self.outgrown(needed).items(), key=lambda need: (-need[1], need[0])):
+            if key in steps or len(steps) < MAX_SPLIT_KEYS:
+                steps[key] = [*steps.get(key, []), [since, shards]]
+        return HeavyKeys(steps)
+
+    def one_shard(self, key: str, identity: str, time: Column) -> Column:
         """The shard of a row of the large side, drawn from a column that identifies it."""
-        return F.pmod(F.hash(identity), self._count(key))
+        return F.pmod(F.hash(identity), self._count(key, time))
 
-    def every_shard(self, key: str) -> Column:
+    def every_shard(self, key: str, last_match: Column) -> Column:
         """A generator of the shards that a row of the small side must enter."""
-        return F.explode(F.sequence(F.lit(0), self._count(key) - 1))
+        return F.explode(F.sequence(F.lit(0), self._count(key, last_match) - 1))
+
+    def _count(self, key: str, time: Column) -> Column:
+        by_key = F.from_json(F.lit(json.dumps(self.steps)), "map<string, array<array<long>>>")
+        begun = F.filter(F.try_element_at(by_key, _hashed(F.col(key))), lambda step: step[0] <= F.unix_micros(time))
+        return F.coalesce(F.try_element_at(begun, F.lit(-1))[1].cast("int"), F.lit(1))
+
 
-    def _count(self, key: str) -> Column:
-        shards = F.from_json(F.lit(json.dumps(self.shards)), "map<string, int>")
-        return F.coalesce(F.try_element_at(shards, _hashed(F.col(key))), F.lit(1))
+def _as_steps(stored: int | list[list[int]]) -> list[list[int]]:
+    """A bare number stands for shards that a key has always had."""
+    return [[ALWAYS, stored]] if isinstance(stored, int) else stored
 
 
 def _hashed(key: Column) -> Column:

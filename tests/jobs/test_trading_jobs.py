@@ -234,6 +234,31 @@ def test_only_a_heavy_trader_is_split_and_a_restart_keeps_the_split(spark, feed)
     assert tuples(state.groupBy("value.trader").count()) == [("heavy", 4), ("ordinary", 1)]
 
 
+def test_a_trader_who_becomes_heavy_is_split_beyond_the_reach_of_the_stored_records(spark, feed):
+    def run(trade_times, record_times):
+        new_trades = [(next(offsets), seconds) for seconds in trade_times]
+        rows = trades(*({"msg_offset": n, "userid": "trader", "rowtime": at(seconds)} for n, seconds in new_trades))
+        feed.deliver(trades=arrow_table(TRADES, rows))
+        sent.extend(new_trades)
+        for seconds in record_times:
+            published.append((next(offsets), seconds))
+            feed.deliver(trader_versions=trader_record(*published[-1]))
+        return join_jobs.BoundedTradeJoinJob(spark, feed.locations).catch_up()
+
+    def state(side):
+        return spark.read.load(f"{feed.locations.progress}/stream", "statestore", joinSide=side).select("value.*")
+
+    offsets, sent, published = count(), [], []
+    run([0], [0])
+    run([1] * 399, [])
+    job = run([2, 2 * HOUR, 2 * HOUR + 0.001] * 40, [-1, HOUR])
+    expected = [(n, m) for n, traded in sent for m, since in published if -6 * HOUR <= traded - since <= 2 * HOUR]
+    assert tuples(job.result(), "trade_offset", "version_offset") == expected
+    assert tuples(state("right").groupBy("version_time").count()) == [(at(-1), 1), (at(0), 1), (at(HOUR), 4)]
+    moved = state("left").where("shard > 0").select("trade_time", "shard").distinct()
+    assert tuples(moved) == [(at(2 * HOUR + 0.001), shard) for shard in (1, 2, 3)]
+
+
 def test_clock_join_forgets_each_side_after_its_own_time(spark, feed):
     memory = JoinMemory(trades=timedelta(hours=1), traders=timedelta(milliseconds=100))
     for offset in range(2):
