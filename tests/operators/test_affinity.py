@@ -89,6 +89,28 @@ def test_many_popular_vias_store_only_the_heads_of_the_lists(spark, monkeypatch)
     assert max(rows.count() for rows in stored) <= 600 * 15
 
 
+def test_strips_that_cannot_reach_a_list_are_never_paired(spark, monkeypatch):
+    chance, formed, multiply = random.Random(7), [], affinity.multiply
+    weights = np.zeros((1500, 12), int)
+    for row in weights:
+        row[chance.sample(range(12), 3)] = chance.choices([1, 2, 3, 50], [60, 25, 10, 5], k=3)
+
+    def counting(left, right, *options):
+        formed.append((left.join(right, "via").count(), tuples(left.select("source").distinct())))
+        return multiply(left, right, *options)
+
+    monkeypatch.setattr(affinity, "multiply", counting)
+    left = matrix(spark, {cell: weight for cell, weight in np.ndenumerate(weights) if weight})
+    best = affinity.top_products(left, affinity.transposed(left), left.selectExpr("source", "source AS target"), 5, 100)
+
+    scores = weights @ weights.T * (1 - np.eye(1500, dtype=int))
+    expected = [(s, rank + 1, t) for (s, rank), t in np.ndenumerate(np.argsort(-scores, kind="stable")[:, :5])]
+    assert tuples(best, "source", "rank", "target") == expected
+    [(pairs, stand_ins)] = formed
+    without_strips = sum((weights[source] > 0) @ (weights > 0).sum(axis=0) for (source,) in stand_ins)
+    assert pairs < 0.2 * without_strips
+
+
 @pytest.mark.parametrize("threshold", [0.4, 0.75])
 def test_similar_sets_finds_every_true_pair_and_no_other(spark, small_slices, threshold):
     sets = defaultdict(set)
