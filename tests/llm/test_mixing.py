@@ -43,6 +43,16 @@ def test_targets_are_reshared_above_the_cap_and_met_to_half_a_document(corpus, n
         assert abs(row["taken"] - row["target"]) <= row["largest"] / 2
 
 
+def test_the_histograms_choose_what_a_sort_by_draw_would(corpus):
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(queries.RECIPE.seed), "doc_id", "text"), 4)
+    draws, remaining = dict(tuples(corpus.select("doc_id", draw))), {}
+    for row in sorted(records(allot(corpus, queries.RECIPE).where("size > 0")), key=lambda row: draws[row["doc_id"]]):
+        epochs, beyond_epochs = divmod(row["target"], row["source_size"])
+        left = remaining.get(row["source"], beyond_epochs)
+        assert row["copies"] == epochs + (2 * left >= row["size"])
+        remaining[row["source"]] = left - row["size"]
+
+
 def test_a_larger_budget_takes_a_superset_however_rows_are_partitioned(corpus):
     weights = {"hot": 3, None: 1}
     small = tuples(mix(corpus, Recipe(weights, budget=0.1)), "doc_id", "source")
