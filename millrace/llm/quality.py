@@ -100,6 +100,9 @@ class HostRules:
     Texts of any length are measured whole, and a null text as an empty one, which is too short. A
     row with a null host is judged by its text alone and shapes no prior. A repeated row counts
     every time, ids are only carried along, other columns play no part, and no rows give no rows.
+
+    `earlier` is what `hosts` gave for previous crawls under the same rules. Its counts are added, so a
+    new crawl is judged as if all had come together, and no old text is read again.
     """
 
     rules: Sequence[Rule] = STANDARD_RULES
@@ -109,13 +112,13 @@ class HostRules:
         if not self.rules or len(self._limits()) <= len(self.rules):
             raise ValueError(f"give at least one rule, with names that differ from each other and from {ANY_RULE}")
 
-    def judge(self, docs: DataFrame, host: Column | str = "source") -> DataFrame:
+    def judge(self, docs: DataFrame, host: Column | str = "source", earlier: DataFrame | None = None) -> DataFrame:
         """`(doc_id, host, measures..., failed_rules, host_rate, host_rejected_for, kept)` for every row.
 
         `host_rate` is the host's shrunk rate of failing any rule. The texts are read once.
         """
         measured = materialize(self._measured(docs, host))
-        rows, verdict = _with_verdicts(measured, F.col("host"), self._verdicts(measured))
+        rows, verdict = _with_verdicts(measured, F.col("host"), self._verdicts(measured, earlier))
         return rows.select(
             "doc_id",
             "host",
@@ -126,13 +129,13 @@ class HostRules:
             ((F.size("failed_rules") == 0) & ~F.col(verdict)["rejected"].eqNullSafe(True)).alias("kept"),
         )
 
-    def hosts(self, docs: DataFrame, host: Column | str = "source") -> DataFrame:
+    def hosts(self, docs: DataFrame, host: Column | str = "source", earlier: DataFrame | None = None) -> DataFrame:
         """`(host, documents, failures, rates, rejected_for, rejected)`, with failures and shrunk rates by rule."""
-        return self._verdicts(self._measured(docs, host))
+        return self._verdicts(self._measured(docs, host), earlier)
 
-    def keep_good(self, docs: DataFrame, host: Column | str = "source") -> DataFrame:
+    def keep_good(self, docs: DataFrame, host: Column | str = "source", earlier: DataFrame | None = None) -> DataFrame:
         """The rows that `judge` keeps, with all their columns. Texts move only if very many hosts are rejected."""
-        rejected = self.hosts(docs, host).where("rejected").select("host", "documents")
+        rejected = self.hosts(docs, host, earlier).where("rejected").select("host", "documents")
         rows, verdict = _with_verdicts(docs, _as_text(host), rejected)
         failed = F.transform(F.array(measure_text(F.col("text"))), self._failed_rules)[0]
         return rows.where(F.col(verdict).isNull() & (F.size(failed) == 0)).drop(verdict)
@@ -154,12 +157,17 @@ class HostRules:
     def _failed_rules(self, measures: Column) -> Column:
         return _names_where({rule.name: rule.fails(measures) for rule in self.rules})
 
-    def _verdicts(self, measured: DataFrame) -> DataFrame:
+    def _verdicts(self, measured: DataFrame, earlier: DataFrame | None) -> DataFrame:
         fails = {rule.name: F.array_contains("failed_rules", rule.name) for rule in self.rules}
         fails[ANY_RULE] = F.size("failed_rules") > 0
         failures = F.struct(*(F.count_if(failed).alias(name) for name, failed in fails.items()))
         by_host = measured.where(F.col("host").isNotNull()).groupBy("host")
-        tallies = materialize(by_host.agg(F.count("*").alias("documents"), failures.alias("failures")))
+        tallies = by_host.agg(F.count("*").alias("documents"), failures.alias("failures"))
+        if earlier is not None:
+            sums = F.struct(*(F.sum(F.col("failures")[name]).alias(name) for name in fails))
+            both = tallies.unionByName(earlier.select(*tallies.columns))
+            tallies = both.groupBy("host").agg(F.sum("documents").alias("documents"), sums.alias("failures"))
+        tallies = materialize(tallies)
 
         priors = self.priors(tallies)
         rates = {name: prior.shrink(F.col("failures")[name], F.col("documents")) for name, prior in priors.items()}
