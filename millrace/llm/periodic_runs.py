@@ -6,11 +6,10 @@ al., 2015). All occurrences of a block are one interval of the suffix array, and
 is a range successor there. Within a window no longer than the block they are evenly spaced, so the
 first two give them all. Each distance is a candidate period, which is extended both ways to a run.
 
-Words are compared exactly, never by hashes. The texts of a chunk share one index, whose memory is
-about 200 bytes a word.
+Words are compared exactly, never by hashes. The texts of a chunk share one index, which takes
+under 100 bytes a word, even for a text that is one long loop.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from millrace.llm.batches import lists, map_texts, offsets_of, ranges
-from millrace.llm.suffix_index import SuffixArray, WaveletTree
+from millrace.llm.suffix_index import INDEX, Blocks, SuffixArray, WaveletTree
 
 RESULT = "runs array<struct<start: long, length: long, period: long>>, collapsed string"
 INDEXED_BYTES = 1 << 19
+# Blocks are asked this many at a time, so the candidates of a long text never lie in memory together.
+BLOCKS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -52,20 +53,13 @@ class PeriodicRuns:
 
     def examine(self, texts: pa.Array) -> pa.Array:
         """The runs and the collapsed form of each text of a string array without nulls."""
-        pieces = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        is_word = pc.not_equal(pieces.flatten(), "")
-        words, owners = pieces.flatten().filter(is_word), pc.list_parent_indices(pieces).filter(is_word).to_numpy()
-        first_words = offsets_of(np.bincount(owners, minlength=len(texts)))
-
-        # A separator of its own stands before and after each text, and no two texts share a symbol.
-        separators, places = first_words + np.arange(len(first_words)), np.arange(len(words)) + owners + 1
-        symbols = np.empty(len(words) + len(separators), np.int64)
-        symbols[separators] = np.arange(len(separators))
-        symbols[places] = (owners + 1) << 32 | words.dictionary_encode().indices.to_numpy()
-        starts, ends, periods = self._runs(symbols)
-
-        depth = np.bincount(starts + periods, minlength=len(symbols)) - np.bincount(ends, minlength=len(symbols))
-        stays = np.cumsum(depth)[places] == 0
+        words, first_words = _words(texts)
+        starts, ends, periods = self._runs(_symbols(words, first_words))
+
+        separators = first_words + np.arange(len(first_words))
+        length = len(words) + len(separators)
+        depth = np.bincount(starts + periods, minlength=length) - np.bincount(ends, minlength=length)
+        stays = np.delete(np.cumsum(depth) == 0, separators)
         collapsed = pc.binary_join(lists(words.filter(stays), offsets_of(stays)[first_words]), " ")
         in_text = starts - separators[np.searchsorted(separators, starts) - 1] - 1
         runs = pa.StructArray.from_arrays([in_text, ends - starts, periods], ["start", "length", "period"])
@@ -73,47 +67,69 @@ class PeriodicRuns:
         return pa.StructArray.from_arrays([runs, collapsed], ["runs", "collapsed"])
 
     def _runs(self, symbols: np.ndarray) -> np.ndarray:
-        """The rows start, end and period of all runs, ordered by start and period."""
-        suffixes = SuffixArray(symbols)
-        found = [np.empty((3, 0), np.int64)]
-        for blocks, again in self._recurrences(suffixes):
-            starts, ends = blocks - suffixes.common_before(blocks, again), again + suffixes.common_after(blocks, again)
-            periods = again - blocks
-            found.append(np.stack([starts, ends, periods])[:, ends - starts >= np.maximum(2 * periods, self.min_words)])
-        runs = np.hstack(found)
-        runs = runs[:, np.lexsort((runs[2], runs[0]))]
-        # A run is found again under multiples of its period, with the same ends. Its first entry has the smallest.
-        return runs[:, np.sort(np.unique(runs[0] * len(symbols) + runs[1], return_index=True)[1])]
-
-    def _recurrences(self, suffixes: SuffixArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each block size, the starts of aligned blocks and the nearby places at which they occur again.
+        """The rows start, end and period of all runs, ordered by start and period.
 
         A run agrees with its shifted self on at least q words and half of `min_words`, and 2b - 1
         words always hold an aligned block of b. So blocks of b serve the periods from 2b to 4b - 1,
         and the smallest ones also all below.
         """
-        tree = WaveletTree(suffixes.order)
         lowest = ((self.min_words + 3) // 4).bit_length() - 1
-        for level in range(lowest, len(suffixes.ranks) - 1):
-            size = 1 << level
-            blocks = np.arange(0, tree.size, size)
-            firsts, ends = suffixes.interval(blocks, level)
+        suffixes = SuffixArray(symbols, lowest)
+        tree, found = WaveletTree(suffixes.order), [np.empty((3, 0), np.int64)]
+        for level, repeated in suffixes.repeated.items():
+            size, first = 1 << level, 0
             distances = np.arange(1 if level == lowest else 2 * size, 4 * size, size)
-            blocks, firsts, ends = _chosen(ends - firsts > 1, blocks, firsts, ends)
-            nearest = tree.successor(firsts, ends, blocks + distances[0])
-            blocks, firsts, ends = _chosen(nearest < np.minimum(blocks + 4 * size, tree.size), blocks, firsts, ends)
-
-            windows = (blocks[:, None] + distances).ravel()
-            blocks, firsts, ends = (np.repeat(column, len(distances)) for column in (blocks, firsts, ends))
-            heads, limits = tree.successor(firsts, ends, windows), np.minimum(windows + size, tree.size)
-            blocks, firsts, ends, heads, limits = _chosen(heads < limits, blocks, firsts, ends, heads, limits)
-            steps = tree.successor(firsts, ends, heads + 1) - heads
-            counts = (limits - heads + steps - 1) // steps
-            # If the block's own period reaches a progression, all its members lead to one and the same run.
-            counts[suffixes.common_after(blocks, blocks + steps) >= heads - blocks + size] = 1
-            members = np.repeat(heads, counts) + np.repeat(steps, counts) * ranges(np.zeros_like(counts), counts)
-            yield np.repeat(blocks, counts), members
-
-
-def _chosen(wanted: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    return [column[wanted] for column in columns]
+            while first < len(repeated.starts):
+                blocks = repeated.chosen(slice(first, first + BLOCKS_AT_ONCE))
+                found.append(self._extended(suffixes, *_recurrences(suffixes, tree, blocks, size, distances)))
+                # A block that spans a run's period, and whose windows lie inside that run, would only find it again.
+                _, ends, periods = found[-1]
+                last_inside = INDEX(max(ends[periods <= size].max(initial=0) - 5 * size, 0))
+                first = max(first + BLOCKS_AT_ONCE, np.searchsorted(repeated.starts, last_inside))
+        return _distinct(np.hstack(found))
+
+    def _extended(self, suffixes: SuffixArray, places: np.ndarray, again: np.ndarray) -> np.ndarray:
+        """The stretches, long enough to be runs, that have the distance between two equal blocks as a period."""
+        starts, ends = places - suffixes.common_before(places, again), again + suffixes.common_after(places, again)
+        periods = again - places
+        return _distinct(np.stack([starts, ends, periods])[:, ends - starts >= np.maximum(2 * periods, self.min_words)])
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in one array, and the offsets at which each text's words start and the last ones end."""
+    pieces = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    is_word = pc.not_equal(pieces.flatten(), "")
+    return pieces.flatten().filter(is_word), offsets_of(np.asarray(is_word))[pieces.offsets.to_numpy()]
+
+
+def _symbols(words: pa.Array, first_words: np.ndarray) -> np.ndarray:
+    """The words as numbers, of which no two texts share any, with a separator of its own around each text."""
+    numbers = np.repeat(np.arange(1, len(first_words)) << 32, np.diff(first_words))
+    numbers |= words.dictionary_encode().indices.to_numpy()
+    return np.insert(numbers, first_words, np.arange(len(first_words)))
+
+
+def _recurrences(
+    suffixes: SuffixArray, tree: WaveletTree, blocks: Blocks, size: int, distances: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of blocks of one size, and the places at which they recur in the windows at some distances."""
+    nearest = tree.successor(blocks.firsts, blocks.ends, blocks.starts + distances[0])
+    blocks = blocks.chosen((nearest < tree.size) & (nearest - blocks.starts < 4 * size))
+
+    windows = (blocks.starts[:, None] + distances).ravel()
+    blocks = blocks.chosen(np.arange(len(windows)) // len(distances))
+    heads, limits = tree.successor(blocks.firsts, blocks.ends, windows), np.minimum(windows + size, tree.size)
+    recurs = heads < limits
+    (starts, firsts, ends), heads, limits = blocks.chosen(recurs), heads[recurs], limits[recurs]
+    steps = tree.successor(firsts, ends, heads + 1) - heads
+    counts = (limits - heads + steps - 1) // steps
+    # If the block's own period reaches a progression, all its members lead to one and the same run.
+    counts[suffixes.common_after(starts, starts + steps) >= heads - starts + size] = 1
+    members = np.repeat(heads, counts) + np.repeat(steps, counts) * ranges(np.zeros_like(counts), counts)
+    return np.repeat(starts, counts), members
+
+
+def _distinct(runs: np.ndarray) -> np.ndarray:
+    """One of the stretches with equal ends, by start and period. The others have multiples of its period."""
+    runs = runs[:, np.lexsort((runs[2], runs[0]))]
+    return runs[:, np.sort(np.unique(runs[0] << 32 | runs[1], return_index=True)[1])]

@@ -1,91 +1,133 @@
 """A suffix array with a wavelet tree over it, which answer whole arrays of questions at a time."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 INDEX = np.int32
+# Ranks are kept for one level in so many. A comparison steps over the levels between in up to 15 strides.
+LEVEL_STRIDE = 4
+BITS_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
+
+
+class Blocks(NamedTuple):
+    """Where some blocks start, and for each the stretch of the suffix array that lists all its occurrences."""
+
+    starts: np.ndarray
+    firsts: np.ndarray
+    ends: np.ndarray
+
+    def chosen(self, which: np.ndarray | slice) -> "Blocks":
+        return Blocks(*(column[which] for column in self))
 
 
 class SuffixArray:
-    """The suffixes of a sequence in sorted order, found by prefix doubling (Manber and Myers, 1993).
+    """The suffixes of a sequence in sorted `order`, found by prefix doubling (Manber and Myers, 1993).
 
-    `ranks[k][i]` is where in `order` the suffixes begin that share the 2 ** k symbols at `i`. Levels
-    end when no such block occurs twice, and each sorts only the suffixes that are still tied. The
-    first and the last symbol must occur nowhere else.
+    `repeated[k]` holds the aligned blocks of 2 ** k symbols that occur more than once, by their starts,
+    for every k from `lowest_level` on. Each level sorts only the suffixes that are still tied. The first
+    and the last symbol must occur nowhere else.
     """
 
-    def __init__(self, symbols: np.ndarray) -> None:
+    def __init__(self, symbols: np.ndarray, lowest_level: int = 0) -> None:
         self.order = np.arange(len(symbols), dtype=INDEX)
-        self.ranks: list[np.ndarray] = []
-        slots, keys, rank = self.order.copy(), symbols, np.empty(len(symbols), INDEX)
+        self.repeated: dict[int, Blocks] = {}
+        self._ranks: dict[int, np.ndarray] = {}
+        slots, keys, rank, level = self.order.copy(), symbols.astype(np.int64), np.empty(len(symbols), INDEX), 0
         while len(slots):
-            by_key = np.argsort(keys)
-            suffixes, opens = self.order[slots[by_key]], np.diff(keys[by_key], prepend=-1, append=-1) != 0
-            rank = rank.copy()
-            self.order[slots], rank[suffixes] = suffixes, np.maximum.accumulate(np.where(opens[:-1], slots, 0))
-            is_tied = ~(opens[:-1] & opens[1:])
-            slots, suffixes = slots[is_tied], suffixes[is_tied]
-            keys = rank[suffixes].astype(np.int64) * len(symbols) + rank[suffixes + (1 << len(self.ranks))]
-            self.ranks.append(rank)
-
-    def interval(self, starts: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-        """The stretch of `order` that lists every occurrence of the block of 2 ** level symbols at each start."""
-        firsts = self.ranks[level][starts]
-        return firsts, firsts + np.bincount(self.ranks[level])[firsts]
+            slots = self._sort_ties(slots, keys, rank)
+            tied = self.order[slots]
+            if level % LEVEL_STRIDE == 0:
+                self._ranks[level] = rank.copy()
+            if level >= lowest_level:
+                starts = np.sort(tied[tied & ((1 << level) - 1) == 0])
+                last_slots = slots[np.searchsorted(rank[tied], rank[starts], "right") - 1]
+                self.repeated[level] = Blocks(starts, rank[starts], last_slots + 1)
+            keys = rank[tied].astype(np.int64) << 32
+            keys |= rank[tied + (1 << level)]
+            level += 1
 
     def common_after(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How many symbols agree from two different places onwards."""
-        lengths = np.zeros(len(left), np.int64)
-        for level, rank in reversed(list(enumerate(self.ranks))):
-            lengths += (rank[left + lengths] == rank[right + lengths]) << level
-        return lengths
+        return self._common(left, right, backwards=False)
 
     def common_before(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How many symbols agree just before a place and a later one."""
+        return self._common(left, right, backwards=True)
+
+    def _sort_ties(self, slots: np.ndarray, keys: np.ndarray, rank: np.ndarray) -> np.ndarray:
+        """Order the suffixes in some slots by their keys, rank each by its group's first slot, and return the ties."""
+        suffixes = self.order[slots][np.argsort(keys)]
+        keys.sort()
+        opens = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
+        self.order[slots], rank[suffixes] = suffixes, np.maximum.accumulate(slots * opens[:-1])
+        return slots[~(opens[:-1] & opens[1:])]
+
+    def _common(self, left: np.ndarray, right: np.ndarray, backwards: bool) -> np.ndarray:
         lengths = np.zeros(len(left), np.int64)
-        for level, rank in reversed(list(enumerate(self.ranks))):
-            back = np.minimum(lengths + (1 << level), left)
-            lengths += (rank[left - back] == rank[right - back]) << level
+        for level, rank in reversed(self._ranks.items()):
+            going, size = np.arange(len(left)), 1 << level
+            while len(going):
+                shifts = -np.minimum(lengths[going] + size, left[going]) if backwards else lengths[going]
+                going = going[rank[left[going] + shifts] == rank[right[going] + shifts]]
+                lengths[going] += size
         return lengths
 
 
+class BitVector:
+    """Bits in words of 64, with the number of set bits before each word. It takes a bit and a half for each."""
+
+    def __init__(self, bits: np.ndarray) -> None:
+        packed = np.packbits(bits, bitorder="little")
+        self._words = np.zeros(len(bits) // 64 + 1, "<u8")
+        self._words.view(np.uint8)[: len(packed)] = packed
+        counts = np.bitwise_count(self._words)
+        self._before = np.cumsum(counts, dtype=INDEX) - counts
+        self.count = int(counts.sum())
+
+    def count_before(self, places: np.ndarray) -> np.ndarray:
+        words = places >> 6
+        return self._before.take(words) + np.bitwise_count(self._words.take(words) & BITS_BELOW.take(places & 63))
+
+
 class WaveletTree:
     """Range successor queries over a permutation, in the level-wise layout of Claude and Navarro (2012).
 
-    Each level splits the values by one bit, highest first, and keeps how many zeros precede each place.
+    Each level splits the values by one bit, highest first, and marks the places that have a zero there.
     """
 
     def __init__(self, values: np.ndarray) -> None:
         self.size = len(values)
-        self._levels: list[tuple[int, np.ndarray]] = []
+        self._levels: list[tuple[int, BitVector]] = []
         for bit in reversed(range(self.size.bit_length())):
             is_zero = values & (1 << bit) == 0
-            zeros_before = np.zeros(self.size + 1, INDEX)
-            np.cumsum(is_zero, dtype=INDEX, out=zeros_before[1:])
-            self._levels.append((bit, zeros_before))
+            self._levels.append((bit, BitVector(is_zero)))
             values = np.concatenate([values.compress(is_zero), values.compress(~is_zero)])
 
     def successor(self, firsts: np.ndarray, ends: np.ndarray, least: np.ndarray) -> np.ndarray:
         """The smallest value of `least` or more in each range of places, or `size` if it has none."""
-        ranges = np.stack([firsts, ends]).astype(INDEX)
-        smaller = self._count_below(ranges, np.minimum(least, self.size))
-        found, exists = np.full(len(firsts), self.size), smaller < ends - firsts
-        found[exists] = self._nth_smallest(ranges[:, exists], smaller[exists])
+        found = np.full(len(firsts), self.size)
+        if len(firsts):
+            ranges = np.stack([firsts, ends]).astype(INDEX)
+            smaller = self._count_below(ranges, np.minimum(least, self.size))
+            exists = smaller < ends - firsts
+            found[exists] = self._nth_smallest(ranges[:, exists], smaller[exists])
         return found
 
     def _count_below(self, ranges: np.ndarray, limits: np.ndarray) -> np.ndarray:
         counts = np.zeros(len(limits), INDEX)
-        for bit, zeros_before in self._levels:
-            zeros, takes_ones = zeros_before.take(ranges), limits & (1 << bit) != 0
+        for bit, marks in self._levels:
+            zeros, takes_ones = marks.count_before(ranges), limits & (1 << bit) != 0
             counts += (zeros[1] - zeros[0]) * takes_ones
-            ranges = np.where(takes_ones, zeros_before[-1] + ranges - zeros, zeros)
+            ranges = np.where(takes_ones, marks.count + ranges - zeros, zeros)
         return counts
 
     def _nth_smallest(self, ranges: np.ndarray, skipped: np.ndarray) -> np.ndarray:
         values = np.zeros(len(skipped), np.int64)
-        for bit, zeros_before in self._levels:
-            zeros = zeros_before.take(ranges)
+        for bit, marks in self._levels:
+            zeros = marks.count_before(ranges)
             takes_ones = skipped >= zeros[1] - zeros[0]
             values += takes_ones << bit
             skipped = skipped - (zeros[1] - zeros[0]) * takes_ones
-            ranges = np.where(takes_ones, zeros_before[-1] + ranges - zeros, zeros)
+            ranges = np.where(takes_ones, marks.count + ranges - zeros, zeros)
         return values

@@ -1,6 +1,9 @@
 import random
 import re
+import tracemalloc
 from hashlib import sha256
+from itertools import combinations
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +12,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from millrace.llm import periodic_runs
 from millrace.llm.periodic_runs import PeriodicRuns
 from millrace.llm.queries import run_report
-from millrace.llm.suffix_index import SuffixArray, WaveletTree
+from millrace.llm.suffix_index import BitVector, SuffixArray, WaveletTree
 from tests.llm.support import documents, odd_documents, physical_plan, prose
 from tests.support.tables import records, tuples
 
@@ -82,6 +86,42 @@ def test_suffixes_are_sorted(middle):
     assert SuffixArray(np.array(symbols)).order.tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
 
 
+def test_agreement_is_exact_between_the_levels_that_are_kept():
+    symbols = [0, *[2, 3] * 150, 4, *[2, 3] * 20, 1]
+    suffixes, pairs = SuffixArray(np.array(symbols)), list(combinations(range(0, len(symbols), 3), 2))
+    after = [len(commonprefix([symbols[left:], symbols[right:]])) for left, right in pairs]
+    before = [len(commonprefix([symbols[:left][::-1], symbols[:right][::-1]])) for left, right in pairs]
+    assert suffixes.common_after(*np.array(pairs).T).tolist() == after
+    assert suffixes.common_before(*np.array(pairs).T).tolist() == before
+
+
+@pytest.mark.parametrize("size", [0, 1, 63, 64, 65, 1024])
+def test_set_bits_are_counted_before_every_place(size):
+    bits = np.random.default_rng(size).random(size) < 0.9
+    assert BitVector(bits).count_before(np.arange(size + 1)).tolist() == [0, *np.cumsum(bits)]
+
+
+def test_skipping_the_blocks_inside_known_runs_loses_no_run(monkeypatch):
+    monkeypatch.setattr(periodic_runs, "BLOCKS_AT_ONCE", 3)
+    texts = [nested_repeats(random.Random(seed)) for seed in range(30)]
+    texts += [list(("a" * 70 + "b") * 3), list("ab" * 50 + "a" + "ab" * 50), list("a" * 90 + "ab" * 45)]
+    found = PeriodicRuns().examine(pa.array([" ".join(words) for words in texts])).field("runs").to_pylist()
+    assert [[tuple(run.values()) for run in runs] for runs in found] == [runs_by_hand(words) for words in texts]
+
+
+@pytest.mark.parametrize("period", [1, 100_000])
+def test_one_long_loop_takes_under_a_hundred_bytes_a_word(period):
+    words = 400_000
+    texts = pa.array([f"{prose(1, period)} " * (words // period)])
+    tracemalloc.start()
+    try:
+        found, (_, peak) = PeriodicRuns().examine(texts), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.field("runs").to_pylist() == [[{"start": 0, "length": words, "period": period}]]
+    assert peak < 100 * words
+
+
 @pytest.mark.parametrize("size", [1, 15, 16, 17])
 def test_every_range_successor(size):
     values = np.random.default_rng(size).permutation(size)
