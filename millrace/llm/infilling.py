@@ -7,6 +7,7 @@ place in the output. Scattering the bytes to those places transforms the chunk,
 from there restores it.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
 from typing import Literal
@@ -26,6 +27,8 @@ FORMS = ("plain", "psm", "spm")
 PIECE_ORDER = np.array([(PREFIX, MIDDLE, SUFFIX), (PREFIX, SUFFIX, MIDDLE), (SUFFIX, PREFIX, MIDDLE)])
 RESULT = {"n_units": "long", "form": "string", "prefix_chars": "long", "middle_chars": "long", "output": "string"}
 DRAWS = 4
+# A place takes eight bytes, so they are worked out for this many bytes at a time, however long a text is.
+BYTES_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -83,12 +86,13 @@ class FillInMiddle:
         is_plain = (units == 0) | holds_sentinel | (draws[:, 2] % 100 >= self.percent)
         forms = np.where(is_plain, PLAIN, np.where(draws[:, 3] % 100 < self.spm_percent, SPM, PSM))
         targets, output_offsets = self._layout(np.diff(edges), forms)
-        output = np.empty(output_offsets[-1], np.uint8)
-        output[_places(np.diff(edges), targets)] = data
+        output, chars = np.empty(output_offsets[-1], np.uint8), np.diff(edges)
+        for part, places in _places(np.diff(edges), targets):
+            output[places] = data[part]
+            chars -= np.diff(np.searchsorted(np.flatnonzero(_continues_character(data[part])), edges - part.start))
         for piece, sentinel in enumerate(self._sentinel_bytes()):
             output[targets[~is_plain, piece, None] + np.arange(-len(sentinel), 0)] = sentinel
 
-        chars = np.diff(edges - np.searchsorted(np.flatnonzero(_continues_character(data)), edges))
         lengths = (pa.array(chars[:, piece], mask=is_plain) for piece in (PREFIX, MIDDLE))
         fields = [units, pa.array(FORMS).take(forms), *lengths, strings(output, output_offsets)]
         return pa.StructArray.from_arrays(fields, list(RESULT))
@@ -107,7 +111,10 @@ class FillInMiddle:
         lengths = _by_piece(marks[:, 1:], order) - sources
         lengths[is_plain | ~is_valid] = 0
         sources[is_plain, PREFIX], lengths[is_plain, PREFIX] = offsets[:-1][is_plain], np.diff(offsets)[is_plain]
-        return pc.if_else(is_valid, strings(data[_places(lengths, sources)], offsets_of(lengths.sum(axis=1))), None)
+        restored = np.empty(lengths.sum(), np.uint8)
+        for part, places in _places(lengths, sources):
+            restored[part] = data[places]
+        return pc.if_else(is_valid, strings(restored, offsets_of(lengths.sum(axis=1))), None)
 
     def _draws(self) -> Column:
         digest = F.sha2(F.concat_ws("", F.lit(f"{self.seed}:"), F.col("doc_id").cast("string")), 256)
@@ -146,13 +153,19 @@ class FillInMiddle:
         return [np.frombuffer(sentinel.encode(), np.uint8) for sentinel in self.sentinels]
 
 
-def _places(lengths: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The output place of every byte of the texts, whose pieces have these lengths and start at `targets` there."""
-    starts = offsets_of(lengths.ravel())
-    changes = np.zeros(starts[-1] + 1, np.int64)
-    np.add.at(changes, starts[:-1], np.diff(targets.ravel() - starts[:-1], prepend=0))
-    shifts = np.cumsum(changes, out=changes)[:-1]
-    return np.add(shifts, np.arange(len(shifts)), out=shifts)
+def _places(lengths: np.ndarray, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Each part of the texts' bytes with its output places, for pieces of these lengths that go to `targets`."""
+    offsets = offsets_of(lengths.ravel())
+    starts, total = offsets[:-1], offsets[-1]
+    steps, carried = np.diff(targets.ravel() - starts, prepend=0), 0
+    for first in range(0, total, BYTES_AT_ONCE):
+        end = min(first + BYTES_AT_ONCE, total)
+        pieces, changes = slice(*np.searchsorted(starts, [first, end])), np.zeros(end - first, np.int64)
+        changes[0] = carried
+        np.add.at(changes, starts[pieces] - first, steps[pieces])
+        shifts = np.cumsum(changes, out=changes)
+        carried = shifts[-1]
+        yield slice(first, end), np.add(shifts, np.arange(first, end), out=shifts)
 
 
 def _by_piece(in_written_order: np.ndarray, order: np.ndarray) -> np.ndarray:
