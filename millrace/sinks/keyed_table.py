@@ -1,6 +1,7 @@
 """A table with a primary key on plain files, for clusters without a format that supports MERGE."""
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
@@ -14,7 +15,7 @@ from millrace.operators.keyed import earliest_by_key, join_by_key, latest_by_key
 from millrace.sinks.extents import FEW_FILES, locate, paths_for, record_extents
 from millrace.sinks.meter import Meter
 from millrace.sinks.probes import HASH, INDEXED_PARQUET, Probe, clustered, in_scans, search
-from millrace.storage import StoragePath
+from millrace.storage import EVERY_FILE, StoragePath
 
 MAX_FOLDERS = 16
 # Below this size, reading all of a table is quicker than working out what to skip.
@@ -25,6 +26,8 @@ BYTES_PER_PROBE, MAX_PROBES = 32 << 10, 10_000
 # The first and the last batch of a folder.
 Span = tuple[int, int]
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass
 class KeyedTable:
@@ -35,7 +38,10 @@ class KeyedTable:
     A lookup reads about one short page for each value of the first key, in each folder and day that
     it cannot rule out, and of a large folder it opens only the files that can hold those values. Once
     there are many folders, the newest are merged into one; an old one is rewritten only when as many
-    bytes have come after it.
+    bytes have come after it. A merge that fails costs no batch, and is tried again with the next.
+
+    Rows that are merged or inserted may bring new columns, which are null in the stored rows, and may
+    lack stored ones, which are null in them. The first key keeps its type, as its hash depends on that.
 
     A change or lookup reads its input more than once, so a costly input should be materialized.
     """
@@ -103,7 +109,8 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
         """Fold rows into the table. `combine` reduces any mix of stored and new rows to one per key."""
-        self.put(combine(self.lookup(rows).unionByName(rows) if self.exists() else rows), batch_id)
+        mixed = self._stored_for(rows).unionByName(rows, allowMissingColumns=True) if self.exists() else rows
+        self.put(combine(mixed), batch_id)
 
     def upsert(self, rows: DataFrame, order: Sequence[str], batch_id: int | None = None) -> None:
         """Keep for each key the row with the greatest `order`, stored or new."""
@@ -116,7 +123,10 @@ class KeyedTable:
     def insert_absent(self, rows: DataFrame, order: Sequence[str], batch_id: int | None = None) -> None:
         """Insert for each key that is not yet stored the row with the smallest `order`."""
         new = earliest_by_key(rows, self.keys, order)
-        self.put(join_by_key(new, self.lookup(rows), self.keys, "anti") if self.exists() else new, batch_id)
+        if self.exists():
+            stored = self._stored_for(rows)
+            new = join_by_key(new, stored, self.keys, "anti").unionByName(stored.limit(0), allowMissingColumns=True)
+        self.put(new, batch_id)
 
     def replace(self, scope: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
         """Delete the keys in `scope` and store `rows`, whose keys must be among them. Equal rows are not written."""
@@ -125,17 +135,32 @@ class KeyedTable:
         else:
             self.put(rows, batch_id)
 
+    def _stored_for(self, rows: DataFrame) -> DataFrame:
+        if missing := [key for key in self.keys if key not in rows.columns]:
+            raise ValueError(f"rows for {self.path} lack the keys {missing}")
+        return self.lookup(rows)
+
     def _append(self, changes: DataFrame, batch_id: int | None) -> None:
         spans = self._spans()
         following = spans[-1][1] + 1 if spans else 0
         batch_id = following if batch_id is None else batch_id
         if batch_id >= following:
+            if spans:
+                self._check_first_key(changes.schema, self._schema(spans))
             # Merging first leaves the batch a folder of its own, so a retry can still read the state before it.
             if len(spans) >= MAX_FOLDERS:
-                self._merge_folders(spans)
+                try:
+                    self._merge_folders(spans)
+                except Exception as error:
+                    logger.warning("merging the %d folders of %s failed: %r", len(spans), self.path, error)
             stamped = changes.withColumns({HASH: F.xxhash64(self.keys[0]), "_batch": F.lit(batch_id).cast("long")})
             self._write(stamped, (batch_id, batch_id))
 
+    def _check_first_key(self, new: StructType, stored: StructType) -> None:
+        given, expected = (schema[self.keys[0]].dataType.simpleString() for schema in (new, stored))
+        if given != expected:
+            raise TypeError(f"{self.path} is indexed by {self.keys[0]} as {expected}, but the batch has it as {given}")
+
     def _merge_folders(self, spans: list[Span]) -> None:
         sizes = [self._folder(span).size() for span in spans]
         first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(spans) - 2)
@@ -183,7 +208,7 @@ class KeyedTable:
         else:
             overall = wanted.agg(*times).first() if self.time_column else (None, None)
             parts = [(tuple(sorted({extent.path for extent in extents})), self._between(*overall))]
-        opened = cache(lambda paths: self.spark.read.schema(schema).parquet(*paths))
+        opened = cache(lambda paths: self.spark.read.schema(schema).options(**EVERY_FILE).parquet(*paths))
         scans = [opened(paths).where(condition) for paths, condition in parts if paths]
         return Meter.reading(self.path, reduce(DataFrame.union, scans or [self._scan(spans[-1:]).where("false")]))
 
@@ -196,7 +221,8 @@ class KeyedTable:
         return Meter.reading(self.path, self._scan(spans).where(condition))
 
     def _scan(self, spans: list[Span]) -> DataFrame:
-        return self.spark.read.load([str(self._folder(span)) for span in spans], self.file_format, self._schema(spans))
+        folders = [str(self._folder(span)) for span in spans]
+        return self.spark.read.load(folders, self.file_format, self._schema(spans), **EVERY_FILE)
 
     def _schema(self, spans: list[Span]) -> StructType:
         if not spans:

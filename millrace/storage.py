@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 # For this many commits a superseded path stays, so that its readers can finish and a retry can see it.
 RETAINED_COMMITS = 10
 DRAFT_PREFIX = "_draft-"
+# Options for reading what is going to be replaced. A file that the session skipped would be lost for good.
+EVERY_FILE = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 _published_in_this_run: set[str] = set()
 

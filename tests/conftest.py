@@ -57,6 +57,14 @@ def always_probe(monkeypatch):
     monkeypatch.setattr(keyed_table, "BYTES_PER_PROBE", 1)
 
 
+@pytest.fixture
+def skipping_corrupt_files(spark):
+    """Make the session pass over files that it cannot read, as some clusters do."""
+    spark.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
+    yield
+    spark.conf.unset("spark.sql.files.ignoreCorruptFiles")
+
+
 @pytest.fixture
 def new_run(monkeypatch):
     """Call it to forget which files this process has written, as a restart would."""

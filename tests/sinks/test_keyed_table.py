@@ -135,6 +135,42 @@ def test_small_folders_are_merged_without_the_large_one_and_deletions_last(spark
     assert (table.read().count(), table.read(before=5).count()) == (20_003, 20_002)
 
 
+def test_a_failing_merge_costs_no_batch_and_skips_no_file(table, tmp_path, monkeypatch, skipping_corrupt_files):
+    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 2)
+    table.put(rows(table, ("a", 1)))
+    contents = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+    for file, content in contents.items():
+        file.write_bytes(b"damaged for the test".ljust(len(content)))
+    for key in "bc":
+        table.put(rows(table, (key, 1)))
+    assert table.last_batch() == 2
+    for file, content in contents.items():
+        file.write_bytes(content)
+    table.put(rows(table, ("d", 1)))
+    assert tuples(table.read()) == [(key, 1) for key in "abcd"] and len(table.read().inputFiles()) == 2
+
+
+def test_columns_that_come_and_go_are_kept_through_merges(spark, table, monkeypatch, always_probe):
+    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 2)
+    table.upsert(rows(table, ("a", 1), ("b", 1)), ["value"])
+    table.upsert(frame(spark, "note string, key string, value long", [("new", "b", 2), ("old", "a", 0)]), ["value"])
+    table.insert_absent(rows(table, ("b", 0), ("c", 3)), ["value"])
+    table.upsert(rows(table, ("d", 4)), ["value"])
+    expected = [("a", 1, None), ("b", 2, "new"), ("c", 3, None), ("d", 4, None)]
+    assert tuples(table.read(), "key", "value", "note") == expected
+
+
+def test_a_narrower_first_key_is_found_and_a_wider_or_missing_key_is_refused(spark, tmp_path, always_probe):
+    table = KeyedTable(spark, str(tmp_path), ["key", "part"])
+    for kind in ("int", "short"):
+        table.add(frame(spark, f"key {kind}, part int, value long", [(7, 0, 1)]))
+    with pytest.raises(TypeError, match="as int, but the batch has it as bigint"):
+        table.add(frame(spark, "key long, part int, value long", [(8, 0, 1)]))
+    with pytest.raises(ValueError, match="lack the keys"):
+        table.add(frame(spark, "key int, value long", [(7, 1)]))
+    assert tuples(table.read()) == [(7, 0, 2)]
+
+
 def test_a_run_deletes_only_superseded_files_of_its_own(spark, table, tmp_path, monkeypatch, new_run):
     monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 2)
     table.add(rows(table, ("a", 1)))
