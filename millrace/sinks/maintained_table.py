@@ -4,23 +4,27 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from datetime import timedelta
 from functools import reduce
-from itertools import groupby
+from itertools import accumulate, groupby
 from time import time
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.sinks.catalog import is_registered, owned_by, quoted
-from millrace.storage import StoragePath
+from millrace.storage import EVERY_FILE, StoragePath
 
 PLACE = ("_first_batch", "_last_batch", "_rewrite")
 # A merged file is merged again once it is at most this many times as large as what has come after it.
 MERGE_RATIO = 4
+# A compaction commits after about this many new files, so a failure undoes no more than that.
+FILES_PER_STEP = 4096
 # A draft that has lain this long no longer has a writer.
 ABANDONED_AFTER = timedelta(days=1)
 
@@ -41,6 +45,10 @@ class Stock(NamedTuple):
     size: int
 
 
+class DamagedFolders(OSError):
+    """Some folders, whose paths are the one argument, could not be read. All around them has been compacted."""
+
+
 class MaintainedTable:
     """Folders `rows-<first>-<last>-<rewrite>`, of which those count that no later rewrite covers.
 
@@ -87,15 +95,26 @@ class MaintainedTable:
         paths = {folder: self._path(folder) for folder in _live(self._stored())}
         return [Stock(folder, len(path.children()), path.size()) for folder, path in paths.items()]
 
-    def compact(self, target_bytes: int) -> None:
-        """Merge small files, in one job and without a shuffle. Folders of large files are never read."""
-        if merges := dict(_merges(self.stock(), target_bytes)):
-            rows, first = self._placed_rows(), F.col(PLACE[0])
-            merged = (
-                rows.where(first.between(new.first, new.last)).withColumn(PLACE[0], F.lit(new.first)).coalesce(files)
-                for new, files in merges.items()
-            )
-            self._rewrite(reduce(DataFrame.union, merged), list(merges))
+    def compact(self, target_bytes: int, files_per_step: int = FILES_PER_STEP) -> None:
+        """Merge small files without a shuffle, oldest first. Folders of large files are never read.
+
+        A backlog is worked off in steps, each one job that is committed by itself, so the next call goes
+        on where a failed one stopped. Folders that cannot be read stay as they are and hold no others
+        up; `DamagedFolders` names them at the end.
+        """
+        damaged: list[Folder] = []
+        for stock in _steps(self.stock(), target_bytes, files_per_step):
+            merges = dict(_merges(stock, target_bytes))
+            try:
+                self._merge(merges)
+            except (PySparkException, Py4JJavaError):
+                read = [old for old, _, _ in stock if any(new.first <= old.first <= new.last for new in merges)]
+                if not (unreadable := self._unreadable(read)):
+                    raise
+                damaged += unreadable
+                self._merge(dict(_merges(stock, target_bytes, set(unreadable))))
+        if damaged:
+            raise DamagedFolders([str(self._path(folder)) for folder in damaged])
 
     def delete_where(self, condition: Column) -> None:
         """Rewrite the folders that hold matching rows without them. A row for which the condition is null stays."""
@@ -121,6 +140,26 @@ class MaintainedTable:
         abandoned = (draft for draft in self._root.drafts() if draft.modified_at() < abandoned_before)
         return sorted(str(path) for path in (*replaced, *abandoned) if not path.is_own())
 
+    def _merge(self, merges: dict[Folder, int]) -> None:
+        """Rewrite each stretch of batches as one folder of so many files, all in one job."""
+        if merges:
+            rows, first = self._placed_rows(), F.col(PLACE[0])
+            merged = (
+                rows.where(first.between(new.first, new.last)).withColumn(PLACE[0], F.lit(new.first)).coalesce(files)
+                for new, files in merges.items()
+            )
+            self._rewrite(reduce(DataFrame.union, merged), list(merges))
+
+    def _unreadable(self, folders: list[Folder]) -> list[Folder]:
+        """The folders that cannot be read to their end, found by halving."""
+        paths = [str(self._path(folder)) for folder in folders]
+        try:
+            self.spark.read.load(paths, "parquet", self._schema(), **EVERY_FILE).write.save(None, "noop", "append")
+        except (PySparkException, Py4JJavaError):
+            half = len(folders) // 2
+            return self._unreadable(folders[:half]) + self._unreadable(folders[half:]) if half else folders
+        return []
+
     def _rewrite(self, rows: DataFrame, folders: Sequence[Folder]) -> None:
         """Replace the batches of some folders by rows that name the first batch of the one that they belong in."""
         number = max(folder.rewrite for folder in self._stored()) + 1
@@ -158,7 +197,7 @@ class MaintainedTable:
 
     def _placed_rows(self) -> DataFrame:
         known = self._synchronize()
-        return self.spark.table(self._files).where(_is_live(known))
+        return self.spark.read.options(**EVERY_FILE).table(self._files).where(_is_live(known))
 
     def _add_partitions(self, folders: Iterable[Folder]) -> None:
         if places := " ".join(f"{_partition(one)} LOCATION {quoted(str(self._path(one)))}" for one in folders):
@@ -212,9 +251,24 @@ def _partition(folder: Folder) -> str:
     return f"PARTITION ({', '.join(f'{name} = {number}' for name, number in zip(PLACE, folder))})"
 
 
-def _merges(stock: Sequence[Stock], target_bytes: int) -> Iterator[tuple[Folder, int]]:
+def _has_small_files(one: Stock, target_bytes: int) -> bool:
+    return 2 * one.size < max(one.files, 1) * target_bytes
+
+
+def _steps(stock: Sequence[Stock], target_bytes: int, files_per_step: int) -> Iterator[list[Stock]]:
+    """Consecutive folders whose small files fill about so many large ones. No folder is divided."""
+    bytes_before = accumulate((one.size * _has_small_files(one, target_bytes) for one in stock), initial=0)
+    for _, step in groupby(zip(stock, bytes_before), lambda placed: placed[1] // (files_per_step * target_bytes)):
+        yield [one for one, _ in step]
+
+
+def _merges(stock: Sequence[Stock], target_bytes: int, spared: Collection[Folder] = ()) -> Iterator[tuple[Folder, int]]:
     """The stretches of folders with small files that fit into fewer, and into how many."""
-    for is_small, neighbours in groupby(stock, lambda one: 2 * one.size < max(one.files, 1) * target_bytes):
+
+    def can_merge(one: Stock) -> bool:
+        return _has_small_files(one, target_bytes) and one.folder not in spared
+
+    for is_small, neighbours in groupby(stock, can_merge):
         stretch = list(neighbours)
         size = sum(one.size for one in stretch)
         while stretch[1:] and stretch[0].files == 1 and stretch[0].size > MERGE_RATIO * (size - stretch[0].size):

@@ -48,7 +48,7 @@ class Upkeep:
         self.report = FolderTable(spark, report_path)
 
     def run(self, tables: Sequence[MaintainedTable]) -> list[Outcome]:
-        """Make one pass and add it to the report. A table that fails stays as it was, and costs the others nothing."""
+        """Make one pass and add it to the report. A table that fails keeps its rows, and costs the others nothing."""
         outcomes = [Outcome(self.report.last_batch() + 2, table.name) for table in tables]
         for table, outcome in zip(tables, outcomes):
             try:

@@ -86,6 +86,40 @@ def test_loads_and_other_tables_go_on_while_a_compaction_keeps_failing(spark, ta
     assert stored_rows(tmp_path / "it's a lake") == 2000
 
 
+def test_a_backlog_keeps_the_steps_before_a_failure_and_goes_on_from_there(table):
+    for number in range(6):
+        load(table(), number)
+    switch_to, target = MaintainedTable._switch_to, int(2.9 * table().stock()[0].size)
+
+    def fail_after_first_step(keeper, draft, folders):
+        if folders[0].first:
+            raise OSError("disk full")
+        switch_to(keeper, draft, folders)
+
+    with patch.object(MaintainedTable, "_switch_to", fail_after_first_step), pytest.raises(OSError):
+        table().compact(target, files_per_step=1)
+    assert [one.folder for one in table().stock()] == [(0, 2, 1), (3, 3, 0), (4, 4, 0), (5, 5, 0)]
+    assert_holds(table().by_name(), 6)
+    table().compact(target, files_per_step=1)
+    assert all(one.folder.rewrite for one in table().stock())
+    assert_holds(table().by_name(), 6)
+
+
+def test_a_damaged_folder_is_kept_while_the_rest_is_compacted(table, upkeep, tmp_path, skipping_corrupt_files):
+    for number in range(5):
+        load(table(), number)
+    file = next(tmp_path.glob("*/rows-*2-*2-*/*.parquet"))
+    content = file.read_bytes()
+    file.write_bytes(b"damaged for the test".ljust(len(content)))
+    for _ in range(2):
+        (outcome,) = upkeep(table())
+        assert outcome.failure.startswith("DamagedFolders") and file.parent.name in outcome.failure
+        assert [one[:2] for one in table().stock()] == [((0, 1, 1), 1), ((2, 2, 0), 2), ((3, 4, 1), 1)]
+    file.write_bytes(content)
+    assert upkeep(table())[0].files_after == 1
+    assert_holds(table().by_name(), 5)
+
+
 def test_a_catalog_that_was_lost_or_missed_a_switch_is_mended(spark, table):
     load(table(), 0)
     with patch.object(MaintainedTable, "_add_partitions", side_effect=[None, OSError]), pytest.raises(OSError):
