@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from millrace.llm.batches import lists, map_texts, offsets_of, ranges
+from millrace.llm.batches import lists, map_texts, offsets_of, ranges, strings, utf8_bytes
 from millrace.llm.suffix_index import INDEX, Blocks, SuffixArray, WaveletTree
 
 RESULT = "runs array<struct<start: long, length: long, period: long>>, collapsed string"
@@ -51,15 +52,30 @@ class PeriodicRuns:
         rows = docs.withColumn("runs", map_texts("text", self.examine, RESULT, INDEXED_BYTES))
         return rows.withColumns({name: rows["runs"][name] for name in ("runs", "collapsed")})
 
+    def cut_loops(self, docs: DataFrame) -> DataFrame:
+        """Take the words that `collapsed` lacks out of `text`, each with the white space before it.
+
+        All other bytes stay, so lines and indentation survive, and a null text or one without a run is unchanged.
+        """
+        cut = map_texts("text", self.without_loops, "string", INDEXED_BYTES)
+        return docs.withColumn("text", F.when(F.col("text").isNotNull(), cut))
+
+    def without_loops(self, texts: pa.Array) -> pa.Array:
+        """What `cut_loops` leaves of each text of a large string array without nulls."""
+        words, first_words = _words(texts)
+        stays = _staying(*self._runs(_symbols(words, first_words)), first_words)
+        data, offsets = utf8_bytes(texts)
+        # A text's first word always stays, so no cut reaches back into the text before.
+        sizes = np.diff(_word_ends(data, offsets), prepend=0, append=len(data))
+        kept = data[np.repeat(np.append(stays, True), sizes)]
+        return strings(kept, offsets - offsets_of(sizes[:-1] * ~stays)[first_words])
+
     def examine(self, texts: pa.Array) -> pa.Array:
         """The runs and the collapsed form of each text of a string array without nulls."""
         words, first_words = _words(texts)
         starts, ends, periods = self._runs(_symbols(words, first_words))
 
-        separators = first_words + np.arange(len(first_words))
-        length = len(words) + len(separators)
-        depth = np.bincount(starts + periods, minlength=length) - np.bincount(ends, minlength=length)
-        stays = np.delete(np.cumsum(depth) == 0, separators)
+        separators, stays = first_words + np.arange(len(first_words)), _staying(starts, ends, periods, first_words)
         collapsed = pc.binary_join(lists(words.filter(stays), offsets_of(stays)[first_words]), " ")
         in_text = starts - separators[np.searchsorted(separators, starts) - 1] - 1
         runs = pa.StructArray.from_arrays([in_text, ends - starts, periods], ["start", "length", "period"])
@@ -102,6 +118,22 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces.flatten().filter(is_word), offsets_of(np.asarray(is_word))[pieces.offsets.to_numpy()]
 
 
+def _word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The place after the last byte of every word, for texts that lie end to end."""
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    closes = np.append(is_space, True)
+    closes[offsets] = True
+    return np.flatnonzero(~is_space & closes[1:]) + 1
+
+
+def _staying(starts: np.ndarray, ends: np.ndarray, periods: np.ndarray, first_words: np.ndarray) -> np.ndarray:
+    """For every word, whether it lies in none of some runs of `_symbols` beyond its first period."""
+    separators = first_words + np.arange(len(first_words))
+    length = separators[-1] + 1
+    depth = np.bincount(starts + periods, minlength=length) - np.bincount(ends, minlength=length)
+    return np.delete(np.cumsum(depth) == 0, separators)
+
+
 def _symbols(words: pa.Array, first_words: np.ndarray) -> np.ndarray:
     """The words as numbers, of which no two texts share any, with a separator of its own around each text."""
     numbers = np.repeat(np.arange(1, len(first_words)) << 32, np.diff(first_words))

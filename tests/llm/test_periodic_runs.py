@@ -17,7 +17,7 @@ from millrace.llm.periodic_runs import PeriodicRuns
 from millrace.llm.queries import run_report
 from millrace.llm.suffix_index import BitVector, SuffixArray, WaveletTree
 from tests.llm.support import documents, odd_documents, physical_plan, prose
-from tests.support.tables import records, tuples
+from tests.support.tables import frame, records, tuples
 
 
 def words_by_hand(text):
@@ -154,3 +154,23 @@ def test_odd_rows_and_an_empty_table(spark):
     assert len(rows) == docs.count() == run_report(docs).count() and list(rows[0]) == docs.columns
     assert all((row["runs"], row["collapsed"]) == ([], " ".join(words_by_hand(row["text"]))) for row in rows)
     assert run_report(docs.limit(0)).isEmpty()
+
+
+def cut_by_hand(text, min_words=12):
+    *spaced_words, rest = re.split(r"(?<=[^ \t-\r])(?![^ \t-\r])", text)
+    runs = runs_by_hand(words_by_hand(text), min_words)
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return "".join(word for place, word in enumerate(spaced_words) if place not in dropped) + rest
+
+
+@given(st.lists(st.lists(st.sampled_from(["a ", "é\n", "a\r\n\t", " ", "b", "\xa0"])).map("".join), min_size=1))
+def test_cutting_loops_equals_brute_force_in_every_byte(texts):
+    cut = PeriodicRuns(3).without_loops(pa.array(["skipped", *texts], pa.large_string())[1:])
+    assert cut.to_pylist() == [cut_by_hand(text, 3) for text in texts]
+
+
+def test_cutting_loops_keeps_layout_nulls_and_other_columns(spark):
+    texts = {None: None, "": "", " a\n\tb ": " a\n\tb ", "Title\n\n" + "  go on\n" * 50_000: "Title\n\n  go on\n"}
+    docs = frame(spark, "runs long, text string", [*enumerate(texts)] * 2)
+    assert tuples(PeriodicRuns().cut_loops(docs)) == [row for row in enumerate(texts.values()) for _ in range(2)]
+    assert PeriodicRuns().cut_loops(docs.limit(0)).isEmpty()
