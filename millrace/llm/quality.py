@@ -135,7 +135,11 @@ class HostRules:
 
     def keep_good(self, docs: DataFrame, host: Column | str = "source", earlier: DataFrame | None = None) -> DataFrame:
         """The rows that `judge` keeps, with all their columns. Texts move only if very many hosts are rejected."""
-        rejected = self.hosts(docs, host, earlier).where("rejected").select("host", "documents")
+        return self.keep_by_verdicts(docs, self.hosts(docs, host, earlier), host)
+
+    def keep_by_verdicts(self, docs: DataFrame, hosts: DataFrame, host: Column | str = "source") -> DataFrame:
+        """Like `keep_good`, given a stored result of `hosts`. A host that it lacks is not rejected."""
+        rejected = hosts.where("rejected").select("host", "documents")
         rows, verdict = _with_verdicts(docs, _as_text(host), rejected)
         failed = F.transform(F.array(measure_text(F.col("text"))), self._failed_rules)[0]
         return rows.where(F.col(verdict).isNull() & (F.size(failed) == 0)).drop(verdict)
