@@ -4,15 +4,16 @@ A vector is represented by its nearest pivots, in order, and posted in the inver
 (Amato and Savino, Metric Inverted Files, 2008). A query walks the files of its own nearest pivots,
 ranks the vectors by Spearman's footrule between the two orders, and reranks the best exactly.
 
-The index is split by a hash of the id into segments of bounded size, each with its own inverted
-files, so a popular pivot or a vector with many copies never fills a task. Every block of queries
-visits every segment, and only the best few results for each query leave it.
+The index is split by each vector's nearest pivot into segments of bounded size, each with its own
+inverted files, so a popular pivot or a vector with many copies never fills a task. A query goes only
+to the segments of its own pivots, and only its best few results leave each. A segment is shuffled
+once, and again only for every further block of as many visiting queries as it has vectors.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,30 +23,36 @@ from pyspark.sql import functions as F
 
 from millrace.llm.batches import lists, offsets_of, ship_library
 from millrace.llm.frames import broadcast_if_small, hash_sample
+from millrace.llm.pivot_cells import Cells
 from millrace.operators.keyed import top_by_key
+from millrace.session import shuffle_partitions
 from millrace.workspace import materialize
 
 # Vectors that are compared with all pivots at once.
-ROWS_PER_PRODUCT = 2048
+ROWS_PER_PRODUCT = 256
 TUNING_QUERIES, TUNING_NEIGHBOURS = 200, 20
 MIN_CANDIDATES_PER_RESULT = 4
+ROUTE = "permutation array<int>, usual double, limit double, segments array<long>"
+SEGMENT = ["length", "segment"]
 
 
 @dataclass(frozen=True)
 class IndexSettings:
     """A vector is posted under its `depth` nearest pivots, and a query visits `query_depth` of them.
 
-    Pivots, and the share of a segment that must be reranked to reach `recall`, are fitted on at most
-    `sample_rows` distinct vectors. Every vector is indexed.
+    There are at least `pivots`, and they grow with the root of the rows up to half the sample. How many
+    cells a query must visit to reach `routing_recall`, and what share of the vectors must be reranked to
+    reach `recall`, are fitted like the pivots on at most `sample_rows` distinct vectors. Every vector is indexed.
     """
 
     pivots: int = 1024
     depth: int = 32
     query_depth: int = 64
     recall: float = 0.97
+    routing_recall: float = 0.99
     sample_rows: int = 8192
     segment_rows: int = 16_384
-    block_rows: int = 1024
+    block_rows: int = 16_384
 
 
 @dataclass(frozen=True)
@@ -80,28 +87,80 @@ class Segment:
     def __init__(self, vectors: np.ndarray, permutations: np.ndarray, pivots: Pivots) -> None:
         self._depth = permutations.shape[1]
         self._lengths = np.linalg.norm(vectors - pivots.centre, axis=1)
-        cuts = offsets_of(np.bincount(permutations.ravel(), minlength=len(pivots.directions)))[1:-1]
+        self._sizes = np.bincount(permutations.ravel(), minlength=len(pivots.directions))
+        cuts = offsets_of(self._sizes)[1:-1]
         members, places = np.divmod(np.argsort(permutations.ravel(), kind="stable"), self._depth)
         self._members, self._places = np.split(members, cuts), np.split(places.astype(np.int16), cuts)
 
     def footrule(self, query: np.ndarray) -> np.ndarray:
         """Each vector's footrule distance to a query's order. A missing pivot stands after the longer list."""
-        absent = max(len(query), self._depth)
+        absent, pivots = max(len(query), self._depth), query.tolist()
         unrelated = (absent - np.arange(len(query))).sum() + (absent - np.arange(self._depth)).sum()
-        members = np.concatenate([self._members[pivot] for pivot in query])
-        later = np.concatenate([np.maximum(self._places[pivot], place) for place, pivot in enumerate(query)])
+        members = np.concatenate([self._members[pivot] for pivot in pivots])
+        own_places = np.arange(len(query), dtype=np.int16).repeat(self._sizes[query])
+        later = np.maximum(np.concatenate([self._places[pivot] for pivot in pivots]), own_places)
         # A pivot in both lists costs the difference of its places instead of both distances to the end.
         return unrelated - 2 * np.bincount(members, absent - later, len(self._lengths))
 
-    def remoteness(self, query: np.ndarray) -> np.ndarray:
-        """The order for reranking: the footrule, with a long vector's lead or lag counting for more."""
-        distances = self.footrule(query)
-        return (distances - distances.mean()) * self._lengths
+    def remoteness(self, distances: np.ndarray, usual: float) -> np.ndarray:
+        """The order for reranking: the lead or lag on a query's `usual` footrule, a long vector's counting for more."""
+        return (distances - usual) * self._lengths
+
+    def shortlist(self, query: np.ndarray, usual: float, limit: float, least: int) -> np.ndarray:
+        """The vectors that are no more remote than `limit`, or the `least` nearest if those are too few."""
+        remoteness = self.remoteness(self.footrule(query), usual)
+        within = np.flatnonzero(remoteness <= limit)
+        return within if len(within) >= least else _smallest(remoteness, least)
+
+
+@dataclass(frozen=True)
+class Router:
+    """Tells a query which segments to visit, and how far down their footrule ranking to rerank.
+
+    It visits the cells of its `reach` nearest pivots. Its limit is the remoteness within which
+    `rerank_share` of the sample lies, so a near segment gives it many candidates and a far one few.
+    """
+
+    pivots: Pivots
+    cells: Cells
+    sample: Segment
+    query_depth: int
+    reach: int
+    rerank_share: float
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, pivots: Pivots, cells: Cells, settings: IndexSettings) -> Router:
+        """Find by brute force how far down the pivots and the footrule ranking the sample's true neighbours lie."""
+        permutations, count = pivots.nearest(sample - pivots.centre, settings.depth), len(pivots.directions)
+        segment, depths, reaches = Segment(sample, permutations, pivots), [], []
+        # The first vectors became pivots, which would flatter the index.
+        asked = np.arange(len(sample))[-TUNING_QUERIES:]
+        for row, order in zip(asked, pivots.nearest(sample[asked], count)):
+            distances = segment.footrule(order[: settings.query_depth])
+            remoteness = segment.remoteness(distances, distances.mean())
+            nearest = np.setdiff1d(np.argsort(-(sample @ sample[row]))[: TUNING_NEIGHBOURS + 1], row)
+            depths.extend(np.searchsorted(np.sort(remoteness), remoteness[nearest], side="right"))
+            reaches.extend(np.argsort(order)[permutations[nearest[nearest >= count], 0]] + 1)
+        reach = math.ceil(np.quantile(reaches, settings.routing_recall)) if len(reaches) >= TUNING_QUERIES else count
+        share = float(np.quantile(depths, settings.recall)) / len(sample) if depths else 1.0
+        return cls(pivots, cells, segment, settings.query_depth, reach, share)
+
+    def routes(self, queries: np.ndarray, least: int) -> pa.Array:
+        """The `ROUTE` of each query, which leads to at least `least` vectors if there are that many."""
+        routes = []
+        for query in queries:
+            order = np.argsort(-(self.pivots.directions @ query))
+            permutation = order[: self.query_depth].astype(np.int32)
+            distances = self.sample.footrule(permutation)
+            usual = distances.mean()
+            limit = np.quantile(self.sample.remoteness(distances, usual), self.rerank_share, method="higher")
+            routes.append((permutation, usual, limit, self.cells.segments_near(order, self.reach, least)))
+        return pa.array(routes, _ROUTES)
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The stored entries `(vec_id, embedding, permutation)` and what is needed to search them.
+    """The stored entries `(vec_id, embedding, length, permutation, segment)` and what is needed to search them.
 
     A vector takes no part, as a query or as a result, if it or its id is null, if it is empty or
     zero, or holds a null or non-finite component. A query finds only vectors of its own length. The
@@ -110,23 +169,32 @@ class PermutationIndex:
     """
 
     entries: DataFrame
-    pivots: Pivots
-    rerank_share: float
+    router: Router
     settings: IndexSettings
 
     @classmethod
     def build(cls, vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> PermutationIndex:
         """Index `(vec_id, embedding)` rows. Without any, every search finds nothing."""
-        lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
+        lengths = _usable(vectors).groupBy("length").count()
         length, rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        usable = _usable(vectors).where(F.size("embedding") == length)
+        usable = _usable(vectors).where(F.col("length") == length)
         drawn = hash_sample(usable, F.xxhash64("vec_id", "embedding"), settings.sample_rows, rows).toArrow()
         sample = _matrix(drawn["embedding"]) if rows else np.ones((1, 1))
         sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
-        pivots = Pivots.choose(sample, settings.pivots)
-        entries = usable.withColumn("permutation", _permutation(usable, pivots, pivots.centre, settings.depth))
-        entries = entries.unionByName(_usable(vectors).where(F.size("embedding") != length), allowMissingColumns=True)
-        return cls(materialize(entries), pivots, _share_for_recall(sample, pivots, settings), settings)
+        pivots = Pivots.choose(sample, max(settings.pivots, min(math.isqrt(rows), len(sample) // 2)))
+        posted = materialize(usable.withColumn("permutation", _permutation(usable, pivots, settings.depth)))
+        cells = Cells.count(posted, pivots.directions, settings.segment_rows)
+
+        others = _usable(vectors).join(lengths, "length").where(F.col("length") != length)
+        segment = F.pmod(F.xxhash64("vec_id"), F.ceil(F.col("count") / settings.segment_rows))
+        others = materialize(others.withColumn("segment", segment).drop("count"))
+        entries = cells.place(posted).unionByName(others, allowMissingColumns=True)
+        return cls(entries, Router.fit(sample, pivots, cells, settings), settings)
+
+    @property
+    def rerank_share(self) -> float:
+        """The share of all vectors that a query reranks, if it visits their segments."""
+        return self.router.rerank_share
 
     def search(self, queries: DataFrame, count: int) -> DataFrame:
         """`(query_id, rank, vec_id, score)`: the `count` best found for each `(vec_id, embedding)` query.
@@ -134,21 +202,24 @@ class PermutationIndex:
         Scores are exact inner products in double precision, ties go to the smaller id, and a query never
         finds its own id. With fewer vectors than `count`, all are returned.
         """
-        pivots, share = self.pivots, self.rerank_share
-
-        def shortlists(block: pa.Table, stored: pa.Table, vectors: np.ndarray) -> list[np.ndarray]:
-            if vectors.shape[1] != len(pivots.centre):
-                return _all_rows(block, stored, vectors)
-            segment = Segment(vectors, _matrix(stored["permutation"], np.int32), pivots)
-            wanted = max(math.ceil(share * len(vectors)), MIN_CANDIDATES_PER_RESULT * count) + 1
-            orders = _matrix(block["permutation"], np.int32)
-            return [_smallest(segment.remoteness(order), wanted) for order in orders]
-
-        return self._visit(queries, count, shortlists)
+        return self._rerank(self.visits(queries, count), count)
 
     def exact_search(self, queries: DataFrame, count: int) -> DataFrame:
         """Like `search`, by brute force."""
-        return self._visit(queries, count, _all_rows)
+        return self._rerank(self._everywhere(_usable(queries)), count)
+
+    def visits(self, queries: DataFrame, count: int) -> DataFrame:
+        """A row for each query and `segment` that `search` sends it to, which is what a search costs."""
+        router, asked = self.router, _usable(queries)
+
+        def routes(embeddings: pa.Array) -> pa.Array:
+            return router.routes(_matrix(embeddings), _least_candidates(count))
+
+        fits_pivots = F.col("length") == len(router.pivots.centre)
+        routed = materialize(asked.where(fits_pivots).withColumn("route", F.arrow_udf(routes, ROUTE)("embedding")))
+        ranking = ("route.permutation", "route.usual", "route.limit")
+        near = routed.select(*asked.columns, *ranking, F.explode("route.segments").alias("segment"))
+        return near.unionByName(self._everywhere(asked.where(~fits_pivots)), allowMissingColumns=True)
 
     def recall(self, queries: DataFrame, count: int) -> float:
         """The share of the brute-force results that `search` finds; 1 if there are none."""
@@ -156,10 +227,22 @@ class PermutationIndex:
         truth = self.exact_search(queries, count).join(found, ["query_id", "vec_id"], "left")
         return truth.agg(F.coalesce(F.try_divide(F.count("found"), F.count("*")), F.lit(1.0))).first()[0]
 
-    def _visit(
-        self, queries: DataFrame, count: int, shortlists: Callable[[pa.Table, pa.Table, np.ndarray], list[np.ndarray]]
-    ) -> DataFrame:
-        """Bring every block of queries to every segment, rerank its shortlists, and merge the segments' best."""
+    def _everywhere(self, asked: DataFrame) -> DataFrame:
+        """Visits without a `limit` to all segments of each query's length."""
+        segments = self.entries.groupBy("length").agg(F.max("segment").alias("last"))
+        every = F.explode(F.sequence(F.lit(0), "last")).alias("segment")
+        return asked.join(segments, "length").select(*asked.columns, every, F.lit(None).cast("double").alias("limit"))
+
+    def _rerank(self, visits: DataFrame, count: int) -> DataFrame:
+        """Bring each segment its visitors in blocks, rerank their shortlists, and merge the segments' best."""
+        pivots = self.router.pivots
+
+        def shortlists(block: pa.Table, stored: pa.Table, vectors: np.ndarray) -> Iterable[np.ndarray]:
+            if block["limit"].null_count:
+                return [np.arange(len(vectors))] * len(block)
+            segment = Segment(vectors, _matrix(stored["permutation"], np.int32), pivots)
+            routes = zip(_matrix(block["permutation"], np.int32), block["usual"].to_numpy(), block["limit"].to_numpy())
+            return (segment.shortlist(*route, _least_candidates(count)) for route in routes)
 
         def rerank(block: pa.Table, stored: pa.Table) -> pa.Table:
             results = []
@@ -168,18 +251,13 @@ class PermutationIndex:
                 ids, vectors = stored["vec_id"].to_numpy(), _matrix(stored["embedding"])
                 chosen = shortlists(block, stored, vectors)
                 asked = zip(block["vec_id"].to_pylist(), _matrix(block["embedding"]), chosen)
-                results = [_best(query_id, query, ids[rows], vectors[rows], count) for query_id, query, rows in asked]
+                results = [_best(own, query, ids[rows], vectors.take(rows, 0), count) for own, query, rows in asked]
             return pa.Table.from_pylist(results, _RESULTS)
 
-        asked, fits_pivots = _usable(queries), F.size("embedding") == len(self.pivots.centre)
-        blocks = _parts_by_length(asked, "block", self.settings.block_rows)
-        segments = _parts_by_length(self.entries, "segment", self.settings.segment_rows)
-        grids = broadcast_if_small(materialize(blocks.join(segments, "length")))
-        # Moving all stored vectors by their centre changes no ranking, but moving a query would.
-        order = _permutation(asked, self.pivots, 0.0, self.settings.query_depth).alias("permutation")
-        others = asked.where(~fits_pivots)
-        asked = asked.where(fits_pivots).select("*", order).unionByName(others, allowMissingColumns=True)
-        tiles = _dealt(asked, grids, "block", "segment").cogroup(_dealt(self.entries, grids, "segment", "block"))
+        blocks = visits.groupBy(*SEGMENT).agg(F.ceil(F.count("*") / self.settings.block_rows).alias("blocks"))
+        blocks = broadcast_if_small(materialize(blocks))
+        one, every = F.pmod(F.xxhash64("vec_id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        tiles = _dealt(visits, blocks, one).cogroup(_dealt(self.entries, blocks, every))
         found = tiles.applyInArrow(rerank, "query_id long, vec_id array<long>, score array<double>")
         found = found.select("query_id", F.inline(F.arrays_zip("vec_id", "score"))).repartition("query_id")
         found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
@@ -187,12 +265,15 @@ class PermutationIndex:
         return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+_ROUTES = pa.struct(
+    {"permutation": pa.list_(pa.int32()), "usual": "double", "limit": "double", "segments": pa.list_(pa.int64())}
+)
 _RESULTS = pa.schema({"query_id": pa.int64(), "vec_id": pa.list_(pa.int64()), "score": pa.list_(pa.float64())})
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("length"))
     return rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
 
 
@@ -201,29 +282,23 @@ def _matrix(column: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.
     return rows.flatten().to_numpy().astype(dtype).reshape(len(rows), -1)
 
 
-def _permutation(vectors: DataFrame, pivots: Pivots, origin: np.ndarray | float, depth: int) -> Column:
+def _permutation(vectors: DataFrame, pivots: Pivots, depth: int) -> Column:
     def nearest(embeddings: pa.Array) -> pa.Array:
-        orders = pivots.nearest(_matrix(embeddings) - origin, depth)
+        orders = pivots.nearest(_matrix(embeddings) - pivots.centre, depth)
         return lists(orders.ravel(), np.arange(0, orders.size + 1, depth))
 
     ship_library(vectors.sparkSession)
     return F.arrow_udf(nearest, "array<int>")("embedding")
 
 
-def _parts_by_length(vectors: DataFrame, part: str, rows: int) -> DataFrame:
-    return vectors.groupBy(F.size("embedding").alias("length")).agg(F.ceil(F.count("*") / rows).alias(f"{part}s"))
-
+def _dealt(rows: DataFrame, blocks: DataFrame, block: Column) -> GroupedData:
+    """Rows by segment and block. A tile is much work for few bytes, so Spark may not merge the tasks."""
+    dealt, tile = rows.join(blocks, SEGMENT).select(*rows.columns, block.alias("block")), [*SEGMENT, "block"]
+    return dealt.toDF(*dealt.columns).repartition(shuffle_partitions(rows.sparkSession), *tile).groupBy(*tile)
 
-def _dealt(vectors: DataFrame, grids: DataFrame, own: str, other: str) -> GroupedData:
-    """Give each row one number by its id, and a copy for every number of the other side of its length's grid."""
-    sized = vectors.withColumn("length", F.size("embedding")).join(grids, "length")
-    numbers = F.pmod(F.xxhash64("vec_id"), f"{own}s"), F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
-    dealt = sized.select("length", *vectors.columns, numbers[0].alias(own), numbers[1].alias(other))
-    return dealt.groupBy("length", "block", "segment")
 
-
-def _all_rows(block: pa.Table, stored: pa.Table, vectors: np.ndarray) -> list[np.ndarray]:
-    return [np.arange(len(vectors))] * len(block)
+def _least_candidates(count: int) -> int:
+    return MIN_CANDIDATES_PER_RESULT * count + 1
 
 
 def _smallest(values: np.ndarray, count: int) -> np.ndarray:
@@ -233,22 +308,10 @@ def _smallest(values: np.ndarray, count: int) -> np.ndarray:
 
 def _best(query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int) -> dict:
     """The best of a shortlist that is sorted by id. Summing row by row gives equal vectors equal scores."""
-    firsts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
-    ids, scores = ids[firsts], np.maximum.reduceat((vectors * query).sum(axis=1), firsts)
+    scores, opens = np.einsum("ij,j->i", vectors, query), np.append(True, ids[1:] != ids[:-1])
+    if not opens.all():
+        ids, scores = ids[opens], np.maximum.reduceat(scores, np.flatnonzero(opens))
     best = _smallest(-scores, count + 1)
     best = best[np.argsort(-scores[best], kind="stable")]
     best = best[ids[best] != query_id][:count]
     return {"query_id": query_id, "vec_id": ids[best], "score": scores[best]}
-
-
-def _share_for_recall(sample: np.ndarray, pivots: Pivots, settings: IndexSettings) -> float:
-    """How far down the footrule ranking of the sample its true neighbours lie, by brute force."""
-    segment = Segment(sample, pivots.nearest(sample - pivots.centre, settings.depth), pivots)
-    # The first vectors became pivots, which would flatter the index.
-    asked = np.arange(len(sample))[-TUNING_QUERIES:]
-    depths = []
-    for row, order in zip(asked, pivots.nearest(sample[asked], settings.query_depth)):
-        remoteness = segment.remoteness(order)
-        nearest = np.setdiff1d(np.argsort(-(sample @ sample[row]))[: TUNING_NEIGHBOURS + 1], row)
-        depths.extend(np.searchsorted(np.sort(remoteness), remoteness[nearest], side="right"))
-    return float(np.quantile(depths, settings.recall)) / len(sample) if depths else 1.0

@@ -5,6 +5,7 @@ import pytest
 
 from millrace.llm import queries
 from millrace.llm.neighbours import IndexSettings, PermutationIndex, Pivots, Segment
+from millrace.llm.pivot_cells import Cells
 from tests.llm.support import with_clashing_columns
 from tests.support.tables import frame, tuples
 
@@ -51,6 +52,38 @@ def test_recall_holds_over_segments_for_offset_vectors_of_unequal_lengths(spark)
     assert index.rerank_share < 0.5
 
 
+def test_a_query_among_clusters_visits_few_segments_and_still_finds_its_neighbours(spark):
+    generator = np.random.default_rng(2)
+    matrix = generator.normal(size=(40, 24))[generator.integers(40, size=8000)] + generator.normal(0, 0.2, (8000, 24))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = frame(spark, VECTORS, enumerate(matrix.tolist()))
+    index = PermutationIndex.build(vectors, IndexSettings(sample_rows=3000, segment_rows=400))
+    asked, truth = vectors.where("vec_id % 20 = 0"), true_neighbours(matrix, np.arange(0, 8000, 20), 20)
+    assert index.entries.select("segment").distinct().count() == 20
+    assert index.visits(asked, 20).count() < 3 * 400
+    assert len(truth & set(tuples(index.search(asked, 20), "query_id", "vec_id"))) >= 0.9 * len(truth)
+
+
+def test_copies_that_are_a_third_of_the_rows_are_split_and_tie_across_segments(spark):
+    matrix = np.random.default_rng(3).normal(size=(3000, 13))
+    matrix[::3] = 10 * matrix[0]
+    vectors = frame(spark, VECTORS, enumerate(matrix.tolist()))
+    index = PermutationIndex.build(vectors, IndexSettings(segment_rows=200, block_rows=20))
+    sizes = [size for _, size in tuples(index.entries.groupBy("segment").count())]
+    assert sum(sizes) == 3000 and max(sizes) < 260
+    found = index.search(vectors.where("vec_id % 60 = 0"), 5)
+    expected = [(query, rank, 3 * (rank - (query > 0))) for query in range(0, 3000, 60) for rank in range(1, 6)]
+    assert tuples(found, "query_id", "rank", "vec_id") == expected
+
+
+def test_a_route_passes_empty_cells_and_goes_on_until_it_has_enough_vectors():
+    angles = np.radians([0, 90, 10, 100])
+    cells = Cells.lay_out(np.array([10, 25, 0, 5]), np.column_stack([np.cos(angles), np.sin(angles)]), 10)
+    order = np.array([2, 0, 3, 1])
+    visited = [cells.segments_near(order, 1, least).tolist() for least in (10, 11, 16, 99)]
+    assert visited == [[0], [0, 3], [0, 1, 2, 3], [0, 1, 2, 3]]
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [*enumerate(unusable, 10), (None, [9.0, 9.0]), (0, [1.0, 0.0]), (4, [-1.0, 0.0])]
