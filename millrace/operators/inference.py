@@ -1,14 +1,19 @@
 """Applying a caller's text model to a column of prompts."""
 
+import time
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Takes prompts and a token limit, and returns one answer for each prompt. It is sent to the executors.
 TextModel = Callable[[Sequence[str], int], Sequence[str]]
 
 PROMPTS_PER_CALL = 64
+# What a model raises when it cannot be reached, as opposed to refusing what it was asked.
+OUTAGES = (ConnectionError, TimeoutError)
+OUTAGES_IN_A_ROW = 5
 
 
 def ask_model(
@@ -17,27 +22,53 @@ def ask_model(
     max_tokens: int,
     concurrency: int | None = None,
     prompts_per_call: int = PROMPTS_PER_CALL,
+    prompts_per_second: float | None = None,
 ) -> DataFrame:
     """Ask every distinct `prompt` once, giving `(prompt, answer, failure)`, of which one of the last two is null.
 
     An empty answer or a call that raises is a failure of its own prompts only, and costs no other
-    answer. Every action on the result calls the model again, so store it first. `concurrency` sets how
-    many tasks call the model at once; left out, it follows the size of the input.
+    answer. But after `OUTAGES_IN_A_ROW`, a task fails its remaining prompts without asking, so an outage
+    costs a few timeouts however many prompts there are. Their order is drawn anew for every result,
+    so prompts that always time out cannot hold the same others up each time.
+
+    Every action on the result calls the model again, so store it first. `concurrency` sets how many
+    tasks call the model at once; left out, it follows the size of the input. `prompts_per_second` is a
+    quota that those tasks share equally, and so needs `concurrency`.
     """
+    seconds_each = seconds_per_prompt(concurrency, prompts_per_second)
 
-    def outcomes(asked: list[str]) -> list[tuple[str, str | None, str | None]]:
+    def outcomes(asked: list[str]) -> tuple[list[tuple[str, str | None, str | None]], bool]:
+        """A row for each prompt of one call, and whether the model was out of reach."""
+        paid_off_at = time.monotonic() + len(asked) * seconds_each
         try:
             answers = list(zip(asked, model(asked, max_tokens), strict=True))
         except Exception as error:
-            return [(prompt, None, repr(error)) for prompt in asked]
-        return [(prompt, answer or None, None if answer else "empty answer") for prompt, answer in answers]
+            return [(prompt, None, repr(error)) for prompt in asked], isinstance(error, OUTAGES)
+        finally:
+            time.sleep(max(paid_off_at - time.monotonic(), 0))
+        return [(prompt, answer or None, None if answer else "empty answer") for prompt, answer in answers], False
 
     def answered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        outages: list[str] = []
         for batch in batches:
-            for start in range(0, len(batch), prompts_per_call):
-                asked = batch["prompt"].iloc[start : start + prompts_per_call].tolist()
-                yield pd.DataFrame(outcomes(asked), columns=["prompt", "answer", "failure"])
+            left = batch["prompt"]
+            while len(left) and len(outages) < OUTAGES_IN_A_ROW:
+                rows, is_outage = outcomes(left.iloc[:prompts_per_call].tolist())
+                left, outages = left.iloc[prompts_per_call:], [*outages, rows[0][2]] if is_outage else []
+                yield pd.DataFrame(rows, columns=["prompt", "answer", "failure"])
+            if len(left):
+                yield pd.DataFrame({"prompt": left, "answer": None, "failure": f"not asked after {outages[-1]}"})
 
     distinct = prompts.select("prompt").distinct()
     shared_out = distinct.repartition(concurrency, "prompt") if concurrency else distinct
-    return shared_out.mapInPandas(answered, "prompt string, answer string, failure string")
+    shuffled = shared_out.sortWithinPartitions(F.rand())
+    return shuffled.mapInPandas(answered, "prompt string, answer string, failure string")
+
+
+def seconds_per_prompt(concurrency: int | None, prompts_per_second: float | None) -> float:
+    """How long each of some tasks must spend on a prompt to stay within their shared quota; 0 without one."""
+    if prompts_per_second is None:
+        return 0.0
+    if not concurrency or prompts_per_second <= 0:
+        raise ValueError("a quota must be positive, and needs the number of tasks that share it")
+    return concurrency / prompts_per_second

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import latest_time, shifted, window_start
-from millrace.operators.inference import PROMPTS_PER_CALL, TextModel, ask_model
+from millrace.operators.inference import PROMPTS_PER_CALL, TextModel, ask_model, seconds_per_prompt
 from millrace.operators.keyed import join_by_key
 from millrace.plans.transit import advice, cameras, crowding, fleet
 from millrace.plans.transit.crowding import SERIES
@@ -125,6 +125,8 @@ class SurgeAdviceJob(RetryingJob):
     The input is the output of a `SurgeDetectionJob`. Answers are stored under their prompts before
     they are published, so a restart does not ask again. A prompt that fails is asked once more on its own.
     If it fails again, its surge waits, and is retried by `backoff` although no other surge may come.
+    While the model is out of reach, an attempt ends after a few calls. `prompts_per_second` keeps the
+    `concurrency` tasks within the model's quota, also when they work off a backlog.
     """
 
     def __init__(
@@ -137,10 +139,13 @@ class SurgeAdviceJob(RetryingJob):
         schema_id: int = 2,
         forward_to: Connector | None = None,
         backoff: Backoff = Backoff(),
+        prompts_per_second: float | None = None,
     ) -> None:
+        # A wrong quota is refused here, and not in the first batch.
+        seconds_per_prompt(concurrency, prompts_per_second)
         super().__init__(spark, locations, ["msg_key"], backoff)
         self.model = model or advice.offline_advisor()
-        self.max_tokens, self.concurrency = max_tokens, concurrency
+        self.max_tokens, self.concurrency, self.prompts_per_second = max_tokens, concurrency, prompts_per_second
         self.answers = KeyedTable(spark, self.path("answers"), ["prompt"])
         self.topic = Topic(spark, self.path("advice"), forward_to)
         self._format = advice_format(schema_id)
@@ -174,7 +179,8 @@ class SurgeAdviceJob(RetryingJob):
 
     def _ask(self, prompts: DataFrame, prompts_per_call: int, batch: MicroBatch) -> DataFrame:
         """Store the answers that the model gives, and return `(prompt, failure)` for the rest."""
-        outcomes = batch.keep(ask_model(prompts, self.model, self.max_tokens, self.concurrency, prompts_per_call))
+        limits = self.max_tokens, self.concurrency, prompts_per_call, self.prompts_per_second
+        outcomes = batch.keep(ask_model(prompts, self.model, *limits))
         self.answers.put(outcomes.select("prompt", "answer").dropna())
         return outcomes.select("prompt", "failure").dropna()
 
