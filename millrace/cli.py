@@ -104,6 +104,7 @@ OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "model": ("--model", resolve_name, "the text model, as package.module:function"),
     "max_tokens": ("--max-tokens", int, "token limit of an answer"),
     "concurrency": ("--concurrency", int, "number of tasks that call the model at once"),
+    "prompts_per_second": ("--prompts-per-second", float, "the quota that the tasks of --concurrency share"),
 }
 REQUIRED_OPTIONS = ("secrets", "ledger", "topic")
 STREAM_JOBS: dict[str, tuple[Callable[..., StreamJob], Sequence[str]]] = {
@@ -137,7 +138,10 @@ STREAM_JOBS: dict[str, tuple[Callable[..., StreamJob], Sequence[str]]] = {
     "work-order-feed": (production_jobs.WorkOrderFeedJob, []),
     "late-sensor-events": (production_jobs.LateEventsJob, ["delay"]),
     "surge-detection": (SurgeDetectionJob, ["schema_id", "forward_to"]),
-    "surge-advice": (SurgeAdviceJob, ["model", "max_tokens", "concurrency", "schema_id", "forward_to", "backoff"]),
+    "surge-advice": (
+        SurgeAdviceJob,
+        ["model", "max_tokens", "concurrency", "prompts_per_second", "schema_id", "forward_to", "backoff"],
+    ),
     "live-fleet": (LiveFleetJob, []),
 }
 
@@ -273,15 +277,17 @@ def _refresh_dashboard(spark: SparkSession, options: Namespace) -> None:
 def _follow_history(spark: SparkSession, options: Namespace) -> None:
     """Refresh the dashboard again and again from the stored production history.
 
-    The input is the folder history of work-order-feed, of which each refresh reads only what is new.
-    It may also be the JDBC URL that production-history writes to, whose table is read whole.
+    The input is the folder history of work-order-feed, or the JDBC URL that production-history writes to.
+    Each refresh reads only what is new. A database table that does not record its batches is read whole.
     """
     filters, every = Filters(options.lines, options.stages, options.work_orders), timedelta(seconds=options.every)
     if options.input.startswith("jdbc:"):
         history = DatabaseTable(spark, Database.at(options.input, Database.connections), options.table)
-        refreshed = repeatedly(lambda: recompute(history.read(), options.output, filters), every)
     else:
         history = production_jobs.history_table(spark, options.input)
+    if isinstance(history, DatabaseTable) and not history.is_tracked():
+        refreshed = repeatedly(lambda: recompute(history.read(), options.output, filters), every)
+    else:
         refreshed = LiveDashboard(history, options.output, filters).refreshes(every)
     for panels in islice(refreshed, options.refreshes):
         panels["headline"].show()

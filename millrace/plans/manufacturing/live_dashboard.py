@@ -1,6 +1,6 @@
 """A dashboard that follows a growing production history at the cost of what is new in it."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -11,6 +11,7 @@ from millrace.operators.keyed import join_by_key
 from millrace.plans.manufacturing import dashboard
 from millrace.plans.manufacturing.dashboard import CRITICAL_TEMPERATURE, WARNING_TEMPERATURE, Dashboard, Filters
 from millrace.session import concurrently
+from millrace.sinks.database import ROW_KEY, DatabaseTable
 from millrace.sinks.folder_table import FolderTable, publish
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.storage import CommitLog
@@ -23,6 +24,8 @@ MERGES = {"items": F.sum, "degrees": F.sum, "readings": F.sum, "first_breach": F
 SMALL_PANELS = ("headline", "line_temperatures", "rejects_by_stage", "defect_causes")
 SERIES = ("yield_trend", "telemetry_trend")
 
+History = FolderTable | KeyedTable | DatabaseTable
+
 
 class LiveDashboard:
     """The panels of `Dashboard` over a stored history, kept up from the batches stored since the last refresh.
@@ -32,13 +35,14 @@ class LiveDashboard:
     counted in. The two series only gain the new rows.
 
     A keyed history may revise rows, which changes their running counts but counts no reading again. It
-    must not delete any. `output` belongs to one history and one set of filters.
+    must not delete any. One in a database must be keyed and tracked, and its series carry the rows'
+    digests, which tell repeated events apart. `output` belongs to one history and one set of filters.
     """
 
-    def __init__(self, history: FolderTable | KeyedTable, output: str, filters: Filters = Filters()) -> None:
+    def __init__(self, history: History, output: str, filters: Filters = Filters()) -> None:
         self._history, self._output, self._filters = history, output, filters
         self._spark, state = history.spark, f"{output}/state"
-        self._keys = history.keys if isinstance(history, KeyedTable) else ()
+        self._keys = _identity(history)
         self._news = FolderTable(self._spark, f"{state}/news", old_versions=0)
         self._tallies = FolderTable(self._spark, f"{state}/tallies", old_versions=1)
         self._counted = KeyedTable(self._spark, f"{state}/counted_units", ["item_id", *GROUP])
@@ -112,6 +116,13 @@ class LiveDashboard:
         concurrently(self._spark, *(partial(publish, rows, f"{self._output}/{name}") for name, rows in panels))
 
 
+def _identity(history: History) -> Sequence[str]:
+    """The columns by which a revised row is recognized; none in a history that is only appended to."""
+    if isinstance(history, DatabaseTable):
+        return ["event_id", ROW_KEY]
+    return history.keys if isinstance(history, KeyedTable) else ()
+
+
 def _groups() -> Column:
     """The groups that an event belongs to."""
     reason = F.col("defect_reason")

@@ -21,6 +21,8 @@ from millrace.workspace import is_single_process, unique_name
 
 # Columns that every table gains: a digest of its key, and a number by which it is read in parallel.
 ROW_KEY, SHARD = "row_digest", "row_shard"
+# In a tracked table, the batch that stored the row.
+ROW_BATCH = "row_batch"
 IS_DELETION = "is_deletion"
 SHARDS = 1024
 ROWS_PER_STATEMENT = 3000
@@ -71,15 +73,24 @@ class DatabaseTable:
     With `keys`, rows are matched by a digest of the key's values. That makes a null equal to a null
     and compares text exactly, whatever the database thinks of case and trailing spaces. `serials`
     are further key columns that only tell equal rows apart, and are not stored.
+
+    A `tracked` writer stamps each row with its batch in an indexed column, so that any reader can ask
+    for what is new. It must give every write a batch id, in rising order.
     """
 
     def __init__(
-        self, spark: SparkSession, database: Database, name: str, keys: Sequence[str] = (), serials: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        database: Database,
+        name: str,
+        keys: Sequence[str] = (),
+        serials: Sequence[str] = (),
+        tracked: bool = False,
     ) -> None:
         self.spark = spark
         self.name = name
         self.keys = [*keys, *serials]
-        self._serials = serials
+        self._serials, self._tracked = serials, tracked
         self._database = database
         self._ledger = f"{name}_batches"
 
@@ -105,14 +116,40 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """The stored rows, read through all connections at once."""
+        return self._scan().drop(ROW_KEY, SHARD, ROW_BATCH)
+
+    def is_tracked(self) -> bool:
+        """Whether the stored table can tell which batch wrote a row."""
+        return ROW_BATCH in self._scan().columns
+
+    def last_batch(self) -> int:
+        """The id of the newest batch that has been committed; -1 without any."""
+        with _connect(self.spark, self._database) as session:
+            newest = f"SELECT COALESCE(MAX(batch_id), -1) FROM {self._ledger}"
+            return session.value(newest) if session.has_table(self._ledger) else -1
+
+    def stored_between(self, after: int, last: int) -> DataFrame:
+        """The rows, with any `ROW_KEY`, that the batches after one and up to a later one have added or replaced.
+
+        The database finds them by its index. A row that has been replaced since comes with that later
+        batch instead, and rows from before the table was tracked count as the first batch's.
+        """
+        is_new = F.col(ROW_BATCH).between(after + 1, last)
+        return self._scan().where(is_new if after >= 0 else is_new | F.col(ROW_BATCH).isNull()).drop(SHARD, ROW_BATCH)
+
+    def _scan(self) -> DataFrame:
         database = self._database
         properties = {"fetchsize": str(ROWS_PER_STATEMENT), **database.properties}
         shards = {"column": SHARD, "lowerBound": 0, "upperBound": SHARDS}
         return self.spark.read.jdbc(
             database.url, self.name, **shards, numPartitions=database.connections, properties=properties
-        ).drop(ROW_KEY, SHARD)
+        )
 
     def _commit(self, staged: DataFrame, batch_id: int | None, summed: Sequence[str] = ()) -> None:
+        if self._tracked:
+            if batch_id is None:
+                raise ValueError(f"{self.name} is tracked, so every write needs a batch id")
+            staged = staged.withColumn(ROW_BATCH, F.lit(batch_id).cast("long"))
         staged = staged.drop(*self._serials)
         staged = staged.withColumn(SHARD, F.pmod(F.hash(*staged.columns), SHARDS)).persist()
         try:
@@ -157,6 +194,8 @@ class DatabaseTable:
         stored = session.columns(self.name)
         for definition in (columns[name] for name in columns if name not in stored):
             session.execute(f"ALTER TABLE {self.name} ADD COLUMN {definition}")
+        if self._tracked and not session.has_index(self.name, ROW_BATCH):
+            session.execute(f"CREATE INDEX {self.name}_by_batch ON {self.name} ({session.quoted(ROW_BATCH)})")
         if not session.has_table(self._ledger):
             session.execute(f"CREATE TABLE {self._ledger} (batch_id BIGINT NOT NULL PRIMARY KEY)")
         return list(columns)
@@ -227,13 +266,19 @@ class _Session:
             probe.close()
 
     def has_table(self, name: str) -> bool:
-        stored_name = name.upper() if self._catalog.storesUpperCaseIdentifiers() else name.lower()
-        matches = self._catalog.getTables(*self._home, stored_name, None)
+        matches = self._catalog.getTables(*self._home, self._stored_name(name), None)
         try:
             return matches.next()
         finally:
             matches.close()
 
+    def has_index(self, table: str, column: str) -> bool:
+        entries = self._catalog.getIndexInfo(*self._home, self._stored_name(table), False, True)
+        try:
+            return any(entries.getString("COLUMN_NAME") == column for _ in iter(entries.next, False))
+        finally:
+            entries.close()
+
     def columns(self, table: str) -> dict[str, str]:
         """Each column's name and its definition in the database's own dialect."""
         shape = self._statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
@@ -247,6 +292,9 @@ class _Session:
             definitions[name] = f"{self.quoted(name)} {sql_type}"
         return definitions
 
+    def _stored_name(self, name: str) -> str:
+        return name.upper() if self._catalog.storesUpperCaseIdentifiers() else name.lower()
+
 
 @contextmanager
 def _connect(spark: SparkSession, database: Database) -> Iterator[_Session]:

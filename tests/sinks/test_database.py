@@ -51,3 +51,23 @@ def test_several_connections_write_and_read_every_row(spark, database):
     table.append(spark.range(500))
     assert table.read().rdd.getNumPartitions() == 3
     assert tuples(table.read()) == [(row,) for row in range(500)]
+
+
+def test_a_table_that_becomes_tracked_lets_the_database_find_what_is_new(spark, database, capsys):
+    def rows(*values):
+        return frame(spark, "key long, value long", values)
+
+    name = unique_name("totals")
+    plain, tracked = (DatabaseTable(spark, database, name, ["key"], tracked=flag) for flag in (False, True))
+    assert plain.last_batch() == -1
+    plain.upsert(rows((1, 1), (2, 1)), 0)
+    assert not plain.is_tracked()
+    for batch_id, row in ((1, (2, 2)), (2, (3, 3)), (2, (4, 4))):
+        tracked.upsert(rows(row), batch_id)
+    assert plain.is_tracked() and plain.last_batch() == 2
+    assert tuples(plain.read()) == tuples(plain.stored_between(-1, 2), "key", "value") == [(1, 1), (2, 2), (3, 3)]
+    assert tuples(plain.stored_between(0, 1), "key", "value") == [(2, 2)]
+    plain.stored_between(0, 1).explain("formatted")
+    assert "*GreaterThanOrEqual(row_batch,1)" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="needs a batch id"):
+        tracked.upsert(rows((5, 5)))
