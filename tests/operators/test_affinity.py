@@ -111,6 +111,57 @@ def test_strips_that_cannot_reach_a_list_are_never_paired(spark, monkeypatch):
     assert pairs < 0.2 * without_strips
 
 
+def best_of_others(spark, counts, count, tile_side):
+    left = matrix(spark, counts)
+    themselves = left.selectExpr("source", "source AS target").distinct()
+    best = affinity.top_products(left, affinity.transposed(left), themselves, count, tile_side)
+    return tuples(best, "source", "rank", "target", "score", "shared")
+
+
+def best_by_brute_force(counts, count):
+    ranked = defaultdict(list)
+    for (source, target), (score, shared) in products(counts).items():
+        ranked[source].append((-score, target, shared))
+    return sorted(
+        (source, rank, target, -score, shared)
+        for source, candidates in ranked.items()
+        for rank, (score, target, shared) in enumerate(sorted(candidates)[:count], start=1)
+    )
+
+
+@pytest.fixture
+def summed_by_task(monkeypatch):
+    """Make tasks small, and list how many pairs each of them gets to sum."""
+    sizes, summed = [], affinity._summed
+
+    def counting(pairs, *carried):
+        sizes.extend(pairs.rdd.glom().map(len).collect())
+        return summed(pairs, *carried)
+
+    monkeypatch.setattr("millrace.operators.tiled_join.PAIRS_PER_TASK", 500)
+    monkeypatch.setattr(affinity, "PAIRS_PER_SHARD", 50)
+    monkeypatch.setattr(affinity, "_summed", counting)
+    return sizes
+
+
+def test_more_pairs_make_more_tasks_even_for_one_busy_source(spark, summed_by_task):
+    counts = {(source, source // 4): 1 + source % 5 for source in range(1200)} | {(-1, via): 1 for via in range(300)}
+    assert best_of_others(spark, counts, 3, 500) == best_by_brute_force(counts, 3)
+    expected = sorted((*pair, score) for pair, (score, _) in products(counts).items())
+    assert tuples(affinity.co_occurrences(matrix(spark, counts))) == expected
+    assert max(summed_by_task) < 900
+
+
+def test_the_popular_vias_of_a_busy_source_are_not_repeated_for_every_partner(spark, monkeypatch):
+    counts = {(source, source // 12): 1 + source % 5 for source in range(1200)}
+    counts |= {(source, 100 + source % 400): 1 + source % 3 for source in range(1600)}
+    counts |= {(-1, via): 1 for via in range(500)}
+    joined, join_by_key = [], affinity.join_by_key
+    monkeypatch.setattr(affinity, "join_by_key", lambda *sides: joined.append(join_by_key(*sides)) or joined[-1])
+    assert best_of_others(spark, counts, 2, 10) == best_by_brute_force(counts, 2)
+    assert max(rows.count() for rows in joined if {"source", "via", "target"} <= set(rows.columns)) < 3 * len(counts)
+
+
 @pytest.mark.parametrize("threshold", [0.4, 0.75])
 def test_similar_sets_finds_every_true_pair_and_no_other(spark, small_slices, threshold):
     sets = defaultdict(set)
