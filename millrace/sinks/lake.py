@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -154,6 +154,7 @@ def compact_partitions(
 
     One job writes the new files of all partitions below `path`, and only then are the partitions
     pointed at them. The old files stay where they are, for readers that are still using them.
+    Every new file has a task of its own, so the target size also bounds what one task reads.
     """
     columns = spark.catalog.listColumns(name)
     keys = [column.name for column in columns if column.isPartition]
@@ -161,13 +162,15 @@ def compact_partitions(
         raise ValueError(f"{name} must be partitioned and must not be bucketed")
     table, folder = spark.table(name), StoragePath(spark, f"{path}/compacted-{uuid4().hex}")
     with Scratch(spark) as scratch:
-        plans = scratch.keep(_fewer_files(table, keys, target_bytes))
+        first_task = F.sum("_files").over(Window.orderBy(*keys)) - F.col("_files")
+        plans = scratch.keep(_fewer_files(table, keys, target_bytes).withColumn("_first_task", first_task))
         files = plans.agg(F.sum("_files")).first()[0]
         if not files:
             return
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
         chosen = join_by_key(table.select("*", place), plans, keys)
-        dealt = chosen.repartition(files, *keys, F.pmod("_place", F.col("_files")))
+        task = (F.col("_first_task") + F.pmod("_place", F.col("_files"))).cast("int")
+        dealt = chosen.select(*table.columns, task.alias("_task")).repartitionById(files, "_task")
         dealt.select(*table.columns).write.partitionBy(*keys).parquet(str(folder))
     for (partition,) in spark.sql(f"SHOW PARTITIONS {name}").collect():
         if (folder / partition).exists():

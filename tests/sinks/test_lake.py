@@ -111,6 +111,18 @@ def test_the_jobs_of_a_compaction_do_not_grow_with_the_partitions(spark, tmp_pat
     assert jobs_for(20) <= jobs_for(2) + 1
 
 
+@pytest.mark.parametrize("files_each", [1, 3])
+def test_every_compacted_file_is_written_by_a_task_of_its_own(spark, tmp_path, files_each):
+    name = unique_name("parts")
+    rows = spark.range(6000, numPartitions=5).select(F.xxhash64("id").alias("value"), (F.col("id") % 6).alias("part"))
+    lake.create_table(rows, name, str(tmp_path / "small"), ["part"])
+    partition_bytes = sum(file.stat().st_size for file in (tmp_path / "small" / "part=0").glob("*.parquet"))
+    lake.compact_partitions(spark, name, str(tmp_path / "large"), int(1.2 * partition_bytes / files_each))
+    tasks = [int(file.rpartition("/")[2].split("-")[1]) for file in spark.table(name).inputFiles()]
+    assert sorted(tasks) == list(range(6 * files_each))
+    assert tuples(spark.table(name)) == tuples(rows)
+
+
 def test_publishing_again_and_again_keeps_few_versions_and_those_of_other_runs(spark, tmp_path, new_run):
     publish(spark.range(100), str(tmp_path))
     new_run()
