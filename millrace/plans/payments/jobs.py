@@ -18,6 +18,7 @@ from millrace.sources.schemas import PAYMENTS
 from millrace.streaming.history import RunningHistory
 from millrace.streaming.job import Locations, MeteredJob, MicroBatch, MicroBatchJob, OpenStream
 from millrace.streaming.offsets import MESSAGE_KEYS, LoadedOffsets
+from millrace.workspace import Scratch
 
 ALERT_KEYS = ["transaction_id", "alert_type"]
 ALERT_ORDER = ["alert_timestamp", *ALERT_KEYS]
@@ -178,15 +179,18 @@ class PaymentTopicJob(MicroBatchJob):
     def process(self, batch: MicroBatch) -> None:
         in_value = StructType([column for column in PAYMENTS if column.name != "rowtime"])
         decoded = {"msg_key": F.col("msg_key").cast("string"), "payment": try_unframe(F.col("payload"), in_value)}
-        messages, is_broken = self.offsets.unseen(batch.rows, batch).withColumns(decoded), F.col("payment").isNull()
-        messages = batch.keep(messages.withColumn("payload", F.when(is_broken, F.col("payload"))))
-        payments = messages.where(~is_broken).select(*MESSAGE_KEYS, "msg_key", "payment.*", "rowtime")
-        concurrently(
-            self.spark,
-            lambda: self.payments.append(payments, batch.id),
-            lambda: self.quarantine.append(messages.where(is_broken).drop("payment"), batch.id),
-            lambda: self.offsets.record(messages, batch),
-        )
+        touched, is_broken = self.offsets.touched_by(batch.rows, batch), F.col("is_broken")
+        messages = self.offsets.unseen(batch.rows, batch, touched).withColumns(decoded)
+        messages = messages.withColumn("is_broken", F.col("payment").isNull())
+        with Scratch(self.spark) as scratch:
+            kept = scratch.keep_split(messages.withColumn("payload", F.when(is_broken, F.col("payload"))), "is_broken")
+            payments = kept.where(~is_broken).select(*MESSAGE_KEYS, "msg_key", "payment.*", "rowtime")
+            concurrently(
+                self.spark,
+                lambda: self.payments.append(payments, batch.id),
+                lambda: self.quarantine.append(kept.where(is_broken).drop("payment", "is_broken"), batch.id),
+                lambda: self.offsets.record(kept, batch, touched),
+            )
 
     def result(self) -> DataFrame:
         """Every message with its status, and the main fields of those that were loaded."""

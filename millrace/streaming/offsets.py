@@ -1,6 +1,8 @@
 """Remembering which messages of a topic have been loaded, apart from the tables that they went to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.keyed import earliest_by_key, join_by_key
@@ -12,37 +14,51 @@ BLOCK_KEYS = ["offset_block", "topic_partition"]
 BLOCK_BITS = 10
 
 
+class TouchedBlocks(NamedTuple):
+    """The blocks of a batch with the edges of its own offsets, and as earlier batches left them, if there were any."""
+
+    arrived: DataFrame
+    known: DataFrame | None
+
+
 class LoadedOffsets:
     """For each partition of a topic, the set of its loaded offsets, as ranges.
 
     Ranges are cut into blocks of 1,024 offsets, so a row stays small however many gaps there are, and
     a batch reads only the blocks that it touches. A block is the sorted list of its `edges`: the
     offsets at which a range begins or has just ended. So an offset is loaded if an odd number of
-    edges lie at or before it, and adding one toggles two edges, which joins neighbouring ranges.
+    edges lie at or before it, and neighbouring ranges have no edge between them.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._blocks = KeyedTable(spark, path, BLOCK_KEYS)
 
-    def unseen(self, messages: DataFrame, batch: MicroBatch) -> DataFrame:
+    def touched_by(self, messages: DataFrame, batch: MicroBatch) -> TouchedBlocks:
+        """Read the keys of a batch's messages once, for both `unseen` and `record`."""
+        blocks = _with_block(messages).groupBy(*BLOCK_KEYS).agg(F.collect_set("msg_offset").alias("offsets"))
+        arrived = batch.keep(blocks.select(*BLOCK_KEYS, _edges_of(F.col("offsets")).alias("edges")))
+        known = batch.keep(self._blocks.lookup(arrived, batch.id)) if self._blocks.exists(batch.id) else None
+        return TouchedBlocks(arrived, known)
+
+    def unseen(self, messages: DataFrame, batch: MicroBatch, touched: TouchedBlocks | None = None) -> DataFrame:
         """The messages that no earlier batch has loaded, each once, as it was first delivered."""
         if self._blocks.exists(batch.id):
-            known = batch.keep(self._blocks.lookup(_with_block(messages), batch.id))
+            _, known = touched or self.touched_by(messages, batch)
             edges_passed = F.array_size(F.filter("edges", lambda edge: edge <= F.col("msg_offset")))
             is_loaded = F.coalesce(edges_passed % 2 == 1, F.lit(False))
             checked = join_by_key(_with_block(messages), known, BLOCK_KEYS, "left")
             messages = checked.where(~is_loaded).select(*messages.columns)
         return earliest_by_key(messages, MESSAGE_KEYS, ["rowtime"])
 
-    def record(self, unseen: DataFrame, batch: MicroBatch) -> None:
-        """Add the offsets of what `unseen` has returned for a batch."""
-        added, offset = _with_block(unseen), F.col("msg_offset")
-        edges = added.select(*BLOCK_KEYS, F.explode(F.array(offset, offset + 1)).alias("edge"))
-        if self._blocks.exists(batch.id):
-            edges = edges.union(self._blocks.lookup(added, batch.id).select(*BLOCK_KEYS, F.explode("edges")))
-        remaining = edges.groupBy(*BLOCK_KEYS, "edge").count().where(F.col("count") % 2 == 1)
-        blocks = remaining.groupBy(*BLOCK_KEYS).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-        self._blocks.put(blocks, batch.id)
+    def record(self, unseen: DataFrame, batch: MicroBatch, touched: TouchedBlocks | None = None) -> None:
+        """Add the offsets of what `unseen` has returned for a batch. With `touched`, no message is read again."""
+        blocks, known = touched or self.touched_by(unseen, batch)
+        if known is not None:
+            edges, before = F.col("edges"), F.col("before")
+            both = join_by_key(blocks, known.withColumnRenamed("edges", "before"), BLOCK_KEYS, "left")
+            joined = F.when(before.isNull(), edges).otherwise(_edges_of(F.concat(*map(_offsets_of, (before, edges)))))
+            blocks = both.withColumn("edges", joined).where(~edges.eqNullSafe(before)).drop("before")
+        self._blocks.put(blocks.where(F.col("offset_block").isNotNull()), batch.id)
 
     def ranges(self) -> DataFrame:
         """`(topic_partition, first_offset, last_offset)` of what is loaded, cut at the ends of blocks."""
@@ -53,3 +69,13 @@ class LoadedOffsets:
 
 def _with_block(messages: DataFrame) -> DataFrame:
     return messages.withColumn("offset_block", F.shiftright("msg_offset", BLOCK_BITS))
+
+
+def _edges_of(offsets: Column) -> Column:
+    following = F.transform(offsets, lambda offset: offset + 1)
+    return F.sort_array(F.concat(F.array_except(offsets, following), F.array_except(following, offsets)))
+
+
+def _offsets_of(edges: Column) -> Column:
+    firsts = F.filter(edges, lambda _, place: place % 2 == 0)
+    return F.flatten(F.transform(firsts, lambda first, number: F.sequence(first, edges[2 * number + 1] - 1)))

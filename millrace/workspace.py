@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.storage import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Spark begins to sort on reaching the limit, so it lies above a flag's three values.
+OPEN_FILES_FOR_FLAG = 4
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -65,6 +68,18 @@ class Scratch:
         """Like `materialize`, for rows that are not needed after the block."""
         return _written(rows, self.path("rows"), self._spark)
 
+    def keep_split(self, rows: DataFrame, flag: str) -> DataFrame:
+        """Like `keep`, but a filter on the boolean column `flag`, which comes last, reads only the rows that pass."""
+        path, settings = self.path("rows"), rows.sparkSession.conf
+        # A task would sort its rows by the flag unless it may keep a file open for each value.
+        usual = settings.get(OPEN_FILES_SETTING)
+        settings.set(OPEN_FILES_SETTING, OPEN_FILES_FOR_FLAG)
+        try:
+            rows.write.partitionBy(flag).parquet(path)
+        finally:
+            settings.set(OPEN_FILES_SETTING, usual)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
     def path(self, purpose: str) -> str:
         """An unused path inside the folder."""
         return f"{self._folder}/{unique_name(purpose)}"

@@ -7,6 +7,7 @@ from millrace.plans.payments.ledger import newest_windows, window_totals
 from millrace.sources.schemas import PAYMENTS, PROFILE_CHANGES, TOPIC_RECORDS
 from millrace.streaming.job import Locations
 from millrace.workspace import unique_name
+from tests.support.costs import costs_of
 from tests.support.examples import MESSAGE_HEADER, payments
 from tests.support.feeds import consecutive, mostly_in_order, shuffled
 from tests.support.tables import arrow_table, assert_same_rows, at, tuples
@@ -80,6 +81,30 @@ def test_a_message_that_comes_again_is_dropped_without_opening_a_stored_payment(
     assert tuples(job.result(), "msg_offset") == [(0,), (1,), (2,)]
 
 
+def test_a_batch_of_the_topic_is_scanned_three_times_however_the_offsets_are_looked_up(spark, feed, always_probe):
+    # Every tenth value is broken, which is made up for the test.
+    values = [MESSAGE_HEADER + (b"{}" if offset % 10 else b"{") for offset in range(6000)]
+    messages = [(0, offset, b"user", value, at(offset)) for offset, value in enumerate(values)]
+    job = jobs.PaymentTopicJob(spark, feed.locations)
+    for arrivals in (messages[:3000], messages[2900:]):
+        feed.deliver(payment_topic=arrow_table(TOPIC_RECORDS, arrivals))
+        with costs_of(spark) as costs:
+            job.catch_up()
+        assert len(arrivals) <= costs.rows_scanned < 3.1 * len(arrivals)
+    assert tuples(job.result().groupBy("status").count()) == [("loaded", 5400), ("quarantined", 600)]
+    assert job.quarantine.read().columns == TOPIC_RECORDS.names
+
+
+def test_a_batch_of_the_topic_may_be_empty_all_broken_or_all_known(spark, feed):
+    # The broken values are made up for the test.
+    broken, whole = [(0, 0, None, None, None), (None, 0, None, b"", None)], [(0, 1, None, MESSAGE_HEADER + b"{}", None)]
+    job = jobs.PaymentTopicJob(spark, feed.locations)
+    for arrivals, loaded, quarantined in [([], 0, 0), (broken, 0, 2), (2 * whole, 1, 2), (broken + whole, 1, 2)]:
+        feed.deliver(payment_topic=arrow_table(TOPIC_RECORDS, arrivals))
+        job.catch_up()
+        assert (job.payments.read().count(), job.quarantine.read().count()) == (loaded, quarantined)
+
+
 def test_every_request_is_answered_once_from_the_ledger_of_a_ledger_job(spark, awkward, feed):
     ledger = jobs.UpsellLeadJob(spark, Locations.fresh(spark, awkward.path)).catch_up().ledger.path
     make_job = partial(jobs.LedgerLookupJob, spark, ledger=ledger)

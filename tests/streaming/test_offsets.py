@@ -27,6 +27,24 @@ def test_offsets_with_gaps_and_repeats_behave_as_a_set_also_when_a_batch_is_retr
     assert listed == sorted(loaded)
 
 
+def test_one_look_at_the_keys_serves_both_steps_also_with_nulls_repeats_and_empty_batches(spark, tmp_path):
+    offsets, odd = LoadedOffsets(spark, str(tmp_path)), [(None, None), (None, 5), (0, None), (0, -1)]
+    steps = [
+        ([], []),
+        (2 * [*odd, (0, 0), (0, 2), (0, 1023)], [*odd, (0, 0), (0, 2), (0, 1023)]),
+        ([*odd, (0, 0), (0, 1), (0, 1), (0, 1024)], [(None, None), (0, None), (0, 1), (0, 1024)]),
+        ([], []),
+    ]
+    for batch_id, (keys, expected) in enumerate(steps):
+        messages = frame(spark, MESSAGES, [(*key, None) for key in keys])
+        batch = batch_of(messages, batch_id)
+        touched = offsets.touched_by(messages, batch)
+        unseen = offsets.unseen(messages, batch, touched)
+        assert tuples(unseen.drop("rowtime")) == expected
+        offsets.record(unseen.where("raise_error('read again') IS NULL"), batch, touched)
+    assert tuples(offsets.ranges()) == [(None, 5, 5), (0, -1, -1), (0, 0, 2), (0, 1023, 1023), (0, 1024, 1024)]
+
+
 def test_neighbouring_ranges_join_so_a_redelivery_reads_a_row_for_a_thousand_messages(spark, tmp_path):
     def messages(first, end):
         return spark.range(first, end).selectExpr("0 AS topic_partition", "id AS msg_offset", "now() AS rowtime")

@@ -5,7 +5,9 @@ from urllib.parse import urlparse
 import pytest
 
 from millrace.session import concurrently
-from millrace.workspace import Scratch, shared_folder
+from millrace.workspace import OPEN_FILES_SETTING, Scratch, shared_folder
+from tests.support.costs import costs_of
+from tests.support.tables import tuples
 
 
 def test_scratch_lives_in_the_shared_folder_until_its_block_ends(spark):
@@ -15,6 +17,17 @@ def test_scratch_lives_in_the_shared_folder_until_its_block_ends(spark):
     assert not kept.exists()
 
 
+def test_split_rows_are_all_kept_and_a_filter_on_their_flag_reads_only_its_own(spark):
+    rows = spark.range(100).selectExpr("id", "if(id = 0, NULL, id < 10) AS is_low")
+    usual = spark.conf.get(OPEN_FILES_SETTING)
+    with Scratch(spark) as scratch:
+        kept = scratch.keep_split(rows, "is_low")
+        assert tuples(kept) == tuples(rows)
+        with costs_of(spark) as costs:
+            assert len(kept.where("is_low").collect()) == 9
+    assert costs.rows_scanned == 9 and spark.conf.get(OPEN_FILES_SETTING) == usual
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
