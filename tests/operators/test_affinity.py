@@ -129,6 +129,24 @@ def best_by_brute_force(counts, count):
     )
 
 
+@pytest.mark.parametrize("tile_side", [8, 500], ids=["some popular", "none popular"])
+def test_sources_stay_off_their_own_lists_without_a_table_of_exclusions(spark, tile_side, capsys):
+    counts = random_counts(8, events=200)
+    left = matrix(spark, counts)
+    best = affinity.top_products(left, affinity.transposed(left), None, 3, tile_side)
+    assert tuples(best, "source", "rank", "target", "score", "shared") == best_by_brute_force(counts, 3)
+    best.explain()
+    assert "LeftAnti" not in capsys.readouterr().out
+
+
+def test_a_pair_far_down_its_only_via_is_never_sorted(spark, monkeypatch):
+    counts = {(source, 0): 1 for source in range(100)} | {(98, 1): 1, (99, 1): 1}
+    is_hopeless = (F.col("target") > 3) & (F.col("shared") == 1) & (F.col("source") < 98)
+    target = F.when(is_hopeless, F.raise_error("sorted in vain")).otherwise(F.col("target"))
+    monkeypatch.setattr(affinity, "_best_first", lambda: [F.desc("score"), target])
+    assert best_of_others(spark, counts, 3, 500) == best_by_brute_force(counts, 3)
+
+
 @pytest.fixture
 def summed_by_task(monkeypatch):
     """Make tasks small, and list how many pairs each of them gets to sum."""

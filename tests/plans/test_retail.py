@@ -40,6 +40,17 @@ def test_recommendations_stay_exact_when_bulk_buyers_and_popular_items_are_set_a
     assert_same_rows(affinities.item_recommendations(counts, tile_side=8), awkward.sql(sql.ITEM_RECOMMENDATIONS))
 
 
+def test_nearest_users_skip_null_ids_count_repeats_and_may_be_none(spark):
+    def nearest(*events):
+        counts = affinities.event_counts(frame(spark, "user_id string, item_id string, action_type string", events))
+        return tuples(affinities.nearest_users(materialize(counts)))
+
+    unusable = [(None, "cup", "view"), ("a", None, "view"), ("b", None, "view"), ("alone", "jar", None)]
+    usable = [("a", "cup", None), ("a", "cup", None), ("", "cup", "view")]
+    assert nearest(*unusable, *usable) == [("", 1, "a", 2, 1), ("a", 1, "", 2, 1)]
+    assert nearest() == []
+
+
 def test_reviews_may_be_loaded_in_pieces_and_again(spark, awkward, tmp_path):
     store = reviews.ReviewStore(spark, str(tmp_path))
     first, second = read_table(spark, awkward.path, "shop_changes").randomSplit([1.0, 1.0], seed=0)
