Stop shuffling superseded windows in payment_ledger_job

Symptom: payment_ledger_job shuffled the totals of every account and window twice, though it keeps only each account's newest window.
Evidence: on 904,500 payments (44 MB) it wrote and read 65 MB of shuffle. 58 MB of that were two shuffles of about 1,268,000 window totals, of which 23,143 were kept.
Fix: each task drops the legs that are older than its newest window of their account before the shuffle. The rest are totalled by task and then by account, so a busy account never lands whole in one task, and nothing is broadcast. upsell_lead_job uses the same step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 239 -> 226 s, shuffle 0.76 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 760 -> 545 s, shuffle 5.12 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 839 -> 436 MB; with hot keys, at 1 GB of input CPU 255 -> 238 s, shuffle 0.76 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -41,7 +41,7 @@ class _LiveLedgerJob(MicroBatchJob):
 
     def update_ledger(self, batch: MicroBatch) -> DataFrame:
         """Fold a batch into the ledger and return the rows of the accounts that it touched."""
-        self.ledger.merge(batch.keep(newest_windows(window_totals(batch.rows))), newest_windows, batch.id)
+        self.ledger.merge(batch.keep(window_totals(batch.rows, newest_only=True)), newest_windows, batch.id)
         return as_ledger(self.ledger.written_by(batch.id))
 
 

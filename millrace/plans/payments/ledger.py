@@ -1,5 +1,6 @@
 """What every account received and paid. Each payment row counts, and currency is ignored."""
 
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,22 +27,29 @@ def ledger_legs(payments: DataFrame) -> DataFrame:
     return payments.select(F.inline(legs), "rowtime")
 
 
-def window_totals(payments: DataFrame, size: timedelta = LEDGER_WINDOW) -> DataFrame:
-    """Cents and counts per account and window. Totals of separate batches can be added up exactly."""
+def window_totals(payments: DataFrame, size: timedelta = LEDGER_WINDOW, newest_only: bool = False) -> DataFrame:
+    """Cents and counts per account and window. Totals of separate batches can be added up exactly.
+
+    With `newest_only`, an account gets only its newest window, and each task drops the legs that it
+    knows to be older before it shuffles any. That takes payments at rest, or one batch of a stream.
+    """
+    legs, window = ledger_legs(payments), tumbling("rowtime", size)
     received, debited = F.col("received_amount"), F.col("debited_amount")
-    return (
-        ledger_legs(payments)
-        .groupBy("account_no", tumbling("rowtime", size))
-        .agg(
-            F.sum(to_cents(received)).alias("received_cents"),
-            F.sum(to_cents(debited)).alias("debited_cents"),
-            F.count_if(received > 0).alias("credits"),
-            F.count_if(debited > 0).alias("debits"),
-            F.count("*").alias("legs"),
-        )
-        .select("*", *window_bounds())
-        .drop("window")
-    )
+    figures = {
+        "received_cents": F.sum(to_cents(received)),
+        "debited_cents": F.sum(to_cents(debited)),
+        "credits": F.count_if(received > 0),
+        "debits": F.count_if(debited > 0),
+        "legs": F.count("*"),
+    }
+    if newest_only:
+        # Each task's legs are totalled apart, so a busy account's window never has to fit in one.
+        legs = legs.withColumns({"window": window, "task": F.spark_partition_id()})
+        by_task = _over_newest_window(legs, ["account_no", "task"], figures)
+        totals = _over_newest_window(by_task, ["account_no"], {name: F.sum(name) for name in figures})
+    else:
+        totals = legs.groupBy("account_no", window).agg(*_named(figures))
+    return totals.select("*", *window_bounds()).drop("window")
 
 
 def newest_windows(totals: DataFrame) -> DataFrame:
@@ -99,3 +107,14 @@ def daily_balances(payments: DataFrame) -> DataFrame:
         "leg_count",
         "active_windows",
     )
+
+
+def _over_newest_window(rows: DataFrame, keys: Sequence[str], figures: Mapping[str, Column]) -> DataFrame:
+    """Each key's newest `window`, and aggregates of its rows. Spark cuts every task's share before shuffling."""
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("window")))
+    newest = rows.withColumn("rank", rank).where(F.col("rank") == 1)
+    return newest.groupBy(*keys).agg(F.max("window").alias("window"), *_named(figures))
+
+
+def _named(figures: Mapping[str, Column]) -> list[Column]:
+    return [figure.alias(name) for name, figure in figures.items()]

@@ -1,6 +1,8 @@
 from functools import partial
 from pathlib import Path
 
+import pytest
+
 from millrace.operators.keyed import latest_by_key
 from millrace.plans.payments import jobs, queries, sql
 from millrace.plans.payments.ledger import newest_windows, window_totals
@@ -10,7 +12,7 @@ from millrace.workspace import unique_name
 from tests.support.costs import costs_of
 from tests.support.examples import MESSAGE_HEADER, payments
 from tests.support.feeds import consecutive, mostly_in_order, shuffled
-from tests.support.tables import arrow_table, assert_same_rows, at, tuples
+from tests.support.tables import arrow_table, assert_same_rows, at, frame, tuples
 
 
 def test_ledger_survives_disorder_and_crashes(spark, awkward, feed):
@@ -19,6 +21,31 @@ def test_ledger_survives_disorder_and_crashes(spark, awkward, feed):
     assert_same_rows(job.result(), awkward.sql(sql.NEWEST_LEDGER_ROWS))
 
 
+def test_the_ledger_does_not_shuffle_windows_that_a_newer_one_supersedes(spark, feed):
+    rows = payments(*({"payer_account_no": f"payer {n % 4}", "rowtime": at(300 * n)} for n in range(1000)))
+    feed.deliver(payments=arrow_table(PAYMENTS, rows))
+    with costs_of(spark) as costs:
+        job = jobs.PaymentLedgerJob(spark, feed.locations, unique_name("ledger")).catch_up()
+    assert 0 < costs.rows_shuffled < 50
+    newest = [("payee", at(300 * 999)), *((f"payer {n % 4}", at(300 * n)) for n in range(996, 1000))]
+    assert tuples(job.result(), "account_no", "window_start") == newest
+
+
+@pytest.mark.parametrize("tasks", [1, 5])
+def test_newest_totals_are_whole_with_nulls_repeats_and_a_window_in_several_tasks(spark, tasks):
+    odd = [
+        {"payer_account_no": None, "rowtime": at(300)},
+        {"payer_account_no": "timeless", "rowtime": None},
+        {"payer_account_no": "unpriced", "amount": None},
+        {"payer_account_no": "self", "payee_account_no": "self", "amount": -2.5},
+        {"payer_account_no": "", "amount": 0.001, "rowtime": at(-2e9)},
+    ]
+    rows = frame(spark, PAYMENTS, 2 * payments(*odd, *({"rowtime": at(n)} for n in range(0, 600, 25))))
+    for some in (rows.repartition(tasks), rows.where("false")):
+        expected = newest_windows(window_totals(some))
+        assert_same_rows(window_totals(some, newest_only=True), expected, allow_empty=some.isEmpty())
+
+
 def test_leads_are_replaced_and_withdrawn_as_time_goes_on(spark, awkward, feed):
     job = feed.replay(partial(jobs.UpsellLeadJob, spark), payments=mostly_in_order(awkward.table("payments")))
     assert_same_rows(job.result(), awkward.sql(sql.CURRENT_LEADS))
